@@ -1,0 +1,127 @@
+"""The two local, early-stopped solvers with which older archives of scores were produced."""
+
+import numpy as np
+
+from noonarc.layout import NOON
+from noonarc.numerics.cosine import Curves
+
+# The customary settings of a Levenberg-Marquardt routine, and its stopping reasons as bits.
+TOLERANCE = 1.49012e-8
+INITIAL_RADIUS_FACTOR = 100
+MAX_STEPS = 200
+ERROR_SETTLED, PARAMETERS_SETTLED, GAVE_UP = 1, 2, 4
+
+
+def descend_from(curves: Curves, start: tuple[float, float, float], max_omega: float) -> tuple[np.ndarray, ...]:
+    """Trust-region Levenberg-Marquardt (More, 1978) on amplitude, omega and phase, from one start.
+
+    Returns:
+        Each curve's parameters as the descent left them, their squared error, and why it stopped.
+        A descent that goes beyond ``max_omega``, where the curve sums no longer hold, gives up.
+    """
+    count = len(curves.square_sums)
+    best, status = np.tile(np.array(start, dtype=float), (count, 1)), np.zeros(count, dtype=int)
+    scale, radius = np.zeros((count, 3)), np.full(count, np.inf)
+    with np.errstate(all="ignore"):
+        for _ in range(MAX_STEPS):
+            rows = np.flatnonzero(status == 0)
+            if not len(rows):
+                break
+            best[rows], scale[rows], radius[rows], status[rows] = _try_step(
+                curves.take(rows), best[rows], scale[rows], radius[rows]
+            )
+            status[~(np.abs(best[:, 1]) <= max_omega)] = GAVE_UP
+        error = _squared_error(curves, _model(curves, best)[0])
+    return best, error, np.where(status == 0, GAVE_UP, status)
+
+
+def _try_step(curves: Curves, best: np.ndarray, scale: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
+    weights, readings = curves.time_weights[:, 0], curves.value_weights[:, 0]
+    value, slopes = _model(curves, best)
+    matrix = np.einsum("mn,mni,mnj->mij", weights, slopes, slopes)
+    gradient = np.einsum("mn,mni->mi", weights * value - readings, slopes)
+    scale = np.fmax(scale, np.sqrt(np.einsum("mii->mi", matrix)))
+    is_first = np.isinf(radius)
+    radius = np.where(is_first, INITIAL_RADIUS_FACTOR * np.linalg.norm(scale * best, axis=1), radius)
+
+    scaled_step, damping = _step_within(matrix / scale[:, :, None] / scale[:, None, :], gradient / scale, radius)
+    step, length = scaled_step / scale, np.linalg.norm(scaled_step, axis=1)
+    moved = _model(curves, best + step)[0]
+    error = np.maximum(_squared_error(curves, value), np.finfo(float).tiny)
+    gained = ((value - moved) * (weights * (value + moved) - 2 * readings)).sum(axis=1) / error
+    descent = -(gradient * step).sum(axis=1) / error
+    promised = descent + damping * length**2 / error
+    agreement = np.nan_to_num(gained / promised)
+
+    radius = np.where(is_first, np.minimum(radius, length), radius)
+    shrunk = np.clip(descent / (2 * descent - np.minimum(gained, 0)), 0.1, 0.5) * np.minimum(radius, 10 * length)
+    radius = np.select([agreement <= 0.25, (agreement >= 0.75) | (damping == 0)], [shrunk, 2 * length], radius)
+    best = np.where((agreement >= 1e-4)[:, None], best + step, best)
+    error_settled = (np.abs(gained) <= TOLERANCE) & (promised <= TOLERANCE) & (agreement <= 2)
+    parameters_settled = radius <= TOLERANCE * np.linalg.norm(scale * best, axis=1)
+    status = ERROR_SETTLED * error_settled + PARAMETERS_SETTLED * parameters_settled
+    return best, scale, radius, np.where(np.isfinite(radius), status, GAVE_UP)
+
+
+def _model(curves: Curves, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cosines at the curves' times, and their derivatives by amplitude, omega and phase."""
+    amplitude, omega, phase = parameters.T[..., None]
+    elapsed = curves.times + NOON - phase
+    cos, swing = np.cos(omega * elapsed), amplitude * np.sin(omega * elapsed)
+    return amplitude * cos, np.stack([cos, -swing * elapsed, swing * omega], axis=-1)
+
+
+def _squared_error(curves: Curves, value: np.ndarray) -> np.ndarray:
+    excess = value * (curves.time_weights[:, 0] * value - 2 * curves.value_weights[:, 0])
+    return curves.square_sums[:, 0] + excess.sum(axis=1)
+
+
+def _step_within(matrix: np.ndarray, gradient: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Gauss-Newton step, damped until it is at most a tenth longer than the radius."""
+    curvatures, axes = np.linalg.eigh(np.nan_to_num(matrix, posinf=0, neginf=0))
+    curvatures, pull = np.maximum(curvatures, np.finfo(float).eps), np.einsum("mij,mi->mj", axes, -gradient)
+    damping = np.zeros(len(radius))
+    for _ in range(10):
+        step = pull / (curvatures + damping[:, None])
+        length = np.linalg.norm(step, axis=1)
+        correction = (length / radius - 1) * length**2 / (step**2 / (curvatures + damping[:, None])).sum(axis=1)
+        damping += np.where(length > 1.1 * radius, correction, 0)
+    return np.einsum("mij,mj->mi", axes, step), damping
+
+
+def truncated_least_squares(design: np.ndarray, target: np.ndarray, iterations: int) -> np.ndarray:
+    """The slopes that ``pyspark.ml``'s ``LinearRegression(maxIter=iterations)`` finds for one site.
+
+    That estimator solves a determined system exactly. On a singular one it takes L-BFGS steps from
+    zero (Nocedal, 1980) and stops short of the minimum. It trains one model per job, which is why a
+    fleet's models are fitted by this function instead.
+    """
+    if np.linalg.matrix_rank(design) == design.shape[1] < len(target):
+        return np.linalg.lstsq(design, target)[0]
+    spread = target.std() or 1.0
+    curvature, gradient = design.T @ design / len(target), -design.T @ target / (spread * len(target))
+    slopes, history = np.zeros(design.shape[1]), []
+    while len(history) < iterations and np.linalg.norm(gradient) > 1e-8:
+        direction = -_inverse_curvature(history[-10:], len(slopes)) @ gradient
+        exact = -(gradient @ direction) / (direction @ curvature @ direction)
+        length = 1.0 if history else 1 / np.linalg.norm(direction)
+        # On a parabola, a strong Wolfe search accepts any length from 0.1 to 1.9 times the exact one.
+        while length < 0.1 * exact:
+            length *= 1.5
+        while length > 1.9 * exact:
+            length = max(exact, 0.1 * length)
+        history.append((length * direction, length * curvature @ direction))
+        slopes, gradient = slopes + history[-1][0], gradient + history[-1][1]
+    return slopes * spread
+
+
+def _inverse_curvature(history: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """The BFGS estimate from past steps and the changes of gradient that they brought."""
+    estimate = np.eye(size)
+    if history:
+        step, change = history[-1]
+        estimate *= step @ change / (change @ change)
+    for step, change in history:
+        mirror = np.eye(size) - np.outer(step, change) / (step @ change)
+        estimate = mirror @ estimate @ mirror.T + np.outer(step, step) / (step @ change)
+    return estimate

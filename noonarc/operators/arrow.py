@@ -1,0 +1,108 @@
+"""The bridge between DataFrames and the NumPy solvers."""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import noonarc
+
+# Task code travels with the task, so executors need NumPy and PyArrow but no copy of this package.
+cloudpickle.register_pickle_by_value(noonarc)
+
+# The solvers' working arrays are many times their input, so they get an Arrow batch in small slices.
+SLICE_BYTES = 512 * 1024
+
+
+def solve_batches(
+    frame: DataFrame,
+    solve: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    keep: Sequence[str],
+    returns: str,
+) -> DataFrame:
+    """Add the results of a vectorised solver to each row. Nothing is shuffled.
+
+    Args:
+        frame: The solver's input. All of its columns are sent to Python.
+        solve: Maps some rows to their result columns, by name. NaN becomes null.
+        keep: Input columns that the output retains.
+        returns: The result columns, as a DDL string.
+    """
+    kept, results = frame.select(*keep).schema, StructType.fromDDL(returns)
+    result_fields = to_arrow_schema(results)
+
+    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in _slices(batch):
+                solved = solve(rows)
+                columns = {name: rows[name] for name in keep}
+                columns.update({field.name: _to_arrow(solved[field.name], field) for field in result_fields})
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return frame.mapInArrow(solve_partition, StructType(kept.fields + results.fields))
+
+
+def solve_rows(
+    frame: DataFrame,
+    solve: Callable[..., tuple],
+    inputs: Sequence[str],
+    keep: Sequence[str],
+    returns: str,
+) -> DataFrame:
+    """Like ``solve_batches``, where each row is a problem of its own, such as one training set.
+
+    ``solve`` gets the row's array columns ``inputs`` as NumPy vectors or matrices, and gives the
+    values of ``returns`` in order.
+    """
+    names = StructType.fromDDL(returns).names
+
+    def solve_each(rows: pa.RecordBatch) -> dict[str, tuple]:
+        solved = map(solve, *(as_arrays(rows[name]) for name in inputs))
+        return dict(zip(names, zip(*solved), strict=True))
+
+    return solve_batches(frame.select(*dict.fromkeys([*keep, *inputs])), solve_each, keep, returns)
+
+
+def solve_groups(
+    frame: DataFrame, solve: Callable[..., tuple], keys: Sequence[str], inputs: Sequence[str], returns: str
+) -> DataFrame:
+    """``solve_rows`` on each group's ``inputs``, sorted together. The caller must bound the groups' size."""
+    members = F.sort_array(F.collect_list(F.struct(*inputs))).alias("members")
+    groups = frame.groupBy(*keys).agg(members).select(*keys, *(f"members.{name}" for name in inputs))
+    return solve_rows(groups, solve, inputs, keys, returns)
+
+
+def as_vector(column: pa.Array) -> np.ndarray:
+    """A column of numbers, with NaN for null."""
+    return column.to_numpy(zero_copy_only=False)
+
+
+def as_matrix(column: pa.Array) -> np.ndarray:
+    """A column of arrays of equal length, one per matrix row."""
+    return as_vector(column.flatten()).reshape(len(column), -1 if len(column) else 0)
+
+
+def as_arrays(column: pa.Array) -> list[np.ndarray]:
+    """A column of arrays as one vector per row, or a column of nested arrays as one matrix per row."""
+    elements = column.flatten()
+    values = as_matrix(elements) if pa.types.is_nested(elements.type) else as_vector(elements)
+    return np.split(values, np.cumsum(as_vector(column.value_lengths()))[:-1])
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+        half = batch.num_rows // 2
+        yield from _slices(batch.slice(0, half))
+        yield from _slices(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
+
+
+def _to_arrow(values: Any, field: pa.Field) -> pa.Array:
+    return pa.array(list(values) if pa.types.is_nested(field.type) else values, field.type, from_pandas=True)

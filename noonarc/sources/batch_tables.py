@@ -1,0 +1,143 @@
+"""Parquet tables that numbered batches write to exactly once.
+
+Each attempt at a batch writes a folder of its own and then a marker in ``_commits``. Readers see only
+marked folders, and a batch that has a marker is not written again. A crash therefore leaves nothing
+half visible, a retry doubles nothing, and no stored row is ever moved or deleted.
+A table has one writer at a time, and its batch numbers must rise.
+"""
+
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from noonarc.sources.filesystem import create_marker, list_names
+
+MAX_LIVE_FOLDERS = 64
+MAX_PRUNING_DAYS = 1000
+
+
+class Commit(NamedTuple):
+    """One visible folder. A snapshot holds the whole table as of its batch."""
+
+    batch_id: int
+    is_snapshot: bool
+    name: str
+
+
+class BatchFolders:
+    """The committed folders of one table."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema)
+
+    def last_batch(self) -> int:
+        """The number of the latest finished batch, or -1."""
+        return max((commit.batch_id for commit in self._commits()), default=-1)
+
+    def _commits(self) -> list[Commit]:
+        names = list_names(self._spark, f"{self._folder}/_commits")
+        return sorted(Commit(int(name.split("-")[1]), name.startswith("snapshot"), name) for name in names)
+
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+        name = f"{kind}-{batch_id:010d}-{uuid.uuid4().hex}"
+        rows = rows.select(self._schema.names)
+        (rows.sortWithinPartitions("day_no") if "day_no" in rows.columns else rows).write.parquet(
+            f"{self._folder}/{name}"
+        )
+        create_marker(self._spark, f"{self._folder}/_commits/{name}")
+
+    def _scan(self, commits: list[Commit], wanted: DataFrame | None = None) -> DataFrame:
+        """Files are sorted by day, so naming the wanted days skips most row groups of a long history."""
+        if not commits:
+            return self._spark.createDataFrame([], self._schema).where(F.lit(False))
+        rows = self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{c.name}" for c in commits))
+        if wanted is None:
+            return rows
+        if "day_no" in wanted.columns:
+            days = [str(day) for (day,) in wanted.select("day_no").distinct().take(MAX_PRUNING_DAYS + 1)]
+            if 0 < len(days) <= MAX_PRUNING_DAYS:
+                rows = rows.where(f"day_no IN ({', '.join(days)})")
+        return rows.join(wanted, wanted.columns, "left_semi").select(self._schema.names)
+
+
+class AppendTable(BatchFolders):
+    """A table that batches add rows to."""
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows, unless that batch has been finished already."""
+        if batch_id > self.last_batch():
+            self._write("batch", batch_id, rows)
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match a row of ``wanted``, which must not hold nulls."""
+        return self._scan(self._commits(), wanted)
+
+
+class KeyedTable(BatchFolders):
+    """A table with one row per key, in which a batch stores only what it changes.
+
+    Once readers would have to open more than ``max_live_folders``, the table is written anew as one
+    snapshot. The folders that this supersedes are left for the storage's retention rules to expire.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: list[str], max_live_folders: int = MAX_LIVE_FOLDERS
+    ) -> None:
+        super().__init__(spark, folder, f"{schema}, _batch_id BIGINT, _present BOOLEAN")
+        self._keys = keys
+        self._max_live_folders = max_live_folders
+
+    def upsert(self, batch_id: int, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Store a batch's rows in place of their keys' earlier ones, unless that batch has been finished.
+
+        Args:
+            rows: At most one per key.
+            scope: The keys that the batch has reconsidered, each once. Those without a row are deleted.
+                Its other columns, if any, complete the rows.
+        """
+        if batch_id <= self.last_batch():
+            return
+        changes = rows.withColumn("_present", F.lit(True))
+        if scope is not None:
+            changes = scope.join(changes.hint("shuffle_hash"), self._keys, "left")
+        self._write("batch", batch_id, changes.withColumn("_batch_id", F.lit(batch_id).cast("long")))
+        if len(self._live_commits()) > self._max_live_folders:
+            self._write("snapshot", batch_id, self._merged().where("_present"))
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match a row of ``wanted``, whose columns must be keys."""
+        if wanted is None:
+            return _visible(self._merged())
+        return _visible(self._latest(self._live_commits(), wanted))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        commits = [c for c in self._commits() if c.batch_id == batch_id and not c.is_snapshot]
+        return _visible(self._scan(commits))
+
+    def _live_commits(self) -> list[Commit]:
+        commits = self._commits()
+        return commits[max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+
+    def _merged(self) -> DataFrame:
+        """The oldest folder is usually by far the largest, so it is filtered and not regrouped."""
+        commits = self._live_commits()
+        changes = self._latest(commits[1:])
+        changed_keys = self._scan(commits[1:]).select(self._keys)
+        return changes.unionByName(self._scan(commits[:1]).join(changed_keys, self._keys, "left_anti"))
+
+    def _latest(self, commits: list[Commit], wanted: DataFrame | None = None) -> DataFrame:
+        versions = self._scan(commits, wanted)
+        if len(commits) < 2:
+            return versions
+        age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_batch_id")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _visible(versions: DataFrame) -> DataFrame:
+    return versions.where("_present").drop("_batch_id", "_present")
