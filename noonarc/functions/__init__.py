@@ -1 +1 @@
-"""Column expressions. They run in the JVM and work on batch and streaming frames alike."""
+"""Column functions. They work on batch and streaming frames alike."""

@@ -1,6 +1,6 @@
-"""Arithmetic on array columns that hold short vectors."""
+"""Array columns that hold short vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,19 @@ def elementwise(aggregate: str, column: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'{aggregate}({column}[{i}])' for i in range(size))})")
 
 
+def combined(column: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """The aggregate that combines the few arrays of a group element by element; null if it has none."""
+    parts = F.collect_list(column)
+    others = F.slice(parts, 2, F.size(parts))
+    return F.aggregate(others, F.get(parts, 0), lambda running, part: F.zip_with(running, part, combine))
+
+
+def gathered(*columns: str, where: Column | None = None) -> Column:
+    """A group's rows as an array of structs, sorted so that the order of the input does not matter."""
+    row = F.struct(*columns)
+    return F.sort_array(F.collect_list(row if where is None else F.when(where, row)))
+
+
 def name_at(names: Sequence[str], position: str) -> Column:
     """The name at a position, counted from 0."""
     return F.expr(f"array({', '.join(map(repr, names))})")[F.col(position)]

@@ -16,13 +16,22 @@ DAY_KEY = ["site_id", "day_no"]
 CHANNEL_KEY = ["site_id", "channel"]
 CURVE_KEY = ["site_id", "day_no", "channel"]
 
+FIT_VALUES = ("amplitude", "omega", "phase", "fit_error")
+
 
 class Family(NamedTuple):
-    """One kind of sample, and the columns that hold its reading and that reading's variability."""
+    """One kind of sample.
+
+    Attributes:
+        reading: The column that holds what was measured.
+        variability: The column that tells how steady the sky was meanwhile.
+        values: What a day's samples are reduced to, for each channel if the family has channels.
+    """
 
     name: str
     reading: str
     variability: str
+    values: tuple[str, ...]
     has_channel: bool
 
     @property
@@ -30,12 +39,21 @@ class Family(NamedTuple):
         """The name of the table that holds these samples."""
         return f"{self.name}_samples"
 
+    @property
+    def feature_names(self) -> tuple[str, ...]:
+        """The daily features that come from these samples."""
+        if not self.has_channel:
+            return self.values
+        return tuple(f"{value}_{channel}" for channel in CHANNELS for value in self.values)
 
-DIFFUSE = Family("diffuse", "diffuse", "diffuse_var", has_channel=True)
-RATIO = Family("ratio", "ratio", "ratio_var", has_channel=True)
-SKY = Family("sky", "variability", "variability", has_channel=False)
+
+DIFFUSE = Family("diffuse", "diffuse", "diffuse_var", FIT_VALUES, has_channel=True)
+RATIO = Family("ratio", "ratio", "ratio_var", ("ratio_mean", "ratio_std"), has_channel=True)
+SKY = Family("sky", "variability", "variability", ("sky_mean", "sky_std"), has_channel=False)
 FAMILIES = (DIFFUSE, RATIO, SKY)
 
+FEATURE_NAMES = tuple(name for family in FAMILIES for name in family.feature_names)
+
 
 class Samples(NamedTuple):
     """The three sample series of a fleet, in the order of ``FAMILIES``."""
@@ -44,22 +62,15 @@ class Samples(NamedTuple):
     ratio: DataFrame
     sky: DataFrame
 
+    def by_family(self) -> list[tuple[Family, DataFrame]]:
+        """Each series with its family."""
+        return list(zip(FAMILIES, self, strict=True))
+
     def where(self, condition: Column) -> "Samples":
         """The samples of all three series that meet a condition."""
         return Samples(*(series.where(condition) for series in self))
 
 
-FIT_VALUES = ["amplitude", "omega", "phase", "fit_error"]
-RATIO_VALUES = ["ratio_mean", "ratio_std"]
-SKY_VALUES = ["sky_mean", "sky_std"]
-
-FEATURE_NAMES = (
-    *(f"{value}_{channel}" for channel in CHANNELS for value in FIT_VALUES),
-    *(f"{value}_{channel}" for channel in CHANNELS for value in RATIO_VALUES),
-    *SKY_VALUES,
-)
-
-
 def label_index(channel: int) -> int:
     """Position, from 0, of a channel's amplitude among the daily features."""
     return FEATURE_NAMES.index(f"amplitude_{channel}")

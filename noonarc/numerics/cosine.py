@@ -41,6 +41,11 @@ class TimeBasis(NamedTuple):
         reach = max_omega * half_width
         return cls(window[0] + half_width, half_width, _terms_needed(reach), _terms_needed(2 * reach))
 
+    @property
+    def n_sums(self) -> int:
+        """A curve's sums: of the polynomials, then of those times the reading, then of the squared reading."""
+        return self.time_terms + self.value_terms + 1
+
 
 def _terms_needed(reach: float) -> int:
     """Term k of ``exp(i * reach * u)`` is a Bessel function below ``(reach / 2) ** k / k!``."""
@@ -64,15 +69,15 @@ class Curves(NamedTuple):
     square_sums: np.ndarray
 
     @classmethod
-    def from_sums(
-        cls, basis: TimeBasis, time_sums: np.ndarray, value_sums: np.ndarray, square_sums: np.ndarray
-    ) -> "Curves":
-        """Turn Chebyshev sums into weights at the Chebyshev nodes, by a discrete cosine transform."""
+    def from_sums(cls, sums: np.ndarray, basis: TimeBasis, channels: int = 1) -> "Curves":
+        """Turn the sums of curves, given end to end, into weights at the Chebyshev nodes."""
+        sums = sums.reshape(-1, channels, basis.n_sums)
+        time_sums, value_sums = sums[..., : basis.time_terms], sums[..., basis.time_terms : -1]
         nodes = chebyshev.chebpts1(basis.time_terms)
         transform = chebyshev.chebvander(nodes, basis.time_terms - 1).T * (2 / basis.time_terms)
         transform[0] /= 2
         times = basis.centre - NOON + basis.half_width * nodes
-        return cls(times, time_sums @ transform, value_sums @ transform[: basis.value_terms], square_sums)
+        return cls(times, time_sums @ transform, value_sums @ transform[: basis.value_terms], sums[..., -1])
 
     def take(self, rows: np.ndarray) -> "Curves":
         """Some of the fitting problems."""

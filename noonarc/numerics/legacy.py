@@ -5,62 +5,53 @@ import numpy as np
 from noonarc.layout import NOON
 from noonarc.numerics.cosine import Curves
 
-# The customary settings of a Levenberg-Marquardt routine, and its stopping reasons as bits.
-TOLERANCE = 1.49012e-8
-INITIAL_RADIUS_FACTOR = 100
+TOLERANCE = 1.49012e-8  # The customary one: the square root of the machine's precision.
+INITIAL_DAMPING, MIN_DAMPING = 1e-3, 1e-12
 MAX_STEPS = 200
-ERROR_SETTLED, PARAMETERS_SETTLED, GAVE_UP = 1, 2, 4
+
+# Why a descent stopped.
+RUNNING, ERROR_SETTLED, PARAMETERS_SETTLED, GAVE_UP = range(4)
 
 
 def descend_from(curves: Curves, start: tuple[float, float, float], max_omega: float) -> tuple[np.ndarray, ...]:
-    """Trust-region Levenberg-Marquardt (More, 1978) on amplitude, omega and phase, from one start.
+    """Damped Gauss-Newton steps (Marquardt, 1963) on amplitude, omega and phase, from one start.
+
+    A step beyond ``max_omega``, where the curve sums no longer hold, counts as a failed one.
 
     Returns:
         Each curve's parameters as the descent left them, their squared error, and why it stopped.
-        A descent that goes beyond ``max_omega``, where the curve sums no longer hold, gives up.
     """
     count = len(curves.square_sums)
-    best, status = np.tile(np.array(start, dtype=float), (count, 1)), np.zeros(count, dtype=int)
-    scale, radius = np.zeros((count, 3)), np.full(count, np.inf)
+    best = np.tile(np.array(start, dtype=float), (count, 1))
+    damping, status = np.full(count, INITIAL_DAMPING), np.full(count, RUNNING)
     with np.errstate(all="ignore"):
         for _ in range(MAX_STEPS):
-            rows = np.flatnonzero(status == 0)
+            rows = np.flatnonzero(status == RUNNING)
             if not len(rows):
                 break
-            best[rows], scale[rows], radius[rows], status[rows] = _try_step(
-                curves.take(rows), best[rows], scale[rows], radius[rows]
-            )
-            status[~(np.abs(best[:, 1]) <= max_omega)] = GAVE_UP
-        error = _squared_error(curves, _model(curves, best)[0])
-    return best, error, np.where(status == 0, GAVE_UP, status)
+            best[rows], damping[rows], status[rows] = _step(curves.take(rows), best[rows], damping[rows], max_omega)
+        return best, _squared_error(curves, _model(curves, best)[0]), np.where(status == RUNNING, GAVE_UP, status)
 
 
-def _try_step(curves: Curves, best: np.ndarray, scale: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, ...]:
+def _step(curves: Curves, best: np.ndarray, damping: np.ndarray, max_omega: float) -> tuple[np.ndarray, ...]:
     weights, readings = curves.time_weights[:, 0], curves.value_weights[:, 0]
     value, slopes = _model(curves, best)
-    matrix = np.einsum("mn,mni,mnj->mij", weights, slopes, slopes)
-    gradient = np.einsum("mn,mni->mi", weights * value - readings, slopes)
-    scale = np.fmax(scale, np.sqrt(np.einsum("mii->mi", matrix)))
-    is_first = np.isinf(radius)
-    radius = np.where(is_first, INITIAL_RADIUS_FACTOR * np.linalg.norm(scale * best, axis=1), radius)
-
-    scaled_step, damping = _step_within(matrix / scale[:, :, None] / scale[:, None, :], gradient / scale, radius)
-    step, length = scaled_step / scale, np.linalg.norm(scaled_step, axis=1)
-    moved = _model(curves, best + step)[0]
-    error = np.maximum(_squared_error(curves, value), np.finfo(float).tiny)
-    gained = ((value - moved) * (weights * (value + moved) - 2 * readings)).sum(axis=1) / error
-    descent = -(gradient * step).sum(axis=1) / error
-    promised = descent + damping * length**2 / error
-    agreement = np.nan_to_num(gained / promised)
-
-    radius = np.where(is_first, np.minimum(radius, length), radius)
-    shrunk = np.clip(descent / (2 * descent - np.minimum(gained, 0)), 0.1, 0.5) * np.minimum(radius, 10 * length)
-    radius = np.select([agreement <= 0.25, (agreement >= 0.75) | (damping == 0)], [shrunk, 2 * length], radius)
-    best = np.where((agreement >= 1e-4)[:, None], best + step, best)
-    error_settled = (np.abs(gained) <= TOLERANCE) & (promised <= TOLERANCE) & (agreement <= 2)
-    parameters_settled = radius <= TOLERANCE * np.linalg.norm(scale * best, axis=1)
-    status = ERROR_SETTLED * error_settled + PARAMETERS_SETTLED * parameters_settled
-    return best, scale, radius, np.where(np.isfinite(radius), status, GAVE_UP)
+    transposed = slopes.swapaxes(1, 2)
+    matrix = transposed @ (weights[..., None] * slopes)
+    matrix += np.eye(3) * (damping[:, None, None] * matrix + np.finfo(float).tiny)
+    step = np.linalg.solve(matrix, transposed @ (readings - weights * value)[..., None])[..., 0]
+
+    trial = best + step
+    moved = _model(curves, trial)[0]
+    gained = ((value - moved) * (weights * (value + moved) - 2 * readings)).sum(axis=1)
+    better = (gained > 0) & (np.abs(trial[:, 1]) <= max_omega)
+    error_settled = np.abs(gained) <= TOLERANCE * _squared_error(curves, value)
+    parameters_settled = (np.abs(step) <= TOLERANCE * np.abs(best)).all(axis=1)
+    return (
+        np.where(better[:, None], trial, best),
+        np.where(better, np.maximum(damping / 10, MIN_DAMPING), damping * 10),
+        np.select([error_settled, parameters_settled], [ERROR_SETTLED, PARAMETERS_SETTLED], RUNNING),
+    )
 
 
 def _model(curves: Curves, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,19 +67,6 @@ def _squared_error(curves: Curves, value: np.ndarray) -> np.ndarray:
     return curves.square_sums[:, 0] + excess.sum(axis=1)
 
 
-def _step_within(matrix: np.ndarray, gradient: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The Gauss-Newton step, damped until it is at most a tenth longer than the radius."""
-    curvatures, axes = np.linalg.eigh(np.nan_to_num(matrix, posinf=0, neginf=0))
-    curvatures, pull = np.maximum(curvatures, np.finfo(float).eps), np.einsum("mij,mi->mj", axes, -gradient)
-    damping = np.zeros(len(radius))
-    for _ in range(10):
-        step = pull / (curvatures + damping[:, None])
-        length = np.linalg.norm(step, axis=1)
-        correction = (length / radius - 1) * length**2 / (step**2 / (curvatures + damping[:, None])).sum(axis=1)
-        damping += np.where(length > 1.1 * radius, correction, 0)
-    return np.einsum("mij,mj->mi", axes, step), damping
-
-
 def truncated_least_squares(design: np.ndarray, target: np.ndarray, iterations: int) -> np.ndarray:
     """The slopes that ``pyspark.ml``'s ``LinearRegression(maxIter=iterations)`` finds for one site.
 

@@ -43,8 +43,8 @@ def _inversions(values: np.ndarray) -> int:
     return total
 
 
-def segment_ends(values: np.ndarray, penalty: float) -> np.ndarray:
-    """Where the segments end in the split with the least squared deviations plus ``penalty`` per segment.
+def number_segments(values: np.ndarray, penalty: float) -> np.ndarray:
+    """Each value's segment, from 0, in the split with the least squared deviations plus ``penalty`` per segment.
 
     Exact, by optimal partitioning with pruning (Killick, Fearnhead and Eckley, 2012). Ties go to fewer
     segments and then to the earliest differing break, which is why the series is solved from its end.
@@ -61,7 +61,7 @@ def segment_ends(values: np.ndarray, penalty: float) -> np.ndarray:
         cost[start], segments[start] = totals.min() + penalty, segments[first_end[start]] + 1
         ends = np.concatenate([[start], ends[totals <= cost[start] + COST_TOLERANCE]])
 
-    chosen = [first_end[0]]
-    while chosen[-1] < size:
-        chosen.append(first_end[chosen[-1]])
-    return np.array(chosen)
+    breaks = [first_end[0]]
+    while breaks[-1] < size:
+        breaks.append(first_end[breaks[-1]])
+    return np.searchsorted(breaks, np.arange(size), side="right")

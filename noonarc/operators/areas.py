@@ -6,9 +6,10 @@ An area may hold any share of the fleet, so its sites are never paired or gather
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from noonarc.functions.arrays import gathered
+from noonarc.functions.udfs import group_udf
 from noonarc.layout import CHANNEL_KEY, CURVE_KEY, SITE_KEY
 from noonarc.numerics.effects import absorb, solve_effects
-from noonarc.operators.arrow import solve_groups
 from noonarc.operators.curves import fitted_only
 from noonarc.operators.joins import join_lookup
 from noonarc.operators.medians import with_peer_median
@@ -73,24 +74,23 @@ def calibration_factors(amplitudes: DataFrame, rows_per_block: int = ROWS_PER_BL
 
 
 def _level_effects(observations: DataFrame) -> DataFrame:
+    """Each level's ``effect`` and its ``group`` of linked levels."""
+    equations_of = group_udf(
+        "level ARRAY<BIGINT>, other_level ARRAY<BIGINT>, weight ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
+    )(absorb)
+    solution_of = group_udf("level ARRAY<BIGINT>, effect ARRAY<DOUBLE>, group ARRAY<BIGINT>")(solve_effects)
     entry = ["level", "other_level", "weight", "total"]
-    block_entries = solve_groups(
-        observations.withColumn("block", F.pmod(F.xxhash64("absorbed"), "n_blocks")),
-        absorb,
-        keys=[*PANEL_KEY, "block"],
-        inputs=["level", "absorbed", "log"],
-        returns="level ARRAY<BIGINT>, other_level ARRAY<BIGINT>, weight ARRAY<DOUBLE>, total ARRAY<DOUBLE>",
-    )
     entries = (
-        block_entries.select(*PANEL_KEY, F.inline(F.arrays_zip(*entry)))
+        observations.groupBy(*PANEL_KEY, F.pmod(F.xxhash64("absorbed"), "n_blocks"))
+        .agg(gathered("level", "absorbed", "log").alias("block"))
+        .withColumn("equations", equations_of("block.level", "block.absorbed", "block.log"))
+        .select(*PANEL_KEY, F.inline(F.arrays_zip(*(f"equations.{name}" for name in entry))))
         .groupBy(*PANEL_KEY, "level", "other_level")
         .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
     )
-    solved = solve_groups(
-        entries,
-        solve_effects,
-        keys=PANEL_KEY,
-        inputs=entry,
-        returns="level ARRAY<BIGINT>, effect ARRAY<DOUBLE>, group ARRAY<BIGINT>",
+    return (
+        entries.groupBy(PANEL_KEY)
+        .agg(gathered(*entry).alias("equations"))
+        .withColumn("solution", solution_of(*(f"equations.{name}" for name in entry)))
+        .select(*PANEL_KEY, F.inline(F.arrays_zip("solution.level", "solution.effect", "solution.group")))
     )
-    return solved.select(*PANEL_KEY, F.inline(F.arrays_zip("level", "effect", "group")))

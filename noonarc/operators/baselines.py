@@ -1,90 +1,89 @@
 """Per-instrument linear baselines, and the scores of days against them.
 
-A model is a row: its keys, ``n_train``, ``label_mean``, the predictors' ``means`` and ``slopes``, and
-the training ``rmse`` and ``r2``. A whole fleet's models are trained in one job, each on at most one
-row per day of the training range. Scoring is a join and a dot product in the JVM.
+A model is a row: its keys, ``n_train``, ``label_mean``, the predictors' ``means`` and ``slopes``, and the
+training ``rmse`` and ``r2``. A whole fleet's models are trained in one job. Each sees one row per day at
+most, however many samples those days had. Scoring is a dot product in the JVM.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.functions import arrays
+from noonarc.functions.udfs import group_udf
 from noonarc.layout import DAY_KEY, FEATURE_NAMES, SITE_KEY, predictor_names
 from noonarc.numerics.regression import SlopeSolver, fit_baseline, least_squares
-from noonarc.operators.arrow import solve_rows
 from noonarc.operators.features import is_training_day, label_days
 from noonarc.settings import DEFAULTS, Settings
 
 MIN_TRAINING_DAYS = 2
 EXACT_FIT_RMSE = 1e-4  # A training error below this is an exact fit, and is reported as 0.
 
+EXAMPLE = ["day_no", "label", "predictors"]
+MODEL_VALUES = ["n_train", "label_mean", "means", "slopes", "rmse", "r2"]
+SCORE_VALUES = ["label", "prediction", "squared_residual"]
+
 _FITTED = "label_mean DOUBLE, means ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>, rmse DOUBLE, r2 DOUBLE"
 MODEL_SCHEMA = f"site_id BIGINT, n_train BIGINT, {_FITTED}"
 SCORE_SCHEMA = "site_id BIGINT, day_no BIGINT, label DOUBLE, prediction DOUBLE, squared_residual DOUBLE"
-SCORE_VALUES = ["label", "prediction", "squared_residual"]
-
-
-class Assessment(NamedTuple):
-    """Each site's model, and the scores of its test days."""
 
-    models: DataFrame
-    scores: DataFrame
 
+def score_sites(days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSolver = least_squares) -> DataFrame:
+    """Train each site on its complete training days and score its other complete days, in one pass."""
+    return scored_days(assess_sites(days, settings, solver)).select(*DAY_KEY, *SCORE_VALUES)
 
-def assess(days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSolver = least_squares) -> Assessment:
-    """Train each site on its training days and score its other days. ``days`` is read twice."""
-    models = train_site_baselines(days, settings, solver)
-    return Assessment(models, score_test_days(days, models, settings))
 
+def assess_sites(days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSolver = least_squares) -> DataFrame:
+    """``assess`` each site under the settings' training range and label."""
+    return assess(label_days(days, settings.label_channel), SITE_KEY, is_training_day(settings), solver)
 
-def train_site_baselines(
-    days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSolver = least_squares
-) -> DataFrame:
-    """One model for each site with enough complete days in the training range."""
-    return train_baselines(site_training_sets(days, settings), SITE_KEY, solver)
 
+def assess(labelled: DataFrame, keys: list[str], is_training: Column, solver: SlopeSolver = least_squares) -> DataFrame:
+    """One row per key, with the model of its training days and its other days as ``test_days``.
 
-def score_test_days(days: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The scores of the complete days outside the training range, for the sites that have a model."""
-    return apply_baselines(_test_days(days, settings), models, SITE_KEY).select(*DAY_KEY, *SCORE_VALUES)
+    With fewer days than features many models fit equally well. The default solver takes the one with
+    the smallest standardised slopes, which makes it unique. A constant predictor gets slope 0. With
+    under two training days, the model is null but for ``n_train``. Days without a label are ignored.
+    """
+    is_labelled = F.col("label").isNotNull()
+    split = labelled.groupBy(keys).agg(
+        arrays.gathered(*EXAMPLE, where=is_labelled & is_training).alias("history"),
+        arrays.gathered(*EXAMPLE, where=is_labelled & ~is_training).alias("test_days"),
+    )
+    return _with_model(split, solver)
 
 
-def site_training_sets(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each site's ``training_sets`` row under the settings' range and label."""
-    return training_sets(label_days(days.where(is_training_day(settings)), settings.label_channel), SITE_KEY)
+def site_models(assessed: DataFrame) -> DataFrame:
+    """The models of ``assess_sites``, for the sites that have one, as rows of ``MODEL_SCHEMA``."""
+    return assessed.where(has_model()).select(*SITE_KEY, *MODEL_VALUES)
 
 
-def training_sets(labelled: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's labelled days as one row of ``n_train``, ``train_predictors`` and ``train_labels``."""
-    return _unpack_history(labelled.groupBy(keys).agg(F.collect_list(_example()).alias("history")))
+def scored_days(assessed: DataFrame) -> DataFrame:
+    """The test days of ``assess`` that have a model, each with that model and its ``SCORE_VALUES``."""
+    return _with_scores(assessed.where(has_model()).select("*", F.inline("test_days")).drop("test_days"))
 
 
-def train_baselines(sets: DataFrame, keep: Sequence[str], solver: SlopeSolver = least_squares) -> DataFrame:
-    """Fit a model to each training set that is long enough.
+def score_with_models(days: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``SCORE_VALUES`` to the test days, from models that were trained earlier.
 
-    With fewer days than features many models fit equally well. The default solver takes the one with
-    the smallest standardised slopes, which makes it unique. A constant predictor gets slope 0.
+    The score is null for an incomplete day and for a site without a model.
     """
+    test_days = label_days(days.where(~is_training_day(settings)), settings.label_channel)
+    scored = _with_scores(test_days.join(models.hint("shuffle_hash"), SITE_KEY, "left"))
+    return scored.drop("predictors", *MODEL_VALUES)
 
-    def fit(predictors: np.ndarray, labels: np.ndarray) -> tuple:
-        return fit_baseline(predictors, labels, solver)
 
-    return solve_rows(
-        sets.where(F.col("n_train") >= MIN_TRAINING_DAYS),
-        fit,
-        inputs=["train_predictors", "train_labels"],
-        keep=[*keep, "n_train"],
-        returns=_FITTED,
-    )
+def rolling_scores(days: DataFrame, history_days: int, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score each day against a model of its own, trained on the ``history_days`` days before it."""
+    before = Window.partitionBy(SITE_KEY).orderBy("day_no").rangeBetween(-history_days, -1)
+    history = F.collect_list(F.struct(*EXAMPLE)).over(before)
+    models = _with_model(label_days(days, settings.label_channel).withColumn("history", history), least_squares)
+    return _with_scores(models.where(has_model())).select(*DAY_KEY, "n_train", *SCORE_VALUES)
 
 
-def apply_baselines(labelled: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
-    """Join labelled days to the model of their key, and add ``prediction`` and ``squared_residual``."""
-    return _with_scores(labelled.join(models.hint("shuffle_hash"), keys))
+def has_model() -> Column:
+    """There were enough training days for a model."""
+    return F.col("slopes").isNotNull()
 
 
 def with_prediction(labelled: DataFrame, prediction: Column) -> DataFrame:
@@ -93,21 +92,12 @@ def with_prediction(labelled: DataFrame, prediction: Column) -> DataFrame:
     return predicted.withColumn("squared_residual", F.pow(F.col("prediction") - F.col("label"), 2))
 
 
-def rolling_scores(labelled: DataFrame, history_days: int) -> DataFrame:
-    """Score each day against a model of its own, trained on the ``history_days`` days before it."""
-    before = Window.partitionBy(SITE_KEY).orderBy("day_no").rangeBetween(-history_days, -1)
-    sets = _unpack_history(labelled.withColumn("history", F.collect_list(_example()).over(before)))
-    models = train_baselines(sets, [*DAY_KEY, "label", "predictors"])
-    return _with_scores(models).select(*DAY_KEY, "n_train", *SCORE_VALUES)
-
-
 def model_metrics(models: DataFrame, keys: list[str] = SITE_KEY) -> DataFrame:
     """Each model's training errors. Those of an ``underdetermined`` model say little about new days."""
-    n_train = F.coalesce("n_train", F.lit(0))
     return models.select(
         *keys,
-        n_train.alias("n_train"),
-        (n_train < len(FEATURE_NAMES)).alias("underdetermined"),
+        "n_train",
+        (F.col("n_train") < len(FEATURE_NAMES)).alias("underdetermined"),
         F.when(F.col("rmse") < EXACT_FIT_RMSE, 0.0).otherwise(F.col("rmse")).alias("rmse"),
         "r2",
     )
@@ -123,10 +113,8 @@ def model_terms(models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def leading_contributions(
-    days: DataFrame, models: DataFrame, count: int, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The ``count`` predictors that move each test day's prediction furthest from the training mean."""
+def leading_contributions(scored: DataFrame, count: int, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each of the ``scored_days``, the predictors that move its prediction furthest from the training mean."""
     candidates = F.transform(
         _contributions(),
         lambda contribution, position: F.struct(
@@ -136,35 +124,25 @@ def leading_contributions(
         ),
     )
     leaders = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("rank", "leader")
-    return (
-        apply_baselines(_test_days(days, settings), models, SITE_KEY)
-        .select(*DAY_KEY, "predictors", leaders)
-        .select(
-            *DAY_KEY,
-            (F.col("rank") + 1).alias("place"),
-            arrays.name_at(predictor_names(settings.label_channel), "leader.position").alias("feature_name"),
-            F.col("predictors")[F.col("leader.position")].alias("feature_value"),
-            "leader.contribution",
-        )
+    return scored.select(*DAY_KEY, "predictors", leaders).select(
+        *DAY_KEY,
+        (F.col("rank") + 1).alias("place"),
+        arrays.name_at(predictor_names(settings.label_channel), "leader.position").alias("feature_name"),
+        F.col("predictors")[F.col("leader.position")].alias("feature_value"),
+        "leader.contribution",
     )
 
 
-def _test_days(days: DataFrame, settings: Settings) -> DataFrame:
-    return label_days(days.where(~is_training_day(settings)), settings.label_channel)
-
-
-def _example() -> Column:
-    return F.struct("day_no", "label", "predictors")
+def _with_model(rows: DataFrame, solver: SlopeSolver) -> DataFrame:
+    """Replace each row's ``history`` of examples by the model that is fitted to them."""
 
+    @group_udf(_FITTED)
+    def baseline(predictors: np.ndarray, labels: np.ndarray) -> tuple:
+        return fit_baseline(predictors, labels, solver)
 
-def _unpack_history(rows: DataFrame) -> DataFrame:
-    """Sorting by day makes a model independent of the order in which its rows arrive."""
-    unpacked = {
-        "n_train": F.size("history").cast("long"),
-        "train_predictors": F.col("history.predictors"),
-        "train_labels": F.col("history.label"),
-    }
-    return rows.withColumn("history", F.sort_array("history")).withColumns(unpacked).drop("history")
+    n_train = F.size("history").cast("long")
+    model = baseline(F.when(n_train >= MIN_TRAINING_DAYS, F.col("history.predictors")), "history.label")
+    return rows.withColumns({"n_train": n_train, "model": model}).select("*", "model.*").drop("history", "model")
 
 
 def _contributions() -> Column:

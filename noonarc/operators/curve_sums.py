@@ -5,16 +5,22 @@ shuffle, no task ever holds a curve's samples, and the sums of late samples merg
 ``numerics.cosine`` explains why the sums lose nothing that the fit needs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.functions.arrays import elementwise
+from noonarc.functions.arrays import combined
 from noonarc.functions.values import is_finite
 from noonarc.layout import CURVE_KEY
 from noonarc.numerics.cosine import TimeBasis
 from noonarc.settings import Settings
 
 MIN_CURVE_SAMPLES = 3  # One for each parameter of the cosine.
+CURVE_SUMS_SCHEMA = (
+    "n BIGINT, first_frac DOUBLE, last_frac DOUBLE, least DOUBLE, greatest DOUBLE, "
+    "sums ARRAY<DOUBLE>, instant_bits ARRAY<BIGINT>"
+)
 
 # A 256-bit Bloom filter of a curve's instants. It only has to tell whether there is an instant besides
 # the first and the last, which a distinct count would need a shuffle of all samples for. It never
@@ -27,54 +33,41 @@ def basis_for(settings: Settings) -> TimeBasis:
     return TimeBasis.covering(settings.fit_window, settings.omega_range[1])
 
 
-def summarise_curves(screened: DataFrame, basis: TimeBasis) -> DataFrame:
-    """One row of sums for each site, day and channel of screened diffuse samples."""
-    return with_polynomials(screened, basis).groupBy(CURVE_KEY).agg(*curve_sums(basis))
-
-
-def with_polynomials(samples: DataFrame, basis: TimeBasis) -> DataFrame:
-    """Add the Chebyshev polynomials of ``frac`` as ``t1``, ``t2`` and so on, at one product each."""
-    samples = samples.withColumn("t1", (F.col("frac") - basis.centre) * (1 / basis.half_width))
-    known = 1
-    while known < basis.time_terms - 1:
-        degrees = range(known + 1, min(2 * known + 1, basis.time_terms))
-        samples = samples.selectExpr(
-            "*", *(f"2 * t{k // 2} * t{(k + 1) // 2} - {'t1' if k % 2 else 1} AS t{k}" for k in degrees)
-        )
-        known = degrees[-1]
-    return samples
-
-
-def curve_sums(basis: TimeBasis) -> list[Column]:
-    """The aggregates over ``with_polynomials``. Rows whose ``frac`` and ``diffuse`` are null add nothing."""
-    time_sums = ["double(count(frac))", *(f"sum(t{k})" for k in range(1, basis.time_terms))]
-    value_sums = ["sum(diffuse)", *(f"sum(diffuse * t{k})" for k in range(1, basis.value_terms))]
-    words = [f"bit_or(if(frac IS NULL, 0, {word.format('frac')}))" for word in _INSTANT_WORDS]
-    return [
-        F.count("frac").alias("n"),
-        F.min("frac").alias("first_frac"),
-        F.max("frac").alias("last_frac"),
-        F.min("diffuse").alias("least"),
-        F.max("diffuse").alias("greatest"),
-        F.expr("sum(diffuse * diffuse)").alias("square_sum"),
-        F.expr(f"array({', '.join(time_sums)})").alias("time_sums"),
-        F.expr(f"array({', '.join(value_sums)})").alias("value_sums"),
-        F.expr(f"array({', '.join(words)})").alias("instant_bits"),
+def summarise_curves(screened: DataFrame, basis: TimeBasis, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """Reduce screened diffuse samples to ``keys`` and the columns of ``CURVE_SUMS_SCHEMA``."""
+    sums = [
+        "double(count(*))",
+        *(f"sum(t{k})" for k in range(1, basis.time_terms)),
+        "sum(diffuse)",
+        *(f"sum(diffuse * t{k})" for k in range(1, basis.value_terms)),
+        "sum(diffuse * diffuse)",
     ]
+    words = [f"bit_or({word.format('frac')})" for word in _INSTANT_WORDS]
+    return (
+        _with_polynomials(screened, basis)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n"),
+            F.min("frac").alias("first_frac"),
+            F.max("frac").alias("last_frac"),
+            F.min("diffuse").alias("least"),
+            F.max("diffuse").alias("greatest"),
+            F.expr(f"array({', '.join(sums)})").alias("sums"),
+            F.expr(f"array({', '.join(words)})").alias("instant_bits"),
+        )
+    )
 
 
-def merged_curve_sums(basis: TimeBasis) -> list[Column]:
-    """The aggregates that combine several rows of ``curve_sums`` into one."""
+def merged_curve_sums() -> list[Column]:
+    """The aggregates that combine a few rows of ``summarise_curves`` into one."""
     return [
         F.sum("n").alias("n"),
         F.min("first_frac").alias("first_frac"),
         F.max("last_frac").alias("last_frac"),
         F.min("least").alias("least"),
         F.max("greatest").alias("greatest"),
-        F.sum("square_sum").alias("square_sum"),
-        elementwise("sum", "time_sums", basis.time_terms).alias("time_sums"),
-        elementwise("sum", "value_sums", basis.value_terms).alias("value_sums"),
-        elementwise("bit_or", "instant_bits", len(_INSTANT_WORDS)).alias("instant_bits"),
+        combined("sums", lambda a, b: a + b).alias("sums"),
+        combined("instant_bits", lambda a, b: a.bitwiseOR(b)).alias("instant_bits"),
     ]
 
 
@@ -84,6 +77,19 @@ def curve_defect() -> Column:
     under_three_instants = F.expr(f"instant_bits = array({', '.join(ends)})")
     return (
         F.when(F.col("n") < MIN_CURVE_SAMPLES, "too_few")
-        .when(~is_finite("square_sum"), "non_finite")
+        .when(~is_finite("least") | ~is_finite("greatest"), "non_finite")
         .when(under_three_instants | (F.col("least") == F.col("greatest")), "singular")
     )
+
+
+def _with_polynomials(samples: DataFrame, basis: TimeBasis) -> DataFrame:
+    """Add the Chebyshev polynomials of ``frac`` as ``t1``, ``t2`` and so on, at one product each."""
+    samples = samples.withColumn("t1", (F.col("frac") - basis.centre) * (1 / basis.half_width))
+    known = 1
+    while known < basis.time_terms - 1:
+        degrees = range(known + 1, min(2 * known + 1, basis.time_terms))
+        samples = samples.selectExpr(
+            "*", *(f"2 * t{k // 2} * t{(k + 1) // 2} - {'t1' if k % 2 else 1} AS t{k}" for k in degrees)
+        )
+        known = degrees[-1]
+    return samples

@@ -1,81 +1,64 @@
-"""Daily cosines through each channel's diffuse irradiance, and how well they fit."""
+"""Daily cosines through each channel's diffuse irradiance."""
 
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.functions.clock import day_rank, slot_of_day
-from noonarc.functions.cosine import cosine_value, fit_error
-from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE
-from noonarc.numerics.cosine import Curves, TimeBasis, fit_cosines, peak_time, shared_phase
-from noonarc.operators.arrow import as_matrix, as_vector, solve_batches
+from noonarc.functions.arrays import gathered
+from noonarc.functions.clock import day_rank
+from noonarc.functions.cosine import fit_error
+from noonarc.functions.udfs import batch_udf
+from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FIT_VALUES
+from noonarc.numerics.cosine import Curves, fit_cosines, peak_time, shared_phase
 from noonarc.operators.curve_sums import basis_for, curve_defect, summarise_curves
-from noonarc.operators.joins import join_lookup
-from noonarc.operators.medians import narrow_to_middle
 from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.workspace import materialize
 
 STATUSES = ("ok", "too_few", "non_finite", "singular", "not_converged")
-SOLVER_INPUTS = ["time_sums", "value_sums", "square_sum"]
-HALF_HOURS_PER_DAY = 48
 
 
 def fit_daily_curves(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Screen diffuse samples and fit a cosine to each site, day and channel. See ``fit_curve_sums``."""
+    """Screen diffuse samples and fit a cosine to each site, day and channel. No curve fails the job.
+
+    Returns:
+        The curve's key, its ``n`` samples, and the columns of ``with_cosines``.
+    """
     sums = summarise_curves(screen(diffuse, DIFFUSE, settings), basis_for(settings))
-    return fit_curve_sums(sums, settings)
+    return with_cosines(sums, settings).select(*CURVE_KEY, "n", "status", *FIT_VALUES)
 
 
-def fit_curve_sums(sums: DataFrame, settings: Settings = DEFAULTS, keep: list[str] = CURVE_KEY) -> DataFrame:
-    """The least-squares cosine of each row of curve sums. No curve fails the job.
+def with_cosines(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the least-squares cosine to each row of curve sums.
 
-    Returns:
-        ``keep``, ``n``, ``status``, and ``amplitude`` (positive), ``omega``, ``phase`` (nearest to
-        noon) and ``fit_error``, which are null unless the status is ``ok``. The other statuses are
-        ``too_few`` samples, a ``non_finite`` reading, ``singular`` (under three instants or a flat
-        reading) and ``not_converged`` (the best frequency is at an end of its range).
+    Adds ``status``, and ``amplitude`` (positive), ``omega``, ``phase`` (nearest to noon) and ``fit_error``,
+    which are null unless the status is ``ok``. The other statuses are ``too_few`` samples, a
+    ``non_finite`` reading, ``singular`` (under three instants, or a flat reading) and ``not_converged``
+    (the best frequency is at an end of its range).
     """
     basis, omega_range = basis_for(settings), settings.omega_range
 
-    def solve(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        fit = fit_cosines(curves_of(rows, basis), omega_range)
-        return {
-            "interior": fit.interior,
-            "amplitude": np.abs(fit.coefficient[:, 0]),
-            "omega": fit.omega,
-            "phase": peak_time(fit.coefficient[:, 0], fit.omega),
-            "squared_error": fit.squared_error[:, 0],
-        }
-
-    solved = solve_batches(
-        sums.select(*dict.fromkeys([*keep, "n", *SOLVER_INPUTS]), curve_defect().alias("defect")),
-        solve,
-        keep=[*keep, "n", "defect"],
-        returns="interior BOOLEAN, amplitude DOUBLE, omega DOUBLE, phase DOUBLE, squared_error DOUBLE",
-    )
-    ok = F.col("defect").isNull() & F.col("interior")
-    return solved.select(
-        *keep,
-        "n",
-        F.when(ok, "ok").otherwise(F.coalesce("defect", F.lit("not_converged"))).alias("status"),
-        *(F.when(ok, F.col(name)).alias(name) for name in ("amplitude", "omega", "phase")),
-        F.when(ok, fit_error(F.col("squared_error"), F.col("n"))).alias("fit_error"),
-    )
+    @batch_udf("interior BOOLEAN, amplitude DOUBLE, omega DOUBLE, phase DOUBLE, squared_error DOUBLE")
+    def best_cosine(curve_sums: np.ndarray) -> tuple:
+        fit = fit_cosines(Curves.from_sums(curve_sums, basis), omega_range)
+        coefficient = fit.coefficient[:, 0]
+        values = np.abs(coefficient), fit.omega, peak_time(coefficient, fit.omega), fit.squared_error[:, 0]
+        return fit.interior, *np.where(fit.interior, values, np.nan)
 
-
-def curves_of(rows: pa.RecordBatch, basis: TimeBasis) -> Curves:
-    """The solver's view of rows that hold the sums of one curve, or of several curves end to end."""
-    square_sums = rows["square_sum"]
-    nested = pa.types.is_nested(square_sums.type)
-    return Curves.from_sums(
-        basis,
-        as_matrix(rows["time_sums"]).reshape(len(rows), -1, basis.time_terms),
-        as_matrix(rows["value_sums"]).reshape(len(rows), -1, basis.value_terms),
-        as_matrix(square_sums) if nested else as_vector(square_sums)[:, None],
+    outcome = F.when(F.col("fit.interior"), "ok").otherwise("not_converged")
+    return (
+        sums.withColumn("defect", curve_defect())
+        .withColumn("fit", best_cosine(F.when(F.col("defect").isNull(), F.col("sums"))))
+        .select(
+            "*",
+            F.coalesce("defect", outcome).alias("status"),
+            "fit.amplitude",
+            "fit.omega",
+            "fit.phase",
+            fit_error(F.col("fit.squared_error"), F.col("n")).alias("fit_error"),
+        )
+        .drop("defect", "fit")
     )
 
 
@@ -86,9 +69,7 @@ def fitted_only(fits: DataFrame) -> DataFrame:
 
 def on_negative_branch(fits: DataFrame) -> DataFrame:
     """The same cosines with a negative amplitude, half a period earlier, as older archives state them."""
-    return fits.withColumns(
-        {"amplitude": -F.col("amplitude"), "phase": F.col("phase") - math.pi / F.col("omega")}
-    )
+    return fits.withColumns({"amplitude": -F.col("amplitude"), "phase": F.col("phase") - math.pi / F.col("omega")})
 
 
 def fit_shared_shapes(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,92 +80,30 @@ def fit_shared_shapes(diffuse: DataFrame, settings: Settings = DEFAULTS) -> Data
     """
     basis, omega_range = basis_for(settings), settings.omega_range
 
-    def solve(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        fit = fit_cosines(curves_of(rows, basis), omega_range, shared_phase)
+    @batch_udf("omega DOUBLE, phase DOUBLE, amplitudes ARRAY<DOUBLE>, squared_errors ARRAY<DOUBLE>")
+    def best_shared_cosine(day_sums: np.ndarray) -> tuple:
+        fit = fit_cosines(Curves.from_sums(day_sums, basis, len(CHANNELS)), omega_range, shared_phase)
         shape = fit.coefficient.sum(axis=1)
-        return {
-            "omega": fit.omega,
-            "phase": peak_time(shape, fit.omega),
-            "amplitude": (fit.coefficient * np.exp(-1j * np.angle(shape))[:, None]).real,
-            "squared_error": fit.squared_error,
-        }
+        amplitudes = (fit.coefficient * np.exp(-1j * np.angle(shape))[:, None]).real
+        return fit.omega, peak_time(shape, fit.omega), amplitudes, fit.squared_error
 
     screened = screen(diffuse, DIFFUSE, settings).where(F.col("channel").isin(*CHANNELS))
-    sums = fitted_only(fit_curve_sums(summarise_curves(screened, basis), settings, CURVE_KEY + SOLVER_INPUTS))
-    days = (
-        sums.groupBy(DAY_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("channel", "n", *SOLVER_INPUTS))).alias("curves"))
+    return (
+        fitted_only(with_cosines(summarise_curves(screened, basis), settings))
+        .groupBy(DAY_KEY)
+        .agg(gathered("channel", "n", "sums").alias("curves"))
         .where(F.size("curves") == len(CHANNELS))
+        .withColumn("fit", best_shared_cosine("curves.sums"))
         .select(
             *DAY_KEY,
-            "curves.channel",
-            "curves.n",
-            "curves.square_sum",
-            F.flatten("curves.time_sums").alias("time_sums"),
-            F.flatten("curves.value_sums").alias("value_sums"),
-        )
-    )
-    solved = solve_batches(
-        days,
-        solve,
-        keep=[*DAY_KEY, "channel", "n"],
-        returns="omega DOUBLE, phase DOUBLE, amplitude ARRAY<DOUBLE>, squared_error ARRAY<DOUBLE>",
-    )
-    channels = F.inline(F.arrays_zip("channel", "n", "amplitude", "squared_error"))
-    return solved.select(*DAY_KEY, "omega", "phase", channels).select(
-        *CURVE_KEY,
-        "n",
-        "amplitude",
-        "omega",
-        "phase",
-        fit_error(F.col("squared_error"), F.col("n")).alias("fit_error"),
-    )
-
-
-def sample_residuals(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each screened sample of a fitted curve, with that curve's values, ``fitted`` and ``residual``."""
-    cosines = fitted_only(fit_daily_curves(diffuse, settings)).select(*CURVE_KEY, "amplitude", "omega", "phase")
-    screened = screen(diffuse, DIFFUSE, settings).select(*CURVE_KEY, "frac", "diffuse")
-    return (
-        join_lookup(screened, cosines, CURVE_KEY)
-        .withColumn("fitted", cosine_value())
-        .withColumn("residual", F.col("fitted") - F.col("diffuse"))
-    )
-
-
-def residuals_by_half_hour(residuals: DataFrame) -> DataFrame:
-    """Each channel's ``sample_residuals`` by time of day, in percent of their own day's amplitude."""
-    percent = 100 * F.col("residual") / F.col("amplitude")
-    daily = residuals.groupBy(*CURVE_KEY, slot_of_day(HALF_HOURS_PER_DAY).alias("half_hour")).agg(
-        F.count("*").alias("n"), F.sum(percent).alias("total"), F.sum(percent * percent).alias("squares")
-    )
-    return daily.groupBy(*CHANNEL_KEY, "half_hour").agg(
-        F.sum("n").alias("n"),
-        F.count("*").alias("n_days"),
-        (F.sum("total") / F.sum("n")).alias("mean_percent"),
-        F.sqrt(F.sum("squares") / F.sum("n")).alias("rms_percent"),
-    )
-
-
-def roll_up_fits(fits: DataFrame) -> DataFrame:
-    """Counts by status and the median relative RMSE, per site and channel, per site, per channel and overall.
-
-    A null ``site_id`` or ``channel`` stands for all of them. Every median is taken over curves.
-    """
-    relative_rmse = F.col("fit_error") * F.sqrt("n") / F.col("amplitude")
-    levels = (
-        materialize(fits.select(*CHANNEL_KEY, "status", relative_rmse.alias("relative_rmse")))
-        .withColumn("site_id", F.explode(F.array("site_id", F.lit(None))))
-        .withColumn("channel", F.explode(F.array("channel", F.lit(None))))
-    )
-    return (
-        narrow_to_middle(levels, CHANNEL_KEY, "relative_rmse")
-        .groupBy(CHANNEL_KEY)
-        .agg(
-            F.count("*").alias("n_curves"),
-            *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES),
-            F.median("relative_rmse").alias("median_relative_rmse"),
+            "fit.omega",
+            "fit.phase",
+            F.inline(F.arrays_zip("curves.channel", "curves.n", "fit.amplitudes", "fit.squared_errors")).alias(
+                "channel", "n", "amplitude", "squared_error"
+            ),
         )
+        .withColumn("fit_error", fit_error(F.col("squared_error"), F.col("n")))
+        .select(*CURVE_KEY, "n", *FIT_VALUES)
     )
 
 
@@ -193,10 +112,9 @@ def gather_curves(screened: DataFrame) -> DataFrame:
 
     A curve becomes one row and so has to fit in a task's memory. The daily fits do not use this.
     """
-    points = F.sort_array(F.collect_list(F.struct("frac", "diffuse")))
     return (
         screened.groupBy(CURVE_KEY)
-        .agg(points.alias("points"))
+        .agg(gathered("frac", "diffuse").alias("points"))
         .select(*CURVE_KEY, F.col("points.frac").alias("fracs"), F.col("points.diffuse").alias("readings"))
     )
 
@@ -210,7 +128,5 @@ def ranked_curves(screened: DataFrame) -> DataFrame:
     return (
         gather_curves(screened)
         .join(ranks.hint("shuffle_hash"), CURVE_KEY)
-        .select(
-            *CHANNEL_KEY, "day_no", "day_rank", F.size("fracs").cast("long").alias("n"), "fracs", "readings"
-        )
+        .select(*CHANNEL_KEY, "day_no", "day_rank", F.size("fracs").cast("long").alias("n"), "fracs", "readings")
     )

@@ -8,6 +8,10 @@ from noonarc.layout import CURVE_KEY, DAY_KEY, SKY, Family
 from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
 
+# Merging the partial moments of equal readings can leave a spread of a few last digits. Standardising
+# would blow that up into a predictor, so a spread below this share of the mean counts as none.
+SPREAD_RESOLUTION = 1e-14
+
 
 def moments(reading: Column | str) -> list[Column]:
     """The aggregates ``n``, ``mean`` and ``std`` (population deviation) of the readings that are not null."""
@@ -20,9 +24,12 @@ def statistics(family: Family, known: Column | None = None) -> list[Column]:
     Args:
         known: A further condition without which both are null.
     """
-    finite = is_finite("mean") & is_finite("std")
-    usable = finite if known is None else finite & known
-    return [F.when(usable, F.col(name)).alias(f"{family.name}_{name}") for name in ("mean", "std")]
+    mean, std = F.col("mean"), F.col("std")
+    usable = is_finite(mean) & is_finite(std)
+    if known is not None:
+        usable &= known
+    spread = F.when(std > SPREAD_RESOLUTION * F.abs(mean), std).otherwise(0.0)
+    return [F.when(usable, value).alias(name) for value, name in zip((mean, spread), family.values, strict=True)]
 
 
 def is_covered(family: Family, settings: Settings = DEFAULTS) -> Column:

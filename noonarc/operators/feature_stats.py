@@ -4,11 +4,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from noonarc.functions.arrays import name_at
+from noonarc.functions.arrays import gathered, name_at
+from noonarc.functions.udfs import group_udf
 from noonarc.functions.values import varies
 from noonarc.layout import FEATURE_NAMES, SITE_KEY
 from noonarc.numerics.regression import standardise
-from noonarc.operators.arrow import solve_groups
 from noonarc.operators.baselines import MIN_TRAINING_DAYS
 from noonarc.operators.features import is_training_day
 from noonarc.settings import DEFAULTS, Settings
@@ -22,22 +22,19 @@ def correlate_features(days: DataFrame) -> DataFrame:
     A site has at most one row a day, and all its correlations come from one matrix product.
     """
 
+    @group_udf("earlier ARRAY<BIGINT>, later ARRAY<BIGINT>, correlation ARRAY<DOUBLE>")
     def correlate(features: np.ndarray) -> tuple:
         scaled, factors = standardise(features)
         scaled[:, factors == 0] = np.nan
         earlier, later = np.triu_indices(len(FEATURE_NAMES), 1)
-        return len(features), earlier, later, (scaled.T @ scaled / len(features))[earlier, later].clip(-1, 1)
+        return earlier, later, (scaled.T @ scaled / len(features))[earlier, later].clip(-1, 1)
 
-    matrices = solve_groups(
-        days,
-        correlate,
-        keys=SITE_KEY,
-        inputs=["features"],
-        returns="n_days BIGINT, earlier ARRAY<BIGINT>, later ARRAY<BIGINT>, correlation ARRAY<DOUBLE>",
-    )
     return (
-        matrices.where(F.col("n_days") >= MIN_CORRELATION_DAYS)
-        .select(*SITE_KEY, "n_days", F.inline(F.arrays_zip("earlier", "later", "correlation")))
+        days.groupBy(SITE_KEY)
+        .agg(F.count("*").alias("n_days"), gathered("day_no", "features").alias("history"))
+        .where(F.col("n_days") >= MIN_CORRELATION_DAYS)
+        .withColumn("matrix", correlate("history.features"))
+        .select(*SITE_KEY, "n_days", F.inline(F.arrays_zip("matrix.earlier", "matrix.later", "matrix.correlation")))
         .select(
             *SITE_KEY,
             name_at(FEATURE_NAMES, "earlier").alias("feature_a"),

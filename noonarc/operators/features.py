@@ -1,33 +1,32 @@
 """One vector of features for each site and day.
 
-A day's features come in blocks: a cosine and a ratio summary per channel, and one sky summary.
-A block is a row of ``site_id``, ``day_no``, ``position`` (of its first value in ``FEATURE_NAMES``)
-and ``values``. One grouping of the blocks assembles the days, in place of a join per block.
+A day's features come in blocks: a cosine and a ratio summary per channel, and one sky summary. A block
+is a row of ``BLOCK_SCHEMA``. Its ``position`` is that of its first value in ``FEATURE_NAMES``, and its
+``values`` are null if it is unusable. One grouping assembles the days, in place of a join per block.
 """
 
-from pyspark.ml.functions import array_to_vector
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.functions.arrays import name_at
-from noonarc.layout import (
-    CHANNELS,
-    DAY_KEY,
-    FEATURE_NAMES,
-    FIT_VALUES,
-    RATIO,
-    RATIO_VALUES,
-    SKY,
-    SKY_VALUES,
-    Samples,
-)
+from noonarc.functions.arrays import gathered, name_at
+from noonarc.layout import CHANNELS, DAY_KEY, DIFFUSE, FAMILIES, FEATURE_NAMES, RATIO, SITE_KEY, SKY, Family, Samples
 from noonarc.operators.curves import fit_daily_curves
 from noonarc.operators.daily import summarise_steady_days
 from noonarc.settings import DEFAULTS, Settings
 
+BLOCK_KEY = [*DAY_KEY, "position"]
+BLOCK_SCHEMA = "site_id BIGINT, day_no BIGINT, position INT, values ARRAY<DOUBLE>"
+
+
+def daily_features(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reduce the sample series to their ``complete_days``."""
+    return complete_days(daily_blocks(samples, settings))
+
 
 def daily_blocks(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every available block of features, from one scan of each sample series."""
+    """Every block of features, from one scan of each sample series. The series may be streams."""
     return stack_blocks(
         fit_daily_curves(samples.diffuse, settings),
         summarise_steady_days(samples.ratio, RATIO, settings),
@@ -36,42 +35,47 @@ def daily_blocks(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def stack_blocks(fits: DataFrame, ratios: DataFrame, skies: DataFrame) -> DataFrame:
-    """The daily tables as blocks. Rows without values, and channels that no instrument has, give none."""
+    """The daily tables as blocks. Channels that no instrument has give none."""
 
-    def blocks(daily: DataFrame, values: list[str], position: Column) -> DataFrame:
-        return daily.dropna(subset=values).select(
-            *DAY_KEY, position.alias("position"), F.array(*values).alias("values")
-        )
+    def blocks(family: Family, daily: DataFrame) -> DataFrame:
+        if family.has_channel:
+            daily = daily.where(F.col("channel").between(CHANNELS[0], CHANNELS[-1]))
+        return daily.select(*DAY_KEY, block_position(family).alias("position"), block_values(family).alias("values"))
 
-    def channel_blocks(daily: DataFrame, values: list[str]) -> DataFrame:
-        known = daily.where(F.col("channel").isin(*CHANNELS))
-        return blocks(known, values, block_position(values, F.col("channel")))
+    return reduce(DataFrame.union, map(blocks, FAMILIES, (fits, ratios, skies)))
 
-    return (
-        channel_blocks(fits, FIT_VALUES)
-        .unionByName(channel_blocks(ratios, RATIO_VALUES))
-        .unionByName(blocks(skies, SKY_VALUES, F.lit(FEATURE_NAMES.index(SKY_VALUES[0]))))
-    )
 
+def block_position(family: Family, channel: Column | None = None) -> Column:
+    """Where in ``FEATURE_NAMES`` a family's block starts, for this channel or else for the row's."""
+    first = FEATURE_NAMES.index(family.feature_names[0])
+    if not family.has_channel:
+        return F.lit(first)
+    return first + len(family.values) * ((F.col("channel") if channel is None else channel) - CHANNELS[0])
 
-def block_position(values: list[str], channel: Column) -> Column:
-    """Where a channel's block of these values starts in ``FEATURE_NAMES``."""
-    return FEATURE_NAMES.index(f"{values[0]}_{CHANNELS[0]}") + len(values) * (channel - CHANNELS[0])
 
+def block_values(family: Family) -> Column:
+    """A row's daily values of a family as one array. They are known or null together."""
+    return F.when(F.col(family.values[0]).isNotNull(), F.array(*family.values))
 
-def complete_days(blocks: DataFrame) -> DataFrame:
-    """The days that have every block, each with its ``features`` in the order of ``FEATURE_NAMES``."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "values")))
-    return (
-        blocks.groupBy(DAY_KEY)
-        .agg(F.flatten(in_order["values"]).alias("features"))
-        .where(F.size("features") == len(FEATURE_NAMES))
-    )
 
+def feature_vector() -> Column:
+    """The aggregate that joins a day's blocks in the order of ``FEATURE_NAMES``; null if one is missing."""
+    values = F.flatten(gathered("position", "values", where=F.col("values").isNotNull())["values"])
+    return F.when(F.size(values) == len(FEATURE_NAMES), values)
 
-def daily_features(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reduce the sample series to their ``complete_days``."""
-    return complete_days(daily_blocks(samples, settings))
+
+def assemble_days(blocks: DataFrame) -> DataFrame:
+    """Each day that has a block, with its ``features``, which are null unless the day is complete.
+
+    The shuffle is by site, so that training and scoring can follow without another. A site has
+    13 blocks a day however fast it logs, so a busy one is no larger than the others here.
+    """
+    return blocks.repartition(*SITE_KEY).groupBy(DAY_KEY).agg(feature_vector().alias("features"))
+
+
+def complete_days(blocks: DataFrame) -> DataFrame:
+    """The days that have every block, each with its ``features``."""
+    return assemble_days(blocks).where(F.col("features").isNotNull())
 
 
 def wide_features(days: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def wide_features(days: DataFrame) -> DataFrame:
 def long_features(blocks: DataFrame) -> DataFrame:
     """One row per available feature, numbered from 1, whether or not its day is complete."""
     return (
-        blocks.select(*DAY_KEY, "position", F.posexplode("values").alias("offset", "feature_value"))
+        blocks.select(*BLOCK_KEY, F.posexplode("values").alias("offset", "feature_value"))
         .withColumn("position", F.col("position") + F.col("offset"))
         .select(
             *DAY_KEY,
@@ -95,16 +99,11 @@ def long_features(blocks: DataFrame) -> DataFrame:
 
 def label_days(days: DataFrame, channel: Column | int) -> DataFrame:
     """Split ``features`` into a channel's amplitude as ``label`` and all the others as ``predictors``."""
-    position = block_position(FIT_VALUES, F.lit(channel))
+    position = block_position(DIFFUSE, F.lit(channel))
     others = F.concat(F.slice("features", 1, position), F.slice("features", position + 2, len(FEATURE_NAMES)))
     return days.withColumns({"label": F.col("features")[position], "predictors": others}).drop("features")
 
 
-def as_ml_rows(labelled: DataFrame) -> DataFrame:
-    """Labelled days with the ``label`` and the ``features`` vector that ``pyspark.ml`` estimators expect."""
-    return labelled.withColumn("features", array_to_vector(F.col("predictors"))).drop("predictors")
-
-
 def is_training_day(settings: Settings = DEFAULTS) -> Column:
     """The day lies in the training range. All others, earlier or later, are test days."""
     return F.col("day_no").between(*settings.train_days)

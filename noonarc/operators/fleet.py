@@ -3,99 +3,103 @@
 The pooled training matrix has a row for every site and day, so it is never gathered. Tasks reduce
 it to a square triangular factor with the same singular values and right singular vectors
 (tall-and-skinny QR; Demmel, Grigori, Hoemmen and Langou, 2012), and the models are read off that.
+The estimators of ``pyspark.ml`` would square the matrix's condition, and leave open which of several
+equally good fits a small fleet gets.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noonarc.functions import arrays
+from noonarc.functions.udfs import as_vector, batch_udf
 from noonarc.functions.values import varies
 from noonarc.layout import DAY_KEY, FEATURE_NAMES, SITE_KEY, label_index
 from noonarc.numerics.regression import least_squares, reciprocal
-from noonarc.operators.arrow import as_matrix, as_vector, solve_batches
 from noonarc.operators.baselines import MIN_TRAINING_DAYS, SCORE_VALUES, with_prediction
 from noonarc.operators.features import is_training_day
 from noonarc.settings import DEFAULTS, Settings
+from noonarc.workspace import materialize
 
 WIDTH = len(FEATURE_NAMES)
-MERGE_TASKS = 16  # The tasks' factors are merged into at most this many, which are then collected.
+MERGE_TASKS = 8  # The tasks' factors are merged into at most this many, which are then collected.
 MIN_COMPONENT_VARIANCE = 1e-9
 
 
-class PooledDays(NamedTuple):
-    """The fleet's centred training days: ``factor.T @ factor`` is their covariance matrix."""
-
-    factor: np.ndarray
-
-    @property
-    def scaling(self) -> np.ndarray:
-        """The factors that give each feature deviation 1; 0 for a feature that never varies."""
-        return reciprocal(np.linalg.norm(self.factor, axis=0))
-
-
 def fleet_scores(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Score test days against one set of slopes for the fleet and an offset per site."""
-    centred = centre_on_training(days, 1, settings)
-    pooled = pool_training_days(centred, settings)
+    centred = materialize(_centre_on_training(days, 1, settings))
+    factor, scaling = _pool(centred.where(is_training_day(settings)))
     label = label_index(settings.label_channel)
-    scaling = np.where(np.arange(WIDTH) == label, 0.0, pooled.scaling)
-    slopes = least_squares(pooled.factor * scaling, pooled.factor[:, label]) * scaling
-    prediction = F.col("means")[label] + arrays.total(arrays.product("centred", F.lit(slopes.tolist())))
+    scaling[label] = 0
+    slopes = least_squares(factor * scaling, factor[:, label]) * scaling
+    prediction = F.col("means")[label] + arrays.total(arrays.product("centred", F.lit(slopes)))
     labelled = centred.where(~is_training_day(settings)).withColumn("label", F.col("features")[label])
     return with_prediction(labelled, prediction).select(*DAY_KEY, *SCORE_VALUES)
 
 
 def subspace_scores(days: DataFrame, components: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Score test days by what the fleet's leading principal components fail to reconstruct of them."""
-    centred = centre_on_training(days, MIN_TRAINING_DAYS, settings)
-    pooled = pool_training_days(centred, settings)
-    scaling = pooled.scaling
-    _, deviations, directions = np.linalg.svd(pooled.factor * scaling, full_matrices=False)
+    centred = materialize(_centre_on_training(days, MIN_TRAINING_DAYS, settings).select(*DAY_KEY, "centred"))
+    factor, scaling = _pool(centred.where(is_training_day(settings)))
+    _, deviations, directions = np.linalg.svd(factor * scaling, full_matrices=False)
     subspace = directions[deviations**2 > MIN_COMPONENT_VARIANCE][:components]
 
-    def reconstruct(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        scaled = as_matrix(rows["centred"]) * scaling
+    @batch_udf("error DOUBLE, worst INT")
+    def reconstruct(features: np.ndarray) -> tuple:
+        scaled = features.reshape(-1, WIDTH) * scaling
         squares = (scaled - scaled @ subspace.T @ subspace) ** 2
-        return {"reconstruction_error": squares.sum(axis=1), "worst": squares.argmax(axis=1)}
-
-    test_days = centred.where(~is_training_day(settings)).select(*DAY_KEY, "centred")
-    return solve_batches(test_days, reconstruct, DAY_KEY, "reconstruction_error DOUBLE, worst INT").select(
-        *DAY_KEY, "reconstruction_error", arrays.name_at(FEATURE_NAMES, "worst").alias("worst_feature")
+        return squares.sum(axis=1), squares.argmax(axis=1)
+
+    return (
+        centred.where(~is_training_day(settings))
+        .withColumn("miss", reconstruct("centred"))
+        .select(
+            *DAY_KEY,
+            F.col("miss.error").alias("reconstruction_error"),
+            arrays.name_at(FEATURE_NAMES, "miss.worst").alias("worst_feature"),
+        )
     )
 
 
-def centre_on_training(days: DataFrame, min_days: int, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add each site's training ``means`` and the ``centred`` features, for sites with enough training days.
+def _centre_on_training(days: DataFrame, min_days: int, settings: Settings) -> DataFrame:
+    """Add each site's training ``means`` and the ``centred`` features, for sites with enough training days."""
 
-    A feature that is constant in training is exactly 0 there, so that scaling cannot inflate noise.
-    """
-    means = (
-        days.where(is_training_day(settings))
+    def excess(value: Column, mean: Column) -> Column:
+        """Exactly 0 for a feature that is constant, so that scaling cannot inflate rounding noise."""
+        return F.when(varies(F.least(value, mean), F.greatest(value, mean)), value - mean).otherwise(0.0)
+
+    return (
+        days.withColumn("trained", F.when(is_training_day(settings), F.col("features")))
         .groupBy(SITE_KEY)
-        .agg(F.count("*").alias("n_train"), arrays.elementwise("avg", "features", WIDTH).alias("means"))
+        .agg(
+            F.count("trained").alias("n_train"),
+            arrays.elementwise("avg", "trained", WIDTH).alias("means"),
+            arrays.gathered("day_no", "features").alias("days"),
+        )
         .where(F.col("n_train") >= min_days)
+        .select(*SITE_KEY, "means", F.inline("days"))
+        .withColumn("centred", F.zip_with("features", "means", excess))
     )
-    centred = F.zip_with(
-        "features",
-        "means",
-        lambda value, mean: F.when(varies(F.least(value, mean), F.greatest(value, mean)), value - mean).otherwise(0.0),
-    )
-    return days.join(means.hint("shuffle_hash"), SITE_KEY).withColumn("centred", centred)
 
 
-def pool_training_days(centred: DataFrame, settings: Settings = DEFAULTS) -> PooledDays:
-    """Reduce the centred training days of all sites to one small factor, in one pass."""
+def _pool(centred: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Reduce the centred days of all sites in one pass.
+
+    Returns:
+        A small ``factor`` such that ``factor.T @ factor`` is their covariance matrix, and the scaling
+        that gives each feature deviation 1, or 0 if it never varies.
+    """
     schema = "n BIGINT, matrix ARRAY<DOUBLE>"
-    rows = centred.where(is_training_day(settings)).select(F.lit(1).alias("n"), F.col("centred").alias("matrix"))
+    rows = centred.select(F.lit(1).alias("n"), F.col("centred").alias("matrix"))
     merged = rows.mapInArrow(_triangulate, schema).repartition(MERGE_TASKS).mapInArrow(_triangulate, schema)
     factors = merged.collect()
     stacked = np.array([value for row in factors for value in row["matrix"]]).reshape(-1, WIDTH)
-    return PooledDays(stacked / np.sqrt(sum(row["n"] for row in factors) or 1))
+    factor = stacked / np.sqrt(sum(row["n"] for row in factors) or 1)
+    return factor, reciprocal(np.linalg.norm(factor, axis=0))
 
 
 def _triangulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +107,6 @@ def _triangulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count, factor = 0, np.empty((0, WIDTH))
     for batch in batches:
         count += as_vector(batch["n"]).sum()
-        rows = as_vector(batch["matrix"].flatten()).reshape(-1, WIDTH)
-        factor = np.linalg.qr(np.vstack([factor, rows]), mode="r")
+        factor = np.linalg.qr(np.vstack([factor, as_vector(batch["matrix"]).reshape(-1, WIDTH)]), mode="r")
     if count:
         yield pa.RecordBatch.from_pydict({"n": [count], "matrix": [factor.ravel()]})

@@ -1,6 +1,7 @@
 """Each channel's amplitude against its siblings'. They see the same sky, so most of the weather cancels.
 
-A channel's history has at most one row a day, however fast its instrument logs.
+A channel's history has at most one row a day, however fast its instrument logs. The fits are therefore
+shuffled by site, which serves both the grouping by day and the one by channel.
 """
 
 import numpy as np
@@ -8,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.functions import arrays
+from noonarc.functions.udfs import group_udf
 from noonarc.functions.values import varies
-from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY
-from noonarc.numerics.series import median_slope, segment_ends
-from noonarc.operators.arrow import solve_groups
+from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY, SITE_KEY
+from noonarc.numerics.series import median_slope, number_segments
 from noonarc.operators.curves import fitted_only
 
 N_SIBLINGS = len(CHANNELS) - 1
@@ -27,7 +28,7 @@ def against_siblings(fits: DataFrame) -> DataFrame:
     amplitude, or null if it is the one channel missing that day.
     """
     logs = [F.max(F.when(F.col("channel") == channel, F.log("amplitude"))) for channel in CHANNELS]
-    days = fitted_only(fits).groupBy(DAY_KEY).agg(F.array(*logs).alias("logs"))
+    days = fitted_only(fits).repartition(*SITE_KEY).groupBy(DAY_KEY).agg(F.array(*logs).alias("logs"))
     others = F.filter("logs", lambda log, position: log.isNotNull() & (position != F.col("position")))
     return (
         days.select(*DAY_KEY, "logs", F.posexplode("logs").alias("position", "own"))
@@ -55,16 +56,18 @@ def daily_gains(fits: DataFrame) -> DataFrame:
 def gain_drift(fits: DataFrame) -> DataFrame:
     """Each channel's Theil-Sen trend in gain, which short faults do not move. Negative means it fades."""
 
+    @group_udf("slope DOUBLE")
     def trend(days: np.ndarray, log_gains: np.ndarray) -> tuple:
-        return len(days), days[0], days[-1], PERCENT_PER_YEAR * median_slope(days, log_gains)
-
-    n_days = F.count("*").over(Window.partitionBy(CHANNEL_KEY))
-    return solve_groups(
-        _log_gains(fits).withColumn("n_days", n_days).where(F.col("n_days") >= MIN_DRIFT_DAYS),
-        trend,
-        keys=CHANNEL_KEY,
-        inputs=["day_no", "log_gain"],
-        returns="n_days BIGINT, first_day_no BIGINT, last_day_no BIGINT, drift_percent_per_year DOUBLE",
+        return (median_slope(days, log_gains),)
+
+    slope = trend("history.day_no", "history.log_gain")["slope"]
+    return (
+        _log_gains(fits)
+        .groupBy(CHANNEL_KEY)
+        .agg(F.count("*").alias("n_days"), *_span(), arrays.gathered("day_no", "log_gain").alias("history"))
+        .where(F.col("n_days") >= MIN_DRIFT_DAYS)
+        .withColumn("drift_percent_per_year", PERCENT_PER_YEAR * slope)
+        .drop("history")
     )
 
 
@@ -75,26 +78,21 @@ def gain_segments(fits: DataFrame, penalty: float) -> DataFrame:
     ``step_factor`` is a period's gain over that of the period before it.
     """
 
-    def split(days: np.ndarray, log_gains: np.ndarray) -> tuple:
-        ends = segment_ends(log_gains, penalty)
-        lengths = np.diff(ends, prepend=0)
-        levels = np.add.reduceat(log_gains, ends - lengths) / lengths
-        return days[ends - lengths], days[ends - 1], lengths, np.exp(levels)
-
-    columns = ["first_day_no", "last_day_no", "n_days", "segment_gain"]
-    splits = solve_groups(
-        _log_gains(fits),
-        split,
-        keys=CHANNEL_KEY,
-        inputs=["day_no", "log_gain"],
-        returns=(
-            "first_day_no ARRAY<BIGINT>, last_day_no ARRAY<BIGINT>, n_days ARRAY<BIGINT>, "
-            "segment_gain ARRAY<DOUBLE>"
-        ),
-    )
-    step_factor = F.col("segment.segment_gain") / F.get("segment_gain", F.col("position") - 1)
-    return splits.select("*", F.posexplode(F.arrays_zip(*columns)).alias("position", "segment")).select(
-        *CHANNEL_KEY, "segment.*", step_factor.alias("step_factor")
+    @group_udf("segment_no ARRAY<BIGINT>")
+    def split(log_gains: np.ndarray) -> tuple:
+        return (number_segments(log_gains, penalty),)
+
+    previous = F.lag("segment_gain").over(Window.partitionBy(CHANNEL_KEY).orderBy("segment_no"))
+    return (
+        _log_gains(fits)
+        .groupBy(CHANNEL_KEY)
+        .agg(arrays.gathered("day_no", "log_gain").alias("history"))
+        .withColumn("split", split("history.log_gain"))
+        .select(*CHANNEL_KEY, F.inline(F.arrays_zip("history.day_no", "history.log_gain", "split.segment_no")))
+        .groupBy(*CHANNEL_KEY, "segment_no")
+        .agg(*_span(), F.count("*").alias("n_days"), F.exp(F.avg("log_gain")).alias("segment_gain"))
+        .withColumn("step_factor", F.col("segment_gain") / previous)
+        .drop("segment_no")
     )
 
 
@@ -124,6 +122,10 @@ def estimate_missing_amplitudes(fits: DataFrame) -> DataFrame:
     )
 
 
+def _span() -> list[Column]:
+    return [F.min("day_no").alias("first_day_no"), F.max("day_no").alias("last_day_no")]
+
+
 def _log_gains(fits: DataFrame) -> DataFrame:
     full_days = against_siblings(fits).where(F.col("own").isNotNull())
     return full_days.select(*CURVE_KEY, (F.col("own") - F.col("siblings")).alias("log_gain"))

@@ -2,70 +2,69 @@
 
 Three things differ from the current method. Each cosine is where a local descent from a fixed start
 ends, with whatever sign and phase that gives. A curve is kept only if the descent stopped because its
-error alone had settled, which discards some good fits. And the regression stops after a few iterations.
+error had settled. And the regression stops after a few iterations.
+
+Which test stops a descent depends on the finest details of the solver. An archive that was made with
+another solver can therefore lack days that are kept here.
 """
 
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noonarc.functions.cosine import fit_error
+from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CURVE_KEY, DIFFUSE, RATIO, SKY, Samples
-from noonarc.numerics.cosine import TimeBasis
+from noonarc.numerics.cosine import Curves, TimeBasis
 from noonarc.numerics.legacy import ERROR_SETTLED, descend_from, truncated_least_squares
-from noonarc.operators.arrow import solve_batches
-from noonarc.operators.baselines import Assessment, assess
+from noonarc.operators.baselines import score_sites
 from noonarc.operators.curve_sums import curve_defect, summarise_curves
-from noonarc.operators.curves import SOLVER_INPUTS, curves_of
 from noonarc.operators.daily import summarise_steady_days
 from noonarc.operators.features import complete_days, stack_blocks
 from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.workspace import materialize
 
 INITIAL_GUESS = (900.0, 6.0, 0.1)  # The amplitude, omega and phase from which every descent starts.
 REGRESSION_ITERATIONS = 10
-OMEGA_HEADROOM = 2  # The descent is unbounded, so the sums cover this multiple of the usual frequencies.
+OMEGA_HEADROOM = 2  # The descent may leave the usual frequencies, so the sums cover this multiple of them.
 
 
 def fit_legacy_curves(
     diffuse: DataFrame, settings: Settings = DEFAULTS, start: tuple[float, float, float] = INITIAL_GUESS
 ) -> DataFrame:
-    """Each fittable curve's raw cosine, and ``solver_status``.
+    """Each fittable curve's raw cosine, and its ``solver_status``.
 
-    The status is 1 if the error had settled, 2 if the parameters had, 3 if both, and 4 if neither.
+    The status is 1 if the error had settled, 2 if only the parameters had, and 3 if neither did.
     """
     max_omega = OMEGA_HEADROOM * max(settings.omega_range[1], abs(start[1]))
     basis = TimeBasis.covering(settings.fit_window, max_omega)
 
-    def solve(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        parameters, error, status = descend_from(curves_of(rows, basis), start, max_omega)
-        return dict(zip(("amplitude", "omega", "phase"), parameters.T), error=error, solver_status=status)
+    @batch_udf("solver_status INT, amplitude DOUBLE, omega DOUBLE, phase DOUBLE, squared_error DOUBLE")
+    def nearest_cosine(curve_sums: np.ndarray) -> tuple:
+        parameters, squared_error, status = descend_from(Curves.from_sums(curve_sums, basis), start, max_omega)
+        return status, *parameters.T, squared_error
 
-    sums = summarise_curves(screen(diffuse, DIFFUSE, settings), basis)
-    solved = solve_batches(
-        sums.where(curve_defect().isNull()).select(*CURVE_KEY, "n", *SOLVER_INPUTS),
-        solve,
-        keep=[*CURVE_KEY, "n"],
-        returns="solver_status INT, amplitude DOUBLE, omega DOUBLE, phase DOUBLE, error DOUBLE",
+    return (
+        summarise_curves(screen(diffuse, DIFFUSE, settings), basis)
+        .where(curve_defect().isNull())
+        .withColumn("fit", nearest_cosine("sums"))
+        .select(*CURVE_KEY, "n", "fit.*")
+        .withColumn("fit_error", fit_error(F.col("squared_error"), F.col("n")))
+        .drop("squared_error")
     )
-    return solved.withColumn("fit_error", fit_error(F.col("error"), F.col("n"))).drop("error")
 
 
-def assess_as_legacy(
-    samples: Samples,
-    settings: Settings = DEFAULTS,
-    start: tuple[float, float, float] = INITIAL_GUESS,
-    iterations: int = REGRESSION_ITERATIONS,
-) -> Assessment:
-    """Every site's model and scores under the older conventions."""
-    blocks = stack_blocks(
-        fit_legacy_curves(samples.diffuse, settings, start).where(F.col("solver_status") == ERROR_SETTLED),
-        summarise_steady_days(samples.ratio, RATIO, settings),
-        summarise_steady_days(samples.sky, SKY, settings),
-    )
-    solver = partial(truncated_least_squares, iterations=iterations)
-    return assess(materialize(complete_days(blocks)), settings, solver)
+def legacy_features(
+    samples: Samples, settings: Settings = DEFAULTS, start: tuple[float, float, float] = INITIAL_GUESS
+) -> DataFrame:
+    """The complete days, with raw cosines among their features."""
+    accepted = fit_legacy_curves(samples.diffuse, settings, start).where(F.col("solver_status") == ERROR_SETTLED)
+    ratios = summarise_steady_days(samples.ratio, RATIO, settings)
+    return complete_days(stack_blocks(accepted, ratios, summarise_steady_days(samples.sky, SKY, settings)))
+
+
+def legacy_scores(days: DataFrame, settings: Settings = DEFAULTS, iterations: int = REGRESSION_ITERATIONS) -> DataFrame:
+    """Every site's scores against a regression that is stopped after so many iterations."""
+    return score_sites(days, settings, partial(truncated_least_squares, iterations=iterations))

@@ -1,28 +1,20 @@
 """Comparisons that help to choose a baseline: its label, its training range, its penalty, its features.
 
-Each variant becomes one more key of the training sets, so a comparison costs one job however many
-variants it has. The functions that take ``days`` and score them read that frame twice.
+Each variant becomes one more key of the training sets, so a comparison is one pass over the complete
+days however many variants it has.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.functions.arrays import name_at
+from noonarc.functions.arrays import gathered, name_at
+from noonarc.functions.udfs import group_udf
 from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, SITE_KEY, predictor_names
 from noonarc.numerics.regression import elastic_net, leave_one_out_rmse
-from noonarc.operators.arrow import solve_rows
-from noonarc.operators.baselines import (
-    MIN_TRAINING_DAYS,
-    SCORE_VALUES,
-    apply_baselines,
-    model_metrics,
-    site_training_sets,
-    train_baselines,
-    training_sets,
-)
+from noonarc.operators.baselines import EXAMPLE, MIN_TRAINING_DAYS, SCORE_VALUES, assess, model_metrics, scored_days
 from noonarc.operators.features import is_training_day, label_days
 from noonarc.settings import DEFAULTS, Settings
 
@@ -33,29 +25,22 @@ MIN_SELECTION_DAYS = MIN_TRAINING_DAYS + 1  # Two days cannot tell one candidate
 def score_every_channel(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each channel's amplitude against a baseline of its own."""
     labelled = label_days(days.withColumn("channel", F.explode(F.lit(list(CHANNELS)))), F.col("channel"))
-    training = is_training_day(settings)
-    models = _train_where(labelled, training, CHANNEL_KEY)
-    return apply_baselines(labelled.where(~training), models, CHANNEL_KEY).select(*CURVE_KEY, *SCORE_VALUES)
+    return scored_days(assess(labelled, CHANNEL_KEY, is_training_day(settings))).select(*CURVE_KEY, *SCORE_VALUES)
 
 
 def training_errors_by_range(
     days: DataFrame, ranges: Sequence[tuple[int, int]], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """``model_metrics`` for each site and training range, with null errors where there is no model."""
-    labelled = _for_each_range(days, ranges, settings)
-    models = _train_where(labelled, _in_range(), RANGE_KEY)
-    candidates = labelled.select(RANGE_KEY).distinct()
-    return model_metrics(candidates.join(models.hint("shuffle_hash"), RANGE_KEY, "left"), RANGE_KEY)
+    return model_metrics(_assess_ranges(days, ranges, settings), RANGE_KEY)
 
 
 def held_out_errors_by_range(
     days: DataFrame, ranges: Sequence[tuple[int, int]], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How well the model of each training range predicts all the site's other days."""
-    labelled = _for_each_range(days, ranges, settings)
-    models = _train_where(labelled, _in_range(), RANGE_KEY)
     return (
-        apply_baselines(labelled.where(~_in_range()), models, RANGE_KEY)
+        scored_days(_assess_ranges(days, ranges, settings))
         .groupBy(*RANGE_KEY, "n_train")
         .agg(
             F.count("*").alias("n_test"),
@@ -69,23 +54,22 @@ def validate_penalties(days: DataFrame, penalties: Sequence[float], settings: Se
     """Each ridge penalty's leave-one-day-out error per site. ``best`` prefers the stronger one on a tie."""
     strongest_first = sorted({float(penalty) for penalty in penalties}, reverse=True)
 
+    @group_udf("errors ARRAY<DOUBLE>, winner INT")
     def validate(predictors: np.ndarray, labels: np.ndarray) -> tuple:
         errors = leave_one_out_rmse(predictors, labels, strongest_first)
         return errors, errors.argmin()
 
-    validated = solve_rows(
-        _selection_sets(days, settings),
-        validate,
-        inputs=["train_predictors", "train_labels"],
-        keep=[*SITE_KEY, "n_train"],
-        returns="errors ARRAY<DOUBLE>, winner INT",
-    )
-    return validated.select("*", F.posexplode("errors").alias("position", "validation_rmse")).select(
-        *SITE_KEY,
-        F.lit(strongest_first)[F.col("position")].alias("penalty"),
-        "n_train",
-        "validation_rmse",
-        (F.col("position") == F.col("winner")).alias("best"),
+    return (
+        _selection_sets(days, settings)
+        .withColumn("validated", validate("history.predictors", "history.label"))
+        .select("*", F.posexplode("validated.errors").alias("position", "validation_rmse"))
+        .select(
+            *SITE_KEY,
+            F.lit(strongest_first)[F.col("position")].alias("penalty"),
+            "n_train",
+            "validation_rmse",
+            (F.col("position") == F.col("validated.winner")).alias("best"),
+        )
     )
 
 
@@ -93,32 +77,31 @@ def sparse_slopes(days: DataFrame, l1: float, l2: float, settings: Settings = DE
     """Each site's standardised elastic-net slopes. A feature that is not selected has slope 0."""
     if l1 < 0 or l2 <= 0:
         raise ValueError("l1 must not be negative, and l2 must be positive for the slopes to be unique")
-    fitted = solve_rows(
-        _selection_sets(days, settings),
-        lambda predictors, labels: (elastic_net(predictors, labels, l1, l2),),
-        inputs=["train_predictors", "train_labels"],
-        keep=[*SITE_KEY, "n_train"],
-        returns="slopes ARRAY<DOUBLE>",
-    )
-    feature_name = name_at(predictor_names(settings.label_channel), "position").alias("feature_name")
-    return fitted.select("*", F.posexplode("slopes").alias("position", "slope")).select(
-        *SITE_KEY, feature_name, "slope", "n_train"
-    )
 
+    @group_udf("slopes ARRAY<DOUBLE>")
+    def select_features(predictors: np.ndarray, labels: np.ndarray) -> tuple:
+        return (elastic_net(predictors, labels, l1, l2),)
 
-def _train_where(labelled: DataFrame, training: Column, keys: list[str]) -> DataFrame:
-    return train_baselines(training_sets(labelled.where(training), keys), keys)
+    feature_name = name_at(predictor_names(settings.label_channel), "position").alias("feature_name")
+    return (
+        _selection_sets(days, settings)
+        .withColumn("selected", select_features("history.predictors", "history.label"))
+        .select("*", F.posexplode("selected.slopes").alias("position", "slope"))
+        .select(*SITE_KEY, feature_name, "slope", "n_train")
+    )
 
 
-def _for_each_range(days: DataFrame, ranges: Sequence[tuple[int, int]], settings: Settings) -> DataFrame:
-    ends = F.array(*(F.struct(F.lit(first), F.lit(last)) for first, last in dict.fromkeys(ranges)))
+def _assess_ranges(days: DataFrame, ranges: Sequence[tuple[int, int]], settings: Settings) -> DataFrame:
+    ends = F.array(*(F.struct(F.lit(first), F.lit(last)) for first, last in sorted(set(map(tuple, ranges)))))
     named = ends.cast("ARRAY<STRUCT<first_day_no: BIGINT, last_day_no: BIGINT>>")
-    return label_days(days, settings.label_channel).select("*", F.inline(named))
-
-
-def _in_range() -> Column:
-    return F.col("day_no").between(F.col("first_day_no"), F.col("last_day_no"))
+    labelled = label_days(days, settings.label_channel).select("*", F.inline(named))
+    return assess(labelled, RANGE_KEY, F.col("day_no").between(F.col("first_day_no"), F.col("last_day_no")))
 
 
 def _selection_sets(days: DataFrame, settings: Settings) -> DataFrame:
-    return site_training_sets(days, settings).where(F.col("n_train") >= MIN_SELECTION_DAYS)
+    return (
+        label_days(days.where(is_training_day(settings)), settings.label_channel)
+        .groupBy(SITE_KEY)
+        .agg(F.count("*").alias("n_train"), gathered(*EXAMPLE).alias("history"))
+        .where(F.col("n_train") >= MIN_SELECTION_DAYS)
+    )

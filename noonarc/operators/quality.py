@@ -7,21 +7,14 @@ from pyspark.sql import functions as F
 
 from noonarc.functions.clock import WHOLE_DAY, arrival_day, taken_within
 from noonarc.functions.values import is_finite, is_measured
-from noonarc.layout import (
-    CHANNELS,
-    CURVE_KEY,
-    DAY_KEY,
-    FEATURE_NAMES,
-    MISSING_MARK,
-    RATIO_VALUES,
-    SKY_VALUES,
-    Samples,
-)
+from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, MISSING_MARK, RATIO, SKY, Samples
 from noonarc.operators.features import block_position, daily_blocks
-from noonarc.operators.screening import stack_families
+from noonarc.operators.lanes import LANES, aggregate_in_lanes, split_lanes
+from noonarc.operators.screening import across_families
 from noonarc.settings import DEFAULTS, Settings
 
-SERIES_KEY = ["family", "site_id", "channel"]
+SOURCE_KEY = ["family", "site_id"]
+SERIES_KEY = [*SOURCE_KEY, "channel"]
 
 
 def count_screened(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,59 +22,65 @@ def count_screened(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame
     whole = F.expr("day_no IS NOT NULL AND frac IS NOT NULL AND reading IS NOT NULL AND variability IS NOT NULL")
     n_rows, n_whole = F.count("*"), F.count_if(whole)
     n_midday, n_kept = F.count_if(whole & F.col("midday")), F.count_if("kept")
-    return (
-        stack_families(samples, settings)
-        .groupBy(SERIES_KEY)
-        .agg(
+
+    def funnel(series: DataFrame) -> DataFrame:
+        return series.groupBy(SERIES_KEY).agg(
             n_rows.alias("n_rows"),
             (n_rows - n_whole).alias("n_missing"),
             (n_whole - n_midday).alias("n_outside"),
             (n_midday - n_kept).alias("n_unsteady"),
             n_kept.alias("n_kept"),
         )
-    )
+
+    return across_families(samples, funnel, settings)
 
 
 def profile_readings(samples: Samples) -> DataFrame:
     """Each series' null, non-finite and marked readings, the range of the others, and its repeated instants."""
+    return (
+        across_families(samples, _count_readings)
+        .join(across_families(samples, _count_instants), SERIES_KEY, "left")
+        .withColumn("n_repeats", F.col("n_timed") - F.zeroifnull("n_instants"))
+        .drop("n_timed", "n_instants")
+    )
+
+
+def _count_readings(series: DataFrame) -> DataFrame:
     measured = F.when(is_measured("reading"), F.col("reading"))
-    counts = {
-        "n_rows": F.count("*"),
-        "n_null": F.count_if(F.col("reading").isNull()),
-        "n_non_finite": F.count_if(~is_finite("reading")),
-        "n_marked": F.count_if(F.col("reading") == MISSING_MARK),
-        "n_timed": F.count_if(taken_within(WHOLE_DAY)),
-    }
-    stacked = stack_families(samples)
-    totals = stacked.groupBy(SERIES_KEY).agg(
-        *(count.alias(name) for name, count in counts.items()),
+    return series.groupBy(SERIES_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("reading").isNull()).alias("n_null"),
+        F.count_if(~is_finite("reading")).alias("n_non_finite"),
+        F.count_if(F.col("reading") == MISSING_MARK).alias("n_marked"),
         F.min(measured).alias("min_reading"),
         F.max(measured).alias("max_reading"),
+        F.count_if(taken_within(WHOLE_DAY)).alias("n_timed"),
     )
-    # Counted apart, so that the one shuffle with a row per instant carries nothing but the key.
-    instants = (
-        stacked.where(taken_within(WHOLE_DAY))
-        .groupBy(SERIES_KEY)
-        .agg(F.count_distinct("day_no", "frac").alias("n_instants"))
-    )
-    return (
-        totals.join(instants, SERIES_KEY, "left")
-        .withColumn("n_repeats", F.col("n_timed") - F.coalesce("n_instants", F.lit(0)))
-        .drop("n_timed", "n_instants")
+
+
+def _count_instants(series: DataFrame) -> DataFrame:
+    """Counted apart, so that the one shuffle with a row per instant carries only a flag per channel."""
+    instants = aggregate_in_lanes(
+        series.where(taken_within(WHOLE_DAY)), [*SOURCE_KEY, "day_no", "frac"], seen="max(true)"
     )
+    counts = instants.groupBy(*SOURCE_KEY, "bank").agg(*(F.count(f"seen_{i}").alias(f"n_instants_{i}") for i in LANES))
+    return split_lanes(counts, SOURCE_KEY, ["n_instants"])
 
 
 def arrival_delays(samples: Samples) -> DataFrame:
     """Per family and site, the samples that arrived so many days after their own, and the running share."""
-    source = Window.partitionBy("family", "site_id")
+
+    def count_arrivals(series: DataFrame) -> DataFrame:
+        dated = series.where(F.col("day_no").isNotNull())
+        return dated.groupBy(*SOURCE_KEY, "day_no", (arrival_day() - F.col("day_no")).alias("delay_days")).count()
+
+    source = Window.partitionBy(SOURCE_KEY)
     arrived = F.sum("n_rows").over(source.orderBy("delay_days")) / F.sum("n_rows").over(source)
     return (
-        stack_families(samples)
-        .where(F.col("day_no").isNotNull())
-        .groupBy("family", *DAY_KEY, "received_at")
-        .count()
-        .groupBy("family", "site_id", (arrival_day() - F.col("day_no")).alias("delay_days"))
-        .agg(F.sum("count").alias("n_rows"), F.count_distinct("day_no").alias("n_days"))
+        across_families(samples, count_arrivals)
+        .repartition(*SOURCE_KEY)
+        .groupBy(*SOURCE_KEY, "delay_days")
+        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_days"))
         .withColumn("share_arrived", arrived)
     )
 
@@ -89,12 +88,12 @@ def arrival_delays(samples: Samples) -> DataFrame:
 def explain_days(samples: Samples, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each listed or sampled day, the blocks of features that it has and the first thing it lacks."""
     position = F.col("position")
-    first_ratio, first_sky = block_position(RATIO_VALUES, F.lit(CHANNELS[0])), FEATURE_NAMES.index(SKY_VALUES[0])
-    sampled = stack_families(samples).select(DAY_KEY).distinct().withColumn("sampled", F.lit(True))
+    first_ratio, first_sky = block_position(RATIO, F.lit(CHANNELS[0])), block_position(SKY)
+    sampled = across_families(samples, lambda series: series.select(*DAY_KEY, F.lit(True).alias("sampled")).distinct())
     evidence = (
         calendar.select(*DAY_KEY, F.lit(True).alias("listed"))
         .unionByName(sampled, allowMissingColumns=True)
-        .unionByName(daily_blocks(samples, settings).drop("values"), allowMissingColumns=True)
+        .unionByName(daily_blocks(samples, settings).dropna().drop("values"), allowMissingColumns=True)
     )
     outcome = (
         F.when(~F.col("sampled"), "no_samples")

@@ -1,8 +1,5 @@
 """Kinds of sky, from clear to overcast, found by clustering the fleet's days."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -13,7 +10,7 @@ from noonarc.functions.values import is_valid_variability, varies
 from noonarc.layout import DAY_KEY, SKY
 from noonarc.operators.screening import is_steady
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.workspace import cached, materialize
+from noonarc.workspace import cached, concurrently, materialize
 
 PROFILE = ["clear_share", "mean_variability", "std_variability"]
 RESTARTS = 8
@@ -60,9 +57,9 @@ def _standardised(profiles: DataFrame) -> Column:
 
 
 def _best_clustering(points: DataFrame, count: int, restarts: int) -> KMeansModel:
-    @inheritable_thread_target(points.sparkSession)
     def run(seed: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS).fit(points)
 
-    with cached(points), ThreadPoolExecutor(restarts) as pool:
-        return min(pool.map(run, range(restarts)), key=lambda model: model.summary.trainingCost)
+    with cached(points):
+        models = concurrently(points.sparkSession, run, range(restarts))
+        return min(models, key=lambda model: model.summary.trainingCost)

@@ -8,25 +8,24 @@ steps is one aggregation.
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CURVE_KEY, DIFFUSE, NOON
 from noonarc.numerics import huber
-from noonarc.operators.arrow import as_matrix, as_vector, solve_batches
 from noonarc.operators.curves import fit_daily_curves, fitted_only, gather_curves
 from noonarc.operators.joins import join_lookup
 from noonarc.operators.medians import narrow_to_middle
 from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.workspace import materialize
+from noonarc.workspace import cached, materialize
 
 # A residual is an outlier beyond this share of the curve's median absolute reading, or this floor.
 DELTA_SHARE = 0.01
 MIN_DELTA = 0.01
 
-MAX_GATHERED_SAMPLES = 50_000  # More than a logger takes around mid-day at one sample a second.
+MAX_GATHERED_SAMPLES = 100_000  # About three times what a logger takes around mid-day at one sample a second.
 SEARCH_KEY = [*CURVE_KEY, "start_no"]
 
 
@@ -72,30 +71,42 @@ def _fit_gathered(samples: DataFrame, plain: DataFrame, settings: Settings) -> D
     """Fit curves of bounded length, many at a time in each task."""
     omega_range = settings.omega_range
 
-    def solve(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        points = huber.Points(
-            as_vector(rows["fracs"].flatten()) - NOON,
-            as_vector(rows["readings"].flatten()),
-            as_vector(rows["fracs"].value_lengths()),
-            as_vector(rows["delta"]),
-        )
-        best, loss = huber.fit_robustly(points, as_matrix(rows["plain"]), omega_range)
-        return {"best": best, "loss": loss}
+    @batch_udf("best ARRAY<DOUBLE>, loss DOUBLE")
+    def robust_cosine(*columns: np.ndarray) -> tuple:
+        fracs, readings, lengths, deltas, starts = columns
+        points = huber.Points(fracs - NOON, readings, lengths, deltas)
+        return huber.fit_robustly(points, starts.reshape(len(lengths), -1), omega_range)
 
     median_size = F.expr("(sizes[(size(sizes) - 1) div 2] + sizes[size(sizes) div 2]) / 2")
-    curves = (
+    return (
         gather_curves(samples)
         .join(plain.hint("shuffle_hash"), CURVE_KEY)
         .withColumn("sizes", F.sort_array(F.transform("readings", lambda reading: F.abs(reading))))
-        .withColumn("delta", _delta(median_size))
-        .drop("sizes")
+        .withColumn("fit", robust_cosine("fracs", "readings", F.size("fracs"), _delta(median_size), "plain"))
+        .select(*CURVE_KEY, "n", "fit.*")
     )
-    return solve_batches(curves, solve, [*CURVE_KEY, "n"], "best ARRAY<DOUBLE>, loss DOUBLE")
 
 
 def _fit_spread(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
-    """Fit curves of any length on all their samples. A draw from each only supplies a second start."""
-    samples = materialize(join_lookup(samples, plain.drop("plain"), CURVE_KEY))
+    """Fit curves of any length, all together, with one pass over their samples for each step."""
+    with cached(join_lookup(samples, plain.drop("plain"), CURVE_KEY)) as long_samples:
+        searches = materialize(_start_searches(long_samples, plain, settings, max_gathered))
+        for _ in range(huber.MAX_STEPS):
+            active = searches.where(~F.col("done"))
+            if active.isEmpty():
+                break
+            advanced = searches.where("done").unionByName(_advance(long_samples, active, settings))
+            searches = materialize(advanced.hint("rebalance"))
+
+    winner = F.min(F.struct(F.col("best_sums")[0].alias("loss"), "best"))
+    return searches.groupBy(*CURVE_KEY, "n").agg(winner["best"].alias("best"), winner["loss"].alias("loss"))
+
+
+def _start_searches(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
+    """Two searches per curve: from its plain cosine, and from the robust cosine of a draw from its samples.
+
+    The draw only supplies a start. Every step and the result rest on all the samples.
+    """
     sizes = samples.select(*CURVE_KEY, F.abs("diffuse").alias("reading_size"))
     deltas = (
         narrow_to_middle(sizes, CURVE_KEY, "reading_size")
@@ -111,39 +122,30 @@ def _fit_spread(samples: DataFrame, plain: DataFrame, settings: Settings, max_ga
         "damping": F.lit(huber.INITIAL_DAMPING),
         "done": F.lit(False),
     }
-    searches = materialize(
+    return (
         plain.join(deltas, CURVE_KEY)
         .join(rehearsed, CURVE_KEY, "left")
         .select(*CURVE_KEY, "n", "delta", starts)
         .withColumns(unexplored)
     )
 
-    for _ in range(huber.MAX_STEPS):
-        active = searches.where(~F.col("done"))
-        if active.isEmpty():
-            break
-        searches = materialize(searches.where("done").unionByName(_advance(samples, active, settings)))
-
-    winner = F.min(F.struct(F.col("best_sums")[0].alias("loss"), "best"))
-    return searches.groupBy(*CURVE_KEY, "n").agg(winner["best"].alias("best"), winner["loss"].alias("loss"))
-
 
 def _advance(samples: DataFrame, searches: DataFrame, settings: Settings) -> DataFrame:
-    """One step of every search, from one pass over its curve's samples."""
+    """One step of every search."""
     omega_range = settings.omega_range
 
-    def step(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-        columns = (rows[name] for name in huber.Descent._fields)
-        state = huber.Descent(*(as_matrix(c) if pa.types.is_nested(c.type) else as_vector(c) for c in columns))
-        return huber.advance(state, as_matrix(rows["trial_sums"]), omega_range)._asdict()
+    @batch_udf("best ARRAY<DOUBLE>, best_sums ARRAY<DOUBLE>, damping DOUBLE, trial ARRAY<DOUBLE>, done BOOLEAN")
+    def step(damping: np.ndarray, done: np.ndarray, *vectors: np.ndarray) -> huber.Descent:
+        best, best_sums, trial, trial_sums = (values.reshape(len(damping), -1) for values in vectors)
+        return huber.advance(huber.Descent(best, best_sums, damping, trial, done), trial_sums, omega_range)
 
     trials = searches.groupBy(*CURVE_KEY, "delta").agg(F.collect_list(F.struct("start_no", "trial")).alias("trials"))
     tried = join_lookup(samples.drop("n"), trials, CURVE_KEY).select("*", F.inline("trials"))
-    return solve_batches(
-        _loss_sums(tried).join(searches, SEARCH_KEY),
-        step,
-        keep=[*SEARCH_KEY, "n", "delta"],
-        returns="best ARRAY<DOUBLE>, best_sums ARRAY<DOUBLE>, damping DOUBLE, trial ARRAY<DOUBLE>, done BOOLEAN",
+    return (
+        _loss_sums(tried)
+        .join(searches, SEARCH_KEY)
+        .withColumn("descent", step("damping", "done", "best", "best_sums", "trial", "trial_sums"))
+        .select(*SEARCH_KEY, "n", "delta", "descent.*")
     )
 
 

@@ -1,85 +1,107 @@
 """All that a day's features need to remember of its samples, in rows that later samples can be merged into.
 
-There is one row of fixed size per site, day, family and channel. A late sample thus revises its day
-without the day's earlier samples being read again.
+There is one summary of fixed size per site, day, family and channel, and one more, without a family, that
+holds when the day last received anything. A late sample thus revises its day without the day's earlier
+samples being read again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.layout import CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY, Family, Samples
-from noonarc.operators.curve_sums import basis_for, curve_sums, merged_curve_sums, with_polynomials
-from noonarc.operators.curves import fit_curve_sums
+from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FAMILIES, RATIO, SKY, Family, Samples
+from noonarc.operators.curve_sums import CURVE_SUMS_SCHEMA, basis_for, merged_curve_sums, summarise_curves
+from noonarc.operators.curves import with_cosines
 from noonarc.operators.daily import is_covered, moments, statistics
-from noonarc.operators.features import complete_days, stack_blocks
-from noonarc.operators.screening import stack_families
+from noonarc.operators.features import block_position, block_values, feature_vector
+from noonarc.operators.screening import across_families, family_keys, passes_screen
 from noonarc.settings import DEFAULTS, Settings
 
 SUMMARY_KEY = [*CURVE_KEY, "family"]
-SUMMARY_SCHEMA = (
-    "site_id BIGINT, day_no BIGINT, channel INT, family STRING, last_received TIMESTAMP_NTZ, "
-    "moments STRUCT<n: BIGINT, mean: DOUBLE, std: DOUBLE>, n BIGINT, first_frac DOUBLE, last_frac DOUBLE, "
-    "least DOUBLE, greatest DOUBLE, square_sum DOUBLE, time_sums ARRAY<DOUBLE>, value_sums ARRAY<DOUBLE>, "
-    "instant_bits ARRAY<BIGINT>"
+_SUMMARY = f"channel INT, family STRING, last_received TIMESTAMP_NTZ, mean DOUBLE, std DOUBLE, {CURVE_SUMS_SCHEMA}"
+DAY_STATE_SCHEMA = (
+    "site_id BIGINT, day_no BIGINT, last_received TIMESTAMP_NTZ, features ARRAY<DOUBLE>, "
+    f"summaries ARRAY<STRUCT<{_SUMMARY}>>"
 )
 
 
-def summarise_samples(samples: Samples, settings: Settings = DEFAULTS, also_by: Sequence[Column] = ()) -> DataFrame:
-    """Summarise the three series in a single aggregation, which is what a stream in update mode allows.
+def summarise_samples(
+    samples: Samples, settings: Settings = DEFAULTS, also_by: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The summaries of some samples. Those that fail the screen count only towards ``last_received``.
 
-    Samples that fail the screen count only towards ``last_received``.
+    Args:
+        also_by: Further keys by name, to summarise several batches in one pass.
     """
-    basis = basis_for(settings)
-    on_curve = F.col("kept") & (F.col("family") == DIFFUSE.name)
-    masked = {
-        "frac": F.when(on_curve, F.col("frac")),
-        "diffuse": F.when(on_curve, F.col("reading")),
-        "reading": F.when(F.col("kept") & ~on_curve, F.col("reading")),
-    }
-    dated = stack_families(samples, settings).where(F.col("day_no").isNotNull())
-    return (
-        with_polynomials(dated.withColumns(masked), basis)
-        .groupBy(*SUMMARY_KEY, *also_by)
-        .agg(
-            F.max("received_at").alias("last_received"),
-            F.struct(*moments("reading")).alias("moments"),
-            *curve_sums(basis),
+    names, further_keys = list(also_by or {}), [key.alias(name) for name, key in (also_by or {}).items()]
+
+    def summarise(family: Family, series: DataFrame) -> DataFrame:
+        if family.has_channel:
+            series = series.where(F.col("channel").between(CHANNELS[0], CHANNELS[-1]))
+        kept = series.where(passes_screen(family, settings)).select(
+            *family_keys(family), "day_no", "frac", family.reading, *further_keys
         )
-    )
+        if family == DIFFUSE:
+            return summarise_curves(kept, basis_for(settings), SUMMARY_KEY + names)
+        return kept.groupBy(SUMMARY_KEY + names).agg(*moments(family.reading))
 
+    def last_arrivals(series: DataFrame) -> DataFrame:
+        dated = series.where(F.col("day_no").isNotNull())
+        return dated.groupBy(*DAY_KEY, *further_keys).agg(F.max("received_at").alias("last_received"))
 
-def merge_summaries(older: DataFrame, newer: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The summaries of two sets of samples together. Each side has at most one row per key.
+    parts = [*map(summarise, FAMILIES, samples), across_families(samples, last_arrivals)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
-    Spreads are combined from the distance between the two means (Chan, Golub and LeVeque, 1979), which
-    keeps the precision that a sum of squares would lose.
+
+def revise_days(earlier: DataFrame, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge new summaries into the state of their days, and derive those days' features anew.
+
+    Args:
+        earlier: Rows of ``DAY_STATE_SCHEMA``, one per day.
+        arrivals: The rows that ``summarise_samples`` gives for one batch.
+
+    Returns:
+        Rows of ``DAY_STATE_SCHEMA``. The ``features`` are null unless the day is complete.
     """
-    n, mean, std = F.col("moments.n"), F.col("moments.mean"), F.col("moments.std")
-    between = F.pow(F.max(mean) - F.min(mean), 2) * F.min(n) * F.try_divide(F.max(n), F.sum(n))
-    merged = F.struct(
-        F.sum(n).alias("n"),
-        F.try_divide(F.sum(n * mean), F.sum(n)).alias("mean"),
-        F.sqrt(F.try_divide(F.sum(n * std * std) + between, F.sum(n))).alias("std"),
+    both = earlier.select(*DAY_KEY, F.inline("summaries")).unionByName(arrivals)
+    summaries = (
+        both.repartition(*DAY_KEY)
+        .groupBy(SUMMARY_KEY)
+        .agg(F.max("last_received").alias("last_received"), *_merged_moments(), *merged_curve_sums())
     )
+    summary = F.struct(*(name for name in summaries.columns if name not in DAY_KEY))
     return (
-        newer.unionByName(older)
-        .groupBy(SUMMARY_KEY)
+        _with_blocks(summaries, settings)
+        .groupBy(DAY_KEY)
         .agg(
             F.max("last_received").alias("last_received"),
-            merged.alias("moments"),
-            *merged_curve_sums(basis_for(settings)),
+            feature_vector().alias("features"),
+            F.collect_list(summary).alias("summaries"),
         )
     )
 
 
-def days_of_summaries(summaries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The complete days with their features, just as ``daily_features`` gives them from the samples."""
+def _merged_moments() -> list[Column]:
+    """The aggregates that combine one or two rows of ``moments``.
+
+    Spreads are combined from the distance between the two means (Chan, Golub and LeVeque, 1979), which
+    keeps the precision that a sum of squares would lose.
+    """
+    n, mean, std = F.col("n"), F.col("mean"), F.col("std")
+    between = F.pow(F.max(mean) - F.min(mean), 2) * F.min(n) * (F.max(n) / F.sum(n))
+    return [
+        (F.sum(n * mean) / F.sum(n)).alias("mean"),
+        F.sqrt((F.sum(n * std * std) + between) / F.sum(n)).alias("std"),
+    ]
 
-    def covered(family: Family) -> DataFrame:
-        rows = summaries.where(F.col("family") == family.name).select(*CURVE_KEY, "moments.*")
-        return rows.where(is_covered(family, settings)).select(*CURVE_KEY, *statistics(family))
 
-    fits = fit_curve_sums(summaries.where(F.col("n") > 0), settings)
-    return complete_days(stack_blocks(fits, covered(RATIO), covered(SKY)))
+def _with_blocks(summaries: DataFrame, settings: Settings) -> DataFrame:
+    """Add to each summary the ``position`` and ``values`` of the block of features that it gives."""
+    covered = (column for family in (RATIO, SKY) for column in statistics(family, is_covered(family, settings)))
+    block = {
+        name: F.coalesce(*(F.when(F.col("family") == family.name, part(family)) for family in FAMILIES))
+        for name, part in (("position", block_position), ("values", block_values))
+    }
+    return with_cosines(summaries, settings).select("*", *covered).withColumns(block)

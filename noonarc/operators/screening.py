@@ -4,13 +4,14 @@ Each sample is tested alone. A null or NaN in a tested field fails. Readings are
 and repeats are not removed here: ``quality`` reports on those and ``versions`` resolves them.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noonarc.functions.clock import taken_within
-from noonarc.layout import FAMILIES, SKY, SKY_CHANNEL, Family, Samples
+from noonarc.layout import SKY, SKY_CHANNEL, Family, Samples
 from noonarc.settings import DEFAULTS, Settings
 
 
@@ -42,14 +43,17 @@ def family_keys(family: Family) -> list[Column]:
     return [F.lit(family.name).alias("family"), F.col("site_id"), channel]
 
 
-def stack_families(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
-    """All samples in one table, each with the verdicts of the screen.
+def across_families(
+    samples: Samples, summarise: Callable[[DataFrame], DataFrame], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Summarise each series in the same way, and stack the results.
 
-    Columns: ``family``, ``site_id``, ``channel``, ``day_no``, ``frac``, ``reading``, ``variability``,
-    ``received_at``, and the nullable verdicts ``midday`` and ``kept``. Unused ones are never read.
+    ``summarise`` gets the columns ``family``, ``site_id``, ``channel``, ``day_no``, ``frac``, ``reading``,
+    ``variability``, ``received_at``, and the screen's nullable verdicts ``midday`` and ``kept``. Unused
+    ones are never read. Stacking afterwards keeps each scan and its aggregation in one compiled loop.
     """
-    stacked = (
-        frame.select(
+    uniform = (
+        series.select(
             *family_keys(family),
             "day_no",
             "frac",
@@ -59,6 +63,6 @@ def stack_families(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame
             taken_within(midday_window(family, settings)).alias("midday"),
             passes_screen(family, settings).alias("kept"),
         )
-        for family, frame in zip(FAMILIES, samples)
+        for family, series in samples.by_family()
     )
-    return reduce(DataFrame.unionByName, stacked)
+    return reduce(DataFrame.unionByName, map(summarise, uniform))

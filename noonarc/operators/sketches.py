@@ -9,7 +9,7 @@ from noonarc.functions.clock import WHOLE_DAY, taken_within
 from noonarc.functions.values import is_finite, is_valid_variability
 from noonarc.layout import CURVE_KEY, DAY_KEY, RATIO, Samples
 from noonarc.operators.daily import is_covered
-from noonarc.operators.screening import screen, stack_families
+from noonarc.operators.screening import across_families, screen
 from noonarc.settings import DEFAULTS, Settings
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -33,11 +33,14 @@ def ratio_quartiles(ratio: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def variability_cutoffs(samples: Samples, keep_percents: Sequence[int], settings: Settings = DEFAULTS) -> DataFrame:
     """Per family and channel, the limit that keeps each share of the fleet's mid-day samples, within 0.2%."""
     cutoffs = F.approx_percentile("variability", [percent / 100 for percent in keep_percents], CUTOFF_ACCURACY)
+
+    def sketch(series: DataFrame) -> DataFrame:
+        usable = series.where(F.col("midday") & is_valid_variability("variability"))
+        return usable.groupBy("family", "channel").agg(F.count("*").alias("n"), cutoffs.alias("cutoff"))
+
     return (
-        stack_families(samples, settings)
-        .where(F.col("midday") & is_valid_variability("variability"))
-        .groupBy("family", "channel")
-        .agg(F.count("*").alias("n"), F.lit(list(keep_percents)).alias("keep_percent"), cutoffs.alias("cutoff"))
+        across_families(samples, sketch, settings)
+        .withColumn("keep_percent", F.lit(list(keep_percents)))
         .select("family", "channel", "n", F.inline(F.arrays_zip("keep_percent", "cutoff")))
         .select("family", "channel", "keep_percent", "n", "cutoff")
     )

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from noonarc.functions.clock import WHOLE_DAY, second_of_day, slot_of_day, taken_within, window_seconds
 from noonarc.functions.values import is_measured
 from noonarc.layout import CHANNEL_KEY, CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY, Family
+from noonarc.operators.joins import join_lookup
+from noonarc.operators.lanes import LANES, aggregate_in_lanes, split_lanes
 from noonarc.operators.runs import with_run_numbers
 from noonarc.operators.screening import is_steady, screen
 from noonarc.settings import DEFAULTS, Settings
 
 MINUTES_PER_DAY = 1440
+MIN_WINDOW_SAMPLES = 3
 
 
 def find_gaps(sky: DataFrame, max_step_seconds: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,11 +78,14 @@ def find_frozen_runs(
 ) -> DataFrame:
     """Mid-day runs of instants with exactly the same reading, over at least ``min_span`` of a day.
 
-    An instant's reading is the greatest one logged for it. Runs are found within each minute, and only
-    those that touch the minute's ends, or are long enough already, go on to be joined across the day.
+    An instant's reading is the greatest one logged for it. Only a curve that repeats some reading often
+    enough can hold a run. Runs are found within each minute of those, and only the ones that touch the
+    minute's ends, or are long enough already, go on to be joined across the day.
     """
+    measured = diffuse.where(taken_within(settings.fit_window) & is_measured("diffuse"))
+    repeats = measured.groupBy(*CURVE_KEY, "diffuse").count().where(F.col("count") >= min_instants)
     instants = (
-        diffuse.where(taken_within(settings.fit_window) & is_measured("diffuse"))
+        join_lookup(measured, repeats.select(CURVE_KEY).distinct(), CURVE_KEY, "left_semi")
         .groupBy(*CURVE_KEY, "frac")
         .agg(F.max("diffuse").alias("diffuse"))
         .withColumn("minute", slot_of_day(MINUTES_PER_DAY))
@@ -124,34 +130,39 @@ def moving_variability(diffuse: DataFrame, radius_seconds: int, settings: Settin
     opens, closes = window_seconds(settings.fit_window)
     width = 2 * radius_seconds + 1
     second, pivot = F.col("second_no"), F.col("pivot")
-    seconds = (
+    timed = (
         diffuse.where(taken_within(WHOLE_DAY) & is_measured("diffuse"))
         .withColumn("second_no", second_of_day())
         .where(second.between(opens - radius_seconds, closes + radius_seconds))
-        .groupBy(*CURVE_KEY, "second_no")
-        .agg(F.count("*").alias("n"), F.sum("diffuse").alias("total"), F.expr("sum(diffuse * diffuse) AS squares"))
-        .repartition(*CURVE_KEY)
     )
-    around_pivot = Window.partitionBy(*CURVE_KEY, "pivot").rangeBetween(Window.unboundedPreceding, radius_seconds)
-
-    def in_window(name: str) -> Column:
-        forwards = F.sum(F.when(second >= pivot, F.col(name)).otherwise(0)).over(around_pivot.orderBy(second))
-        backwards = F.sum(F.when(second < pivot, F.col(name)).otherwise(0)).over(around_pivot.orderBy(second.desc()))
-        return forwards + backwards
-
-    mean = F.col("total") / F.col("n")
-    deviation = F.sqrt(F.greatest(F.col("squares") / F.col("n") - mean * mean, F.lit(0.0)))
-    return (
-        seconds.withColumn("pivot", F.explode(F.array(second - second % width, second - second % width + width)))
-        .withColumns({name: in_window(name) for name in ("n", "total", "squares")})
+    sums = {"n": "count(*)", "total": "sum(diffuse)", "squares": "sum(diffuse * diffuse)"}
+    seconds = aggregate_in_lanes(timed, [*DAY_KEY, "second_no"], **sums)
+    by_pivot = Window.partitionBy(*DAY_KEY, "bank", "pivot").rangeBetween(Window.unboundedPreceding, radius_seconds)
+    forwards, backwards = by_pivot.orderBy(second), by_pivot.orderBy(second.desc())
+
+    def in_window(column: str) -> Column:
+        from_pivot = F.expr(f"sum(if(second_no >= pivot, zeroifnull({column}), 0))").over(forwards)
+        return from_pivot + F.expr(f"sum(if(second_no < pivot, zeroifnull({column}), 0))").over(backwards)
+
+    windows = (
+        seconds.repartition(*DAY_KEY, "bank")
+        .withColumn("pivot", F.explode(F.array(second - second % width, second - second % width + width)))
+        .withColumns({f"window_{name}_{lane}": in_window(f"{name}_{lane}") for name in sums for lane in LANES})
         .where(second.between(opens, closes) & (F.abs(second - pivot) <= radius_seconds))
+    )
+    count = F.col("window_n")
+    mean = F.col("window_total") / count
+    deviation = F.sqrt(F.greatest(F.col("window_squares") / count - mean * mean, F.lit(0.0)))
+    return (
+        split_lanes(windows, [*DAY_KEY, "second_no"], ["n", "window_n", "window_total", "window_squares"])
+        .where(F.col("n") > 0)
         .select(
             *CHANNEL_KEY,
             "day_no",
             "second_no",
-            "n",
+            count.alias("n"),
             mean.alias("moving_mean"),
-            F.when((F.col("n") >= 3) & (mean > 0), deviation / mean).alias("moving_variability"),
+            F.when((count >= MIN_WINDOW_SAMPLES) & (mean > 0), deviation / mean).alias("moving_variability"),
         )
     )
 
@@ -169,20 +180,22 @@ def direct_irradiance(
         usable = screen(samples, family, settings).where(is_measured(family.reading))
         return usable.select(*CURVE_KEY, second_of_day().alias("second"), family.reading)
 
-    def latest(column: Column) -> Column:
-        so_far = Window.partitionBy(CURVE_KEY).orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
-        return F.last(column, ignorenulls=True).over(so_far)
+    so_far = Window.partitionBy(*DAY_KEY, "bank").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
 
-    age = F.col("second") - latest(F.when(F.col("ratio").isNotNull(), F.col("second")))
+    def latest_if_recent(column: str) -> Column:
+        age = F.col("second") - F.expr(f"max(if({column} IS NULL, NULL, second))").over(so_far)
+        return F.when(age <= max_age_seconds, F.last(column, ignorenulls=True).over(so_far))
+
+    timeline = timed(diffuse, DIFFUSE).unionByName(timed(ratio, RATIO), allowMissingColumns=True)
+    seconds = aggregate_in_lanes(
+        timeline, [*DAY_KEY, "second"], n="count(diffuse)", diffuse="sum(diffuse)", ratio="avg(ratio)"
+    )
+    carried = seconds.withColumns({f"ratio_{lane}": latest_if_recent(f"ratio_{lane}") for lane in LANES})
     matched = F.col("ratio").isNotNull()
     n_matched = F.sum(F.when(matched, F.col("n")).otherwise(0))
     direct = F.sum(F.col("diffuse") * F.col("ratio"))
     return (
-        timed(diffuse, DIFFUSE)
-        .unionByName(timed(ratio, RATIO), allowMissingColumns=True)
-        .groupBy(*CURVE_KEY, "second")
-        .agg(F.count("diffuse").alias("n"), F.sum("diffuse").alias("diffuse"), F.avg("ratio").alias("ratio"))
-        .withColumn("ratio", F.when(age <= max_age_seconds, latest(F.col("ratio"))))
+        split_lanes(carried, DAY_KEY, ["n", "diffuse", "ratio"])
         .where(F.col("n") > 0)
         .groupBy(CURVE_KEY)
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DIFFUSE, RATIO, SKY
-from noonarc.operators import curves, quality, regimes, sketches, timeline
+from noonarc.operators import quality, regimes, residuals, sketches, timeline
 from noonarc.plans.daily import daily_cosine_fit
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.tables import read_samples, read_series, read_table
@@ -100,12 +100,13 @@ def moving_diffuse_variability(
 
 def fit_status_rollup(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How often and how closely the daily cosines fit, per site, per channel and for the fleet."""
-    return curves.roll_up_fits(daily_cosine_fit(spark, data_dir, settings=settings))
+    return residuals.roll_up_fits(daily_cosine_fit(spark, data_dir, settings=settings))
 
 
 def diurnal_residual_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The cosines' residuals by time of day, which reveal recurring shade or a tilted instrument."""
-    return curves.residuals_by_half_hour(curves.sample_residuals(read_series(spark, data_dir, DIFFUSE), settings))
+    diffuse = read_series(spark, data_dir, DIFFUSE)
+    return residuals.residuals_by_half_hour(residuals.sample_residuals(diffuse, settings))
 
 
 def sky_regime_clusters(

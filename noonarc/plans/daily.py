@@ -7,6 +7,7 @@ from noonarc.functions.clock import day_rank
 from noonarc.layout import CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SITE_KEY, SKY
 from noonarc.operators import curves, features
 from noonarc.operators.daily import summarise_steady_days
+from noonarc.operators.residuals import sample_residuals
 from noonarc.operators.robust import fit_robust_curves
 from noonarc.operators.screening import screen
 from noonarc.operators.sketches import ratio_quartiles
@@ -53,7 +54,7 @@ def shared_shape_fit(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 def sample_fit_residuals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's cosine evaluated at its screened samples, to show where it misses."""
-    residuals = curves.sample_residuals(read_series(spark, data_dir, DIFFUSE), settings)
+    residuals = sample_residuals(read_series(spark, data_dir, DIFFUSE), settings)
     return residuals.select(*CURVE_KEY, "frac", "diffuse", "fitted", "residual")
 
 

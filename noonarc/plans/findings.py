@@ -8,7 +8,7 @@ from noonarc.plans.daily import feature_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.results import publish
 from noonarc.sources.tables import read_series, read_table
-from noonarc.workspace import materialize, new_folder
+from noonarc.workspace import new_folder
 
 
 def top_anomalous_days(
@@ -41,8 +41,8 @@ def score_contributions(
     spark: SparkSession, data_dir: str, *, count: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The features that drive each day's prediction, which exposes scores caused by a bad predictor."""
-    days = materialize(feature_vectors(spark, data_dir, settings))
-    return baselines.leading_contributions(days, baselines.train_site_baselines(days, settings), count, settings)
+    assessed = baselines.assess_sites(feature_vectors(spark, data_dir, settings), settings)
+    return baselines.leading_contributions(baselines.scored_days(assessed), count, settings)
 
 
 def score_detection_quality(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,7 +61,7 @@ def correct_flagged_samples(
 
 
 def _scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return baselines.assess(materialize(feature_vectors(spark, data_dir, settings)), settings).scores
+    return baselines.score_sites(feature_vectors(spark, data_dir, settings), settings)
 
 
 def _flags(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -7,43 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.numerics.regression import least_squares
 from noonarc.operators import baselines, feature_stats, fleet, model_selection
-from noonarc.operators.features import label_days
 from noonarc.plans.daily import feature_vectors, training_vectors
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.workspace import materialize
 
 
 def all_channel_scores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The scores of all six channels, each against a baseline of its own."""
-    return model_selection.score_every_channel(materialize(feature_vectors(spark, data_dir, settings)), settings)
+    return model_selection.score_every_channel(feature_vectors(spark, data_dir, settings), settings)
 
 
 def rolling_baseline_scores(
     spark: SparkSession, data_dir: str, *, history_days: int = 31, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each day scored against the days just before it, so that seasonal change is not taken for a fault."""
-    labelled = label_days(feature_vectors(spark, data_dir, settings), settings.label_channel)
-    return baselines.rolling_scores(labelled, history_days)
+    return baselines.rolling_scores(feature_vectors(spark, data_dir, settings), history_days, settings)
 
 
 def ridge_baseline_scores(
     spark: SparkSession, data_dir: str, *, penalty: float = 0.1, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Scores against a penalised baseline, which stays stable with fewer training days than predictors."""
-    days = materialize(feature_vectors(spark, data_dir, settings))
-    return baselines.assess(days, settings, partial(least_squares, penalty=penalty)).scores
+    days = feature_vectors(spark, data_dir, settings)
+    return baselines.score_sites(days, settings, partial(least_squares, penalty=penalty))
 
 
 def fleet_baseline_scores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Scores against one baseline for the whole fleet, which has more training days than unknowns."""
-    return fleet.fleet_scores(materialize(feature_vectors(spark, data_dir, settings)), settings)
+    return fleet.fleet_scores(feature_vectors(spark, data_dir, settings), settings)
 
 
 def feature_subspace_scores(
     spark: SparkSession, data_dir: str, *, components: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How badly the fleet's main patterns reconstruct each day, which catches a fault in any feature."""
-    return fleet.subspace_scores(materialize(feature_vectors(spark, data_dir, settings)), components, settings)
+    return fleet.subspace_scores(feature_vectors(spark, data_dir, settings), components, settings)
 
 
 def training_range_sweep(
@@ -55,7 +52,7 @@ def training_range_sweep(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The errors that each of several training ranges leaves on the other days, to choose a healthy one."""
-    days = materialize(feature_vectors(spark, data_dir, settings))
+    days = feature_vectors(spark, data_dir, settings)
     ranges = [(first, first + length_days - 1) for first in first_days]
     return model_selection.held_out_errors_by_range(days, ranges, settings).drop("last_day_no")
 

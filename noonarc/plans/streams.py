@@ -7,10 +7,10 @@ running, build it from ``noonarc.streaming`` and call ``start``.
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DIFFUSE, RATIO, SITE_KEY, SKY
-from noonarc.operators.baselines import MODEL_SCHEMA, train_site_baselines
+from noonarc.operators.baselines import MODEL_SCHEMA, assess_sites, site_models
 from noonarc.plans.daily import training_vectors
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.sources.batch_tables import KeyedTable
+from noonarc.sources.keyed_table import KeyedTable
 from noonarc.sources.tables import stream_samples, stream_table
 from noonarc.streaming import cloud, daily, ingest, scores
 from noonarc.workspace import new_folder
@@ -86,5 +86,5 @@ def stream_anomaly_scores(
     """Score days as soon as they are complete, against baselines that the first run trains and stores."""
     folder = output_dir or new_folder(spark, "live-scores")
     models = KeyedTable(spark, f"{folder}/models", MODEL_SCHEMA, SITE_KEY)
-    models.upsert(0, train_site_baselines(training_vectors(spark, data_dir, settings), settings))
+    models.upsert(0, site_models(assess_sites(training_vectors(spark, data_dir, settings), settings)))
     return scores.score_arriving_days(stream_samples(spark, data_dir), models.read(), folder, settings).catch_up()

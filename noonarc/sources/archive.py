@@ -1,6 +1,4 @@
-"""One Parquet archive of all samples, partitioned by family and day."""
-
-from functools import reduce
+"""One Parquet archive of all samples, in folders ``family=<name>/day_no=<day>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,59 +6,62 @@ from pyspark.sql.types import StructType
 
 from noonarc.functions.values import is_finite
 from noonarc.layout import FAMILIES, Family, Samples
+from noonarc.operators.screening import across_families
+from noonarc.sources.filesystem import require_absent
 from noonarc.sources.tables import SCHEMAS
-
-PARTITION_KEY = ["family", "day_no"]
-ARCHIVE_SCHEMA = (
-    "site_id BIGINT, channel INT, frac DOUBLE, diffuse_var DOUBLE, diffuse DOUBLE, ratio DOUBLE, "
-    "ratio_var DOUBLE, variability DOUBLE, received_at TIMESTAMP_NTZ, family STRING, day_no BIGINT"
-)
+from noonarc.workspace import concurrently
 
 
 def write_archive(samples: Samples, folder: str, replace_days: bool = False) -> None:
     """Store samples unchanged. Those without a day form one partition per family.
 
-    A crowded day is split over several files. Rows are ordered by site and channel, so that readers
-    can skip to a site and aggregate most of a curve before they shuffle.
+    A crowded day is split over several files, and a quiet one gets a single file.
 
     Args:
         replace_days: Write into an existing archive, in place of exactly those days of each family that
             ``samples`` holds. Without it, the folder must not exist.
     """
-    labelled = (frame.withColumn("family", F.lit(family.name)) for family, frame in zip(FAMILIES, samples))
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
-    (
-        rows.hint("rebalance", *PARTITION_KEY)
-        .sortWithinPartitions(*PARTITION_KEY, "site_id", "channel")
-        .write.mode("overwrite" if replace_days else "errorifexists")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_KEY)
-        .parquet(folder)
-    )
+    spark = samples.sky.sparkSession
+    if not replace_days:
+        require_absent(spark, folder)
 
+    def write(family: Family, series: DataFrame) -> None:
+        (
+            series.hint("rebalance", "day_no")
+            .write.mode("overwrite" if replace_days else "errorifexists")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day_no")
+            .parquet(_family_folder(folder, family))
+        )
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """All archived rows. A filter on ``family`` or ``day_no`` reads only those folders."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(folder)
+    concurrently(spark, write, FAMILIES, samples)
 
 
-def archived_samples(archive: DataFrame) -> Samples:
-    """The archive as the three sample series, each with its own columns."""
+def read_archive(spark: SparkSession, folder: str) -> Samples:
+    """The archived series. A filter on ``day_no`` reads only the folders of those days."""
 
-    def series(family: Family) -> DataFrame:
-        return archive.where(F.col("family") == family.name).select(StructType.fromDDL(SCHEMAS[family.table]).names)
+    def read(family: Family) -> DataFrame:
+        schema = StructType.fromDDL(SCHEMAS[family.table])
+        return spark.read.schema(schema).parquet(_family_folder(folder, family)).select(schema.names)
 
-    return Samples(*map(series, FAMILIES))
+    return Samples(*map(read, FAMILIES))
 
 
-def archive_manifest(archive: DataFrame) -> DataFrame:
+def archive_manifest(archived: Samples) -> DataFrame:
     """Each partition's rows and sites, and the count and range of its finite readings."""
-    reading = F.coalesce(*(family.reading for family in FAMILIES))
-    finite = F.when(is_finite(reading), reading)
-    return archive.groupBy(PARTITION_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("site_id").alias("n_sites"),
-        F.count(finite).alias("n_finite"),
-        F.min(finite).alias("min_reading"),
-        F.max(finite).alias("max_reading"),
-    )
+    finite = F.when(is_finite("reading"), F.col("reading"))
+
+    def describe(series: DataFrame) -> DataFrame:
+        return series.groupBy("family", "day_no").agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("site_id").alias("n_sites"),
+            F.count(finite).alias("n_finite"),
+            F.min(finite).alias("min_reading"),
+            F.max(finite).alias("max_reading"),
+        )
+
+    return across_families(archived, describe)
+
+
+def _family_folder(folder: str, family: Family) -> str:
+    return f"{folder}/family={family.name}"

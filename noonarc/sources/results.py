@@ -1,8 +1,10 @@
-"""Results and models as Parquet tables. Nothing here replaces an existing folder."""
+"""Results as Parquet tables. Nothing here replaces an existing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from noonarc.operators.baselines import MODEL_SCHEMA
+from noonarc.sources.filesystem import exists
 
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:
@@ -11,6 +13,13 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def read_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Published per-site baselines, ready for ``score_test_days``."""
-    return spark.read.schema(MODEL_SCHEMA).parquet(folder)
+def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """A table that batches append to. It is empty until the first one has done so."""
+    if not exists(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(folder).select(schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame. The filter lets the optimizer see that it is empty, and drop the joins with it."""
+    return spark.createDataFrame([], schema).where(F.lit(False))

@@ -28,6 +28,7 @@ SCHEMAS = {
     "sites": "site_id BIGINT, site_name STRING, area_id BIGINT",
 }
 
+MAX_LISTED_DAYS = 1000
 FILES_PER_BATCH = 1000
 MAX_FILE_AGE = "36500d"  # By default, a stream skips a new file whose modification time is a week old.
 
@@ -47,6 +48,17 @@ def read_samples(spark: SparkSession, data_dir: str) -> Samples:
     return Samples(*(read_series(spark, data_dir, family) for family in FAMILIES))
 
 
+def on_days_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Let the scan of a table skip the days that ``wanted`` lacks, ahead of a join with it.
+
+    This only saves reading. If there are too many days to list, the table is returned whole.
+    """
+    days = wanted.select("day_no").dropna().distinct().take(MAX_LISTED_DAYS + 1)
+    if not 0 < len(days) <= MAX_LISTED_DAYS:
+        return table
+    return table.where(f"day_no IN ({', '.join(str(day) for (day,) in days)})")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

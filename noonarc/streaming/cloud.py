@@ -1,18 +1,22 @@
 """Live views of cloud: how much there is, and how much of it the steadiness screen overlooks."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noonarc.functions import arrays
 from noonarc.functions.clock import WHOLE_DAY, second_of_day, slot_of_day, taken_within
 from noonarc.functions.values import is_valid_variability
 from noonarc.layout import CURVE_KEY, DAY_KEY, DIFFUSE, SECONDS_PER_DAY, SKY, SKY_CHANNEL
 from noonarc.operators.screening import is_steady, screen
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.sources.batch_tables import KeyedTable
+from noonarc.sources.keyed_table import KeyedTable
 from noonarc.streaming.job import StreamJob, for_each_batch, keep_current, store_changes
 
 QUARTERS_PER_DAY = 96
-QUARTER_KEY = [*CURVE_KEY, "is_sky", "quarter"]
+TALLY_KEY = [*CURVE_KEY, "is_sky"]
 MATCH_SCHEMA = "site_id BIGINT, day_no BIGINT, channel INT, n_clear BIGINT, n_cloudy BIGINT, n_unmatched BIGINT"
 
 
@@ -39,46 +43,49 @@ def match_diffuse_to_sky(diffuse: DataFrame, sky: DataFrame, folder: str, settin
     """Count each curve's steady samples by what the sky reported in their quarter-hour.
 
     Either side may arrive first, at any distance, so a stream-to-stream join would have to keep every
-    sample. Both streams are tallied per quarter-hour instead, and a batch rematches the days it touches.
+    sample. Instead each stream keeps one value per quarter-hour, in one row per series and day, and a
+    batch rematches the days that it touches.
     """
-    steady = screen(diffuse, DIFFUSE, settings).select(*CURVE_KEY, "frac", F.lit(False).alias("is_sky"))
-    reports = _usable_sky(sky).select(
-        *DAY_KEY, F.lit(SKY_CHANNEL).alias("channel"), "frac", "variability", F.lit(True).alias("is_sky")
-    )
-    tallies = (
-        steady.unionByName(reports, allowMissingColumns=True)
-        .withColumn("quarter", slot_of_day(QUARTERS_PER_DAY))
-        .groupBy(QUARTER_KEY)
-        .agg(F.count("*").alias("n"), F.max("variability").alias("variability"))
+    first, last = (math.floor(frac * QUARTERS_PER_DAY) for frac in settings.fit_window)
+
+    def tally(samples: DataFrame, keys: list[str], aggregate: str, name: str) -> DataFrame:
+        by_quarter = ", ".join(aggregate.format(quarter) for quarter in range(first, last + 1))
+        timed = samples.withColumn("quarter", slot_of_day(QUARTERS_PER_DAY))
+        return timed.groupBy(keys).agg(F.expr(f"array({by_quarter})").alias(name))
+
+    counts = tally(screen(diffuse, DIFFUSE, settings), CURVE_KEY, "count_if(quarter = {})", "counts")
+    peaks = tally(_usable_sky(sky), DAY_KEY, "max(if(quarter = {}, variability, NULL))", "peaks")
+    running = counts.withColumn("is_sky", F.lit(False)).unionByName(
+        peaks.withColumns({"is_sky": F.lit(True), "channel": F.lit(SKY_CHANNEL)}), allowMissingColumns=True
     )
-    quarters = KeyedTable(sky.sparkSession, f"{folder}/quarters", tallies.schema.toDDL(), QUARTER_KEY)
+    tallies = KeyedTable(sky.sparkSession, f"{folder}/tallies", running.schema.toDDL(), TALLY_KEY)
     matches = KeyedTable(sky.sparkSession, f"{folder}/matches", MATCH_SCHEMA, CURVE_KEY)
 
     def write(batch_id: int, changed: DataFrame) -> None:
-        store_changes(quarters, batch_id, changed)
-        touched = quarters.read_batch(batch_id).select(DAY_KEY).distinct()
-        matches.upsert(batch_id, _count_matches(quarters.read(touched), settings))
+        store_changes(tallies, batch_id, changed)
+        touched_days = tallies.read_matching(tallies.read_last_batch().select(DAY_KEY))
+        matches.upsert(batch_id, _count_matches(touched_days, settings))
 
-    return StreamJob([for_each_batch(tallies, f"{folder}/checkpoint", write)], matches.read)
+    return StreamJob([for_each_batch(running, f"{folder}/checkpoint", write)], matches.read)
 
 
 def _usable_sky(sky: DataFrame) -> DataFrame:
     return sky.where(taken_within(WHOLE_DAY) & is_valid_variability("variability"))
 
 
-def _count_matches(quarters: DataFrame, settings: Settings) -> DataFrame:
-    def count_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+def _count_matches(tallies: DataFrame, settings: Settings) -> DataFrame:
+    def samples_where(is_wanted: Callable[[Column], Column]) -> Column:
+        wanted = F.zip_with("counts", "peaks", lambda count, peak: F.when(is_wanted(peak), count).otherwise(0))
+        return arrays.total(wanted).cast("long")
 
-    clear = is_steady(SKY, settings)
+    day_peaks = F.first("peaks", ignorenulls=True).over(Window.partitionBy(DAY_KEY))
     return (
-        quarters.repartition(*DAY_KEY)
-        .withColumn("variability", F.max("variability").over(Window.partitionBy(*DAY_KEY, "quarter")))
+        tallies.withColumn("peaks", F.coalesce(day_peaks, F.array()))
         .where(~F.col("is_sky"))
-        .groupBy(CURVE_KEY)
-        .agg(
-            count_where(clear).alias("n_clear"),
-            count_where(~clear).alias("n_cloudy"),
-            count_where(clear.isNull()).alias("n_unmatched"),
+        .select(
+            *CURVE_KEY,
+            samples_where(lambda peak: peak < settings.max_sky_var).alias("n_clear"),
+            samples_where(lambda peak: peak >= settings.max_sky_var).alias("n_cloudy"),
+            samples_where(lambda peak: peak.isNull()).alias("n_unmatched"),
         )
     )

@@ -4,19 +4,16 @@ Uploads can be weeks late and all of them count, so no stream here has a waterma
 row of fixed size per day and series, whatever the rate of logging.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noonarc.functions.clock import arrival_day
-from noonarc.layout import CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY
-from noonarc.operators.curve_sums import basis_for, summarise_curves
-from noonarc.operators.curves import fit_curve_sums
+from noonarc.layout import CURVE_KEY, DAY_KEY, RATIO, SKY
+from noonarc.operators.curves import fit_daily_curves
 from noonarc.operators.daily import is_covered, moments, statistics
 from noonarc.operators.screening import passes_screen, screen
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.sources.batch_tables import AppendTable
-from noonarc.sources.tables import SCHEMAS
-from noonarc.streaming.job import StreamJob, for_each_batch, keep_current
+from noonarc.streaming.job import StreamJob, append_rows, keep_current
 
 
 def track_ratio_days(ratio: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
@@ -28,15 +25,14 @@ def track_ratio_days(ratio: DataFrame, folder: str, settings: Settings = DEFAULT
 
 def track_curves(diffuse: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Each curve's cosine so far. A batch refits the curves that it touches, from their running sums."""
-    sums = summarise_curves(screen(diffuse, DIFFUSE, settings), basis_for(settings))
-    return keep_current(sums, folder, CURVE_KEY, finish=lambda changed: fit_curve_sums(changed, settings))
+    return keep_current(fit_daily_curves(diffuse, settings), folder, CURVE_KEY)
 
 
 def close_sky_days(sky: DataFrame, folder: str, grace_days: int, settings: Settings = DEFAULTS) -> StreamJob:
     """Daily sky statistics that stop changing ``grace_days`` after their day; later samples are set aside.
 
     Lateness goes by a sample's own ``received_at`` and not by a watermark, so a replay in other batches
-    gives the same answer. ``late_sky_samples`` holds the samples that were set aside.
+    gives the same answer. The samples that were set aside are in the Parquet table ``late/table``.
     """
     kept = sky.where(passes_screen(SKY, settings))
     is_late = arrival_day() - grace_days > F.col("day_no")
@@ -46,11 +42,5 @@ def close_sky_days(sky: DataFrame, folder: str, grace_days: int, settings: Setti
         .select(*DAY_KEY, F.col("n").alias("n_on_time"), "n_late", *statistics(SKY, is_covered(SKY, settings)))
     )
     summaries = keep_current(days, f"{folder}/days", DAY_KEY)
-    late_table = late_sky_samples(sky.sparkSession, folder)
-    diverted = for_each_batch(kept.where(is_late), f"{folder}/late/checkpoint", late_table.append)
-    return StreamJob([*summaries.writers, diverted], summaries.result)
-
-
-def late_sky_samples(spark: SparkSession, folder: str) -> AppendTable:
-    """The table of samples that reached ``close_sky_days`` after their day had closed."""
-    return AppendTable(spark, f"{folder}/late/table", SCHEMAS["sky_samples"])
+    diverted = append_rows(kept.where(is_late), f"{folder}/late")
+    return StreamJob([*summaries.writers, *diverted.writers], summaries.result)

@@ -9,9 +9,8 @@ from noonarc.operators.versions import (
     diffuse_versions,
     with_origin,
 )
-from noonarc.sources.batch_tables import KeyedTable
-from noonarc.sources.results import publish
-from noonarc.workspace import scratch_folder
+from noonarc.sources.keyed_table import KeyedTable
+from noonarc.workspace import staged
 
 
 class DiffuseStore:
@@ -22,7 +21,6 @@ class DiffuseStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         self._table = KeyedTable(spark, folder, DIFFUSE_VERSION_SCHEMA, INSTANT_KEY)
 
     def merge(self, samples: DataFrame) -> None:
@@ -32,9 +30,8 @@ class DiffuseStore:
         if batch_id == 0:
             self._table.upsert(batch_id, offered)
             return
-        with scratch_folder(self._spark, "deliveries") as scratch:
-            offered = publish(offered, f"{scratch}/versions")
-            held = self._table.read(offered.select(INSTANT_KEY))
+        with staged(offered) as offered:
+            held = self._table.read_matching(offered.select(INSTANT_KEY))
             self._table.upsert(batch_id, current_versions(held.unionByName(offered)))
 
     def read(self) -> DataFrame:

@@ -8,34 +8,23 @@ from pyspark.sql import functions as F
 from noonarc.functions.clock import WHOLE_DAY, taken_within
 from noonarc.layout import DAY_KEY
 from noonarc.operators.lines import FILE_KINDS, PROVENANCE, file_family, load_lines, rejected_lines
-from noonarc.sources.batch_tables import AppendTable
-from noonarc.streaming.job import StreamJob, for_each_batch
-from noonarc.workspace import cached
+from noonarc.sources.results import read_stored
+from noonarc.sources.tables import on_days_of
+from noonarc.streaming.job import StreamJob, append_rows, for_each_batch
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
-    """Store each delivered line once, in the typed table of its family or in the quarantine.
+    """Store each delivered line once, in the typed table of its family or in the table ``quarantine``.
 
     The result counts what is stored, per site and family.
     """
-    spark = lines.sparkSession
-    quarantine = AppendTable(spark, f"{folder}/quarantine", rejected_lines(lines).schema.toDDL())
-    tables = {
-        kind: AppendTable(spark, f"{folder}/{kind.family}", load_lines(lines, kind, PROVENANCE).schema.toDDL())
-        for kind in FILE_KINDS
-    }
-
-    def write(batch_id: int, batch: DataFrame) -> None:
-        with cached(batch):
-            for kind, table in tables.items():
-                table.append(batch_id, load_lines(batch, kind, PROVENANCE))
-            quarantine.append(batch_id, rejected_lines(batch))
+    quarantine = append_rows(rejected_lines(lines), f"{folder}/quarantine")
+    loads = {kind: append_rows(load_lines(lines, kind, PROVENANCE), f"{folder}/{kind.family}") for kind in FILE_KINDS}
 
     def tally() -> DataFrame:
-        rejected = quarantine.read().select("site_id", file_family().alias("family"), F.lit(None).alias("day_no"))
+        rejected = quarantine.result().select("site_id", file_family().alias("family"), F.lit(None).alias("day_no"))
         loaded = (
-            table.read().select("site_id", F.lit(kind.family).alias("family"), "day_no")
-            for kind, table in tables.items()
+            job.result().select("site_id", F.lit(kind.family).alias("family"), "day_no") for kind, job in loads.items()
         )
         return (
             reduce(DataFrame.unionByName, loaded, rejected)
@@ -47,7 +36,7 @@ def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
             )
         )
 
-    return StreamJob([for_each_batch(lines, f"{folder}/checkpoint", write)], tally)
+    return StreamJob([writer for job in (*loads.values(), quarantine) for writer in job.writers], tally)
 
 
 def deduplicate_sky(sky: DataFrame, folder: str) -> StreamJob:
@@ -55,12 +44,15 @@ def deduplicate_sky(sky: DataFrame, folder: str) -> StreamJob:
 
     With no limit on lateness, ``dropDuplicates`` would keep a second copy of every sample as stream
     state. The table serves as that memory instead, and a batch reads back only the days it touches.
+    A batch that is replayed after a crash finds what it had stored, and adds just the rest.
     """
     samples = sky.where(taken_within(WHOLE_DAY)).select(*DAY_KEY, "frac", "variability")
-    table = AppendTable(sky.sparkSession, f"{folder}/table", samples.schema.toDDL())
 
-    def write(batch_id: int, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as arrived:
-            table.append(batch_id, arrived.subtract(table.read(arrived.select(DAY_KEY).distinct())))
+    def stored() -> DataFrame:
+        return read_stored(sky.sparkSession, f"{folder}/table", samples.schema)
+
+    def write(_: int, batch: DataFrame) -> None:
+        unseen = batch.subtract(on_days_of(stored(), batch))
+        unseen.hint("rebalance", "day_no").write.mode("append").partitionBy("day_no").parquet(f"{folder}/table")
 
-    return StreamJob([for_each_batch(samples, f"{folder}/checkpoint", write)], table.read)
+    return StreamJob([for_each_batch(samples, f"{folder}/checkpoint", write)], stored)

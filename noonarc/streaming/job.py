@@ -5,12 +5,14 @@ a table recognises a replayed batch by the number that the checkpoint gives it.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from noonarc.sources.batch_tables import KeyedTable
+from noonarc.sources.keyed_table import KeyedTable
+from noonarc.sources.results import read_stored
 
 
 class StreamJob(NamedTuple):
@@ -50,12 +52,16 @@ def store_changes(table: KeyedTable, batch_id: int, changes: DataFrame) -> None:
         changes.write.format("noop").mode("append").save()
 
 
-def keep_current(
-    aggregated: DataFrame, folder: str, keys: list[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> StreamJob:
-    """The job that mirrors a streaming aggregation, passed through ``finish``, in a keyed table."""
-    table = KeyedTable(aggregated.sparkSession, f"{folder}/table", finish(aggregated).schema.toDDL(), keys)
-    writer = for_each_batch(
-        aggregated, f"{folder}/checkpoint", lambda batch_id, rows: store_changes(table, batch_id, finish(rows))
-    )
+def keep_current(aggregated: DataFrame, folder: str, keys: list[str]) -> StreamJob:
+    """The job that mirrors a streaming aggregation in a keyed table."""
+    table = KeyedTable(aggregated.sparkSession, f"{folder}/table", aggregated.schema.toDDL(), keys)
+    writer = for_each_batch(aggregated, f"{folder}/checkpoint", partial(store_changes, table))
     return StreamJob([writer], table.read)
+
+
+def append_rows(stream: DataFrame, folder: str) -> StreamJob:
+    """The job that appends each row of a stream to a Parquet table exactly once."""
+    writer = stream.writeStream.format("parquet").options(
+        path=f"{folder}/table", checkpointLocation=f"{folder}/checkpoint"
+    )
+    return StreamJob([writer], partial(read_stored, stream.sparkSession, f"{folder}/table", stream.schema))

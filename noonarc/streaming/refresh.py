@@ -1,80 +1,82 @@
 """Stored features, models and scores that batches of new samples bring up to date."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonarc.functions.clock import month_number
 from noonarc.layout import DAY_KEY, SITE_KEY, Samples
-from noonarc.operators.baselines import MODEL_SCHEMA, SCORE_SCHEMA, score_test_days, train_site_baselines
+from noonarc.operators.baselines import MODEL_SCHEMA, SCORE_SCHEMA, assess_sites, has_model, score_with_models
 from noonarc.operators.features import is_training_day
-from noonarc.operators.running_summaries import (
-    SUMMARY_KEY,
-    SUMMARY_SCHEMA,
-    days_of_summaries,
-    merge_summaries,
-    summarise_samples,
-)
+from noonarc.operators.running_summaries import DAY_STATE_SCHEMA, revise_days, summarise_samples
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.sources.batch_tables import KeyedTable
-from noonarc.sources.results import publish
-from noonarc.workspace import scratch_folder
+from noonarc.sources.keyed_table import KeyedTable
+from noonarc.workspace import staged
 
-_LAST_RECEIVED = "last_received TIMESTAMP_NTZ"
-_FEATURE_SCHEMA = f"site_id BIGINT, day_no BIGINT, features ARRAY<DOUBLE>, {_LAST_RECEIVED}"
+logger = logging.getLogger(__name__)
 
 
 class ScoreStore:
-    """Four tables that, after each batch, equal a full run over all samples received so far.
+    """Features, models and scores that, after each batch, equal a full run over all samples so far.
 
     A batch rewrites only the days that it touches, and retrains only the sites whose training days it
-    touches. The tables are written in order and each skips a batch that it has finished, so a stopped
-    run resumes where it was and a repeated batch changes nothing. A store must always be opened with
-    the same settings.
+    touches. The three tables are written in order and each skips a batch that it has finished, so a
+    stopped run resumes where it was and a repeated batch changes nothing. A store must always be opened
+    with the same settings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self._spark = spark
         self._settings = settings
-        self.summaries = KeyedTable(spark, f"{folder}/summaries", SUMMARY_SCHEMA, SUMMARY_KEY)
-        self.features = KeyedTable(spark, f"{folder}/features", _FEATURE_SCHEMA, DAY_KEY)
-        self.models = KeyedTable(spark, f"{folder}/models", MODEL_SCHEMA, SITE_KEY)
-        self.scores = KeyedTable(spark, f"{folder}/scores", f"{SCORE_SCHEMA}, {_LAST_RECEIVED}", DAY_KEY)
+        self._days = KeyedTable(spark, f"{folder}/days", DAY_STATE_SCHEMA, DAY_KEY)
+        self._models = KeyedTable(spark, f"{folder}/models", MODEL_SCHEMA, SITE_KEY)
+        self._scores = KeyedTable(spark, f"{folder}/scores", f"{SCORE_SCHEMA}, last_received TIMESTAMP_NTZ", DAY_KEY)
+
+    def features(self) -> DataFrame:
+        """The days that are complete now, with their ``features``."""
+        return self._days.read().where(F.col("features").isNotNull()).select(*DAY_KEY, "features")
+
+    def models(self) -> DataFrame:
+        """The current model of each site that has one."""
+        return self._models.read()
+
+    def scores(self) -> DataFrame:
+        """The current scores, each with the time at which its day ``last_received`` a sample."""
+        return self._scores.read()
+
+    def last_batch(self) -> int:
+        """The number of the latest finished batch, or -1."""
+        return self._scores.last_batch()
 
     def add_batch(self, batch_id: int, samples: Samples) -> None:
         """Add samples to their days. They replace nothing, and may complete a day or spoil it."""
-        if batch_id > self.scores.last_batch():
-            with scratch_folder(self._spark, "arrivals") as scratch:
-                self._apply(batch_id, publish(summarise_samples(samples, self._settings), f"{scratch}/summaries"))
+        if batch_id > self.last_batch():
+            with staged(summarise_samples(samples, self._settings)) as arrivals:
+                self._apply(batch_id, arrivals)
 
     def add_months(self, samples: Samples) -> None:
         """Add samples in one batch per calendar month of arrival, oldest first, skipping finished months.
 
-        Pass only months that have ended. However many there are, the samples are read once.
+        Pass only months that have ended. They are all summarised together, however many there are.
         """
         month = month_number("received_at")
-        pending = samples.where(month > self.scores.last_batch())
-        summaries = summarise_samples(pending, self._settings, also_by=[month.alias("month")])
-        with scratch_folder(self._spark, "arrivals") as scratch:
-            staged = publish(summaries.sortWithinPartitions("month"), f"{scratch}/summaries")
-            for (batch_id,) in sorted(staged.select("month").distinct().collect()):
-                self._apply(batch_id, staged.where(F.col("month") == batch_id).drop("month"))
+        pending = samples if self.last_batch() < 0 else samples.where(month > self.last_batch())
+        summaries = summarise_samples(pending, self._settings, also_by={"month": month})
+        with staged(summaries.sortWithinPartitions("month")) as arrivals:
+            for (batch_id,) in sorted(arrivals.select("month").distinct().collect()):
+                self._apply(batch_id, arrivals.where(F.col("month") == batch_id).drop("month"))
 
     def _apply(self, batch_id: int, arrivals: DataFrame) -> None:
-        settings = self._settings
-        earlier = self.summaries.read(arrivals.select(DAY_KEY))
-        self.summaries.upsert(batch_id, merge_summaries(earlier, arrivals, settings))
-
-        current = self.summaries.read_batch(batch_id)
-        touched = current.groupBy(DAY_KEY).agg(F.max("last_received").alias("last_received"))
-        self.features.upsert(batch_id, days_of_summaries(current, settings), scope=touched)
+        earlier = self._days.read_matching(arrivals.select(DAY_KEY))
+        self._days.upsert(batch_id, revise_days(earlier, arrivals, self._settings))
 
-        days = self.features.read_batch(batch_id)
-        retrained = current.where(is_training_day(settings)).select(SITE_KEY).distinct()
+        changed = self._days.read_last_batch().drop("summaries")
+        retrained = changed.where(is_training_day(self._settings)).select(SITE_KEY)
         if not retrained.isEmpty():
-            histories = self.features.read(retrained)
-            self.models.upsert(batch_id, train_site_baselines(histories, settings), scope=retrained)
-            days = days.join(retrained, SITE_KEY, "left_anti").unionByName(histories)
-            touched = touched.unionByName(histories.drop("features")).distinct()
+            histories = self._days.read_matching(retrained).drop("summaries")
+            self._models.upsert(batch_id, assess_sites(histories, self._settings), delete_where=~has_model())
+            changed = changed.join(retrained, SITE_KEY, "left_anti").unionByName(histories)
 
-        models = self.models.read(days.select(SITE_KEY))
-        self.scores.upsert(batch_id, score_test_days(days, models, settings), scope=touched)
+        scores = score_with_models(changed, self._models.read_matching(changed.select(SITE_KEY)), self._settings)
+        self._scores.upsert(batch_id, scores, delete_where=F.col("prediction").isNull())
+        logger.info("Finished batch %d", batch_id)

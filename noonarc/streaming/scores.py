@@ -1,13 +1,13 @@
 """Scores against fixed baselines, as soon as the sample streams complete a day."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from noonarc.layout import DAY_KEY, Samples
-from noonarc.operators.baselines import SCORE_SCHEMA, score_test_days
-from noonarc.operators.features import is_training_day
-from noonarc.operators.running_summaries import SUMMARY_KEY, SUMMARY_SCHEMA, days_of_summaries, summarise_samples
+from noonarc.operators.baselines import SCORE_SCHEMA, score_with_models
+from noonarc.operators.features import BLOCK_KEY, BLOCK_SCHEMA, assemble_days, daily_blocks, is_training_day
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.sources.batch_tables import KeyedTable
+from noonarc.sources.keyed_table import KeyedTable
 from noonarc.streaming.job import StreamJob, for_each_batch, store_changes
 
 
@@ -16,14 +16,14 @@ def score_arriving_days(samples: Samples, models: DataFrame, folder: str, settin
 
     Further samples revise a day's score, or withdraw it if they spoil the day.
     """
-    summaries = KeyedTable(models.sparkSession, f"{folder}/summaries", SUMMARY_SCHEMA, SUMMARY_KEY)
+    blocks = KeyedTable(models.sparkSession, f"{folder}/blocks", BLOCK_SCHEMA, BLOCK_KEY)
     scores = KeyedTable(models.sparkSession, f"{folder}/scores", SCORE_SCHEMA, DAY_KEY)
 
     def write(batch_id: int, changed: DataFrame) -> None:
-        store_changes(summaries, batch_id, changed)
-        touched = summaries.read_batch(batch_id).select(DAY_KEY).distinct()
-        days = days_of_summaries(summaries.read(touched), settings)
-        scores.upsert(batch_id, score_test_days(days, models, settings), scope=touched)
+        store_changes(blocks, batch_id, changed)
+        touched_days = assemble_days(blocks.read_matching(blocks.read_last_batch().select(DAY_KEY)))
+        rescored = score_with_models(touched_days, models, settings)
+        scores.upsert(batch_id, rescored, delete_where=F.col("prediction").isNull())
 
-    running = summarise_samples(samples.where(~is_training_day(settings)), settings)
+    running = daily_blocks(samples.where(~is_training_day(settings)), settings)
     return StreamJob([for_each_batch(running, f"{folder}/checkpoint", write)], scores.read)

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.sources.filesystem import hadoop_path
+from noonarc.sources.results import publish
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -57,3 +60,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder
     finally:
         filesystem.delete(path, True)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame as a Parquet table for the length of a block, so that its readers can prune it."""
+    with scratch_folder(frame.sparkSession, "staged") as folder:
+        yield publish(frame, f"{folder}/rows")
+
+
+def concurrently(spark: SparkSession, action: Callable, *arguments: Sequence) -> list:
+    """Like ``map``, for a few independent Spark actions. Their jobs share the cluster and this job group."""
+    with ThreadPoolExecutor(len(arguments[0])) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), *call) for call in zip(*arguments, strict=True)]
+        return [run.result() for run in runs]
