@@ -30,7 +30,7 @@ SCORE_SCHEMA = "site_id BIGINT, day_no BIGINT, label DOUBLE, prediction DOUBLE,
 
 def score_sites(days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSolver = least_squares) -> DataFrame:
     """Train each site on its complete training days and score its other complete days, in one pass."""
-    return scored_days(assess_sites(days, settings, solver)).select(*DAY_KEY, *SCORE_VALUES)
+    return site_scores(assess_sites(days, settings, solver))
 
 
 def assess_sites(days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSolver = least_squares) -> DataFrame:
@@ -58,6 +58,11 @@ def site_models(assessed: DataFrame) -> DataFrame:
     return assessed.where(has_model()).select(*SITE_KEY, *MODEL_VALUES)
 
 
+def site_scores(assessed: DataFrame) -> DataFrame:
+    """The scores of ``assess_sites``, as rows of ``SCORE_SCHEMA``."""
+    return scored_days(assessed).select(*DAY_KEY, *SCORE_VALUES)
+
+
 def scored_days(assessed: DataFrame) -> DataFrame:
     """The test days of ``assess`` that have a model, each with that model and its ``SCORE_VALUES``."""
     return _with_scores(assessed.where(has_model()).select("*", F.inline("test_days")).drop("test_days"))

@@ -19,7 +19,7 @@ from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CURVE_KEY, DIFFUSE, RATIO, SKY, Samples
 from noonarc.numerics.cosine import Curves, TimeBasis
 from noonarc.numerics.legacy import ERROR_SETTLED, descend_from, truncated_least_squares
-from noonarc.operators.baselines import score_sites
+from noonarc.operators.baselines import assess_sites
 from noonarc.operators.curve_sums import curve_defect, summarise_curves
 from noonarc.operators.daily import summarise_steady_days
 from noonarc.operators.features import complete_days, stack_blocks
@@ -65,6 +65,12 @@ def legacy_features(
     return complete_days(stack_blocks(accepted, ratios, summarise_steady_days(samples.sky, SKY, settings)))
 
 
-def legacy_scores(days: DataFrame, settings: Settings = DEFAULTS, iterations: int = REGRESSION_ITERATIONS) -> DataFrame:
-    """Every site's scores against a regression that is stopped after so many iterations."""
-    return score_sites(days, settings, partial(truncated_least_squares, iterations=iterations))
+def assess_as_legacy(
+    samples: Samples,
+    settings: Settings = DEFAULTS,
+    start: tuple[float, float, float] = INITIAL_GUESS,
+    iterations: int = REGRESSION_ITERATIONS,
+) -> DataFrame:
+    """``assess_sites`` on the ``legacy_features``, with a regression that stops after so many iterations."""
+    solver = partial(truncated_least_squares, iterations=iterations)
+    return assess_sites(legacy_features(samples, settings, start), settings, solver)

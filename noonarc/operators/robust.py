@@ -26,7 +26,6 @@ DELTA_SHARE = 0.01
 MIN_DELTA = 0.01
 
 MAX_GATHERED_SAMPLES = 100_000  # About three times what a logger takes around mid-day at one sample a second.
-SEARCH_KEY = [*CURVE_KEY, "start_no"]
 
 
 def fit_robust_curves(
@@ -96,16 +95,14 @@ def _fit_spread(samples: DataFrame, plain: DataFrame, settings: Settings, max_ga
             if active.isEmpty():
                 break
             advanced = searches.where("done").unionByName(_advance(long_samples, active, settings))
-            searches = materialize(advanced.hint("rebalance"))
-
-    winner = F.min(F.struct(F.col("best_sums")[0].alias("loss"), "best"))
-    return searches.groupBy(*CURVE_KEY, "n").agg(winner["best"].alias("best"), winner["loss"].alias("loss"))
+            searches = materialize(advanced.hint("rebalance", *CURVE_KEY))
+    return searches.select(*CURVE_KEY, "n", "best", F.col("best_sums")[0].alias("loss"))
 
 
 def _start_searches(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
-    """Two searches per curve: from its plain cosine, and from the robust cosine of a draw from its samples.
+    """A ``huber.Descent`` per curve that stands at its plain cosine, and tries that of a draw next.
 
-    The draw only supplies a start. Every step and the result rest on all the samples.
+    The robust cosine of the draw is only a proposal. It is judged, like every step, on all the samples.
     """
     sizes = samples.select(*CURVE_KEY, F.abs("diffuse").alias("reading_size"))
     deltas = (
@@ -113,20 +110,20 @@ def _start_searches(samples: DataFrame, plain: DataFrame, settings: Settings, ma
         .groupBy(CURVE_KEY)
         .agg(_delta(F.median("reading_size")).alias("delta"))
     )
-    drawn = samples.where(F.rand(seed=0) * F.col("n") < max_gathered / 2)
-    rehearsed = _fit_gathered(drawn, plain, settings).select(*CURVE_KEY, F.col("best").alias("rehearsed"))
-    starts = F.posexplode(F.array_compact(F.array("plain", "rehearsed"))).alias("start_no", "trial")
     unexplored = {
-        "best": F.col("trial"),
+        "best": F.col("plain"),
         "best_sums": F.array_repeat(F.lit(math.inf), huber.N_SUMS),
         "damping": F.lit(huber.INITIAL_DAMPING),
+        "trial": F.col("plain"),
         "done": F.lit(False),
     }
+    at_plain = _advance(samples, materialize(plain.join(deltas, CURVE_KEY).withColumns(unexplored)), settings)
+    drawn = samples.where(F.rand(seed=0) * F.col("n") < max_gathered / 2)
+    proposals = _fit_gathered(drawn, plain, settings).select(*CURVE_KEY, F.col("best").alias("proposal"))
     return (
-        plain.join(deltas, CURVE_KEY)
-        .join(rehearsed, CURVE_KEY, "left")
-        .select(*CURVE_KEY, "n", "delta", starts)
-        .withColumns(unexplored)
+        at_plain.join(proposals, CURVE_KEY, "left")
+        .withColumns({"trial": F.coalesce("proposal", "trial"), "done": F.lit(False)})
+        .drop("proposal")
     )
 
 
@@ -139,13 +136,11 @@ def _advance(samples: DataFrame, searches: DataFrame, settings: Settings) -> Dat
         best, best_sums, trial, trial_sums = (values.reshape(len(damping), -1) for values in vectors)
         return huber.advance(huber.Descent(best, best_sums, damping, trial, done), trial_sums, omega_range)
 
-    trials = searches.groupBy(*CURVE_KEY, "delta").agg(F.collect_list(F.struct("start_no", "trial")).alias("trials"))
-    tried = join_lookup(samples.drop("n"), trials, CURVE_KEY).select("*", F.inline("trials"))
     return (
-        _loss_sums(tried)
-        .join(searches, SEARCH_KEY)
+        _loss_sums(join_lookup(samples, searches.select(*CURVE_KEY, "delta", "trial"), CURVE_KEY))
+        .join(searches, CURVE_KEY)
         .withColumn("descent", step("damping", "done", "best", "best_sums", "trial", "trial_sums"))
-        .select(*SEARCH_KEY, "n", "delta", "descent.*")
+        .select(*CURVE_KEY, "n", "delta", "descent.*")
     )
 
 
@@ -166,4 +161,4 @@ def _loss_sums(tried: DataFrame) -> DataFrame:
     for columns in derived:
         tried = tried.withColumns({name: F.expr(formula) for name, formula in columns.items()})
     sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
-    return tried.groupBy(SEARCH_KEY).agg(sums.alias("trial_sums"))
+    return tried.groupBy(CURVE_KEY).agg(sums.alias("trial_sums"))

@@ -13,6 +13,7 @@ from noonarc.operators.screening import screen
 from noonarc.operators.sketches import ratio_quartiles
 from noonarc.operators.timeline import direct_irradiance
 from noonarc.operators.versions import summarise_current_ratios
+from noonarc.plans.inputs import feature_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.tables import read_samples, read_series
 
@@ -102,14 +103,3 @@ def labelled_day_vectors(spark: SparkSession, data_dir: str, *, settings: Settin
     return features.label_days(feature_vectors(spark, data_dir, settings), settings.label_channel).select(
         *DAY_KEY, day_rank(SITE_KEY).alias("day_rank"), split_name.alias("split_name"), "label", "predictors"
     )
-
-
-def feature_vectors(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The feature vectors that the modelling jobs start from."""
-    return features.daily_features(read_samples(spark, data_dir), settings)
-
-
-def training_vectors(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The feature vectors of the training days. No other day's samples are read."""
-    training = read_samples(spark, data_dir).where(features.is_training_day(settings))
-    return features.daily_features(training, settings)

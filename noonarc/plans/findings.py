@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DAY_KEY, DIFFUSE
 from noonarc.operators import alarms, baselines
-from noonarc.plans.daily import feature_vectors
+from noonarc.plans.inputs import feature_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.results import publish
 from noonarc.sources.tables import read_series, read_table

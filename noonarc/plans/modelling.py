@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.numerics.regression import least_squares
 from noonarc.operators import baselines, feature_stats, fleet, model_selection
-from noonarc.plans.daily import feature_vectors, training_vectors
+from noonarc.plans.inputs import feature_vectors, training_vectors
 from noonarc.settings import DEFAULTS, Settings
 
 

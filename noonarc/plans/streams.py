@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DIFFUSE, RATIO, SITE_KEY, SKY
 from noonarc.operators.baselines import MODEL_SCHEMA, assess_sites, site_models
-from noonarc.plans.daily import training_vectors
+from noonarc.plans.inputs import training_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.keyed_table import KeyedTable
 from noonarc.sources.tables import stream_samples, stream_table

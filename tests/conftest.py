@@ -4,9 +4,14 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from noonarc.session import build_session
+from tests.made_up import deliver, odd_fleet
+
+settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
+settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "Pacific/Auckland",  # No result may depend on it.
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
@@ -23,6 +29,21 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def fleet_dir() -> str:
-    """A small fleet's tables, with all the dirt of real deliveries."""
+def delivered_dir() -> str:
+    """The shared tables of a small fleet."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """The tables of ``odd_fleet``, with every curve spread over three files."""
+    folder, tables = tmp_path_factory.mktemp("odd"), odd_fleet()
+    for part in range(3):
+        deliver(folder, {name: rows[part::3] for name, rows in tables.items()})
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["delivered_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Each of the two fleets in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,19 +1,27 @@
 """Each job that SQL can restate gives the same rows as that SQL does in DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
-from noonarc.plans import audits, calibration, daily, findings, ingest, modelling, scoring, sql, streams
+from noonarc.plans import sql
+from noonarc.plans.catalog import JOBS
 from noonarc.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 
-MODULES = (audits, calibration, daily, findings, ingest, modelling, scoring, streams)
-JOBS = {name: getattr(module, name) for name in sql.names() for module in MODULES if hasattr(module, name)}
-
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_sql(spark, fleet_dir, name):
-    with duckdb.connect() as database:
+@pytest.fixture(scope="module")
+def database(data_dir):
+    with duckdb.connect() as connection:
         for table in SCHEMAS:
-            database.sql(f"CREATE VIEW {table} AS FROM '{fleet_dir}/{table}.parquet'")
-        assert_same_rows(JOBS[name](spark, fleet_dir), database.sql(sql.statement(name)).to_arrow_table())
+            path = Path(data_dir, f"{table}.parquet")
+            connection.sql(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        yield connection
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name in sql.names()])
+def test_job_equals_its_sql(spark, data_dir, database, name):
+    expected = database.sql(sql.statement(name)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
