@@ -1,14 +1,24 @@
 """The daily model of diffuse irradiance: ``amplitude * cos(omega * (frac - phase))``."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from noonarc.layout import NOON
+
 
 def cosine_value() -> Column:
     """The model at a row's ``frac``, from its ``amplitude``, ``omega`` (radians per day) and ``phase``."""
     return F.col("amplitude") * F.cos(F.col("omega") * (F.col("frac") - F.col("phase")))
 
 
+def nearest_to_noon(phase: Column, omega: Column) -> Column:
+    """Of all the phases that give the same cosine, the one nearest to noon."""
+    period = math.tau / omega
+    return phase - period * F.rint((phase - NOON) / period)
+
+
 def fit_error(squared_error: Column, count: Column) -> Column:
     """The root of a curve's summed squared residuals, per sample. It shrinks as a day gains samples."""
     return F.when((squared_error <= 0) | (count <= 0), 0.0).otherwise(F.sqrt(squared_error) / count)

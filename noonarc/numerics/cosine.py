@@ -99,16 +99,21 @@ Projection = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def own_phase(count: np.ndarray, signal: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-    """The projection in which each channel has an amplitude and a phase of its own."""
-    return 2 * (count * signal - overlap * signal.conj()) / (count**2 - np.abs(overlap) ** 2)
+    """The projection in which each channel has an amplitude and a phase of its own.
+
+    The two normal equations are solved by elimination, which stays accurate for a very short curve.
+    """
+    cos_cos, cos_sin, sin_sin = (count + overlap.real) / 2, overlap.imag / 2, (count - overlap.real) / 2
+    lean = cos_sin / cos_cos
+    of_sin = (signal.imag - lean * signal.real) / (sin_sin - lean * cos_sin)
+    return signal.real / cos_cos - lean * of_sin + 1j * of_sin
 
 
 def shared_phase(count: np.ndarray, signal: np.ndarray, overlap: np.ndarray) -> np.ndarray:
     """The projection in which a problem's channels share a phase, by alternating least squares."""
 
     def scales(shape: np.ndarray) -> np.ndarray:
-        energy = count * np.abs(shape) ** 2 + (shape.conj() ** 2 * overlap).real
-        return 2 * (shape.conj() * signal).real / energy
+        return (shape.conj() * signal).real / _summed_squares(shape, count, overlap)
 
     def pooled(values: np.ndarray) -> np.ndarray:
         return values.sum(axis=1, keepdims=True)
@@ -161,21 +166,31 @@ def peak_time(coefficient: np.ndarray, omega: np.ndarray) -> np.ndarray:
 
 def _profile(curves: Curves, omega: np.ndarray, project: Projection) -> tuple[np.ndarray, ...]:
     """At each frequency: the best coefficients, their squared errors, and the total's derivative."""
-    times = curves.times[:, None]
-    wave = np.exp(1j * times * omega)
+    wave = np.exp(1j * omega[..., None] * curves.times)
+    signal, signal_slope = _sum_and_slope(curves.value_weights, wave, curves.times)
+    overlap, overlap_slope = _sum_and_slope(curves.time_weights, wave * wave, 2 * curves.times)
     count = curves.time_weights.sum(axis=-1, keepdims=True)
-    signal, overlap = curves.value_weights @ wave, curves.time_weights @ wave**2
     coefficient = project(count, signal, overlap)
     mirror = coefficient.conj()
-    model_slope = mirror**2 * (curves.time_weights @ (1j * times * wave**2))
-    signal_slope = mirror * (curves.value_weights @ (1j * times * wave))
-    errors = curves.square_sums[..., None] - (mirror * signal).real
-    return coefficient, errors, (model_slope - 2 * signal_slope).real.sum(axis=1)
+    errors = curves.square_sums[..., None] - 2 * (mirror * signal).real + _summed_squares(coefficient, count, overlap)
+    return coefficient, errors, (mirror * (mirror * overlap_slope / 2 - 2 * signal_slope)).real.sum(axis=1)
+
+
+def _sum_and_slope(weights: np.ndarray, wave: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sum of ``wave = exp(i * omega * times)`` over the times, and its derivative by omega."""
+    columns = wave.swapaxes(-1, -2)
+    return weights @ columns, 1j * ((weights * times) @ columns)
+
+
+def _summed_squares(coefficient: np.ndarray, count: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+    """The sum of a cosine's squares over a curve's samples."""
+    mirror = coefficient.conj()
+    return (mirror * (count * coefficient + mirror * overlap)).real / 2
 
 
 def _profile_at(curves: Curves, omega: np.ndarray, project: Projection) -> tuple[np.ndarray, ...]:
     """``_profile`` with one frequency for each problem."""
-    return tuple(values[..., 0] for values in _profile(curves, omega[:, None, None], project))
+    return tuple(values[..., 0] for values in _profile(curves, omega[:, None], project))
 
 
 def _find_roots(

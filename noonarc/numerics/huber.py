@@ -1,10 +1,12 @@
 """Cosines under the Huber loss (Huber, 1964), by damped Newton steps.
 
-A cosine is ``(a, b, omega)``, with the value ``a * cos(omega * t) + b * sin(omega * t)`` at a time ``t``
-from noon. A step needs only ``N_SUMS`` sums over the samples, so they can come from ``loss_sums`` for a
-curve held in memory, or from a Spark aggregate for one that is too long for that.
+A cosine is held as its height and its slope in the middle of the curve, and the square of its frequency:
+``height * cos(omega * t) + slope * sin(omega * t) / omega``. It is nearly linear in those three, which lets
+the steps be long. A step needs only ``N_SUMS`` sums over the samples, so they can come from ``loss_sums``
+for a curve held in memory, or from a Spark aggregate for one that is too long for that.
 """
 
+import math
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -16,12 +18,13 @@ PAIRS = tuple(combinations_with_replacement(range(3), 2))
 N_SUMS = 1 + 3 + 2 * len(PAIRS)
 _SYMMETRIC = [[PAIRS.index((min(i, j), max(i, j))) for j in range(3)] for i in range(3)]
 
-SCAN_STEP = 1.0
-SCAN_ITERATIONS = 5
-INITIAL_DAMPING = 1.0
-MIN_DAMPING = 1e-9
-LOSS_TOLERANCE = 1e-15
-MAX_STEPS = 300
+GROSS_RESIDUAL = 3  # In units of the outlier threshold.
+START_SPACING = 1.0  # In radians per day.
+INITIAL_DAMPING, MIN_DAMPING = 1.0, 1e-9
+# A descent ends once a step promises less than this share of the loss. After a failed step, which the
+# rounding of long sums can cause, it gives up sooner.
+TOLERANCE, TOLERANCE_AFTER_FAILURE = 1e-15, 1e-13
+MAX_STEPS, MAX_STEPS_AT_FIXED_OMEGA = 300, 6
 
 
 class Points(NamedTuple):
@@ -38,7 +41,7 @@ class Points(NamedTuple):
 
     def total(self, per_sample: np.ndarray) -> np.ndarray:
         """Sum over each curve's samples."""
-        return np.add.reduceat(per_sample, self.lengths.cumsum() - self.lengths)
+        return np.add.reduceat(per_sample, self.lengths.cumsum() - self.lengths, axis=-1)
 
     def take(self, curves: np.ndarray) -> "Points":
         """Some of the curves, possibly more than once."""
@@ -60,52 +63,36 @@ class Descent(NamedTuple):
 def fit_robustly(points: Points, plain: np.ndarray, omega_range: tuple[float, float]) -> tuple[np.ndarray, ...]:
     """Each curve's cosine of least loss, and that loss.
 
-    The loss is not convex in the frequency. A descent starts in each valley that a scan finds, and one
-    at the ``plain`` least-squares cosine, so the result is never worse than that.
+    A descent starts at the ``plain`` least-squares cosine, so the result is never worse than that. But the
+    loss is not convex in the frequency, and a gross outlier can drag the plain cosine into the wrong
+    valley. A curve with one therefore gets further descents, from frequencies across the whole range.
     """
-    with np.errstate(all="ignore"):
-        scanned, valleys = _scan_frequencies(points, omega_range)
-    owner = np.concatenate([np.arange(len(plain)), scanned])
-    starts = np.concatenate([plain, valleys])
-    state = Descent(
-        starts.copy(),
-        np.full((len(starts), N_SUMS), np.inf),
-        np.full(len(starts), INITIAL_DAMPING),
-        starts,
-        np.zeros(len(starts), dtype=bool),
-    )
-    for _ in range(MAX_STEPS):
-        active = np.flatnonzero(~state.done)
-        if not len(active):
-            break
-        current = Descent(*(values[active] for values in state))
-        advanced = advance(current, loss_sums(points.take(owner[active]), current.trial), omega_range)
-        for values, update in zip(state, advanced):
-            values[active] = update
-
-    ranked = np.lexsort((state.best_sums[:, 0], owner))
+    is_gross = np.abs(_residuals(points, plain)[0]) > GROSS_RESIDUAL * points.spread(points.deltas)
+    grid = np.linspace(*omega_range, math.ceil(np.ptp(omega_range) / START_SPACING) + 1)
+    rough, omega = (values.ravel() for values in np.meshgrid(np.flatnonzero(points.total(is_gross)), grid))
+    flat = np.outer(omega**2, [0, 0, 1])
+    scanned, _ = _descend(points.take(rough), flat, np.column_stack([omega, omega]), MAX_STEPS_AT_FIXED_OMEGA)
+
+    owner, starts = np.concatenate([np.arange(len(plain)), rough]), np.concatenate([plain, scanned])
+    best, loss = _descend(points.take(owner), starts, np.tile(omega_range, (len(owner), 1)), MAX_STEPS)
+    ranked = np.lexsort((loss, owner))
     winners = ranked[np.unique(owner[ranked], return_index=True)[1]]
-    return state.best[winners], state.best_sums[winners, 0]
+    return best[winners], loss[winners]
 
 
 def loss_sums(points: Points, cosines: np.ndarray) -> np.ndarray:
     """The sums of each curve at its cosine."""
-    a, b, omega = map(points.spread, cosines.T)
-    delta = points.spread(points.deltas)
-    cos, sin = np.cos(omega * points.times), np.sin(omega * points.times)
-    residual = a * cos + b * sin - points.readings
-    slopes = (cos, sin, points.times * (b * cos - a * sin))
+    (residual, effects), delta = _residuals(points, cosines), points.spread(points.deltas)
     pull, weight = residual.clip(-delta, delta), delta / np.maximum(np.abs(residual), delta)
-    products = [slopes[i] * slopes[j] for i, j in PAIRS]
-    terms = [pull * (residual - pull / 2), *(pull * slope for slope in slopes)]
-    terms += [share * product for share in (weight == 1, weight * (weight < 1)) for product in products]
-    return np.column_stack([points.total(term) for term in terms])
+    products = np.array([effects[i] * effects[j] for i, j in PAIRS])
+    terms = pull * (residual - pull / 2), pull * effects, (weight == 1) * products, weight * (weight < 1) * products
+    return np.vstack([points.total(term) for term in terms]).T
 
 
-def advance(state: Descent, trial_sums: np.ndarray, omega_range: tuple[float, float]) -> Descent:
+def advance(state: Descent, trial_sums: np.ndarray, omega_range: np.ndarray) -> Descent:
     """Keep each trial that lowered the loss, and propose the next one.
 
-    Outliers add no curvature, so Newton's matrix can be singular. It is damped with the matrix of
+    Outliers add no curvature, so Newton's matrix can be singular. It is damped with their matrix under
     iteratively reweighted least squares, less after each success and more after each failure.
     """
     better = trial_sums[:, 0] < state.best_sums[:, 0]
@@ -115,38 +102,44 @@ def advance(state: Descent, trial_sums: np.ndarray, omega_range: tuple[float, fl
 
     gradient, inliers, outliers = np.split(sums[:, 1:], [3, 3 + len(PAIRS)], axis=1)
     with np.errstate(all="ignore"):
-        matrix = (inliers + damping[:, None] * (inliers + outliers))[:, _SYMMETRIC]
-        step = _bounded_step(matrix, gradient, omega_range[0] - best[:, 2], omega_range[1] - best[:, 2])
-        worthwhile = -(gradient * step).sum(axis=1) > LOSS_TOLERANCE * sums[:, 0]
+        matrix = (inliers * np.maximum(damping, 1)[:, None] + outliers * damping[:, None])[:, _SYMMETRIC]
+        step = _bounded_step(matrix, gradient, *(omega_range**2 - best[:, 2:]).T)
+        worthwhile = -(gradient * step).sum(axis=1) > np.where(better, TOLERANCE, TOLERANCE_AFTER_FAILURE) * sums[:, 0]
     return Descent(best, sums, damping, np.where(worthwhile[:, None], best + step, best), ~worthwhile)
 
 
+def _descend(points: Points, starts: np.ndarray, omega_ranges: np.ndarray, max_steps: int) -> tuple[np.ndarray, ...]:
+    """The cosine and the loss at which each curve's descent ends."""
+    count = len(starts)
+    unexplored = np.full((count, N_SUMS), np.inf)
+    state = Descent(starts.copy(), unexplored, np.full(count, INITIAL_DAMPING), starts.copy(), np.zeros(count, bool))
+    for _ in range(max_steps):
+        active = np.flatnonzero(~state.done)
+        if not len(active):
+            break
+        current = Descent(*(values[active] for values in state))
+        advanced = advance(current, loss_sums(points.take(active), current.trial), omega_ranges[active])
+        for values, update in zip(state, advanced, strict=True):
+            values[active] = update
+    return state.best, state.best_sums[:, 0]
+
+
+def _residuals(points: Points, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sample's residual, and the effect on it of each parameter."""
+    height, slope, omega = map(points.spread, (cosines[:, 0], cosines[:, 1], np.sqrt(cosines[:, 2])))
+    cos, sin = np.cos(omega * points.times), np.sin(omega * points.times) / omega
+    bend = (slope * (points.times * cos - sin) / omega**2 - height * points.times * sin) / 2
+    return height * cos + slope * sin - points.readings, np.array([cos, sin, bend])
+
+
 def _bounded_step(matrix: np.ndarray, gradient: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
     """The minimum of a quadratic whose last coordinate is bounded, by eliminating the other two."""
-    linear, coupling = (matrix[:, 0, 0], matrix[:, 0, 1], matrix[:, 1, 1]), matrix[:, 2, :2]
-    free, drag = _solve_pairs(*linear, *-gradient[:, :2].T), _solve_pairs(*linear, *coupling.T)
-    slope = gradient[:, 2] + (coupling * free).sum(axis=1)
-    last = np.clip(-slope / (matrix[:, 2, 2] - (coupling * drag).sum(axis=1)), least, most)
-    return np.column_stack([free - drag * last[:, None], last])
+    a, b, c, coupling = matrix[:, 0, 0], matrix[:, 0, 1], matrix[:, 1, 1], matrix[:, 2, :2]
 
+    def solve(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.column_stack([first * c - second * b, second * a - first * b]) / (a * c - b * b)[:, None]
 
-def _solve_pairs(cc: np.ndarray, cs: np.ndarray, ss: np.ndarray, yc: np.ndarray, ys: np.ndarray) -> np.ndarray:
-    return np.column_stack([yc * ss - ys * cs, ys * cc - yc * cs]) / (cc * ss - cs * cs)[:, None]
-
-
-def _scan_frequencies(points: Points, omega_range: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
-    """Fit each curve coarsely on a grid of frequencies. Gives the curve and the cosine of every valley."""
-    grid = np.linspace(*omega_range, int(np.ceil(np.ptp(omega_range) / SCAN_STEP)) + 1)
-    delta, cosines, losses = points.spread(points.deltas), [], []
-    for omega in grid:
-        cos, sin = np.cos(omega * points.times), np.sin(omega * points.times)
-        terms, weight = (cos * cos, cos * sin, sin * sin, points.readings * cos, points.readings * sin), 1.0
-        for _ in range(SCAN_ITERATIONS):
-            a, b = _solve_pairs(*(points.total(weight * term) for term in terms)).T
-            miss = np.abs(points.spread(a) * cos + points.spread(b) * sin - points.readings)
-            weight = delta / np.maximum(miss, delta)
-        cosines.append(np.column_stack([a, b, np.full(len(a), omega)]))
-        losses.append(points.total(weight * miss * miss * (1 - weight / 2)))
-    walls = np.pad(losses, [(1, 1), (0, 0)], constant_values=np.inf)
-    cell, curve = np.nonzero((walls[1:-1] < walls[:-2]) & (walls[1:-1] <= walls[2:]))
-    return curve, np.array(cosines)[cell, curve]
+    free, drag = solve(*-gradient[:, :2].T), solve(*coupling.T)
+    remaining = gradient[:, 2] + (coupling * free).sum(axis=1)
+    last = np.nan_to_num(-remaining / (matrix[:, 2, 2] - (coupling * drag).sum(axis=1))).clip(least, most)
+    return np.column_stack([free - drag * last[:, None], last])

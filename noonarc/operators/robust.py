@@ -11,10 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.functions.cosine import nearest_to_noon
 from noonarc.functions.udfs import batch_udf
-from noonarc.layout import CURVE_KEY, DIFFUSE, NOON
+from noonarc.layout import CURVE_KEY, DIFFUSE
 from noonarc.numerics import huber
-from noonarc.operators.curves import fit_daily_curves, fitted_only, gather_curves
+from noonarc.operators.curve_sums import basis_for, summarise_curves
+from noonarc.operators.curves import fitted_only, gather_curves, with_cosines
 from noonarc.operators.joins import join_lookup
 from noonarc.operators.medians import narrow_to_middle
 from noonarc.operators.screening import screen
@@ -37,10 +39,8 @@ def fit_robust_curves(
         The curve's key, ``n``, ``amplitude``, ``omega``, ``phase`` and the summed ``loss``.
     """
     samples = screen(diffuse, DIFFUSE, settings).select(*CURVE_KEY, "frac", "diffuse")
-    fits = materialize(fit_daily_curves(diffuse, settings))
-    turn = F.col("omega") * (F.col("phase") - NOON)
-    cosine = F.array(F.col("amplitude") * F.cos(turn), F.col("amplitude") * F.sin(turn), "omega")
-    plain = fitted_only(fits).select(*CURVE_KEY, "n", cosine.alias("plain"))
+    fits = materialize(_plain_cosines(samples, settings))
+    plain = fitted_only(fits).drop("status")
 
     is_long = F.col("n") > max_gathered
     if fits.where(is_long).isEmpty():
@@ -51,17 +51,27 @@ def fit_robust_curves(
             _fit_spread(samples, plain.where(is_long), settings, max_gathered)
         )
 
-    a, b, omega = (F.col("best")[i] for i in range(3))
+    omega = F.sqrt(F.col("best")[2])
+    height, swing = F.col("best")[0], F.col("best")[1] / omega
     return solved.select(
         *CURVE_KEY,
         "n",
-        F.hypot(a, b).alias("amplitude"),
+        F.hypot(height, swing).alias("amplitude"),
         omega.alias("omega"),
-        (NOON + F.atan2(b, a) / omega).alias("phase"),
+        nearest_to_noon(F.col("middle") + F.atan2(swing, height) / omega, omega).alias("phase"),
         "loss",
     )
 
 
+def _plain_cosines(samples: DataFrame, settings: Settings) -> DataFrame:
+    """Each curve's ``middle``, and its least-squares cosine in the form that ``huber`` works with."""
+    middle, amplitude, omega = (F.col("first_frac") + F.col("last_frac")) / 2, F.col("amplitude"), F.col("omega")
+    turn = omega * (F.col("phase") - middle)
+    plain = F.array(amplitude * F.cos(turn), amplitude * F.sin(turn) * omega, omega * omega)
+    fits = with_cosines(summarise_curves(samples, basis_for(settings)), settings)
+    return fits.select(*CURVE_KEY, "n", "status", middle.alias("middle"), plain.alias("plain"))
+
+
 def _delta(median_size: Column) -> Column:
     return F.greatest(DELTA_SHARE * median_size, F.lit(MIN_DELTA))
 
@@ -72,8 +82,8 @@ def _fit_gathered(samples: DataFrame, plain: DataFrame, settings: Settings) -> D
 
     @batch_udf("best ARRAY<DOUBLE>, loss DOUBLE")
     def robust_cosine(*columns: np.ndarray) -> tuple:
-        fracs, readings, lengths, deltas, starts = columns
-        points = huber.Points(fracs - NOON, readings, lengths, deltas)
+        fracs, readings, lengths, middles, deltas, starts = columns
+        points = huber.Points(fracs - middles.repeat(lengths), readings, lengths, deltas)
         return huber.fit_robustly(points, starts.reshape(len(lengths), -1), omega_range)
 
     median_size = F.expr("(sizes[(size(sizes) - 1) div 2] + sizes[size(sizes) div 2]) / 2")
@@ -81,14 +91,14 @@ def _fit_gathered(samples: DataFrame, plain: DataFrame, settings: Settings) -> D
         gather_curves(samples)
         .join(plain.hint("shuffle_hash"), CURVE_KEY)
         .withColumn("sizes", F.sort_array(F.transform("readings", lambda reading: F.abs(reading))))
-        .withColumn("fit", robust_cosine("fracs", "readings", F.size("fracs"), _delta(median_size), "plain"))
-        .select(*CURVE_KEY, "n", "fit.*")
+        .withColumn("fit", robust_cosine("fracs", "readings", F.size("fracs"), "middle", _delta(median_size), "plain"))
+        .select(*CURVE_KEY, "n", "middle", "fit.*")
     )
 
 
 def _fit_spread(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
     """Fit curves of any length, all together, with one pass over their samples for each step."""
-    with cached(join_lookup(samples, plain.drop("plain"), CURVE_KEY)) as long_samples:
+    with cached(join_lookup(samples, plain.select(*CURVE_KEY, "n"), CURVE_KEY)) as long_samples:
         searches = materialize(_start_searches(long_samples, plain, settings, max_gathered))
         for _ in range(huber.MAX_STEPS):
             active = searches.where(~F.col("done"))
@@ -96,7 +106,7 @@ def _fit_spread(samples: DataFrame, plain: DataFrame, settings: Settings, max_ga
                 break
             advanced = searches.where("done").unionByName(_advance(long_samples, active, settings))
             searches = materialize(advanced.hint("rebalance", *CURVE_KEY))
-    return searches.select(*CURVE_KEY, "n", "best", F.col("best_sums")[0].alias("loss"))
+    return searches.select(*CURVE_KEY, "n", "middle", "best", F.col("best_sums")[0].alias("loss"))
 
 
 def _start_searches(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
@@ -129,7 +139,7 @@ def _start_searches(samples: DataFrame, plain: DataFrame, settings: Settings, ma
 
 def _advance(samples: DataFrame, searches: DataFrame, settings: Settings) -> DataFrame:
     """One step of every search."""
-    omega_range = settings.omega_range
+    omega_range = np.array(settings.omega_range)
 
     @batch_udf("best ARRAY<DOUBLE>, best_sums ARRAY<DOUBLE>, damping DOUBLE, trial ARRAY<DOUBLE>, done BOOLEAN")
     def step(damping: np.ndarray, done: np.ndarray, *vectors: np.ndarray) -> huber.Descent:
@@ -137,27 +147,27 @@ def _advance(samples: DataFrame, searches: DataFrame, settings: Settings) -> Dat
         return huber.advance(huber.Descent(best, best_sums, damping, trial, done), trial_sums, omega_range)
 
     return (
-        _loss_sums(join_lookup(samples, searches.select(*CURVE_KEY, "delta", "trial"), CURVE_KEY))
+        _loss_sums(join_lookup(samples, searches.select(*CURVE_KEY, "middle", "delta", "trial"), CURVE_KEY))
         .join(searches, CURVE_KEY)
         .withColumn("descent", step("damping", "done", "best", "best_sums", "trial", "trial_sums"))
-        .select(*CURVE_KEY, "n", "delta", "descent.*")
+        .select(*CURVE_KEY, "n", "middle", "delta", "descent.*")
     )
 
 
 def _loss_sums(tried: DataFrame) -> DataFrame:
     """``huber.loss_sums`` as an aggregate."""
     derived = (
-        {"t": f"frac - {NOON}d"},
-        {"slope0": "cos(trial[2] * t)", "slope1": "sin(trial[2] * t)"},
+        {"t": "frac - middle", "omega": "sqrt(trial[2])"},
+        {"effect0": "cos(omega * t)", "effect1": "sin(omega * t) / omega"},
         {
-            "slope2": "t * (trial[1] * slope0 - trial[0] * slope1)",
-            "residual": "trial[0] * slope0 + trial[1] * slope1 - diffuse",
+            "effect2": "(trial[1] * (t * effect0 - effect1) / trial[2] - trial[0] * t * effect1) / 2",
+            "residual": "trial[0] * effect0 + trial[1] * effect1 - diffuse",
         },
         {"pull": "greatest(-delta, least(delta, residual))", "weight": "delta / greatest(abs(residual), delta)"},
     )
-    terms = ["pull * (residual - pull / 2)", *(f"pull * slope{i}" for i in range(3))]
+    terms = ["pull * (residual - pull / 2)", *(f"pull * effect{i}" for i in range(3))]
     for share in ("if(weight = 1, 1, 0)", "if(weight < 1, weight, 0)"):
-        terms += [f"{share} * slope{i} * slope{j}" for i, j in huber.PAIRS]
+        terms += [f"{share} * effect{i} * effect{j}" for i, j in huber.PAIRS]
     for columns in derived:
         tried = tried.withColumns({name: F.expr(formula) for name, formula in columns.items()})
     sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")

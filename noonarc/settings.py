@@ -34,14 +34,14 @@ class Settings:
     alarm_threshold: float = 3.5
 
     def __post_init__(self) -> None:
-        for name in ("fit_window", "sky_window"):
-            start, end = getattr(self, name)
-            if not 0 <= start < end <= 1:
-                raise ValueError(f"{name} must be an ascending pair between 0 and 1, not {(start, end)}")
+        for name in ("fit_window", "sky_window", "omega_range", "train_days"):
+            ends = getattr(self, name)
+            if len(ends) != 2 or not ends[0] <= ends[1]:
+                raise ValueError(f"{name} must be an ascending pair, not {ends}")
+            if name.endswith("_window") and not 0 <= ends[0] < ends[1] <= 1:
+                raise ValueError(f"{name} must be a stretch between 0 and 1, not {ends}")
         if not 0 < self.omega_range[0] < self.omega_range[1]:
-            raise ValueError(f"omega_range must be an ascending pair above 0, not {self.omega_range}")
-        if self.train_days[0] > self.train_days[1]:
-            raise ValueError(f"train_days must not end before it starts: {self.train_days}")
+            raise ValueError(f"omega_range must be a stretch above 0, not {self.omega_range}")
         if min(self.min_ratio_samples, self.min_sky_samples) < 1:
             raise ValueError("min_ratio_samples and min_sky_samples must be at least 1")
         if self.label_channel not in CHANNELS:

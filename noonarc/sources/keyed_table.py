@@ -90,7 +90,7 @@ class KeyedTable:
         if "day_no" in self._keys:
             # Lets a reader of a few days skip most row groups of a long history.
             versions = versions.sortWithinPartitions("day_no")
-        versions.select(self._schema.names).write.parquet(f"{self._folder}/{name}")
+        versions.to(self._schema).write.parquet(f"{self._folder}/{name}")
         create_marker(self._spark, f"{self._folder}/_markers/{generation}/{name}")
 
     def _scan(self, names: list[str]) -> DataFrame:

@@ -1,13 +1,30 @@
 """Comparing tables regardless of row order, with a tolerance for doubles. Null and NaN stay different."""
 
+from pathlib import Path
+
+import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from noonarc.plans import sql
+from noonarc.sources.tables import SCHEMAS
+
 Rows = DataFrame | pa.Table | pd.DataFrame | list[tuple]
 
 
+def run_sql(name: str, data_dir: str) -> pa.Table:
+    """What DuckDB gives for a job's SQL. There must be rows, or a comparison would prove nothing."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            path = Path(data_dir, f"{table}.parquet")
+            database.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        rows = database.sql(sql.statement(name)).to_arrow_table()
+    assert rows.num_rows > 0
+    return rows
+
+
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-7) -> None:
     """Doubles may differ by ``tolerance`` times their size, or by ``tolerance`` itself below a size of 1.
 

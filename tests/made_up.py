@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from noonarc.layout import CHANNELS, FEATURE_NAMES
+from noonarc.layout import CHANNELS, FAMILIES, FEATURE_NAMES, Samples
+from noonarc.settings import Settings
 from noonarc.sources.tables import SCHEMAS
 
 Tables = dict[str, list[tuple]]
 
 SLOW_CLOCK = np.linspace(0.25, 0.75, 41).round(6)
 FAST_CLOCK = np.linspace(0.29, 0.71, 1121).round(6)  # Leaves a little over 1000 samples around mid-day.
+SLOW_SETTINGS = Settings(min_ratio_samples=30, min_sky_samples=30)
+DAY_SCHEMA = "site_id BIGINT, day_no BIGINT, features ARRAY<DOUBLE>"
 
 
 def arrival(day_no: int, hours: float = 20) -> datetime:
@@ -35,7 +38,12 @@ def as_arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """``as_arrow`` as a DataFrame."""
-    return spark.createDataFrame(as_arrow(schema, rows))
+    return spark.createDataFrame(as_arrow(schema, rows), SCHEMAS.get(schema, schema))
+
+
+def as_samples(spark: SparkSession, tables: Tables) -> Samples:
+    """The three sample series of some tables."""
+    return Samples(*(frame(spark, family.table, tables.get(family.table, [])) for family in FAMILIES))
 
 
 def deliver(data_dir: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -85,6 +93,11 @@ def clear_day(
     return tables
 
 
+def slow_days(site_id: int, days: Iterable[int], gains: Mapping[int, float] | None = None) -> Tables:
+    """Clear days with few samples, which are complete under ``SLOW_SETTINGS``."""
+    return joined(*(clear_day(site_id, day_no, gains, SLOW_CLOCK) for day_no in days))
+
+
 def feature_days(site_id: int, days: Iterable[int]) -> list[tuple]:
     """Complete days whose features follow a few common factors, in units of very different sizes."""
     shared, noise = np.random.default_rng(0), np.random.default_rng(site_id)
@@ -98,7 +111,8 @@ def feature_days(site_id: int, days: Iterable[int]) -> list[tuple]:
 
 def odd_fleet() -> Tables:
     """A small fleet with a fault in channel 1 of site 1 from day 70 to 74, and every kind of odd row."""
-    days = [clear_day(1, day, {1: 0.7} if 70 <= day <= 74 else {}) for day in (*range(29, 62, 4), 30, 60, *range(64, 82, 2))]
+    history = (*range(29, 62, 4), 30, 60, *range(64, 82, 2))
+    days = [clear_day(1, day, {1: 0.7} if 70 <= day <= 74 else {}) for day in history]
     days += [clear_day(2, day, {3: 1.3} if day > 61 else {}) for day in (29, 33, 41, 49, 61, 64, 66)]
     days += [clear_day(3, day) for day in (45, 95)]
     days += [clear_day(site, day, clock=SLOW_CLOCK) for site, day in ((4, 95), (4, 96), (5, 97), (6, 33), (7, -3))]

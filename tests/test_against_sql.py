@@ -1,27 +1,12 @@
 """Each job that SQL can restate gives the same rows as that SQL does in DuckDB."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
 from noonarc.plans import sql
 from noonarc.plans.catalog import JOBS
-from noonarc.sources.tables import SCHEMAS
-from tests.comparing import assert_same_rows
-
-
-@pytest.fixture(scope="module")
-def database(data_dir):
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.sql(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        yield connection
+from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql.names()])
-def test_job_equals_its_sql(spark, data_dir, database, name):
-    expected = database.sql(sql.statement(name)).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_job_equals_its_sql(spark, data_dir, name):
+    assert_same_rows(JOBS[name](spark, data_dir), run_sql(name, data_dir))
