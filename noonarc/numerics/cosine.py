@@ -20,7 +20,7 @@ from noonarc.layout import NOON
 
 # The error swings at most about once per 6 radians a day, so this grid sees each of its valleys.
 GRID_STEP = 0.25
-OMEGA_TOLERANCE = 1e-11
+TOLERANCE = 1e-11  # For a frequency, and for a phase in radians.
 MAX_ITERATIONS = 60
 # Squared errors closer than this share of a curve's summed squares cannot be told apart from sums.
 RESOLUTION = 2e-14
@@ -110,10 +110,13 @@ def own_phase(count: np.ndarray, signal: np.ndarray, overlap: np.ndarray) -> np.
 
 
 def shared_phase(count: np.ndarray, signal: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-    """The projection in which a problem's channels share a phase, by alternating least squares."""
+    """The projection in which a problem's channels share a phase.
+
+    It starts from whichever channel's own phase suits them all best, and turns that by Newton steps.
+    """
 
     def scales(shape: np.ndarray) -> np.ndarray:
-        return (shape.conj() * signal).real / _summed_squares(shape, count, overlap)
+        return (shape.conj() * signal).real / _summed_products(shape, shape, count, overlap)
 
     def pooled(values: np.ndarray) -> np.ndarray:
         return values.sum(axis=1, keepdims=True)
@@ -123,9 +126,14 @@ def shared_phase(count: np.ndarray, signal: np.ndarray, overlap: np.ndarray) ->
     explained = np.hstack([pooled(scales(start) * (start.conj() * signal).real) for start in starts])
     shape = np.take_along_axis(own, np.nan_to_num(explained).argmax(axis=1, keepdims=True), axis=1)
     for _ in range(MAX_ITERATIONS):
-        scale, previous = scales(shape), shape
-        shape = own_phase(pooled(scale**2 * count), pooled(scale * signal), pooled(scale**2 * overlap))
-        if not (np.abs((shape / previous).imag) > OMEGA_TOLERANCE).any():
+        scale, turned = scales(shape), 1j * shape
+        lean = scale * _summed_products(turned, shape, count, overlap)
+        miss = (turned.conj() * signal).real - lean
+        # The greater of the exact and the Gauss-Newton curvature is positive, and keeps the steps short.
+        relief = np.minimum((miss - lean) ** 2, lean**2) / _summed_products(shape, shape, count, overlap)
+        turn = pooled(scale * miss) / pooled(scale**2 * _summed_products(turned, turned, count, overlap) - relief)
+        shape = shape + turn.clip(-1, 1) * turned
+        if not (np.abs(turn) > TOLERANCE).any():
             break
     return scales(shape) * shape
 
@@ -172,8 +180,9 @@ def _profile(curves: Curves, omega: np.ndarray, project: Projection) -> tuple[np
     count = curves.time_weights.sum(axis=-1, keepdims=True)
     coefficient = project(count, signal, overlap)
     mirror = coefficient.conj()
-    errors = curves.square_sums[..., None] - 2 * (mirror * signal).real + _summed_squares(coefficient, count, overlap)
-    return coefficient, errors, (mirror * (mirror * overlap_slope / 2 - 2 * signal_slope)).real.sum(axis=1)
+    explained = 2 * (mirror * signal).real - _summed_products(coefficient, coefficient, count, overlap)
+    slope = (mirror * (mirror * overlap_slope / 2 - 2 * signal_slope)).real.sum(axis=1)
+    return coefficient, curves.square_sums[..., None] - explained, slope
 
 
 def _sum_and_slope(weights: np.ndarray, wave: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,10 +191,9 @@ def _sum_and_slope(weights: np.ndarray, wave: np.ndarray, times: np.ndarray) ->
     return weights @ columns, 1j * ((weights * times) @ columns)
 
 
-def _summed_squares(coefficient: np.ndarray, count: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-    """The sum of a cosine's squares over a curve's samples."""
-    mirror = coefficient.conj()
-    return (mirror * (count * coefficient + mirror * overlap)).real / 2
+def _summed_products(first: np.ndarray, second: np.ndarray, count: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+    """The sum over a curve's samples of the product of two cosines, given by their coefficients."""
+    return (first.conj() * (count * second + overlap * second.conj())).real / 2
 
 
 def _profile_at(curves: Curves, omega: np.ndarray, project: Projection) -> tuple[np.ndarray, ...]:
@@ -203,7 +211,7 @@ def _find_roots(
     moving = np.ones(len(near), dtype=bool)
     for _ in range(MAX_ITERATIONS):
         step = np.nan_to_num(near_value * (near - far) / (near_value - far_value)) * moving
-        trial, moving = near - step, np.abs(step) > OMEGA_TOLERANCE
+        trial, moving = near - step, np.abs(step) > TOLERANCE
         if not moving.any():
             return trial
         value = function(trial)

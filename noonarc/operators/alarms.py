@@ -10,6 +10,7 @@ from noonarc.functions.values import is_measured
 from noonarc.layout import DAY_KEY, SITE_KEY
 from noonarc.operators.baselines import SCORE_VALUES
 from noonarc.operators.faults import mark_reported_faults
+from noonarc.operators.gains import with_own_gain
 from noonarc.operators.joins import join_lookup
 from noonarc.operators.runs import with_run_numbers
 
@@ -60,6 +61,27 @@ def merge_episodes(flags: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
+def explain_alarms(flags: DataFrame, gains: DataFrame, channel: int, tolerance: float) -> DataFrame:
+    """For each flagged day of a channel, the ``suspect_channel`` whose own gain is furthest off.
+
+    The ``cause`` is ``scored_channel`` or ``other_channel`` if that gain is off by more than ``tolerance``.
+    Otherwise it is ``unexplained``, which points to an odd predictor or a stale baseline.
+    """
+    by_offset = F.struct(F.abs(F.log("own_gain")).alias("offset"), "channel", "own_gain")
+    suspects = with_own_gain(gains).groupBy(DAY_KEY).agg(F.max(by_offset).alias("suspect"))
+    cause = (
+        F.when(F.abs(F.col("suspect.own_gain") - 1) <= tolerance, "unexplained")
+        .when(F.col("suspect.channel") == channel, "scored_channel")
+        .otherwise("other_channel")
+    )
+    return (
+        flags.where("flagged")
+        .join(suspects, DAY_KEY)
+        .withColumns({"suspect_channel": F.col("suspect.channel"), "cause": cause})
+        .select(*DAY_KEY, "departure", "suspect_channel", "suspect.own_gain", "cause")
+    )
+
+
 def sum_nearby_scores(scores: DataFrame, radius_days: int) -> DataFrame:
     """The residual sum of squares over the scored days within ``radius_days`` of each scored day."""
     nearby = Window.partitionBy(SITE_KEY).orderBy("day_no").rangeBetween(-radius_days, radius_days)

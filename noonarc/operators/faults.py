@@ -1,4 +1,4 @@
-"""Technicians' fault reports as labels, and a classifier that learns from them."""
+"""Technicians' fault reports: what they cover, what they miss, and a classifier that learns from them."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY
+from noonarc.operators.gains import with_own_gain
+from noonarc.operators.runs import with_run_numbers
 from noonarc.workspace import materialize
 
 OPEN_END = 2**63 - 1
@@ -39,18 +41,42 @@ def mark_reported_faults(days: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def find_gain_faults(gains: DataFrame, reports: DataFrame, tolerance: float, min_days: int) -> DataFrame:
+    """Runs of days on which a channel's ``own_gain`` is off by more than ``tolerance``, in one direction.
+
+    Days without a gain do not end a run. One with ``n_reported`` 0 is a fault that nobody has filed.
+    """
+    by_day = Window.partitionBy(CHANNEL_KEY).orderBy("day_no")
+    excess = F.col("own_gain") - 1
+    days = mark_reported_faults(with_own_gain(gains), reports).withColumn(
+        "direction", F.when(F.abs(excess) > tolerance, F.signum(excess))
+    )
+    return (
+        with_run_numbers(days, by_day, continues=F.col("direction") == F.lag("direction").over(by_day))
+        .where(F.col("direction").isNotNull())
+        .groupBy(*CHANNEL_KEY, "run_no")
+        .agg(
+            F.min("day_no").alias("first_day_no"),
+            F.max("day_no").alias("last_day_no"),
+            F.count("*").alias("n_days"),
+            F.count_if("faulty").alias("n_reported"),
+            F.median("own_gain").alias("own_gain"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .drop("run_no")
+    )
+
+
 def with_symptoms(gains: DataFrame) -> DataFrame:
     """Add the classifier's predictors to daily gains. Each grows with the evidence for a fault.
 
-    ``gain_offset`` is the gain's distance from its usual value. A faulty channel also pushes its
-    siblings' gains the other way, so ``own_offset`` measures from the day's median channel instead.
-    ``lasting_offset`` is the median of that over nearby days, which discounts a single bad fit.
+    ``gain_offset`` and ``own_offset`` are the distances of the relative gain and of the own gain from 1.
+    ``lasting_offset`` is the median of the latter over nearby days, which discounts a single bad fit.
     """
     nearby = Window.partitionBy(CHANNEL_KEY).orderBy("day_no").rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
-    log_gain = F.log("relative_gain")
     return (
-        gains.withColumn("gain_offset", F.abs(log_gain))
-        .withColumn("own_offset", F.abs(log_gain - F.median(log_gain).over(Window.partitionBy(DAY_KEY))))
+        with_own_gain(gains)
+        .withColumns({"gain_offset": F.abs(F.log("relative_gain")), "own_offset": F.abs(F.log("own_gain"))})
         .withColumn("lasting_offset", F.percentile("own_offset", 0.5).over(nearby))
     )
 

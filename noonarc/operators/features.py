@@ -20,29 +20,31 @@ BLOCK_KEY = [*DAY_KEY, "position"]
 BLOCK_SCHEMA = "site_id BIGINT, day_no BIGINT, position INT, values ARRAY<DOUBLE>"
 
 
-def daily_features(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reduce the sample series to their ``complete_days``."""
-    return complete_days(daily_blocks(samples, settings))
+def daily_features(samples: Samples, settings: Settings = DEFAULTS, fits: DataFrame | None = None) -> DataFrame:
+    """Reduce the sample series to their ``complete_days``. See ``daily_blocks``."""
+    return complete_days(daily_blocks(samples, settings, fits))
 
 
-def daily_blocks(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every block of features, from one scan of each sample series. The series may be streams."""
-    return stack_blocks(
-        fit_daily_curves(samples.diffuse, settings),
-        summarise_steady_days(samples.ratio, RATIO, settings),
-        summarise_steady_days(samples.sky, SKY, settings),
-    )
+def daily_blocks(samples: Samples, settings: Settings = DEFAULTS, fits: DataFrame | None = None) -> DataFrame:
+    """Every block of features, from one scan of each sample series. The series may be streams.
 
+    Channels that no instrument has give no block.
 
-def stack_blocks(fits: DataFrame, ratios: DataFrame, skies: DataFrame) -> DataFrame:
-    """The daily tables as blocks. Channels that no instrument has give none."""
+    Args:
+        fits: Cosines that are at hand already, to use instead of fitting the diffuse samples.
+    """
 
     def blocks(family: Family, daily: DataFrame) -> DataFrame:
         if family.has_channel:
             daily = daily.where(F.col("channel").between(CHANNELS[0], CHANNELS[-1]))
         return daily.select(*DAY_KEY, block_position(family).alias("position"), block_values(family).alias("values"))
 
-    return reduce(DataFrame.union, map(blocks, FAMILIES, (fits, ratios, skies)))
+    daily_tables = (
+        fit_daily_curves(samples.diffuse, settings) if fits is None else fits,
+        summarise_steady_days(samples.ratio, RATIO, settings),
+        summarise_steady_days(samples.sky, SKY, settings),
+    )
+    return reduce(DataFrame.union, map(blocks, FAMILIES, daily_tables))
 
 
 def block_position(family: Family, channel: Column | None = None) -> Column:

@@ -53,6 +53,17 @@ def daily_gains(fits: DataFrame) -> DataFrame:
     return gains.withColumn("relative_gain", F.col("gain") / usual)
 
 
+def with_own_gain(gains: DataFrame) -> DataFrame:
+    """Add ``own_gain`` to ``daily_gains``: the factor by which a channel itself reads off.
+
+    A faulty channel also pushes its siblings' relative gains the other way. Measuring from the day's
+    median channel takes that push out, so the healthy ones come back to 1.
+    """
+    log_gain = F.log("relative_gain")
+    excess = log_gain - F.median(log_gain).over(Window.partitionBy(DAY_KEY))
+    return gains.withColumn("own_gain", F.exp(excess * N_SIBLINGS / len(CHANNELS)))
+
+
 def gain_drift(fits: DataFrame) -> DataFrame:
     """Each channel's Theil-Sen trend in gain, which short faults do not move. Negative means it fades."""
 

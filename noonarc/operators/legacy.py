@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from noonarc.functions.cosine import fit_error
 from noonarc.functions.udfs import batch_udf
-from noonarc.layout import CURVE_KEY, DIFFUSE, RATIO, SKY, Samples
+from noonarc.layout import CURVE_KEY, DIFFUSE, Samples
 from noonarc.numerics.cosine import Curves, TimeBasis
 from noonarc.numerics.legacy import ERROR_SETTLED, descend_from, truncated_least_squares
 from noonarc.operators.baselines import assess_sites
 from noonarc.operators.curve_sums import curve_defect, summarise_curves
-from noonarc.operators.daily import summarise_steady_days
-from noonarc.operators.features import complete_days, stack_blocks
+from noonarc.operators.features import daily_features
 from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
 
@@ -56,21 +55,13 @@ def fit_legacy_curves(
     )
 
 
-def legacy_features(
-    samples: Samples, settings: Settings = DEFAULTS, start: tuple[float, float, float] = INITIAL_GUESS
-) -> DataFrame:
-    """The complete days, with raw cosines among their features."""
-    accepted = fit_legacy_curves(samples.diffuse, settings, start).where(F.col("solver_status") == ERROR_SETTLED)
-    ratios = summarise_steady_days(samples.ratio, RATIO, settings)
-    return complete_days(stack_blocks(accepted, ratios, summarise_steady_days(samples.sky, SKY, settings)))
-
-
 def assess_as_legacy(
     samples: Samples,
     settings: Settings = DEFAULTS,
     start: tuple[float, float, float] = INITIAL_GUESS,
     iterations: int = REGRESSION_ITERATIONS,
 ) -> DataFrame:
-    """``assess_sites`` on the ``legacy_features``, with a regression that stops after so many iterations."""
+    """``assess_sites`` with raw cosines as features, and a regression that stops after so many iterations."""
+    accepted = fit_legacy_curves(samples.diffuse, settings, start).where(F.col("solver_status") == ERROR_SETTLED)
     solver = partial(truncated_least_squares, iterations=iterations)
-    return assess_sites(legacy_features(samples, settings, start), settings, solver)
+    return assess_sites(daily_features(samples, settings, accepted), settings, solver)

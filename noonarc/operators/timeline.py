@@ -1,13 +1,13 @@
 """Patterns in the order of a day's samples: outages, clear spells, frozen readings and moving windows.
 
 A day can hold any number of samples, so no window here runs over them directly. They are first
-aggregated to seconds or cut into minutes, which bounds what one task has to put in order.
+aggregated to seconds, or cut at every second, which bounds what one task has to put in order.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noonarc.functions.clock import WHOLE_DAY, second_of_day, slot_of_day, taken_within, window_seconds
+from noonarc.functions.clock import WHOLE_DAY, second_of_day, taken_within, window_seconds
 from noonarc.functions.values import is_measured
 from noonarc.layout import CHANNEL_KEY, CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY, Family
 from noonarc.operators.joins import join_lookup
@@ -16,7 +16,6 @@ from noonarc.operators.runs import with_run_numbers
 from noonarc.operators.screening import is_steady, screen
 from noonarc.settings import DEFAULTS, Settings
 
-MINUTES_PER_DAY = 1440
 MIN_WINDOW_SAMPLES = 3
 
 
@@ -79,8 +78,8 @@ def find_frozen_runs(
     """Mid-day runs of instants with exactly the same reading, over at least ``min_span`` of a day.
 
     An instant's reading is the greatest one logged for it. Only a curve that repeats some reading often
-    enough can hold a run. Runs are found within each minute of those, and only the ones that touch the
-    minute's ends, or are long enough already, go on to be joined across the day.
+    enough can hold a run. Runs are found within each second of those, and only the ones that touch the
+    second's ends, or are long enough already, go on to be joined across the day.
     """
     measured = diffuse.where(taken_within(settings.fit_window) & is_measured("diffuse"))
     repeats = measured.groupBy(*CURVE_KEY, "diffuse").count().where(F.col("count") >= min_instants)
@@ -88,12 +87,11 @@ def find_frozen_runs(
         join_lookup(measured, repeats.select(CURVE_KEY).distinct(), CURVE_KEY, "left_semi")
         .groupBy(*CURVE_KEY, "frac")
         .agg(F.max("diffuse").alias("diffuse"))
-        .withColumn("minute", slot_of_day(MINUTES_PER_DAY))
-        .selectExpr(*CURVE_KEY, "minute", "frac AS from_frac", "frac AS to_frac", "1 AS n_instants", "diffuse")
+        .withColumn("second", second_of_day())
+        .selectExpr(*CURVE_KEY, "second", "frac AS from_frac", "frac AS to_frac", "1 AS n_instants", "diffuse")
     )
-    minute_key = [*CURVE_KEY, "minute"]
     is_frozen = (F.col("n_instants") >= min_instants) & (F.col("to_frac") - F.col("from_frac") >= min_span)
-    pieces = _join_equal_neighbours(instants, minute_key).where(F.col("at_an_end") | is_frozen)
+    pieces = _join_equal_neighbours(instants, [*CURVE_KEY, "second"]).where(F.col("at_an_end") | is_frozen)
     return (
         _join_equal_neighbours(pieces, CURVE_KEY, F.col("opens"))
         .where(is_frozen)
@@ -120,6 +118,25 @@ def _join_equal_neighbours(pieces: DataFrame, keys: list[str], adjoins: Column |
     )
 
 
+def find_clock_faults(diffuse: DataFrame, min_samples: int) -> DataFrame:
+    """Per channel and upload, the samples whose time cannot be right.
+
+    A clock has ``restarted`` if it dates a sample before day 1. It has ``stalled`` if one upload puts
+    ``min_samples`` readings, not all alike, on one instant; a stretch that is merely re-sent does not.
+    """
+    upload = ["site_id", "received_at", "day_no"]
+    tallies = {"n": "count(*)", "least": "min(diffuse)", "greatest": "max(diffuse)"}
+    instants = aggregate_in_lanes(diffuse.where(taken_within(WHOLE_DAY)), [*upload, "frac"], **tallies)
+    is_stalled = (F.col("n") >= min_samples) & (F.col("least") < F.col("greatest"))
+    return (
+        split_lanes(instants, [*upload, "frac"], list(tallies))
+        .withColumn("fault", F.when(F.col("day_no") < 1, "restarted").when(is_stalled, "stalled"))
+        .where(F.col("fault").isNotNull() & (F.col("n") > 0))
+        .groupBy(*CHANNEL_KEY, "received_at", "day_no", "fault")
+        .agg(F.sum("n").alias("n"), F.min("frac").alias("from_frac"), F.max("frac").alias("to_frac"))
+    )
+
+
 def moving_variability(diffuse: DataFrame, radius_seconds: int, settings: Settings = DEFAULTS) -> DataFrame:
     """At each sampled mid-day second, the mean and relative spread of the readings within the radius.
 

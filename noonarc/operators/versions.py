@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from noonarc.functions.clock import WHOLE_DAY, taken_within
 from noonarc.functions.values import is_measured
-from noonarc.layout import RATIO
+from noonarc.layout import CURVE_KEY, DAY_KEY, RATIO
 from noonarc.operators.daily import summarise_readings
+from noonarc.operators.lanes import aggregate_in_lanes, split_lanes
 from noonarc.settings import DEFAULTS, Settings
 
 INSTANT_KEY = ["site_id", "channel", "day_no", "frac"]
@@ -28,12 +29,9 @@ def summarise_current_ratios(ratio: DataFrame, settings: Settings = DEFAULTS) ->
 
     The version is chosen before it is screened, so a bad correction never brings back an older reading.
     """
-    current = (
-        ratio.where(taken_within(settings.fit_window))
-        .groupBy(INSTANT_KEY)
-        .agg(F.max(F.struct("received_at", "ratio", "ratio_var")).alias("version"))
-        .select(*INSTANT_KEY, "version.*")
-    )
+    midday = ratio.where(taken_within(settings.fit_window))
+    latest = aggregate_in_lanes(midday, [*DAY_KEY, "frac"], version="max(struct(received_at, ratio, ratio_var))")
+    current = split_lanes(latest, DAY_KEY, ["version"]).select(*CURVE_KEY, "version.*")
     usable = current.where(is_measured("ratio") & F.col("ratio_var").between(0, settings.max_sample_var))
     return summarise_readings(usable, RATIO, settings)
 

@@ -91,6 +91,11 @@ def stuck_sensor_runs(
     return timeline.find_frozen_runs(read_series(spark, data_dir, DIFFUSE), min_instants, min_span, settings)
 
 
+def clock_fault_report(spark: SparkSession, data_dir: str, *, min_samples: int = 5) -> DataFrame:
+    """The uploads in which a logger's clock restarted, or stood still and so bent that day's cosine."""
+    return timeline.find_clock_faults(read_series(spark, data_dir, DIFFUSE), min_samples)
+
+
 def moving_diffuse_variability(
     spark: SparkSession, data_dir: str, *, radius_seconds: int = 900, settings: Settings = DEFAULTS
 ) -> DataFrame:

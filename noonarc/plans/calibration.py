@@ -25,6 +25,15 @@ def gain_change_points(
     return gains.gain_segments(daily_cosine_fit(spark, data_dir, settings=settings), penalty)
 
 
+def gain_fault_periods(
+    spark: SparkSession, data_dir: str, *, min_days: int = 2, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The periods in which any channel read clearly off, and how much of each was reported."""
+    daily_gains = channel_gain_daily(spark, data_dir, settings=settings)
+    reports = read_table(spark, data_dir, "fault_reports")
+    return faults.find_gain_faults(daily_gains, reports, settings.gain_tolerance, min_days)
+
+
 def fill_missing_amplitudes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """An estimate, from its siblings, for each amplitude that alone is missing on a day."""
     return gains.estimate_missing_amplitudes(daily_cosine_fit(spark, data_dir, settings=settings))

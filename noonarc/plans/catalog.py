@@ -6,9 +6,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from noonarc.plans import audits, calibration, daily, findings, ingest, modelling, scoring, streams
+from noonarc.plans import audits, calibration, daily, findings, ingest, modelling, replay, scoring, streams
 
-GROUPS = (scoring, ingest, daily, findings, modelling, calibration, audits, streams)
+GROUPS = (scoring, ingest, daily, findings, modelling, calibration, audits, streams, replay)
 
 
 def jobs_of(group: ModuleType) -> dict[str, Callable[..., DataFrame]]:

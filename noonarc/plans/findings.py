@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DAY_KEY, DIFFUSE
 from noonarc.operators import alarms, baselines
+from noonarc.operators.curves import fit_daily_curves
+from noonarc.operators.features import daily_features
+from noonarc.operators.gains import daily_gains
 from noonarc.plans.inputs import feature_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.results import publish
-from noonarc.sources.tables import read_series, read_table
-from noonarc.workspace import new_folder
+from noonarc.sources.tables import read_samples, read_series, read_table
+from noonarc.workspace import materialize, new_folder
 
 
 def top_anomalous_days(
@@ -30,6 +33,15 @@ def anomaly_episodes(
     return alarms.merge_episodes(_flags(spark, data_dir, settings), max_gap_days)
 
 
+def alarm_causes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which channel is to blame for each alarm, since a fault in a predictor raises one too."""
+    samples = read_samples(spark, data_dir)
+    fits = materialize(fit_daily_curves(samples.diffuse, settings))
+    scores = baselines.score_sites(daily_features(samples, settings, fits), settings)
+    flags = alarms.flag_scores(scores, settings.alarm_threshold)
+    return alarms.explain_alarms(flags, daily_gains(fits), settings.label_channel, settings.gain_tolerance)
+
+
 def windowed_residual_sums(
     spark: SparkSession, data_dir: str, *, radius_days: int = 7, settings: Settings = DEFAULTS
 ) -> DataFrame:

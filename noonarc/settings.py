@@ -20,6 +20,7 @@ class Settings:
         train_days: Days on which the instruments are taken to be healthy.
         label_channel: Channel whose amplitude the baseline predicts.
         alarm_threshold: Robust z-score beyond which a day is flagged (Iglewicz and Hoaglin, 1993).
+        gain_tolerance: Share by which a channel may read off before that counts as a fault.
     """
 
     fit_window: tuple[float, float] = (0.3, 0.7)
@@ -32,6 +33,7 @@ class Settings:
     train_days: tuple[int, int] = (30, 60)
     label_channel: int = 1
     alarm_threshold: float = 3.5
+    gain_tolerance: float = 0.1
 
     def __post_init__(self) -> None:
         for name in ("fit_window", "sky_window", "omega_range", "train_days"):

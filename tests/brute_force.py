@@ -53,16 +53,32 @@ def least_huber_loss(fracs: np.ndarray, readings: np.ndarray) -> float:
 
 
 def shared_shape(curves: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, float, float]:
-    """Gauss-Newton on all amplitudes, the frequency and the phase, for curves that peak near noon."""
+    """The amplitudes, frequency and phase: the best of a fine grid, polished by Gauss-Newton steps."""
     fracs, readings = (np.concatenate(column) for column in zip(*curves, strict=True))
     owner = np.repeat(np.eye(len(curves)), [len(times) for times, _ in curves], axis=0)
-    values = np.array([*(own.max() for _, own in curves), 5.5, 0.5])
-    for _ in range(100):
+
+    def best_at(omega: float) -> tuple[float, list[float]]:
+        phases = 0.5 + np.linspace(-np.pi / 2, np.pi / 2, 60) / omega
+        shapes = np.cos(omega * (fracs - phases[:, None]))
+        amplitudes = (shapes * readings) @ owner / (shapes**2 @ owner)
+        errors = ((amplitudes @ owner.T * shapes - readings) ** 2).sum(axis=1)
+        return errors.min(), [*amplitudes[errors.argmin()], omega, phases[errors.argmin()]]
+
+    values = np.array(min(map(best_at, np.linspace(1, 12, 45)))[1])
+    for _ in range(5000):
         amplitude, omega, elapsed = owner @ values[:-2], values[-2], fracs - values[-1]
         cos, swing = np.cos(omega * elapsed), amplitude * np.sin(omega * elapsed)
-        jacobian = np.column_stack([owner * cos[:, None], -swing * elapsed, swing * omega])
-        values += np.linalg.lstsq(jacobian, readings - amplitude * cos)[0]
-    return values[:-2], values[-2], values[-1]
+        misses = readings - amplitude * cos
+        omega_is_free = 1 <= omega - 1e-12 * np.sign((swing * elapsed) @ misses) <= 12
+        jacobian = np.column_stack([owner * cos[:, None], -swing * elapsed * omega_is_free, swing * omega])
+        step = np.linalg.lstsq(jacobian, misses)[0]
+        values += step * (1 if misses @ misses < 0.01 * readings @ readings else 0.1)
+        values[-2] = values[-2].clip(1, 12)
+        if np.abs(step).max() < 1e-9:
+            break
+    amplitudes, omega, phase = values[:-2], *values[-2:]
+    sign = np.sign(amplitudes.sum())
+    return sign * amplitudes, omega, 0.5 + np.angle(sign * np.exp(1j * omega * (phase - 0.5))) / omega
 
 
 def scaled(values: np.ndarray, like: np.ndarray) -> np.ndarray:

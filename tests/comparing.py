@@ -15,12 +15,17 @@ Rows = DataFrame | pa.Table | pd.DataFrame | list[tuple]
 
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
-    """What DuckDB gives for a job's SQL. There must be rows, or a comparison would prove nothing."""
+    """What DuckDB gives for a job's SQL."""
+    return run_statement(sql.statement(name), data_dir)
+
+
+def run_statement(statement: str, data_dir: str) -> pa.Table:
+    """The rows of a statement over a data folder. There must be some, or a comparison would prove nothing."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             database.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        rows = database.sql(sql.statement(name)).to_arrow_table()
+        rows = database.sql(statement).to_arrow_table()
     assert rows.num_rows > 0
     return rows
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from noonarc.layout import CHANNELS, DIFFUSE
 from noonarc.operators import alarms, faults
 from noonarc.operators.baselines import SCORE_SCHEMA
-from noonarc.plans import scoring
+from noonarc.plans import calibration, findings, scoring
 from tests.comparing import assert_same_rows
 from tests.made_up import curve, frame
 
@@ -30,6 +30,13 @@ def test_every_planted_fault_day_outscores_every_healthy_day(spark, odd_dir):
     assert sorted(ranking[:3]) == [70, 72, 74]
 
 
+def test_the_planted_faults_are_found_and_blamed_on_their_channels(spark, odd_dir):
+    periods = calibration.gain_fault_periods(spark, odd_dir)
+    assert_same_rows(periods, [(1, 1, 70, 74, 3, 3, 0.7), (2, 3, 64, 66, 2, 2, 1.3)], tolerance=0.01)
+    causes = findings.alarm_causes(spark, odd_dir).where("cause != 'unexplained'").drop("departure")
+    assert_same_rows(causes, [(1, day, 1, 0.7, "scored_channel") for day in (70, 72, 74)], tolerance=0.01)
+
+
 def test_an_extreme_day_does_not_raise_its_own_threshold(spark):
     flags = alarms.flag_scores(scores_of(spark, {1: -1, 2: 0, 3: 1, 4: 2, 5: -1e6}), 3.5)
     expected = [(day, off / 1.4826, day == 5) for day, off in enumerate([-1, 0, 1, 2, -1e6], start=1)]
