@@ -29,6 +29,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(options or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
