@@ -7,13 +7,15 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY
+from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY
 from noonarc.operators.gains import with_own_gain
 from noonarc.operators.runs import with_run_numbers
 from noonarc.workspace import materialize
 
 OPEN_END = 2**63 - 1
-SYMPTOMS = ["gain_offset", "own_offset", "lasting_offset"]
+# The classifier's predictors, and the least weight that each may get.
+MIN_WEIGHTS = {"gain_offset": 1.0, "own_offset": 0.0, "lasting_offset": 0.0}
+SYMPTOMS = list(MIN_WEIGHTS)
 NEIGHBOUR_DAYS = 3
 REGULARISATION = 0.01
 
@@ -85,8 +87,9 @@ def classify_days(gains: DataFrame, reports: DataFrame, last_training_day: int)
     """Each channel's daily ``fault_probability``, from one logistic regression for the whole fleet.
 
     Later days than ``last_training_day`` are ``held_out``, and their labels never reach the model.
-    Reports are incomplete and at times wrong, so weights are kept from turning negative: more
-    evidence never makes a fault less likely. If training lacks a class, the probability is constant.
+    Reports are incomplete and at times wrong, so the weights have floors: more evidence never makes a fault
+    less likely, and useless reports still leave a ranking by gain. If training lacks a class, the
+    probability is constant.
     """
     labelled = mark_reported_faults(with_symptoms(gains), reports)
     held_out = (F.col("day_no") > last_training_day).alias("held_out")
@@ -96,8 +99,8 @@ def classify_days(gains: DataFrame, reports: DataFrame, last_training_day: int)
 
     fault_rate = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < fault_rate < 1:
-        no_negative_weights = Matrices.dense(1, len(SYMPTOMS), [0.0] * len(SYMPTOMS))
-        learner = LogisticRegression(regParam=REGULARISATION, lowerBoundsOnCoefficients=no_negative_weights)
+        floors = Matrices.dense(1, len(SYMPTOMS), list(MIN_WEIGHTS.values()))
+        learner = LogisticRegression(regParam=REGULARISATION, lowerBoundsOnCoefficients=floors)
         scored = learner.fit(training).transform(examples)
         probability = vector_to_array(F.col("probability"))[1]
     else:

@@ -12,7 +12,11 @@ from noonarc.sources.tables import read_samples, read_series, read_table
 
 
 def screening_funnel(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many samples each screening rule removes, per family, site and channel."""
+    """How many samples each screening rule removes, per family, site and channel.
+
+    A sample counts under the first rule that it fails: a missing value, a time outside the window, an unsteady
+    sky. The rest are kept. Sky samples have channel 0.
+    """
     return quality.count_screened(read_samples(spark, data_dir), settings)
 
 
@@ -24,7 +28,11 @@ def screening_threshold_sweep(
     min_counts: Sequence[int] = (50, 500, 1000, 1100),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """How much ratio data would survive other steadiness limits and minimum counts."""
+    """How much ratio data would survive other steadiness limits and minimum counts.
+
+    One row per pair of a limit and a count, over the whole fleet: the channel-days that would qualify, their
+    samples, and the days on which all six channels would.
+    """
     return quality.sweep_ratio_limits(read_series(spark, data_dir, RATIO), max_vars, min_counts, settings)
 
 
@@ -35,35 +43,58 @@ def approx_variability_cutoffs(
     keep_percents: Sequence[int] = (50, 75, 90, 95, 99),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The steadiness limits that would keep given shares of the fleet's mid-day samples."""
+    """The steadiness limits that would keep given shares of the fleet's mid-day samples.
+
+    One row per family, channel and share. Each ``cutoff`` is a variability that occurred, within 0.2% in rank.
+    """
     return sketches.variability_cutoffs(read_samples(spark, data_dir), keep_percents, settings)
 
 
 def dropped_day_report(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Why each listed or sampled day does or does not reach the feature table."""
+    """Why each listed or sampled day does or does not reach the feature table.
+
+    One row per site and day. Its ``outcome`` is ``complete``, or else the first thing that it lacks:
+    ``no_samples``, ``missing_fit``, ``missing_ratio`` or ``missing_sky``.
+    """
     calendar = read_table(spark, data_dir, "calendar_days")
     return quality.explain_days(read_samples(spark, data_dir), calendar, settings)
 
 
 def sample_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls, non-finite readings, missing-value marks and repeats of each series."""
+    """The nulls, non-finite readings, missing-value marks and repeats of each series.
+
+    One row per family, site and channel, before any screening. The range is that of the real measurements, and
+    ``n_repeats`` counts the samples beyond the first of their instant.
+    """
     return quality.profile_readings(read_samples(spark, data_dir))
 
 
 def approx_distinct_instants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different ratio samples there are per site, per day and overall."""
+    """About how many different ratio samples there are per site, per day and overall.
+
+    A null site or day stands for all of them. ``n_rows`` is exact and includes re-sent samples. ``n_instants``
+    leaves them out, and is within 5%.
+    """
     return sketches.distinct_instants(read_series(spark, data_dir, RATIO))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each instrument's samples arrive, to decide how long a day must stay open."""
+    """How late each instrument's samples arrive, to decide how long a day must stay open.
+
+    One row per family, site and delay in days. ``share_arrived`` is the share of samples with that delay or
+    less.
+    """
     return quality.arrival_delays(read_samples(spark, data_dir))
 
 
 def sampling_gaps(
     spark: SparkSession, data_dir: str, *, max_step_seconds: int = 900, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The mid-day logging outages that cost days their coverage."""
+    """The mid-day logging outages that cost days their coverage.
+
+    One row per stretch of more than ``max_step_seconds`` without a sky sample, on days that have some. A late
+    start and an early end count too.
+    """
     return timeline.find_gaps(read_series(spark, data_dir, SKY), max_step_seconds, settings)
 
 
@@ -75,7 +106,11 @@ def clear_sky_spells(
     max_step_seconds: int = 900,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The long, unbroken mid-day stretches of clear sky."""
+    """The long, unbroken mid-day stretches of clear sky.
+
+    One row per spell of at least ``min_seconds``. A single cloudy sample ends a spell, and so does a pause of
+    more than ``max_step_seconds``.
+    """
     return timeline.find_clear_spells(read_series(spark, data_dir, SKY), min_seconds, max_step_seconds, settings)
 
 
@@ -87,29 +122,48 @@ def stuck_sensor_runs(
     min_span: float = 0.02,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The stretches in which a diffuse reading froze, which look perfectly steady to the screen."""
+    """The stretches in which a diffuse reading froze, which look perfectly steady to the screen.
+
+    One row per mid-day run of equal readings over at least ``min_instants`` instants and ``min_span`` of a day.
+    """
     return timeline.find_frozen_runs(read_series(spark, data_dir, DIFFUSE), min_instants, min_span, settings)
 
 
 def clock_fault_report(spark: SparkSession, data_dir: str, *, min_samples: int = 5) -> DataFrame:
-    """The uploads in which a logger's clock restarted, or stood still and so bent that day's cosine."""
+    """The uploads in which a logger's clock restarted, or stood still and so bent that day's cosine.
+
+    One row per site, channel, upload, day and ``fault``. A clock has ``restarted`` if it dates samples before
+    day 1, and ``stalled`` if it gives ``min_samples`` changing readings the same time.
+    """
     return timeline.find_clock_faults(read_series(spark, data_dir, DIFFUSE), min_samples)
 
 
 def moving_diffuse_variability(
     spark: SparkSession, data_dir: str, *, radius_seconds: int = 900, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Short-term variability recomputed from the diffuse readings, as a check on the delivered values."""
+    """Short-term variability recomputed from the diffuse readings, as a check on the delivered values.
+
+    One row per site, channel, day and sampled mid-day second: the mean of the readings within
+    ``radius_seconds``, and their deviation as a share of that mean.
+    """
     return timeline.moving_variability(read_series(spark, data_dir, DIFFUSE), radius_seconds, settings)
 
 
 def fit_status_rollup(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """How often and how closely the daily cosines fit, per site, per channel and for the fleet."""
+    """How often and how closely the daily cosines fit, per site, per channel and for the fleet.
+
+    A null site or channel stands for all of them. Each row counts its curves by status, and gives the median of
+    their RMSE as a share of the amplitude.
+    """
     return residuals.roll_up_fits(daily_cosine_fit(spark, data_dir, settings=settings))
 
 
 def diurnal_residual_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The cosines' residuals by time of day, which reveal recurring shade or a tilted instrument."""
+    """The cosines' residuals by time of day, which reveal recurring shade or a tilted instrument.
+
+    One row per site, channel and half-hour, over all days: the mean and the root mean square of the residuals,
+    in percent of their day's amplitude.
+    """
     diffuse = read_series(spark, data_dir, DIFFUSE)
     return residuals.residuals_by_half_hour(residuals.sample_residuals(diffuse, settings))
 
@@ -117,5 +171,9 @@ def diurnal_residual_profile(spark: SparkSession, data_dir: str, *, settings: Se
 def sky_regime_clusters(
     spark: SparkSession, data_dir: str, *, count: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every day's kind of sky, to see which kinds the screening keeps."""
+    """Every day's kind of sky, to see which kinds the screening keeps.
+
+    One row per site and day, with its share of clear mid-day samples and the mean and spread of its
+    variability. ``regime`` is the k-means cluster of these three, numbered from the calmest sky.
+    """
     return regimes.cluster_regimes(regimes.sky_profiles(read_series(spark, data_dir, SKY), settings), count)

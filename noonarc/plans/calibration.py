@@ -9,51 +9,83 @@ from noonarc.sources.tables import read_table
 
 
 def channel_gain_daily(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each channel's daily amplitude relative to its five siblings."""
+    """Each channel's daily amplitude relative to its five siblings.
+
+    Six rows for each day on which every channel has a cosine. ``gain`` is the amplitude over the others'
+    geometric mean, and ``relative_gain`` is that over the channel's median gain: near 1 on a healthy day.
+    """
     return gains.daily_gains(daily_cosine_fit(spark, data_dir, settings=settings))
 
 
 def channel_gain_drift(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each channel's slow loss or gain of sensitivity, in percent per year."""
+    """Each channel's slow loss or gain of sensitivity, in percent per year.
+
+    One row per site and channel with gains on five days. The trend is the median slope between any two of them,
+    which short faults do not move.
+    """
     return gains.gain_drift(daily_cosine_fit(spark, data_dir, settings=settings))
 
 
 def gain_change_points(
     spark: SparkSession, data_dir: str, *, penalty: float = 0.01, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each channel's periods of constant gain, whose ends date faults and repairs."""
+    """Each channel's periods of constant gain, whose ends date faults and repairs.
+
+    One row per period, with its gain and the ``step_factor`` from the period before. A higher ``penalty`` gives
+    fewer periods.
+    """
     return gains.gain_segments(daily_cosine_fit(spark, data_dir, settings=settings), penalty)
 
 
 def gain_fault_periods(
     spark: SparkSession, data_dir: str, *, min_days: int = 2, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The periods in which any channel read clearly off, and how much of each was reported."""
+    """The periods in which any channel read clearly off, and how much of each was reported.
+
+    One row per run of ``min_days`` or more days beyond the gain tolerance, with its median ``own_gain``. A
+    period with ``n_reported`` 0 is a fault that nobody has filed.
+    """
     daily_gains = channel_gain_daily(spark, data_dir, settings=settings)
     reports = read_table(spark, data_dir, "fault_reports")
     return faults.find_gain_faults(daily_gains, reports, settings.gain_tolerance, min_days)
 
 
 def fill_missing_amplitudes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """An estimate, from its siblings, for each amplitude that alone is missing on a day."""
+    """An estimate, from its siblings, for each amplitude that alone is missing on a day.
+
+    One row per such day. The estimate is learnt from the site's ``n_train`` days with all six channels, and is
+    null with under three of them.
+    """
     return gains.estimate_missing_amplitudes(daily_cosine_fit(spark, data_dir, settings=settings))
 
 
 def fault_day_classifier(
     spark: SparkSession, data_dir: str, *, last_training_day: int = 70, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How likely each channel is to be faulty on each day, as learnt from technicians' reports."""
+    """How likely each channel is to be faulty on each day, as learnt from technicians' reports.
+
+    The rows of ``channel_gain_daily``, with whether a report calls them ``faulty``. Days after
+    ``last_training_day`` are ``held_out``, so the ``fault_probability`` can be judged on them.
+    """
     reports = read_table(spark, data_dir, "fault_reports")
     return faults.classify_days(channel_gain_daily(spark, data_dir, settings=settings), reports, last_training_day)
 
 
 def neighbour_amplitude_check(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each amplitude against the rest of its area, which tells unusual weather from a faulty instrument."""
+    """Each amplitude against the rest of its area, which tells unusual weather from a faulty instrument.
+
+    One row per cosine for which other sites of the area have one too. Each amplitude is taken relative to its
+    own channel's median, and ``disagreement`` is that over the median of those peers.
+    """
     return areas.compare_with_neighbours(_area_amplitudes(spark, data_dir, settings))
 
 
 def area_intercalibration(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The factors by which the instruments of an area would have to be divided to agree."""
+    """The factors by which the instruments of an area would have to be divided to agree.
+
+    One row per site and channel. Sites can be compared only if shared days link them, directly or through
+    others. The factors of ``n_linked`` such sites multiply to 1.
+    """
     return areas.calibration_factors(_area_amplitudes(spark, data_dir, settings))
 
 

@@ -19,86 +19,142 @@ from noonarc.sources.tables import read_samples, read_series
 
 
 def screen_sunny_diffuse(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The diffuse samples taken around mid-day under a steady sky."""
+    """The diffuse samples taken around mid-day under a steady sky.
+
+    Each sample is judged alone, by its time and its variability. Its reading may be anything but null.
+    """
     return screen(read_series(spark, data_dir, DIFFUSE), DIFFUSE, settings)
 
 
 def screen_stable_ratio(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The direct-to-diffuse samples taken around mid-day under a steady sky."""
+    """The direct-to-diffuse samples taken around mid-day under a steady sky.
+
+    The rule is that of ``screen_sunny_diffuse``.
+    """
     return screen(read_series(spark, data_dir, RATIO), RATIO, settings)
 
 
 def screen_clear_sky(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clear mid-day samples of sky variability."""
+    """The clear mid-day samples of sky variability.
+
+    A sample exactly at the limit counts as cloudy.
+    """
     return screen(read_series(spark, data_dir, SKY), SKY, settings)
 
 
 def daily_diffuse_series(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each channel's screened samples of a day as one ordered curve, for plotting or export."""
+    """Each channel's screened samples of a day as one ordered curve, for plotting or export.
+
+    One row per site, channel and day, with the paired arrays ``fracs`` and ``readings``. ``day_rank`` numbers a
+    channel's days from 1.
+    """
     return curves.ranked_curves(screen_sunny_diffuse(spark, data_dir, settings=settings))
 
 
 def daily_cosine_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The least-squares cosine of each channel's daily diffuse irradiance, or why there is none."""
+    """The least-squares cosine of each channel's daily diffuse irradiance, or why there is none.
+
+    One row per site, day and channel with screened samples. ``amplitude``, ``omega``, ``phase`` and
+    ``fit_error`` are null unless the ``status`` is ``ok``. The others are ``too_few``, ``non_finite``,
+    ``singular`` and ``not_converged``.
+    """
     return curves.fit_daily_curves(read_series(spark, data_dir, DIFFUSE), settings)
 
 
 def robust_cosine_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The daily cosines refitted so that spikes and frozen stretches barely move them."""
+    """The daily cosines refitted so that spikes and frozen stretches barely move them.
+
+    One row per curve that has a plain cosine. A residual beyond 1% of the curve's typical reading counts by its
+    size and not by its square; ``loss`` is the least such sum.
+    """
     return fit_robust_curves(read_series(spark, data_dir, DIFFUSE), settings)
 
 
 def shared_shape_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each day's channels fitted with one frequency and phase, since they all see the same sun."""
+    """Each day's channels fitted with one frequency and phase, since they all see the same sun.
+
+    Six rows for each day on which every channel has a cosine of its own. Only the amplitudes differ, and each
+    channel's ``fit_error`` shows what sharing costs it.
+    """
     return curves.fit_shared_shapes(read_series(spark, data_dir, DIFFUSE), settings)
 
 
 def sample_fit_residuals(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each day's cosine evaluated at its screened samples, to show where it misses."""
+    """Each day's cosine evaluated at its screened samples, to show where it misses.
+
+    One row per sample of a fitted curve. The ``residual`` is the ``fitted`` value less the reading.
+    """
     residuals = sample_residuals(read_series(spark, data_dir, DIFFUSE), settings)
     return residuals.select(*CURVE_KEY, "frac", "diffuse", "fitted", "residual")
 
 
 def ratio_daily_summary(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mean and spread of the steady direct-to-diffuse ratio, per well-sampled day and channel."""
+    """Mean and spread of the steady direct-to-diffuse ratio, per well-sampled day and channel.
+
+    The spread is the population deviation. One NaN or infinite ratio makes both statistics null.
+    """
     return summarise_steady_days(read_series(spark, data_dir, RATIO), RATIO, settings)
 
 
 def cleaned_ratio_summary(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The daily ratio statistics once re-sent samples replace earlier ones and missing values are removed."""
+    """The daily ratio statistics once re-sent samples replace earlier ones and missing values are removed.
+
+    Like ``ratio_daily_summary``, but each instant counts once, in its latest version, and only if that version
+    is a real and steady measurement.
+    """
     return summarise_current_ratios(read_series(spark, data_dir, RATIO), settings)
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Approximate daily quartiles of the ratio, which spikes and missing-value marks cannot distort."""
+    """Approximate daily quartiles of the ratio, which spikes and missing-value marks cannot distort.
+
+    One row per well-sampled day and channel. Each quartile is a ratio that occurred, within 1% in rank.
+    """
     return ratio_quartiles(read_series(spark, data_dir, RATIO), settings)
 
 
 def sky_daily_summary(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mean and spread of sky variability, per day with enough clear mid-day samples."""
+    """Mean and spread of sky variability, per day with enough clear mid-day samples.
+
+    Only the clear samples enter the statistics. The spread is the population deviation.
+    """
     return summarise_steady_days(read_series(spark, data_dir, SKY), SKY, settings)
 
 
 def direct_beam_daily(
     spark: SparkSession, data_dir: str, *, max_age_seconds: int = 60, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Daily direct and total irradiance, from each diffuse sample and the latest ratio before it."""
+    """Daily direct and total irradiance, from each diffuse sample and the latest ratio before it.
+
+    One row per site, day and channel. Direct irradiance is diffuse times ratio, and total is direct plus
+    diffuse. The means are over the ``n_matched`` samples that have a recent enough ratio.
+    """
     samples = read_samples(spark, data_dir)
     return direct_irradiance(samples.diffuse, samples.ratio, max_age_seconds, settings)
 
 
 def daily_feature_table(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The 38 named features of every day that has them all."""
+    """The 38 named features of every day that has them all.
+
+    One row per site and complete day: four values of each channel's cosine, two of each channel's ratio, and
+    two of the sky.
+    """
     return features.wide_features(feature_vectors(spark, data_dir, settings))
 
 
 def daily_features_long(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every available daily feature as a row of its own, incomplete days included."""
+    """Every available daily feature as a row of its own, incomplete days included.
+
+    ``feature_no`` is the feature's place, from 1, among those of ``daily_feature_table``.
+    """
     return features.long_features(features.daily_blocks(read_samples(spark, data_dir), settings))
 
 
 def labelled_day_vectors(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The complete days as numbered training and test rows, each with its label and its predictors."""
+    """The complete days as numbered training and test rows, each with its label and its predictors.
+
+    ``predictors`` holds all features but the label, in their usual order, for use with other learners.
+    """
     split_name = F.when(features.is_training_day(settings), "train").otherwise("test")
     return features.label_days(feature_vectors(spark, data_dir, settings), settings.label_channel).select(
         *DAY_KEY, day_rank(SITE_KEY).alias("day_rank"), split_name.alias("split_name"), "label", "predictors"

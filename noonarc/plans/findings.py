@@ -17,24 +17,39 @@ from noonarc.workspace import materialize, new_folder
 def top_anomalous_days(
     spark: SparkSession, data_dir: str, *, count: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each instrument's most anomalous days."""
+    """Each instrument's most anomalous days.
+
+    Up to ``count`` rows of ``anomaly_scores`` per site, numbered by ``place``.
+    """
     return alarms.highest_scores(_scores(spark, data_dir, settings), count)
 
 
 def flag_anomalous_days(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """An alarm for each day that departs far beyond its instrument's usual scatter."""
+    """An alarm for each day that departs far beyond its instrument's usual scatter.
+
+    One row per scored day. ``departure`` is negative when the channel reads low. ``robust_z`` measures it
+    against the site's median and median absolute deviation, which a few faults cannot distort.
+    """
     return _flags(spark, data_dir, settings).select(*DAY_KEY, "departure", "robust_z", "flagged")
 
 
 def anomaly_episodes(
     spark: SparkSession, data_dir: str, *, max_gap_days: int = 7, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Flagged days merged into fault episodes, across the cloudy days that have no score."""
+    """Flagged days merged into fault episodes, across the cloudy days that have no score.
+
+    One row per episode, with its ends, its number of days, their mean departure and the worst of them. A
+    healthy day ends an episode, and so does a gap of more than ``max_gap_days``.
+    """
     return alarms.merge_episodes(_flags(spark, data_dir, settings), max_gap_days)
 
 
 def alarm_causes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Which channel is to blame for each alarm, since a fault in a predictor raises one too."""
+    """Which channel is to blame for each alarm, since a fault in a predictor raises one too.
+
+    One row per flagged day, with the channel whose ``own_gain`` is furthest from 1. The ``cause`` is
+    ``scored_channel``, ``other_channel``, or ``unexplained`` if every channel is within the gain tolerance.
+    """
     samples = read_samples(spark, data_dir)
     fits = materialize(fit_daily_curves(samples.diffuse, settings))
     scores = baselines.score_sites(daily_features(samples, settings, fits), settings)
@@ -45,20 +60,31 @@ def alarm_causes(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
 def windowed_residual_sums(
     spark: SparkSession, data_dir: str, *, radius_days: int = 7, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The scores summed around each test day, which tells lasting faults from single odd days."""
+    """The scores summed around each test day, which tells lasting faults from single odd days.
+
+    One row per scored day, over the site's scored days within ``radius_days`` of it.
+    """
     return alarms.sum_nearby_scores(_scores(spark, data_dir, settings), radius_days)
 
 
 def score_contributions(
     spark: SparkSession, data_dir: str, *, count: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The features that drive each day's prediction, which exposes scores caused by a bad predictor."""
+    """The features that drive each day's prediction, which exposes scores caused by a bad predictor.
+
+    ``count`` rows per scored day. A ``contribution`` is the feature's slope times its distance from its
+    training mean.
+    """
     assessed = baselines.assess_sites(feature_vectors(spark, data_dir, settings), settings)
     return baselines.leading_contributions(baselines.scored_days(assessed), count, settings)
 
 
 def score_detection_quality(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """How well the scores and alarms find the faults that technicians reported."""
+    """How well the scores and alarms find the faults that technicians reported.
+
+    One row per scored site: its days that were reported faulty, that were flagged, and that were both. ``auc``
+    is the chance that a faulty day outscores a healthy one, and null unless there are both kinds.
+    """
     reports = read_table(spark, data_dir, "fault_reports")
     return alarms.detection_quality(_flags(spark, data_dir, settings), reports, settings.label_channel)
 
@@ -66,7 +92,11 @@ def score_detection_quality(spark: SparkSession, data_dir: str, *, settings: Set
 def correct_flagged_samples(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the scored channel's diffuse samples, with flagged days scaled to their predicted amplitude."""
+    """Publish the scored channel's diffuse samples, with flagged days scaled to their predicted amplitude.
+
+    One row per sample, screened or not, with its ``factor`` and its ``corrected`` reading. The factor is 1
+    unless the day is flagged and needs between a half and double. The source table is not changed.
+    """
     diffuse, flags = read_series(spark, data_dir, DIFFUSE), _flags(spark, data_dir, settings)
     corrected = alarms.rescale_flagged_days(diffuse, flags, settings.label_channel)
     return publish(corrected, output_dir or new_folder(spark, "corrected"))

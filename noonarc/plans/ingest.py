@@ -7,50 +7,78 @@ from noonarc.sources.archive import archive_manifest, read_archive, write_archiv
 from noonarc.sources.results import publish
 from noonarc.sources.tables import read_samples, read_table
 from noonarc.streaming.deliveries import DiffuseStore
-from noonarc.workspace import new_folder
+from noonarc.workspace import new_folder, resumable_folder
 
 
 def load_diffuse_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loadable lines of delivered irradiance files, as diffuse samples."""
+    """The loadable lines of delivered irradiance files, as diffuse samples.
+
+    One row per line, with the channel from the file's name. A line loads if it starts with four numbers, of
+    which the first is a whole day. Nothing is screened, and repeats stay.
+    """
     return lines.load_lines(read_table(spark, data_dir, "raw_lines"), lines.DIFFUSE_FILES)
 
 
 def load_ratio_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loadable lines of delivered direct-to-diffuse files, as ratio samples."""
+    """The loadable lines of delivered direct-to-diffuse files, as ratio samples.
+
+    Like ``load_diffuse_files``, but in these files the reading comes before its variability.
+    """
     return lines.load_lines(read_table(spark, data_dir, "raw_lines"), lines.RATIO_FILES)
 
 
 def load_sky_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loadable lines of delivered variability files, as sky samples."""
+    """The loadable lines of delivered variability files, as sky samples.
+
+    Like ``load_diffuse_files``, with three numbers to a line and no channel.
+    """
     return lines.load_lines(read_table(spark, data_dir, "raw_lines"), lines.SKY_FILES)
 
 
 def load_calendar_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instrument's days of service, from its delivered day lists."""
+    """Each instrument's days of service, from its delivered day lists.
+
+    One row per site and day, with the number of lines that name it.
+    """
     return lines.load_calendar(read_table(spark, data_dir, "raw_lines"))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store every delivered line that cannot be loaded, with the reason, and return that table."""
+    """Store every delivered line that cannot be loaded, with the reason, and return that table.
+
+    One row per line, unchanged. The reason is ``unknown_file``, ``too_few_fields``, ``bad_number`` (with its
+    ``field_no``) or ``bad_day``. Blank lines are not counted as bad.
+    """
     rejected = lines.rejected_lines(read_table(spark, data_dir, "raw_lines"))
     return publish(rejected, output_dir or new_folder(spark, "quarantine"))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered file would pass a strict reading, and its first bad line if not."""
+    """Whether each delivered file would pass a strict reading, and its first bad line if not.
+
+    One row per upload, with its lines counted as all, blank and bad. It is ``accepted`` if none is bad.
+    """
     return lines.check_uploads(read_table(spark, data_dir, "raw_lines"))
 
 
 def build_sample_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Archive all samples by family and day, and return the manifest of what was stored."""
+    """Archive all samples by family and day, and return the manifest of what was stored.
+
+    One row per family and day, the samples without a day included: its rows and sites, and the count and range
+    of its finite readings. Single days of the archive can be read or rewritten on their own.
+    """
     folder = output_dir or new_folder(spark, "archive")
     write_archive(read_samples(spark, data_dir), folder)
     return archive_manifest(read_archive(spark, folder))
 
 
 def upsert_diffuse_deliveries(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered irradiance lines into the stored samples, and return each instant's current reading."""
-    store = DiffuseStore(spark, output_dir or new_folder(spark, "diffuse"))
+    """Merge delivered irradiance lines into the stored samples, and return each instant's current reading.
+
+    One row per site, channel and instant, holding the version that arrived last. Its ``origin`` says whether it
+    was ``stored`` already, or was ``updated`` or ``inserted`` by a delivery. Merging again changes nothing.
+    """
+    store = DiffuseStore(spark, resumable_folder(spark, output_dir, "diffuse"))
     store.merge(read_table(spark, data_dir, "diffuse_samples"))
     store.merge(lines.load_lines(read_table(spark, data_dir, "raw_lines"), lines.DIFFUSE_FILES, lines.PROVENANCE))
     return store.read()

@@ -12,34 +12,53 @@ from noonarc.settings import DEFAULTS, Settings
 
 
 def all_channel_scores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """The scores of all six channels, each against a baseline of its own."""
+    """The scores of all six channels, each against a baseline of its own.
+
+    The rows of ``anomaly_scores`` once per ``channel``, whose amplitude is predicted from all other features.
+    """
     return model_selection.score_every_channel(feature_vectors(spark, data_dir, settings), settings)
 
 
 def rolling_baseline_scores(
     spark: SparkSession, data_dir: str, *, history_days: int = 31, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each day scored against the days just before it, so that seasonal change is not taken for a fault."""
+    """Each day scored against the days just before it, so that seasonal change is not taken for a fault.
+
+    One row per complete day that has at least two complete days, ``n_train``, in the ``history_days`` before
+    it. The training range of the settings plays no part.
+    """
     return baselines.rolling_scores(feature_vectors(spark, data_dir, settings), history_days, settings)
 
 
 def ridge_baseline_scores(
     spark: SparkSession, data_dir: str, *, penalty: float = 0.1, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Scores against a penalised baseline, which stays stable with fewer training days than predictors."""
+    """Scores against a penalised baseline, which stays stable with fewer training days than predictors.
+
+    The days of ``anomaly_scores``. Training minimises the mean squared error plus ``penalty`` times the summed
+    squares of the standardised slopes.
+    """
     days = feature_vectors(spark, data_dir, settings)
     return baselines.score_sites(days, settings, partial(least_squares, penalty=penalty))
 
 
 def fleet_baseline_scores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Scores against one baseline for the whole fleet, which has more training days than unknowns."""
+    """Scores against one baseline for the whole fleet, which has more training days than unknowns.
+
+    One row per test day of each site that has a training day. All sites share the slopes, and each keeps its
+    own training means.
+    """
     return fleet.fleet_scores(feature_vectors(spark, data_dir, settings), settings)
 
 
 def feature_subspace_scores(
     spark: SparkSession, data_dir: str, *, components: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How badly the fleet's main patterns reconstruct each day, which catches a fault in any feature."""
+    """How badly the fleet's main patterns reconstruct each day, which catches a fault in any feature.
+
+    One row per test day of each site with two training days. The patterns are the leading principal components
+    of the fleet's training days, and ``worst_feature`` is the one that they miss most.
+    """
     return fleet.subspace_scores(feature_vectors(spark, data_dir, settings), components, settings)
 
 
@@ -51,7 +70,11 @@ def training_range_sweep(
     length_days: int = 31,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The errors that each of several training ranges leaves on the other days, to choose a healthy one."""
+    """The errors that each of several training ranges leaves on the other days, to choose a healthy one.
+
+    One row per site and range that has two training days and a test day: the RMSE and the median absolute error
+    over the test days.
+    """
     days = feature_vectors(spark, data_dir, settings)
     ranges = [(first, first + length_days - 1) for first in first_days]
     return model_selection.held_out_errors_by_range(days, ranges, settings).drop("last_day_no")
@@ -64,22 +87,37 @@ def ridge_penalty_search(
     penalties: Sequence[float] = (0.001, 0.01, 0.1, 1.0, 10.0),
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Each instrument's best ridge penalty, by leaving out one training day at a time."""
+    """Each instrument's best ridge penalty, by leaving out one training day at a time.
+
+    One row per penalty and site with three training days. ``best`` marks the lowest ``validation_rmse``.
+    """
     return model_selection.validate_penalties(training_vectors(spark, data_dir, settings), penalties, settings)
 
 
 def sparse_baseline_slopes(
     spark: SparkSession, data_dir: str, *, l1: float = 0.05, l2: float = 0.025, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The few features that each instrument's baseline really needs, selected by an elastic net."""
+    """The few features that each instrument's baseline really needs, selected by an elastic net.
+
+    One row per predictor and site with three training days. The ``slope`` is in standard deviations, and 0 for
+    a feature that is not needed.
+    """
     return model_selection.sparse_slopes(training_vectors(spark, data_dir, settings), l1, l2, settings)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each instrument's correlations between features, to see which carry the label and which are redundant."""
+    """Each instrument's correlations between features, to see which carry the label and which are redundant.
+
+    One row per pair of features and site with three complete days. The correlation is null if either feature
+    never varies.
+    """
     return feature_stats.correlate_features(feature_vectors(spark, data_dir, settings))
 
 
 def feature_shift(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """How far each feature has moved since training, as a sign that a baseline is stale."""
+    """How far each feature has moved since training, as a sign that a baseline is stale.
+
+    One row per feature and site that has training and test days. ``shift`` is the move of the mean in training
+    deviations, and ``n_outside`` counts the test days beyond all that training saw.
+    """
     return feature_stats.measure_shift(feature_vectors(spark, data_dir, settings), settings)

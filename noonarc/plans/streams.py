@@ -1,7 +1,8 @@
 """The streaming jobs, run over the files that have arrived in the data folder and then stopped.
 
-Given the same ``output_dir`` again, each resumes with the files that are new since. To keep one
-running, build it from ``noonarc.streaming`` and call ``start``.
+Given the same ``output_dir`` again, each resumes with the files that are new since. To keep one running,
+build it from ``noonarc.streaming`` and call ``start``. A result never depends on the order of the files,
+on how they were batched, or on restarts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +14,49 @@ from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.keyed_table import KeyedTable
 from noonarc.sources.tables import stream_samples, stream_table
 from noonarc.streaming import cloud, daily, ingest, scores
-from noonarc.workspace import new_folder
+from noonarc.workspace import resumable_folder
 
 
 def stream_line_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Parse delivered lines into typed tables and a quarantine, and count what is stored."""
-    folder = output_dir or new_folder(spark, "ingest")
+    """Parse delivered lines into four typed tables and a quarantine, each line exactly once.
+
+    One row per site and family of files, counted from what is stored: the lines loaded, the lines
+    quarantined, and the different days among the loaded ones.
+    """
+    folder = resumable_folder(spark, output_dir, "ingest")
     return ingest.ingest_lines(stream_table(spark, data_dir, "raw_lines"), folder).catch_up()
 
 
 def stream_distinct_samples(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store each sky sample once, so that re-sent ones do not inflate a day's coverage."""
-    folder = output_dir or new_folder(spark, "distinct-sky")
+    """Store each sky sample once, so that re-sent ones do not inflate a day's coverage.
+
+    One row per different site, time and variability. An instant that was sent with several values keeps
+    them all. Samples without a valid time are left out.
+    """
+    folder = resumable_folder(spark, output_dir, "distinct-sky")
     return ingest.deduplicate_sky(stream_table(spark, data_dir, SKY.table), folder).catch_up()
 
 
 def stream_ratio_daily(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep each day's ratio statistics current, and show which days have reached coverage."""
-    folder = output_dir or new_folder(spark, "ratio-days")
+    """Keep each day's ratio statistics current, and show which days have reached coverage.
+
+    Like ``ratio_daily_summary``, but a day appears with its first steady sample. ``covered`` turns true
+    once it has enough of them.
+    """
+    folder = resumable_folder(spark, output_dir, "ratio-days", settings)
     return daily.track_ratio_days(stream_table(spark, data_dir, RATIO.table), folder, settings).catch_up()
 
 
 def stream_cosine_fit(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Refit each day's cosine as its samples arrive, late and repeated ones included."""
-    folder = output_dir or new_folder(spark, "curves")
+    """Refit each day's cosine as its samples arrive, late and repeated ones included.
+
+    The rows are those of ``daily_cosine_fit`` over the samples so far, so a status can change either way.
+    """
+    folder = resumable_folder(spark, output_dir, "curves", settings)
     return daily.track_curves(stream_table(spark, data_dir, DIFFUSE.table), folder, settings).catch_up()
 
 
@@ -52,8 +68,12 @@ def stream_sky_day_closing(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Close each day's sky summary after a period of grace, and set later samples aside."""
-    folder = output_dir or new_folder(spark, "sky-days")
+    """Close each day's sky summary after a period of grace, so that published figures stop changing.
+
+    One row per site and day, with its clear samples counted as on time or late. The mean and spread rest
+    on the former, and are null without enough of them. Late samples go to the table ``late/table``.
+    """
+    folder = resumable_folder(spark, output_dir, "sky-days", grace_days, settings)
     return daily.close_sky_days(stream_table(spark, data_dir, SKY.table), folder, grace_days, settings).catch_up()
 
 
@@ -66,25 +86,39 @@ def stream_sky_windows(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Follow each instrument's cloudiness in sliding windows of measurement time."""
-    sky, folder = stream_table(spark, data_dir, SKY.table), output_dir or new_folder(spark, "sky-windows")
+    """Follow each instrument's cloudiness in sliding windows of measurement time.
+
+    One row per site, day and window that has samples, named by its first second: their number, the share
+    that is clear and their mean variability. No window reaches across midnight.
+    """
+    folder = resumable_folder(spark, output_dir, "sky-windows", length_seconds, slide_seconds, settings)
+    sky = stream_table(spark, data_dir, SKY.table)
     return cloud.track_sky_windows(sky, folder, length_seconds, slide_seconds, settings).catch_up()
 
 
 def stream_diffuse_sky_match(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the diffuse samples that pass as steady while the sky reports cloud."""
+    """Count the diffuse samples that pass as steady while the sky reports cloud.
+
+    One row per site, day and channel. Each steady sample counts as cloudy if any sky sample of its
+    quarter-hour is, as clear if all are clear, and as unmatched if there is none.
+    """
+    folder = resumable_folder(spark, output_dir, "sky-match", settings)
     diffuse, sky = (stream_table(spark, data_dir, family.table) for family in (DIFFUSE, SKY))
-    folder = output_dir or new_folder(spark, "sky-match")
     return cloud.match_diffuse_to_sky(diffuse, sky, folder, settings).catch_up()
 
 
 def stream_anomaly_scores(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score days as soon as they are complete, against baselines that the first run trains and stores."""
-    folder = output_dir or new_folder(spark, "live-scores")
+    """Score days as soon as they are complete, against baselines that the first run trains and stores.
+
+    The rows are those of ``anomaly_scores``. Further samples revise a score, or withdraw it if they spoil
+    its day, but they never change a baseline.
+    """
+    folder = resumable_folder(spark, output_dir, "live-scores", settings)
     models = KeyedTable(spark, f"{folder}/models", MODEL_SCHEMA, SITE_KEY)
-    models.upsert(0, site_models(assess_sites(training_vectors(spark, data_dir, settings), settings)))
+    if models.last_batch() < 0:
+        models.upsert(0, site_models(assess_sites(training_vectors(spark, data_dir, settings), settings)))
     return scores.score_arriving_days(stream_samples(spark, data_dir), models.read(), folder, settings).catch_up()

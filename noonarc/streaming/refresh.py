@@ -1,6 +1,7 @@
 """Stored features, models and scores that batches of new samples bring up to date."""
 
 import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from noonarc.workspace import staged
 
 logger = logging.getLogger(__name__)
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 class ScoreStore:
     """Features, models and scores that, after each batch, equal a full run over all samples so far.
 
     A batch rewrites only the days that it touches, and retrains only the sites whose training days it
-    touches. The three tables are written in order and each skips a batch that it has finished, so a
-    stopped run resumes where it was and a repeated batch changes nothing. A store must always be opened
-    with the same settings.
+    touches. Each table records the batches that it has finished, so a repeated batch changes nothing and
+    a stopped run resumes where it was. A store must always be opened with the same settings.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -44,32 +46,40 @@ class ScoreStore:
         """The current scores, each with the time at which its day ``last_received`` a sample."""
         return self._scores.read()
 
-    def last_batch(self) -> int:
-        """The number of the latest finished batch, or -1."""
-        return self._scores.last_batch()
-
     def add_batch(self, batch_id: int, samples: Samples) -> None:
         """Add samples to their days. They replace nothing, and may complete a day or spoil it."""
-        if batch_id > self.last_batch():
+        self._rescore()
+        if batch_id > self._days.last_batch():
             with staged(summarise_samples(samples, self._settings)) as arrivals:
                 self._apply(batch_id, arrivals)
 
-    def add_months(self, samples: Samples) -> None:
-        """Add samples in one batch per calendar month of arrival, oldest first, skipping finished months.
+    def catch_up(self, samples: Samples) -> None:
+        """Add the samples that were received after the last batch, one calendar month at a time.
 
-        Pass only months that have ended. They are all summarised together, however many there are.
+        The months are summarised together, however many there are. A batch's number is the time of its
+        latest arrival, so a store is fed either this way or by ``add_batch``.
         """
-        month = month_number("received_at")
-        pending = samples if self.last_batch() < 0 else samples.where(month > self.last_batch())
-        summaries = summarise_samples(pending, self._settings, also_by={"month": month})
+        self._rescore()
+        if (last_batch := self._days.last_batch()) >= 0:
+            received_until = F.lit(str(datetime.min + last_batch * _MICROSECOND)).cast("timestamp_ntz")
+            samples = samples.where(F.col("received_at") > received_until)
+        summaries = summarise_samples(samples, self._settings, also_by={"month": month_number("received_at")})
         with staged(summaries.sortWithinPartitions("month")) as arrivals:
-            for (batch_id,) in sorted(arrivals.select("month").distinct().collect()):
-                self._apply(batch_id, arrivals.where(F.col("month") == batch_id).drop("month"))
+            for month, latest in sorted(arrivals.groupBy("month").agg(F.max("last_received")).collect()):
+                batch_id = (latest - datetime.min) // _MICROSECOND
+                self._apply(batch_id, arrivals.where(F.col("month") == month).drop("month"))
+                logger.info("Scores are current up to %s", latest)
 
     def _apply(self, batch_id: int, arrivals: DataFrame) -> None:
         earlier = self._days.read_matching(arrivals.select(DAY_KEY))
         self._days.upsert(batch_id, revise_days(earlier, arrivals, self._settings))
+        self._rescore()
 
+    def _rescore(self) -> None:
+        """Bring models and scores in line with the days of the latest batch, unless they are already."""
+        batch_id = self._days.last_batch()
+        if batch_id == self._scores.last_batch():
+            return
         changed = self._days.read_last_batch().drop("summaries")
         retrained = changed.where(is_training_day(self._settings)).select(SITE_KEY)
         if not retrained.isEmpty():
@@ -79,4 +89,3 @@ class ScoreStore:
 
         scores = score_with_models(changed, self._models.read_matching(changed.select(SITE_KEY)), self._settings)
         self._scores.upsert(batch_id, scores, delete_where=F.col("prediction").isNull())
-        logger.info("Finished batch %d", batch_id)

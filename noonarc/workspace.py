@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from noonarc.sources.filesystem import hadoop_path
+from noonarc.sources.filesystem import create_marker, hadoop_path, list_names
 from noonarc.sources.results import publish
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,6 +51,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def resumable_folder(spark: SparkSession, folder: str | None, purpose: str, *parameters: object) -> str:
+    """The folder of a job that builds on its earlier runs; a new one if none is given.
+
+    State that was summed under other parameters would give wrong results without any sign of it. So the
+    first run leaves a digest of its purpose and parameters, and a later run with others is refused.
+    """
+    folder = folder or new_folder(spark, purpose)
+    digest = hashlib.sha256(repr((purpose, *parameters)).encode()).hexdigest()
+    recorded = list_names(spark, f"{folder}/_parameters")
+    if not recorded:
+        create_marker(spark, f"{folder}/_parameters/{digest}")
+    elif recorded != [digest]:
+        raise ValueError(f"{folder} was started by another job or with other parameters; use a new folder")
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder in the shared folder, and remove it when the block ends."""

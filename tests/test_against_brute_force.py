@@ -154,9 +154,10 @@ def test_subspace_scores(spark, data_dir, days):
 def test_raw_cosines_are_local_minima_of_their_error(spark, data_dir, fits, curves):
     raw = replay.legacy_cosine_fit(spark, data_dir).where("solver_status = 1").toPandas()
     assert len(raw) >= 0.99 * len(fits)
+    nudges = np.vstack([np.zeros(3), np.eye(3), -np.eye(3)]) * [1, 0.01, 0.01]
     for fit in raw.itertuples():
         fracs, readings = curves[fit.site_id, fit.day_no, fit.channel]
-        around = [fit.amplitude, fit.omega, fit.phase] + np.vstack([np.zeros(3), np.eye(3), -np.eye(3)]) * [1, 0.01, 0.01]
+        around = [fit.amplitude, fit.omega, fit.phase] + nudges
         errors = [np.linalg.norm(a * np.cos(omega * (fracs - phase)) - readings) / fit.n for a, omega, phase in around]
         assert fit.fit_error == pytest.approx(errors[0]) == min(errors)
 

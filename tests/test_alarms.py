@@ -81,7 +81,7 @@ def test_only_measurements_are_rescaled_and_only_by_a_plausible_factor(spark):
     assert_same_rows(corrected, [(1, 2.0, value) for value in (20.0, *readings[1:])] + [(2, 1.0, 10.0)])
 
 
-def test_held_out_labels_never_reach_the_classifier(spark):
+def test_the_classifier_ignores_held_out_labels_and_survives_useless_ones(spark):
     def probabilities(reports: list[tuple]):
         return faults.classify_days(gains, reports_of(spark, reports), 20).drop("faulty")
 
@@ -89,3 +89,6 @@ def test_held_out_labels_never_reach_the_classifier(spark):
     gains = frame(spark, "site_id BIGINT, day_no BIGINT, channel INT, relative_gain DOUBLE", rows)
     assert_same_rows(probabilities([(1, 5, 9)]), probabilities([(1, 5, 9), (None, 21, None)]))
     assert probabilities([(None, 21, None)]).select("fault_probability").distinct().collect() == [(0.0,)]
+
+    after_false_alarms = probabilities([(4, 12, 18)]).orderBy(F.desc("fault_probability")).take(5)
+    assert {(row.channel, row.day_no) for row in after_false_alarms} == {(1, day) for day in range(5, 10)}

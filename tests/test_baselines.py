@@ -100,7 +100,7 @@ def test_a_saved_pipeline_scores_as_before(spark, tmp_path):
     assert_same_rows(ml_pipeline.score_instrument(days, reloaded), ml_pipeline.score_instrument(days, model))
 
 
-@pytest.mark.parametrize(("sites", "days", "message"), [([1, 2], [30, 31], "several sites"), ([1], [29], "No complete")])
+@pytest.mark.parametrize(("sites", "days", "message"), [([1, 2], [30, 31], "several"), ([1], [29], "No complete")])
 def test_a_pipeline_needs_the_training_days_of_exactly_one_site(spark, sites, days, message):
     rows = [day for site_id in sites for day in feature_days(site_id, days)]
     with pytest.raises(ValueError, match=message):

@@ -47,7 +47,8 @@ def test_stored_models_score_as_the_whole_job_does(spark, odd_dir, tmp_path):
     scoring.baseline_coefficients(spark, odd_dir, output_dir=f"{tmp_path}/trained")
     scores = scoring.anomaly_scores(spark, odd_dir, output_dir=f"{tmp_path}/whole")
     for folder in ("trained", "whole"):
-        assert_same_rows(scoring.stored_baseline_scores(spark, odd_dir, models_dir=f"{tmp_path}/{folder}/models"), scores)
+        reloaded = scoring.stored_baseline_scores(spark, odd_dir, models_dir=f"{tmp_path}/{folder}/models")
+        assert_same_rows(reloaded, scores)
     metrics = scoring.training_metrics(spark, odd_dir, ranges=[(30, 60)]).drop("first_day_no", "last_day_no")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/metrics"), metrics)
 

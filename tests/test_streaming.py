@@ -135,10 +135,27 @@ def test_after_each_batch_the_store_equals_a_full_run(spark, tmp_path, monkeypat
     assert_same_rows(store.scores().select("site_id", "day_no"), [(1, 61), (1, 62), (2, 20)])
 
 
-def test_the_monthly_refresh_resumes_after_its_last_month(spark, tmp_path):
-    options = {"output_dir": f"{tmp_path}/store", "settings": SLOW_SETTINGS}
-    scoring.incremental_score_refresh(spark, deliver(tmp_path / "data", slow_days(1, [20, 30, 31])), **options)
-    next_year = {"sky_samples": [(1, 20, 0.1, None, arrival(370))]}
-    scores = scoring.incremental_score_refresh(spark, deliver(tmp_path / "data", next_year), **options)
-    assert_same_rows(scores.drop("last_month"), scoring.anomaly_scores(spark, f"{tmp_path}/data", settings=SLOW_SETTINGS))
-    assert scores.first().last_month == "2026-01"
+def test_the_monthly_refresh_resumes_within_a_month_and_after_a_crash(spark, tmp_path, monkeypatch):
+    def refresh(tables: dict):
+        data_dir = deliver(tmp_path / "data", tables)
+        return scoring.incremental_score_refresh(spark, data_dir, output_dir=f"{tmp_path}/out", settings=SLOW_SETTINGS)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        crash_before_finishing(patch, "scores")
+        refresh(slow_days(1, [60, 61]))
+    late_training = {name: [(*row[:-1], arrival(62)) for row in rows] for name, rows in slow_days(1, [30, 31]).items()}
+    next_year = {"sky_samples": [(1, 61, 0.1, None, arrival(370))]}
+    scores = refresh(joined(late_training, slow_days(1, [63]), next_year))
+    full_run = scoring.anomaly_scores(spark, f"{tmp_path}/data", settings=SLOW_SETTINGS)
+    assert_same_rows(scores.drop("last_month"), full_run)
+    assert_same_rows(scores.select("day_no", "last_month"), [(61, "2026-01"), (63, "2025-03")])
+    assert_same_rows(refresh({}), scores)
+
+
+def test_a_folder_cannot_be_resumed_with_other_settings_or_by_another_job(spark, tmp_path):
+    data_dir, output_dir = deliver(tmp_path / "data", {}), f"{tmp_path}/out"
+    streams.stream_ratio_daily(spark, data_dir, output_dir=output_dir)
+    with pytest.raises(ValueError, match="other parameters"):
+        streams.stream_ratio_daily(spark, data_dir, output_dir=output_dir, settings=SLOW_SETTINGS)
+    with pytest.raises(ValueError, match="another job"):
+        streams.stream_cosine_fit(spark, data_dir, output_dir=output_dir)

@@ -39,7 +39,9 @@ def test_a_spike_does_not_blur_the_windows_after_it(spark):
     assert_same_rows(later.select("moving_mean", "moving_variability").distinct(), [(100.0, 0.0)])
 
 
-@pytest.mark.parametrize(("levels", "regimes"), [([0.2] * 3, [1] * 3), ([3, 0.2, 3], [2, 1, 2]), ([3, 2, 0.2], [3, 2, 1])])
+@pytest.mark.parametrize(
+    ("levels", "regimes"), [([0.2] * 3, [1] * 3), ([3, 0.2, 3], [2, 1, 2]), ([3, 2, 0.2], [3, 2, 1])]
+)
 def test_there_are_as_many_regimes_as_different_days_allow(spark, levels, regimes):
     sky = frame(spark, SKY.table, [(1, day, 0.5, level, arrival(1)) for day, level in enumerate(levels)])
     assert_same_rows(cluster_regimes(sky_profiles(sky), 3).select("day_no", "regime"), list(enumerate(regimes)))
@@ -59,7 +61,8 @@ def fast_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "name", ["sampling_gaps", "clear_sky_spells", "stuck_sensor_runs", "moving_diffuse_variability", "direct_beam_daily"]
+    "name",
+    ["sampling_gaps", "clear_sky_spells", "stuck_sensor_runs", "moving_diffuse_variability", "direct_beam_daily"],
 )
 def test_a_fast_logger(spark, fast_dir, name):
     assert_same_rows(JOBS[name](spark, fast_dir), run_sql(name, fast_dir))
