@@ -17,6 +17,7 @@ from noonarc.operators.screening import is_steady, screen
 from noonarc.settings import DEFAULTS, Settings
 
 MIN_WINDOW_SAMPLES = 3
+VARIANCE_RESOLUTION = 1e-13  # Below this share of the squared mean, a variance from sums is rounding noise.
 
 
 def find_gaps(sky: DataFrame, max_step_seconds: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -169,7 +170,8 @@ def moving_variability(diffuse: DataFrame, radius_seconds: int, settings: Settin
     )
     count = F.col("window_n")
     mean = F.col("window_total") / count
-    deviation = F.sqrt(F.greatest(F.col("window_squares") / count - mean * mean, F.lit(0.0)))
+    variance = F.col("window_squares") / count - mean * mean
+    deviation = F.when(variance > VARIANCE_RESOLUTION * mean * mean, F.sqrt(variance)).otherwise(0.0)
     return (
         split_lanes(windows, [*DAY_KEY, "second_no"], ["n", "window_n", "window_total", "window_squares"])
         .where(F.col("n") > 0)

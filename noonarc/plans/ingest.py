@@ -67,7 +67,7 @@ def build_sample_archive(spark: SparkSession, data_dir: str, *, output_dir: str
     One row per family and day, the samples without a day included: its rows and sites, and the count and range
     of its finite readings. Single days of the archive can be read or rewritten on their own.
     """
-    folder = output_dir or new_folder(spark, "archive")
+    folder = resumable_folder(spark, output_dir, "archive")
     write_archive(read_samples(spark, data_dir), folder)
     return archive_manifest(read_archive(spark, folder))
 

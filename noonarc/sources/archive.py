@@ -1,4 +1,8 @@
-"""One Parquet archive of all samples, in folders ``family=<name>/day_no=<day>``."""
+"""One Parquet archive of all samples, in folders ``family=<name>/revision=<number>/day_no=<day>``.
+
+Every write is a new revision, and a day is read from the latest finished revision that holds it. Rewriting
+a day thus never disturbs a running reader, and a write that fails leaves the archive as it was.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,32 +11,27 @@ from pyspark.sql.types import StructType
 from noonarc.functions.values import is_finite
 from noonarc.layout import FAMILIES, Family, Samples
 from noonarc.operators.screening import across_families
-from noonarc.sources.filesystem import require_absent
+from noonarc.sources.filesystem import create_marker, list_names
+from noonarc.sources.results import no_rows
 from noonarc.sources.tables import SCHEMAS
 from noonarc.workspace import concurrently
 
+FINISHED_MARKER = "_FINISHED"
 
-def write_archive(samples: Samples, folder: str, replace_days: bool = False) -> None:
-    """Store samples unchanged. Those without a day form one partition per family.
 
-    A crowded day is split over several files, and a quiet one gets a single file.
+def write_archive(samples: Samples, folder: str) -> None:
+    """Store samples unchanged, in place of exactly those days of each family that they hold.
 
-    Args:
-        replace_days: Write into an existing archive, in place of exactly those days of each family that
-            ``samples`` holds. Without it, the folder must not exist.
+    Samples without a day count as one more day. A crowded day is split over several files, and a quiet
+    one gets a single file.
     """
     spark = samples.sky.sparkSession
-    if not replace_days:
-        require_absent(spark, folder)
 
     def write(family: Family, series: DataFrame) -> None:
-        (
-            series.hint("rebalance", "day_no")
-            .write.mode("overwrite" if replace_days else "errorifexists")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_no")
-            .parquet(_family_folder(folder, family))
-        )
+        family_folder = _family_folder(folder, family)
+        revision = f"{family_folder}/revision={max(_revisions(spark, family_folder), default=0) + 1}"
+        series.hint("rebalance", "day_no").write.partitionBy("day_no").parquet(revision)
+        create_marker(spark, f"{revision}/{FINISHED_MARKER}")
 
     concurrently(spark, write, FAMILIES, samples)
 
@@ -41,10 +40,13 @@ def read_archive(spark: SparkSession, folder: str) -> Samples:
     """The archived series. A filter on ``day_no`` reads only the folders of those days."""
 
     def read(family: Family) -> DataFrame:
-        schema = StructType.fromDDL(SCHEMAS[family.table])
-        return spark.read.schema(schema).parquet(_family_folder(folder, family)).select(schema.names)
+        family_folder, schema = _family_folder(folder, family), StructType.fromDDL(SCHEMAS[family.table])
+        days = _current_days(spark, family_folder)
+        if not days:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", family_folder).parquet(*days).select(schema.names)
 
-    return Samples(*map(read, FAMILIES))
+    return Samples(*concurrently(spark, read, FAMILIES))
 
 
 def archive_manifest(archived: Samples) -> DataFrame:
@@ -65,3 +67,19 @@ def archive_manifest(archived: Samples) -> DataFrame:
 
 def _family_folder(folder: str, family: Family) -> str:
     return f"{folder}/family={family.name}"
+
+
+def _revisions(spark: SparkSession, family_folder: str) -> list[int]:
+    names = list_names(spark, family_folder)
+    return sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
+
+
+def _current_days(spark: SparkSession, family_folder: str) -> list[str]:
+    """The folder of each day's latest finished revision."""
+    revisions, latest = _revisions(spark, family_folder), {}
+    if not revisions:
+        raise FileNotFoundError(f"Nothing has been archived in {family_folder}")
+    for revision in (f"{family_folder}/revision={number}" for number in revisions):
+        if FINISHED_MARKER in (names := list_names(spark, revision)):
+            latest |= {name: f"{revision}/{name}" for name in names if name.startswith("day_no=")}
+    return list(latest.values())

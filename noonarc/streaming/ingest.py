@@ -52,7 +52,8 @@ def deduplicate_sky(sky: DataFrame, folder: str) -> StreamJob:
         return read_stored(sky.sparkSession, f"{folder}/table", samples.schema)
 
     def write(_: int, batch: DataFrame) -> None:
-        unseen = batch.subtract(on_days_of(stored(), batch))
+        # Samples compress so well that Spark would take millions of them for few enough to broadcast.
+        unseen = batch.subtract(on_days_of(stored(), batch).hint("merge"))
         unseen.hint("rebalance", "day_no").write.mode("append").partitionBy("day_no").parquet(f"{folder}/table")
 
     return StreamJob([for_each_batch(samples, f"{folder}/checkpoint", write)], stored)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from noonarc import workspace
 from noonarc.layout import DIFFUSE
 from noonarc.plans import scoring
-from noonarc.sources import keyed_table
+from noonarc.sources import archive, keyed_table
 from noonarc.sources.archive import read_archive, write_archive
 from noonarc.sources.keyed_table import KeyedTable
 from noonarc.sources.tables import SCHEMAS, read_samples
@@ -25,20 +25,24 @@ def test_the_archive_holds_every_sample_unchanged(spark, odd_dir, tmp_path):
     write_archive(samples, f"{tmp_path}/archive")
     for archived, original in zip(read_archive(spark, f"{tmp_path}/archive"), samples, strict=True):
         assert_same_rows(archived, original, tolerance=0)
-    with pytest.raises(FileExistsError):
-        write_archive(samples, f"{tmp_path}/archive")
+    with pytest.raises(FileNotFoundError):
+        read_archive(spark, f"{tmp_path}/elsewhere")
 
 
-def test_rewriting_a_day_touches_no_other(spark, tmp_path):
+def test_rewriting_a_day_touches_no_other_and_a_failed_write_none(spark, tmp_path, monkeypatch):
     def files_of_other_days() -> dict[Path, float]:
-        return {path: path.stat().st_mtime for path in tmp_path.glob("archive/*/day_no=[13]/*")}
+        return {path: path.stat().st_mtime for path in tmp_path.rglob("day_no=[13]/*")}
 
-    write_archive(as_samples(spark, slow_days(1, [1, 2, 3])), f"{tmp_path}/archive")
+    write_archive(as_samples(spark, slow_days(1, [1, 2, 3])), str(tmp_path))
     before, corrected = files_of_other_days(), slow_days(2, [2])
     for _ in range(2):
-        write_archive(as_samples(spark, corrected), f"{tmp_path}/archive", replace_days=True)
+        write_archive(as_samples(spark, corrected), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(archive, "create_marker", Mock(side_effect=OSError))
+        write_archive(as_samples(spark, slow_days(3, [2, 4])), str(tmp_path))
+
     expected = as_samples(spark, joined(slow_days(1, [1, 3]), corrected))
-    for archived, series in zip(read_archive(spark, f"{tmp_path}/archive"), expected, strict=True):
+    for archived, series in zip(read_archive(spark, str(tmp_path)), expected, strict=True):
         assert_same_rows(archived, series, tolerance=0)
     assert files_of_other_days() == before != {}
 
