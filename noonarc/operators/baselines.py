@@ -8,6 +8,7 @@ most, however many samples those days had. Scoring is a dot product in the JVM.
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from noonarc.functions import arrays
 from noonarc.functions.udfs import group_udf
@@ -20,11 +21,10 @@ MIN_TRAINING_DAYS = 2
 EXACT_FIT_RMSE = 1e-4  # A training error below this is an exact fit, and is reported as 0.
 
 EXAMPLE = ["day_no", "label", "predictors"]
-MODEL_VALUES = ["n_train", "label_mean", "means", "slopes", "rmse", "r2"]
 SCORE_VALUES = ["label", "prediction", "squared_residual"]
 
 _FITTED = "label_mean DOUBLE, means ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>, rmse DOUBLE, r2 DOUBLE"
-MODEL_SCHEMA = f"site_id BIGINT, n_train BIGINT, {_FITTED}"
+MODEL_SCHEMA = f"site_id BIGINT, channel INT, first_day_no BIGINT, last_day_no BIGINT, n_train BIGINT, {_FITTED}"
 SCORE_SCHEMA = "site_id BIGINT, day_no BIGINT, label DOUBLE, prediction DOUBLE, squared_residual DOUBLE"
 
 
@@ -34,8 +34,10 @@ def score_sites(days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSol
 
 
 def assess_sites(days: DataFrame, settings: Settings = DEFAULTS, solver: SlopeSolver = least_squares) -> DataFrame:
-    """``assess`` each site under the settings' training range and label."""
-    return assess(label_days(days, settings.label_channel), SITE_KEY, is_training_day(settings), solver)
+    """``assess`` each site. Its model records the ``channel`` and the training range of the settings."""
+    first, last = (F.lit(day_no).cast("long") for day_no in settings.train_days)
+    assessed = assess(label_days(days, settings.label_channel), SITE_KEY, is_training_day(settings), solver)
+    return assessed.withColumns({"channel": F.lit(settings.label_channel), "first_day_no": first, "last_day_no": last})
 
 
 def assess(labelled: DataFrame, keys: list[str], is_training: Column, solver: SlopeSolver = least_squares) -> DataFrame:
@@ -55,7 +57,7 @@ def assess(labelled: DataFrame, keys: list[str], is_training: Column, solver: Sl
 
 def site_models(assessed: DataFrame) -> DataFrame:
     """The models of ``assess_sites``, for the sites that have one, as rows of ``MODEL_SCHEMA``."""
-    return assessed.where(has_model()).select(*SITE_KEY, *MODEL_VALUES)
+    return assessed.where(has_model()).to(StructType.fromDDL(MODEL_SCHEMA))
 
 
 def site_scores(assessed: DataFrame) -> DataFrame:
@@ -68,14 +70,15 @@ def scored_days(assessed: DataFrame) -> DataFrame:
     return _with_scores(assessed.where(has_model()).select("*", F.inline("test_days")).drop("test_days"))
 
 
-def score_with_models(days: DataFrame, models: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add ``SCORE_VALUES`` to the test days, from models that were trained earlier.
+def score_with_models(days: DataFrame, models: DataFrame) -> DataFrame:
+    """Replace each day's ``features`` by its ``SCORE_VALUES`` under ``site_models`` that were trained earlier.
 
-    The score is null for an incomplete day and for a site without a model.
+    They are null for an incomplete day, for one in its model's training range, and for a site without a model.
     """
-    test_days = label_days(days.where(~is_training_day(settings)), settings.label_channel)
-    scored = _with_scores(test_days.join(models.hint("shuffle_hash"), SITE_KEY, "left"))
-    return scored.drop("predictors", *MODEL_VALUES)
+    is_test_day = ~F.col("day_no").between(F.col("first_day_no"), F.col("last_day_no"))
+    paired = days.join(models.hint("shuffle_hash"), SITE_KEY, "left")
+    labelled = label_days(paired.withColumn("features", F.when(is_test_day, F.col("features"))), F.col("channel"))
+    return _with_scores(labelled).select(*days.drop("features").columns, *SCORE_VALUES)
 
 
 def rolling_scores(days: DataFrame, history_days: int, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ bounded length does so inside one task. A longer one stays spread over the clust
 steps is one aggregation.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -23,6 +24,8 @@ from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.workspace import cached, materialize
 
+logger = logging.getLogger(__name__)
+
 # A residual is an outlier beyond this share of the curve's median absolute reading, or this floor.
 DELTA_SHARE = 0.01
 MIN_DELTA = 0.01
@@ -106,6 +109,8 @@ def _fit_spread(samples: DataFrame, plain: DataFrame, settings: Settings, max_ga
                 break
             advanced = searches.where("done").unionByName(_advance(long_samples, active, settings))
             searches = materialize(advanced.hint("rebalance", *CURVE_KEY))
+        else:
+            logger.warning("Some long curves were still improving after %d steps", huber.MAX_STEPS)
     return searches.select(*CURVE_KEY, "n", "middle", "best", F.col("best_sums")[0].alias("loss"))
 
 

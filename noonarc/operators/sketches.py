@@ -49,13 +49,14 @@ def variability_cutoffs(samples: Samples, keep_percents: Sequence[int], settings
 def distinct_instants(samples: DataFrame) -> DataFrame:
     """Rows and estimated different instants per site, per day and overall. A null key stands for all.
 
-    An instant belongs to one site and one day, so the estimates for those simply add up.
+    Sites and days are sketched in a pass each, over the key columns alone. One pass would need a sketch per
+    site and day, which is no smaller than that day's samples. The days' estimates add up to the overall one.
     """
+    timed = samples.where(taken_within(WHOLE_DAY))
     sketch = F.hll_sketch_agg(F.xxhash64("channel", "frac", *DAY_KEY), DISTINCT_BITS)
-    return (
-        samples.where(taken_within(WHOLE_DAY))
-        .groupBy(DAY_KEY)
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_estimate(sketch).alias("n_instants"))
-        .groupingSets([["site_id"], ["day_no"], []], *DAY_KEY)
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_instants").alias("n_instants"))
+    by_site, by_day = (
+        timed.groupBy(key).agg(F.count("*").alias("n_rows"), F.hll_sketch_estimate(sketch).alias("n_instants"))
+        for key in DAY_KEY
     )
+    with_overall = by_day.rollup("day_no").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_instants").alias("n_instants"))
+    return by_site.unionByName(with_overall, allowMissingColumns=True).select(*DAY_KEY, "n_rows", "n_instants")

@@ -87,5 +87,5 @@ class ScoreStore:
             self._models.upsert(batch_id, assess_sites(histories, self._settings), delete_where=~has_model())
             changed = changed.join(retrained, SITE_KEY, "left_anti").unionByName(histories)
 
-        scores = score_with_models(changed, self._models.read_matching(changed.select(SITE_KEY)), self._settings)
+        scores = score_with_models(changed, self._models.read_matching(changed.select(SITE_KEY)))
         self._scores.upsert(batch_id, scores, delete_where=F.col("prediction").isNull())

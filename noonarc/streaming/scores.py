@@ -22,7 +22,7 @@ def score_arriving_days(samples: Samples, models: DataFrame, folder: str, settin
     def write(batch_id: int, changed: DataFrame) -> None:
         store_changes(blocks, batch_id, changed)
         touched_days = assemble_days(blocks.read_matching(blocks.read_last_batch().select(DAY_KEY)))
-        rescored = score_with_models(touched_days, models, settings)
+        rescored = score_with_models(touched_days, models)
         scores.upsert(batch_id, rescored, delete_where=F.col("prediction").isNull())
 
     running = daily_blocks(samples.where(~is_training_day(settings)), settings)

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from noonarc import workspace
+from noonarc import Settings, workspace
 from noonarc.layout import DIFFUSE
 from noonarc.plans import scoring
 from noonarc.sources import archive, keyed_table
@@ -48,13 +48,14 @@ def test_rewriting_a_day_touches_no_other_and_a_failed_write_none(spark, tmp_pat
 
 
 def test_stored_models_score_as_the_whole_job_does(spark, odd_dir, tmp_path):
-    scoring.baseline_coefficients(spark, odd_dir, output_dir=f"{tmp_path}/trained")
-    scores = scoring.anomaly_scores(spark, odd_dir, output_dir=f"{tmp_path}/whole")
+    settings = Settings(train_days=(1, 45), label_channel=4)
+    scoring.baseline_coefficients(spark, odd_dir, output_dir=f"{tmp_path}/trained", settings=settings)
+    scores = scoring.anomaly_scores(spark, odd_dir, output_dir=f"{tmp_path}/whole", settings=settings)
     for folder in ("trained", "whole"):
         reloaded = scoring.stored_baseline_scores(spark, odd_dir, models_dir=f"{tmp_path}/{folder}/models")
         assert_same_rows(reloaded, scores)
-    metrics = scoring.training_metrics(spark, odd_dir, ranges=[(30, 60)]).drop("first_day_no", "last_day_no")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/metrics"), metrics)
+    metrics = scoring.training_metrics(spark, odd_dir, ranges=[settings.train_days], settings=settings)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/metrics"), metrics.drop("first_day_no", "last_day_no"))
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
