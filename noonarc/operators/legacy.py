@@ -25,18 +25,15 @@ from noonarc.operators.features import daily_features
 from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
 
-INITIAL_GUESS = (900.0, 6.0, 0.1)  # The amplitude, omega and phase from which every descent starts.
-REGRESSION_ITERATIONS = 10
 OMEGA_HEADROOM = 2  # The descent may leave the usual frequencies, so the sums cover this multiple of them.
 
 
-def fit_legacy_curves(
-    diffuse: DataFrame, settings: Settings = DEFAULTS, start: tuple[float, float, float] = INITIAL_GUESS
-) -> DataFrame:
+def fit_legacy_curves(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each fittable curve's raw cosine, and its ``solver_status``.
 
     The status is 1 if the error had settled, 2 if only the parameters had, and 3 if neither did.
     """
+    start = settings.initial_guess
     max_omega = OMEGA_HEADROOM * max(settings.omega_range[1], abs(start[1]))
     basis = TimeBasis.covering(settings.fit_window, max_omega)
 
@@ -55,13 +52,8 @@ def fit_legacy_curves(
     )
 
 
-def assess_as_legacy(
-    samples: Samples,
-    settings: Settings = DEFAULTS,
-    start: tuple[float, float, float] = INITIAL_GUESS,
-    iterations: int = REGRESSION_ITERATIONS,
-) -> DataFrame:
-    """``assess_sites`` with raw cosines as features, and a regression that stops after so many iterations."""
-    accepted = fit_legacy_curves(samples.diffuse, settings, start).where(F.col("solver_status") == ERROR_SETTLED)
-    solver = partial(truncated_least_squares, iterations=iterations)
+def assess_as_legacy(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame:
+    """``assess_sites`` with raw cosines as features, and with a regression that is stopped early."""
+    accepted = fit_legacy_curves(samples.diffuse, settings).where(F.col("solver_status") == ERROR_SETTLED)
+    solver = partial(truncated_least_squares, iterations=settings.max_iter)
     return assess_sites(daily_features(samples, settings, accepted), settings, solver)

@@ -12,21 +12,18 @@ from pyspark.sql import functions as F
 from noonarc.layout import DAY_KEY, FEATURE_NAMES, SITE_KEY, label_index, predictor_names
 from noonarc.operators.baselines import SCORE_VALUES, with_prediction
 from noonarc.operators.features import is_training_day, wide_features
-from noonarc.operators.legacy import REGRESSION_ITERATIONS
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.workspace import materialize
 
 
-def baseline_pipeline(
-    settings: Settings = DEFAULTS, max_iter: int = REGRESSION_ITERATIONS, reg_param: float = 0.0
-) -> Pipeline:
+def baseline_pipeline(settings: Settings = DEFAULTS, reg_param: float = 0.0) -> Pipeline:
     """The pipeline for ``pipeline_input``.
 
     With fewer days than features and no ``reg_param``, the regression has no unique solution, and the
     model is wherever ``max_iter`` iterations leave it.
     """
     assembler = VectorAssembler(inputCols=list(predictor_names(settings.label_channel)), outputCol="features")
-    return Pipeline(stages=[assembler, LinearRegression(maxIter=max_iter, regParam=reg_param)])
+    return Pipeline(stages=[assembler, LinearRegression(maxIter=settings.max_iter, regParam=reg_param)])
 
 
 def pipeline_input(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,52 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DIFFUSE
 from noonarc.operators.baselines import model_metrics, site_scores
-from noonarc.operators.legacy import INITIAL_GUESS, REGRESSION_ITERATIONS, assess_as_legacy, fit_legacy_curves
+from noonarc.operators.legacy import assess_as_legacy, fit_legacy_curves
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.tables import read_samples, read_series
 
 
-def legacy_cosine_fit(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: tuple[float, float, float] = INITIAL_GUESS,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def legacy_cosine_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's raw cosine, where a local descent from one start ends, and why that descent stopped.
 
     One row per curve that can be fitted. The amplitude keeps its sign and the phase is not moved towards noon.
     Only ``solver_status`` 1, a settled error, is accepted for scoring.
     """
-    return fit_legacy_curves(read_series(spark, data_dir, DIFFUSE), settings, start)
+    return fit_legacy_curves(read_series(spark, data_dir, DIFFUSE), settings)
 
 
-def legacy_score_replay(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: tuple[float, float, float] = INITIAL_GUESS,
-    iterations: int = REGRESSION_ITERATIONS,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def legacy_score_replay(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Scores as older archives have them: from raw cosines and a regression that is stopped early.
 
     The columns are those of ``anomaly_scores``. The values differ, because where the regression stops depends
     on its path.
     """
-    return site_scores(assess_as_legacy(read_samples(spark, data_dir), settings, start, iterations))
+    return site_scores(assess_as_legacy(read_samples(spark, data_dir), settings))
 
 
-def legacy_training_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: tuple[float, float, float] = INITIAL_GUESS,
-    iterations: int = REGRESSION_ITERATIONS,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
+def legacy_training_metrics(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The training RMSE and R squared of the early-stopped regression, per instrument.
 
     One row per site with a complete day. The errors show how far short of an exact fit the regression stopped.
     """
-    return model_metrics(assess_as_legacy(read_samples(spark, data_dir), settings, start, iterations))
+    return model_metrics(assess_as_legacy(read_samples(spark, data_dir), settings))

@@ -22,7 +22,7 @@ class KeyedTable:
     """A table with one row per key. It has one writer at a time, whose batch numbers must rise.
 
     Once readers have to open ``max_live_folders``, the table is written anew as a single folder, which
-    starts a new generation of markers. Older folders are left for the storage's retention rules.
+    starts a new generation of markers. The folders before it become ``unused_folders``.
     """
 
     def __init__(
@@ -37,7 +37,7 @@ class KeyedTable:
     def last_batch(self) -> int:
         """The number of the latest finished batch, or -1."""
         _, names = self._live()
-        return int(names[-1].split("-")[0]) if names else -1
+        return _batch_of(names[-1]) if names else -1
 
     def upsert(self, batch_id: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Store a batch's rows in place of their keys' earlier ones, unless that batch has been finished.
@@ -77,6 +77,12 @@ class KeyedTable:
         """The rows that the latest batch stored."""
         return _visible(self._scan(self._live()[1][-1:]))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier batches that no new reader opens. Removing them is up to the table's owner."""
+        last_batch, (_, live) = self.last_batch(), self._live()
+        written = (name for name in list_names(self._spark, self._folder) if name[0].isdigit())
+        return [f"{self._folder}/{name}" for name in written if name not in live and _batch_of(name) < last_batch]
+
     def _live(self) -> tuple[int, list[str]]:
         """The current generation and its folders, oldest first."""
         for generation in sorted(map(int, list_names(self._spark, f"{self._folder}/_markers")), reverse=True):
@@ -103,5 +109,9 @@ class KeyedTable:
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def _batch_of(folder_name: str) -> int:
+    return int(folder_name.split("-")[0])
+
+
 def _visible(versions: DataFrame) -> DataFrame:
     return versions.where("_present").drop("_batch_id", "_present")

@@ -1,7 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from hypothesis import settings
@@ -47,3 +48,19 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the two fleets in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def for_each_name(request) -> Callable[[Callable], dict[str, Future]]:
+    """Does some work for each ``name`` that the module's selected tests take.
+
+    A small job leaves most cores idle, so several run at once. A failure surfaces in the test of its name.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected if "name" in item.fixturenames)
+
+    def run(work: Callable) -> dict[str, Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(work, name) for name in names}
+
+    return run

@@ -7,6 +7,11 @@ from noonarc.plans.catalog import JOBS
 from tests.comparing import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, for_each_name):
+    return for_each_name(lambda name: (JOBS[name](spark, data_dir).toArrow(), run_sql(name, data_dir)))
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql.names()])
-def test_job_equals_its_sql(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(name, data_dir))
+def test_job_equals_its_sql(results, name):
+    assert_same_rows(*results[name].result())

@@ -146,7 +146,7 @@ def test_the_legacy_fit_is_the_same_curve_on_the_branch_of_its_start(spark):
     samples = samples_of(spark, [(FRACS, arc(FRACS, size) + chance.normal(0, 1, 41)) for size in (60, 200, 500)])
     fits, columns = fit_daily_curves(samples), ["day_no", *FIT_VALUES]
     for start, expected in (((900, 6, 0.1), on_negative_branch(fits)), ((900, 6, 0.45), fits)):
-        raw = fit_legacy_curves(samples, start=start).where("solver_status = 1")
+        raw = fit_legacy_curves(samples, Settings(initial_guess=start)).where("solver_status = 1")
         assert_same_rows(raw.select(columns), expected.select(columns), tolerance=1e-6)
 
 

@@ -1,5 +1,6 @@
 """What is written comes back, and writing it again does no harm."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -72,6 +73,11 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         assert_same_rows(table.read_matching(wanted), [row for row in expected.items() if row[0] in (1, 3)])
         assert_same_rows(table.read_last_batch(), [row for row in batch.items() if row[1] is not None])
 
+    assert len(table.unused_folders()) == 6
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
+    assert dict(table.read().collect()) == expected
+
 
 def test_a_batch_that_crashed_while_writing_is_invisible_and_can_be_retried(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day_no"])
