@@ -28,26 +28,30 @@ MAX_STEPS, MAX_STEPS_AT_FIXED_OMEGA = 300, 6
 
 
 class Points(NamedTuple):
-    """The samples of several curves end to end, each curve's length, and its outlier threshold."""
+    """The points of several curves end to end, each curve's length, and its outlier threshold.
+
+    A point stands for as many samples as its count says.
+    """
 
     times: np.ndarray
     readings: np.ndarray
+    counts: np.ndarray
     lengths: np.ndarray
     deltas: np.ndarray
 
     def spread(self, per_curve: np.ndarray) -> np.ndarray:
-        """Repeat each curve's value for its samples."""
+        """Repeat each curve's value for its points."""
         return np.repeat(per_curve, self.lengths)
 
-    def total(self, per_sample: np.ndarray) -> np.ndarray:
-        """Sum over each curve's samples."""
-        return np.add.reduceat(per_sample, self.lengths.cumsum() - self.lengths, axis=-1)
+    def total(self, per_point: np.ndarray) -> np.ndarray:
+        """Sum over each curve's points."""
+        return np.add.reduceat(per_point, self.lengths.cumsum() - self.lengths, axis=-1)
 
     def take(self, curves: np.ndarray) -> "Points":
         """Some of the curves, possibly more than once."""
         lengths = self.lengths[curves]
         rows = np.repeat(self.lengths.cumsum()[curves] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-        return Points(self.times[rows], self.readings[rows], lengths, self.deltas[curves])
+        return Points(self.times[rows], self.readings[rows], self.counts[rows], lengths, self.deltas[curves])
 
 
 class Descent(NamedTuple):
@@ -84,8 +88,10 @@ def loss_sums(points: Points, cosines: np.ndarray) -> np.ndarray:
     """The sums of each curve at its cosine."""
     (residual, effects), delta = _residuals(points, cosines), points.spread(points.deltas)
     pull, weight = residual.clip(-delta, delta), delta / np.maximum(np.abs(residual), delta)
-    products = np.array([effects[i] * effects[j] for i, j in PAIRS])
-    terms = pull * (residual - pull / 2), pull * effects, (weight == 1) * products, weight * (weight < 1) * products
+    counted = points.counts * effects
+    products = np.array([counted[i] * effects[j] for i, j in PAIRS])
+    loss = points.counts * pull * (residual - pull / 2)
+    terms = loss, pull * counted, (weight == 1) * products, weight * (weight < 1) * products
     return np.vstack([points.total(term) for term in terms]).T
 
 
@@ -125,7 +131,7 @@ def _descend(points: Points, starts: np.ndarray, omega_ranges: np.ndarray, max_s
 
 
 def _residuals(points: Points, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each sample's residual, and the effect on it of each parameter."""
+    """Each point's residual, and the effect on it of each parameter."""
     height, slope, omega = map(points.spread, (cosines[:, 0], cosines[:, 1], np.sqrt(cosines[:, 2])))
     cos, sin = np.cos(omega * points.times), np.sin(omega * points.times) / omega
     bend = (slope * (points.times * cos - sin) / omega**2 - height * points.times * sin) / 2

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.functions.arrays import gathered
 from noonarc.functions.cosine import nearest_to_noon
 from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CURVE_KEY, DIFFUSE
@@ -31,6 +32,7 @@ DELTA_SHARE = 0.01
 MIN_DELTA = 0.01
 
 MAX_GATHERED_SAMPLES = 100_000  # About three times what a logger takes around mid-day at one sample a second.
+DRAW_SHARE = 0.1  # A draw from a longer curve has between this share of as many points and twice that.
 
 
 def fit_robust_curves(
@@ -47,11 +49,11 @@ def fit_robust_curves(
 
     is_long = F.col("n") > max_gathered
     if fits.where(is_long).isEmpty():
-        solved = _fit_gathered(samples, plain, settings)
+        solved = _fit_short(samples, plain, settings)
     else:
         short_samples = join_lookup(samples, fits.where(is_long).select(CURVE_KEY), CURVE_KEY, "left_anti")
-        solved = _fit_gathered(short_samples, plain, settings).unionByName(
-            _fit_spread(samples, plain.where(is_long), settings, max_gathered)
+        solved = _fit_short(short_samples, plain, settings).unionByName(
+            _fit_long(samples, plain.where(is_long), settings, max_gathered)
         )
 
     omega = F.sqrt(F.col("best")[2])
@@ -79,51 +81,72 @@ def _delta(median_size: Column) -> Column:
     return F.greatest(DELTA_SHARE * median_size, F.lit(MIN_DELTA))
 
 
-def _fit_gathered(samples: DataFrame, plain: DataFrame, settings: Settings) -> DataFrame:
-    """Fit curves of bounded length, many at a time in each task."""
-    omega_range = settings.omega_range
-
-    @batch_udf("best ARRAY<DOUBLE>, loss DOUBLE")
-    def robust_cosine(*columns: np.ndarray) -> tuple:
-        fracs, readings, lengths, middles, deltas, starts = columns
-        points = huber.Points(fracs - middles.repeat(lengths), readings, lengths, deltas)
-        return huber.fit_robustly(points, starts.reshape(len(lengths), -1), omega_range)
-
+def _fit_short(samples: DataFrame, plain: DataFrame, settings: Settings) -> DataFrame:
+    """Fit curves of bounded length, each within one task."""
     median_size = F.expr("(sizes[(size(sizes) - 1) div 2] + sizes[size(sizes) div 2]) / 2")
     return (
         gather_curves(samples)
         .join(plain.hint("shuffle_hash"), CURVE_KEY)
         .withColumn("sizes", F.sort_array(F.transform("readings", lambda reading: F.abs(reading))))
-        .withColumn("fit", robust_cosine("fracs", "readings", F.size("fracs"), "middle", _delta(median_size), "plain"))
+        .withColumns({"delta": _delta(median_size), "counts": F.array_repeat(F.lit(1.0), F.size("fracs"))})
+        .withColumn("fit", _robust_cosine(settings))
         .select(*CURVE_KEY, "n", "middle", "fit.*")
     )
 
 
-def _fit_spread(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
-    """Fit curves of any length, all together, with one pass over their samples for each step."""
-    with cached(join_lookup(samples, plain.select(*CURVE_KEY, "n"), CURVE_KEY)) as long_samples:
-        searches = materialize(_start_searches(long_samples, plain, settings, max_gathered))
+def _robust_cosine(settings: Settings) -> Column:
+    """The ``best`` cosine and its ``loss``, for a row that holds a curve's points as arrays."""
+    omega_range = settings.omega_range
+
+    @batch_udf("best ARRAY<DOUBLE>, loss DOUBLE")
+    def robust_cosine(*columns: np.ndarray) -> tuple:
+        fracs, readings, counts, lengths, middles, deltas, starts = columns
+        points = huber.Points(fracs - middles.repeat(lengths), readings, counts, lengths, deltas)
+        return huber.fit_robustly(points, starts.reshape(len(lengths), -1), omega_range)
+
+    return robust_cosine("fracs", "readings", "counts", F.size("fracs"), "middle", "delta", "plain")
+
+
+def _fit_long(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
+    """Fit curves of any length, all together, with one pass over their different points for each step."""
+    samples = join_lookup(samples, plain.select(CURVE_KEY), CURVE_KEY, "left_semi")
+    deltas = (
+        narrow_to_middle(samples.withColumn("reading_size", F.abs("diffuse")), CURVE_KEY, "reading_size")
+        .groupBy(CURVE_KEY)
+        .agg(_delta(F.median("reading_size")).alias("delta"))
+    )
+    with cached(samples.groupBy(*CURVE_KEY, "frac", "diffuse").count()) as points:
+        lengths = points.groupBy(CURVE_KEY).agg(F.count("*").alias("n_points"))
+        curves = materialize(plain.join(deltas, CURVE_KEY).join(lengths, CURVE_KEY))
+        searches = materialize(_start_searches(points, curves, settings, max_gathered))
         for _ in range(huber.MAX_STEPS):
             active = searches.where(~F.col("done"))
             if active.isEmpty():
                 break
-            advanced = searches.where("done").unionByName(_advance(long_samples, active, settings))
+            advanced = searches.where("done").unionByName(_advance(points, active, settings))
             searches = materialize(advanced.hint("rebalance", *CURVE_KEY))
         else:
             logger.warning("Some long curves were still improving after %d steps", huber.MAX_STEPS)
     return searches.select(*CURVE_KEY, "n", "middle", "best", F.col("best_sums")[0].alias("loss"))
 
 
-def _start_searches(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
-    """A ``huber.Descent`` per curve that stands at its plain cosine, and tries that of a draw next.
+def _start_searches(points: DataFrame, curves: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
+    """A ``huber.Descent`` per curve that stands at its plain cosine, and tries a proposed one next.
 
-    The robust cosine of the draw is only a proposal. It is judged, like every step, on all the samples.
+    The proposal is the robust cosine of a weighted draw that fits in a task. It only points to the right
+    valley, and is judged, like every step, on all the points.
     """
-    sizes = samples.select(*CURVE_KEY, F.abs("diffuse").alias("reading_size"))
-    deltas = (
-        narrow_to_middle(sizes, CURVE_KEY, "reading_size")
+    share = F.greatest(1 / F.col("n_points"), F.col("count") / F.col("n"))
+    proposals = (
+        join_lookup(points, curves.select(*CURVE_KEY, "n", "n_points"), CURVE_KEY)
+        .withColumn("chance", F.least(F.lit(1.0), DRAW_SHARE * max_gathered * share))
+        .where(F.xxhash64("frac", "diffuse") / 2.0**64 + 0.5 <= F.col("chance"))
+        .withColumn("count", F.col("count") / F.col("chance"))
         .groupBy(CURVE_KEY)
-        .agg(_delta(F.median("reading_size")).alias("delta"))
+        .agg(gathered("frac", "diffuse", "count").alias("drawn"))
+        .selectExpr(*CURVE_KEY, "drawn.frac AS fracs", "drawn.diffuse AS readings", "drawn.count AS counts")
+        .join(curves, CURVE_KEY)
+        .select(*CURVE_KEY, _robust_cosine(settings)["best"].alias("proposal"))
     )
     unexplored = {
         "best": F.col("plain"),
@@ -132,17 +155,15 @@ def _start_searches(samples: DataFrame, plain: DataFrame, settings: Settings, ma
         "trial": F.col("plain"),
         "done": F.lit(False),
     }
-    at_plain = _advance(samples, materialize(plain.join(deltas, CURVE_KEY).withColumns(unexplored)), settings)
-    drawn = samples.where(F.rand(seed=0) * F.col("n") < max_gathered / 2)
-    proposals = _fit_gathered(drawn, plain, settings).select(*CURVE_KEY, F.col("best").alias("proposal"))
     return (
-        at_plain.join(proposals, CURVE_KEY, "left")
+        _advance(points, curves.withColumns(unexplored), settings)
+        .join(proposals, CURVE_KEY, "left")
         .withColumns({"trial": F.coalesce("proposal", "trial"), "done": F.lit(False)})
         .drop("proposal")
     )
 
 
-def _advance(samples: DataFrame, searches: DataFrame, settings: Settings) -> DataFrame:
+def _advance(points: DataFrame, searches: DataFrame, settings: Settings) -> DataFrame:
     """One step of every search."""
     omega_range = np.array(settings.omega_range)
 
@@ -152,7 +173,7 @@ def _advance(samples: DataFrame, searches: DataFrame, settings: Settings) -> Dat
         return huber.advance(huber.Descent(best, best_sums, damping, trial, done), trial_sums, omega_range)
 
     return (
-        _loss_sums(join_lookup(samples, searches.select(*CURVE_KEY, "middle", "delta", "trial"), CURVE_KEY))
+        _loss_sums(join_lookup(points, searches.select(*CURVE_KEY, "middle", "delta", "trial"), CURVE_KEY))
         .join(searches, CURVE_KEY)
         .withColumn("descent", step("damping", "done", "best", "best_sums", "trial", "trial_sums"))
         .select(*CURVE_KEY, "n", "middle", "delta", "descent.*")
@@ -175,5 +196,5 @@ def _loss_sums(tried: DataFrame) -> DataFrame:
         terms += [f"{share} * effect{i} * effect{j}" for i, j in huber.PAIRS]
     for columns in derived:
         tried = tried.withColumns({name: F.expr(formula) for name, formula in columns.items()})
-    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+    sums = F.expr(f"array({', '.join(f'sum(count * {term})' for term in terms)})")
     return tried.groupBy(CURVE_KEY).agg(sums.alias("trial_sums"))

@@ -123,7 +123,8 @@ def test_the_robust_fit_reaches_the_least_loss(spark):
 def test_a_curve_too_long_for_one_task_gets_the_same_robust_fit(spark):
     chance, fracs = np.random.default_rng(1), np.linspace(0.3, 0.7, 3000)
     spiky = arc(fracs) + chance.normal(0, 1, len(fracs)) + 400 * (chance.random(len(fracs)) < 0.03)
-    samples = samples_of(spark, [(fracs, spiky), (fracs, 0 * fracs), *damaged_curves(3)])
+    mostly_copies = tuple(np.append(values, [values[-1]] * 3000) for values in damaged_curves(1)[0])
+    samples = samples_of(spark, [(fracs, spiky), (fracs, 0 * fracs), mostly_copies, *damaged_curves(3)])
     spread = fit_robust_curves(samples, max_gathered=500).toArrow()
     assert_same_rows(spread, fit_robust_curves(samples))
     assert spread.sort_by("day_no")["amplitude"][0].as_py() == pytest.approx(200, rel=1e-3)
