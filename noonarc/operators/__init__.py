@@ -1 +1,15 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored.
+
+The main job, in order:
+    ``lines``, ``screening``, ``curve_sums`` and ``curves``, ``daily``, ``features``, ``baselines``, ``alarms``
+Other fits and models:
+    ``robust``, ``model_selection``, ``fleet``, ``ml_pipeline``, ``legacy``, ``regimes``
+Calibration:
+    ``gains``, ``areas``, ``faults``
+Audits:
+    ``quality``, ``timeline``, ``sketches``, ``residuals``, ``feature_stats``
+Late and re-sent samples:
+    ``running_summaries``, ``versions``
+Building blocks for large and uneven groups:
+    ``joins``, ``medians``, ``lanes``, ``runs``
+"""

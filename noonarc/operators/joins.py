@@ -34,7 +34,7 @@ def join_lookup(
     hot_keys = F.broadcast(sizes.where(F.col("count") > total / max_broadcast_rows).select(keys))
     hot_lookup = F.broadcast(_join(lookup, hot_keys, keys, "left_semi"))
     hot = _join(_join(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
-    rest = _join(_join(rows, hot_keys, keys, "left_anti"), lookup, keys, how)
+    rest = _join(_join(rows, hot_keys, keys, "left_anti"), lookup.hint("shuffle_hash"), keys, how)
     return hot.unionByName(rest)
 
 

@@ -1,8 +1,9 @@
 """Audits of the samples: what screening removes, what it lets through, and what arrives late."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.functions.clock import WHOLE_DAY, arrival_day, taken_within
@@ -10,7 +11,7 @@ from noonarc.functions.values import is_finite, is_measured
 from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, MISSING_MARK, RATIO, SKY, Samples
 from noonarc.operators.features import block_position, daily_blocks
 from noonarc.operators.lanes import LANES, aggregate_in_lanes, split_lanes
-from noonarc.operators.screening import across_families
+from noonarc.operators.screening import across_families, screen
 from noonarc.settings import DEFAULTS, Settings
 
 SOURCE_KEY = ["family", "site_id"]
@@ -124,34 +125,29 @@ def sweep_ratio_limits(
 
     One scan counts every curve's samples under all the limits at once; no sample is copied per choice.
     """
-    choices = [(i, max_var, min_count) for i, max_var in enumerate(max_vars) for min_count in min_counts]
-    curves = (
-        ratio.where(taken_within(settings.fit_window) & F.col("ratio").isNotNull())
-        .where(F.col("ratio_var") <= max(max_vars))
-        .groupBy(CURVE_KEY)
-        .agg(*(F.count_if(F.col("ratio_var") <= limit).alias(f"kept_{i}") for i, limit in enumerate(max_vars)))
+    limits, choice = sorted(set(map(float, max_vars))), ["max_var", "min_samples"]
+    each_min_count = F.explode(F.lit(sorted(set(min_counts))).cast("ARRAY<BIGINT>"))
+    kept = (
+        F.struct(F.lit(limit).alias("max_var"), F.count_if(F.col("ratio_var") <= limit).alias("n")) for limit in limits
     )
-    surviving = ", ".join(f"if(kept_{i} >= {min_count}, kept_{i}, 0)" for i, _, min_count in choices)
     days = (
-        curves.select(*CURVE_KEY, F.posexplode(F.expr(f"array({surviving})")).alias("choice", "n"))
-        .where(F.col("n") > 0)
-        .groupBy(*DAY_KEY, "choice")
+        screen(ratio, RATIO, replace(settings, max_sample_var=limits[-1]))
+        .groupBy(CURVE_KEY)
+        .agg(F.array(*kept).alias("kept"))
+        .select(*CURVE_KEY, F.inline("kept"))
+        .withColumn("min_samples", each_min_count)
+        .where(F.col("n") >= F.col("min_samples"))
+        .groupBy(*DAY_KEY, *choice)
         .agg(
             F.count("*").alias("n_channel_days"),
             F.sum("n").alias("n_samples"),
             (F.count_if(F.col("channel").isin(*CHANNELS)) == len(CHANNELS)).cast("long").alias("n_full_days"),
         )
     )
-    nothing = ratio.sparkSession.range(len(choices), numPartitions=1).select(F.col("id").alias("choice"))
-
-    def chosen(values: list) -> Column:
-        return F.lit(values)[F.col("choice")]
-
+    # Gives a row of zeros to a choice under which nothing survives.
+    all_choices = ratio.sparkSession.tvf.explode(F.lit(limits)).select("col", each_min_count).toDF(*choice)
     return (
-        days.unionByName(nothing, allowMissingColumns=True)
-        .groupBy(
-            chosen([float(max_var) for _, max_var, _ in choices]).alias("max_var"),
-            chosen([min_count for _, _, min_count in choices]).cast("long").alias("min_samples"),
-        )
+        days.unionByName(all_choices, allowMissingColumns=True)
+        .groupBy(choice)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_channel_days", "n_samples", "n_full_days")))
     )

@@ -27,13 +27,14 @@ def write_archive(samples: Samples, folder: str) -> None:
     """
     spark = samples.sky.sparkSession
 
-    def write(family: Family, series: DataFrame) -> None:
+    def write(family: Family, series: DataFrame) -> str:
         family_folder = _family_folder(folder, family)
         revision = f"{family_folder}/revision={max(_revisions(spark, family_folder), default=0) + 1}"
         series.hint("rebalance", "day_no").write.partitionBy("day_no").parquet(revision)
-        create_marker(spark, f"{revision}/{FINISHED_MARKER}")
+        return revision
 
-    concurrently(spark, write, FAMILIES, samples)
+    for written in concurrently(spark, write, FAMILIES, samples):
+        create_marker(spark, f"{written}/{FINISHED_MARKER}")
 
 
 def read_archive(spark: SparkSession, folder: str) -> Samples:

@@ -13,17 +13,14 @@ SCHEMAS = {
         "site_id BIGINT, channel INT, day_no BIGINT, frac DOUBLE, ratio DOUBLE, ratio_var DOUBLE, "
         "received_at TIMESTAMP_NTZ"
     ),
-    "sky_samples": (
-        "site_id BIGINT, day_no BIGINT, frac DOUBLE, variability DOUBLE, received_at TIMESTAMP_NTZ"
-    ),
+    "sky_samples": "site_id BIGINT, day_no BIGINT, frac DOUBLE, variability DOUBLE, received_at TIMESTAMP_NTZ",
     "raw_lines": (
         "line_id BIGINT, upload_id BIGINT, site_id BIGINT, file_name STRING, line_no BIGINT, "
         "line_text STRING, received_at TIMESTAMP_NTZ"
     ),
     "calendar_days": "site_id BIGINT, day_no BIGINT",
     "fault_reports": (
-        "report_id BIGINT, site_id BIGINT, channel INT, first_day_no BIGINT, last_day_no BIGINT, "
-        "remark STRING"
+        "report_id BIGINT, site_id BIGINT, channel INT, first_day_no BIGINT, last_day_no BIGINT, remark STRING"
     ),
     "sites": "site_id BIGINT, site_name STRING, area_id BIGINT",
 }
@@ -59,9 +56,7 @@ def on_days_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table.where(f"day_no IN ({', '.join(str(day) for (day,) in days)})")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One table as a stream of the files added to it. A backlog is worked off in several batches."""
     # A file stream takes a folder or a pattern. The braces make a pattern, which matches a lone file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"

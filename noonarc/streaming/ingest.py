@@ -16,7 +16,8 @@ from noonarc.streaming.job import StreamJob, append_rows, for_each_batch
 def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
     """Store each delivered line once, in the typed table of its family or in the table ``quarantine``.
 
-    The result counts what is stored, per site and family.
+    Each table has a stream of its own, with Spark's exactly-once Parquet sink, and parses only the lines of
+    its own files. The result counts what is stored, per site and family.
     """
     quarantine = append_rows(rejected_lines(lines), f"{folder}/quarantine")
     loads = {kind: append_rows(load_lines(lines, kind, PROVENANCE), f"{folder}/{kind.family}") for kind in FILE_KINDS}
