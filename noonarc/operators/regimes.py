@@ -49,13 +49,16 @@ def cluster_regimes(profiles: DataFrame, count: int, restarts: int = RESTARTS) -
 
 
 def _standardised(profiles: DataFrame) -> Column:
-    scales = profiles.agg(
-        *(F.struct(F.avg(name), F.when(varies(F.min(name), F.max(name)), F.stddev_pop(name))) for name in PROFILE)
-    ).first()
-    scaled = ((F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(PROFILE, scales))
+    """A row's profile as a vector with mean 0 and deviation 1 over the fleet. A constant part becomes 0."""
+    described = profiles.agg(*(F.array(F.avg(name), _deviation(name)).alias(name) for name in PROFILE)).first()
+    scaled = ((F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in described.asDict().items())
     return array_to_vector(F.array(*scaled))
 
 
+def _deviation(name: str) -> Column:
+    return F.when(varies(F.min(name), F.max(name)), F.stddev_pop(name))
+
+
 def _best_clustering(points: DataFrame, count: int, restarts: int) -> KMeansModel:
     def run(seed: int) -> KMeansModel:
         return KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS).fit(points)

@@ -128,7 +128,7 @@ def site_effects(sites: np.ndarray, days: np.ndarray, values: np.ndarray) -> dic
     of_site, of_day = sites[:, None] == names, days[:, None] == np.unique(days)
     effects = np.linalg.lstsq(np.hstack([of_site, of_day]).astype(float), values)[0][: len(names)]
     linked = np.linalg.matrix_power((of_site.T @ of_day) @ (of_day.T @ of_site), len(names))
-    return {name: (group.sum(), effect - effects[group].mean()) for name, group, effect in zip(names, linked, effects)}
+    return {name: (linked[i].sum(), effects[i] - effects[linked[i]].mean()) for i, name in enumerate(names)}
 
 
 def roc_area(scores: np.ndarray, is_positive: np.ndarray) -> float:

@@ -87,9 +87,11 @@ def clear_day(
         if amplitude:
             tables["diffuse_samples"] += curve(SLOW_CLOCK, readings.round(1), site_id, day_no, channel)
         ratios = noise.normal((2 + channel) / haze, 0.1 * haze, len(clock)).round(2).tolist()
-        tables["ratio_samples"] += [(site_id, channel, day_no, t, r, 0.02, received) for t, r in zip(fracs, ratios)]
+        tables["ratio_samples"] += [
+            (site_id, channel, day_no, *sample, 0.02, received) for sample in zip(fracs, ratios, strict=True)
+        ]
     variabilities = noise.uniform(0.1, 0.3 * haze, len(clock)).round(3).tolist()
-    tables["sky_samples"] = [(site_id, day_no, t, v, received) for t, v in zip(fracs, variabilities)]
+    tables["sky_samples"] = [(site_id, day_no, *sample, received) for sample in zip(fracs, variabilities, strict=True)]
     return tables
 
 

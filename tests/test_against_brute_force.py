@@ -1,6 +1,7 @@
 """Each job that SQL cannot restate agrees with a plain solution, or keeps within its stated error."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -220,7 +221,7 @@ def test_change_points_reach_the_least_cost(spark, data_dir):
                 )
             )
         breaks, previous = splits_up_to[-1][1], None
-        for start, end in zip(breaks, breaks[1:]):
+        for start, end in pairwise(breaks):
             gain = np.exp(logs[start:end].mean())
             expected.append((*key, day_nos[start], day_nos[end - 1], end - start, gain, previous and gain / previous))
             previous = gain

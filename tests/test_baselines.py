@@ -1,6 +1,7 @@
 """From daily blocks to features, models and scores."""
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ def simple_days(spark, rows, site_id=1):
 
 def test_each_value_lands_in_its_own_column(spark):
     starts = [*range(0, 24, 4), *range(24, 40, 2)]
-    blocks = [(1, 5, start, [float(i) for i in range(start, end)]) for start, end in zip(starts, starts[1:])]
+    blocks = [(1, 5, start, [float(i) for i in range(start, end)]) for start, end in pairwise(starts)]
     day = features.wide_features(features.complete_days(frame(spark, features.BLOCK_SCHEMA, blocks[::-1]))).first()
     assert [day[name] for name in FEATURE_NAMES] == list(range(WIDTH))
     assert (day.amplitude_1, day.fit_error_2, day.ratio_mean_1, day.ratio_std_6, day.sky_std) == (0, 7, 24, 35, 37)

@@ -1,5 +1,6 @@
 """Neither the order of arrival, the batch boundaries, a restart nor a crash changes what ends up stored."""
 
+from itertools import compress
 from math import nan
 
 import numpy as np
@@ -58,7 +59,7 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_all_rows(spark, tmp_pa
     chance, early, late = np.random.default_rng(0), {}, {}
     for name, rows in odd_fleet().items():
         is_early = chance.random(len(rows)) < (0.01 if name == "sky_samples" else 0.5)
-        early[name], late[name] = ([row for row, flag in zip(rows, is_early) if flag == side] for side in (True, False))
+        early[name], late[name] = list(compress(rows, is_early)), list(compress(rows, ~is_early))
 
     job(spark, deliver(tmp_path / "data", early), output_dir=f"{tmp_path}/out")
     forget_last_commits(tmp_path / "out")
