@@ -1,15 +1,36 @@
 """Jobs that load delivered files and store samples."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noonarc.operators import lines
+from noonarc.operators.quality import count_screened
 from noonarc.sources.archive import archive_manifest, read_archive, write_archive
+from noonarc.sources.filesystem import require_absent
 from noonarc.sources.results import publish
-from noonarc.sources.tables import read_samples, read_table
+from noonarc.sources.site_folders import read_site_files, read_site_folders
+from noonarc.sources.tables import read_samples, read_table, table_path
 from noonarc.streaming.deliveries import DiffuseStore
 from noonarc.workspace import new_folder, resumable_folder
 
 
+def import_site_folders(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
+    """Turn the instruments' own files into the tables of a data folder, for the other jobs to run on.
+
+    Writes the three sample tables, as received now, and ``calendar_days``. Reading is as strict as in
+    ``score_site_folders``. Returns the ``screening_funnel`` of what was stored.
+    """
+    tables = {
+        family.table: series.withColumn("received_at", F.localtimestamp())
+        for family, series in read_site_folders(spark, input_dir).by_family()
+    }
+    tables["calendar_days"] = read_site_files(spark, input_dir, lines.CALENDAR_FILES)
+    require_absent(spark, *(table_path(data_dir, name) for name in tables))
+    for name, rows in tables.items():
+        publish(rows, table_path(data_dir, name))
+    return count_screened(read_samples(spark, data_dir))
+
+
 def load_diffuse_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable lines of delivered irradiance files, as diffuse samples.
 

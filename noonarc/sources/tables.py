@@ -30,9 +30,14 @@ FILES_PER_BATCH = 1000
 MAX_FILE_AGE = "36500d"  # By default, a stream skips a new file whose modification time is a week old.
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_series(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
