@@ -61,7 +61,7 @@ class KeyedTable:
         rows = self._scan(names[:1])
         if len(names) > 1:
             changes = self._scan(names[1:])
-            rows = rows.join(changes, self._keys, "left_anti").unionByName(self._latest(changes))
+            rows = rows.join(changes, self._keys, "left_anti").unionByName(self._latest(changes, names[1:]))
         return _visible(rows)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ class KeyedTable:
         if names and "day_no" in wanted.columns:
             versions = on_days_of(versions, wanted)
         versions = versions.join(wanted, wanted.columns, "left_semi").select(self._schema.names)
-        return _visible(self._latest(versions) if len(names) > 1 else versions)
+        return _visible(self._latest(versions, names))
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the latest batch stored."""
@@ -104,7 +104,10 @@ class KeyedTable:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in names))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _latest(self, versions: DataFrame, names: list[str]) -> DataFrame:
+        """Each key's latest version, among rows that come from these folders."""
+        if len(names) < 2:
+            return versions
         age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("_batch_id")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
