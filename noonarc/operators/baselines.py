@@ -46,6 +46,8 @@ def assess(labelled: DataFrame, keys: list[str], is_training: Column, solver: Sl
     With fewer days than features many models fit equally well. The default solver takes the one with
     the smallest standardised slopes, which makes it unique. A constant predictor gets slope 0. With
     under two training days, the model is null but for ``n_train``. Days without a label are ignored.
+
+    The row is bounded by the calendar: about 300 bytes a day, or 11 MB for a century of clear skies.
     """
     is_labelled = F.col("label").isNotNull()
     split = labelled.groupBy(keys).agg(

@@ -56,9 +56,9 @@ def on_days_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
     This only saves reading. If there are too many days to list, the table is returned whole.
     """
     days = wanted.select("day_no").dropna().distinct().take(MAX_LISTED_DAYS + 1)
-    if not 0 < len(days) <= MAX_LISTED_DAYS:
+    if len(days) > MAX_LISTED_DAYS:
         return table
-    return table.where(f"day_no IN ({', '.join(str(day) for (day,) in days)})")
+    return table.where(f"day_no IN ({', '.join(str(day) for (day,) in days)})" if days else "false")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

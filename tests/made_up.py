@@ -47,11 +47,13 @@ def as_samples(spark: SparkSession, tables: Tables) -> Samples:
 
 
 def deliver(data_dir: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Add one file to every table of a data folder. It is empty for the tables that are not given."""
+    """Add one file to each of these tables of a data folder. The other tables start out empty."""
     for name in SCHEMAS:
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_arrow(name, tables.get(name, [])), folder / f"{len(list(folder.iterdir()))}.parquet")
+        rows, n_files = tables.get(name, []), len(list(folder.iterdir()))
+        if rows or not n_files:
+            pq.write_table(as_arrow(name, rows), folder / f"{n_files}.parquet")
     return str(data_dir)
 
 

@@ -15,7 +15,7 @@ from noonarc.sources.tables import stream_table
 from noonarc.streaming import daily
 from noonarc.streaming.refresh import ScoreStore
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import SLOW_SETTINGS, arrival, as_samples, deliver, joined, odd_fleet, slow_days
+from tests.made_up import SLOW_SETTINGS, arrival, as_samples, curve, deliver, joined, odd_fleet, slow_days
 
 
 def forget_last_commits(folder) -> None:
@@ -67,6 +67,25 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_all_rows(spark, tmp_pa
     assert_same_rows(result, run_sql(job.__name__, f"{tmp_path}/data"))
 
 
+def test_either_side_of_the_sky_match_may_arrive_alone(spark, tmp_path):
+    steps = [
+        ({"diffuse_samples": curve([0.4, 0.5, 0.5, 0.6], [1.0] * 4)}, (0, 0, 4)),
+        ({"sky_samples": [(1, 1, 0.501, 0.2, arrival(1))]}, (2, 0, 2)),
+        ({"sky_samples": [(1, 1, 0.502, 1.0, arrival(1)), (1, 1, 0.7, 0.2, arrival(1))]}, (0, 2, 2)),
+        ({"diffuse_samples": curve([0.7], [1.0])}, (1, 2, 2)),
+    ]
+    for tables, counts in steps:
+        data_dir = deliver(tmp_path / "data", tables)
+        matches = streams.stream_diffuse_sky_match(spark, data_dir, output_dir=f"{tmp_path}/out")
+        assert_same_rows(matches, [(1, 1, 1, *counts)])
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, odd_dir, tmp_path):
+    diffuse = stream_table(spark, odd_dir, "diffuse_samples", files_per_batch=1)
+    assert_same_rows(daily.track_curves(diffuse, str(tmp_path)).catch_up(), run_sql("daily_cosine_fit", odd_dir))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
+
+
 def test_late_sky_samples_are_set_aside(spark, tmp_path):
     on_time, late = (1, 5, 0.5, 0.2, arrival(7, 23.999)), (1, 5, 0.6, 0.3, arrival(8, 0))
     data_dir = deliver(tmp_path / "data", {"sky_samples": [on_time, late, late, (1, 5, 0.6, 1.0, arrival(9))]})
@@ -99,10 +118,11 @@ def test_live_scores_appear_are_revised_and_are_withdrawn(spark, tmp_path, monke
     sky = {"sky_samples": awaiting_sky.pop("sky_samples")}
     first = catch_up(joined(slow_days(1, [30, 40, 50, 61, 62, 63]), slow_days(2, [61]), awaiting_sky))
     assert set(first) == {61, 62, 63}
+    assert set(catch_up(sky)) == {61, 62, 63, 64}
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_before_finishing(patch, "scores")
-        catch_up(joined(sky, spoiling(1, 62), slow_days(1, [63], {1: 0.5})))
+        catch_up(joined(spoiling(1, 62), slow_days(1, [63], {1: 0.5})))
     expected = scoring.anomaly_scores(spark, f"{tmp_path}/data", settings=SLOW_SETTINGS).collect()
     final = catch_up(slow_days(1, [45], {1: 3}))
     assert final == pytest.approx({row.day_no: row.squared_residual for row in expected})
