@@ -195,26 +195,26 @@ def direct_irradiance(
     is carried forward along it. A sample whose ratio is older than ``max_age_seconds`` is unmatched.
     """
 
-    def timed(samples: DataFrame, family: Family) -> DataFrame:
+    def by_second(samples: DataFrame, family: Family, **aggregates: str) -> DataFrame:
         usable = screen(samples, family, settings).where(is_measured(family.reading))
-        return usable.select(*CURVE_KEY, second_of_day().alias("second"), family.reading)
+        return aggregate_in_lanes(usable.withColumn("second", second_of_day()), [*DAY_KEY, "second"], **aggregates)
 
-    so_far = Window.partitionBy(*DAY_KEY, "bank").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*DAY_KEY, "bank").orderBy("second").rangeBetween(Window.unboundedPreceding, 0)
 
     def latest_if_recent(column: str) -> Column:
         age = F.col("second") - F.expr(f"max(if({column} IS NULL, NULL, second))").over(so_far)
         return F.when(age <= max_age_seconds, F.last(column, ignorenulls=True).over(so_far))
 
-    timeline = timed(diffuse, DIFFUSE).unionByName(timed(ratio, RATIO), allowMissingColumns=True)
-    seconds = aggregate_in_lanes(
-        timeline, [*DAY_KEY, "second"], n="count(diffuse)", diffuse="sum(diffuse)", ratio="avg(ratio)"
+    timeline = by_second(diffuse, DIFFUSE, n="count(*)", diffuse="sum(diffuse)").unionByName(
+        by_second(ratio, RATIO, ratio="avg(ratio)"), allowMissingColumns=True
     )
-    carried = seconds.withColumns({f"ratio_{lane}": latest_if_recent(f"ratio_{lane}") for lane in LANES})
+    carried = timeline.withColumns({f"ratio_{lane}": latest_if_recent(f"ratio_{lane}") for lane in LANES})
+    diffuse_seconds = carried.where(F.col("n_0").isNotNull())  # The rows of the ratio have no counts.
     matched = F.col("ratio").isNotNull()
     n_matched = F.sum(F.when(matched, F.col("n")).otherwise(0))
     direct = F.sum(F.col("diffuse") * F.col("ratio"))
     return (
-        split_lanes(carried, DAY_KEY, ["n", "diffuse", "ratio"])
+        split_lanes(diffuse_seconds, DAY_KEY, ["n", "diffuse", "ratio"])
         .where(F.col("n") > 0)
         .groupBy(CURVE_KEY)
         .agg(

@@ -36,6 +36,11 @@ def test_every_job_has_help(capsys):
         assert job.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(noonarc.__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_executors_need_no_copy_of_the_package(odd_dir, tmp_path):
     program = "import sys; sys.path.append(sys.argv[1]); from noonarc.cli import main; main(sys.argv[2:])"
     arguments = [str(Path(noonarc.__file__).parents[1]), "feature_subspace_scores", odd_dir, "--master", "local[2]"]
