@@ -146,10 +146,12 @@ def fit_cosines(curves: Curves, omega_range: tuple[float, float], project: Proje
     """
     grid = np.linspace(*omega_range, math.ceil((omega_range[1] - omega_range[0]) / GRID_STEP) + 1)
     with np.errstate(all="ignore"):
-        _, errors, slope = _profile(curves, grid, project)
+        coefficient, errors, slope = _profile(curves, grid, project)
         at_ends = errors[:, :, [0, -1]].sum(axis=1)
         omega, interior = grid[[0, -1]][at_ends.argmin(axis=1)], np.zeros(len(at_ends), dtype=bool)
-        lowest = at_ends.min(axis=1) - RESOLUTION * curves.square_sums.sum(axis=1)
+        # Through a burst of samples a cosine can be far larger than the readings, and so can its rounding.
+        model_size = curves.time_weights.sum(axis=-1) * np.abs(coefficient).max(axis=-1) ** 2
+        lowest = at_ends.min(axis=1) - RESOLUTION * np.maximum(curves.square_sums, model_size).sum(axis=1)
 
         owner, cell = np.nonzero((slope[:, :-1] < 0) & (slope[:, 1:] >= 0))
         valleys = curves.take(owner)
@@ -159,7 +161,7 @@ def fit_cosines(curves: Curves, omega_range: tuple[float, float], project: Proje
             (grid[cell + 1], slope[owner, cell + 1]),
         )
         depth = _profile_at(valleys, bottom, project)[1].sum(axis=1)
-        np.fmin.at(lowest, owner, depth)
+        np.minimum.at(lowest, owner, depth)
         wins = depth == lowest[owner]
         omega[owner[wins]], interior[owner[wins]] = bottom[wins], True
 

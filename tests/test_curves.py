@@ -85,6 +85,12 @@ def test_a_curve_that_cannot_be_fitted_says_why(spark):
     assert all((fit[name] is None) == (fit.status != "ok") for fit in fits for name in FIT_VALUES)
 
 
+def test_a_burst_of_noisy_samples_has_no_best_frequency(spark):
+    chance = np.random.default_rng(4)
+    bursts = [(chance.uniform(0.31, 0.69) + np.arange(5) * 1e-7, chance.normal(150, 0.5, 5)) for _ in range(200)]
+    assert_same_rows(fit_daily_curves(samples_of(spark, bursts)).groupBy("status").count(), [("not_converged", 200)])
+
+
 def test_the_least_error_over_all_frequencies_is_found(spark):
     curves = damaged_curves(140)
     for fit in fit_daily_curves(samples_of(spark, curves).repartition(5)).collect():
