@@ -16,6 +16,7 @@ OPEN_END = 2**63 - 1
 # The classifier's predictors, and the least weight that each may get.
 MIN_WEIGHTS = {"gain_offset": 1.0, "own_offset": 0.0, "lasting_offset": 0.0}
 SYMPTOMS = list(MIN_WEIGHTS)
+USUAL_SCATTER = 0.05  # A healthy channel's own gain stays well within this share of 1.
 NEIGHBOUR_DAYS = 3
 REGULARISATION = 0.01
 
@@ -72,13 +73,16 @@ def find_gain_faults(gains: DataFrame, reports: DataFrame, tolerance: float, min
 def with_symptoms(gains: DataFrame) -> DataFrame:
     """Add the classifier's predictors to daily gains. Each grows with the evidence for a fault.
 
-    ``gain_offset`` and ``own_offset`` are the distances of the relative gain and of the own gain from 1.
-    ``lasting_offset`` is the median of the latter over nearby days, which discounts a single bad fit.
+    ``gain_offset`` is the distance of the relative gain from 1. It also rises a little for a faulty channel's
+    siblings, which technicians often report along with it. ``own_offset`` is the distance of the own gain,
+    beyond the usual scatter, which would otherwise drown that faint sign. ``lasting_offset`` is its median
+    over nearby days, which discounts a single bad fit.
     """
     nearby = Window.partitionBy(CHANNEL_KEY).orderBy("day_no").rangeBetween(-NEIGHBOUR_DAYS, NEIGHBOUR_DAYS)
+    own_offset = F.greatest(F.abs(F.log("own_gain")) - USUAL_SCATTER, F.lit(0.0))
     return (
         with_own_gain(gains)
-        .withColumns({"gain_offset": F.abs(F.log("relative_gain")), "own_offset": F.abs(F.log("own_gain"))})
+        .withColumns({"gain_offset": F.abs(F.log("relative_gain")), "own_offset": own_offset})
         .withColumn("lasting_offset", F.percentile("own_offset", 0.5).over(nearby))
     )
 

@@ -2,16 +2,19 @@
 
 from math import inf, nan
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from noonarc.layout import CHANNELS, DIFFUSE
 from noonarc.operators import alarms, faults
 from noonarc.operators.baselines import SCORE_SCHEMA
 from noonarc.plans import calibration, findings, scoring
+from tests.brute_force import roc_area
 from tests.comparing import assert_same_rows
 from tests.made_up import curve, frame
 
 FLAG_SCHEMA = "site_id BIGINT, day_no BIGINT, departure DOUBLE, flagged BOOLEAN"
+GAIN_SCHEMA = "site_id BIGINT, day_no BIGINT, channel INT, relative_gain DOUBLE"
 
 
 def scores_of(spark, departures: dict[int, float]):
@@ -86,9 +89,26 @@ def test_the_classifier_ignores_held_out_labels_and_survives_useless_ones(spark)
         return faults.classify_days(gains, reports_of(spark, reports), 20).drop("faulty")
 
     rows = [(1, day, c, 0.7 if c == 1 and 5 <= day <= 9 else 1 + day * c / 1e4) for day in range(30) for c in CHANNELS]
-    gains = frame(spark, "site_id BIGINT, day_no BIGINT, channel INT, relative_gain DOUBLE", rows)
+    gains = frame(spark, GAIN_SCHEMA, rows)
     assert_same_rows(probabilities([(1, 5, 9)]), probabilities([(1, 5, 9), (None, 21, None)]))
     assert probabilities([(None, 21, None)]).select("fault_probability").distinct().collect() == [(0.0,)]
 
     after_false_alarms = probabilities([(4, 12, 18)]).orderBy(F.desc("fault_probability")).take(5)
     assert {(row.channel, row.day_no) for row in after_false_alarms} == {(1, day) for day in range(5, 10)}
+
+
+def test_the_classifier_ranks_well_when_a_report_names_no_channel(spark):
+    drift = np.outer(np.linspace(-1, 1, 100), [0.0, 0.02, 0.0, -0.02, 0.01, -0.01])
+    logs = drift + np.random.default_rng(5).normal(0, 0.004, drift.shape)
+    logs[20:35, 0] -= 0.3
+    logs[80:90, 2] += 0.15
+    against_siblings = np.exp((logs - logs.mean(axis=1, keepdims=True)) * 6 / 5)
+    rows = [(1, day, CHANNELS[i], gain) for (day, i), gain in np.ndenumerate(against_siblings)]
+    reports = reports_of(spark, [(1, 20, 34), (None, 80, 89)])
+    gains = frame(spark, GAIN_SCHEMA, rows)
+    held_out = faults.classify_days(gains, reports, 70).where("held_out").toPandas().merge(gains.toPandas())
+    learnt, simple = (
+        roc_area(ranking.to_numpy(), held_out.faulty.to_numpy())
+        for ranking in (held_out.fault_probability, np.log(held_out.relative_gain).abs())
+    )
+    assert learnt > simple - 0.01
