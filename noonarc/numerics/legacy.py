@@ -16,7 +16,8 @@ RUNNING, ERROR_SETTLED, PARAMETERS_SETTLED, GAVE_UP = range(4)
 def descend_from(curves: Curves, start: tuple[float, float, float], max_omega: float) -> tuple[np.ndarray, ...]:
     """Damped Gauss-Newton steps (Marquardt, 1963) on amplitude, omega and phase, from one start.
 
-    A step beyond ``max_omega``, where the curve sums no longer hold, counts as a failed one.
+    The curve sums do not hold beyond ``max_omega``. A step across it counts as a failed one, and a descent
+    that ends up against it has given up.
 
     Returns:
         Each curve's parameters as the descent left them, their squared error, and why it stopped.
@@ -30,7 +31,8 @@ def descend_from(curves: Curves, start: tuple[float, float, float], max_omega: f
             if not len(rows):
                 break
             best[rows], damping[rows], status[rows] = _step(curves.take(rows), best[rows], damping[rows], max_omega)
-        return best, _squared_error(curves, _model(curves, best)[0]), np.where(status == RUNNING, GAVE_UP, status)
+        status[(status == RUNNING) | np.isclose(np.abs(best[:, 1]), max_omega, rtol=0.01)] = GAVE_UP
+        return best, _squared_error(curves, _model(curves, best)[0]), status
 
 
 def _step(curves: Curves, best: np.ndarray, damping: np.ndarray, max_omega: float) -> tuple[np.ndarray, ...]:

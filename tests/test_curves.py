@@ -157,6 +157,11 @@ def test_the_legacy_fit_is_the_same_curve_on_the_branch_of_its_start(spark):
         assert_same_rows(raw.select(columns), expected.select(columns), tolerance=1e-6)
 
 
+def test_a_legacy_descent_that_runs_out_of_frequencies_is_not_accepted(spark):
+    fracs = np.linspace(0.47, 0.53, 30)
+    assert fit_legacy_curves(samples_of(spark, [(fracs, arc(fracs, omega=30))])).first().solver_status == 3
+
+
 def test_gathered_curves_keep_times_and_readings_paired(spark):
     rows = curve([0.6, 0.4, 0.4, 0.4], [1.0, nan, 3.0, 3.0], day_no=9) + curve([0.5], [2.0], day_no=-1)
     expected = [(1, 1, -1, 1, 1, [0.5], [2.0]), (1, 1, 9, 2, 4, [0.4, 0.4, 0.4, 0.6], [3.0, 3.0, nan, 1.0])]
