@@ -6,7 +6,7 @@ from noonarc.layout import NOON
 from noonarc.numerics.cosine import Curves
 
 TOLERANCE = 1.49012e-8  # The customary one: the square root of the machine's precision.
-INITIAL_DAMPING, MIN_DAMPING = 1e-3, 1e-12
+INITIAL_DAMPING, MIN_DAMPING, MAX_TELLING_DAMPING = 1e-3, 1e-12, 50
 MAX_STEPS = 200
 
 # Why a descent stopped.
@@ -47,7 +47,8 @@ def _step(curves: Curves, best: np.ndarray, damping: np.ndarray, max_omega: floa
     moved = _model(curves, trial)[0]
     gained = ((value - moved) * (weights * (value + moved) - 2 * readings)).sum(axis=1)
     better = (gained > 0) & (np.abs(trial[:, 1]) <= max_omega)
-    error_settled = np.abs(gained) <= TOLERANCE * _squared_error(curves, value)
+    # A heavily damped step gains little wherever it is taken, so it says nothing about the error.
+    error_settled = (np.abs(gained) <= TOLERANCE * _squared_error(curves, value)) & (damping <= MAX_TELLING_DAMPING)
     parameters_settled = (np.abs(step) <= TOLERANCE * np.abs(best)).all(axis=1)
     return (
         np.where(better[:, None], trial, best),
