@@ -115,7 +115,9 @@ def test_a_wider_window_and_higher_frequencies_stay_exact(spark):
 
 
 def test_the_robust_fit_reaches_the_least_loss(spark):
-    curves = damaged_curves(42)
+    two_stretches = np.delete(FRACS, slice(10, 32))
+    misleading_mark = two_stretches, np.where(two_stretches == 0.68, -9999, arc(two_stretches))
+    curves = [misleading_mark, *damaged_curves(42)]
     fits = fit_robust_curves(samples_of(spark, curves)).collect()
     assert len(fits) > 30
     for fit in fits:

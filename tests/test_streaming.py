@@ -161,15 +161,18 @@ def test_the_monthly_refresh_resumes_within_a_month_and_after_a_crash(spark, tmp
         data_dir = deliver(tmp_path / "data", tables)
         return scoring.incremental_score_refresh(spark, data_dir, output_dir=f"{tmp_path}/out", settings=SLOW_SETTINGS)
 
+    def received_on(day_no: int, tables: dict) -> dict:
+        return {name: [(*row[:-1], arrival(day_no)) for row in rows] for name, rows in tables.items()}
+
     with monkeypatch.context() as patch, pytest.raises(OSError):
         crash_before_finishing(patch, "scores")
-        refresh(slow_days(1, [60, 61]))
-    late_training = {name: [(*row[:-1], arrival(62)) for row in rows] for name, rows in slow_days(1, [30, 31]).items()}
+        refresh(joined(slow_days(1, [60, 61]), received_on(61, slow_days(2, [20, 30, 31]))))
+    late_training = received_on(62, slow_days(1, [30, 31]))
     next_year = {"sky_samples": [(1, 61, 0.1, None, arrival(370))]}
     scores = refresh(joined(late_training, slow_days(1, [63]), next_year))
     full_run = scoring.anomaly_scores(spark, f"{tmp_path}/data", settings=SLOW_SETTINGS)
     assert_same_rows(scores.drop("last_month"), full_run)
-    assert_same_rows(scores.select("day_no", "last_month"), [(61, "2026-01"), (63, "2025-03")])
+    assert_same_rows(scores.select("day_no", "last_month"), [(20, "2025-03"), (61, "2026-01"), (63, "2025-03")])
     assert_same_rows(refresh({}), scores)
 
 

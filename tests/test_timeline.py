@@ -26,6 +26,12 @@ def test_one_cloudy_sample_or_a_long_step_ends_a_spell(spark):
     assert_same_rows(spells, [(1, 1, 30000, 33600, 5, 0.2), (1, 1, 39001, 42601, 5, 0.2)])
 
 
+def test_one_other_reading_within_a_second_ends_a_frozen_run(spark):
+    fracs = [0.4, 0.45, 0.499999, 0.5, 0.500001, 0.55, 0.6]
+    runs = timeline.find_frozen_runs(frame(spark, DIFFUSE.table, curve(fracs, [7, 7, 7, 8, 7, 7, 7])), 3, 0.02)
+    assert_same_rows(runs, [(1, 1, 1, 0.4, 0.499999, 3, 7.0), (1, 1, 1, 0.500001, 0.6, 3, 7.0)])
+
+
 def test_a_ratio_matches_from_its_own_second_until_it_is_too_old(spark):
     diffuse = frame(spark, DIFFUSE.table, curve(np.array([39999, 40000, 40060, 40061]) / 86400, [1, 10, 20, 1]))
     ratio = frame(spark, RATIO.table, [(1, 1, 1, 40000 / 86400, value, 0.01, arrival(1)) for value in (2.0, 4.0)])
@@ -34,9 +40,9 @@ def test_a_ratio_matches_from_its_own_second_until_it_is_too_old(spark):
 
 def test_a_spike_does_not_blur_the_windows_after_it(spark):
     seconds = np.arange(30000, 40000, 300)
-    diffuse = frame(spark, DIFFUSE.table, curve(seconds / 86400, np.where(seconds == 30000, 1e12, 100)))
+    diffuse = frame(spark, DIFFUSE.table, curve(seconds / 86400, np.where(seconds == 30000, 1e12, 100.7)))
     later = timeline.moving_variability(diffuse, 900).where("second_no > 30900")
-    assert_same_rows(later.select("moving_mean", "moving_variability").distinct(), [(100.0, 0.0)])
+    assert_same_rows(later.select("moving_mean", "moving_variability"), [(100.7, 0.0)] * 30, tolerance=1e-12)
 
 
 @pytest.mark.parametrize(
