@@ -39,10 +39,15 @@ def test_a_ratio_matches_from_its_own_second_until_it_is_too_old(spark):
 
 
 def test_a_spike_does_not_blur_the_windows_after_it(spark):
-    seconds = np.arange(30000, 40000, 300)
-    diffuse = frame(spark, DIFFUSE.table, curve(seconds / 86400, np.where(seconds == 30000, 1e12, 100.7)))
-    later = timeline.moving_variability(diffuse, 900).where("second_no > 30900")
-    assert_same_rows(later.select("moving_mean", "moving_variability"), [(100.7, 0.0)] * 30, tolerance=1e-12)
+    seconds, levels = np.arange(30000, 40000, 300), [100 + day / 7 for day in range(12)]
+    rows = [
+        row
+        for day, level in enumerate(levels)
+        for row in curve(seconds / 86400, np.where(seconds == 30000, 1e12, level), day_no=day)
+    ]
+    later = timeline.moving_variability(frame(spark, DIFFUSE.table, rows), 900).where("second_no > 30900")
+    expected = [(day, level, 0.0) for day, level in enumerate(levels)] * 30
+    assert_same_rows(later.select("day_no", "moving_mean", "moving_variability"), expected, tolerance=1e-12)
 
 
 @pytest.mark.parametrize(
