@@ -2,21 +2,30 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonarc.llm.documents import read_corpus_table, texts_of
 from noonarc.llm.exact_dedup import exact_duplicates, text_digest
+from noonarc.llm.language import fit_text_model, identify_languages
+from noonarc.llm.line_dedup import remove_aligned_blocks
 from noonarc.llm.mixing import cycling_weights, mix_sources, taken_words
+from noonarc.llm.neighbours import nearest_neighbours
 from noonarc.llm.packing import pack_pieces
+from noonarc.llm.quality import fit_quality_model, score_quality
+from noonarc.llm.secret_scan import PATTERNS, find_secrets
 from noonarc.llm.simhash import near_duplicates
+from noonarc.llm.substring_dedup import remove_repeated_spans
 from noonarc.llm.tokens import token_pieces
+from noonarc.llm.web import from_documents, from_pages
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+QUERY_EVERY = 100
+TEXT_IDS = ("doc_id", "page_id")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +41,44 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that came before, and where they were."""
+    return remove_repeated_spans(read_corpus_table(spark, data_dir))
+
+
+def texts_without_shared_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that it has from an earlier one, and where they were."""
+    return remove_aligned_blocks(read_corpus_table(spark, data_dir))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page. A row has either a ``doc_id`` or a ``page_id``."""
+    model = fit_text_model(read_corpus_table(spark, data_dir))
+    return identify_languages(_documents_and_pages(spark, data_dir), model, TEXT_IDS)
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document and every web page. A row has either a ``doc_id`` or a ``page_id``."""
+    model = fit_quality_model(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    return score_quality(_documents_and_pages(spark, data_dir), model, TEXT_IDS)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that a pattern found."""
+    return find_secrets(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(_spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(_listed(_spans_of(*PATTERNS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is a multiple of a hundred."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     mix = mix_sources(read_corpus_table(spark, data_dir), cycling_weights(*SOURCE_WEIGHTS))
@@ -48,3 +95,16 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _documents_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = from_pages(read_corpus_table(spark, data_dir, "pages"))
+    return from_documents(read_corpus_table(spark, data_dir)).unionByName(pages, allowMissingColumns=True)
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
