@@ -70,6 +70,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         flag = f"--{name.replace('_', '-')}"
         if name.endswith("_dir"):
             command.add_argument(flag, metavar="FOLDER", required=default is parameter.empty)
+        elif default is parameter.empty:
+            command.add_argument(flag, type=_parser_like(default), required=True)
         elif default is False:
             command.add_argument(flag, action="store_true")
         else:

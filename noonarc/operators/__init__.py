@@ -3,7 +3,7 @@
 The main job, in order:
     ``lines``, ``screening``, ``curve_sums`` and ``curves``, ``daily``, ``features``, ``baselines``, ``alarms``
 Other fits and models:
-    ``robust``, ``model_selection``, ``fleet``, ``ml_pipeline``, ``legacy``, ``regimes``
+    ``robust``, ``model_selection``, ``fleet``, ``ml_pipeline``, ``regimes``
 Calibration:
     ``gains``, ``areas``, ``faults``
 Audits:

@@ -51,14 +51,20 @@ def daily_diffuse_series(spark: SparkSession, data_dir: str, *, settings: Settin
     return curves.ranked_curves(screen_sunny_diffuse(spark, data_dir, settings=settings))
 
 
-def daily_cosine_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_cosine_fit(
+    spark: SparkSession, data_dir: str, *, negative_branch: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The least-squares cosine of each channel's daily diffuse irradiance, or why there is none.
 
     One row per site, day and channel with screened samples. ``amplitude``, ``omega``, ``phase`` and
     ``fit_error`` are null unless the ``status`` is ``ok``. The others are ``too_few``, ``non_finite``,
     ``singular`` and ``not_converged``.
+
+    Args:
+        negative_branch: State the same curves with a negative amplitude and a phase half a period earlier.
     """
-    return curves.fit_daily_curves(read_series(spark, data_dir, DIFFUSE), settings)
+    fits = curves.fit_daily_curves(read_series(spark, data_dir, DIFFUSE), settings)
+    return curves.on_negative_branch(fits) if negative_branch else fits
 
 
 def robust_cosine_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,8 +21,7 @@ class Settings:
         label_channel: Channel whose amplitude the baseline predicts.
         alarm_threshold: Robust z-score beyond which a day is flagged (Iglewicz and Hoaglin, 1993).
         gain_tolerance: Share by which a channel may read off before that counts as a fault.
-        initial_guess: Amplitude, omega and phase from which the replay of older archives fits each cosine.
-        max_iter: Iterations after which that replay, and the ``pyspark.ml`` pipeline, stop the regression.
+        max_iter: Iterations after which the ``pyspark.ml`` pipeline stops its regression.
     """
 
     fit_window: tuple[float, float] = (0.3, 0.7)
@@ -36,7 +35,6 @@ class Settings:
     label_channel: int = 1
     alarm_threshold: float = 3.5
     gain_tolerance: float = 0.1
-    initial_guess: tuple[float, float, float] = (900.0, 6.0, 0.1)
     max_iter: int = 10
 
     def __post_init__(self) -> None:
@@ -50,8 +48,6 @@ class Settings:
             raise ValueError(f"omega_range must be a stretch above 0, not {self.omega_range}")
         if min(self.min_ratio_samples, self.min_sky_samples, self.max_iter) < 1:
             raise ValueError("min_ratio_samples, min_sky_samples and max_iter must be at least 1")
-        if len(self.initial_guess) != 3:
-            raise ValueError(f"initial_guess must be an amplitude, an omega and a phase, not {self.initial_guess}")
         if self.label_channel not in CHANNELS:
             raise ValueError(f"label_channel must be one of {CHANNELS}, not {self.label_channel}")
 

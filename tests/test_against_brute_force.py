@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
-from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FAMILIES, FEATURE_NAMES, FIT_VALUES
-from noonarc.plans import audits, calibration, daily, modelling, replay, scoring
+from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, FAMILIES, FEATURE_NAMES
+from noonarc.plans import audits, calibration, daily, modelling, scoring
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -152,32 +152,15 @@ def test_subspace_scores(spark, data_dir, days):
     assert_same_rows(modelling.feature_subspace_scores(spark, data_dir), expected)
 
 
-def test_raw_cosines_are_local_minima_of_their_error(spark, data_dir, fits, curves):
-    raw = replay.legacy_cosine_fit(spark, data_dir).where("solver_status = 1").toPandas()
-    assert len(raw) >= 0.99 * len(fits)
-    nudges = np.vstack([np.zeros(3), np.eye(3), -np.eye(3)]) * [1, 0.01, 0.01]
-    for fit in raw.itertuples():
-        fracs, readings = curves[fit.site_id, fit.day_no, fit.channel]
-        around = [fit.amplitude, fit.omega, fit.phase] + nudges
-        errors = [np.linalg.norm(a * np.cos(omega * (fracs - phase)) - readings) / fit.n for a, omega, phase in around]
-        assert fit.fit_error == pytest.approx(errors[0]) == min(errors)
-
-
-def test_the_replay_is_spark_ml_on_each_site_with_raw_cosines(spark, data_dir, days):
-    raw = replay.legacy_cosine_fit(spark, data_dir).where("solver_status = 1").toPandas()
-    wide = raw.pivot(index=DAY_KEY, columns="channel", values=list(FIT_VALUES))
-    wide.columns = [f"{value}_{channel}" for value, channel in wide.columns]
-    raw_days = days.drop(columns=list(DIFFUSE.feature_names)).join(wide, DAY_KEY)[DAY_KEY + FEATURES].dropna()
-
-    expected_scores, expected_metrics = [], []
-    for site_id, training, tested in splits(raw_days):
-        examples = spark.createDataFrame([(float(row[0]), Vectors.dense(row[1:])) for row in training])
-        model = LinearRegression(maxIter=10).fit(examples.toDF("label", "features"))
-        predictions = model.intercept + tested[FEATURES[1:]].to_numpy() @ model.coefficients.toArray()
-        expected_scores.append(scores(tested, predictions))
-        expected_metrics.append((site_id, len(training), True, model.summary.rootMeanSquaredError, model.summary.r2))
-    assert_same_rows(replay.legacy_score_replay(spark, data_dir), pd.concat(expected_scores), tolerance=1e-4)
-    assert_same_rows(replay.legacy_training_metrics(spark, data_dir).dropna(), expected_metrics, tolerance=1e-4)
+def test_a_single_site_is_scored_by_spark_ml(spark, data_dir, days):
+    site_id, training, tested = next(splits(days))
+    examples = spark.createDataFrame([(float(row[0]), Vectors.dense(row[1:])) for row in training])
+    model = LinearRegression(regParam=0.1).fit(examples.toDF("label", "features"))
+    expected = scores(tested, model.intercept + tested[FEATURES[1:]].to_numpy() @ model.coefficients.toArray())
+    options = {"site_id": int(site_id), "reg_param": 0.1}
+    assert_same_rows(scoring.single_site_scores(spark, data_dir, **options), expected, tolerance=1e-4)
+    mirrored = scoring.single_site_scores(spark, data_dir, negative_branch=True, **options)
+    assert_same_rows(mirrored.selectExpr("day_no", "-label AS label"), expected[["day_no", "label"]])
 
 
 def test_shared_shapes(spark, data_dir, fits, curves):

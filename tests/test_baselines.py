@@ -1,6 +1,5 @@
 """From daily blocks to features, models and scores."""
 
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +8,6 @@ from pyspark.ml import PipelineModel
 
 from noonarc import Settings
 from noonarc.layout import FEATURE_NAMES
-from noonarc.numerics.legacy import truncated_least_squares
 from noonarc.operators import baselines, feature_stats, features, fleet, ml_pipeline, model_selection
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -83,14 +81,13 @@ def test_the_stronger_penalty_wins_a_tie(spark):
     assert model_selection.validate_penalties(days, [0.1, 10, 1]).where("best").first().penalty == 10
 
 
-@pytest.mark.parametrize("train_days", [(30, 60), (30, 45), (1, 90)])
-def test_the_legacy_regression_is_what_spark_ml_trains(spark, train_days):
-    days, settings = frame(spark, DAY_SCHEMA, feature_days(1, range(1, 101))), Settings(train_days=train_days)
+def test_a_determined_baseline_is_what_spark_ml_trains(spark):
+    days, settings = frame(spark, DAY_SCHEMA, feature_days(1, range(1, 101))), Settings(train_days=(1, 90))
     model = ml_pipeline.fit_instrument(days, ml_pipeline.baseline_pipeline(), settings)
-    replayed = baselines.assess_sites(days, settings, partial(truncated_least_squares, iterations=10))
-    assert_same_rows(baselines.site_scores(replayed), ml_pipeline.score_instrument(days, model, settings), 1e-6)
+    assessed = baselines.assess_sites(days, settings)
+    assert_same_rows(baselines.site_scores(assessed), ml_pipeline.score_instrument(days, model, settings), 1e-6)
     summary = model.stages[-1].summary
-    assert replayed.select("rmse", "r2").first() == pytest.approx((summary.rootMeanSquaredError, summary.r2), rel=1e-5)
+    assert assessed.select("rmse", "r2").first() == pytest.approx((summary.rootMeanSquaredError, summary.r2), rel=1e-5)
 
 
 def test_a_saved_pipeline_scores_as_before(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The daily cosines: plain, robust, shared between channels, and as older archives state them."""
+"""The daily cosines: plain, robust, and shared between channels."""
 
 from math import inf, nan, sqrt
 
@@ -8,11 +8,11 @@ import pytest
 from noonarc import Settings
 from noonarc.layout import CHANNELS, DIFFUSE, FIT_VALUES
 from noonarc.operators.curves import fit_daily_curves, fit_shared_shapes, on_negative_branch, ranked_curves
-from noonarc.operators.legacy import fit_legacy_curves
 from noonarc.operators.robust import fit_robust_curves
+from noonarc.plans import daily
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.made_up import arc, curve, frame
+from tests.made_up import arc, curve, deliver, frame
 
 FRACS = np.arange(30, 71) / 100
 
@@ -150,18 +150,12 @@ def test_shared_shapes_allow_a_reversed_channel_and_need_all_six(spark):
     assert_same_rows(fit_shared_shapes(frame(spark, DIFFUSE.table, rows)), expected)
 
 
-def test_the_legacy_fit_is_the_same_curve_on_the_branch_of_its_start(spark):
-    chance = np.random.default_rng(2)
-    samples = samples_of(spark, [(FRACS, arc(FRACS, size) + chance.normal(0, 1, 41)) for size in (60, 200, 500)])
-    fits, columns = fit_daily_curves(samples), ["day_no", *FIT_VALUES]
-    for start, expected in (((900, 6, 0.1), on_negative_branch(fits)), ((900, 6, 0.45), fits)):
-        raw = fit_legacy_curves(samples, Settings(initial_guess=start)).where("solver_status = 1")
-        assert_same_rows(raw.select(columns), expected.select(columns), tolerance=1e-6)
-
-
-def test_a_legacy_descent_that_runs_out_of_frequencies_is_not_accepted(spark):
-    fracs = np.linspace(0.47, 0.53, 30)
-    assert fit_legacy_curves(samples_of(spark, [(fracs, arc(fracs, omega=30))])).first().solver_status == 3
+def test_the_negative_branch_states_the_same_curve(spark, tmp_path):
+    data_dir = deliver(tmp_path, {DIFFUSE.table: curve(FRACS, arc(FRACS)) + curve([0.5], [1.0], day_no=2)})
+    fitted, unfitted = daily.daily_cosine_fit(spark, data_dir, negative_branch=True).orderBy("day_no").collect()
+    assert fitted.amplitude == pytest.approx(-200)
+    assert arc(FRACS, fitted.amplitude, fitted.omega, fitted.phase) == pytest.approx(arc(FRACS))
+    assert (unfitted.status, unfitted.amplitude, unfitted.phase) == ("too_few", None, None)
 
 
 def test_gathered_curves_keep_times_and_readings_paired(spark):
