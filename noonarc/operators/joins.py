@@ -9,29 +9,40 @@ from noonarc.workspace import materialize
 MAX_BROADCAST_ROWS = 500_000
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks a shuffle has in the session of a frame."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: list[str],
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    size: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to the ``lookup`` row of their key. Null keys match each other.
 
     The lookup is computed once and counted, and broadcast if it is short enough. Otherwise only the
-    keys with more than one in ``max_broadcast_rows`` of all rows are broadcast, of which there cannot
-    be more than that number. Their rows stay where they are, and the even remainder is shuffled.
+    hot keys are broadcast: those with more than a task's share of all rows, of which there cannot be
+    more than there are tasks. Their rows stay where they are, and the even remainder is shuffled.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        size: A column of the lookup that says how many rows each key has. It saves the pass that counts them.
     """
     lookup = materialize(lookup)
     if lookup.count() <= max_broadcast_rows:
         return _join(rows, F.broadcast(lookup), keys, how)
 
-    sizes = materialize(rows.groupBy(keys).count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    hot_keys = F.broadcast(sizes.where(F.col("count") > total / max_broadcast_rows).select(keys))
+    sizes = lookup.select(*keys, F.col(size).alias("count")) if size else materialize(rows.groupBy(keys).count())
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    fair_share = total / min(task_count(rows), max_broadcast_rows)
+    if largest <= fair_share:
+        return _join(rows, lookup.hint("shuffle_hash"), keys, how)
+
+    hot_keys = F.broadcast(sizes.where(F.col("count") > fair_share).select(keys))
     hot_lookup = F.broadcast(_join(lookup, hot_keys, keys, "left_semi"))
     hot = _join(_join(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
     rest = _join(_join(rows, hot_keys, keys, "left_anti"), lookup.hint("shuffle_hash"), keys, how)

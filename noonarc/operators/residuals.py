@@ -18,10 +18,11 @@ HALF_HOURS_PER_DAY = 48
 
 def sample_residuals(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each screened sample of a fitted curve, with that curve's values, ``fitted`` and ``residual``."""
-    cosines = fitted_only(fit_daily_curves(diffuse, settings)).select(*CURVE_KEY, "amplitude", "omega", "phase")
+    fits = fit_daily_curves(diffuse, settings).drop("fit_error")
     screened = screen(diffuse, DIFFUSE, settings).select(*CURVE_KEY, "frac", "diffuse")
     return (
-        join_lookup(screened, cosines, CURVE_KEY)
+        fitted_only(join_lookup(screened, fits, CURVE_KEY, size="n"))
+        .drop("n", "status")
         .withColumn("fitted", cosine_value())
         .withColumn("residual", F.col("fitted") - F.col("diffuse"))
     )
