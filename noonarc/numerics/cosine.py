@@ -21,7 +21,9 @@ from noonarc.layout import NOON
 # The error swings at most about once per 6 radians a day, so this grid sees each of its valleys.
 GRID_STEP = 0.25
 TOLERANCE = 1e-11  # For a frequency, and for a phase in radians.
-MAX_ITERATIONS = 60
+# A search that has not settled by then gives NaN, so that no unfinished fit is reported as a result.
+MAX_ITERATIONS = 200
+UNSETTLED_TURN = 1e-6
 # Squared errors closer than this share of a curve's summed squares cannot be told apart from sums.
 RESOLUTION = 2e-14
 
@@ -135,7 +137,7 @@ def shared_phase(count: np.ndarray, signal: np.ndarray, overlap: np.ndarray) ->
         shape = shape + turn.clip(-1, 1) * turned
         if not (np.abs(turn) > TOLERANCE).any():
             break
-    return scales(shape) * shape
+    return np.where(np.abs(turn) > UNSETTLED_TURN, np.nan, scales(shape) * shape)
 
 
 def fit_cosines(curves: Curves, omega_range: tuple[float, float], project: Projection = own_phase) -> Fit:
@@ -162,6 +164,7 @@ def fit_cosines(curves: Curves, omega_range: tuple[float, float], project: Proje
         )
         depth = _profile_at(valleys, bottom, project)[1].sum(axis=1)
         np.minimum.at(lowest, owner, depth)
+        omega[owner[np.isnan(bottom)]] = np.nan
         wins = depth == lowest[owner]
         omega[owner[wins]], interior[owner[wins]] = bottom[wins], True
 
@@ -220,4 +223,4 @@ def _find_roots(
         crossed = np.sign(value) != np.sign(near_value)
         far_value = np.where(crossed, near_value, far_value * (near_value / (near_value + value)))
         far, near, near_value = np.where(crossed, near, far), trial, value
-    return near
+    return np.where(moving, np.nan, near)

@@ -2,8 +2,11 @@
 
 A cosine is held as its height and its slope in the middle of the curve, and the square of its frequency:
 ``height * cos(omega * t) + slope * sin(omega * t) / omega``. It is nearly linear in those three, which lets
-the steps be long. A step needs only ``N_SUMS`` sums over the samples, so they can come from ``loss_sums``
-for a curve held in memory, or from a Spark aggregate for one that is too long for that.
+the steps be long.
+
+The loss is not convex in the frequency, so every curve gets the same set of descents: one from its least-squares
+cosine, and one from each frequency of a grid. A step needs only ``trial_sums``, which add up over any split of a
+curve's points. So the search is the same whether one task holds the curve or many share it.
 """
 
 import math
@@ -18,13 +21,13 @@ PAIRS = tuple(combinations_with_replacement(range(3), 2))
 N_SUMS = 1 + 3 + 2 * len(PAIRS)
 _SYMMETRIC = [[PAIRS.index((min(i, j), max(i, j))) for j in range(3)] for i in range(3)]
 
-GROSS_RESIDUAL = 3  # In units of the outlier threshold.
 START_SPACING = 1.0  # In radians per day.
 INITIAL_DAMPING, MIN_DAMPING = 1.0, 1e-9
 # A descent ends once a step promises less than this share of the loss. After a failed step, which the
 # rounding of long sums can cause, it gives up sooner.
 TOLERANCE, TOLERANCE_AFTER_FAILURE = 1e-15, 1e-13
-MAX_STEPS, MAX_STEPS_AT_FIXED_OMEGA = 300, 6
+MAX_STEPS, STEPS_AT_FIXED_OMEGA = 1000, 6
+POINTS_PER_EVALUATION = 16_384
 
 
 class Points(NamedTuple):
@@ -55,36 +58,76 @@ class Points(NamedTuple):
 
 
 class Descent(NamedTuple):
-    """Where each search stands: its best cosine with that one's sums, and the cosine to try next."""
+    """Where each descent stands: its best cosine with that one's sums, and the cosine to try next.
+
+    The descents of a curve are adjacent. One from the grid keeps its frequency for its first ``pinned_steps``.
+    """
 
     best: np.ndarray
     best_sums: np.ndarray
-    damping: np.ndarray
     trial: np.ndarray
+    damping: np.ndarray
+    pinned_steps: np.ndarray
     done: np.ndarray
 
+    @classmethod
+    def unpack(cls, numbers: np.ndarray) -> "Descent":
+        """The inverse of ``pack``."""
+        edges = np.cumsum([3, N_SUMS, 3])
+        best, best_sums, trial, rest = np.split(numbers.reshape(-1, edges[-1] + 3).copy(), edges, axis=1)
+        return cls(best, best_sums, trial, rest[:, 0], rest[:, 1], rest[:, 2] > 0)
 
-def fit_robustly(points: Points, plain: np.ndarray, omega_range: tuple[float, float]) -> tuple[np.ndarray, ...]:
-    """Each curve's cosine of least loss, and that loss.
+    def pack(self, n_curves: int) -> np.ndarray:
+        """One row of numbers per curve."""
+        return np.column_stack(self).reshape(n_curves, -1)
 
-    A descent starts at the ``plain`` least-squares cosine, so the result is never worse than that. But the
-    loss is not convex in the frequency, and a gross outlier can drag the plain cosine into the wrong
-    valley. A curve with one therefore gets further descents, from frequencies across the whole range.
-    """
-    is_gross = np.abs(_residuals(points, plain)[0]) > GROSS_RESIDUAL * points.spread(points.deltas)
+    def outcome(self, n_curves: int) -> tuple[np.ndarray, ...]:
+        """Each curve's best cosine so far, its loss, and whether all the curve's descents have ended."""
+        losses = self.best_sums[:, 0].reshape(n_curves, -1)
+        best = self.best.reshape(n_curves, -1, 3)[np.arange(n_curves), losses.argmin(axis=1)]
+        return best, losses.min(axis=1), self.done.reshape(n_curves, -1).all(axis=1)
+
+
+def start_descents(plain: np.ndarray, omega_range: tuple[float, float]) -> Descent:
+    """The descents of curves with these least-squares cosines."""
     grid = np.linspace(*omega_range, math.ceil(np.ptp(omega_range) / START_SPACING) + 1)
-    rough, omega = (values.ravel() for values in np.meshgrid(np.flatnonzero(points.total(is_gross)), grid))
-    flat = np.outer(omega**2, [0, 0, 1])
-    scanned, _ = _descend(points.take(rough), flat, np.column_stack([omega, omega]), MAX_STEPS_AT_FIXED_OMEGA)
+    flat = np.broadcast_to(np.outer(grid**2, [0, 0, 1]), (len(plain), len(grid), 3))
+    starts = np.concatenate([plain[:, None], flat], axis=1).reshape(-1, 3)
+    pinned, count = np.tile([0] + [STEPS_AT_FIXED_OMEGA] * len(grid), len(plain)), len(starts)
+    unexplored, damping = np.full((count, N_SUMS), np.inf), np.full(count, INITIAL_DAMPING)
+    return Descent(starts, unexplored, starts.copy(), damping, pinned, np.zeros(count, bool))
 
-    owner, starts = np.concatenate([np.arange(len(plain)), rough]), np.concatenate([plain, scanned])
-    best, loss = _descend(points.take(owner), starts, np.tile(omega_range, (len(owner), 1)), MAX_STEPS)
-    ranked = np.lexsort((loss, owner))
-    winners = ranked[np.unique(owner[ranked], return_index=True)[1]]
-    return best[winners], loss[winners]
 
+def fit_robustly(points: Points, plain: np.ndarray, omega_range: tuple[float, float], max_steps: int) -> tuple:
+    """The ``Descent.outcome`` of curves whose points are all at hand."""
+    state = start_descents(plain, omega_range)
+    for _ in range(max_steps):
+        if state.done.all():
+            break
+        advance(state, trial_sums(points, state), omega_range)
+    return state.outcome(len(plain))
 
-def loss_sums(points: Points, cosines: np.ndarray) -> np.ndarray:
+
+def trial_sums(points: Points, state: Descent) -> np.ndarray:
+    """The sums over these points at each descent's trial; 0 for a descent that has ended."""
+    active, sums = np.flatnonzero(~state.done), np.zeros_like(state.best_sums)
+    curves = active // (len(state.done) // len(points.lengths))
+    cuts = np.flatnonzero(np.diff(points.lengths[curves].cumsum() // POINTS_PER_EVALUATION)) + 1
+    for descents, owners in zip(np.split(active, cuts), np.split(curves, cuts), strict=True):
+        if len(descents):
+            sums[descents] = _loss_sums(points.take(owners), state.trial[descents])
+    return sums
+
+
+def advance(state: Descent, sums: np.ndarray, omega_range: tuple[float, float]) -> None:
+    """Take one step of every descent that has not ended, in place."""
+    active = np.flatnonzero(~state.done)
+    stepped = _step(Descent(*(values[active] for values in state)), sums[active], omega_range)
+    for values, update in zip(state, stepped, strict=True):
+        values[active] = update
+
+
+def _loss_sums(points: Points, cosines: np.ndarray) -> np.ndarray:
     """The sums of each curve at its cosine."""
     (residual, effects), delta = _residuals(points, cosines), points.spread(points.deltas)
     pull, weight = residual.clip(-delta, delta), delta / np.maximum(np.abs(residual), delta)
@@ -95,39 +138,26 @@ def loss_sums(points: Points, cosines: np.ndarray) -> np.ndarray:
     return np.vstack([points.total(term) for term in terms]).T
 
 
-def advance(state: Descent, trial_sums: np.ndarray, omega_range: np.ndarray) -> Descent:
+def _step(state: Descent, tried: np.ndarray, omega_range: tuple[float, float]) -> Descent:
     """Keep each trial that lowered the loss, and propose the next one.
 
     Outliers add no curvature, so Newton's matrix can be singular. It is damped with their matrix under
     iteratively reweighted least squares, less after each success and more after each failure.
     """
-    better = trial_sums[:, 0] < state.best_sums[:, 0]
+    better = tried[:, 0] < state.best_sums[:, 0]
     best = np.where(better[:, None], state.trial, state.best)
-    sums = np.where(better[:, None], trial_sums, state.best_sums)
+    sums = np.where(better[:, None], tried, state.best_sums)
     damping = np.where(better, np.maximum(state.damping / 10, MIN_DAMPING), state.damping * 4)
+    damping[state.pinned_steps == 1] = INITIAL_DAMPING / 10
+    pinned = np.maximum(state.pinned_steps - 1, 0)
 
     gradient, inliers, outliers = np.split(sums[:, 1:], [3, 3 + len(PAIRS)], axis=1)
     with np.errstate(all="ignore"):
         matrix = (inliers * np.maximum(damping, 1)[:, None] + outliers * damping[:, None])[:, _SYMMETRIC]
-        step = _bounded_step(matrix, gradient, *(omega_range**2 - best[:, 2:]).T)
+        step = _bounded_step(matrix, gradient, *(np.square(omega_range) - best[:, 2:]).T * (pinned == 0))
         worthwhile = -(gradient * step).sum(axis=1) > np.where(better, TOLERANCE, TOLERANCE_AFTER_FAILURE) * sums[:, 0]
-    return Descent(best, sums, damping, np.where(worthwhile[:, None], best + step, best), ~worthwhile)
-
-
-def _descend(points: Points, starts: np.ndarray, omega_ranges: np.ndarray, max_steps: int) -> tuple[np.ndarray, ...]:
-    """The cosine and the loss at which each curve's descent ends."""
-    count = len(starts)
-    unexplored = np.full((count, N_SUMS), np.inf)
-    state = Descent(starts.copy(), unexplored, np.full(count, INITIAL_DAMPING), starts.copy(), np.zeros(count, bool))
-    for _ in range(max_steps):
-        active = np.flatnonzero(~state.done)
-        if not len(active):
-            break
-        current = Descent(*(values[active] for values in state))
-        advanced = advance(current, loss_sums(points.take(active), current.trial), omega_ranges[active])
-        for values, update in zip(state, advanced, strict=True):
-            values[active] = update
-    return state.best, state.best_sums[:, 0]
+    trial = np.where(worthwhile[:, None], best + step, best)
+    return Descent(best, sums, trial, damping, pinned, ~worthwhile & (pinned == 0))
 
 
 def _residuals(points: Points, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

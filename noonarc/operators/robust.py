@@ -1,14 +1,15 @@
 """Daily cosines that spikes and frozen stretches barely move.
 
 The Huber loss has no summary of fixed size, so this fit revisits the samples at every step. A curve of
-bounded length does so inside one task. A longer one stays spread over the cluster, and each of its
-steps is one aggregation.
+bounded length does so inside one task. A longer one is cut into chunks that stay spread over the cluster, and
+each step adds up their sums. Both run the same descents on all samples; see ``numerics.huber``.
 """
 
-import logging
-import math
+from functools import reduce
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,29 +20,36 @@ from noonarc.layout import CURVE_KEY, DIFFUSE
 from noonarc.numerics import huber
 from noonarc.operators.curve_sums import basis_for, summarise_curves
 from noonarc.operators.curves import fitted_only, gather_curves, with_cosines
-from noonarc.operators.joins import join_lookup
+from noonarc.operators.joins import join_lookup, task_count
 from noonarc.operators.medians import narrow_to_middle
 from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.workspace import cached, materialize
 
-logger = logging.getLogger(__name__)
-
 # A residual is an outlier beyond this share of the curve's median absolute reading, or this floor.
 DELTA_SHARE = 0.01
 MIN_DELTA = 0.01
 
 MAX_GATHERED_SAMPLES = 100_000  # About three times what a logger takes around mid-day at one sample a second.
-DRAW_SHARE = 0.1  # A draw from a longer curve has between this share of as many points and twice that.
+STEPS_PER_CHECKPOINT = 6
+CHUNK_KEY = [*CURVE_KEY, "chunk"]
+OUTCOME = "best ARRAY<DOUBLE>, loss DOUBLE, converged BOOLEAN"
 
 
 def fit_robust_curves(
-    diffuse: DataFrame, settings: Settings = DEFAULTS, max_gathered: int = MAX_GATHERED_SAMPLES
+    diffuse: DataFrame,
+    settings: Settings = DEFAULTS,
+    max_gathered: int = MAX_GATHERED_SAMPLES,
+    max_steps: int = huber.MAX_STEPS,
 ) -> DataFrame:
     """Refit every curve that has a plain cosine, on all the same samples, under the Huber loss.
 
+    Args:
+        max_gathered: About how many samples of a curve one row may hold. It changes the plan, never the search.
+
     Returns:
-        The curve's key, ``n``, ``amplitude``, ``omega``, ``phase`` and the summed ``loss``.
+        The curve's key, ``n``, ``amplitude``, ``omega``, ``phase``, the summed ``loss``, and ``converged``, which is
+        false if a descent was still improving after ``max_steps``. The cosine is then the best one so far.
     """
     samples = screen(diffuse, DIFFUSE, settings).select(*CURVE_KEY, "frac", "diffuse")
     fits = materialize(_plain_cosines(samples, settings))
@@ -49,11 +57,11 @@ def fit_robust_curves(
 
     is_long = F.col("n") > max_gathered
     if fits.where(is_long).isEmpty():
-        solved = _fit_short(samples, plain, settings)
+        solved = _fit_short(samples, plain, settings.omega_range, max_steps)
     else:
         short_samples = join_lookup(samples, fits.where(is_long).select(CURVE_KEY), CURVE_KEY, "left_anti")
-        solved = _fit_short(short_samples, plain, settings).unionByName(
-            _fit_long(samples, plain.where(is_long), settings, max_gathered)
+        solved = _fit_short(short_samples, plain, settings.omega_range, max_steps).unionByName(
+            _fit_long(samples, plain.where(is_long), settings.omega_range, max_steps, max_gathered)
         )
 
     omega = F.sqrt(F.col("best")[2])
@@ -65,6 +73,7 @@ def fit_robust_curves(
         omega.alias("omega"),
         nearest_to_noon(F.col("middle") + F.atan2(swing, height) / omega, omega).alias("phase"),
         "loss",
+        "converged",
     )
 
 
@@ -81,120 +90,91 @@ def _delta(median_size: Column) -> Column:
     return F.greatest(DELTA_SHARE * median_size, F.lit(MIN_DELTA))
 
 
-def _fit_short(samples: DataFrame, plain: DataFrame, settings: Settings) -> DataFrame:
+def _fit_short(samples: DataFrame, plain: DataFrame, omega_range: tuple[float, float], max_steps: int) -> DataFrame:
     """Fit curves of bounded length, each within one task."""
+
+    @batch_udf(OUTCOME)
+    def robust_cosine(*columns: np.ndarray) -> tuple:
+        starts, fracs, readings, lengths, middles, deltas = columns
+        points = huber.Points(fracs - middles.repeat(lengths), readings, np.ones(len(fracs)), lengths, deltas)
+        return huber.fit_robustly(points, starts.reshape(-1, 3), omega_range, max_steps)
+
     median_size = F.expr("(sizes[(size(sizes) - 1) div 2] + sizes[size(sizes) div 2]) / 2")
     return (
         gather_curves(samples)
         .join(plain.hint("shuffle_hash"), CURVE_KEY)
         .withColumn("sizes", F.sort_array(F.transform("readings", lambda reading: F.abs(reading))))
-        .withColumns({"delta": _delta(median_size), "counts": F.array_repeat(F.lit(1.0), F.size("fracs"))})
-        .withColumn("fit", _robust_cosine(settings))
+        .withColumn("fit", robust_cosine("plain", "fracs", "readings", F.size("fracs"), "middle", _delta(median_size)))
         .select(*CURVE_KEY, "n", "middle", "fit.*")
     )
 
 
-def _robust_cosine(settings: Settings) -> Column:
-    """The ``best`` cosine and its ``loss``, for a row that holds a curve's points as arrays."""
-    omega_range = settings.omega_range
-
-    @batch_udf("best ARRAY<DOUBLE>, loss DOUBLE")
-    def robust_cosine(*columns: np.ndarray) -> tuple:
-        fracs, readings, counts, lengths, middles, deltas, starts = columns
-        points = huber.Points(fracs - middles.repeat(lengths), readings, counts, lengths, deltas)
-        return huber.fit_robustly(points, starts.reshape(len(lengths), -1), omega_range)
-
-    return robust_cosine("fracs", "readings", "counts", F.size("fracs"), "middle", "delta", "plain")
+def _fit_long(
+    samples: DataFrame, plain: DataFrame, omega_range: tuple[float, float], max_steps: int, max_gathered: int
+) -> DataFrame:
+    """Fit curves of any length. One pass over their chunks advances all descents of all curves."""
 
+    @batch_udf("state ARRAY<DOUBLE>")
+    def start(cosines: np.ndarray) -> list:
+        return [huber.start_descents(cosines.reshape(-1, 3), omega_range).pack(len(cosines) // 3)]
 
-def _fit_long(samples: DataFrame, plain: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
-    """Fit curves of any length, all together, with one pass over their different points for each step."""
-    samples = join_lookup(samples, plain.select(CURVE_KEY), CURVE_KEY, "left_semi")
+    plain = plain.withColumn("n_chunks", F.ceil(F.col("n") / max_gathered))
+    samples = join_lookup(samples, plain.select(*CURVE_KEY, "n_chunks"), CURVE_KEY)
     deltas = (
         narrow_to_middle(samples.withColumn("reading_size", F.abs("diffuse")), CURVE_KEY, "reading_size")
         .groupBy(CURVE_KEY)
         .agg(_delta(F.median("reading_size")).alias("delta"))
     )
-    with cached(samples.groupBy(*CURVE_KEY, "frac", "diffuse").count()) as points:
-        lengths = points.groupBy(CURVE_KEY).agg(F.count("*").alias("n_points"))
-        curves = materialize(plain.join(deltas, CURVE_KEY).join(lengths, CURVE_KEY))
-        searches = materialize(_start_searches(points, curves, settings, max_gathered))
-        for _ in range(huber.MAX_STEPS):
-            active = searches.where(~F.col("done"))
+    active, finished = plain.join(deltas, CURVE_KEY).withColumn("state", start("plain")["state"]), []
+    with cached(_chunks(samples)) as chunks:
+        for steps_left in range(max_steps, 0, -STEPS_PER_CHECKPOINT):
+            for _ in range(min(steps_left, STEPS_PER_CHECKPOINT)):
+                active = _advance(chunks, active, omega_range)
+            searches = materialize(active)
+            finished.append(searches.where("converged"))
+            active = searches.where("NOT converged")
             if active.isEmpty():
                 break
-            advanced = searches.where("done").unionByName(_advance(points, active, settings))
-            searches = materialize(advanced.hint("rebalance", *CURVE_KEY))
-        else:
-            logger.warning("Some long curves were still improving after %d steps", huber.MAX_STEPS)
-    return searches.select(*CURVE_KEY, "n", "middle", "best", F.col("best_sums")[0].alias("loss"))
+    return reduce(DataFrame.union, finished, active).select(*CURVE_KEY, "n", "middle", "best", "loss", "converged")
 
 
-def _start_searches(points: DataFrame, curves: DataFrame, settings: Settings, max_gathered: int) -> DataFrame:
-    """A ``huber.Descent`` per curve that stands at its plain cosine, and tries a proposed one next.
-
-    The proposal is the robust cosine of a weighted draw that fits in a task. It only points to the right
-    valley, and is judged, like every step, on all the points.
-    """
-    share = F.greatest(1 / F.col("n_points"), F.col("count") / F.col("n"))
-    proposals = (
-        join_lookup(points, curves.select(*CURVE_KEY, "n", "n_points"), CURVE_KEY)
-        .withColumn("chance", F.least(F.lit(1.0), DRAW_SHARE * max_gathered * share))
-        .where(F.xxhash64("frac", "diffuse") / 2.0**64 + 0.5 <= F.col("chance"))
-        .withColumn("count", F.col("count") / F.col("chance"))
-        .groupBy(CURVE_KEY)
-        .agg(gathered("frac", "diffuse", "count").alias("drawn"))
-        .selectExpr(*CURVE_KEY, "drawn.frac AS fracs", "drawn.diffuse AS readings", "drawn.count AS counts")
-        .join(curves, CURVE_KEY)
-        .select(*CURVE_KEY, _robust_cosine(settings)["best"].alias("proposal"))
-    )
-    unexplored = {
-        "best": F.col("plain"),
-        "best_sums": F.array_repeat(F.lit(math.inf), huber.N_SUMS),
-        "damping": F.lit(huber.INITIAL_DAMPING),
-        "trial": F.col("plain"),
-        "done": F.lit(False),
-    }
+def _chunks(samples: DataFrame) -> DataFrame:
+    """Each curve's different points with their counts, dealt evenly into its ``n_chunks`` rows."""
+    chunk = F.pmod(F.xxhash64("frac", "diffuse"), "n_chunks").alias("chunk")
+    points = samples.groupBy(*CURVE_KEY, chunk, "frac", "diffuse").count()
     return (
-        _advance(points, curves.withColumns(unexplored), settings)
-        .join(proposals, CURVE_KEY, "left")
-        .withColumns({"trial": F.coalesce("proposal", "trial"), "done": F.lit(False)})
-        .drop("proposal")
+        points.repartition(task_count(samples), *CHUNK_KEY)
+        .groupBy(CHUNK_KEY)
+        .agg(gathered("frac", "diffuse", "count").alias("points"))
+        .selectExpr(*CHUNK_KEY, "points.frac AS fracs", "points.diffuse AS readings", "points.count AS counts")
     )
 
 
-def _advance(points: DataFrame, searches: DataFrame, settings: Settings) -> DataFrame:
-    """One step of every search."""
-    omega_range = np.array(settings.omega_range)
-
-    @batch_udf("best ARRAY<DOUBLE>, best_sums ARRAY<DOUBLE>, damping DOUBLE, trial ARRAY<DOUBLE>, done BOOLEAN")
-    def step(damping: np.ndarray, done: np.ndarray, *vectors: np.ndarray) -> huber.Descent:
-        best, best_sums, trial, trial_sums = (values.reshape(len(damping), -1) for values in vectors)
-        return huber.advance(huber.Descent(best, best_sums, damping, trial, done), trial_sums, omega_range)
+def _advance(chunks: DataFrame, searches: DataFrame, omega_range: tuple[float, float]) -> DataFrame:
+    """One step of every search. Only the searches are shuffled, to where their chunks are and back."""
 
+    @batch_udf("sums ARRAY<DOUBLE>")
+    def chunk_sums(*columns: np.ndarray) -> list:
+        state, fracs, readings, counts, lengths, middles, deltas = columns
+        points = huber.Points(fracs - middles.repeat(lengths), readings, counts, lengths, deltas)
+        return [huber.trial_sums(points, huber.Descent.unpack(state)).reshape(len(lengths), -1)]
+
+    @batch_udf(f"state ARRAY<DOUBLE>, {OUTCOME}")
+    def step(numbers: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> tuple:
+        state = huber.Descent.unpack(numbers)
+        huber.advance(state, sums.reshape(-1, huber.N_SUMS), omega_range)
+        return state.pack(len(sizes)), *state.outcome(len(sizes))
+
+    curve = [*CURVE_KEY, "n", "middle", "delta", "n_chunks"]
+    visits = searches.select(*curve, "state", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"))
+    sums = chunk_sums("state", "fracs", "readings", "counts", F.size("fracs"), "middle", "delta")["sums"]
+    # A trial whose sums overflowed comes back with nulls, and counts as a failure.
+    vector = array_to_vector(F.transform("sums", lambda value: F.nvl(value, F.lit(np.nan))))
     return (
-        _loss_sums(join_lookup(points, searches.select(*CURVE_KEY, "middle", "delta", "trial"), CURVE_KEY))
-        .join(searches, CURVE_KEY)
-        .withColumn("descent", step("damping", "done", "best", "best_sums", "trial", "trial_sums"))
-        .select(*CURVE_KEY, "n", "middle", "delta", "descent.*")
-    )
-
-
-def _loss_sums(tried: DataFrame) -> DataFrame:
-    """``huber.loss_sums`` as an aggregate."""
-    derived = (
-        {"t": "frac - middle", "omega": "sqrt(trial[2])"},
-        {"effect0": "cos(omega * t)", "effect1": "sin(omega * t) / omega"},
-        {
-            "effect2": "(trial[1] * (t * effect0 - effect1) / trial[2] - trial[0] * t * effect1) / 2",
-            "residual": "trial[0] * effect0 + trial[1] * effect1 - diffuse",
-        },
-        {"pull": "greatest(-delta, least(delta, residual))", "weight": "delta / greatest(abs(residual), delta)"},
+        chunks.join(visits.hint("shuffle_hash"), CHUNK_KEY)
+        .select(*curve, "state", sums.alias("sums"))
+        .groupBy(curve)
+        .agg(F.first("state").alias("state"), vector_to_array(Summarizer.sum(vector)).alias("sums"))
+        .select(*curve, step("state", "sums", "n").alias("stepped"))
+        .select(*curve, "stepped.*")
     )
-    terms = ["pull * (residual - pull / 2)", *(f"pull * effect{i}" for i in range(3))]
-    for share in ("if(weight = 1, 1, 0)", "if(weight < 1, weight, 0)"):
-        terms += [f"{share} * effect{i} * effect{j}" for i, j in huber.PAIRS]
-    for columns in derived:
-        tried = tried.withColumns({name: F.expr(formula) for name, formula in columns.items()})
-    sums = F.expr(f"array({', '.join(f'sum(count * {term})' for term in terms)})")
-    return tried.groupBy(CURVE_KEY).agg(sums.alias("trial_sums"))

@@ -1,10 +1,13 @@
 """Jobs that reduce samples to days: screening, cosine fits, summaries and the feature table."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonarc.functions.clock import day_rank
 from noonarc.layout import CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SITE_KEY, SKY
+from noonarc.numerics.huber import MAX_STEPS
 from noonarc.operators import curves, features
 from noonarc.operators.daily import summarise_steady_days
 from noonarc.operators.residuals import sample_residuals
@@ -16,6 +19,7 @@ from noonarc.operators.versions import summarise_current_ratios
 from noonarc.plans.inputs import feature_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.tables import read_samples, read_series
+from noonarc.workspace import materialize
 
 
 def screen_sunny_diffuse(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,13 +71,27 @@ def daily_cosine_fit(
     return curves.on_negative_branch(fits) if negative_branch else fits
 
 
-def robust_cosine_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def robust_cosine_fit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_steps: int = MAX_STEPS,
+    show_convergence: bool = False,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """The daily cosines refitted so that spikes and frozen stretches barely move them.
 
     One row per curve that has a plain cosine. A residual beyond 1% of the curve's typical reading counts by its
-    size and not by its square; ``loss`` is the least such sum.
+    size and not by its square; ``loss`` is the least such sum. If any search is cut off after ``max_steps``, the job
+    issues a ``RuntimeWarning``.
+
+    Args:
+        show_convergence: Add the column ``converged``, which tells those curves from the others.
     """
-    return fit_robust_curves(read_series(spark, data_dir, DIFFUSE), settings)
+    fits = materialize(fit_robust_curves(read_series(spark, data_dir, DIFFUSE), settings, max_steps=max_steps))
+    if unfinished := fits.where("NOT converged").count():
+        warnings.warn(f"{unfinished} fits were still improving after {max_steps} steps", RuntimeWarning, stacklevel=2)
+    return fits if show_convergence else fits.drop("converged")
 
 
 def shared_shape_fit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

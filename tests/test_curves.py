@@ -7,6 +7,7 @@ import pytest
 
 from noonarc import Settings
 from noonarc.layout import CHANNELS, DIFFUSE, FIT_VALUES
+from noonarc.numerics import cosine
 from noonarc.operators.curves import fit_daily_curves, fit_shared_shapes, on_negative_branch, ranked_curves
 from noonarc.operators.robust import fit_robust_curves
 from noonarc.plans import daily
@@ -138,6 +139,33 @@ def test_a_curve_too_long_for_one_task_gets_the_same_robust_fit(spark):
     assert spread.sort_by("day_no")["amplitude"][0].as_py() == pytest.approx(200, rel=1e-3)
 
 
+def test_both_plans_end_in_the_same_valley_of_a_curve_that_has_several(spark):
+    chance, fracs = np.random.default_rng(0), np.linspace(0.3, 0.7, 600)
+    samples = samples_of(spark, [(fracs, chance.normal(0, 0.3, 600)) for _ in range(150)])
+    whole, spread = fit_robust_curves(samples).toArrow(), fit_robust_curves(samples, max_gathered=500).toArrow()
+    assert len(whole) >= 30 and all(spread["converged"].to_pylist())
+    assert_same_rows(spread.select(["day_no", "loss"]), whole.select(["day_no", "loss"]), tolerance=1e-11)
+    assert_same_rows(spread, whole, tolerance=1e-3)
+
+
+@pytest.mark.parametrize("max_gathered", [20, 1000])
+def test_a_robust_fit_that_runs_out_of_steps_says_so(spark, max_gathered):
+    fit = fit_robust_curves(samples_of(spark, damaged_curves(1)), max_gathered=max_gathered, max_steps=2).first()
+    assert fit.converged is False
+
+
+def test_the_robust_job_warns_of_unfinished_fits(spark, tmp_path):
+    data_dir = deliver(tmp_path, {DIFFUSE.table: curve(*damaged_curves(1)[0])})
+    with pytest.warns(RuntimeWarning, match="1 fits were still improving after 2 steps"):
+        assert not daily.robust_cosine_fit(spark, data_dir, max_steps=2, show_convergence=True).first().converged
+
+
+def test_a_plain_fit_that_runs_out_of_iterations_is_not_converged(spark, monkeypatch):
+    monkeypatch.setattr(cosine, "MAX_ITERATIONS", 1)
+    fit = fit_daily_curves(samples_of(spark, [(FRACS, arc(FRACS, omega=5.6))])).first()
+    assert (fit.status, fit.omega) == ("not_converged", None)
+
+
 def test_shared_shapes_allow_a_reversed_channel_and_need_all_six(spark):
     amplitudes = dict(zip(CHANNELS, (100.0, 120.0, -140.0, 160.0, 180.0, 200.0), strict=True))
     rows = [
