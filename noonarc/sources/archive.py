@@ -1,7 +1,8 @@
 """One Parquet archive of all samples, in folders ``family=<name>/revision=<number>/day_no=<day>``.
 
 Every write is a new revision, and a day is read from the latest finished revision that holds it. Rewriting
-a day thus never disturbs a running reader, and a write that fails leaves the archive as it was.
+a day thus never disturbs a running reader, and a write that fails leaves the archive as it was. Each revision
+lists the folders that are current, in ``_current_days``, so a reader's work does not grow with the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql.types import StructType
 from noonarc.functions.values import is_finite
 from noonarc.layout import FAMILIES, Family, Samples
 from noonarc.operators.screening import across_families
-from noonarc.sources.filesystem import create_marker, list_names
+from noonarc.sources.filesystem import create_marker, exists, list_names, read_lines, write_lines
 from noonarc.sources.results import no_rows
 from noonarc.sources.tables import SCHEMAS
 from noonarc.workspace import concurrently
 
 FINISHED_MARKER = "_FINISHED"
+DAY_LIST = "_current_days"
 
 
 def write_archive(samples: Samples, folder: str) -> None:
@@ -29,9 +31,13 @@ def write_archive(samples: Samples, folder: str) -> None:
 
     def write(family: Family, series: DataFrame) -> str:
         family_folder = _family_folder(folder, family)
-        revision = f"{family_folder}/revision={max(_revisions(spark, family_folder), default=0) + 1}"
-        series.hint("rebalance", "day_no").write.partitionBy("day_no").parquet(revision)
-        return revision
+        revision = f"revision={max(_revisions(spark, family_folder), default=0) + 1}"
+        path = f"{family_folder}/{revision}"
+        series.hint("rebalance", "day_no").write.partitionBy("day_no").parquet(path)
+        written = [f"{revision}/{name}" for name in list_names(spark, path) if name.startswith("day_no=")]
+        by_day = {day.partition("/")[2]: day for day in [*(_current_days(spark, family_folder) or []), *written]}
+        write_lines(spark, f"{path}/{DAY_LIST}", by_day.values())
+        return path
 
     for written in concurrently(spark, write, FAMILIES, samples):
         create_marker(spark, f"{written}/{FINISHED_MARKER}")
@@ -43,9 +49,12 @@ def read_archive(spark: SparkSession, folder: str) -> Samples:
     def read(family: Family) -> DataFrame:
         family_folder, schema = _family_folder(folder, family), StructType.fromDDL(SCHEMAS[family.table])
         days = _current_days(spark, family_folder)
+        if days is None:
+            raise FileNotFoundError(f"Nothing has been archived in {family_folder}")
         if not days:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).option("basePath", family_folder).parquet(*days).select(schema.names)
+        reader = spark.read.schema(schema).option("basePath", family_folder)
+        return reader.parquet(*(f"{family_folder}/{day}" for day in days)).select(schema.names)
 
     return Samples(*concurrently(spark, read, FAMILIES))
 
@@ -75,12 +84,9 @@ def _revisions(spark: SparkSession, family_folder: str) -> list[int]:
     return sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
 
 
-def _current_days(spark: SparkSession, family_folder: str) -> list[str]:
-    """The folder of each day's latest finished revision."""
-    revisions, latest = _revisions(spark, family_folder), {}
-    if not revisions:
-        raise FileNotFoundError(f"Nothing has been archived in {family_folder}")
-    for revision in (f"{family_folder}/revision={number}" for number in revisions):
-        if FINISHED_MARKER in (names := list_names(spark, revision)):
-            latest |= {name: f"{revision}/{name}" for name in names if name.startswith("day_no=")}
-    return list(latest.values())
+def _current_days(spark: SparkSession, family_folder: str) -> list[str] | None:
+    """The day folders that the latest finished revision lists, if there is one."""
+    for number in reversed(_revisions(spark, family_folder)):
+        if exists(spark, f"{family_folder}/revision={number}/{FINISHED_MARKER}"):
+            return read_lines(spark, f"{family_folder}/revision={number}/{DAY_LIST}")
+    return None

@@ -1,5 +1,8 @@
 """The few file system calls that DataFrame readers and writers do not offer."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,6 +40,20 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def write_lines(spark: SparkSession, location: str, lines: Iterable[str]) -> None:
+    """Create a short text file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def read_lines(spark: SparkSession, location: str) -> list[str]:
+    """The lines of a short text file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with its scheme and its absolute path."""
     filesystem, path = hadoop_path(spark, location)

@@ -6,33 +6,43 @@ that is replayed is skipped, and no stored file is ever moved or deleted.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from noonarc.sources.filesystem import create_marker, list_names
+from noonarc.sources.filesystem import create_marker, list_names, read_lines, write_lines
 from noonarc.sources.results import no_rows
 from noonarc.sources.tables import on_days_of
 
 MAX_LIVE_FOLDERS = 64
+PART_LIST = "_parts"
 
 
 class KeyedTable:
     """A table with one row per key. It has one writer at a time, whose batch numbers must rise.
 
-    Once readers have to open ``max_live_folders``, the table is written anew as a single folder, which
-    starts a new generation of markers. The folders before it become ``unused_folders``.
+    Once readers have to open ``max_live_folders``, the changes are folded into the oldest rows, which starts a
+    new generation of markers. What that replaces becomes ``unused_folders``. A table with a row per sample is kept
+    ``by_day``: every folder then has a part for each day, and only the days that changed are written anew.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: list[str], max_live_folders: int = MAX_LIVE_FOLDERS
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: list[str],
+        max_live_folders: int = MAX_LIVE_FOLDERS,
+        by_day: bool = False,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(f"{schema}, _batch_id BIGINT, _present BOOLEAN")
         self._keys = keys
         self._max_live_folders = max_live_folders
+        self._by_day = by_day
 
     def last_batch(self) -> int:
         """The number of the latest finished batch, or -1."""
@@ -52,36 +62,34 @@ class KeyedTable:
         generation, names = self._live()
         if len(names) >= self._max_live_folders:
             generation += 1
-            self._write(generation, last_batch, self.read(), F.lit(True))
+            untouched, revised = self._apply_changes(names)
+            self._write(generation, last_batch, _visible(revised), F.lit(True), untouched)
         self._write(generation, batch_id, rows, F.lit(True) if delete_where is None else ~delete_where)
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest folder is usually by far the largest, so it is filtered, not regrouped."""
-        _, names = self._live()
-        rows = self._scan(names[:1])
-        if len(names) > 1:
-            changes = self._scan(names[1:])
-            rows = rows.join(changes, self._keys, "left_anti").unionByName(self._latest(changes, names[1:]))
-        return _visible(rows)
+        """The current rows."""
+        untouched, revised = self._apply_changes(self._live()[1])
+        return _visible(revised.unionByName(self._scan(untouched)) if untouched else revised)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns must be among the keys."""
         _, names = self._live()
-        versions = self._scan(names)
+        versions = self._scan(self._parts(names))
         if names and "day_no" in wanted.columns:
             versions = on_days_of(versions, wanted)
-        versions = versions.join(wanted, wanted.columns, "left_semi").select(self._schema.names)
+        versions = versions.join(self._joinable(wanted), wanted.columns, "left_semi").select(self._schema.names)
         return _visible(self._latest(versions, names))
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the latest batch stored."""
-        return _visible(self._scan(self._live()[1][-1:]))
+        return _visible(self._scan(self._parts(self._live()[1][-1:])))
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier batches that no new reader opens. Removing them is up to the table's owner."""
-        last_batch, (_, live) = self.last_batch(), self._live()
+        last_batch, live = self.last_batch(), set(self._parts(self._live()[1]))
         written = (name for name in list_names(self._spark, self._folder) if name[0].isdigit())
-        return [f"{self._folder}/{name}" for name in written if name not in live and _batch_of(name) < last_batch]
+        earlier = (part for name in written if _batch_of(name) < last_batch for part in self._own_parts(name))
+        return [f"{self._folder}/{part}" for part in earlier if part not in live]
 
     def _live(self) -> tuple[int, list[str]]:
         """The current generation and its folders, oldest first."""
@@ -90,19 +98,56 @@ class KeyedTable:
                 return generation, sorted(names)
         return 0, []
 
-    def _write(self, generation: int, batch_id: int, rows: DataFrame, is_present: Column) -> None:
+    def _write(
+        self, generation: int, batch_id: int, rows: DataFrame, is_present: Column, carried: Sequence[str] = ()
+    ) -> None:
         name = f"{batch_id:019d}-{uuid.uuid4().hex}"
-        versions = rows.withColumns({"_batch_id": F.lit(batch_id).cast("long"), "_present": is_present})
-        if "day_no" in self._keys:
+        path = f"{self._folder}/{name}"
+        versions = rows.withColumns({"_batch_id": F.lit(batch_id), "_present": is_present}).to(self._schema)
+        if self._by_day:
+            versions.withColumn("day", F.col("day_no")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+            write_lines(self._spark, f"{path}/{PART_LIST}", [*carried, *self._own_parts(name)])
+        elif "day_no" in self._keys:
             # Lets a reader of a few days skip most row groups of a long history.
-            versions = versions.sortWithinPartitions("day_no")
-        versions.to(self._schema).write.parquet(f"{self._folder}/{name}")
+            versions.sortWithinPartitions("day_no").write.parquet(path)
+        else:
+            versions.write.parquet(path)
         create_marker(self._spark, f"{self._folder}/_markers/{generation}/{name}")
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        if not names:
+    def _apply_changes(self, names: list[str]) -> tuple[list[str], DataFrame]:
+        """The oldest folder's parts that no later one touches, and the latest versions of all other keys.
+
+        The oldest folder is usually by far the largest, so it is filtered and not regrouped.
+        """
+        oldest, later = self._parts(names[:1]), self._parts(names[1:])
+        changed_days = set(map(_day_of, later))
+        untouched = [part for part in oldest if self._by_day and _day_of(part) not in changed_days]
+        rows = self._scan(sorted(set(oldest) - set(untouched)))
+        if later:
+            changes = self._scan(later)
+            unchanged = rows.join(self._joinable(changes), self._keys, "left_anti")
+            rows = unchanged.unionByName(self._latest(changes, names[1:]))
+        return untouched, rows
+
+    def _parts(self, names: list[str]) -> list[str]:
+        """Where the rows of these folders are, including the days that they carry over from earlier ones."""
+        if not self._by_day:
+            return names
+        return [part for name in names for part in read_lines(self._spark, f"{self._folder}/{name}/{PART_LIST}")]
+
+    def _own_parts(self, name: str) -> list[str]:
+        if not self._by_day:
+            return [name]
+        return [f"{name}/{day}" for day in list_names(self._spark, f"{self._folder}/{name}") if day.startswith("day=")]
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        if not parts:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{name}" for name in names))
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{part}" for part in parts))
+
+    def _joinable(self, rows: DataFrame) -> DataFrame:
+        # Samples compress so well that Spark would take millions of them for few enough to broadcast.
+        return rows.hint("merge") if self._by_day else rows
 
     def _latest(self, versions: DataFrame, names: list[str]) -> DataFrame:
         """Each key's latest version, among rows that come from these folders."""
@@ -116,5 +161,9 @@ def _batch_of(folder_name: str) -> int:
     return int(folder_name.split("-")[0])
 
 
+def _day_of(part: str) -> str:
+    return part.partition("/")[2]
+
+
 def _visible(versions: DataFrame) -> DataFrame:
     return versions.where("_present").drop("_batch_id", "_present")

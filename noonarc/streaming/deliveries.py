@@ -9,7 +9,7 @@ from noonarc.operators.versions import (
     diffuse_versions,
     with_origin,
 )
-from noonarc.sources.keyed_table import KeyedTable
+from noonarc.sources.keyed_table import MAX_LIVE_FOLDERS, KeyedTable
 from noonarc.workspace import staged
 
 
@@ -17,11 +17,11 @@ class DiffuseStore:
     """One reading per site, channel, day and instant: the version that arrived last.
 
     Which version wins depends on the versions alone. Merges may therefore come in any order, and one
-    that is repeated or retried changes nothing.
+    that is repeated or retried changes nothing. A merge reads and rewrites no day that has had no delivery.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, DIFFUSE_VERSION_SCHEMA, INSTANT_KEY)
+    def __init__(self, spark: SparkSession, folder: str, max_live_folders: int = MAX_LIVE_FOLDERS) -> None:
+        self._table = KeyedTable(spark, folder, DIFFUSE_VERSION_SCHEMA, INSTANT_KEY, max_live_folders, by_day=True)
 
     def merge(self, samples: DataFrame) -> None:
         """Merge stored samples, or delivered ones with a ``line_id``. Only their instants are written."""

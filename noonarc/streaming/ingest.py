@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from noonarc.functions.clock import WHOLE_DAY, taken_within
 from noonarc.layout import DAY_KEY
+from noonarc.operators.joins import join_lookup
 from noonarc.operators.lines import FILE_KINDS, PROVENANCE, file_family, load_lines, rejected_lines
 from noonarc.sources.results import read_stored
 from noonarc.sources.tables import on_days_of
 from noonarc.streaming.job import StreamJob, append_rows, for_each_batch
+from noonarc.workspace import materialize
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
@@ -44,8 +46,8 @@ def deduplicate_sky(sky: DataFrame, folder: str) -> StreamJob:
     """Store each different sky sample once, however often and however late it is sent again.
 
     With no limit on lateness, ``dropDuplicates`` would keep a second copy of every sample as stream
-    state. The table serves as that memory instead, and a batch reads back only the days it touches.
-    A batch that is replayed after a crash finds what it had stored, and adds just the rest.
+    state. The table serves as that memory instead, and a batch reads back only the sites and days it
+    touches. A batch that is replayed after a crash finds what it had stored, and adds just the rest.
     """
     samples = sky.where(taken_within(WHOLE_DAY)).select(*DAY_KEY, "frac", "variability")
 
@@ -53,8 +55,10 @@ def deduplicate_sky(sky: DataFrame, folder: str) -> StreamJob:
         return read_stored(sky.sparkSession, f"{folder}/table", samples.schema)
 
     def write(_: int, batch: DataFrame) -> None:
+        touched = materialize(batch.select(DAY_KEY).distinct())
+        known = join_lookup(on_days_of(stored(), touched), touched, DAY_KEY, "left_semi")
         # Samples compress so well that Spark would take millions of them for few enough to broadcast.
-        unseen = batch.subtract(on_days_of(stored(), batch).hint("merge"))
-        unseen.hint("rebalance", "day_no").write.mode("append").partitionBy("day_no").parquet(f"{folder}/table")
+        unseen = batch.subtract(known.hint("merge")).hint("rebalance", "day_no")
+        unseen.sortWithinPartitions("day_no", "site_id").write.parquet(f"{folder}/table", "append", "day_no")
 
     return StreamJob([for_each_batch(samples, f"{folder}/checkpoint", write)], stored)

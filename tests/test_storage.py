@@ -59,9 +59,10 @@ def test_stored_models_score_as_the_whole_job_does(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/whole/metrics"), metrics.drop("first_day_no", "last_day_no"))
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
+@pytest.mark.parametrize(("by_day", "n_unused"), [(False, 6), (True, 8)])
+def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, by_day, n_unused):
     batches = [{1: 1, 2: 2, 3: 3}, {2: 20, 4: None}, {1: None}, {}, {1: 100, 3: None}, {5: 5}]
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["day_no"], max_live_folders=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["day_no"], max_live_folders=3, by_day=by_day), {}
     assert_same_rows(table.read(), [])
     for batch_id, batch in enumerate(batches):
         table.upsert(batch_id, frame(spark, SCHEMA, batch.items()), delete_where=F.col("value").isNull())
@@ -73,7 +74,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_p
         assert_same_rows(table.read_matching(wanted), [row for row in expected.items() if row[0] in (1, 3)])
         assert_same_rows(table.read_last_batch(), [row for row in batch.items() if row[1] is not None])
 
-    assert len(table.unused_folders()) == 6
+    assert len(table.unused_folders()) == n_unused
     for folder in table.unused_folders():
         shutil.rmtree(folder)
     assert dict(table.read().collect()) == expected
@@ -107,6 +108,20 @@ def test_deliveries_merge_alike_in_any_order_and_when_repeated(spark, tmp_path,
     assert_same_rows(DiffuseStore(spark, str(tmp_path)).read().select("frac", "diffuse", "origin"), expected)
 
 
+def test_a_delivery_for_one_day_leaves_the_other_days_files_alone_across_compactions(spark, tmp_path):
+    def files_of(days: str) -> dict[Path, float]:
+        return {path: path.stat().st_mtime for path in tmp_path.rglob(f"day={days}/*.parquet")}
+
+    store, stored = DiffuseStore(spark, str(tmp_path), max_live_folders=2), slow_days(1, [1, 2, 3])[DIFFUSE.table]
+    store.merge(frame(spark, DIFFUSE.table, stored))
+    before, delivered = files_of("[13]"), [(1, 1, 2, frac, 0.01, 7.0, arrival(9)) for frac in (0.01, 0.02, 0.03)]
+    for row in delivered:
+        store.merge(frame(spark, DIFFUSE.table, [row]))
+    assert sorted(path.name for path in (tmp_path / "_markers").iterdir()) == ["0", "1", "2"]
+    assert files_of("[13]") == before != {}
+    assert_same_rows(store.read().drop("origin"), [row[:-1] for row in stored + delivered])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
