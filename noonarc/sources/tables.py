@@ -1,8 +1,12 @@
 """The fleet's Parquet tables. Each is ``NAME.parquet`` in one data folder, as a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from noonarc.layout import FAMILIES, Family, Samples
+from noonarc.sources.filesystem import qualified
+from noonarc.sources.results import no_rows
 
 SCHEMAS = {
     "diffuse_samples": (
@@ -25,6 +29,8 @@ SCHEMAS = {
     "sites": "site_id BIGINT, site_name STRING, area_id BIGINT",
 }
 
+FILE_SCHEMA = "path STRING, length BIGINT, modified TIMESTAMP"
+
 MAX_LISTED_DAYS = 1000
 FILES_PER_BATCH = 1000
 MAX_FILE_AGE = "36500d"  # By default, a stream skips a new file whose modification time is a week old.
@@ -50,6 +56,28 @@ def read_samples(spark: SparkSession, data_dir: str) -> Samples:
     return Samples(*(read_series(spark, data_dir, family) for family in FAMILIES))
 
 
+def list_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of the three sample tables as rows of ``FILE_SCHEMA``, with paths from the data folder on."""
+    tables = [table_path(data_dir, family.table) for family in FAMILIES]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    path = F.substr("path", F.lit(len(qualified(spark, data_dir).rstrip("/")) + 2))
+    return files.select(path.alias("path"), "length", F.col("modificationTime").alias("modified"))
+
+
+def read_sample_files(spark: SparkSession, data_dir: str, paths: list[str]) -> Samples:
+    """The samples in some of the files that ``list_sample_files`` names."""
+
+    def read(family: Family) -> DataFrame:
+        table, schema = table_path(data_dir, family.table), StructType.fromDDL(SCHEMAS[family.table])
+        files = [f"{data_dir}/{path}" for path in paths if path.startswith(family.table)]
+        if not files:
+            return no_rows(spark, schema)
+        options = {} if files == [table] else {"basePath": table}
+        return spark.read.schema(schema).options(**options).parquet(*files)
+
+    return Samples(*map(read, FAMILIES))
+
+
 def on_days_of(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """Let the scan of a table skip the days that ``wanted`` lacks, ahead of a join with it.
 

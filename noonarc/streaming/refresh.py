@@ -1,7 +1,6 @@
 """Stored features, models and scores that batches of new samples bring up to date."""
 
 import logging
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,12 @@ from noonarc.operators.features import is_training_day
 from noonarc.operators.running_summaries import DAY_STATE_SCHEMA, revise_days, summarise_samples
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.keyed_table import KeyedTable
+from noonarc.sources.tables import FILE_SCHEMA, list_sample_files, read_sample_files
 from noonarc.workspace import staged
 
 logger = logging.getLogger(__name__)
 
-_MICROSECOND = timedelta(microseconds=1)
+BATCHES_PER_INTAKE = 10_000_000  # More than there are months in the range of a timestamp.
 
 
 class ScoreStore:
@@ -29,7 +29,9 @@ class ScoreStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        self._spark = spark
         self._settings = settings
+        self._files = KeyedTable(spark, f"{folder}/files", FILE_SCHEMA, ["path"])
         self._days = KeyedTable(spark, f"{folder}/days", DAY_STATE_SCHEMA, DAY_KEY)
         self._models = KeyedTable(spark, f"{folder}/models", MODEL_SCHEMA, SITE_KEY)
         self._scores = KeyedTable(spark, f"{folder}/scores", f"{SCORE_SCHEMA}, last_received TIMESTAMP_NTZ", DAY_KEY)
@@ -53,22 +55,43 @@ class ScoreStore:
             with staged(summarise_samples(samples, self._settings)) as arrivals:
                 self._apply(batch_id, arrivals)
 
-    def catch_up(self, samples: Samples) -> None:
-        """Add the samples that were received after the last batch, one calendar month at a time.
+    def catch_up(self, data_dir: str, allow_expired: bool = False) -> None:
+        """Add the files of the sample tables that no earlier call took in, one calendar month at a time.
 
-        The months are summarised together, however many there are. A batch's number is the time of its
-        latest arrival, so a store is fed either this way or by ``add_batch``.
+        Each file counts exactly once, whatever the ``received_at`` of its rows. New files are recorded before they
+        are read, so a stopped call is finished with the same files. A store is fed this way or by ``add_batch``.
+
+        Args:
+            allow_expired: Accept that recorded files are gone. Their samples still count.
+
+        Raises:
+            ValueError: If a recorded file has changed or is gone, since rows would then be lost or counted twice.
         """
         self._rescore()
-        if (last_batch := self._days.last_batch()) >= 0:
-            received_until = F.lit(str(datetime.min + last_batch * _MICROSECOND)).cast("timestamp_ntz")
-            samples = samples.where(F.col("received_at") > received_until)
+        self._finish_intake(data_dir)
+        listed, recorded = list_sample_files(self._spark, data_dir), self._files.read()
+        expected = recorded.join(listed, "path", "left_semi") if allow_expired else recorded
+        if altered := expected.subtract(listed).first():
+            raise ValueError(f"{data_dir}/{altered.path} was changed or removed after it was read; use a new store")
+        new = listed.join(recorded, "path", "left_anti")
+        if not new.isEmpty():
+            self._files.upsert(self._files.last_batch() + 1, new)
+            self._finish_intake(data_dir)
+
+    def _finish_intake(self, data_dir: str) -> None:
+        """Add the months that are still missing from the files last recorded. They are summarised together."""
+        last_batch = (self._files.last_batch() + 1) * BATCHES_PER_INTAKE - 1
+        if self._days.last_batch() >= last_batch:
+            return
+        paths = [file.path for file in self._files.read_last_batch().collect()]
+        samples = read_sample_files(self._spark, data_dir, paths)
         summaries = summarise_samples(samples, self._settings, also_by={"month": month_number("received_at")})
         with staged(summaries.sortWithinPartitions("month")) as arrivals:
-            for month, latest in sorted(arrivals.groupBy("month").agg(F.max("last_received")).collect()):
-                batch_id = (latest - datetime.min) // _MICROSECOND
-                self._apply(batch_id, arrivals.where(F.col("month") == month).drop("month"))
-                logger.info("Scores are current up to %s", latest)
+            months = sorted(month for (month,) in arrivals.select("month").distinct().collect())
+            for batch_id, month in enumerate(months, start=last_batch - len(months) + 1):
+                if batch_id > self._days.last_batch():
+                    self._apply(batch_id, arrivals.where(F.col("month") == month).drop("month"))
+                    logger.info("Added the new samples of month %d", month)
 
     def _apply(self, batch_id: int, arrivals: DataFrame) -> None:
         earlier = self._days.read_matching(arrivals.select(DAY_KEY))

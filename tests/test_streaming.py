@@ -2,8 +2,10 @@
 
 from itertools import compress
 from math import nan
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,7 +17,7 @@ from noonarc.sources.tables import stream_table
 from noonarc.streaming import daily
 from noonarc.streaming.refresh import ScoreStore
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import SLOW_SETTINGS, arrival, as_samples, curve, deliver, joined, odd_fleet, slow_days
+from tests.made_up import SLOW_SETTINGS, arrival, as_arrow, as_samples, curve, deliver, joined, odd_fleet, slow_days
 
 
 def forget_last_commits(folder) -> None:
@@ -176,6 +178,33 @@ def test_the_monthly_refresh_resumes_within_a_month_and_after_a_crash(spark, tmp
     assert_same_rows(refresh({}), scores)
 
 
+@pytest.mark.parametrize("received", [arrival(62), arrival(30)])
+def test_a_file_that_lands_with_an_equal_or_earlier_stamp_counts_exactly_once(spark, tmp_path, received):
+    def refresh(tables: dict):
+        data_dir = deliver(tmp_path / "data", tables)
+        return scoring.incremental_score_refresh(spark, data_dir, output_dir=f"{tmp_path}/out", settings=SLOW_SETTINGS)
+
+    last_day = slow_days(1, [62])
+    sky = [(*row[:-1], received) for row in last_day.pop("sky_samples")]
+    assert_same_rows(refresh(joined(slow_days(1, [59, 60, 61]), last_day)).select("day_no"), [(61,)])
+    refresh({"sky_samples": sky, "diffuse_samples": [(1, 1, 61, 0.5, 0.01, 500.0, received)]})
+    full_run = scoring.anomaly_scores(spark, f"{tmp_path}/data", settings=SLOW_SETTINGS)
+    assert full_run.count() == 2
+    assert_same_rows(refresh({}).drop("last_month"), full_run)
+
+
+def test_the_refresh_refuses_files_that_changed_or_vanished(spark, tmp_path):
+    data_dir, store = deliver(tmp_path / "da ta", slow_days(1, [5])), ScoreStore(spark, f"{tmp_path}/out")
+    store.catch_up(data_dir)
+    Path(data_dir, "ratio_samples.parquet/0.parquet").unlink()
+    with pytest.raises(ValueError, match="ratio_samples.parquet/0.parquet"):
+        store.catch_up(data_dir)
+    store.catch_up(data_dir, allow_expired=True)
+    pq.write_table(as_arrow("sky_samples", []), f"{data_dir}/sky_samples.parquet/0.parquet")
+    with pytest.raises(ValueError, match="sky_samples.parquet/0.parquet"):
+        store.catch_up(data_dir, allow_expired=True)
+
+
 def test_a_folder_cannot_be_resumed_with_other_settings_or_by_another_job(spark, tmp_path):
     data_dir, output_dir = deliver(tmp_path / "data", {}), f"{tmp_path}/out"
     streams.stream_ratio_daily(spark, data_dir, output_dir=output_dir)
