@@ -8,7 +8,7 @@ from noonarc.operators.quality import count_screened
 from noonarc.sources.archive import archive_manifest, read_archive, write_archive
 from noonarc.sources.filesystem import require_absent
 from noonarc.sources.results import publish
-from noonarc.sources.site_folders import read_site_files, read_site_folders
+from noonarc.sources.site_folders import list_site_folders, read_site_files, read_site_folders
 from noonarc.sources.tables import read_samples, read_table, table_path
 from noonarc.streaming.deliveries import DiffuseStore
 from noonarc.workspace import new_folder, resumable_folder
@@ -31,6 +31,15 @@ def import_site_folders(spark: SparkSession, input_dir: str, data_dir: str) -> D
     return count_screened(read_samples(spark, data_dir))
 
 
+def check_site_folders(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check that a folder has one layout and all 13 files of every site, without reading any of them.
+
+    Returns the sites. An absent or misplaced file fails the job with its path, and an empty one passes. The jobs that
+    read site folders make the same check first.
+    """
+    return spark.createDataFrame(zip(list_site_folders(spark, input_dir).site_ids), "site_id BIGINT")
+
+
 def load_diffuse_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loadable lines of delivered irradiance files, as diffuse samples.
 
@@ -82,6 +91,15 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.check_uploads(read_table(spark, data_dir, "raw_lines"))
 
 
+def missing_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of its 13 input files each instrument lacks, so that a failed upload cannot pass for a quiet day.
+
+    One row per site and required file. Its ``status`` is ``absent`` if it was never delivered, ``refused`` if no
+    delivery of it was accepted, and otherwise ``present``. A site is ready once all of them are present.
+    """
+    return lines.required_file_statuses(validate_uploads(spark, data_dir), read_table(spark, data_dir, "sites"))
+
+
 def build_sample_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Archive all samples by family and day, and return the manifest of what was stored.
 
