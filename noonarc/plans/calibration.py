@@ -1,8 +1,8 @@
-"""Jobs that follow the sensitivity of each channel, against its siblings and against nearby instruments."""
+"""Jobs that follow the sensitivity of each channel, against its siblings, nearby instruments and the sun."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noonarc.operators import areas, faults, gains
+from noonarc.operators import areas, faults, gains, photometry
 from noonarc.plans.daily import daily_cosine_fit
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.tables import read_table
@@ -92,3 +92,30 @@ def area_intercalibration(spark: SparkSession, data_dir: str, *, settings: Setti
 def _area_amplitudes(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     fits = daily_cosine_fit(spark, data_dir, settings=settings)
     return areas.area_amplitudes(fits, read_table(spark, data_dir, "sites"))
+
+
+def langley_calibration(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Calibrate each channel absolutely, by extrapolating each morning's direct beam to zero air mass.
+
+    One row per site, day and channel with steady morning samples between 2 and 6 air masses. ``v0`` is what the channel
+    would read above the atmosphere. Only a morning whose ``status`` is ``ok`` should be relied on.
+    """
+    return photometry.calibrate_mornings(_located_beam(spark, data_dir, settings))
+
+
+def aerosol_optical_depth(
+    spark: SparkSession, data_dir: str, *, radius_days: int = 7, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much haze dims the mid-day sun at each wavelength, by the calibrations of the mornings around that day.
+
+    One row per site, day and channel from 1 to 5. The depths are null without a good morning within ``radius_days``.
+    ``angstrom``, the same for all channels of a day, is high for small particles and low for large ones.
+    """
+    located = _located_beam(spark, data_dir, settings)
+    calibrations = photometry.smooth_calibrations(photometry.calibrate_mornings(located), radius_days)
+    return photometry.aerosol_depths(located, calibrations, settings)
+
+
+def _located_beam(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    beam, setups = (read_table(spark, data_dir, name) for name in ("beam_samples", "site_setups"))
+    return photometry.locate_beam(beam, setups, settings)

@@ -27,6 +27,11 @@ SCHEMAS = {
         "report_id BIGINT, site_id BIGINT, channel INT, first_day_no BIGINT, last_day_no BIGINT, remark STRING"
     ),
     "sites": "site_id BIGINT, site_name STRING, area_id BIGINT",
+    "site_setups": "site_id BIGINT, latitude DOUBLE, longitude DOUBLE, utc_offset DOUBLE, wavelengths_nm ARRAY<DOUBLE>",
+    "beam_samples": (
+        "site_id BIGINT, channel INT, day_no BIGINT, frac DOUBLE, beam DOUBLE, beam_var DOUBLE, "
+        "received_at TIMESTAMP_NTZ"
+    ),
 }
 
 FILE_SCHEMA = "path STRING, length BIGINT, modified TIMESTAMP"

@@ -102,6 +102,15 @@ def slow_days(site_id: int, days: Iterable[int], gains: Mapping[int, float] | No
     return joined(*(clear_day(site_id, day_no, gains, SLOW_CLOCK) for day_no in days))
 
 
+def sunny_beam(site_id: int, day_no: int, channel: int, v0: float, depth: float) -> list[tuple]:
+    """The direct beam through unchanging air, every 7.2 minutes, at a site on the equator with a solar clock."""
+    fracs = np.linspace(0.255, 0.745, 99).round(6)
+    declination = np.radians(23.45 * np.sin(2 * np.pi * (284 + day_no) / 365))
+    air_masses = 1 / (np.cos(declination) * np.cos(2 * np.pi * (fracs - 0.5)))
+    beams = v0 * (1 + 0.033 * np.cos(2 * np.pi * day_no / 365)) * np.exp(-depth * air_masses)
+    return [(site_id, channel, day_no, *sample, 0.05, arrival(day_no)) for sample in zip(fracs, beams, strict=True)]
+
+
 def feature_days(site_id: int, days: Iterable[int]) -> list[tuple]:
     """Complete days whose features follow a few common factors, in units of very different sizes."""
     shared, noise = np.random.default_rng(0), np.random.default_rng(site_id)
@@ -121,7 +130,7 @@ def odd_fleet() -> Tables:
     days += [clear_day(3, day) for day in (45, 95)]
     days += [clear_day(site, day, clock=SLOW_CLOCK) for site, day in ((4, 95), (4, 96), (5, 97), (6, 33), (7, -3))]
     days += [clear_day(1, 90, {4: 0}), clear_day(1, 91, {4: 0, 5: 0}, SLOW_CLOCK), clear_day(8, 90, {2: 0}, SLOW_CLOCK)]
-    return joined(*days, _odd_samples(), _odd_registers(), {"raw_lines": _odd_lines()})
+    return joined(*days, _odd_samples(), _odd_beam(), _odd_registers(), {"raw_lines": _odd_lines()})
 
 
 def _odd_samples() -> Tables:
@@ -162,6 +171,27 @@ def _odd_samples() -> Tables:
     return {"diffuse_samples": diffuse, "ratio_samples": ratio, "sky_samples": sky}
 
 
+def _odd_beam() -> Tables:
+    beam = [
+        row
+        for site_id, day_no in ((1, 10), (1, 17), (1, 25), (2, 10), (3, 10), (4, 10), (5, 10), (7, 10))
+        for channel in (-1, 0, *CHANNELS, 7)
+        for row in sunny_beam(site_id, day_no, channel, 1000 + day_no, 0.7 / (abs(channel) + 0.5))
+    ]
+    odd_values = (None, nan, inf, -9999.0, 0.0, 0.03, 0.3, 500.0)
+    beam += [(1, 2, 17, frac, value, 0.0, arrival(17)) for frac in odd_values for value in odd_values]
+    beam += [(1, 3, day, 0.3, 400.0, value, arrival(17)) for day in (None, 17, 33) for value in odd_values]
+    wavelengths = [415.0, 500.0, 615.0, 673.0, 870.0, 940.0]
+    setups = [
+        (1, 0.0, 15.0, 1.0, wavelengths),
+        (2, 1.0, -180.0, -12.0, [500.0, 500.0, None, -9999.0]),
+        (3, -9999.0, 0.0, 0.0, wavelengths),
+        (4, 0.0, nan, 0.0, wavelengths),
+        (5, 50.0, 0.0, 0.0, None),
+    ]
+    return {"beam_samples": beam, "site_setups": setups}
+
+
 def _odd_registers() -> Tables:
     reports = [
         (1, 1, 70, 74),
