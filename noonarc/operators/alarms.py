@@ -42,6 +42,15 @@ def flag_scores(scores: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def compare_alarms(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each day's scores in two runs of ``flag_scores``, and whether its alarm was raised, cleared or kept."""
+    before = old.select(*DAY_KEY, F.col("squared_residual").alias("old_score"), F.col("flagged").alias("was_flagged"))
+    after = new.select(*DAY_KEY, F.col("squared_residual").alias("new_score"), "flagged")
+    was, now = F.col("was_flagged"), F.col("flagged")
+    alarm = F.when(was & now, "kept").when(now, "raised").when(was, "cleared").otherwise("none")
+    return before.join(after, DAY_KEY, "full").select(*DAY_KEY, "old_score", "new_score", alarm.alias("alarm"))
+
+
 def merge_episodes(flags: DataFrame, max_gap_days: int) -> DataFrame:
     """Runs of flagged days. A healthy score ends a run; days without a score do only beyond the gap."""
     by_day = Window.partitionBy(SITE_KEY).orderBy("day_no")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from noonarc.functions.clock import WHOLE_DAY, taken_within
 from noonarc.functions.values import is_measured
-from noonarc.layout import CURVE_KEY, DAY_KEY, RATIO
+from noonarc.layout import CURVE_KEY, DAY_KEY, FAMILIES, RATIO, Family, Samples
 from noonarc.operators.daily import summarise_readings
 from noonarc.operators.lanes import aggregate_in_lanes, split_lanes
 from noonarc.settings import DEFAULTS, Settings
@@ -36,6 +36,26 @@ def summarise_current_ratios(ratio: DataFrame, settings: Settings = DEFAULTS) ->
     return summarise_readings(usable, RATIO, settings)
 
 
+def corrected_samples(stored: Samples, delivered: Samples) -> Samples:
+    """All three series with the deliveries merged in: each instant's winning version, if that is a real measurement.
+
+    Versions compete as in ``current_versions``. A winner that holds no measurement does not bring back an older one.
+    """
+
+    def correct(family: Family, old: DataFrame, new: DataFrame) -> DataFrame:
+        values, instant = list(dict.fromkeys([family.reading, family.variability])), [*DAY_KEY, "frac"]
+        versions = old.unionByName(new, allowMissingColumns=True).where(taken_within(WHOLE_DAY))
+        winner = f"max(struct(received_at, line_id, {', '.join(values)}))"
+        if family.has_channel:
+            current = split_lanes(aggregate_in_lanes(versions, instant, winner=winner), instant, ["winner"])
+        else:
+            current = versions.groupBy(instant).agg(F.expr(winner).alias("winner"))
+        measured = is_measured(family.reading) & is_measured(family.variability)
+        return current.select("*", "winner.*").where(measured).select(old.columns)
+
+    return Samples(*map(correct, FAMILIES, stored, delivered))
+
+
 def diffuse_versions(samples: DataFrame) -> DataFrame:
     """Diffuse samples that name an instant, as versions of it. Those with a ``line_id`` were delivered."""
     is_stored = "line_id" not in samples.columns

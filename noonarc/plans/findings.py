@@ -11,7 +11,7 @@ from noonarc.plans.inputs import feature_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.results import publish
 from noonarc.sources.tables import read_samples, read_series, read_table
-from noonarc.workspace import materialize, new_folder
+from noonarc.workspace import materialize, output_folder
 
 
 def top_anomalous_days(
@@ -99,7 +99,7 @@ def correct_flagged_samples(
     """
     diffuse, flags = read_series(spark, data_dir, DIFFUSE), _flags(spark, data_dir, settings)
     corrected = alarms.rescale_flagged_days(diffuse, flags, settings.label_channel)
-    return publish(corrected, output_dir or new_folder(spark, "corrected"))
+    return publish(corrected, output_folder(spark, output_dir, "corrected"))
 
 
 def _scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

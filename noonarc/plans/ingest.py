@@ -11,7 +11,7 @@ from noonarc.sources.results import publish
 from noonarc.sources.site_folders import list_site_folders, read_site_files, read_site_folders
 from noonarc.sources.tables import read_samples, read_table, table_path
 from noonarc.streaming.deliveries import DiffuseStore
-from noonarc.workspace import new_folder, resumable_folder
+from noonarc.workspace import output_folder, resumable_folder
 
 
 def import_site_folders(spark: SparkSession, input_dir: str, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, *, output_dir: str
     ``field_no``) or ``bad_day``. Blank lines are not counted as bad.
     """
     rejected = lines.rejected_lines(read_table(spark, data_dir, "raw_lines"))
-    return publish(rejected, output_dir or new_folder(spark, "quarantine"))
+    return publish(rejected, output_folder(spark, output_dir, "quarantine"))
 
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import hashlib
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from noonarc.sources.filesystem import create_marker, hadoop_path, list_names
 from noonarc.sources.results import publish
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -51,13 +54,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, folder: str | None, purpose: str) -> str:
+    """The folder that a job was given for its results, or else a new one, whose place is logged."""
+    if not folder:
+        folder = new_folder(spark, purpose)
+        logger.warning("No output folder was given, so the results go to %s", folder)
+    return folder
+
+
 def resumable_folder(spark: SparkSession, folder: str | None, purpose: str, *parameters: object) -> str:
     """The folder of a job that builds on its earlier runs; a new one if none is given.
 
     State that was summed under other parameters would give wrong results without any sign of it. So the
     first run leaves a digest of its purpose and parameters, and a later run with others is refused.
     """
-    folder = folder or new_folder(spark, purpose)
+    folder = output_folder(spark, folder, purpose)
     digest = hashlib.sha256(repr((purpose, *parameters)).encode()).hexdigest()
     recorded = list_names(spark, f"{folder}/_parameters")
     if not recorded:
