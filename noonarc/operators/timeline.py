@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from noonarc.functions.clock import WHOLE_DAY, second_of_day, taken_within, window_seconds
 from noonarc.functions.values import is_measured
-from noonarc.layout import CHANNEL_KEY, CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY, Family
+from noonarc.layout import CHANNEL_KEY, CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY, Family, Samples
 from noonarc.operators.joins import join_lookup
 from noonarc.operators.lanes import LANES, aggregate_in_lanes, split_lanes
 from noonarc.operators.runs import with_run_numbers
-from noonarc.operators.screening import is_steady, screen
+from noonarc.operators.screening import across_families, is_steady, screen
 from noonarc.settings import DEFAULTS, Settings
 
 MIN_WINDOW_SAMPLES = 3
@@ -119,23 +119,27 @@ def _join_equal_neighbours(pieces: DataFrame, keys: list[str], adjoins: Column |
     )
 
 
-def find_clock_faults(diffuse: DataFrame, min_samples: int) -> DataFrame:
-    """Per channel and upload, the samples whose time cannot be right.
+def find_clock_faults(samples: Samples, min_samples: int) -> DataFrame:
+    """Per series and upload, the samples whose time cannot be right.
 
-    A clock has ``restarted`` if it dates a sample before day 1. It has ``stalled`` if one upload puts
-    ``min_samples`` readings, not all alike, on one instant; a stretch that is merely re-sent does not.
+    A clock has ``restarted`` if it dates a sample before day 1, whatever the time of day. It has ``stalled`` if one
+    upload puts ``min_samples`` readings, not all alike, on one instant; a stretch that is merely re-sent does not.
     """
-    upload = ["site_id", "received_at", "day_no"]
-    tallies = {"n": "count(*)", "least": "min(diffuse)", "greatest": "max(diffuse)"}
-    instants = aggregate_in_lanes(diffuse.where(taken_within(WHOLE_DAY)), [*upload, "frac"], **tallies)
-    is_stalled = (F.col("n") >= min_samples) & (F.col("least") < F.col("greatest"))
-    return (
-        split_lanes(instants, [*upload, "frac"], list(tallies))
-        .withColumn("fault", F.when(F.col("day_no") < 1, "restarted").when(is_stalled, "stalled"))
-        .where(F.col("fault").isNotNull() & (F.col("n") > 0))
-        .groupBy(*CHANNEL_KEY, "received_at", "day_no", "fault")
-        .agg(F.sum("n").alias("n"), F.min("frac").alias("from_frac"), F.max("frac").alias("to_frac"))
-    )
+    instant = ["family", "site_id", "received_at", "day_no", "frac"]
+    tallies = {"n": "count(*)", "least": "min(reading)", "greatest": "max(reading)"}
+    is_stalled = F.isnotnull("frac") & (F.col("n") >= min_samples) & (F.col("least") < F.col("greatest"))
+
+    def find(series: DataFrame) -> DataFrame:
+        dated = series.where(F.isnotnull("day_no")).withColumn("frac", F.when(taken_within(WHOLE_DAY), F.col("frac")))
+        return (
+            split_lanes(aggregate_in_lanes(dated, instant, **tallies), instant, list(tallies))
+            .withColumn("fault", F.when(F.col("day_no") < 1, "restarted").when(is_stalled, "stalled"))
+            .where(F.col("fault").isNotNull() & (F.col("n") > 0))
+            .groupBy("family", *CHANNEL_KEY, "received_at", "day_no", "fault")
+            .agg(F.sum("n").alias("n"), F.min("frac").alias("from_frac"), F.max("frac").alias("to_frac"))
+        )
+
+    return across_families(samples, find)
 
 
 def moving_variability(diffuse: DataFrame, radius_seconds: int, settings: Settings = DEFAULTS) -> DataFrame:

@@ -130,12 +130,12 @@ def stuck_sensor_runs(
 
 
 def clock_fault_report(spark: SparkSession, data_dir: str, *, min_samples: int = 5) -> DataFrame:
-    """The uploads in which a logger's clock restarted, or stood still and so bent that day's cosine.
+    """The uploads in which a logger's clock restarted, or stood still and so distorted that day's features.
 
-    One row per site, channel, upload, day and ``fault``. A clock has ``restarted`` if it dates samples before
-    day 1, and ``stalled`` if it gives ``min_samples`` changing readings the same time.
+    One row per family, site, channel, upload, day and ``fault``. A clock has ``restarted`` if it dates samples
+    before day 1, and ``stalled`` if it gives ``min_samples`` changing readings the same time.
     """
-    return timeline.find_clock_faults(read_series(spark, data_dir, DIFFUSE), min_samples)
+    return timeline.find_clock_faults(read_samples(spark, data_dir), min_samples)
 
 
 def moving_diffuse_variability(

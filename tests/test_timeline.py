@@ -8,7 +8,7 @@ from noonarc.operators import timeline
 from noonarc.operators.regimes import cluster_regimes, sky_profiles
 from noonarc.plans.catalog import JOBS
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import arrival, curve, deliver, frame
+from tests.made_up import arrival, as_samples, curve, deliver, frame
 
 
 def sky_at(spark, variabilities: list[tuple[int, float]]):
@@ -77,3 +77,22 @@ def fast_dir(spark, tmp_path_factory) -> str:
 )
 def test_a_fast_logger(spark, fast_dir, name):
     assert_same_rows(JOBS[name](spark, fast_dir), run_sql(name, fast_dir))
+
+
+def test_a_stall_and_a_restart_are_found_in_every_series_and_a_resend_is_not(spark):
+    received = arrival(9)
+    stall = [(5, 0.4, float(reading)) for reading in range(5)]
+    restart = [(0, 0.1, 1.0), (0, 0.2, 1.0), (0, None, 1.0)]
+    harmless = [(1, 0.6, 3.0)] * 9 + [(6, 0.4, float(i)) for i in range(4)] + [(7, None, float(i)) for i in range(5)]
+    rows = stall + restart + harmless
+    tables = {
+        DIFFUSE.table: [(1, 2, day, frac, 0.01, reading, received) for day, frac, reading in rows],
+        RATIO.table: [(1, 6, *row, 0.01, received) for row in rows],
+        SKY.table: [(1, *row, received) for row in rows] + [(1, 6, 0.4, 9.0, arrival(10))],
+    }
+    expected = [
+        (family, 1, channel, received, *fault)
+        for family, channel in (("diffuse", 2), ("ratio", 6), ("sky", 0))
+        for fault in ((5, "stalled", 5, 0.4, 0.4), (0, "restarted", 3, 0.1, 0.2))
+    ]
+    assert_same_rows(timeline.find_clock_faults(as_samples(spark, tables), 5), expected)
