@@ -3,11 +3,11 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.functions.arrays import gathered
-from noonarc.functions.clock import day_rank
+from noonarc.functions.clock import day_rank, slot_of_day
 from noonarc.functions.cosine import fit_error
 from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FIT_VALUES
@@ -130,3 +130,27 @@ def ranked_curves(screened: DataFrame) -> DataFrame:
         .join(ranks.hint("shuffle_hash"), CURVE_KEY)
         .select(*CHANNEL_KEY, "day_no", "day_rank", F.size("fracs").cast("long").alias("n"), "fracs", "readings")
     )
+
+
+def curve_parts(screened: DataFrame, slices_per_day: int, max_samples: int) -> DataFrame:
+    """The arrays of ``gather_curves``, cut by ``time_slice`` and then into parts of at most ``max_samples``.
+
+    Equal samples are counted before they are put in order, so even a stalled clock makes no row larger than that.
+    """
+    slice_key = [*CHANNEL_KEY, "day_no", "time_slice"]
+    in_order = Window.partitionBy(slice_key).orderBy("frac", "diffuse")
+    start, stop, part_start = F.col("stop") - F.col("count"), F.col("stop"), F.col("part") * max_samples
+    copies = F.least(stop, part_start + max_samples) - F.greatest(start, part_start)
+    expanded = F.flatten(F.transform("points", lambda point: F.array_repeat(point, point.copies)))
+    return (
+        screened.withColumn("time_slice", slot_of_day(slices_per_day))
+        .groupBy(*slice_key, "frac", "diffuse")
+        .count()
+        .withColumn("stop", F.sum("count").over(in_order))
+        .withColumn("part", F.explode(F.sequence(F.floor(start / max_samples), F.floor((stop - 1) / max_samples))))
+        .withColumn("copies", copies.cast("int"))
+        .groupBy(*slice_key, "part")
+        .agg(F.sum("copies").alias("n"), gathered("frac", "diffuse", "copies").alias("points"))
+        .withColumn("points", expanded)
+        .select(*slice_key, "part", "n", F.col("points.frac").alias("fracs"), F.col("points.diffuse").alias("readings"))
+    )

@@ -50,11 +50,27 @@ def daily_diffuse_series(spark: SparkSession, data_dir: str, *, settings: Settin
     """Each channel's screened samples of a day as one ordered curve, for plotting or export.
 
     One row per site, channel and day, with the paired arrays ``fracs`` and ``readings``. ``day_rank`` numbers a
-    channel's days from 1.
+    channel's days from 1. A curve must fit in a task's memory; ``daily_diffuse_parts`` has no such limit.
     """
     return curves.ranked_curves(screen_sunny_diffuse(spark, data_dir, settings=settings))
 
 
+def daily_diffuse_parts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    slices_per_day: int = 24,
+    max_samples: int = 10_000,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The daily curves in parts of bounded size, for loggers too fast for a whole day to fit in one row.
+
+    One row per site, channel, day, ``time_slice`` and ``part``. In that order, a curve's parts join up to its arrays
+    in ``daily_diffuse_series``.
+    """
+    return curves.curve_parts(screen_sunny_diffuse(spark, data_dir, settings=settings), slices_per_day, max_samples)
+
+
 def daily_cosine_fit(
     spark: SparkSession, data_dir: str, *, negative_branch: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from noonarc import Settings
 from noonarc.layout import CHANNELS, DIFFUSE, FIT_VALUES
 from noonarc.numerics import cosine
-from noonarc.operators.curves import fit_daily_curves, fit_shared_shapes, on_negative_branch, ranked_curves
+from noonarc.operators.curves import curve_parts, fit_daily_curves, fit_shared_shapes, on_negative_branch, ranked_curves
 from noonarc.operators.robust import fit_robust_curves
 from noonarc.plans import daily
 from tests import brute_force
@@ -190,3 +190,12 @@ def test_gathered_curves_keep_times_and_readings_paired(spark):
     rows = curve([0.6, 0.4, 0.4, 0.4], [1.0, nan, 3.0, 3.0], day_no=9) + curve([0.5], [2.0], day_no=-1)
     expected = [(1, 1, -1, 1, 1, [0.5], [2.0]), (1, 1, 9, 2, 4, [0.4, 0.4, 0.4, 0.6], [3.0, 3.0, nan, 1.0])]
     assert_same_rows(ranked_curves(frame(spark, DIFFUSE.table, rows)), expected)
+
+
+def test_the_bounded_parts_of_a_curve_join_up_to_its_whole_arrays(spark):
+    stalled = curve([0.5] * 40, [7.0] * 23 + [nan] * 3 + [*range(14)])
+    samples = frame(spark, DIFFUSE.table, curve(FRACS, arc(FRACS)) * 2 + stalled).repartition(3)
+    parts, whole = curve_parts(samples, 24, 5).orderBy("time_slice", "part").collect(), ranked_curves(samples).first()
+    assert all(1 <= part.n == len(part.fracs) <= 5 for part in parts)
+    for name in ("fracs", "readings"):
+        np.testing.assert_array_equal(np.concatenate([part[name] for part in parts]), whole[name])
