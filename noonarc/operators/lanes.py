@@ -15,6 +15,12 @@ from noonarc.layout import CHANNELS
 LANES = range(len(CHANNELS))
 
 
+def with_lanes(samples: DataFrame) -> DataFrame:
+    """Add each sample's ``bank`` and ``lane``, which add up to its channel."""
+    laned = samples.withColumn("lane", F.pmod(F.col("channel").cast("long") - CHANNELS[0], len(LANES)))
+    return laned.withColumn("bank", F.col("channel") - F.col("lane"))
+
+
 def aggregate_in_lanes(samples: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Group by ``keys`` and ``bank``. Each SQL aggregate gives a column ``<name>_<lane>`` per channel."""
     in_lanes = (
@@ -22,11 +28,7 @@ def aggregate_in_lanes(samples: DataFrame, keys: Sequence[str], **aggregates: st
         for name, aggregate in aggregates.items()
         for lane in LANES
     )
-    return (
-        samples.withColumn("lane", F.pmod(F.col("channel").cast("long") - CHANNELS[0], len(LANES)))
-        .groupBy(*keys, (F.col("channel") - F.col("lane")).alias("bank"))
-        .agg(*in_lanes)
-    )
+    return with_lanes(samples).groupBy(*keys, "bank").agg(*in_lanes)
 
 
 def split_lanes(rows: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.functions.clock import WHOLE_DAY, arrival_day, taken_within
 from noonarc.functions.values import is_finite, is_measured
-from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, MISSING_MARK, RATIO, SKY, Samples
-from noonarc.operators.features import block_position, daily_blocks
-from noonarc.operators.lanes import LANES, aggregate_in_lanes, split_lanes
-from noonarc.operators.screening import across_families, screen
+from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FAMILIES, MISSING_MARK, RATIO, SKY, Family, Samples
+from noonarc.operators.curve_sums import basis_for, summarise_curves
+from noonarc.operators.curves import with_cosines
+from noonarc.operators.daily import is_covered, moments, statistics
+from noonarc.operators.lanes import LANES, with_lanes
+from noonarc.operators.screening import across_families, family_keys, passes_screen, screen
 from noonarc.settings import DEFAULTS, Settings
 
 SOURCE_KEY = ["family", "site_id"]
@@ -37,35 +40,44 @@ def count_screened(samples: Samples, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def profile_readings(samples: Samples) -> DataFrame:
-    """Each series' null, non-finite and marked readings, the range of the others, and its repeated instants."""
-    return (
-        across_families(samples, _count_readings)
-        .join(across_families(samples, _count_instants), SERIES_KEY, "left")
-        .withColumn("n_repeats", F.col("n_timed") - F.zeroifnull("n_instants"))
-        .drop("n_timed", "n_instants")
-    )
-
-
-def _count_readings(series: DataFrame) -> DataFrame:
-    measured = F.when(is_measured("reading"), F.col("reading"))
-    return series.groupBy(SERIES_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("reading").isNull()).alias("n_null"),
-        F.count_if(~is_finite("reading")).alias("n_non_finite"),
-        F.count_if(F.col("reading") == MISSING_MARK).alias("n_marked"),
-        F.min(measured).alias("min_reading"),
-        F.max(measured).alias("max_reading"),
-        F.count_if(taken_within(WHOLE_DAY)).alias("n_timed"),
-    )
+    """Each series' null, non-finite and marked readings, the range of the others, and its repeated instants.
 
+    One scan feeds two groupings: by channel for the readings, and by instant, with a flag per channel, for the repeats.
+    """
+    bank, is_timed = [*SOURCE_KEY, "bank"], F.col("is_timed")
+    counted = {
+        "n_rows": F.lit(True),
+        "n_null": F.col("reading").isNull(),
+        "n_non_finite": ~is_finite("reading"),
+        "n_marked": F.col("reading") == MISSING_MARK,
+        "n_timed": is_timed,
+    }
+    extremes, measured = {"min_reading": F.min, "max_reading": F.max}, F.when(is_measured("reading"), F.col("reading"))
+    instants_by_lane = F.max(F.when(F.isnull("channel"), F.col("seen"))).over(Window.partitionBy(bank))
+
+    def profile(series: DataFrame) -> DataFrame:
+        return (
+            with_lanes(series.withColumn("is_timed", taken_within(WHOLE_DAY)))
+            .groupingSets([[*bank, "channel"], [*bank, "day_no", "frac"]], *bank, "channel", "day_no", "frac")
+            .agg(
+                *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+                *(extreme(measured).alias(name) for name, extreme in extremes.items()),
+                F.bit_or(F.when(is_timed, F.expr("shiftleft(1, int(lane))"))).alias("seen"),
+            )
+            .groupBy(*bank, "channel")
+            .agg(
+                *(F.sum(name).alias(name) for name in counted),
+                *(extreme(name).alias(name) for name, extreme in extremes.items()),
+                F.array(*(F.count_if(F.getbit("seen", F.lit(lane)) == 1) for lane in LANES)).alias("seen"),
+            )
+        )
 
-def _count_instants(series: DataFrame) -> DataFrame:
-    """Counted apart, so that the one shuffle with a row per instant carries only a flag per channel."""
-    instants = aggregate_in_lanes(
-        series.where(taken_within(WHOLE_DAY)), [*SOURCE_KEY, "day_no", "frac"], seen="max(true)"
+    return (
+        across_families(samples, profile)
+        .withColumn("n_repeats", F.col("n_timed") - instants_by_lane[F.col("channel") - F.col("bank")])
+        .where(F.isnotnull("channel"))
+        .drop("bank", "n_timed", "seen")
     )
-    counts = instants.groupBy(*SOURCE_KEY, "bank").agg(*(F.count(f"seen_{i}").alias(f"n_instants_{i}") for i in LANES))
-    return split_lanes(counts, SOURCE_KEY, ["n_instants"])
 
 
 def arrival_delays(samples: Samples) -> DataFrame:
@@ -87,15 +99,29 @@ def arrival_delays(samples: Samples) -> DataFrame:
 
 
 def explain_days(samples: Samples, calendar: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each listed or sampled day, the blocks of features that it has and the first thing it lacks."""
-    position = F.col("position")
-    first_ratio, first_sky = block_position(RATIO, F.lit(CHANNELS[0])), block_position(SKY)
-    sampled = across_families(samples, lambda series: series.select(*DAY_KEY, F.lit(True).alias("sampled")).distinct())
-    evidence = (
-        calendar.select(*DAY_KEY, F.lit(True).alias("listed"))
-        .unionByName(sampled, allowMissingColumns=True)
-        .unionByName(daily_blocks(samples, settings).dropna().drop("values"), allowMissingColumns=True)
-    )
+    """For each listed or sampled day, the blocks of features that it has and the first thing it lacks.
+
+    The samples that fail the screen are grouped beside the others, so one scan also tells which days were sampled.
+    """
+
+    def blocks(family: Family, series: DataFrame) -> DataFrame:
+        keys, kept = [*CURVE_KEY, "family", "kept"], F.col("kept")
+        counts = passes_screen(family, settings) & (F.col("channel").isin(*CHANNELS) if family.has_channel else True)
+        dated = series.where(F.isnotnull("day_no"))
+        marked = dated.select(*family_keys(family), "day_no", "frac", family.reading, counts.alias("kept"))
+        if family == DIFFUSE:
+            sums = summarise_curves(marked, basis_for(settings), keys)
+            daily = with_cosines(sums.withColumn("n", F.when(kept, F.col("n")).otherwise(0)), settings)
+        else:
+            summed = marked.groupBy(keys).agg(*moments(family.reading))
+            daily = summed.select(*keys, *statistics(family, kept & is_covered(family, settings)))
+        return daily.select(*DAY_KEY, "family", F.isnotnull(family.values[0]).alias("usable"))
+
+    def n_usable(family: Family) -> Column:
+        return F.count_if(F.col("usable") & (F.col("family") == family.name))
+
+    listed = calendar.where(F.isnotnull("day_no")).select(*DAY_KEY, F.lit(True).alias("listed"))
+    evidence = reduce(DataFrame.union, map(blocks, FAMILIES, samples)).unionByName(listed, allowMissingColumns=True)
     outcome = (
         F.when(~F.col("sampled"), "no_samples")
         .when(F.col("n_fits") < len(CHANNELS), "missing_fit")
@@ -104,14 +130,13 @@ def explain_days(samples: Samples, calendar: DataFrame, settings: Settings = DEF
         .otherwise("complete")
     )
     return (
-        evidence.where(F.col("day_no").isNotNull())
-        .groupBy(DAY_KEY)
+        evidence.groupBy(DAY_KEY)
         .agg(
-            (F.count("sampled") > 0).alias("sampled"),
+            (F.count("family") > 0).alias("sampled"),
             (F.count("listed") > 0).alias("listed"),
-            F.count_if(position < first_ratio).alias("n_fits"),
-            F.count_if((position >= first_ratio) & (position < first_sky)).alias("n_ratios"),
-            (F.count_if(position == first_sky) > 0).alias("has_sky"),
+            n_usable(DIFFUSE).alias("n_fits"),
+            n_usable(RATIO).alias("n_ratios"),
+            (n_usable(SKY) > 0).alias("has_sky"),
         )
         .withColumn("outcome", outcome)
         .drop("sampled")
