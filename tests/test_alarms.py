@@ -11,7 +11,7 @@ from noonarc.operators.baselines import SCORE_SCHEMA
 from noonarc.plans import calibration, findings, scoring
 from tests.brute_force import roc_area
 from tests.comparing import assert_same_rows
-from tests.made_up import curve, frame
+from tests.made_up import SLOW_SETTINGS, curve, deliver, frame, joined, slow_days
 
 FLAG_SCHEMA = "site_id BIGINT, day_no BIGINT, departure DOUBLE, flagged BOOLEAN"
 GAIN_SCHEMA = "site_id BIGINT, day_no BIGINT, channel INT, relative_gain DOUBLE"
@@ -40,6 +40,12 @@ def test_the_planted_faults_are_found_and_blamed_on_their_channels(spark, odd_di
     assert_same_rows(causes, [(1, day, 1, 0.7, "scored_channel") for day in (70, 72, 74)], tolerance=0.01)
 
 
+def test_an_alarm_from_a_faulty_predictor_is_blamed_on_the_other_channel(spark, tmp_path):
+    data_dir = deliver(tmp_path, joined(slow_days(1, range(30, 75)), slow_days(1, [75], {4: 0.4})))
+    causes = findings.alarm_causes(spark, data_dir, settings=SLOW_SETTINGS).where("cause != 'unexplained'")
+    assert_same_rows(causes.drop("departure"), [(1, 75, 4, 0.4, "other_channel")], tolerance=0.01)
+
+
 def test_an_extreme_day_does_not_raise_its_own_threshold(spark):
     flags = alarms.flag_scores(scores_of(spark, {1: -1, 2: 0, 3: 1, 4: 2, 5: -1e6}), 3.5)
     expected = [(day, off / 1.4826, day == 5) for day, off in enumerate([-1, 0, 1, 2, -1e6], start=1)]
