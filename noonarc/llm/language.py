@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.functions.arrays import elementwise, product, total
 from noonarc.llm.documents import keep_documents, whole_text
-from noonarc.llm.site_priors import summed, total, with_site_priors
+from noonarc.llm.site_priors import with_site_priors
 from noonarc.llm.tasks import Batches, map_batches, map_rows
 from noonarc.llm.web import from_documents
 from noonarc.workspace import materialize
@@ -110,8 +111,7 @@ def identify_languages(
     weighed = (
         with_site_priors(voted, LEVELS, len(languages), strength)
         .join(F.broadcast(spark.createDataFrame(likelihoods)), markup == F.col("markup"), "left")
-        .withColumn("belief", F.zip_with("votes", "prior", lambda text, site: text * site))
-        .withColumn("belief", F.zip_with("belief", F.nvl("likelihood", F.array()), lambda b, m: b * F.nvl(m, F.lit(1))))
+        .withColumn("belief", product(product("votes", "prior"), F.nvl("likelihood", F.lit([1.0] * len(languages)))))
     )
     best = {
         name: F.when(
@@ -138,7 +138,7 @@ def drop_unidentified(docs: DataFrame, model: TextModel | None = None, **options
 def _markup_likelihoods(voted: DataFrame, languages: list[str], strength: float) -> pa.Table:
     """For each declaration, how probable it is under each language."""
     width = len(languages)
-    found = dict(voted.dropna().groupBy("markup").agg(summed("votes", width)).collect())
+    found = dict(voted.dropna().groupBy("markup").agg(elementwise("sum", "votes", width)).collect())
     assumed = DECLARED_RIGHT * np.eye(width) + (1 - DECLARED_RIGHT) / width
     counts = np.array([found.get(name, [0.0] * width) for name in languages]) + strength * assumed
     return pa.table({"markup": languages, "likelihood": (counts / counts.sum(axis=0)).tolist()})

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.llm.documents import texts_of
-from noonarc.llm.skew import task_count, with_offsets, with_shuffled_offsets
-from noonarc.operators.joins import join_lookup
+from noonarc.llm.skew import with_offsets, with_shuffled_offsets
+from noonarc.operators.joins import join_lookup, task_count
 from noonarc.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -4,10 +4,10 @@ See Charikar 2002, "Similarity Estimation Techniques from Rounding Algorithms",
 Hashing without False Negatives".
 """
 
+import json
 from itertools import count, repeat
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,12 +98,9 @@ def _links(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """
     rows, masks, buckets = prints.withColumn("mask", F.lit(0).cast("long")), [0], None
     while masks:
-        finer = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
-        rows = (
-            rows.join(F.broadcast(prints.sparkSession.createDataFrame(finer)), "mask")
-            .select("node", "fingerprint", F.explode("finer").alias("mask"))
-            .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+        families = F.lit(json.dumps({mask: covering_masks(radius, mask) for mask in masks}))
+        finer = F.from_json(families, "MAP<STRING, ARRAY<BIGINT>>")[F.col("mask").cast("string")]
+        rows = rows.withColumn("mask", F.explode(finer)).withColumn("bits", F.expr("fingerprint & mask"))
         if buckets is not None:
             rows = materialize(rows.distinct())  # Two masks may have a finer one in common.
         crowded = materialize(group_sizes(rows, BUCKET).where(F.col("n") > max_bucket))

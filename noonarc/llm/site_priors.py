@@ -12,6 +12,7 @@ A sparse site therefore keeps the prior of the level above it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.functions.arrays import elementwise, product, total
 from noonarc.llm.skew import group_sizes, join_groups
 from noonarc.workspace import materialize
 
@@ -32,14 +33,15 @@ def with_site_priors(rows: DataFrame, levels: list[str], width: int, strength: f
         {f"_{level}": F.when(F.isnotnull(level), F.xxhash64(level)).otherwise(UNKNOWN) for level in levels}
     )
     squares = F.sum(_squared_norm("votes")).alias("squares")
-    leaves = materialize(group_sizes(keyed, keys, summed("votes", width).alias("sums"), squares))
-    overall = [(votes or 0.0) + 1 for votes in leaves.agg(summed("sums", width)).first()[0]]
+    leaves = materialize(group_sizes(keyed, keys, elementwise("sum", "votes", width).alias("sums"), squares))
+    pooled = elementwise("sum", "sums", width)
+    overall = [(votes or 0.0) + 1 for votes in leaves.agg(pooled).first()[0]]
     strengths = [strength] * len(keys) if strength else estimate_strengths(leaves, keys, width)
 
     sums = [f"{key}_sums" for key in keys]
     lineage = leaves.select(*keys, F.col("sums").alias(sums[-1]))
     for depth in range(1, len(keys)):
-        groups = materialize(group_sizes(leaves, keys[:depth], summed("sums", width).alias(sums[depth - 1])))
+        groups = materialize(group_sizes(leaves, keys[:depth], pooled.alias(sums[depth - 1])))
         lineage = join_groups(lineage, groups, keys[:depth], keys)
 
     updated = join_groups(keyed, lineage, keys, rows.columns, sizes=leaves)
@@ -59,7 +61,7 @@ def estimate_strengths(leaves: DataFrame, keys: list[str], width: int) -> list[f
     strengths = []
     for depth, key in enumerate(keys):
         votes = total("sums")
-        pooled = [summed("sums", width).alias("sums"), F.sum("squares").alias("squares")]
+        pooled = [elementwise("sum", "sums", width).alias("sums"), F.sum("squares").alias("squares")]
         groups = leaves.where((F.col(key) != UNKNOWN) & (votes > 0)).groupBy(keys[: depth + 1]).agg(*pooled)
         parents = group_sizes(
             groups,
@@ -77,18 +79,8 @@ def estimate_strengths(leaves: DataFrame, keys: list[str], width: int) -> list[f
     return strengths
 
 
-def summed(arrays: str, width: int) -> Column:
-    """The aggregate that adds up arrays element by element."""
-    return F.array(*(F.sum(F.col(arrays)[i]) for i in range(width)))
-
-
-def total(array: Column | str) -> Column:
-    """The sum of one array's elements."""
-    return F.aggregate(array, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def _squared_norm(array: str) -> Column:
-    return total(F.transform(array, lambda value: value * value))
+    return total(product(array, array))
 
 
 def _outside(group: str, subgroup: str, factor: Column) -> Column:

@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noonarc.operators.joins import task_count
+
 MIN_ROWS_PER_SALT = 64
 MAX_HOT_KEYS = 100_000
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks a shuffle has in the session of a frame."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def group_sizes(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """Each key's number of rows ``n``, and other aggregates. Every task sums its own rows before the shuffle."""
     return rows.groupBy(keys).agg(F.count("*").alias("n"), *aggregates)
