@@ -12,9 +12,11 @@ from noonarc.llm.documents import read_corpus_table
 from noonarc.llm.exact_dedup import drop_exact_duplicates
 from noonarc.llm.language import drop_unidentified
 from noonarc.llm.mixing import cycling_weights, mix_sources, mixed_documents
+from noonarc.llm.packing import pack_pieces
 from noonarc.llm.simhash import drop_near_duplicates
+from noonarc.llm.tokens import token_pieces, tokenizer_path
 from noonarc.sources.results import publish
-from noonarc.workspace import new_folder
+from noonarc.workspace import output_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +46,9 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences. A document that occurs twice is placed twice."""
-    return jobs.packing_manifest(docs)
+    """Give every row's pieces of token ids their places in sequences. A row that occurs twice is placed twice."""
+    pieces = token_pieces(docs, tokenizer_path(jobs.TOKENIZER_FILE), jobs.SEQUENCE_TOKENS)
+    return pack_pieces(pieces, jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -63,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each result is written as Parquet below ``output_dir``, by default a new folder in the shared checkpoint folder,
     and is read from there by the next stage.
     """
-    output_dir = output_dir or new_folder(spark, "corpus")
+    output_dir = output_folder(spark, output_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), f"{output_dir}/{name}")

@@ -1,7 +1,5 @@
 """The operators applied to the whole tables of a data folder, with production parameters."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from noonarc.llm.quality import fit_quality_model, score_quality
 from noonarc.llm.secret_scan import PATTERNS, find_secrets
 from noonarc.llm.simhash import near_duplicates
 from noonarc.llm.substring_dedup import remove_repeated_spans
-from noonarc.llm.tokens import token_pieces
+from noonarc.llm.tokens import token_pieces, tokenizer_path
 from noonarc.llm.web import from_documents, from_pages
 
 SHINGLE_WORDS = 3
@@ -85,16 +83,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken_words(mix).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_corpus_table(spark, data_dir), tokenizer_dir)
-
+def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids.
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces, with a checksum in place of their ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    The tokenizer's folder defaults to ``$TOKENIZER_DIR``.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    pieces = token_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def _documents_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:

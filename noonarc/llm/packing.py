@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from noonarc.llm.packing_plan import Pattern, plan_packing
 from noonarc.llm.skew import with_shuffled_offsets
-from noonarc.workspace import materialize
+from noonarc.sources.results import publish
+from noonarc.workspace import new_folder
 
 PLACES = pa.schema(dict.fromkeys(["length", "_from_rank", "_to_rank", "_copies", "_sequence", "_offset"], pa.int64()))
 
@@ -25,7 +26,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Raises:
         ValueError: If a length is null, or not from 1 to ``capacity``.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    # As Parquet, so that counting the lengths does not read the ids.
+    pieces = publish(pieces.drop("sequence_id", "offset"), new_folder(pieces.sparkSession, "pieces"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = dict(pieces.groupBy(valid_length).count().collect())
     places = pieces.sparkSession.createDataFrame(_places(plan_packing(counts, capacity)))

@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import os
 import struct
 from collections.abc import Callable
 from pathlib import Path
@@ -18,6 +19,11 @@ MAX_CACHED_WORD_BYTES = 64
 SPACING_PROBE = b" One  word,\tor it's\n\n2 of\r\n(them). "
 
 
+def tokenizer_path(file_name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in a folder, by default in ``$TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Each document's ids and then ``end_id``, cut after every ``max_tokens`` ids.
 
@@ -27,8 +33,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         tokenizer_file: A JSON file of the ``tokenizers`` library, on the machine that submits the job.
 
     Returns:
-        ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, and ``ids`` as unsigned 32-bit
-        little-endian numbers.
+        ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, the checksum ``ids_crc32``, and
+        ``ids`` as unsigned 32-bit little-endian numbers.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, step = struct.pack("<I", end_id), max_tokens * ID_BYTES
@@ -48,6 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         "piece",
         (F.col("piece").cast("long") * max_tokens).alias("start"),
         (F.length("ids") / ID_BYTES).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
         "ids",
     )
 
