@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERG
         links_per_merge: About how many links a task holds at a time.
     """
     while True:
-        local = _merge_in_tasks(links, links_per_merge).repartition("node").sortWithinPartitions("node")
+        local = _merge_in_tasks(links, links_per_merge).repartition("node")
         links = materialize(_merge_in_tasks(local, links_per_merge))
         ends = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
         nodes = materialize(group_sizes(ends, ["node"], F.min("parent").alias("component")))
@@ -57,14 +57,15 @@ def _merge_in_tasks(links: DataFrame, links_per_merge: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= links_per_merge:
-                # In sorted input, the last node's links may go on in the next batch.
+                # The last node's links may go on in the next batch.
                 stars = _as_stars(held)
                 held = [stars[-1:]]
                 yield stars[:-1]
         if held:
             yield _as_stars(held)
 
-    return map_batches(links.select("node", "parent"), merge_links, LINKS)
+    # The full order makes a task that is run again give the same links, part of which may have been fetched already.
+    return map_batches(links.select("node", "parent").sortWithinPartitions("node", "parent"), merge_links, LINKS)
 
 
 def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
