@@ -7,44 +7,47 @@ import math
 from collections import Counter
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
-from typing import NamedTuple
 
+# The alphabets in which keys are usually written, from the narrowest to the widest.
+ALPHABETS = {
+    "decimal": digits,
+    "hex": digits + "abcdef",
+    "upper_hex": digits + "ABCDEF",
+    "base32": ascii_uppercase + "234567",
+    "base36": digits + ascii_lowercase,
+    "upper_base36": digits + ascii_uppercase,
+    "base62": digits + ascii_uppercase + ascii_lowercase,
+    "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
+    "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
+}
+# The letters that make up about three quarters of the words and names in European languages.
+COMMON_LETTERS = "aeilnorstu"
 
-class Encoding(NamedTuple):
-    """An alphabet, as its classes of characters."""
 
-    name: str
-    classes: tuple[str, ...]
+def _class_of(symbol: str) -> str:
+    if not symbol.isalpha():
+        return "other"
+    return "capital" if symbol.isupper() else "common" if symbol in COMMON_LETTERS else "rare"
 
 
-# The alphabets in which keys are usually written, from the narrowest to the widest.
-ENCODINGS = (
-    Encoding("decimal", (digits,)),
-    Encoding("hex", (digits, "abcdef")),
-    Encoding("upper_hex", (digits, "ABCDEF")),
-    Encoding("base32", (ascii_uppercase, "234567")),
-    Encoding("base36", (digits, ascii_lowercase)),
-    Encoding("upper_base36", (digits, ascii_uppercase)),
-    Encoding("base62", (digits, ascii_uppercase, ascii_lowercase)),
-    Encoding("base64", (ascii_uppercase, ascii_lowercase, digits + "+/")),
-    Encoding("base64url", (ascii_uppercase, ascii_lowercase, digits + "-_")),
-)
-VALUES = {encoding: {symbol: i for i, symbol in enumerate("".join(encoding.classes))} for encoding in ENCODINGS}
-
-
-def infer_encoding(token: str) -> Encoding | None:
+VALUES = {name: {symbol: value for value, symbol in enumerate(alphabet)} for name, alphabet in ALPHABETS.items()}
+CLASSES = {symbol: _class_of(symbol) for alphabet in ALPHABETS.values() for symbol in alphabet}
+CLASS_SIZES = {name: Counter(map(CLASSES.get, alphabet)) for name, alphabet in ALPHABETS.items()}
+
+
+def infer_encoding(token: str) -> str | None:
     """The narrowest alphabet that holds a token. Letters alone are held against the alphabets with both cases."""
     symbols, least = set(token), 62 if token.isalpha() else 0
-    return next((found for found, values in VALUES.items() if len(values) >= least and symbols <= values.keys()), None)
+    return next((name for name, values in VALUES.items() if len(values) >= least and symbols <= values.keys()), None)
 
 
-def randomness(token: str, encoding: Encoding) -> float:
+def randomness(token: str, encoding: str) -> float:
     """The battery's p-value: about uniform for a random token, and near 0 if any one test speaks against it."""
     size = len(VALUES[encoding])
     values = [VALUES[encoding][symbol] for symbol in token]
     results = (
         symbol_uniformity(values, size),
-        class_uniformity(token, encoding.classes),
+        class_uniformity(token, encoding),
         runs(values, size),
         serial_correlation(values, size),
     )
@@ -57,11 +60,12 @@ def symbol_uniformity(values: list[int], size: int) -> float:
     return chi_squared_tail(squares * size / len(values) - len(values), size - 1)
 
 
-def class_uniformity(token: str, classes: tuple[str, ...]) -> float:
-    """Chi-squared test on digits, capitals and small letters, which has power even where most symbols are absent."""
-    per_symbol = len(token) / sum(map(len, classes))
-    statistic = sum(sum(map(kind.__contains__, token)) ** 2 / (per_symbol * len(kind)) for kind in classes) - len(token)
-    return chi_squared_tail(statistic, len(classes) - 1)
+def class_uniformity(token: str, encoding: str) -> float:
+    """Chi-squared test on a few classes of symbols, which has power even where most symbols are absent."""
+    sizes, per_symbol = CLASS_SIZES[encoding], len(token) / len(ALPHABETS[encoding])
+    found = Counter(map(CLASSES.get, token))
+    statistic = sum(count * count / (per_symbol * sizes[kind]) for kind, count in found.items()) - len(token)
+    return chi_squared_tail(statistic, len(sizes) - 1)
 
 
 def runs(values: list[int], size: int) -> float:
