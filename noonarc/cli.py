@@ -5,7 +5,7 @@ import ast
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,15 +15,17 @@ from noonarc.session import build_session
 from noonarc.settings import Settings
 from noonarc.sources.filesystem import require_absent
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 FORMATS = ("parquet", "orc", "json", "csv")
 _SETTINGS = {field.name: field.default for field in dataclasses.fields(Settings)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, description: str = __doc__) -> None:
     """Run one job, and save its result or show its first rows."""
-    parser = _build_parser()
+    parser = _build_parser(jobs, description)
     options = vars(parser.parse_args(arguments))
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     try:
         options["settings"] = Settings(**{name: options[name] for name in _SETTINGS if name in options})
     except (TypeError, ValueError) as error:
@@ -41,10 +43,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="noonarc", description=__doc__)
+def _build_parser(jobs: Jobs, about: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="noonarc", description=about)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
