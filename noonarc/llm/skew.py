@@ -1,14 +1,46 @@
 """Joins and running totals that stay spread over the cluster when one key holds a large share of all rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.operators.joins import task_count
 
+SALT = "_salt"
 MIN_ROWS_PER_SALT = 64
 MAX_HOT_KEYS = 100_000
 
 
+class Salting(NamedTuple):
+    """The hot keys of a table, each with the number of tasks over which its rows are to be dealt."""
+
+    hot: DataFrame
+    keys: list[str]
+
+    @classmethod
+    def of(cls, sizes: DataFrame, keys: list[str]) -> "Salting":
+        """From each key's number of rows ``n``. The keys must be of fixed width and not null.
+
+        A key is hot if it has more than one in ``MAX_HOT_KEYS`` of all rows, so fewer keys than that are broadcast.
+        """
+        total = sizes.agg(F.sum("n")).first()[0] or 0
+        salts = F.least(F.ceil(F.col("n") / MIN_ROWS_PER_SALT), F.lit(task_count(sizes)))
+        is_hot = F.col("n") > max(MIN_ROWS_PER_SALT, total / MAX_HOT_KEYS)
+        return cls(F.broadcast(sizes.where(is_hot).select(*keys, salts.alias(SALT))), keys)
+
+    def deal(self, rows: DataFrame, spread: list[str]) -> DataFrame:
+        """Give each row one of its key's salts, by the columns in which the rows of one key differ."""
+        return self._with_salt_counts(rows).withColumn(SALT, F.pmod(F.xxhash64(*spread), SALT))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._with_salt_counts(rows).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(SALT) - 1)))
+
+    def _with_salt_counts(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.hot, self.keys, "left").fillna({SALT: 1})
+
+
 def group_sizes(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """Each key's number of rows ``n``, and other aggregates. Every task sums its own rows before the shuffle."""
     return rows.groupBy(keys).agg(F.count("*").alias("n"), *aggregates)
@@ -22,27 +54,14 @@ def join_groups(
     how: str = "inner",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each row to the one row that ``groups`` has for its key, salting the hot keys.
-
-    A key is hot if it has more than one in ``MAX_HOT_KEYS`` of the counted rows, so there are fewer hot keys than
-    that. Only their list is broadcast. Their rows are dealt over many tasks, and each gets a copy of the group's row.
+    """Join each row to the one row that ``groups`` has for its key, with ``Salting`` of the hot keys.
 
     Args:
-        keys: Columns of fixed width and without nulls.
-        spread: Columns in which the rows of one key differ.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         sizes: The keys' numbers of rows, as ``n``; by default ``groups`` has them. It is read several times.
     """
-    sizes = groups if sizes is None else sizes
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    wanted = F.least(F.ceil(F.col("n") / MIN_ROWS_PER_SALT), F.lit(task_count(rows)))
-    is_hot = F.col("n") > max(MIN_ROWS_PER_SALT, total / MAX_HOT_KEYS)
-    hot = F.broadcast(sizes.where(is_hot).select(*keys, wanted.alias("_salt")))
-
-    salts = F.coalesce("_salt", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread), salts))
-    copies = groups.drop("n").join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salting = Salting.of(groups if sizes is None else sizes, keys)
+    return salting.deal(rows, spread).join(salting.copy(groups.drop("n")), [*keys, SALT], how).drop(SALT)
 
 
 def with_offsets(rows: DataFrame, name: str, key: str, weight: Column, lane: Column, order: list) -> DataFrame:
