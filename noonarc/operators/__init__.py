@@ -5,7 +5,7 @@ The main job, in order:
 Other fits and models:
     ``robust``, ``model_selection``, ``fleet``, ``ml_pipeline``, ``regimes``
 Calibration:
-    ``gains``, ``areas``, ``faults``
+    ``gains``, ``areas``, ``faults``, ``photometry``
 Audits:
     ``quality``, ``timeline``, ``sketches``, ``residuals``, ``feature_stats``
 Late and re-sent samples:
