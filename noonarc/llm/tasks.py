@@ -19,11 +19,13 @@ SLICE_BYTES = 1 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], returns: str | StructType) -> DataFrame:
-    """``mapInArrow`` over batches that are at most ``SLICE_BYTES`` large, or a single row."""
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], returns: str | StructType, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """``mapInArrow`` over batches that are at most ``max_bytes`` large, or a single row."""
 
     def run(batches: Batches) -> Batches:
-        return work(part for batch in batches for part in _slices(batch))
+        return work(part for batch in batches for part in _slices(batch, max_bytes))
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, returns)
@@ -44,10 +46,10 @@ def map_rows(rows: DataFrame, work: Callable[..., Sequence], inputs: list[str],
     return map_batches(rows, each_row, schema)
 
 
-def _slices(batch: pa.RecordBatch) -> Batches:
-    if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+def _slices(batch: pa.RecordBatch, max_bytes: int) -> Batches:
+    if batch.num_rows > 1 and batch.nbytes > max_bytes:
         half = batch.num_rows // 2
-        yield from _slices(batch.slice(0, half))
-        yield from _slices(batch.slice(half))
+        yield from _slices(batch.slice(0, half), max_bytes)
+        yield from _slices(batch.slice(half), max_bytes)
     elif batch.num_rows:
         yield batch

@@ -1,11 +1,13 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,10 +15,11 @@ from tokenizers import Tokenizer
 from noonarc.llm.documents import texts_of
 from noonarc.llm.tasks import Batches, map_batches
 
-ID_BYTES = 4
-MAX_CACHED_WORDS = 400_000
-MAX_CACHED_WORD_BYTES = 64
-SPACING_PROBE = b" One  word,\tor it's\n\n2 of\r\n(them). "
+ID_TYPE = np.dtype("<u4")
+TEXT_BYTES_PER_STEP = 32 << 20
+WORDS_PER_CALL = 256
+PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+PROBE = " One  word,\tor it's\n\n2 of\r\n(them). Été: ONE word; Mr. Über? No!!"
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -37,55 +40,74 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         ``ids`` as unsigned 32-bit little-endian numbers.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end, step = struct.pack("<I", end_id), max_tokens * ID_BYTES
+    encode = encode_by_words if works_by_words(_load(definition.value)) else encode_whole
+    end, step = np.array(end_id, ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
 
     def tokenize(batches: Batches) -> Batches:
-        encode = None
+        tokenizer = None
         for batch in batches:
-            encode = encode or _encoder(Tokenizer.from_str(definition.value))
-            encoded = (encode(text) + end for text in batch["text"].to_pylist())
+            tokenizer = tokenizer or _load(definition.value)
+            encoded = (ids + end for ids in encode(tokenizer, batch["text"]))
             pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in encoded]
             yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
 
-    texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    tokenized = map_batches(texts, tokenize, "doc_id BIGINT, pieces ARRAY<BINARY>")
+    tokenized = map_batches(texts_of(docs), tokenize, "doc_id BIGINT, pieces ARRAY<BINARY>", TEXT_BYTES_PER_STEP)
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * max_tokens).alias("start"),
-        (F.length("ids") / ID_BYTES).cast("long").alias("length"),
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"),
         "ids",
     )
 
 
-class _WordCache(dict):
-    """The ids of the words that a task has met, of bounded size."""
+def works_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer gives a word the same ids whatever its case, its spacing and the punctuation after it."""
+    probe = pa.array([PROBE])
+    return list(encode_by_words(tokenizer, probe)) == list(encode_whole(tokenizer, probe))
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self.encode = encode
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= MAX_CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """The ids of each text."""
+    for text in texts:
+        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE).tobytes()
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A tokenizer that drops white space encodes each word on its own, so its words are looked up instead."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """``encode_whole`` for a tokenizer that ``works_by_words``. Each different word is encoded only once."""
+
+    def encode_spellings(words: pa.Array) -> pa.ListArray:
+        simplified = pc.utf8_lower(pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,"))
+        words = pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), simplified, words)
+        return _look_up_words(words, lambda bare: _encode_each(tokenizer, bare))
+
+    for ids in _look_up_words(texts, encode_spellings):
+        yield ids.values.to_numpy().astype(ID_TYPE).tobytes()
 
-    def at_once(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
 
-    known = _WordCache(at_once)
+def _look_up_words(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = encode_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
 
-    return word_by_word if word_by_word(SPACING_PROBE) == at_once(SPACING_PROBE) else at_once
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. Many go into one call, and the tokens' offsets tell whose they are."""
+    ids, counts = [], [[0]]
+    for start in range(0, len(words), WORDS_PER_CALL):
+        group = words[start : start + WORDS_PER_CALL]
+        encoded = tokenizer.encode(" ".join(group.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        word_ends = (pc.utf8_length(group).to_numpy() + 1).cumsum()
+        owners = word_ends.searchsorted(np.fromiter(map(itemgetter(0), encoded.offsets), np.int64), side="right")
+        ids.append(np.array(encoded.ids, np.uint32))
+        counts.append(np.bincount(owners, minlength=len(group)))
+    return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
