@@ -28,10 +28,8 @@ KINDS = [*PATTERNS, RANDOM]
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 NOT_ALPHANUMERIC = bytes(code for code in range(256) if not bytes([code]).isalnum())
 SCORE_STEPS = 1000  # Scores are counted in this many steps, and a token on the lowest has failed the battery.
-FINDINGS = (
-    "spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>, "
-    "tested ARRAY<STRUCT<is_decoy: BOOLEAN, stratum: STRING, score: INT, start: INT, end: INT>>"
-)
+SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
+TESTED = "ARRAY<STRUCT<is_decoy: BOOLEAN, stratum: STRING, score: INT, start: INT, end: INT>>"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_token_chars: int = 16) -> DataFrame:
@@ -47,11 +45,11 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_token_
     def scan(text: str) -> tuple[list, list]:
         return list(pattern_spans(text)), list(_tested_tokens(text, long_token))
 
-    scanned = materialize(map_rows(texts_of(docs), scan, ["text"], FINDINGS))
+    scanned = materialize(map_rows(texts_of(docs), scan, ["text"], f"spans {SPANS}, tested {TESTED}"))
     thresholds = score_thresholds(scanned.select(F.inline("tested")), false_discovery_rate)
     threshold = F.create_map(*(F.lit(part) for entry in thresholds.items() for part in entry)).cast("map<string,int>")
     passed = F.filter("tested", lambda t: ~t.is_decoy & (t.score >= F.try_element_at(threshold, t.stratum)))
-    found = F.transform(passed, lambda t: F.struct(F.lit(RANDOM), t.start, t.end)).cast(scanned.schema["spans"].dataType)
+    found = F.transform(passed, lambda t: F.struct(F.lit(RANDOM), t.start, t.end)).cast(SPANS)
     return scanned.select("doc_id", F.array_sort(F.concat("spans", found), _compare_spans).alias("spans"))
 
 

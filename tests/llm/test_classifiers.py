@@ -71,7 +71,8 @@ def test_languages_of_held_out_documents_are_recognised_and_kept(spark, delivere
 def test_markup_suffix_and_host_each_settle_an_ambiguous_text_but_not_a_clear_one(spark):
     labelled = [(f"{prose(i, lang=lang)} xyxy", lang) for lang in ("de", "fr") for i in range(20)]
     model = language.fit_text_model(frame(spark, "text STRING, lang STRING", labelled))
-    cases = [(None, None, "Совсем другой язык", "und"), ("http://fr.example.com/", "fr", prose(0, lang="de"), "de")]
+    cases = [(None, None, "Совсем другой язык", "und")]
+    cases += [("http://fr.example.com/", "fr", prose(0, lang="de"), "de")]
     for lang in ("de", "fr"):
         cases += [(url, None, "xyxy", lang) for url in (f"http://{lang}.example.com/", f"http://new-example.{lang}/")]
         cases += [(None, lang, "xyxy", lang)]
@@ -104,9 +105,10 @@ def test_the_quality_of_held_out_documents_is_recognised(spark, delivered_dir):
 def test_the_same_evidence_counts_for_more_in_a_good_section_of_a_good_host(spark):
     n_features = len(quality.text_features("a"))
     by_length = quality.QualityModel(np.zeros((1, n_features)), np.eye(n_features)[0] * 2, -2 * np.log(9), 0.5)
-    sites = {"good.test/a": 20, "good.test/b": 20, "mixed.test/a": 18, "mixed.test/b": 2, "bad.test/a": 0, "bad.test/b": 0}
-    rows = [(f"http://{site}/doubtful", None, prose(0, 1)) for site in [*sites, "new.test/a"]]
-    rows += [(f"http://{site}/{i}", None, prose(i, 9) if i < good else "x") for site, good in sites.items() for i in range(20)]
+    sites = {"good/a": 20, "good/b": 20, "mixed/a": 18, "mixed/b": 2, "bad/a": 0, "bad/b": 0}
+    rows = [(f"http://{site}/doubtful", None, prose(0, 1)) for site in [*sites, "new/a"]]
+    for site, n_good in sites.items():
+        rows += [(f"http://{site}/{i}", None, prose(i, 9) if i < n_good else "x") for i in range(20)]
     scored = quality.score_quality(pages(spark, rows), by_length, ["page_id"]).orderBy("page_id").take(7)
     good, _, better, worse, bad, _, new = (row.quality for row in scored)
     assert good > better > 0.7 and 0.3 > worse > bad and new == pytest.approx(0.5, abs=0.01)

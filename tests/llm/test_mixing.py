@@ -22,7 +22,7 @@ def plain_targets(sizes: dict, weights: dict, budget: float) -> dict:
     while True:
         free = budget * sum(sizes.values()) - sum(2 * sizes[source] for source in capped)
         level = free / sum(weights.get(source, 0) for source in sizes if source not in capped)
-        targets = {source: 2 * size if source in capped else level * weights.get(source, 0) for source, size in sizes.items()}
+        targets = {name: 2 * size if name in capped else level * weights.get(name, 0) for name, size in sizes.items()}
         if not (above := {source for source in sizes if targets[source] > 2 * sizes[source]}):
             return targets
         capped |= above
@@ -55,8 +55,9 @@ def test_the_job_takes_every_sources_target_to_the_word(spark, corpus_dir, corpu
         taken[row.source] += row.taken
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     expected = plain_targets(sizes, {source: (3, 1, 2)[i % 3] for i, source in enumerate(in_order)}, 1.5)
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], expected[row.source])) for row in rows)
-    assert all(0 <= row.taken <= 2 * row.size for row in rows)
+    for row in rows:
+        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], expected[row.source]))
+        assert 0 <= row.taken <= 2 * row.size
     assert taken == pytest.approx(expected, abs=0.5)
 
 
@@ -66,7 +67,8 @@ def test_the_blocks_hold_the_planned_words_in_full_shards(spark, mix, targets):
     assert sum(len(block.text.split()) != 16 for block in blocks) <= 4
 
     words = [word.split(":") for block in blocks for word in block.text.split()]
-    assert Counter(source for source, _, _ in words) == {str(s): round(target) for s, target in targets.items() if target}
+    quotas = Counter({str(source): round(target) for source, target in targets.items()})
+    assert Counter(source for source, _, _ in words) == quotas
     taken = mixing.taken_words(mix).where("taken > 0").select("doc_id", "taken")
     assert_same_rows(taken, list(Counter(int(doc_id) for _, doc_id, _ in words).items()))
     assert max(Counter((block.epoch, word) for block in blocks for word in block.text.split()).values()) == 1

@@ -56,8 +56,8 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
 
 
 def test_without_a_passage_length_exactly_the_covered_sentences_go(spark):
-    result = remove_repeated_spans(documents(spark, ["A. B. C. D.", "😀. B. C. D. E.", "A. B. X."]), passage_words=None)
-    rows = result.orderBy("doc_id").select("text", "removed").collect()
+    docs = documents(spark, ["A. B. C. D.", "😀. B. C. D. E.", "A. B. X."])
+    rows = remove_repeated_spans(docs, passage_words=None).orderBy("doc_id").select("text", "removed").collect()
     assert rows == [("A. B. C. D.", []), ("😀. E.", [(3, 12)]), ("A. B. X.", [])]
 
 
