@@ -65,16 +65,20 @@ def with_own_gain(gains: DataFrame) -> DataFrame:
 
 
 def gain_drift(fits: DataFrame) -> DataFrame:
-    """Each channel's Theil-Sen trend in gain, which short faults do not move. Negative means it fades."""
+    """Each channel's ``yearly_drift`` against its siblings."""
+    return yearly_drift(_log_gains(fits))
+
+
+def yearly_drift(log_gains: DataFrame) -> DataFrame:
+    """The Theil-Sen trend of each channel's daily ``log_gain``, which short faults do not move. Negative is fading."""
 
     @group_udf("slope DOUBLE")
-    def trend(days: np.ndarray, log_gains: np.ndarray) -> tuple:
-        return (median_slope(days, log_gains),)
+    def trend(days: np.ndarray, logs: np.ndarray) -> tuple:
+        return (median_slope(days, logs),)
 
     slope = trend("history.day_no", "history.log_gain")["slope"]
     return (
-        _log_gains(fits)
-        .groupBy(CHANNEL_KEY)
+        log_gains.groupBy(CHANNEL_KEY)
         .agg(F.count("*").alias("n_days"), *_span(), arrays.gathered("day_no", "log_gain").alias("history"))
         .where(F.col("n_days") >= MIN_DRIFT_DAYS)
         .withColumn("drift_percent_per_year", PERCENT_PER_YEAR * slope)

@@ -1,6 +1,7 @@
 """Jobs that follow the sensitivity of each channel, against its siblings, nearby instruments and the sun."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from noonarc.operators import areas, faults, gains, photometry
 from noonarc.plans.daily import daily_cosine_fit
@@ -103,6 +104,16 @@ def langley_calibration(spark: SparkSession, data_dir: str, *, settings: Setting
     return photometry.calibrate_mornings(_located_beam(spark, data_dir, settings))
 
 
+def calibration_drift(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each channel's loss or gain of sensitivity against the sun, in percent per year.
+
+    The rows are like those of ``channel_gain_drift``, from five good mornings on. A comparison with its siblings misses
+    what dims all channels alike, such as a soiled diffuser; this does not.
+    """
+    mornings = langley_calibration(spark, data_dir, settings=settings).where(F.col("status") == "ok")
+    return gains.yearly_drift(mornings.withColumn("log_gain", F.log("v0")))
+
+
 def aerosol_optical_depth(
     spark: SparkSession, data_dir: str, *, radius_days: int = 7, settings: Settings = DEFAULTS
 ) -> DataFrame:

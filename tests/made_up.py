@@ -174,7 +174,8 @@ def _odd_samples() -> Tables:
 def _odd_beam() -> Tables:
     beam = [
         row
-        for site_id, day_no in ((1, 10), (1, 17), (1, 25), (2, 10), (3, 10), (4, 10), (5, 10), (7, 10))
+        for site_id in (1, 2, 3, 4, 5, 7)
+        for day_no in ((10, 17, 25, 50, 60, 70) if site_id == 1 else (10,))
         for channel in (-1, 0, *CHANNELS, 7)
         for row in sunny_beam(site_id, day_no, channel, 1000 + day_no, 0.7 / (abs(channel) + 0.5))
     ]

@@ -1,5 +1,7 @@
 """Calibration against the sun, on beams whose true values are known."""
 
+from math import exp
+
 from noonarc.plans import calibration
 from tests.comparing import assert_same_rows
 from tests.made_up import deliver, sunny_beam
@@ -30,3 +32,14 @@ def test_a_calibration_serves_for_seven_days_and_gives_the_haze(spark, tmp_path)
     expected = [(day, channel, n, 1500.0, haze[channel], 2.0) for day, n in ((81, 81), (88, 41)) for channel in haze]
     expected += [(89, channel, 41, None, None, None) for channel in haze]
     assert_same_rows(depths.select("day_no", "channel", "n", "v0", "aerosol_depth", "angstrom"), expected)
+
+
+def test_a_loss_that_all_channels_share_shows_despite_a_faulty_day(spark, tmp_path):
+    beam = [
+        row
+        for day in range(10, 80, 10)
+        for channel in (1, 2)
+        for row in sunny_beam(1, day, channel, (900 if day == 70 else 1500) * exp(-0.04 * day / 365), day / 200)
+    ]
+    drift = calibration.calibration_drift(spark, deliver(tmp_path, {"beam_samples": beam, "site_setups": SETUPS}))
+    assert_same_rows(drift, [(1, channel, 7, 10, 70, -4.0) for channel in (1, 2)])
