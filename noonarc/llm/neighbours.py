@@ -173,7 +173,9 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _draw(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(limit).toArrow()
+    """The ids and vectors with the smallest hashes. Most rows are ruled out first, so that few meet for the sort."""
+    is_likely = F.xxhash64("id") / 2.0**64 + 0.5 <= (2 * limit + 50) / max(rows.count(), 1)
+    drawn = rows.where(is_likely).orderBy(F.xxhash64("id"), "id").limit(limit).toArrow()
     return drawn["id"].to_numpy(), _matrix(drawn["vector"].combine_chunks())
 
 
