@@ -1,8 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,8 @@ from noonarc.llm.tasks import Batches, map_batches
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_STEP = 32 << 20
-WORDS_PER_CALL = 256
-PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+BARE_WORD, PLAIN_WORD = f"^{LETTER}+$", f"^{LETTER}+[.,]?$"
 PROBE = " One  word,\tor it's\n\n2 of\r\n(them). Été: ONE word; Mr. Über? No!!"
 
 
@@ -94,16 +95,29 @@ def _look_up_words(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.Lis
 
 
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """The ids of each word. Many go into one call, and the tokens' offsets tell whose they are."""
-    ids, counts = [], [[0]]
-    for start in range(0, len(words), WORDS_PER_CALL):
-        group = words[start : start + WORDS_PER_CALL]
-        encoded = tokenizer.encode(" ".join(group.to_numpy(zero_copy_only=False)), add_special_tokens=False)
-        word_ends = (pc.utf8_length(group).to_numpy() + 1).cumsum()
-        owners = word_ends.searchsorted(np.fromiter(map(itemgetter(0), encoded.offsets), np.int64), side="right")
-        ids.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(owners, minlength=len(group)))
-    return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
+    """The ids of each word. One of Latin letters only needs no splitting, and goes straight to the model."""
+    tokenize, spelling = tokenizer.model.tokenize, _spelling(tokenizer)
+    ids, ends = array("I"), [0]
+    for word, is_bare in zip(words.to_pylist(), pc.match_substring_regex(words, BARE_WORD).to_pylist(), strict=True):
+        if is_bare:
+            ids.extend([token.id for token in tokenize(word.translate(spelling))])
+        else:
+            ids.extend(tokenizer.encode(word, add_special_tokens=False).ids)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(ends, np.asarray(ids))
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the model make of each Latin letter."""
+
+    def prepare(text: str) -> str:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer:
+            text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
+
+    return {code: prepare(chr(code)) for code in range(256) if re.match(LETTER, chr(code))}
 
 
 def _load(definition: str) -> Tokenizer:
