@@ -53,9 +53,11 @@ def remove_aligned_blocks(
 def overlapping_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: int, min_common_chars: int) -> DataFrame:
     """``doc_id`` and ``earlier``. A line pairs each of its documents with the first one only, and not with all."""
     own_size = F.aggregate("sizes", F.lit(0), lambda so_far, size: so_far + size).alias("own_size")
+    # On structs, array_distinct would compare every two lines of a document.
+    distinct = F.filter("lines", lambda line, i: ~line.eqNullSafe(F.get("lines", i - 1)))
     lines = (
-        outlines.select("*", own_size)
-        .select("doc_id", "own_size", F.inline(F.array_distinct(F.arrays_zip("hashes", "sizes"))).alias("hash", "size"))
+        outlines.select("doc_id", own_size, F.sort_array(F.arrays_zip("hashes", "sizes")).alias("lines"))
+        .select("doc_id", "own_size", F.inline(distinct).alias("hash", "size"))
         .where(F.col("size") >= min_chars)
     )
     line = ["hash", "size"]

@@ -1,7 +1,10 @@
 """The pipeline and its stages, and what holds for all jobs."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -69,3 +72,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, delivered_dir, tmp_
     words, mixed_words = (sum(len(row.text.split()) for row in rows) for rows in (distinct, mixed))
     assert mixed_words == pytest.approx(1.5 * words, rel=0.01)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row.doc_id for row in mixed)
+
+
+def test_a_job_runs_from_the_command_line_without_the_package_on_the_executors(odd_corpus_dir, tmp_path):
+    program = "import runpy, sys; sys.path.append(sys.argv.pop()); runpy.run_module('noonarc.llm', run_name='__main__')"
+    arguments = ["text_languages", odd_corpus_dir, "--master", "local[2]", Path(corpus_pipeline.__file__).parent]
+    run = subprocess.run([sys.executable, "-c", program, *arguments], cwd=tmp_path, capture_output=True, timeout=300)
+    assert b"confidence" in run.stdout, run.stderr.decode()

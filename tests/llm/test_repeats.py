@@ -92,6 +92,12 @@ def test_aligned_blocks_go_with_their_short_lines_but_a_stock_line_alone_stays(s
     assert texts_in(result) == [text if rest is None else rest for text, rest in cases]
 
 
+def test_documents_of_very_many_lines_are_aligned_whole(spark):
+    lines = [f"{number:050}\n" for number in range(100_000)]
+    texts = ["".join(lines), "".join([*lines[:70_000], "inserted\n", *lines[70_000:], "added"])]
+    assert texts_in(remove_aligned_blocks(documents(spark, texts))) == [texts[0], "inserted\nadded"]
+
+
 @given(*[st.lists(st.integers(0, 9), max_size=9)] * 2)
 def test_an_alignment_pairs_equal_lines_in_order_and_is_longest_if_lines_are_unique(old, new):
     pairs = align(old, new)
