@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.llm.hilbert import Curves, fit_curves
-from noonarc.llm.skew import group_sizes, join_groups, with_offsets
+from noonarc.llm.skew import SALT, Salting, group_sizes, with_offsets
 from noonarc.llm.tasks import Batches, map_batches
 from noonarc.workspace import materialize
 
@@ -150,18 +150,20 @@ def _search_windows(indexed: DataFrame, asking: DataFrame, places: DataFrame, wi
     page_rows = min(max(math.ceil(window / 2), MIN_PAGE_ROWS), search.max_page_rows)
     reach = math.ceil(window / page_rows)
     paged = places.withColumn("page", _quotient("place", page_rows))
-    block = F.collect_list(F.struct("id", "vector"))
-    pages = paged.where("is_indexed").join(indexed, "id").groupBy("curve", "page").agg(block.alias("vectors"))
-    parties = paged.where("NOT is_indexed").join(asking, "id").groupBy("curve", "page", "party").agg(block.alias("queries"))
-    visits = materialize(parties).withColumn("page", F.explode(F.sequence(F.col("page") - reach, F.col("page") + reach)))
+    page, block = ["curve", "page"], F.collect_list(F.struct("id", "vector"))
+
+    parties = paged.where("NOT is_indexed").join(asking, "id").groupBy(*page, "party").agg(block.alias("queries"))
+    nearby = F.explode(F.sequence(F.col("page") - reach, F.col("page") + reach))
+    visits = materialize(parties).withColumn("page", nearby)
+    salting = Salting.of(group_sizes(visits, page), page)
+    pages = salting.copy(paged.where("is_indexed")).join(indexed, "id").groupBy(*page, SALT).agg(block.alias("vectors"))
 
     def compare_blocks(batches: Batches) -> Batches:
         for batch in batches:
             for queries, vectors in zip(batch["queries"], batch["vectors"], strict=True):
                 yield from closest(*_unpack(queries.values), *_unpack(vectors.values), search.k)
 
-    page = ["curve", "page"]
-    meetings = join_groups(visits, pages, page, ["party"], sizes=group_sizes(visits, page))
+    meetings = salting.deal(visits, ["party"]).join(pages, [*page, SALT])
     return map_batches(meetings.select("queries", "vectors"), compare_blocks, MATCHES)
 
 
