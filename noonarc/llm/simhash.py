@@ -107,7 +107,9 @@ def _links(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
 
         small = join_groups(rows, crowded, BUCKET, ["node"], "left_anti") if masks else rows
-        gathered = small.groupBy(BUCKET).agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
+        # Most buckets have one member, so gathering them before the shuffle would only add a sort.
+        members = F.collect_list(F.struct("node", "fingerprint")).alias("members")
+        gathered = small.repartition(*BUCKET).groupBy(BUCKET).agg(members)
         shared = gathered.where(F.size("members") > 1).select("members")
         buckets = shared if buckets is None else buckets.union(shared)
         if masks:
