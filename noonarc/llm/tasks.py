@@ -1,6 +1,7 @@
 """Running a small Python function on each document, over Arrow batches."""
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +17,7 @@ cloudpickle.register_pickle_by_value(noonarc.llm)
 # Python objects take many times the room of Arrow's, so only this much of a batch is converted at a time.
 SLICE_BYTES = 1 << 20
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -25,7 +27,9 @@ def map_batches(
     """``mapInArrow`` over batches that are at most ``max_bytes`` large, or a single row."""
 
     def run(batches: Batches) -> Batches:
-        return work(part for batch in batches for part in _slices(batch, max_bytes))
+        yield from work(part for batch in batches for part in slices(batch, max_bytes))
+        # A worker outlives its task, and Arrow's allocator would keep the task's peak for all that time.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, returns)
@@ -46,10 +50,10 @@ def map_rows(rows: DataFrame, work: Callable[..., Sequence], inputs: list[str],
     return map_batches(rows, each_row, schema)
 
 
-def _slices(batch: pa.RecordBatch, max_bytes: int) -> Batches:
-    if batch.num_rows > 1 and batch.nbytes > max_bytes:
-        half = batch.num_rows // 2
-        yield from _slices(batch.slice(0, half), max_bytes)
-        yield from _slices(batch.slice(half), max_bytes)
-    elif batch.num_rows:
-        yield batch
+def slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
+    """A batch or an array in consecutive parts that are at most ``max_bytes`` large, or a single row."""
+    if len(rows) > 1 and rows.nbytes > max_bytes:
+        yield from slices(rows[: len(rows) // 2], max_bytes)
+        yield from slices(rows[len(rows) // 2 :], max_bytes)
+    elif len(rows):
+        yield rows

@@ -4,6 +4,8 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from noonarc.llm.documents import texts_of
-from noonarc.llm.tasks import Batches, map_batches
+from noonarc.llm.tasks import Batches, map_batches, slices
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_STEP = 32 << 20
@@ -49,8 +51,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         for batch in batches:
             tokenizer = tokenizer or _load(definition.value)
             encoded = (ids + end for ids in encode(tokenizer, batch["text"]))
-            pieces = [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in encoded]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
+            for part in slices(batch):
+                pieces = [[ids[i : i + step] for i in range(0, len(ids), step)] for ids in islice(encoded, len(part))]
+                yield pa.record_batch({"doc_id": part["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
 
     tokenized = map_batches(texts_of(docs), tokenize, "doc_id BIGINT, pieces ARRAY<BINARY>", TEXT_BYTES_PER_STEP)
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
@@ -78,33 +81,45 @@ def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
 def encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
     """``encode_whole`` for a tokenizer that ``works_by_words``. Each different word is encoded only once."""
 
-    def encode_spellings(words: pa.Array) -> pa.ListArray:
+    def simplify(words: pa.Array) -> pa.Array:
         simplified = pc.utf8_lower(pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,"))
-        words = pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), simplified, words)
-        return _look_up_words(words, lambda bare: _encode_each(tokenizer, bare))
+        return pc.if_else(pc.match_substring_regex(words, PLAIN_WORD), simplified, words)
+
+    def encode_spellings(words: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays(list(_look_up_words(map(simplify, slices(words)), partial(_encode_each, tokenizer))))
 
-    for ids in _look_up_words(texts, encode_spellings):
+    for ids in chain.from_iterable(_look_up_words(slices(texts), encode_spellings)):
         yield ids.values.to_numpy().astype(ID_TYPE).tobytes()
 
 
-def _look_up_words(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    ids = encode_distinct(coded.dictionary).take(coded.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+def _look_up_words(parts: Iterator[pa.Array], encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
+    """The ids of the texts, part by part. The parts share a vocabulary, and only their words' numbers are held."""
+    edges, coded = [], []
+    for words in map(pc.ascii_split_whitespace, parts):
+        edges.append(words.offsets)
+        coded.append(words.flatten().dictionary_encode())
+    shared = pa.chunked_array([part.dictionary for part in coded]).dictionary_encode().chunks
+    numbers = [part.indices for part in coded]
+    del coded
+    pa.default_memory_pool().release_unused()  # The tokenizer cannot reuse what Arrow's allocator holds.
+    vocabulary = encode(shared[0].dictionary)
+    for text_edges, own_numbers, renumbering in zip(edges, numbers, shared, strict=True):
+        ids = vocabulary.take(renumbering.indices.take(own_numbers))
+        yield pa.ListArray.from_arrays(ids.offsets.take(text_edges), ids.values)
 
 
 def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """The ids of each word. One of Latin letters only needs no splitting, and goes straight to the model."""
     tokenize, spelling = tokenizer.model.tokenize, _spelling(tokenizer)
-    ids, ends = array("I"), [0]
-    for word, is_bare in zip(words.to_pylist(), pc.match_substring_regex(words, BARE_WORD).to_pylist(), strict=True):
-        if is_bare:
-            ids.extend([token.id for token in tokenize(word.translate(spelling))])
-        else:
-            ids.extend(tokenizer.encode(word, add_special_tokens=False).ids)
-        ends.append(len(ids))
-    return pa.ListArray.from_arrays(ends, np.asarray(ids))
+    ids, ends = array("I"), array("i", [0])
+    for part in slices(words):
+        for word, is_bare in zip(part.to_pylist(), pc.match_substring_regex(part, BARE_WORD).to_pylist(), strict=True):
+            if is_bare:
+                ids.extend([token.id for token in tokenize(word.translate(spelling))])
+            else:
+                ids.extend(tokenizer.encode(word, add_special_tokens=False).ids)
+            ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
