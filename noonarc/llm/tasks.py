@@ -16,18 +16,23 @@ cloudpickle.register_pickle_by_value(noonarc.llm)
 
 # Python objects take many times the room of Arrow's, so only this much of a batch is converted at a time.
 SLICE_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(
-    rows: DataFrame, work: Callable[[Batches], Batches], returns: str | StructType, max_bytes: int = SLICE_BYTES
-) -> DataFrame:
-    """``mapInArrow`` over batches that are at most ``max_bytes`` large, or a single row."""
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], returns: str | StructType) -> DataFrame:
+    """``mapInArrow`` over batches that are at most ``SLICE_BYTES`` large, or a single row.
+
+    Unless the session has chosen a size for the batches that Spark sends, this sets a small one. The default suits
+    narrow rows; with documents, its buffers take hundreds of megabytes outside each executor's heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
 
     def run(batches: Batches) -> Batches:
-        yield from work(part for batch in batches for part in slices(batch, max_bytes))
+        yield from work(part for batch in batches for part in slices(batch))
         # A worker outlives its task, and Arrow's allocator would keep the task's peak for all that time.
         pa.default_memory_pool().release_unused()
 
@@ -50,10 +55,10 @@ def map_rows(rows: DataFrame, work: Callable[..., Sequence], inputs: list[str],
     return map_batches(rows, each_row, schema)
 
 
-def slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
-    """A batch or an array in consecutive parts that are at most ``max_bytes`` large, or a single row."""
-    if len(rows) > 1 and rows.nbytes > max_bytes:
-        yield from slices(rows[: len(rows) // 2], max_bytes)
-        yield from slices(rows[len(rows) // 2 :], max_bytes)
+def slices(rows: Rows) -> Iterator[Rows]:
+    """A batch or an array in consecutive parts that are at most ``SLICE_BYTES`` large, or a single row."""
+    if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
+        yield from slices(rows[: len(rows) // 2])
+        yield from slices(rows[len(rows) // 2 :])
     elif len(rows):
         yield rows

@@ -3,7 +3,7 @@
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, islice
 from pathlib import Path
@@ -19,7 +19,7 @@ from noonarc.llm.documents import texts_of
 from noonarc.llm.tasks import Batches, map_batches, slices
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_PER_STEP = 32 << 20
+TEXT_BYTES_PER_VOCABULARY = 32 << 20
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 BARE_WORD, PLAIN_WORD = f"^{LETTER}+$", f"^{LETTER}+[.,]?$"
 PROBE = " One  word,\tor it's\n\n2 of\r\n(them). Été: ONE word; Mr. Über? No!!"
@@ -48,14 +48,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
 
     def tokenize(batches: Batches) -> Batches:
         tokenizer = None
-        for batch in batches:
+        for group in _in_groups(batches):
             tokenizer = tokenizer or _load(definition.value)
-            encoded = (ids + end for ids in encode(tokenizer, batch["text"]))
-            for part in slices(batch):
-                pieces = [[ids[i : i + step] for i in range(0, len(ids), step)] for ids in islice(encoded, len(part))]
-                yield pa.record_batch({"doc_id": part["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
+            encoded = (ids + end for ids in encode(tokenizer, [batch["text"] for batch in group]))
+            for batch in group:
+                pieces = [[ids[i : i + step] for i in range(0, len(ids), step)] for ids in islice(encoded, len(batch))]
+                yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
 
-    tokenized = map_batches(texts_of(docs), tokenize, "doc_id BIGINT, pieces ARRAY<BINARY>", TEXT_BYTES_PER_STEP)
+    tokenized = map_batches(texts_of(docs), tokenize, "doc_id BIGINT, pieces ARRAY<BINARY>")
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -68,17 +68,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
 
 def works_by_words(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer gives a word the same ids whatever its case, its spacing and the punctuation after it."""
-    probe = pa.array([PROBE])
+    probe = [pa.array([PROBE])]
     return list(encode_by_words(tokenizer, probe)) == list(encode_whole(tokenizer, probe))
 
 
-def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+def encode_whole(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[bytes]:
     """The ids of each text."""
-    for text in texts:
+    for text in chain.from_iterable(parts):
         yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE).tobytes()
 
 
-def encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+def encode_by_words(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[bytes]:
     """``encode_whole`` for a tokenizer that ``works_by_words``. Each different word is encoded only once."""
 
     def simplify(words: pa.Array) -> pa.Array:
@@ -88,11 +88,11 @@ def encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
     def encode_spellings(words: pa.Array) -> pa.ListArray:
         return pa.concat_arrays(list(_look_up_words(map(simplify, slices(words)), partial(_encode_each, tokenizer))))
 
-    for ids in chain.from_iterable(_look_up_words(slices(texts), encode_spellings)):
+    for ids in chain.from_iterable(_look_up_words(parts, encode_spellings)):
         yield ids.values.to_numpy().astype(ID_TYPE).tobytes()
 
 
-def _look_up_words(parts: Iterator[pa.Array], encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
+def _look_up_words(parts: Iterable[pa.Array], encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
     """The ids of the texts, part by part. The parts share a vocabulary, and only their words' numbers are held."""
     edges, coded = [], []
     for words in map(pc.ascii_split_whitespace, parts):
@@ -135,6 +135,17 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
     return {code: prepare(chr(code)) for code in range(256) if re.match(LETTER, chr(code))}
 
 
+def _in_groups(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
+    group = []
+    for batch in batches:
+        group.append(batch)
+        if sum(held.nbytes for held in group) >= TEXT_BYTES_PER_VOCABULARY:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

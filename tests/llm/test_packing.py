@@ -70,8 +70,8 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
 @given(st.lists(st.lists(AWKWARD | st.characters(codec="utf-8"), max_size=30).map("".join), min_size=1, max_size=20))
 def test_encoding_each_word_once_gives_the_tokenizers_own_ids(tokenizer, texts):
     assert tokens.works_by_words(tokenizer)
-    column = pa.array(texts)
-    assert list(tokens.encode_by_words(tokenizer, column)) == list(tokens.encode_whole(tokenizer, column))
+    parts = [pa.array(texts[start : start + 7]) for start in range(0, len(texts), 7)]
+    assert list(tokens.encode_by_words(tokenizer, parts)) == list(tokens.encode_whole(tokenizer, parts))
 
 
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 7), max_size=15))
