@@ -90,7 +90,7 @@ def _tested_tokens(text: str, long_token: re.Pattern) -> Iterator[tuple]:
             encoding = infer_encoding(token) if len(token) == length else None
             if encoding and (score := int(randomness(token, encoding) * SCORE_STEPS)):
                 # A band of lengths is half an octave wide.
-                yield is_decoy, f"{encoding.name}/{(length * length).bit_length()}", score, start, end
+                yield is_decoy, f"{encoding}/{(length * length).bit_length()}", score, start, end
 
 
 def _compare_spans(left: Column, right: Column) -> Column:
