@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from noonarc.sources.tables import table_path
 from noonarc.workspace import materialize
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -24,11 +24,17 @@ def texts_of(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text(), *others)
 
 
+def as_lookup(ids: DataFrame, n_rows: int, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Mark a table of a few numbers per row for a join by id with wide rows, which are then never sorted.
+
+    They stay where they are if the table is short enough to broadcast, and are otherwise shuffled once.
+    """
+    return ids.hint("broadcast" if n_rows <= max_broadcast_ids else "shuffle_hash")
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """One row of ``docs`` for each id that is kept.
 
-    The texts stay where they are if few enough ids go for a broadcast. Otherwise they are shuffled once, by id.
-
     Args:
         verdicts: ``doc_id`` and ``kept`` for every row of ``docs`` that has an id.
     """
@@ -36,9 +42,16 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame, max_broadcast_ids: int
     exceptions = materialize(by_id.where(~F.col("kept") | (F.col("n") > 1)))
     n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
 
-    ids = exceptions.select("doc_id").hint("broadcast" if n_exceptions <= max_broadcast_ids else "shuffle_hash")
+    ids = as_lookup(exceptions.select("doc_id"), n_exceptions, max_broadcast_ids)
     kept = docs.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "left_anti")
     if not n_repeated:
         return kept
     repeated = docs.join(exceptions.where("kept").select("doc_id"), "doc_id", "left_semi")
     return kept.union(repeated.dropDuplicates(["doc_id"]))
+
+
+def repeat_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each document as often as ``ids`` has its ``doc_id``, however often ``docs`` has it."""
+    once = keep_documents(docs, texts_of(docs).withColumn("kept", F.lit(True)))
+    ids = materialize(ids.select("doc_id"))
+    return once.join(as_lookup(ids, ids.count()), "doc_id")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noonarc.llm.documents import texts_of
+from noonarc.llm.documents import repeat_documents, texts_of
 from noonarc.llm.skew import with_offsets, with_shuffled_offsets
 from noonarc.operators.joins import join_lookup, task_count
 from noonarc.workspace import materialize
@@ -136,7 +136,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     queue = with_offsets(cut, "before", "source_no", F.col("size"), F.floor(turn * task_count(docs)), [turn, "doc_id"])
     owed = cut.groupBy("source_no").agg(F.sum("part").alias("owed"))
     rounded_up = join_lookup(queue, owed, ["source_no"]).where("before + size / 2 <= owed").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(whole.union(rounded_up), "doc_id")
+    return repeat_documents(docs, whole.union(rounded_up))
 
 
 def source_targets(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
@@ -205,7 +205,8 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 def _pack_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Which words of which document each block of each source holds."""
     worded = documents.where("size > 0").select("doc_id", "source_no", "size")
-    laid = with_shuffled_offsets(worded, "offset", "source_no", F.col("size"), ["doc_id"], recipe.seed)
+    draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
+    laid = with_shuffled_offsets(worded, "offset", "source_no", F.col("size"), draw, ["doc_id"])
     begin, end, words = F.col("offset"), F.col("offset") + F.col("size"), recipe.block_words
     block_begin = F.col("block") * words
     first = F.greatest(begin, block_begin)

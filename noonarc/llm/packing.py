@@ -4,12 +4,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.llm.documents import as_lookup
 from noonarc.llm.packing_plan import Pattern, plan_packing
 from noonarc.llm.skew import with_shuffled_offsets
 from noonarc.sources.results import publish
 from noonarc.workspace import new_folder
 
-PLACES = pa.schema(dict.fromkeys(["length", "_from_rank", "_to_rank", "_copies", "_sequence", "_offset"], pa.int64()))
+PLACES = pa.schema(
+    (name, pa.int64()) for name in ("length", "from_rank", "to_rank", "copies", "first_sequence", "first_offset")
+)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -26,20 +29,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Raises:
         ValueError: If a length is null, or not from 1 to ``capacity``.
     """
-    # As Parquet, so that counting the lengths does not read the ids.
-    pieces = publish(pieces.drop("sequence_id", "offset"), new_folder(pieces.sparkSession, "pieces"))
-    valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    counts = dict(pieces.groupBy(valid_length).count().collect())
-    places = pieces.sparkSession.createDataFrame(_places(plan_packing(counts, capacity)))
+    spark, identity = pieces.sparkSession, ["doc_id", "piece", "_row"]
+    # Stored as Parquet, so that finding the places does not read the ids.
+    numbered = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id())
+    stored = publish(numbered, new_folder(spark, "pieces"))
+    lengths = stored.select(*identity, "length")
 
-    ranked = with_shuffled_offsets(pieces, "_rank", "length", F.lit(1), ["doc_id", "piece"])
-    return (
-        ranked.join(F.broadcast(places), "length")
-        .where("_rank >= _from_rank AND _rank < _to_rank")
-        .withColumn("sequence_id", F.expr("_sequence + (_rank - _from_rank) div _copies"))
-        .withColumn("offset", F.expr("_offset + (_rank - _from_rank) % _copies * length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+    valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    counts = dict(lengths.groupBy(valid_length).count().collect())
+    places = (
+        with_shuffled_offsets(lengths, "rank", "length", F.lit(1), F.xxhash64("doc_id", "piece"), identity)
+        .join(F.broadcast(spark.createDataFrame(_places(plan_packing(counts, capacity)))), "length")
+        .where("rank >= from_rank AND rank < to_rank")
+        .selectExpr(
+            "_row",
+            "first_sequence + (rank - from_rank) div copies AS sequence_id",
+            "first_offset + (rank - from_rank) % copies * length AS offset",
+        )
     )
+    return stored.join(as_lookup(places, sum(counts.values())), "_row").drop("_row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -78,10 +78,7 @@ def with_offsets(rows: DataFrame, name: str, key: str, weight: Column, lane: Col
     return laned.join(starts, [key, "_lane"]).withColumn(name, offset).drop("_lane", "_before")
 
 
-def with_shuffled_offsets(
-    rows: DataFrame, name: str, key: str, weight: Column, identity: list[str], seed: int = 0
-) -> DataFrame:
-    """``with_offsets`` in a pseudorandom order that depends only on the seed and the ``identity`` columns."""
-    draw = F.xxhash64(F.lit(seed), *identity)
+def with_shuffled_offsets(rows: DataFrame, name: str, key: str, weight: Column, draw: Column, ties: list) -> DataFrame:
+    """``with_offsets`` in the order of the 64-bit hash ``draw``, which does not depend on the number of lanes."""
     lane = F.shiftright(draw, 64 - task_count(rows).bit_length())
-    return with_offsets(rows, name, key, weight, lane, [draw, *identity])
+    return with_offsets(rows, name, key, weight, lane, [draw, *ties])

@@ -3,10 +3,10 @@
 import os
 import re
 from array import array
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, islice
-from pathlib import Path
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,18 +42,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, the checksum ``ids_crc32``, and
         ``ids`` as unsigned 32-bit little-endian numbers.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encode = encode_by_words if works_by_words(_load(definition.value)) else encode_whole
-    end, step = np.array(end_id, ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = encode_by_words if works_by_words(tokenizer) else encode_whole
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def cut(ids: pa.ListScalar) -> list[bytes]:
+        ended = np.append(ids.values, end_id).astype(ID_TYPE)
+        return [ended[start : start + max_tokens].tobytes() for start in range(0, len(ended), max_tokens)]
 
     def tokenize(batches: Batches) -> Batches:
-        tokenizer = None
-        for group in _in_groups(batches):
-            tokenizer = tokenizer or _load(definition.value)
-            encoded = (ids + end for ids in encode(tokenizer, [batch["text"] for batch in group]))
-            for batch in group:
-                pieces = [[ids[i : i + step] for i in range(0, len(ids), step)] for ids in islice(encoded, len(batch))]
-                yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pa.array(pieces, pa.list_(pa.binary()))})
+        doc_ids = deque()
+        for first in batches:
+            for encoded in encode(shared.value, _next_texts(chain([first], batches), doc_ids)):
+                pieces = pa.array(map(cut, encoded), pa.list_(pa.binary()))
+                yield pa.record_batch({"doc_id": doc_ids.popleft(), "pieces": pieces})
 
     tokenized = map_batches(texts_of(docs), tokenize, "doc_id BIGINT, pieces ARRAY<BINARY>")
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
@@ -72,13 +76,14 @@ def works_by_words(tokenizer: Tokenizer) -> bool:
     return list(encode_by_words(tokenizer, probe)) == list(encode_whole(tokenizer, probe))
 
 
-def encode_whole(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[bytes]:
-    """The ids of each text."""
-    for text in chain.from_iterable(parts):
-        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE).tobytes()
+def encode_whole(tokenizer: Tokenizer, parts: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+    """For each array of texts, their ids."""
+    for texts in parts:
+        ids = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
+        yield pa.array(ids, pa.list_(pa.uint32()))
 
 
-def encode_by_words(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[bytes]:
+def encode_by_words(tokenizer: Tokenizer, parts: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
     """``encode_whole`` for a tokenizer that ``works_by_words``. Each different word is encoded only once."""
 
     def simplify(words: pa.Array) -> pa.Array:
@@ -88,8 +93,7 @@ def encode_by_words(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[byt
     def encode_spellings(words: pa.Array) -> pa.ListArray:
         return pa.concat_arrays(list(_look_up_words(map(simplify, slices(words)), partial(_encode_each, tokenizer))))
 
-    for ids in chain.from_iterable(_look_up_words(parts, encode_spellings)):
-        yield ids.values.to_numpy().astype(ID_TYPE).tobytes()
+    return _look_up_words(parts, encode_spellings)
 
 
 def _look_up_words(parts: Iterable[pa.Array], encode: Callable[[pa.Array], pa.ListArray]) -> Iterator[pa.ListArray]:
@@ -135,19 +139,12 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
     return {code: prepare(chr(code)) for code in range(256) if re.match(LETTER, chr(code))}
 
 
-def _in_groups(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
-    group = []
+def _next_texts(batches: Batches, doc_ids: deque) -> Iterator[pa.Array]:
+    """The texts of as many batches as share a vocabulary. Their ids are copied, so that the batches can be freed."""
+    size = 0
     for batch in batches:
-        group.append(batch)
-        if sum(held.nbytes for held in group) >= TEXT_BYTES_PER_VOCABULARY:
-            yield group
-            group = []
-    if group:
-        yield group
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+        doc_ids.append(np.array(batch["doc_id"]))
+        yield batch["text"]
+        size += batch.nbytes
+        if size >= TEXT_BYTES_PER_VOCABULARY:
+            return
