@@ -7,12 +7,33 @@ from pyspark.sql import functions as F
 
 from noonarc.llm.cutting import cut_ranges
 from noonarc.llm.documents import texts_of
-from noonarc.llm.patience import common_blocks
-from noonarc.llm.skew import group_sizes, join_groups
+from noonarc.llm.patience import IndexedLines, common_blocks
+from noonarc.llm.skew import SALT, group_sizes, join_groups
 from noonarc.llm.tasks import map_rows
+from noonarc.operators.joins import task_count
 from noonarc.workspace import materialize
 
 PADDING = " \t\r\x0b\x0c"
+MIN_PARTY_LINES = 256
+BLOCKS = "blocks ARRAY<STRUCT<doc_id: BIGINT, start: INT, end: INT>>"
+
+
+class Outline:
+    """A document's line hashes, ready to be aligned with any number of others."""
+
+    def __init__(self, doc_id: int, hashes: list[int], sizes: list[int], widths: list[int]) -> None:
+        self.doc_id, self.lines, self.sizes = doc_id, IndexedLines(hashes), sizes
+        self.edges = [0, *accumulate(width + 1 for width in widths)]
+        self.edges[-1] -= 1
+
+    def shared_blocks(self, other: "Outline", min_chars: int) -> list[tuple[int, int, int]]:
+        """The ``doc_id`` and range of each large enough common block, in the later of the two documents."""
+        earlier, later = (self, other) if self.doc_id < other.doc_id else (other, self)
+        return [
+            (later.doc_id, later.edges[block.start], later.edges[block.stop])
+            for block in common_blocks(earlier.lines, later.lines)
+            if sum(later.sizes[block.start : block.stop]) >= min_chars
+        ]
 
 
 def remove_aligned_blocks(
@@ -34,41 +55,75 @@ def remove_aligned_blocks(
     """
     texts = texts_of(docs)
     outlines = materialize(_outlines(texts))
-    pairs = materialize(overlapping_pairs(outlines, min_chars, max_rare_documents, min_common_chars))
+    pairs = overlapping_pairs(outlines, min_chars, max_rare_documents, min_common_chars)
 
-    def align(hashes: list[int], sizes: list[int], widths: list[int], earlier_hashes: list[int]) -> list:
-        edges = [0, *accumulate(width + 1 for width in widths)]
-        edges[-1] -= 1
-        blocks = common_blocks(earlier_hashes, hashes)
-        return [[(edges[b.start], edges[b.stop]) for b in blocks if sum(sizes[b.start : b.stop]) >= min_chars]]
+    def align(host: dict, guests: list[dict]) -> list:
+        longer = Outline(**host)
+        return [[block for guest in guests for block in longer.shared_blocks(Outline(**guest), min_chars)]]
 
-    earlier = outlines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes"))
-    partners = group_sizes(pairs, ["earlier"])
-    sides = join_groups(pairs.join(outlines, "doc_id"), earlier, ["earlier"], ["doc_id"], sizes=partners)
-    inputs = ["hashes", "sizes", "widths", "earlier_hashes"]
-    aligned = map_rows(sides, align, inputs, "blocks ARRAY<STRUCT<start: INT, end: INT>>")
-    return cut_ranges(texts, aligned.select("doc_id", F.inline("blocks")))
+    aligned = map_rows(meetings(pairs, outlines), align, ["host", "guests"], BLOCKS)
+    return cut_ranges(texts, aligned.select(F.inline("blocks")))
 
 
 def overlapping_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: int, min_common_chars: int) -> DataFrame:
-    """``doc_id`` and ``earlier``. A line pairs each of its documents with the first one only, and not with all."""
+    """``doc_id`` and ``earlier``, with their numbers of lines as ``n_lines`` and ``earlier_lines``.
+
+    A line pairs each of its documents with the first one only, and not with all.
+    """
     own_size = F.aggregate("sizes", F.lit(0), lambda so_far, size: so_far + size).alias("own_size")
     # On structs, array_distinct would compare every two lines of a document.
     distinct = F.filter("lines", lambda line, i: ~line.eqNullSafe(F.get("lines", i - 1)))
     lines = (
         outlines.select("doc_id", own_size, F.sort_array(F.arrays_zip("hashes", "sizes")).alias("lines"))
-        .select("doc_id", "own_size", F.inline(distinct).alias("hash", "size"))
+        .withColumn("n_lines", F.size("lines"))
+        .select("doc_id", "own_size", "n_lines", F.inline(distinct).alias("hash", "size"))
         .where(F.col("size") >= min_chars)
     )
     line = ["hash", "size"]
-    shared = materialize(group_sizes(lines, line, F.min("doc_id").alias("earlier")).where("n > 1"))
+    first_holder = F.min("doc_id").alias("earlier"), F.min_by("n_lines", "doc_id").alias("earlier_lines")
+    shared = materialize(group_sizes(lines, line, *first_holder).where("n > 1"))
     evidence = join_groups(lines, shared.withColumn("rare", F.col("n") <= max_rare_documents), line, ["doc_id"])
     enough = F.least(F.lit(min_common_chars), F.max("own_size") / 2)
     overlaps = (F.bool_or("rare") | (F.sum("size") >= enough)).alias("overlaps")
-    pairs = evidence.where("doc_id > earlier").groupBy("doc_id", "earlier").agg(overlaps)
+    pairs = evidence.where("doc_id > earlier").groupBy("doc_id", "earlier", "n_lines", "earlier_lines").agg(overlaps)
     return pairs.where(F.col("overlaps")).drop("overlaps")
 
 
+def meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The outlines of all pairs, as rows of one ``host`` and a party of its ``guests``.
+
+    The longer document of a pair is the host, and a party has about as many lines as its host. So no row grows with
+    the number of partners, and a pair costs about the lines of its shorter document.
+    """
+    later_hosts = F.col("n_lines") > F.col("earlier_lines")
+    visits = materialize(
+        pairs.select(
+            F.when(later_hosts, F.col("doc_id")).otherwise(F.col("earlier")).alias("host_id"),
+            F.when(later_hosts, F.col("earlier")).otherwise(F.col("doc_id")).alias("guest_id"),
+            F.greatest("n_lines", "earlier_lines", F.lit(MIN_PARTY_LINES)).alias("party_lines"),
+            F.least("n_lines", "earlier_lines").alias("guest_lines"),
+        )
+    )
+    n_parties = F.ceil(F.sum("guest_lines") / F.max("party_lines")).alias("n_parties")
+    loads = materialize(group_sizes(visits, ["host_id"], n_parties))
+    hosts, guests = (
+        outlines.select(F.col("doc_id").alias(f"{role}_id"), F.struct("*").alias(role)) for role in ("host", "guest")
+    )
+
+    tasks, party = task_count(outlines), F.pmod(F.xxhash64("guest_id"), "n_parties")
+    dealt = join_groups(visits, loads, ["host_id"], ["guest_id"]).withColumn("party", party)
+    parties = (
+        join_groups(dealt, guests, ["guest_id"], ["host_id"], sizes=group_sizes(visits, ["guest_id"]))
+        .withColumn(SALT, F.col("party") % tasks)
+        .repartition("host_id", SALT)
+        .groupBy("host_id", SALT, "party")
+        .agg(F.collect_list("guest").alias("guests"))
+    )
+    salts = F.explode(F.sequence(F.lit(0), F.least("n_parties", F.lit(tasks)) - 1))
+    copies = hosts.join(loads, "host_id").withColumn(SALT, salts)
+    return parties.join(copies.hint("merge"), ["host_id", SALT]).select("host", "guests")
+
+
 def _outlines(texts: DataFrame) -> DataFrame:
     """Per document, each line's hash and size without padding, and its whole width."""
     lines = texts.select("doc_id", F.split("text", "\n").alias("lines"))

@@ -6,6 +6,22 @@ from collections.abc import Hashable, Sequence
 Lines = Sequence[Hashable]
 
 
+class IndexedLines(list):
+    """Lines that know their places. Aligning them with a few others then costs no more than those few."""
+
+    def __init__(self, lines: Lines) -> None:
+        super().__init__(lines)
+        self.places = {}
+        for place, line in enumerate(lines):
+            self.places.setdefault(line, []).append(place)
+
+    def only_place(self, line: Hashable, start: int, stop: int) -> int | None:
+        """Where a line is within a stretch, if it is there exactly once."""
+        places = self.places.get(line, ())
+        first = bisect_left(places, start)
+        return places[first] if bisect_left(places, stop) == first + 1 else None
+
+
 def common_blocks(old: Lines, new: Lines) -> list[range]:
     """The runs of positions in ``new`` that are aligned with consecutive lines of ``old``."""
     blocks, following = [], None
@@ -24,6 +40,7 @@ def align(old: Lines, new: Lines) -> list[tuple[int, int]]:
     Equal beginnings and ends are matched first. Of the lines that occur once in each rest, the longest series that
     keeps its order is matched next, and the stretches between those are aligned in the same way.
     """
+    old, new = (lines if isinstance(lines, IndexedLines) else IndexedLines(lines) for lines in (old, new))
     pairs, stretches = [], [(0, len(old), 0, len(new))]
     while stretches:
         i, i_stop, j, j_stop = stretches.pop()
@@ -35,8 +52,9 @@ def align(old: Lines, new: Lines) -> list[tuple[int, int]]:
             pairs.append((i_stop, j_stop))
         if i == i_stop or j == j_stop:
             continue
-        in_old, in_new = _unique(old, i, i_stop), _unique(new, j, j_stop)
-        anchors = _longest_rising([(place, in_new[line]) for line, place in in_old.items() if line in in_new])
+        shorter = old[i:i_stop] if i_stop - i < j_stop - j else new[j:j_stop]
+        places = ((old.only_place(line, i, i_stop), new.only_place(line, j, j_stop)) for line in shorter)
+        anchors = _longest_rising(sorted(pair for pair in places if None not in pair))
         for anchor_i, anchor_j in anchors:
             stretches.append((i, anchor_i, j, anchor_j))
             i, j = anchor_i + 1, anchor_j + 1
@@ -46,13 +64,6 @@ def align(old: Lines, new: Lines) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def _unique(lines: Lines, start: int, stop: int) -> dict[Hashable, int]:
-    places = {}
-    for place in range(start, stop):
-        places[lines[place]] = None if lines[place] in places else place
-    return {line: place for line, place in places.items() if place is not None}
-
-
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Patience sorting by the second number. Each pile's top card points to the card it followed."""
     tops = []
