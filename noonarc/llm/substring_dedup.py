@@ -1,7 +1,6 @@
 """Removing repeated passages by sliding spans of sentences (Raffel et al. 2020, section 2.2)."""
 
-import re
-from itertools import accumulate
+from collections.abc import Iterable
 
 import numpy as np
 import xxhash
@@ -11,16 +10,17 @@ from pyspark.sql import functions as F
 from noonarc.llm.cutting import cut_ranges
 from noonarc.llm.documents import texts_of
 from noonarc.llm.skew import group_sizes, join_groups
+from noonarc.llm.spans import spans_of
 from noonarc.llm.tasks import map_rows
 from noonarc.workspace import materialize, staged
 
-# A sentence ends at a line break, at a full-width stop, or at a stop that closing marks and white space follow.
-SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*+\s+)""")
 SPAN_KEY = ["high", "low"]
 SPAN_FIELDS = {"high": "BIGINT", "low": "BIGINT", "start": "INT", "end": "INT", "again": "BOOLEAN"}
 
 
-def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, passage_words: int | None = 20) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, span_sentences: int = 3, passage_words: int | None = 20, sure_words: int | None = 51
+) -> DataFrame:
     """Remove every sentence that lies in a span which occurred before, in a smaller ``doc_id`` or earlier in its own.
 
     Spans are compared by a 128-bit hash, with white space normalised. The first occurrence of a span is never a reason
@@ -30,16 +30,24 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, passage_word
     Args:
         span_sentences: How many consecutive sentences make a span.
         passage_words: From how many words on a repeat cannot be chance. Fewer sentences make a span if they have this
-            many, and a covered stretch with fewer stays. None turns both rules off.
+            many, and a covered stretch with fewer stays. None turns both rules off, and the next one too.
+        sure_words: A verbatim repeat of this many words is always cut, however it is punctuated. Where whole sentences
+            cannot ensure that, parts of sentences make spans. None turns that off.
 
     Returns:
         For every row, ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` ranges.
     """
     if span_sentences < 1:
         raise ValueError("A span needs a sentence")
+    if passage_words and sure_words and sure_words < passage_words:
+        raise ValueError("sure_words cannot be less than passage_words, since shorter repeats stay")
+
+    def hash_spans(text: str) -> tuple:
+        return _hashed(spans_of(text, span_sentences, passage_words, sure_words))
+
     texts = texts_of(docs)
     arrays = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in SPAN_FIELDS.items())
-    hashed = map_rows(texts, lambda text: hash_spans(text, span_sentences, passage_words), ["text"], arrays)
+    hashed = map_rows(texts, hash_spans, ["text"], arrays)
     with staged(hashed.select("doc_id", F.inline(F.arrays_zip(*SPAN_FIELDS)))) as spans:
         new_in_document = spans.where("NOT again")
         owners = group_sizes(new_in_document, SPAN_KEY, F.min("doc_id").alias("owner")).where("n > 1")
@@ -49,28 +57,18 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, passage_word
     return cut_ranges(texts, repeats, passage_words or 0)
 
 
-def sentence_edges(text: str) -> list[int]:
-    """Where each sentence starts, and where the last one ends. A sentence includes the white space after it."""
-    first = len(text) - len(text.lstrip())
-    edges = [first, *(end.end() for end in SENTENCE_END.finditer(text, first))]
-    return edges if edges[-1] == len(text) else [*edges, len(text)]
-
-
-def hash_spans(text: str, span_sentences: int, passage_words: int | None) -> tuple:
-    """For the span from each sentence on: the two halves of its hash, its range, and whether the text had it before."""
-    edges = sentence_edges(text)
-    sentences = [" ".join(text[start:end].split()).encode() for start, end in zip(edges, edges[1:], strict=False)]
-    words_before = [0, *accumulate(sentence.count(b" ") + 1 for sentence in sentences)]
+def _hashed(spans: Iterable[tuple[str, int, int]]) -> tuple:
+    """The ``SPAN_FIELDS`` of a text's spans. Those that the text had before are ``again``, and merged if they touch."""
     digests, starts, ends, again, seen = [], [], [], [], set()
-    first = 0
-    for stop in range(1, len(edges)):
-        while stop - first >= span_sentences or words_before[stop] - words_before[first] >= (passage_words or np.inf):
-            digest = xxhash.xxh3_128_digest(b" ".join(sentences[first:stop]))
-            digests.append(digest)
-            starts.append(edges[first])
-            ends.append(edges[stop])
-            again.append(digest in seen)
-            seen.add(digest)
-            first += 1
+    for words, start, end in spans:
+        digest = xxhash.xxh3_128_digest(words.encode())
+        if digest in seen and again[-1] and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+            continue
+        digests.append(digest)
+        starts.append(start)
+        ends.append(end)
+        again.append(digest in seen)
+        seen.add(digest)
     halves = np.frombuffer(b"".join(digests), "<i8").tolist()
     return halves[::2], halves[1::2], starts, ends, again

@@ -1,36 +1,57 @@
 """Removing repeated sentences and shared blocks of lines."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
-from hypothesis import given
+import pytest
+import xxhash
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from noonarc.llm import jobs
-from noonarc.llm.line_dedup import remove_aligned_blocks
+from noonarc.llm.cutting import merged
+from noonarc.llm.line_dedup import meetings, remove_aligned_blocks
 from noonarc.llm.patience import align, common_blocks
-from noonarc.llm.substring_dedup import remove_repeated_spans, sentence_edges
+from noonarc.llm.spans import sentence_edges, spans_of
+from noonarc.llm.substring_dedup import remove_repeated_spans
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, prose
+from tests.made_up import frame
 
 
 def texts_in(result) -> list[str]:
     return [row.text for row in result.orderBy("doc_id").collect()]
 
 
+def plain_spans(text: str) -> list[tuple[int, int]]:
+    edges, spans = sentence_edges(text), set()
+    for first, start in enumerate(edges):
+        for count, end in enumerate(edges[first + 1 : first + 4], start=1):
+            if count == 3 or len(text[start:end].split()) >= 20:
+                spans.add((start, end))
+                break
+    words = list(re.finditer(r"\S+\s*", text))
+    hashes = [xxhash.xxh3_64_intdigest(word[0].strip().encode()) for word in words]
+    firsts = list(accumulate(len(text[start:end].split()) for start, end in pairwise(edges)))
+    for window in range(len(words) - 50):
+        inner = firsts[bisect_right(firsts, window) : bisect_left(firsts, window + 51)]
+        if not inner or inner[-1] - inner[0] < 20:
+            first = min(range(window, window + 26), key=lambda first: sum(hashes[first : first + 26]) % 2**64)
+            spans.add((words[first].start(), words[first + 25].end()))
+    return sorted(spans)
+
+
 def test_the_sentence_job_equals_one_pass_through_the_corpus_in_order(spark, corpus_dir, corpus):
     seen, remaining = set(), {}
     for doc_id, text in sorted(set(corpus)):
-        edges, covered = sentence_edges(text), bytearray(len(text))
-        for first, start in enumerate(edges):
-            for count, end in enumerate(edges[first + 1 : first + 4], start=1):
-                words = tuple(text[start:end].split())
-                if count == 3 or len(words) >= 20:
-                    if words in seen:
-                        covered[start:end] = b"x" * (end - start)
-                    seen.add(words)
-                    break
+        covered = bytearray(len(text))
+        for start, end in plain_spans(text):
+            words = tuple(text[start:end].split())
+            if words in seen:
+                covered[start:end] = b"x" * (end - start)
+            seen.add(words)
         for stretch in reversed(list(re.finditer(b"x+", covered))):
             if len(text[stretch.start() : stretch.end()].split()) >= 20:
                 text = text[: stretch.start()] + text[stretch.end() :]
@@ -61,6 +82,28 @@ def test_without_a_passage_length_exactly_the_covered_sentences_go(spark):
     assert rows == [("A. B. C. D.", []), ("😀. E.", [(3, 12)]), ("A. B. X.", [])]
 
 
+@settings(max_examples=1000)
+@given(st.lists(st.integers(1, 45), max_size=12), st.integers(0, 60), st.integers(0, 60), st.integers(0, 999))
+def test_any_passage_of_over_fifty_words_has_spans_that_all_its_occurrences_share(lengths, before, after, seed):
+    stops = set(accumulate(lengths))
+    words = [f"w{seed}x{place}" + "." * (place in stops) for place in range(before + 51 + after)]
+    passage = " ".join(words[before : before + 51])
+    known = {span for span, _, _ in spans_of(" ".join(words), 3, 20, 51)}
+    for text in (passage, f"{prose(seed)} and {passage} so {prose(seed + 1)}"):
+        covered = merged((start, end) for span, start, end in spans_of(text, 3, 20, 51) if span in known)
+        assert any(len(text[start:end].split()) >= 20 for start, end in covered)
+
+
+def test_a_passage_without_punctuation_is_cut_in_one_stretch(spark):
+    passage, *own = (prose(seed, 1, words=words).rstrip(".") for seed, words in enumerate([40_000, 70, 80, 90, 60]))
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", "la " * 100_000]
+    first, second, chant = remove_repeated_spans(documents(spark, texts)).orderBy("doc_id").collect()
+    assert first.text == texts[0] and len(second.removed) == 1
+    assert second.text.startswith(own[2]) and second.text.endswith(own[3]) and len(second.text.split()) <= 90 + 50 + 60
+    assert chant.text == "la " * 26
+    assert texts_in(remove_repeated_spans(documents(spark, texts), sure_words=None)) == texts
+
+
 def test_the_line_job_equals_aligning_each_document_with_the_first_holders_of_its_lines(spark, corpus_dir, corpus):
     lines = {doc_id: [line.strip(" \t\r\v\f") for line in text.split("\n")] for doc_id, text in corpus}
     holders, expected = defaultdict(set), []
@@ -98,6 +141,26 @@ def test_documents_of_very_many_lines_are_aligned_whole(spark):
     assert texts_in(remove_aligned_blocks(documents(spark, texts))) == [texts[0], "inserted\nadded"]
 
 
+@pytest.mark.parametrize("comes_first", [True, False])
+def test_an_anthology_is_aligned_with_each_of_its_many_parts(spark, comes_first):
+    parts = [f"{number:050}\n" for number in range(20_000)]
+    anthology, own = "".join(f"{part}* * *\n" for part in reversed(parts)), [f"{part}Fin" for part in parts]
+    texts = [anthology, *own] if comes_first else [*own, anthology]
+    expected = [anthology, *["Fin"] * len(parts)] if comes_first else [*own, "* * *\n" * len(parts)]
+    assert texts_in(remove_aligned_blocks(documents(spark, texts))) == expected
+
+
+def test_every_pair_meets_once_in_a_party_no_larger_than_its_host_needs(spark):
+    lines = {0: 5000, 1: 4} | dict.fromkeys(range(2, 3002), 4)
+    pairs = [(doc_id, earlier, 4, lines[earlier]) for earlier in (0, 1) for doc_id in range(2, 3002)]
+    paired = frame(spark, "doc_id BIGINT, earlier BIGINT, n_lines INT, earlier_lines INT", pairs)
+    rows = meetings(paired, frame(spark, "doc_id BIGINT, size INT", lines.items())).collect()
+    met = [(guest.doc_id, row.host.doc_id, guest.size, row.host.size) for row in rows for guest in row.guests]
+    assert sorted(met) == sorted(pairs)
+    assert sum(row.host.doc_id == 0 for row in rows) == 3
+    assert max(len(row.guests) for row in rows if row.host.doc_id == 1) < 100
+
+
 @given(*[st.lists(st.integers(0, 9), max_size=9)] * 2)
 def test_an_alignment_pairs_equal_lines_in_order_and_is_longest_if_lines_are_unique(old, new):
     pairs = align(old, new)
