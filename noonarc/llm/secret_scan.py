@@ -32,18 +32,23 @@ SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 TESTED = "ARRAY<STRUCT<is_decoy: BOOLEAN, stratum: STRING, score: INT, start: INT, end: INT>>"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, min_token_chars: int = 16) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, min_token_chars: int = 16, values_only: bool = False
+) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: each ``kind, start, end`` in code points, by start and then by kind.
 
     Matches of the patterns are always reported. A token that passes the battery is reported as ``random``, even if it
     also matches a pattern. A null or empty text has no spans. A repeated row counts and is returned again.
+
+    Args:
+        values_only: Report only the value of an assignment such as ``token = ...``, and not the whole match.
     """
     if min_token_chars < 2:
         raise ValueError("The tests need two characters")
     long_token = re.compile(f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_token_chars},}}")
 
     def scan(text: str) -> tuple[list, list]:
-        return list(pattern_spans(text)), list(_tested_tokens(text, long_token))
+        return list(pattern_spans(text, values_only)), list(_tested_tokens(text, long_token))
 
     scanned = materialize(map_rows(texts_of(docs), scan, ["text"], f"spans {SPANS}, tested {TESTED}"))
     thresholds = score_thresholds(scanned.select(F.inline("tested")), false_discovery_rate)
@@ -66,13 +71,12 @@ def score_thresholds(tested: DataFrame, false_discovery_rate: float) -> dict[str
     return dict(counts.withColumn("holds", holds).where("holds").groupBy("stratum").min("score").collect())
 
 
-def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """For each kind, the long enough secrets among the leftmost matches that do not overlap."""
+def pattern_spans(text: str, values_only: bool = False) -> Iterator[tuple[str, int, int]]:
+    """For each kind, those of the leftmost matches that do not overlap whose secret is long enough."""
     for kind, (pattern, least) in PATTERNS.items():
         for match in re.finditer(pattern, text):
-            start, end = match.span(match.lastindex)
-            if end - start >= least:
-                yield kind, start, end
+            if len(match[match.lastindex]) >= least:
+                yield kind, *match.span(match.lastindex if values_only else 0)
 
 
 def _tested_tokens(text: str, long_token: re.Pattern) -> Iterator[tuple]:
