@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.llm.documents import repeat_documents, texts_of
-from noonarc.llm.skew import with_offsets, with_shuffled_offsets
+from noonarc.llm.skew import with_offsets, with_ranks, with_shuffled_offsets
 from noonarc.operators.joins import join_lookup, task_count
 from noonarc.workspace import materialize
 
@@ -24,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SWAPS = 48
 DRAWS_PER_STRIP = 4096
 SHARDS_PER_LANE = 1024
+SOURCES_PER_LANE = 4096
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class Mix(NamedTuple):
 
 def cycling_weights(*weights: float) -> Column:
     """Weights that repeat through the sources, which are ordered by code point with null last."""
-    return F.get(F.lit(list(map(float, weights))), F.col("source_no") % len(weights))
+    return F.get(F.lit(list(map(float, weights))), (F.col("source_no") % len(weights)).cast("int"))
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
@@ -142,37 +143,26 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 def source_targets(sized: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     """Each source's ``target`` in words, and the number of blocks that it takes to reach it, ``draws``.
 
-    A target is the source's weight times a common level, or its cap if that is less. Sources reach their caps in the
-    order of cap per weight, and the level is the highest that any cut of that order into capped and free allows.
+    A target is the source's weight times a common level, or its cap if that is less. There may be as many sources as
+    documents, so they never meet in one task.
     """
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    everything = Window.partitionBy()
-    sources = (
-        sized.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(by_name) - 1)
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("cap", F.col("source_size") * float(recipe.max_epochs))
-        .withColumn("budget", F.sum("source_size").over(everything) * float(recipe.budget))
-    )
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source_no")
-    capped_words = F.sum("cap").over(filling) - F.col("cap")
-    free_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    level = F.when(F.col("weight") > 0, F.try_divide(F.col("budget") - capped_words, free_weight))
-    size = F.greatest("source_size", F.lit(1))
-    return (
-        sources.withColumn("level", F.coalesce(level, F.lit(0.0)))
-        .withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everything)))
-        .withColumn("quota", F.least(F.round("target").cast("long"), F.floor("cap")))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    numbered = with_ranks(totals, "source_no", [F.asc_nulls_last("source")])
+    sources = materialize(numbered.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
+
+    cap, size = F.col("source_size") * float(recipe.max_epochs), F.greatest("source_size", F.lit(1))
+    planned = (
+        sources.withColumn("target", F.least(cap, F.col("weight") * _common_level(sources, recipe)))
+        .withColumn("quota", F.least(F.round("target").cast("long"), F.floor(cap)))
         .withColumn("blocks", F.ceil(F.col("source_size") / recipe.block_words))
         .withColumn(
             "draws",
             F.floor(F.col("quota") / size) * F.col("blocks") + F.ceil(F.col("quota") % size / recipe.block_words),
         )
-        .withColumn("draws_before", F.sum("draws").over(by_name) - F.col("draws"))
-        .withColumn("all_draws", F.sum("draws").over(everything))
-        .drop("cap", "budget", "level")
     )
+    counted = planned.withColumn("all_draws", F.lit(planned.agg(F.sum("draws")).first()[0] or 0).cast("long"))
+    lane = F.floor(F.col("source_no") / SOURCES_PER_LANE)
+    return with_offsets(counted, "draws_before", "all_draws", F.col("draws"), lane, ["source_no"])
 
 
 def shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -202,6 +192,24 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), index.cast("long"), swap_or_not)
 
 
+def _common_level(sources: DataFrame, recipe: Recipe) -> float:
+    """The words per unit of weight, once the excess of capped sources has been shared out until it caps no more."""
+    level, capped_before = 0.0, None
+    while True:
+        is_capped = F.col("source_size") * float(recipe.max_epochs) <= F.col("weight") * level
+        n_capped, words, capped_words, free_weight = sources.agg(
+            F.count_if(is_capped),
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, F.col("source_size")).otherwise(0)),
+            # Decimals add up to the same in any order, which keeps a mix repeatable.
+            F.sum(F.when(~is_capped, F.col("weight").cast("decimal(38, 18)"))),
+        ).first()
+        if n_capped == capped_before or not free_weight:
+            return level
+        level = max(level, (words * recipe.budget - capped_words * recipe.max_epochs) / float(free_weight))
+        capped_before = n_capped
+
+
 def _pack_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Which words of which document each block of each source holds."""
     worded = documents.where("size > 0").select("doc_id", "source_no", "size")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.operators.joins import task_count
+from noonarc.workspace import materialize
 
 SALT = "_salt"
 MIN_ROWS_PER_SALT = 64
@@ -82,3 +83,10 @@ def with_shuffled_offsets(rows: DataFrame, name: str, key: str, weight: Column,
     """``with_offsets`` in the order of the 64-bit hash ``draw``, which does not depend on the number of lanes."""
     lane = F.shiftright(draw, 64 - task_count(rows).bit_length())
     return with_offsets(rows, name, key, weight, lane, [draw, *ties])
+
+
+def with_ranks(rows: DataFrame, name: str, order: list) -> DataFrame:
+    """Number all rows from 0 in an order without ties. Each range of the order is a lane of ``with_offsets``."""
+    lanes = {"_table": F.lit(0), "_range": F.spark_partition_id()}
+    ranged = materialize(rows.repartitionByRange(*order).withColumns(lanes))
+    return with_offsets(ranged, name, "_table", F.lit(1), F.col("_range"), order).drop(*lanes)

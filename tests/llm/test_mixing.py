@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noonarc.llm import jobs, mixing
-from noonarc.llm.mixing import Recipe
+from noonarc.llm.mixing import Recipe, cycling_weights, source_targets
 from tests.comparing import assert_same_rows
 from tests.made_up import frame
 
@@ -104,3 +104,18 @@ def test_a_permutation_reaches_every_index_once(spark, size):
     assert sorted(first) == sorted(second) == list(range(size))
     if size > 2:
         assert abs(np.corrcoef([np.arange(size), first, second]) - np.eye(3)).max() < 0.1
+
+
+def test_as_many_sources_as_documents_are_numbered_and_filled_across_tasks(spark):
+    count = 9000
+    name = F.when(F.col("id") < count - 1, F.format_string("host%05d", "id"))
+    sized = spark.range(count).select(name.alias("source"), F.lit(12).cast("long").alias("size"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sources = source_targets(sized, cycling_weights(3, 1, 2), Recipe()).orderBy("source_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    names = [*(f"host{no:05}" for no in range(count - 1)), None]
+    assert [(row.source_no, row.source) for row in sources] == list(enumerate(names))
+    assert [row.target for row in sources] == [24, 10, 20] * (count // 3)
+    assert [row.draws_before for row in sources] == [5 * (no // 3) + (0, 2, 3)[no % 3] for no in range(count)]
