@@ -10,17 +10,17 @@ from noonarc.llm.tasks import map_rows
 CUT_TEXT = "text STRING, removed_chars BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>"
 
 
-def cut_ranges(texts: DataFrame, ranges: DataFrame, min_words: int = 0) -> DataFrame:
+def cut_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Remove the ``ranges`` (``doc_id, start, end``, in code points) from ``texts``.
 
-    Ranges that touch are merged first, and a merged one is left in place if it has fewer than ``min_words`` words.
+    Ranges that touch are merged first.
 
     Returns:
         For every row, ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` ranges.
     """
 
     def cut(text: str, wanted: list[list[int]] | None) -> tuple:
-        removed = [(start, end) for start, end in merged(wanted or []) if len(text[start:end].split()) >= min_words]
+        removed = [(start, end) for start, end in merged(wanted or [])]
         edges = [0, *(edge for stretch in removed for edge in stretch), len(text)]
         rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
         return rest, len(text) - len(rest), removed

@@ -29,8 +29,7 @@ def remove_repeated_spans(
 
     Args:
         span_sentences: How many consecutive sentences make a span.
-        passage_words: From how many words on a repeat cannot be chance. Fewer sentences make a span if they have this
-            many, and a covered stretch with fewer stays. None turns both rules off, and the next one too.
+        passage_words: Fewer sentences make a span if they have this many words. None turns that off, and the next too.
         sure_words: A verbatim repeat of this many words is always cut, however it is punctuated. Where whole sentences
             cannot ensure that, parts of sentences make spans. None turns that off.
 
@@ -40,7 +39,7 @@ def remove_repeated_spans(
     if span_sentences < 1:
         raise ValueError("A span needs a sentence")
     if passage_words and sure_words and sure_words < passage_words:
-        raise ValueError("sure_words cannot be less than passage_words, since shorter repeats stay")
+        raise ValueError("sure_words cannot be less than passage_words, the least that a part of a sentence needs")
 
     def hash_spans(text: str) -> tuple:
         return _hashed(spans_of(text, span_sentences, passage_words, sure_words))
@@ -54,7 +53,7 @@ def remove_repeated_spans(
         later = join_groups(new_in_document, materialize(owners), SPAN_KEY, ["doc_id"]).where("doc_id > owner")
         place = ["doc_id", "start", "end"]
         repeats = materialize(later.select(place).union(spans.where("again").select(place)))
-    return cut_ranges(texts, repeats, passage_words or 0)
+    return cut_ranges(texts, repeats)
 
 
 def _hashed(spans: Iterable[tuple[str, int, int]]) -> tuple:

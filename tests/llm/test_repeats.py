@@ -53,8 +53,7 @@ def test_the_sentence_job_equals_one_pass_through_the_corpus_in_order(spark, cor
                 covered[start:end] = b"x" * (end - start)
             seen.add(words)
         for stretch in reversed(list(re.finditer(b"x+", covered))):
-            if len(text[stretch.start() : stretch.end()].split()) >= 20:
-                text = text[: stretch.start()] + text[stretch.end() :]
+            text = text[: stretch.start()] + text[stretch.end() :]
         remaining[doc_id] = text
     expected = [(doc_id, remaining[doc_id], len(text) - len(remaining[doc_id])) for doc_id, text in corpus]
     assert any(removed for _, _, removed in expected)
@@ -73,7 +72,22 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
     expected = [texts[0], *(f"{text} {before}" for before, text in pairwise(own))]
     stock, loop = "Yes. No. Maybe. ", prose(500, 3) + "\n"
     texts += [stock + prose(501), stock + prose(502), loop * 3]
-    assert texts_in(remove_repeated_spans(documents(spark, texts))) == [*expected, *texts[-3:-1], loop]
+    assert texts_in(remove_repeated_spans(documents(spark, texts))) == [*expected, texts[-3], prose(502), loop]
+
+
+def test_a_footer_of_three_short_sentences_stays_only_in_its_first_document(spark):
+    # The footer is made up for the test.
+    footer, own = "Thanks for reading. Share this page. All rights reserved.", [prose(seed) + "\n" for seed in range(30)]
+    result = remove_repeated_spans(documents(spark, [text + footer for text in own]))
+    assert texts_in(result) == [own[0] + footer, *own[1:]]
+
+
+def test_a_repeated_passage_without_blanks_is_cut(spark):
+    # The sentences are made up for the test.
+    passage = "".join(f"这是第{number}句话。" for number in range(40))
+    result = remove_repeated_spans(documents(spark, [passage, passage, f"开头。{passage}结尾。"]))
+    rows = result.orderBy("doc_id").select("text", "removed_chars").collect()
+    assert rows == [(passage, 0), ("", len(passage)), ("开头。结尾。", len(passage))]
 
 
 def test_without_a_passage_length_exactly_the_covered_sentences_go(spark):
