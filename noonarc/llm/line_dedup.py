@@ -45,7 +45,7 @@ def remove_aligned_blocks(
     empty. A repeated row is no copy of itself, and gets its result again.
 
     Args:
-        min_chars: A shorter line does not show that documents overlap, and a shorter block is not deleted.
+        min_chars: Shared lines that together are shorter do not pair documents, and a shorter block is not deleted.
         max_rare_documents: A line in at most this many documents is rare, and pairs documents by itself.
         min_common_chars: More frequent lines pair documents if together they have this many characters, or make up
             half of the later one. So mass copies and widely shared passages go too, while a stock phrase stays.
@@ -77,14 +77,14 @@ def overlapping_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: i
         outlines.select("doc_id", own_size, F.sort_array(F.arrays_zip("hashes", "sizes")).alias("lines"))
         .withColumn("n_lines", F.size("lines"))
         .select("doc_id", "own_size", "n_lines", F.inline(distinct).alias("hash", "size"))
-        .where(F.col("size") >= min_chars)
+        .where("size > 0")
     )
     line = ["hash", "size"]
     first_holder = F.min("doc_id").alias("earlier"), F.min_by("n_lines", "doc_id").alias("earlier_lines")
     shared = materialize(group_sizes(lines, line, *first_holder).where("n > 1"))
     evidence = join_groups(lines, shared.withColumn("rare", F.col("n") <= max_rare_documents), line, ["doc_id"])
     enough = F.least(F.lit(min_common_chars), F.max("own_size") / 2)
-    overlaps = (F.bool_or("rare") | (F.sum("size") >= enough)).alias("overlaps")
+    overlaps = ((F.sum("size") >= min_chars) & (F.bool_or("rare") | (F.sum("size") >= enough))).alias("overlaps")
     pairs = evidence.where("doc_id > earlier").groupBy("doc_id", "earlier", "n_lines", "earlier_lines").agg(overlaps)
     return pairs.where(F.col("overlaps")).drop("overlaps")
 

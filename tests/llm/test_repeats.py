@@ -127,11 +127,11 @@ def test_the_line_job_equals_aligning_each_document_with_the_first_holders_of_it
     for doc_id, text in corpus:
         own, shared, deleted = lines[doc_id], defaultdict(set), set()
         for line in own:
-            if len(line) >= 40 and min(holders[line]) < doc_id:
+            if line and min(holders[line]) < doc_id:
                 shared[min(holders[line])].add(line)
         for earlier, evidence in shared.items():
             is_bulky = len("".join(evidence)) >= min(200, len("".join(own)) / 2)
-            if is_bulky or any(len(holders[line]) <= 20 for line in evidence):
+            if len("".join(evidence)) >= 40 and (is_bulky or any(len(holders[line]) <= 20 for line in evidence)):
                 blocks = common_blocks(lines[earlier], own)
                 deleted.update(*(block for block in blocks if sum(len(own[i]) for i in block) >= 40))
         rest = "".join(line for i, line in enumerate(re.split("(?<=\n)", text)) if i not in deleted)
@@ -149,6 +149,13 @@ def test_aligned_blocks_go_with_their_short_lines_but_a_stock_line_alone_stays(s
     assert texts_in(result) == [text if rest is None else rest for text, rest in cases]
 
 
+def test_a_block_of_short_lines_goes_if_they_are_long_enough_together(spark):
+    lines = [f"{number:035}\n" for number in range(500)]
+    before, after = prose(1) + "\n", prose(2)
+    texts = ["".join(lines), "".join(lines), "".join([before, *lines[7:9], after]), lines[20] + prose(3)]
+    assert texts_in(remove_aligned_blocks(documents(spark, texts))) == [texts[0], "", before + after, texts[3]]
+
+
 def test_documents_of_very_many_lines_are_aligned_whole(spark):
     lines = [f"{number:050}\n" for number in range(100_000)]
     texts = ["".join(lines), "".join([*lines[:70_000], "inserted\n", *lines[70_000:], "added"])]
