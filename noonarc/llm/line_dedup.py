@@ -1,8 +1,11 @@
 """Removing the blocks of lines that a document shares with an earlier one, by aligning the two."""
 
+from array import array
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.llm.cutting import cut_ranges
@@ -15,6 +18,7 @@ from noonarc.workspace import materialize
 
 PADDING = " \t\r\x0b\x0c"
 MIN_PARTY_LINES = 256
+PAIR = ["doc_id", "earlier", "n_lines", "earlier_lines"]
 BLOCKS = "blocks ARRAY<STRUCT<doc_id: BIGINT, start: INT, end: INT>>"
 
 
@@ -48,7 +52,8 @@ def remove_aligned_blocks(
         min_chars: Shared lines that together are shorter do not pair documents, and a shorter block is not deleted.
         max_rare_documents: A line in at most this many documents is rare, and pairs documents by itself.
         min_common_chars: More frequent lines pair documents if together they have this many characters, or make up
-            half of the later one. So mass copies and widely shared passages go too, while a stock phrase stays.
+            half of the later one. They count together if they have one first holder, or follow each other. A shared
+            run of several lines always pairs. So mass copies and widely shared passages go, while a stock line stays.
 
     Returns:
         For every row, ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` ranges.
@@ -68,25 +73,28 @@ def remove_aligned_blocks(
 def overlapping_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: int, min_common_chars: int) -> DataFrame:
     """``doc_id`` and ``earlier``, with their numbers of lines as ``n_lines`` and ``earlier_lines``.
 
-    A line pairs each of its documents with the first one only, and not with all.
+    A line, or a run of lines, pairs each of its documents with the first one only, and not with all. The runs find
+    who shares a block whose single lines first occur elsewhere.
     """
-    own_size = F.aggregate("sizes", F.lit(0), lambda so_far, size: so_far + size).alias("own_size")
-    # On structs, array_distinct would compare every two lines of a document.
-    distinct = F.filter("lines", lambda line, i: ~line.eqNullSafe(F.get("lines", i - 1)))
-    lines = (
-        outlines.select("doc_id", own_size, F.sort_array(F.arrays_zip("hashes", "sizes")).alias("lines"))
-        .withColumn("n_lines", F.size("lines"))
-        .select("doc_id", "own_size", "n_lines", F.inline(distinct).alias("hash", "size"))
-        .where("size > 0")
-    )
-    line = ["hash", "size"]
-    first_holder = F.min("doc_id").alias("earlier"), F.min_by("n_lines", "doc_id").alias("earlier_lines")
-    shared = materialize(group_sizes(lines, line, *first_holder).where("n > 1"))
-    evidence = join_groups(lines, shared.withColumn("rare", F.col("n") <= max_rare_documents), line, ["doc_id"])
-    enough = F.least(F.lit(min_common_chars), F.max("own_size") / 2)
-    overlaps = ((F.sum("size") >= min_chars) & (F.bool_or("rare") | (F.sum("size") >= enough))).alias("overlaps")
-    pairs = evidence.where("doc_id > earlier").groupBy("doc_id", "earlier", "n_lines", "earlier_lines").agg(overlaps)
-    return pairs.where(F.col("overlaps")).drop("overlaps")
+    by_lines = _line_pairs(outlines, min_chars, max_rare_documents, min_common_chars)
+    return by_lines.unionByName(_run_pairs(outlines, min_chars)).distinct()
+
+
+def line_runs(sizes: list[int], min_chars: int) -> set[tuple[int, int]]:
+    """The ranges of lines that are looked up as one: the whole document, and at most three for each line.
+
+    From each non-blank line on, they are the shortest with ``min_chars`` and two such lines, and with three; and up to
+    it, the shortest with two. So any large enough block of several lines is covered by runs that lie within it.
+    """
+    places = [place for place, size in enumerate(sizes) if size]
+    sums = [0, *accumulate(filter(None, sizes))]
+    runs = {(0, len(sizes))} if sums[-1] >= min_chars else set()
+    for i in range(len(places)):
+        ahead, back = bisect_left(sums, sums[i] + min_chars), bisect_right(sums, sums[i + 1] - min_chars) - 1
+        for start, stop in ((i, max(ahead, i + 2)), (i, max(ahead, i + 3)), (min(back, i - 1), i + 1)):
+            if start >= 0 and stop <= len(places):
+                runs.add((places[start], places[stop - 1] + 1))
+    return runs
 
 
 def meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -124,6 +132,52 @@ def meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     return parties.join(copies.hint("merge"), ["host_id", SALT]).select("host", "guests")
 
 
+def _line_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: int, min_common_chars: int) -> DataFrame:
+    """Each document with the first holders of its lines, where those are rare or add up to enough."""
+    own_size = F.aggregate("sizes", F.lit(0), lambda so_far, size: so_far + size).alias("own_size")
+    filled = F.filter(F.arrays_zip("hashes", "sizes"), lambda line: line.sizes > 0)
+    placed = F.transform(
+        filled, lambda line, i: F.struct(line.hashes.alias("hash"), line.sizes.alias("size"), i.alias("place"))
+    )
+    # Sorted, a document's equal lines are neighbours.
+    marked = F.transform(
+        "lines", lambda line, i: line.withField("again", line.hash.eqNullSafe(F.get("lines", i - 1).hash))
+    )
+    lines = outlines.select("doc_id", own_size, F.size("hashes").alias("n_lines"), F.sort_array(placed).alias("lines"))
+    lines = lines.select("doc_id", "own_size", "n_lines", F.inline(marked))
+    rare = (F.count_if(~F.col("again")) <= max_rare_documents).alias("rare")
+
+    in_order = Window.partitionBy("doc_id").orderBy("place")
+    evidence = (
+        _with_first_holders(lines, rare)
+        .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
+        .withColumn("stretch_size", F.sum("size").over(Window.partitionBy("doc_id", "stretch")))
+    )
+    shared = F.sum(F.when(~F.col("again"), F.col("size")))
+    enough = F.least(F.lit(min_common_chars), F.max("own_size") / 2)
+    overlaps = (shared >= min_chars) & (F.bool_or("rare") | (F.greatest(shared, F.max("stretch_size")) >= enough))
+    return evidence.groupBy(PAIR).agg(overlaps.alias("overlaps")).where(F.col("overlaps")).select(PAIR)
+
+
+def _run_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Each document with the first holder of each of its ``line_runs``, however many documents have that run."""
+
+    def hash_runs(hashes: list[int], sizes: list[int]) -> tuple:
+        lines = array("q", hashes)
+        digests = {xxhash.xxh3_64_intdigest(lines[start:stop]) for start, stop in line_runs(sizes, min_chars)}
+        return len(lines), [digest - 2**63 for digest in digests]
+
+    hashed = map_rows(outlines.drop("widths"), hash_runs, ["hashes", "sizes"], "n_lines INT, runs ARRAY<BIGINT>")
+    return _with_first_holders(hashed.select("doc_id", "n_lines", F.explode("runs").alias("hash"))).select(PAIR)
+
+
+def _with_first_holders(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The rows whose ``hash`` an earlier document has, with the first such one and the hash's ``aggregates``."""
+    first_holder = F.min("doc_id").alias("earlier"), F.min_by("n_lines", "doc_id").alias("earlier_lines")
+    shared = materialize(group_sizes(rows, ["hash"], *first_holder, *aggregates).where("n > 1"))
+    return join_groups(rows, shared, ["hash"], ["doc_id"]).where("doc_id > earlier")
+
+
 def _outlines(texts: DataFrame) -> DataFrame:
     """Per document, each line's hash and size without padding, and its whole width."""
     lines = texts.select("doc_id", F.split("text", "\n").alias("lines"))

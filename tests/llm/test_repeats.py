@@ -3,7 +3,7 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, groupby, pairwise
 
 import pytest
 import xxhash
@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from noonarc.llm import jobs
 from noonarc.llm.cutting import merged
-from noonarc.llm.line_dedup import meetings, remove_aligned_blocks
+from noonarc.llm.line_dedup import line_runs, meetings, remove_aligned_blocks
 from noonarc.llm.patience import align, common_blocks
 from noonarc.llm.spans import sentence_edges, spans_of
 from noonarc.llm.substring_dedup import remove_repeated_spans
@@ -77,7 +77,8 @@ def test_a_passage_stays_only_where_it_first_occurs(spark):
 
 def test_a_footer_of_three_short_sentences_stays_only_in_its_first_document(spark):
     # The footer is made up for the test.
-    footer, own = "Thanks for reading. Share this page. All rights reserved.", [prose(seed) + "\n" for seed in range(30)]
+    footer = "Thanks for reading. Share this page. All rights reserved."
+    own = [prose(seed) + "\n" for seed in range(30)]
     result = remove_repeated_spans(documents(spark, [text + footer for text in own]))
     assert texts_in(result) == [own[0] + footer, *own[1:]]
 
@@ -118,22 +119,37 @@ def test_a_passage_without_punctuation_is_cut_in_one_stretch(spark):
     assert texts_in(remove_repeated_spans(documents(spark, texts), sure_words=None)) == texts
 
 
+def plain_runs(lines: list[str]) -> set[tuple[str, ...]]:
+    runs = {tuple(lines)} if len("".join(lines)) >= 40 else set()
+    for i in (i for i, line in enumerate(lines) if line):
+        onward = [lines[i:stop] for stop in range(i + 1, len(lines) + 1)]
+        backward = [lines[start : i + 1] for start in range(i, -1, -1)]
+        for growing, count in ((onward, 2), (onward, 3), (backward, 2)):
+            runs.update([tuple(run) for run in growing if len("".join(run)) >= 40 and sum(map(bool, run)) >= count][:1])
+    return runs
+
+
 def test_the_line_job_equals_aligning_each_document_with_the_first_holders_of_its_lines(spark, corpus_dir, corpus):
     lines = {doc_id: [line.strip(" \t\r\v\f") for line in text.split("\n")] for doc_id, text in corpus}
     holders, expected = defaultdict(set), []
     for doc_id, own in lines.items():
-        for line in own:
-            holders[line].add(doc_id)
+        for part in (*own, *plain_runs(own)):
+            holders[part].add(doc_id)
     for doc_id, text in corpus:
-        own, shared, deleted = lines[doc_id], defaultdict(set), set()
-        for line in own:
-            if line and min(holders[line]) < doc_id:
+        own, shared, in_bulk, deleted = lines[doc_id], defaultdict(set), set(), set()
+        enough, partners = min(200, len("".join(own)) / 2), {min(holders[run]) for run in plain_runs(own)} - {doc_id}
+        is_repeat = {line: min(holders[line]) < doc_id for line in own}
+        for stretch in (list(group) for repeats, group in groupby(filter(None, own), is_repeat.get) if repeats):
+            in_bulk.update(stretch if len("".join(stretch)) >= enough else ())
+            for line in stretch:
                 shared[min(holders[line])].add(line)
         for earlier, evidence in shared.items():
-            is_bulky = len("".join(evidence)) >= min(200, len("".join(own)) / 2)
+            is_bulky = len("".join(evidence)) >= enough or evidence & in_bulk
             if len("".join(evidence)) >= 40 and (is_bulky or any(len(holders[line]) <= 20 for line in evidence)):
-                blocks = common_blocks(lines[earlier], own)
-                deleted.update(*(block for block in blocks if sum(len(own[i]) for i in block) >= 40))
+                partners.add(earlier)
+        for earlier in partners:
+            blocks = common_blocks(lines[earlier], own)
+            deleted.update(*(block for block in blocks if sum(len(own[i]) for i in block) >= 40))
         rest = "".join(line for i, line in enumerate(re.split("(?<=\n)", text)) if i not in deleted)
         expected.append((doc_id, rest, len(text) - len(rest)))
     assert any(removed for _, _, removed in expected)
@@ -156,6 +172,27 @@ def test_a_block_of_short_lines_goes_if_they_are_long_enough_together(spark):
     assert texts_in(remove_aligned_blocks(documents(spark, texts))) == [texts[0], "", before + after, texts[3]]
 
 
+@pytest.mark.parametrize("copies", [19, 1000])
+def test_copies_go_although_each_of_their_lines_first_occurs_in_another_document(spark, copies):
+    long, short = ([f"{number:0{width}}\n" for number in range(count)] for width, count in ((80, 5), (6, 12)))
+    pieces = long + ["".join(short[start : start + 3]) for start in range(10)]
+    sources = [piece + prose(seed) for seed, piece in enumerate(pieces)]
+    own = [prose(seed) for seed in range(100, 100 + copies)]
+    texts = [*sources, *["".join(long)] * copies, *("".join(short) + text for text in own)]
+    expected = [*sources, *[""] * copies, "".join(short) + own[0], *own[1:]]
+    assert texts_in(remove_aligned_blocks(documents(spark, texts))) == expected
+
+
+@given(st.lists(st.sampled_from([0, 1, 7, 20, 39, 40, 90]), max_size=12))
+def test_any_large_enough_block_of_several_lines_is_covered_by_runs_within_it(sizes):
+    runs = line_runs(sizes, 40)
+    assert len(runs) <= 3 * len(sizes)
+    for first, last in combinations((place for place, size in enumerate(sizes) if size), 2):
+        if sum(sizes[first : last + 1]) >= 40:
+            covered = {i for start, stop in runs if first <= start and stop <= last + 1 for i in range(start, stop)}
+            assert all(place in covered for place in range(first, last + 1) if sizes[place])
+
+
 def test_documents_of_very_many_lines_are_aligned_whole(spark):
     lines = [f"{number:050}\n" for number in range(100_000)]
     texts = ["".join(lines), "".join([*lines[:70_000], "inserted\n", *lines[70_000:], "added"])]
