@@ -10,18 +10,23 @@ from noonarc.llm.line_dedup import remove_aligned_blocks
 from noonarc.llm.mixing import cycling_weights, mix_sources, taken_words
 from noonarc.llm.neighbours import nearest_neighbours
 from noonarc.llm.packing import pack_pieces
+from noonarc.llm.periodic_runs import collapse_runs
 from noonarc.llm.quality import fit_quality_model, score_quality
 from noonarc.llm.secret_scan import PATTERNS, find_secrets
+from noonarc.llm.sentence_pieces import encode_pieces
 from noonarc.llm.simhash import near_duplicates
 from noonarc.llm.substring_dedup import remove_repeated_spans
 from noonarc.llm.tokens import token_pieces, tokenizer_path
 from noonarc.llm.web import from_documents, from_pages
+from noonarc.llm.whitening import whiten
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (3, 1, 2)
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+WHITENED_COMPONENTS = 8
 QUERY_EVERY = 100
 TEXT_IDS = ("doc_id", "page_id")
 
@@ -49,6 +54,11 @@ def texts_without_shared_blocks(spark: SparkSession, data_dir: str) -> DataFrame
     return remove_aligned_blocks(read_corpus_table(spark, data_dir))
 
 
+def texts_without_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs of words, and its words with each run collapsed to its first period."""
+    return collapse_runs(read_corpus_table(spark, data_dir))
+
+
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every web page. A row has either a ``doc_id`` or a ``page_id``."""
     model = fit_text_model(read_corpus_table(spark, data_dir))
@@ -77,6 +87,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """Each embedding along the table's leading principal components, which are scaled to variance 1."""
+    return whiten(read_corpus_table(spark, data_dir, "embeddings"), components).rows()
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     mix = mix_sources(read_corpus_table(spark, data_dir), cycling_weights(*SOURCE_WEIGHTS))
@@ -93,6 +108,20 @@ def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def piece_round_trips(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of those and of the text that they decode to.
+
+    The model's folder defaults to ``$TOKENIZER_DIR``.
+    """
+    model_file = tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)
+    return encode_pieces(read_corpus_table(spark, data_dir), model_file, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _documents_and_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = from_pages(read_corpus_table(spark, data_dir, "pages"))
     return from_documents(read_corpus_table(spark, data_dir)).unionByName(pages, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -62,3 +63,14 @@ def slices(rows: Rows) -> Iterator[Rows]:
         yield from slices(rows[len(rows) // 2 :])
     elif len(rows):
         yield rows
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """Arrays of one length as the rows of a matrix of doubles."""
+    values = vectors.flatten().to_numpy().astype(float)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
