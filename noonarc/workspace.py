@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from noonarc.sources.results import publish
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -90,6 +92,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove every ``working_folder`` that is taken within the block when it ends. Store results before that."""
+    with scratch_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for a table that a lazy result still reads. Outside a ``scratch_scope`` it stays."""
+    return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame as a Parquet table for the length of a block, so that its readers can prune it."""
