@@ -6,6 +6,7 @@ The text model is naive Bayes on byte trigrams. The other two factors need no la
 the text model says about the corpus itself. A long text outweighs them, and a short or ambiguous one follows them.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
@@ -23,9 +24,12 @@ from noonarc.workspace import materialize
 
 UNDETERMINED = "und"
 LEVELS = ["suffix", "domain", "host"]
-BUCKET_BITS = 16
+MIN_BUCKET_BITS, MAX_BUCKET_BITS = 10, 16
+MAX_MODEL_BYTES = 128 << 20
+EVIDENCE_TYPE = np.dtype(np.float32)
+LANGUAGES_PER_FLUSH = 64
 HASH_MULTIPLIER = 2_654_435_761
-BYTES_PER_STEP = 1 << 16
+BYTES_PER_STEP = 1 << 13
 ONLY_LETTERS = bytes(code if code >= 128 or chr(code).isalpha() else ord(" ") for code in range(256))
 NOISE_SHARE = 0.1  # Of any text's trigrams, this share is taken to be names, quotations and the like.
 OVERLAP = 3  # Each byte is in three trigrams, which would count its evidence three times.
@@ -33,14 +37,15 @@ DECLARED_RIGHT = 0.9  # How often a declaration is assumed right until the corpu
 
 
 class TextModel(NamedTuple):
-    """The languages, with ``und`` last, and each trigram bucket's log-likelihood ratios against random bytes."""
+    """The languages, with ``und`` last, and per trigram bucket their log-likelihood ratios against random bytes."""
 
     languages: list[str]
     evidence: np.ndarray
 
     def votes(self, text: str) -> list[float]:
         """The probability of each language from the text alone; all 0 if it has no letters."""
-        scores = [self.evidence.take(buckets, axis=1).sum(axis=1) for buckets in _trigrams(text) if len(buckets)]
+        steps = _trigrams(text, len(self.evidence).bit_length() - 1)
+        scores = [np.ones(len(step), EVIDENCE_TYPE) @ self.evidence.take(step, axis=0) for step in steps if len(step)]
         if not scores:
             return [0.0] * len(self.languages)
         score = np.sum(scores, axis=0, dtype=float)
@@ -48,34 +53,50 @@ class TextModel(NamedTuple):
         return (likelihood / likelihood.sum()).tolist()
 
 
-def fit_text_model(labelled: DataFrame, max_languages: int = 128) -> TextModel:
+def fit_text_model(labelled: DataFrame, max_model_bytes: int = MAX_MODEL_BYTES) -> TextModel:
     """Count the trigrams of all rows that have a ``text`` and a ``lang``.
 
+    Args:
+        max_model_bytes: The most that is broadcast. By default 511 languages get the full number of buckets, and more
+            languages share the room, so that up to 32,767 fit. That is four times as many as have a code.
+
     Raises:
-        ValueError: If there are more than ``max_languages`` labels. That bounds the size of the model.
+        ValueError: If the labels do not fit even then.
     """
     rows = labelled.select(whole_text(), F.lower(F.col("lang").cast("string")).alias("lang"))
     rows = rows.where(~F.col("lang").isin("", UNDETERMINED))
-    languages = sorted(name for (name,) in rows.select("lang").distinct().orderBy("lang").take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages")
-    shape = (len(languages), 1 << BUCKET_BITS)
+    max_cells = max_model_bytes // EVIDENCE_TYPE.itemsize
+    labels = rows.select("lang").distinct().orderBy("lang").take(max_cells >> MIN_BUCKET_BITS)
+    numbers = {name: number for number, (name,) in enumerate(labels)}
+    width = len(numbers) + 1
+    bits = min((max_cells // width).bit_length() - 1, MAX_BUCKET_BITS)
+    if bits < MIN_BUCKET_BITS:
+        raise ValueError(f"A model of {max_model_bytes} bytes cannot hold {len(numbers)} or more languages")
+
+    def flushed(counts: dict[str, np.ndarray]) -> Batches:
+        while counts:
+            name, own = counts.popitem()
+            buckets = np.flatnonzero(own)
+            yield pa.record_batch({"cell": buckets * width + numbers[name], "count": own[buckets]})
 
     def count_trigrams(batches: Batches) -> Batches:
-        counts = np.zeros(shape, np.int64)
+        counts = defaultdict(lambda: np.zeros(1 << bits, np.int64))
         for batch in batches:
             for text, name in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-                for buckets in _trigrams(text):
-                    np.add.at(counts[languages.index(name)], buckets, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
-
-    found = map_batches(rows, count_trigrams, "cell BIGINT, count BIGINT").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros(shape)
-    counts.ravel()[found[0].to_numpy()] = found[1].to_numpy()
-    shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
-    ratios = np.vstack([NOISE_SHARE + (1 - NOISE_SHARE) * shares * shape[1], np.ones(shape[1])])
-    return TextModel([*languages, UNDETERMINED], np.log(ratios).astype(np.float32))
+                for buckets in _trigrams(text, bits):
+                    np.add.at(counts[name], buckets, 1)
+                if len(counts) > LANGUAGES_PER_FLUSH:
+                    yield from flushed(counts)
+        yield from flushed(counts)
+
+    found = map_batches(rows, count_trigrams, "cell BIGINT, count BIGINT").groupBy("cell").sum("count")
+    cells, counts = found.selectExpr("int(cell)", "float(`sum(count)`)").toArrow().columns
+    ratios = np.zeros((1 << bits, width), EVIDENCE_TYPE)
+    ratios.ravel()[cells.to_numpy()] = counts.to_numpy()
+    ratios *= (1 - NOISE_SHARE) * len(ratios) / ratios.sum(axis=0, dtype=float).clip(1)
+    ratios += NOISE_SHARE
+    ratios[:, -1] = 1
+    return TextModel([*numbers, UNDETERMINED], np.log(ratios, out=ratios))
 
 
 def identify_languages(
@@ -103,8 +124,8 @@ def identify_languages(
         The ids, ``language, confidence, kept``, and the evidence: ``text_language, declared, host``.
     """
     spark, languages = texts.sparkSession, model.languages
-    narrow = texts.select(*ids, "declared", *LEVELS, whole_text())
-    voted = materialize(map_rows(narrow, lambda text: [model.votes(text)], ["text"], "votes ARRAY<DOUBLE>"))
+    narrow, shared = texts.select(*ids, "declared", *LEVELS, whole_text()), spark.sparkContext.broadcast(model)
+    voted = materialize(map_rows(narrow, lambda text: [shared.value.votes(text)], ["text"], "votes ARRAY<DOUBLE>"))
 
     markup = F.when(F.col("declared").isin(languages), F.col("declared")).when(F.isnotnull("declared"), UNDETERMINED)
     likelihoods = _markup_likelihoods(voted.select(markup.alias("markup"), "votes"), languages, strength)
@@ -144,10 +165,10 @@ def _markup_likelihoods(voted: DataFrame, languages: list[str], strength: float)
     return pa.table({"markup": languages, "likelihood": (counts / counts.sum(axis=0)).tolist()})
 
 
-def _trigrams(text: str) -> Iterator[np.ndarray]:
+def _trigrams(text: str, bits: int) -> Iterator[np.ndarray]:
     """The buckets of the trigrams around each byte of a letter, a bounded number at a time."""
     letters = b" " + text.lower().encode().translate(ONLY_LETTERS) + b" "
     for start in range(0, len(letters) - 2, BYTES_PER_STEP):
         codes = np.frombuffer(letters[start : start + BYTES_PER_STEP + 2], np.uint8).astype(np.uint32)
         trigrams = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]).compress(codes[1:-1] != ord(" "))
-        yield (trigrams * HASH_MULTIPLIER >> (32 - BUCKET_BITS)).astype(np.intp)
+        yield (trigrams * HASH_MULTIPLIER >> (32 - bits)).astype(np.intp)

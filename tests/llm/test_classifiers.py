@@ -1,5 +1,8 @@
 """Language and quality: the text models, and how markup and sites weigh in. All addresses are made up."""
 
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from noonarc.llm.documents import read_corpus_table
 from noonarc.llm.site_priors import with_site_priors
 from noonarc.llm.web import from_documents, from_pages
 from tests.comparing import assert_same_rows
-from tests.llm.made_up import SCHEMAS, documents, prose
+from tests.llm.made_up import SCHEMAS, documents, prose, write_corpus
 from tests.made_up import frame
 
 VOTE_SCHEMA = "id INT, host STRING, section STRING, votes ARRAY<DOUBLE>"
@@ -89,9 +92,31 @@ def test_without_any_label_only_texts_without_letters_are_rejected(spark):
     assert [row.doc_id for row in language.drop_unidentified(docs).collect()] == [0]
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        language.fit_text_model(frame(spark, "text STRING, lang STRING", [("a", "en"), ("b", "de")]), max_languages=1)
+def test_three_hundred_languages_are_told_apart_and_kept(spark, tmp_path):
+    def text(number: int, seed: int) -> str:
+        own = random.Random(number)
+        syllables = ["".join(own.choices(ascii_lowercase, k=3)) for _ in range(8)]
+        return " ".join(random.Random(seed).choices(syllables, k=40))
+
+    rows = [(i, text(i % 300, i), f"l{i % 300}" if i < 600 else None, "web", 0) for i in range(900)]
+    data_dir = write_corpus(tmp_path, {"documents": rows})
+    found = jobs.text_languages(spark, data_dir).select("doc_id", "language", "kept")
+    assert_same_rows(found, [(i, f"l{i % 300}", True) for i in range(900)])
+    assert language.drop_unidentified(read_corpus_table(spark, data_dir)).count() == 900
+
+
+def test_a_model_keeps_within_its_size_and_is_refused_only_if_it_cannot(spark):
+    labelled = frame(spark, "text STRING, lang STRING", [(prose(0, lang=lang), lang) for lang in ("de", "en")])
+    model = language.fit_text_model(labelled, max_model_bytes=30_000)
+    assert model.evidence.nbytes <= 30_000 and model.votes(prose(1))[1] > 0.99
+    with pytest.raises(ValueError, match="2 or more languages"):
+        language.fit_text_model(labelled, max_model_bytes=10_000)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    model = language.fit_text_model(frame(spark, "text STRING, lang STRING", [(prose(0), "nn"), (prose(0), "nb")]))
+    found = language.identify_languages(from_documents(documents(spark, [prose(1)])), model).first()
+    assert (found.language, found.confidence) == ("nb", pytest.approx(0.5))
 
 
 def test_the_quality_of_held_out_documents_is_recognised(spark, delivered_dir):
