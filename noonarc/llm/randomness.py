@@ -49,9 +49,10 @@ def randomness(token: str, encoding: str) -> float:
         symbol_uniformity(values, size),
         class_uniformity(token, encoding),
         runs(values, size),
+        class_runs(token, encoding),
         serial_correlation(values, size),
     )
-    return 1 - (1 - min(results)) ** len(results)
+    return -math.expm1(len(results) * math.log1p(-min(results))) if min(results) < 1 else 1.0
 
 
 def symbol_uniformity(values: list[int], size: int) -> float:
@@ -75,6 +76,16 @@ def runs(values: list[int], size: int) -> float:
     return _normal_tails(max(0, abs(2 * changes - steps) - 1) / math.sqrt(steps))
 
 
+def class_runs(token: str, encoding: str) -> float:
+    """Test for too few runs of capitals, small letters and others: names, dates and paths keep each kind together."""
+    sizes, steps = CLASS_SIZES[encoding], len(token) - 1
+    shares = [size / sizes.total() for size in (sizes["capital"], sizes["common"] + sizes["rare"], sizes["other"])]
+    two_alike, three_alike = (sum(share**power for share in shares) for power in (2, 3))
+    variance = steps * two_alike * (1 - two_alike) + 2 * (steps - 1) * (three_alike - two_alike**2)
+    alike = sum(before == after for before, after in pairwise(symbol.isupper() - symbol.islower() for symbol in token))
+    return math.erfc((alike - steps * two_alike) / math.sqrt(2 * variance)) / 2 if variance else 1.0
+
+
 def serial_correlation(values: list[int], size: int) -> float:
     """Test that a symbol says nothing about the next."""
     mean, variance = (size - 1) / 2, (size * size - 1) / 12

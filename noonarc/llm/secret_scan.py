@@ -1,19 +1,22 @@
 """Finding secrets: by their patterns, and by the randomness of long tokens under false-discovery control.
 
-Ordinary text passes the battery of randomness tests now and then, and more often the shorter a token is. So every
-long token gets a decoy, an equally long stretch of the ordinary words around it. Per encoding and band of lengths, the
-decoys above a score estimate how many of the tokens above it are false (Elias and Gygi 2007), and the lowest score
-that keeps their share within the allowed rate becomes the threshold.
+Harmless tokens pass the battery of randomness tests now and then, and more often the shorter they are. So tokens are
+counted by score in strata of one encoding and one band of lengths. ``false_discoveries`` fits a null to each stratum's
+own histogram, and the highest score that keeps the harmless share within the allowed rate becomes its threshold.
 """
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noonarc.llm.documents import texts_of
-from noonarc.llm.randomness import infer_encoding, randomness
+from noonarc.llm.false_discoveries import highest_score, score_of
+from noonarc.llm.randomness import ALPHABETS, infer_encoding, randomness
 from noonarc.llm.tasks import map_rows
 from noonarc.workspace import materialize
 
@@ -26,49 +29,57 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
-NOT_ALPHANUMERIC = bytes(code for code in range(256) if not bytes([code]).isalnum())
-SCORE_STEPS = 1000  # Scores are counted in this many steps, and a token on the lowest has failed the battery.
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
-TESTED = "ARRAY<STRUCT<is_decoy: BOOLEAN, stratum: STRING, score: INT, start: INT, end: INT>>"
+TESTED = "ARRAY<STRUCT<token: BIGINT, stratum: STRING, score: INT, start: INT, end: INT>>"
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.05, min_token_chars: int = 16, values_only: bool = False
+    docs: DataFrame,
+    false_discovery_rate: float = 0.05,
+    min_token_chars: int = 16,
+    min_token_bits: int = 80,
+    values_only: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: each ``kind, start, end`` in code points, by start and then by kind.
 
     Matches of the patterns are always reported. A token that passes the battery is reported as ``random``, even if it
-    also matches a pattern. A null or empty text has no spans. A repeated row counts and is returned again.
+    also matches a pattern. A null or empty text has no spans, and a very long one is scanned to its end. A repeated row
+    is returned again.
 
     Args:
+        false_discovery_rate: The expected share of harmless ones among the different tokens reported as ``random``.
+        min_token_bits: A token that its alphabet and length let hold less is not tested. No test can tell a clock value
+            or a 64-bit counter from a key of its size, so no rate could be kept among those.
         values_only: Report only the value of an assignment such as ``token = ...``, and not the whole match.
     """
-    if min_token_chars < 2:
-        raise ValueError("The tests need two characters")
+    if min_token_chars < 2 or min_token_bits < 1:
+        raise ValueError("The tests need two characters and one bit")
     long_token = re.compile(f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{min_token_chars},}}")
 
     def scan(text: str) -> tuple[list, list]:
-        return list(pattern_spans(text, values_only)), list(_tested_tokens(text, long_token))
+        return list(pattern_spans(text, values_only)), list(_tested_tokens(long_token.finditer(text), min_token_bits))
 
     scanned = materialize(map_rows(texts_of(docs), scan, ["text"], f"spans {SPANS}, tested {TESTED}"))
     thresholds = score_thresholds(scanned.select(F.inline("tested")), false_discovery_rate)
     threshold = F.create_map(*(F.lit(part) for entry in thresholds.items() for part in entry)).cast("map<string,int>")
-    passed = F.filter("tested", lambda t: ~t.is_decoy & (t.score >= F.try_element_at(threshold, t.stratum)))
+    passed = F.filter("tested", lambda t: t.score <= F.try_element_at(threshold, t.stratum))
     found = F.transform(passed, lambda t: F.struct(F.lit(RANDOM), t.start, t.end)).cast(SPANS)
     return scanned.select("doc_id", F.array_sort(F.concat("spans", found), _compare_spans).alias("spans"))
 
 
 def score_thresholds(tested: DataFrame, false_discovery_rate: float) -> dict[str, int]:
-    """Per stratum, the lowest score from which on the decoys are at most that share of the tokens, if there is one.
+    """Per stratum, the highest score that is reported, if there is one. A token counts once however often it occurs.
 
     The counts cover the corpus, but have only one row per encoding, band of lengths and step of the score.
     """
-    counts = tested.groupBy("stratum", "score").agg(
-        F.count_if("is_decoy").alias("decoys"), F.count_if(~F.col("is_decoy")).alias("tokens")
-    )
-    from_the_top = Window.partitionBy("stratum").orderBy(F.desc("score"))
-    holds = F.sum("decoys").over(from_the_top) <= false_discovery_rate * F.sum("tokens").over(from_the_top)
-    return dict(counts.withColumn("holds", holds).where("holds").groupBy("stratum").min("score").collect())
+    different, histograms = tested.select("stratum", "score", "token").distinct(), defaultdict(dict)
+    for stratum, score, count in different.groupBy("stratum", "score").count().collect():
+        histograms[stratum][score] = count
+    return {
+        stratum: score
+        for stratum, counts in histograms.items()
+        if (score := highest_score(counts, int(stratum.partition("/")[2]), false_discovery_rate)) is not None
+    }
 
 
 def pattern_spans(text: str, values_only: bool = False) -> Iterator[tuple[str, int, int]]:
@@ -79,22 +90,14 @@ def pattern_spans(text: str, values_only: bool = False) -> Iterator[tuple[str, i
                 yield kind, *match.span(match.lastindex if values_only else 0)
 
 
-def _tested_tokens(text: str, long_token: re.Pattern) -> Iterator[tuple]:
-    """The long tokens and their decoys that do not fail the battery outright."""
-    spans = [match.span() for match in long_token.finditer(text)]
-    if not spans:
-        return
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    between = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-    ordinary, used = between.encode().translate(None, NOT_ALPHANUMERIC).decode(), 0
-    for start, end in spans:
-        length = end - start
-        used = used + length if used + length <= len(ordinary) else length
-        for is_decoy, token in ((False, text[start:end]), (True, ordinary[used - length : used])):
-            encoding = infer_encoding(token) if len(token) == length else None
-            if encoding and (score := int(randomness(token, encoding) * SCORE_STEPS)):
-                # A band of lengths is half an octave wide.
-                yield is_decoy, f"{encoding}/{(length * length).bit_length()}", score, start, end
+def _tested_tokens(tokens: Iterator[re.Match], min_bits: int) -> Iterator[tuple]:
+    """The tokens that could be keys, as ``TESTED``. A band is half an octave wide, and named by its least bits."""
+    for token in tokens:
+        encoding = infer_encoding(token[0])
+        if encoding and (bits := len(token[0]) * math.log2(len(ALPHABETS[encoding]))) >= min_bits:
+            band = round(min_bits * 2 ** (math.floor(2 * math.log2(bits / min_bits)) / 2))
+            identity = xxhash.xxh3_64_intdigest(token[0].encode()) - 2**63
+            yield identity, f"{encoding}/{band}", score_of(randomness(token[0], encoding)), *token.span()
 
 
 def _compare_spans(left: Column, right: Column) -> Column:
