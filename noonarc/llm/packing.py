@@ -4,24 +4,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.llm.documents import as_lookup
+from noonarc.llm.documents import MAX_BROADCAST_IDS, as_lookup
 from noonarc.llm.packing_plan import Pattern, plan_packing
 from noonarc.llm.skew import with_shuffled_offsets
 from noonarc.sources.results import publish
-from noonarc.workspace import new_folder
+from noonarc.workspace import working_folder
 
 PLACES = pa.schema(
     (name, pa.int64()) for name in ("length", "from_rank", "to_rank", "copies", "first_sequence", "first_offset")
 )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, max_broadcast_pieces: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Give every piece a ``sequence_id``, from 0, and its ``offset`` there. Sequences have no gaps but at their ends.
 
     Spark counts the pieces of each length, and ``plan_packing`` combines those at most ``capacity`` lengths for the
     whole corpus at once. The pieces of each length are then numbered, and each takes the place of its number.
 
-    Pieces of equal length are placed in a pseudorandom, repeatable order. A repeated row gets a place of its own.
+    Pieces of equal length are placed in a pseudorandom, repeatable order. A repeated row gets a place of its own. The
+    result reads the pieces from a ``working_folder``, so store it within a ``scratch_scope`` to leave nothing behind.
 
     Args:
         pieces: ``doc_id``, ``piece`` and ``length``, as ``token_pieces`` gives them. Other columns are passed on.
@@ -29,10 +30,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Raises:
         ValueError: If a length is null, or not from 1 to ``capacity``.
     """
-    spark, identity = pieces.sparkSession, ["doc_id", "piece", "_row"]
+    row = "_row".ljust(1 + max(map(len, pieces.columns)), "_")  # Longer than any name that is taken.
+    spark, identity = pieces.sparkSession, ["doc_id", "piece", row]
     # Stored as Parquet, so that finding the places does not read the ids.
-    numbered = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id())
-    stored = publish(numbered, new_folder(spark, "pieces"))
+    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    stored = publish(numbered, working_folder(spark, "pieces"))
     lengths = stored.select(*identity, "length")
 
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -42,12 +44,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .join(F.broadcast(spark.createDataFrame(_places(plan_packing(counts, capacity)))), "length")
         .where("rank >= from_rank AND rank < to_rank")
         .selectExpr(
-            "_row",
+            row,
             "first_sequence + (rank - from_rank) div copies AS sequence_id",
             "first_offset + (rank - from_rank) % copies * length AS offset",
         )
     )
-    return stored.join(as_lookup(places, sum(counts.values())), "_row").drop("_row")
+    return stored.join(as_lookup(places, sum(counts.values()), max_broadcast_pieces), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import json
 import os
 import re
 from array import array
@@ -22,7 +23,22 @@ ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_VOCABULARY = 32 << 20
 LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 BARE_WORD, PLAIN_WORD = f"^{LETTER}+$", f"^{LETTER}+[.,]?$"
-PROBE = " One  word,\tor it's\n\n2 of\r\n(them). Été: ONE word; Mr. Über? No!!"
+# The steps before the model under which a word gets the same ids whatever its case, its spacing and a stop after it.
+WORDWISE_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORDWISE_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+MARKER = r"<[!-~]+>"  # An added token of this form neither spans words nor lies within a plain one.
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -71,9 +87,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
 
 
 def works_by_words(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer gives a word the same ids whatever its case, its spacing and the punctuation after it."""
-    probe = [pa.array([PROBE])]
-    return list(encode_by_words(tokenizer, probe)) == list(encode_whole(tokenizer, probe))
+    """Whether a tokenizer's configuration and added tokens are ones under which ``encode_by_words`` is exact."""
+    settings = json.loads(tokenizer.to_str())
+    return (
+        settings["normalizer"] == {"type": "Sequence", "normalizers": WORDWISE_NORMALISERS}
+        and settings["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": WORDWISE_SPLITTERS}
+        and not settings["model"].get("dropout")
+        and all(re.fullmatch(MARKER, token["content"]) for token in settings["added_tokens"])
+    )
 
 
 def encode_whole(tokenizer: Tokenizer, parts: Iterable[pa.Array]) -> Iterator[pa.ListArray]:

@@ -74,6 +74,23 @@ def test_encoding_each_word_once_gives_the_tokenizers_own_ids(tokenizer, texts):
     assert list(tokens.encode_by_words(tokenizer, parts)) == list(tokens.encode_whole(tokenizer, parts))
 
 
+@pytest.mark.parametrize("added", ["pyspark", "new york", "<|user|>"])
+def test_a_tokenizer_with_added_tokens_gives_its_own_ids(spark, tokenizer, tmp_path, added):
+    extended, text = Tokenizer.from_str(tokenizer.to_str()), "Use PySpark, in new  york.<|user|>Hi <|USER|>"
+    extended.add_tokens([added])
+    extended.save(f"{tmp_path}/extended.json")
+    (piece,) = tokens.token_pieces(documents(spark, [text]), f"{tmp_path}/extended.json").collect()
+    assert list(struct.unpack(f"<{piece.length}I", piece.ids)) == [*extended.encode(text).ids, 0]
+    assert extended.encode(text).ids != tokenizer.encode(text).ids
+
+
+def test_places_and_passed_columns_are_the_same_without_a_broadcast(spark):
+    rows = [(i // 2, 0, 1 + i // 2 % 9, f"own {i // 2}", -1) for i in range(60)]
+    pieces = frame(spark, "doc_id BIGINT, piece INT, length BIGINT, _row STRING, rank INT", rows)
+    shuffled, broadcast = (sorted(pack_pieces(pieces, 10, limit).collect()) for limit in (0, 1000))
+    assert shuffled == broadcast and [row[:5] for row in shuffled] == rows
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 7), max_size=15))
 def test_a_plan_holds_every_piece_and_is_no_longer_than_best_fit(counts):
     plan, gaps = plan_packing(counts, 40), plain_best_fit(list(Counter(counts).elements()), 40)
