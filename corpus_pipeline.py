@@ -5,6 +5,8 @@ extra ones included. In every stage a null text is an empty one, rows without a
 gives an empty table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.llm import jobs
@@ -16,37 +18,51 @@ from noonarc.llm.packing import pack_pieces
 from noonarc.llm.simhash import drop_near_duplicates
 from noonarc.llm.tokens import token_pieces, tokenizer_path
 from noonarc.sources.results import publish
-from noonarc.workspace import output_folder
+from noonarc.workspace import output_folder, scratch_scope
+
+logger = logging.getLogger("noonarc.corpus_pipeline")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without letters, and those that are in none of the labelled languages with even odds.
 
-    A row's own ``lang`` or ``source`` may be null. A repeated row stays once.
+    A row's own ``lang`` or ``source`` may be null, but a language that no row is labelled with goes. A very long text
+    is judged whole. A tie goes to the first language by name, and exactly even odds suffice. A repeated row stays once.
     """
     return drop_unidentified(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the smallest id, once."""
+    """Of texts that differ only in white space, keep the smallest id, once.
+
+    Null and empty texts are copies of each other. Very long texts are compared whole.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts that close SimHash fingerprints connect, keep the smallest id, once."""
+    """Of each group of texts that close SimHash fingerprints connect, keep the smallest id, once.
+
+    Texts without words form one group. A very long text is fingerprinted whole.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source to its target weight, so that a document occurs twice, once or not at all.
 
-    Null is a source like any other. Texts without words go, and a repeated row counts once.
+    Null is a source like any other. Texts without words go, and a repeated row counts once. A very long text is taken
+    whole or not at all. Documents of equal size are drawn in a pseudorandom order that is the same in every run.
     """
     return mixed_documents(docs, mix_sources(docs, cycling_weights(*jobs.SOURCE_WEIGHTS)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's pieces of token ids their places in sequences. A row that occurs twice is placed twice."""
+    """Give every row's pieces of token ids their places in sequences. A row that occurs twice is placed twice.
+
+    An empty text is one piece with only the end id, and a very long one is cut into full sequences and a rest. Pieces
+    of equal length are placed in a pseudorandom order that is the same in every run. Extra columns are left out.
+    """
     pieces = token_pieces(docs, tokenizer_path(jobs.TOKENIZER_FILE), jobs.SEQUENCE_TOKENS)
     return pack_pieces(pieces, jobs.SEQUENCE_TOKENS)
 
@@ -64,10 +80,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to a data folder's documents, and return the last one's table.
 
     Each result is written as Parquet below ``output_dir``, by default a new folder in the shared checkpoint folder,
-    and is read from there by the next stage.
+    and is read from there by the next stage. Each stage logs its rows in and out, and leaves no working table behind.
     """
     output_dir = output_folder(spark, output_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir)
+    n_rows = docs.count()
     for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        with scratch_scope(spark):
+            docs = publish(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        n_before, n_rows = n_rows, docs.count()
+        level = logging.WARNING if n_rows < n_before else logging.INFO
+        logger.log(level, "Stage %s took %d rows and gave %d", name, n_before, n_rows)
     return docs
