@@ -1,5 +1,6 @@
 """The pipeline and its stages, and what holds for all jobs."""
 
+import logging
 import re
 import subprocess
 import sys
@@ -13,6 +14,8 @@ from noonarc.llm import jobs
 from noonarc.llm.documents import read_corpus_table
 from noonarc.llm.simhash import fingerprint
 from noonarc.plans.catalog import jobs_of
+from noonarc.sources.filesystem import list_names
+from noonarc.workspace import shared_folder
 from tests.llm.made_up import write_corpus
 from tests.plans import NEVER_SCALES, plan_of, recorded_plans
 
@@ -56,8 +59,9 @@ def test_exact_dedup_and_mixing_run_no_python_on_the_executors(spark, odd_corpus
     assert len(plans) > 1 and not re.search(f"Python|Pandas|Arrow|{NEVER_SCALES}", "".join(plans))
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, delivered_dir, tmp_path):
-    with recorded_plans() as plans:
+def test_each_stage_works_on_what_the_one_before_kept(spark, delivered_dir, tmp_path, caplog):
+    earlier_folders = list_names(spark, shared_folder(spark))
+    with recorded_plans() as plans, caplog.at_level(logging.INFO, corpus_pipeline.logger.name):
         pieces = corpus_pipeline.run(spark, delivered_dir, str(tmp_path)).collect()
     assert not re.search(NEVER_SCALES, "".join(plans))
     docs = read_corpus_table(spark, delivered_dir).collect()
@@ -73,6 +77,10 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, delivered_dir, tmp_
     assert mixed_words == pytest.approx(1.5 * words, rel=0.01)
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row.doc_id for row in mixed)
 
+    sizes = [len(rows) for rows in (docs, identified, unique, distinct, mixed, pieces)]
+    assert [record.args for record in caplog.records] == list(zip(STAGES, sizes, sizes[1:], strict=False))
+    assert all(name.startswith("rdd-") for name in {*list_names(spark, shared_folder(spark))} - {*earlier_folders})
+
 
 def test_a_job_runs_from_the_command_line_without_the_package_on_the_executors(odd_corpus_dir, tmp_path):
     program = "import runpy, sys; sys.path.append(sys.argv.pop()); runpy.run_module('noonarc.llm', run_name='__main__')"
