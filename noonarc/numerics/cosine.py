@@ -26,6 +26,7 @@ MAX_ITERATIONS = 200
 UNSETTLED_TURN = 1e-6
 # Squared errors closer than this share of a curve's summed squares cannot be told apart from sums.
 RESOLUTION = 2e-14
+FIT_FIELDS = "interior BOOLEAN, amplitude DOUBLE, omega DOUBLE, phase DOUBLE, squared_error DOUBLE"
 
 
 class TimeBasis(NamedTuple):
@@ -94,6 +95,12 @@ class Fit(NamedTuple):
     coefficient: np.ndarray
     squared_error: np.ndarray
 
+    def fields(self) -> tuple[np.ndarray, ...]:
+        """The ``FIT_FIELDS`` of each problem's first channel. The values are NaN unless the fit is ``interior``."""
+        coefficient = self.coefficient[:, 0]
+        values = np.abs(coefficient), self.omega, peak_time(coefficient, self.omega), self.squared_error[:, 0]
+        return self.interior, *np.where(self.interior, values, np.nan)
+
 
 # Gives the best coefficients from the count of samples, the sum of reading * exp(i * omega * t)
 # and the sum of exp(2i * omega * t). Axes: fitting problem, channel, frequency.
@@ -157,7 +164,7 @@ def fit_cosines(curves: Curves, omega_range: tuple[float, float], project: Proje
 
         owner, cell = np.nonzero((slope[:, :-1] < 0) & (slope[:, 1:] >= 0))
         valleys = curves.take(owner)
-        bottom = _find_roots(
+        bottom = find_roots(
             lambda trial: _profile_at(valleys, trial, project)[2],
             (grid[cell], slope[owner, cell]),
             (grid[cell + 1], slope[owner, cell + 1]),
@@ -206,7 +213,7 @@ def _profile_at(curves: Curves, omega: np.ndarray, project: Projection) -> tuple
     return tuple(values[..., 0] for values in _profile(curves, omega[:, None], project))
 
 
-def _find_roots(
+def find_roots(
     function: Callable[[np.ndarray], np.ndarray],
     left: tuple[np.ndarray, np.ndarray],
     right: tuple[np.ndarray, np.ndarray],

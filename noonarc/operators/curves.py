@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.functions.arrays import gathered
@@ -11,22 +11,36 @@ from noonarc.functions.clock import day_rank, slot_of_day
 from noonarc.functions.cosine import fit_error
 from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FIT_VALUES
-from noonarc.numerics.cosine import Curves, fit_cosines, peak_time, shared_phase
+from noonarc.numerics.cosine import FIT_FIELDS, Curves, fit_cosines, peak_time, shared_phase
 from noonarc.operators.curve_sums import basis_for, curve_defect, summarise_curves
 from noonarc.operators.screening import screen
+from noonarc.operators.short_curves import fit_in_own_frames, own_frame
 from noonarc.settings import DEFAULTS, Settings
+from noonarc.workspace import materialize
 
 STATUSES = ("ok", "too_few", "non_finite", "singular", "not_converged")
+FIT_COLUMNS = [*CURVE_KEY, "n", "status", *FIT_VALUES]
 
 
 def fit_daily_curves(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen diffuse samples and fit a cosine to each site, day and channel. No curve fails the job.
 
+    The samples are scanned once, and the fits are stored. Only if that shows curves of a few minutes or less are those
+    read again, for ``short_curves``. A stream cannot be read again, and keeps their first fits.
+
     Returns:
         The curve's key, its ``n`` samples, and the columns of ``with_cosines``.
     """
-    sums = summarise_curves(screen(diffuse, DIFFUSE, settings), basis_for(settings))
-    return with_cosines(sums, settings).select(*CURVE_KEY, "n", "status", *FIT_VALUES)
+    screened = screen(diffuse, DIFFUSE, settings)
+    fits = with_cosines(summarise_curves(screened, basis_for(settings)), settings)
+    if diffuse.isStreaming:
+        return fits.select(FIT_COLUMNS)
+    fits = materialize(fits.select(*FIT_COLUMNS, own_frame(settings).alias("frame")))
+    short = fits.where(F.isnotnull("frame"))
+    if short.isEmpty():
+        return fits.drop("frame")
+    refitted = _with_outcome(fit_in_own_frames(screened, short, settings), F.lit(None))
+    return fits.where(F.isnull("frame")).drop("frame").union(refitted.select(FIT_COLUMNS))
 
 
 def with_cosines(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,27 +53,21 @@ def with_cosines(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     basis, omega_range = basis_for(settings), settings.omega_range
 
-    @batch_udf("interior BOOLEAN, amplitude DOUBLE, omega DOUBLE, phase DOUBLE, squared_error DOUBLE")
+    @batch_udf(FIT_FIELDS)
     def best_cosine(curve_sums: np.ndarray) -> tuple:
-        fit = fit_cosines(Curves.from_sums(curve_sums, basis), omega_range)
-        coefficient = fit.coefficient[:, 0]
-        values = np.abs(coefficient), fit.omega, peak_time(coefficient, fit.omega), fit.squared_error[:, 0]
-        return fit.interior, *np.where(fit.interior, values, np.nan)
+        return fit_cosines(Curves.from_sums(curve_sums, basis), omega_range).fields()
+
+    judged = sums.withColumn("defect", curve_defect())
+    fitted = judged.withColumn("fit", best_cosine(F.when(F.col("defect").isNull(), F.col("sums"))))
+    return _with_outcome(fitted, F.col("defect")).drop("defect")
+
 
+def _with_outcome(fitted: DataFrame, defect: Column) -> DataFrame:
+    """Replace ``fit`` by the ``status`` and the ``FIT_VALUES``."""
     outcome = F.when(F.col("fit.interior"), "ok").otherwise("not_converged")
-    return (
-        sums.withColumn("defect", curve_defect())
-        .withColumn("fit", best_cosine(F.when(F.col("defect").isNull(), F.col("sums"))))
-        .select(
-            "*",
-            F.coalesce("defect", outcome).alias("status"),
-            "fit.amplitude",
-            "fit.omega",
-            "fit.phase",
-            fit_error(F.col("fit.squared_error"), F.col("n")).alias("fit_error"),
-        )
-        .drop("defect", "fit")
-    )
+    error = fit_error(F.col("fit.squared_error"), F.col("n")).alias("fit_error")
+    status = F.coalesce(defect, outcome).alias("status")
+    return fitted.select("*", status, "fit.amplitude", "fit.omega", "fit.phase", error).drop("fit")
 
 
 def fitted_only(fits: DataFrame) -> DataFrame:

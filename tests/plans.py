@@ -30,13 +30,13 @@ def funnels(plan: str) -> list[str]:
 
 
 @contextmanager
-def recorded_plans() -> Iterator[list[str]]:
-    """The simple plan of each frame that is checkpointed, written or fetched within the block."""
+def recorded_plans(mode: str = "simple") -> Iterator[list[str]]:
+    """The plan of each frame that is checkpointed, written or fetched within the block."""
     plans = []
 
     def recording(action: Callable) -> Callable:
         def record(target, *arguments, **options):
-            plans.append(plan_of(target._df if isinstance(target, DataFrameWriter) else target, "simple"))
+            plans.append(plan_of(target._df if isinstance(target, DataFrameWriter) else target, mode))
             return action(target, *arguments, **options)
 
         return record
@@ -46,3 +46,10 @@ def recorded_plans() -> Iterator[list[str]]:
             for name in actions:
                 patch.setattr(owner, name, recording(getattr(owner, name)))
         yield plans
+
+
+def all_plans(build: Callable[[], DataFrame]) -> str:
+    """The formatted plans of all that runs while a frame is built, and of that frame."""
+    with recorded_plans("formatted") as plans:
+        plans.append(plan_of(build()))
+    return "\n".join(plans)
