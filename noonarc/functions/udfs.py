@@ -54,7 +54,7 @@ def group_udf(returns: str) -> Callable[[Solver], Udf]:
     """
 
     def apply(solve: Solver, rows: pa.RecordBatch, result: pa.StructType) -> pa.Array:
-        groups = zip(*map(_split_rows, rows.columns), strict=True)
+        groups = zip(*map(split_rows, rows.columns), strict=True)
         return pa.array([tuple(solve(*group)) for group in groups], result, from_pandas=True)
 
     return lambda solve: _as_udf(solve, apply, returns)
@@ -67,6 +67,14 @@ def as_vector(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def split_rows(column: pa.Array) -> list[np.ndarray]:
+    """Each row of an array column as a vector, or as a matrix if it is nested."""
+    elements, values = column.flatten(), as_vector(column)
+    if pa.types.is_nested(elements.type):
+        values = values.reshape(len(elements), -1)
+    return np.split(values, as_vector(column.value_lengths()).cumsum()[:-1])
+
+
 def _as_udf(solve: Solver, apply: Callable[..., pa.Array], returns: str) -> Udf:
     schema = StructType.fromDDL(returns)
     result = to_arrow_type(schema)
@@ -82,13 +90,6 @@ def _as_udf(solve: Solver, apply: Callable[..., pa.Array], returns: str) -> Udf:
     return F.arrow_udf(evaluate, schema).asNondeterministic()
 
 
-def _split_rows(column: pa.Array) -> list[np.ndarray]:
-    elements, values = column.flatten(), as_vector(column)
-    if pa.types.is_nested(elements.type):
-        values = values.reshape(len(elements), -1)
-    return np.split(values, as_vector(column.value_lengths()).cumsum()[:-1])
-
-
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         half = batch.num_rows // 2

@@ -1,16 +1,12 @@
 """Models trained on all instruments together, each instrument measured from its own training mean.
 
 The pooled training matrix has a row for every site and day, so it is never gathered. Tasks reduce
-it to a square triangular factor with the same singular values and right singular vectors
-(tall-and-skinny QR; Demmel, Grigori, Hoemmen and Langou, 2012), and the models are read off that.
+it to one of ``factors``, with the same singular values and right singular vectors, and the models are read off that.
 The estimators of ``pyspark.ml`` would square the matrix's condition, and leave open which of several
 equally good fits a small fleet gets.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,31 +16,39 @@ from noonarc.functions.values import varies
 from noonarc.layout import DAY_KEY, FEATURE_NAMES, SITE_KEY, label_index
 from noonarc.numerics.regression import least_squares, reciprocal
 from noonarc.operators.baselines import MIN_TRAINING_DAYS, SCORE_VALUES, with_prediction
+from noonarc.operators.factors import merge_factors
 from noonarc.operators.features import is_training_day
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.workspace import materialize
 
 WIDTH = len(FEATURE_NAMES)
-MERGE_TASKS = 8  # The tasks' factors are merged into at most this many, which are then collected.
 MIN_COMPONENT_VARIANCE = 1e-9
 
 
 def fleet_scores(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Score test days against one set of slopes for the fleet and an offset per site."""
-    centred = materialize(_centre_on_training(days, 1, settings))
-    factor, scaling = _pool(centred.where(is_training_day(settings)))
-    label = label_index(settings.label_channel)
-    scaling[label] = 0
-    slopes = least_squares(factor * scaling, factor[:, label]) * scaling
-    prediction = F.col("means")[label] + arrays.total(arrays.product("centred", F.lit(slopes)))
+    centred, label = materialize(centre_on_training(days, 1, settings)), label_index(settings.label_channel)
+    slopes = shared_slopes(pool(centred.where(is_training_day(settings)))[0], label)
     labelled = centred.where(~is_training_day(settings)).withColumn("label", F.col("features")[label])
-    return with_prediction(labelled, prediction).select(*DAY_KEY, *SCORE_VALUES)
+    return with_prediction(labelled, prediction(F.lit(slopes), label)).select(*DAY_KEY, *SCORE_VALUES)
+
+
+def shared_slopes(factor: np.ndarray, label: int) -> np.ndarray:
+    """The least-squares slopes of the feature at ``label`` on all others, in their own units. Its own slope is 0."""
+    scaling = reciprocal(np.linalg.norm(factor, axis=0))
+    scaling[label] = 0
+    return least_squares(factor * scaling, factor[:, label]) * scaling
+
+
+def prediction(slopes: Column, label: int) -> Column:
+    """What some slopes predict for a row of ``centre_on_training``."""
+    return F.col("means")[label] + arrays.total(arrays.product("centred", slopes))
 
 
 def subspace_scores(days: DataFrame, components: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Score test days by what the fleet's leading principal components fail to reconstruct of them."""
-    centred = materialize(_centre_on_training(days, MIN_TRAINING_DAYS, settings).select(*DAY_KEY, "centred"))
-    factor, scaling = _pool(centred.where(is_training_day(settings)))
+    centred = materialize(centre_on_training(days, MIN_TRAINING_DAYS, settings).select(*DAY_KEY, "centred"))
+    factor, scaling = pool(centred.where(is_training_day(settings)))
     _, deviations, directions = np.linalg.svd(factor * scaling, full_matrices=False)
     subspace = directions[deviations**2 > MIN_COMPONENT_VARIANCE][:components]
 
@@ -65,8 +69,8 @@ def subspace_scores(days: DataFrame, components: int, settings: Settings = DEFAU
     )
 
 
-def _centre_on_training(days: DataFrame, min_days: int, settings: Settings) -> DataFrame:
-    """Add each site's training ``means`` and the ``centred`` features, for sites with enough training days."""
+def centre_on_training(days: DataFrame, min_days: int, settings: Settings) -> DataFrame:
+    """Add each site's ``n_train``, its training ``means`` and the ``centred`` features, if it has enough such days."""
 
     def excess(value: Column, mean: Column) -> Column:
         """Exactly 0 for a feature that is constant, so that scaling cannot inflate rounding noise."""
@@ -81,32 +85,20 @@ def _centre_on_training(days: DataFrame, min_days: int, settings: Settings) -> D
             arrays.gathered("day_no", "features").alias("days"),
         )
         .where(F.col("n_train") >= min_days)
-        .select(*SITE_KEY, "means", F.inline("days"))
+        .select(*SITE_KEY, "n_train", "means", F.inline("days"))
         .withColumn("centred", F.zip_with("features", "means", excess))
     )
 
 
-def _pool(centred: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def pool(centred: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Reduce the centred days of all sites in one pass.
 
     Returns:
         A small ``factor`` such that ``factor.T @ factor`` is their covariance matrix, and the scaling
         that gives each feature deviation 1, or 0 if it never varies.
     """
-    schema = "n BIGINT, matrix ARRAY<DOUBLE>"
-    rows = centred.select(F.lit(1).alias("n"), F.col("centred").alias("matrix"))
-    merged = rows.mapInArrow(_triangulate, schema).repartition(MERGE_TASKS).mapInArrow(_triangulate, schema)
-    factors = merged.collect()
-    stacked = np.array([value for row in factors for value in row["matrix"]]).reshape(-1, WIDTH)
-    factor = stacked / np.sqrt(sum(row["n"] for row in factors) or 1)
+    rows = centred.select("centred")
+    merged = merge_factors(rows, lambda days: [(0, len(days), as_vector(days["centred"]).reshape(-1, WIDTH))])
+    n_days, triangle = merged.get(0, (1, np.zeros((0, WIDTH))))
+    factor = triangle / np.sqrt(n_days)
     return factor, reciprocal(np.linalg.norm(factor, axis=0))
-
-
-def _triangulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a task's flattened matrices by the triangular factor of all their rows."""
-    count, factor = 0, np.empty((0, WIDTH))
-    for batch in batches:
-        count += as_vector(batch["n"]).sum()
-        factor = np.linalg.qr(np.vstack([factor, as_vector(batch["matrix"]).reshape(-1, WIDTH)]), mode="r")
-    if count:
-        yield pa.RecordBatch.from_pydict({"n": [count], "matrix": [factor.ravel()]})

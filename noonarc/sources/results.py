@@ -20,6 +20,6 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(folder).select(schema.names)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame. The filter lets the optimizer see that it is empty, and drop the joins with it."""
     return spark.createDataFrame([], schema).where(F.lit(False))
