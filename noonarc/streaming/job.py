@@ -8,7 +8,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from noonarc.sources.keyed_table import KeyedTable
@@ -43,10 +43,10 @@ def for_each_batch(stream: DataFrame, checkpoint: str, write: Callable[[int, Dat
     return writer.foreachBatch(lambda rows, batch_id: write(batch_id, rows))
 
 
-def store_changes(table: KeyedTable, batch_id: int, changes: DataFrame) -> None:
+def store_changes(table: KeyedTable, batch_id: int, changes: DataFrame, delete_where: Column | None = None) -> None:
     """Upsert the changed rows of a streaming aggregation."""
     if batch_id > table.last_batch():
-        table.upsert(batch_id, changes)
+        table.upsert(batch_id, changes, delete_where)
     else:
         # The table has this batch already, but the aggregation saves its state only when it is run.
         changes.write.format("noop").mode("append").save()
