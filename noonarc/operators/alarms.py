@@ -16,6 +16,7 @@ from noonarc.operators.runs import with_run_numbers
 
 MAD_TO_DEVIATION = 1.4826  # Makes the median absolute deviation of normal data equal its standard deviation.
 PLAUSIBLE_CORRECTIONS = (0.5, 2.0)
+MAX_GAP_DAYS = 7  # By default, an episode bridges so many days without a score.
 
 
 def highest_scores(scores: DataFrame, count: int) -> DataFrame:

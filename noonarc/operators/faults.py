@@ -13,6 +13,7 @@ from noonarc.operators.runs import with_run_numbers
 from noonarc.workspace import materialize
 
 OPEN_END = 2**63 - 1
+MIN_FAULT_DAYS = 2  # By default, a gain must be off on so many days to be at fault.
 # The classifier's predictors, and the least weight that each may get.
 MIN_WEIGHTS = {"gain_offset": 1.0, "own_offset": 0.0, "lasting_offset": 0.0}
 SYMPTOMS = list(MIN_WEIGHTS)

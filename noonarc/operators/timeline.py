@@ -16,6 +16,9 @@ from noonarc.operators.runs import with_run_numbers
 from noonarc.operators.screening import across_families, is_steady, screen
 from noonarc.settings import DEFAULTS, Settings
 
+# By default, what makes a reading frozen and a clock stalled.
+MIN_FROZEN_INSTANTS, MIN_FROZEN_SPAN = 5, 0.02
+MIN_STALLED_SAMPLES = 5
 MIN_WINDOW_SAMPLES = 3
 VARIANCE_RESOLUTION = 1e-13  # Below this share of the squared mean, a variance from sums is rounding noise.
 
