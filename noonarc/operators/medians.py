@@ -20,20 +20,21 @@ def narrow_to_middle(rows: DataFrame, keys: list[str], value: str, accuracy: int
     exact median of the input. All the others collapse into the bracket's two ends, which Spark
     counts before it shuffles. ``rows`` is read twice.
     """
+    brackets = middle_brackets(rows, keys, value, accuracy)
+    return join_lookup(rows, brackets, keys, "left").withColumn(value, clamped(F.col(value))).drop("bracket")
+
+
+def middle_brackets(rows: DataFrame, keys: list[str], value: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """The ``bracket`` of each group with more than ``accuracy`` values."""
     margin = 4 / accuracy
     bracket = F.approx_percentile(value, [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = (
-        rows.groupBy(keys)
-        .agg(F.count(value).alias("size"), bracket.alias("bracket"))
-        .where(F.col("size") > accuracy)
-        .drop("size")
-    )
-    clamped = F.least(F.greatest(value, F.col("bracket")[0]), F.col("bracket")[1])
-    return (
-        join_lookup(rows, brackets, keys, "left")
-        .withColumn(value, F.when(F.col(value).isNotNull(), clamped))
-        .drop("bracket")
-    )
+    sketched = rows.groupBy(keys).agg(F.count(value).alias("size"), bracket.alias("bracket"))
+    return sketched.where(F.col("size") > accuracy).drop("size")
+
+
+def clamped(value: Column) -> Column:
+    """A value brought within its row's ``bracket``, if that is not null."""
+    return F.when(value.isNotNull(), F.least(F.greatest(value, F.col("bracket")[0]), F.col("bracket")[1]))
 
 
 def with_peer_median(rows: DataFrame, keys: list[str], value: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

@@ -11,9 +11,11 @@ from noonarc.functions import sun
 from noonarc.functions.clock import WHOLE_DAY, taken_within
 from noonarc.functions.values import is_finite
 from noonarc.layout import CHANNEL_KEY, CURVE_KEY, DAY_KEY, SITE_KEY
-from noonarc.operators.joins import join_lookup
-from noonarc.operators.medians import narrow_to_middle
+from noonarc.operators.joins import MAX_BROADCAST_ROWS, join_lookup
+from noonarc.operators.medians import SKETCH_ACCURACY, clamped, middle_brackets
 from noonarc.settings import DEFAULTS, Settings
+from noonarc.sources.tables import on_days_of
+from noonarc.workspace import materialize
 
 MORNING_AIR_MASSES = (2, 6)
 MIN_MORNING_SAMPLES, MIN_AIR_MASS_SPAN = 5, 2
@@ -50,19 +52,7 @@ def calibrate_mornings(located: DataFrame) -> DataFrame:
     The ``status`` is ``too_few`` if the samples or their air masses do not suffice, and the values are then null.
     It is ``unsteady`` if they scatter around the line, as under thin cloud or changing haze.
     """
-    slope = F.try_divide(F.covar_pop("log_beam", "air_mass"), F.var_pop("air_mass"))
-    rmse = F.sqrt(F.greatest(F.var_pop("log_beam") - slope * F.covar_pop("log_beam", "air_mass"), F.lit(0.0)))
-    values = {"v0": F.exp(F.avg("log_beam") - slope * F.avg("air_mass")), "optical_depth": 0.0 - slope, "rmse": rmse}
-    suffices = (F.count("*") >= MIN_MORNING_SAMPLES) & (F.max("air_mass") - F.min("air_mass") >= MIN_AIR_MASS_SPAN)
-    return (
-        located.where(F.col("is_morning") & F.col("air_mass").between(*MORNING_AIR_MASSES))
-        .groupBy(*CURVE_KEY, "wavelength_nm")
-        .agg(
-            F.count("*").alias("n"),
-            F.when(~suffices, "too_few").when(rmse > MAX_STEADY_RMSE, "unsteady").otherwise("ok").alias("status"),
-            *(F.when(suffices, value).alias(name) for name, value in values.items()),
-        )
-    )
+    return located.where(_in_morning()).groupBy(*CURVE_KEY, "wavelength_nm").agg(*_morning_line())
 
 
 def smooth_calibrations(mornings: DataFrame, radius_days: int) -> DataFrame:
@@ -76,22 +66,41 @@ def smooth_calibrations(mornings: DataFrame, radius_days: int) -> DataFrame:
     )
 
 
-def aerosol_depths(located: DataFrame, calibrations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def aerosol_depths(
+    located: DataFrame,
+    radius_days: int,
+    settings: Settings = DEFAULTS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    accuracy: int = SKETCH_ACCURACY,
+) -> DataFrame:
     """Each channel's median mid-day optical depth, the part of it that clean air leaves, and the day's ``angstrom``.
 
     The Angstrom exponent says how fast that part falls with the wavelength: about 0 for dust, and 2 for fine smoke.
+
+    One scan calibrates the mornings and counts the mid-day samples, and a second one takes their medians. Only curves
+    of more than ``accuracy`` samples are read once more, to be narrowed to their middle.
     """
     is_sunlit = (F.col("air_mass") > 0) & (F.col("air_mass") <= MORNING_AIR_MASSES[1])
-    midday = located.where(taken_within(settings.fit_window) & F.col("channel").between(*AEROSOL_CHANNELS) & is_sunlit)
-    depths = join_lookup(midday, calibrations, CURVE_KEY, "left").withColumn(
-        "depth", (F.log("v0") - F.col("log_beam")) / F.col("air_mass")
-    )
+    at_midday = taken_within(settings.fit_window) & is_sunlit
+    located = located.where(F.col("channel").between(*AEROSOL_CHANNELS))
+    curves = materialize(located.groupBy(CURVE_KEY).agg(*_morning_line(), F.count_if(at_midday).alias("n_midday")))
+    sampled = curves.where("n_midday > 0").select(*CURVE_KEY, "n_midday")
+    calibrated = sampled.join(smooth_calibrations(curves, radius_days), CURVE_KEY, "left")
+
+    midday, depth = located.where(at_midday), (F.log("v0") - F.col("log_beam")) / F.col("air_mass")
+    is_long = F.col("n_midday") > accuracy
+    if not curves.where(is_long).isEmpty():
+        long = join_lookup(on_days_of(midday, curves.where(is_long)), calibrated.where(is_long), CURVE_KEY)
+        brackets = middle_brackets(long.withColumn("depth", depth), CURVE_KEY, "depth", accuracy)
+        calibrated, depth = calibrated.join(brackets, CURVE_KEY, "left"), clamped(depth)
+    depths = join_lookup(midday, calibrated, CURVE_KEY, "left", max_broadcast_rows, size="n_midday")
+
     rayleigh = RAYLEIGH_DEPTH * F.pow(F.col("wavelength_nm") / 1000, RAYLEIGH_EXPONENT)
     day, log_wavelength = Window.partitionBy(DAY_KEY), F.when(F.col("aerosol_depth") > 0, F.log("wavelength_nm"))
     has_two_colours = F.min(log_wavelength).over(day) < F.max(log_wavelength).over(day)
     slope = F.regr_slope(F.log("aerosol_depth"), log_wavelength).over(day)
     return (
-        narrow_to_middle(depths, CURVE_KEY, "depth")
+        depths.withColumn("depth", depth)
         .groupBy(*CURVE_KEY, "wavelength_nm")
         .agg(F.count("*").alias("n"), F.max("v0").alias("v0"), F.median("depth").alias("total_depth"))
         .withColumn("aerosol_depth", F.col("total_depth") - rayleigh)
@@ -99,5 +108,23 @@ def aerosol_depths(located: DataFrame, calibrations: DataFrame, settings: Settin
     )
 
 
+def _in_morning() -> Column:
+    return F.col("is_morning") & F.col("air_mass").between(*MORNING_AIR_MASSES)
+
+
+def _morning_line() -> list[Column]:
+    """The aggregates of ``calibrate_mornings``. They pass over a curve's other samples."""
+    air_mass, log_beam = (F.when(_in_morning(), F.col(name)) for name in ("air_mass", "log_beam"))
+    slope = F.try_divide(F.covar_pop(log_beam, air_mass), F.var_pop(air_mass))
+    rmse = F.sqrt(F.greatest(F.var_pop(log_beam) - slope * F.covar_pop(log_beam, air_mass), F.lit(0.0)))
+    values = {"v0": F.exp(F.avg(log_beam) - slope * F.avg(air_mass)), "optical_depth": 0.0 - slope, "rmse": rmse}
+    suffices = (F.count(air_mass) >= MIN_MORNING_SAMPLES) & (F.max(air_mass) - F.min(air_mass) >= MIN_AIR_MASS_SPAN)
+    return [
+        F.count(air_mass).alias("n"),
+        F.when(~suffices, "too_few").when(rmse > MAX_STEADY_RMSE, "unsteady").otherwise("ok").alias("status"),
+        *(F.when(suffices, value).alias(name) for name, value in values.items()),
+    ]
+
+
 def _is_positive(value: Column) -> Column:
     return (value > 0) & is_finite(value)

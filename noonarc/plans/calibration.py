@@ -39,7 +39,7 @@ def gain_change_points(
 
 
 def gain_fault_periods(
-    spark: SparkSession, data_dir: str, *, min_days: int = 2, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, *, min_days: int = faults.MIN_FAULT_DAYS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The periods in which any channel read clearly off, and how much of each was reported.
 
@@ -122,9 +122,7 @@ def aerosol_optical_depth(
     One row per site, day and channel from 1 to 5. The depths are null without a good morning within ``radius_days``.
     ``angstrom``, the same for all channels of a day, is high for small particles and low for large ones.
     """
-    located = _located_beam(spark, data_dir, settings)
-    calibrations = photometry.smooth_calibrations(photometry.calibrate_mornings(located), radius_days)
-    return photometry.aerosol_depths(located, calibrations, settings)
+    return photometry.aerosol_depths(_located_beam(spark, data_dir, settings), radius_days, settings)
 
 
 def _located_beam(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from math import exp
 
+from noonarc.operators import photometry
 from noonarc.plans import calibration
-from tests.comparing import assert_same_rows
+from noonarc.sources.tables import read_table
+from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import deliver, sunny_beam
+from tests.plans import all_plans, count_nodes
 
 SETUPS = [(1, 0.0, 30.0, 2.0, [500.0, 1000.0])]
 
@@ -43,3 +46,11 @@ def test_a_loss_that_all_channels_share_shows_despite_a_faulty_day(spark, tmp_pa
     ]
     drift = calibration.calibration_drift(spark, deliver(tmp_path, {"beam_samples": beam, "site_setups": SETUPS}))
     assert_same_rows(drift, [(1, channel, 7, 10, 70, -4.0) for channel in (1, 2)])
+
+
+def test_without_a_broadcast_the_beam_is_scanned_twice_and_only_long_curves_once_more(spark, odd_dir):
+    located = photometry.locate_beam(*(read_table(spark, odd_dir, name) for name in ("beam_samples", "site_setups")))
+    plan = all_plans(lambda: photometry.aerosol_depths(located, 7, max_broadcast_rows=8))
+    assert [count_nodes(plan, node) for node in ("Scan parquet", "ShuffledHashJoin")] == [2, 1]
+    narrowed = photometry.aerosol_depths(located, 7, max_broadcast_rows=8, accuracy=40)
+    assert_same_rows(narrowed, run_sql("aerosol_optical_depth", odd_dir))
