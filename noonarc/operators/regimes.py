@@ -1,5 +1,7 @@
 """Kinds of sky, from clear to overcast, found by clustering the fleet's days."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -65,4 +67,7 @@ def _best_clustering(points: DataFrame, count: int, restarts: int) -> KMeansMode
 
     with cached(points):
         models = concurrently(points.sparkSession, run, range(restarts))
-        return min(models, key=lambda model: model.summary.trainingCost)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        warnings.warn(f"The regimes may still have been moving after {MAX_ITERATIONS} steps", RuntimeWarning, 3)
+    return best
