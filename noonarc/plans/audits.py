@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DIFFUSE, RATIO, SKY
-from noonarc.operators import quality, regimes, residuals, sketches, timeline
+from noonarc.operators import clock_lag, quality, regimes, residuals, sketches, timeline
 from noonarc.plans.daily import daily_cosine_fit
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.tables import read_samples, read_series, read_table
@@ -118,8 +118,8 @@ def stuck_sensor_runs(
     spark: SparkSession,
     data_dir: str,
     *,
-    min_instants: int = 5,
-    min_span: float = 0.02,
+    min_instants: int = timeline.MIN_FROZEN_INSTANTS,
+    min_span: float = timeline.MIN_FROZEN_SPAN,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The stretches in which a diffuse reading froze, which look perfectly steady to the screen.
@@ -129,7 +129,9 @@ def stuck_sensor_runs(
     return timeline.find_frozen_runs(read_series(spark, data_dir, DIFFUSE), min_instants, min_span, settings)
 
 
-def clock_fault_report(spark: SparkSession, data_dir: str, *, min_samples: int = 5) -> DataFrame:
+def clock_fault_report(
+    spark: SparkSession, data_dir: str, *, min_samples: int = timeline.MIN_STALLED_SAMPLES
+) -> DataFrame:
     """The uploads in which a logger's clock restarted, or stood still and so distorted that day's features.
 
     One row per family, site, channel, upload, day and ``fault``. A clock has ``restarted`` if it dates samples
@@ -138,6 +140,17 @@ def clock_fault_report(spark: SparkSession, data_dir: str, *, min_samples: int =
     return timeline.find_clock_faults(read_samples(spark, data_dir), min_samples)
 
 
+def series_clock_lag(
+    spark: SparkSession, data_dir: str, *, max_lag_seconds: int = 300, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """By how many seconds each instrument's diffuse and ratio times trail its sky series, from the clouds they all see.
+
+    One row per site and ``family``. Of its ``n_cloudy`` different cloudy seconds, ``n_matched`` are cloudy in the sky
+    series ``lag_seconds`` earlier on the same day, and no other lag matches more. A series without a match has no row.
+    """
+    return clock_lag.clock_lags(read_samples(spark, data_dir), max_lag_seconds, settings)
+
+
 def moving_diffuse_variability(
     spark: SparkSession, data_dir: str, *, radius_seconds: int = 900, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from noonarc.functions.clock import day_rank
 from noonarc.layout import CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SITE_KEY, SKY
 from noonarc.numerics.huber import MAX_STEPS
-from noonarc.operators import curves, features
+from noonarc.operators import curves, features, intervals
 from noonarc.operators.daily import summarise_steady_days
 from noonarc.operators.residuals import sample_residuals
 from noonarc.operators.robust import fit_robust_curves
@@ -87,6 +87,18 @@ def daily_cosine_fit(
     return curves.on_negative_branch(fits) if negative_branch else fits
 
 
+def daily_amplitude_intervals(
+    spark: SparkSession, data_dir: str, *, confidence: float = 0.9, replicates: int = 199, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A confidence interval for each daily amplitude, to tell a real departure from a poorly determined fit.
+
+    One row per cosine of ``daily_cosine_fit`` that rests on ten or more instants, with the amplitude's ``std_error`` and
+    the interval's ``lower`` and ``upper`` end. They come from resampling the instants, and so take their noise to be
+    independent, but not to be normal or of even size.
+    """
+    return intervals.amplitude_intervals(read_series(spark, data_dir, DIFFUSE), confidence, replicates, settings)
+
+
 def robust_cosine_fit(
     spark: SparkSession,
     data_dir: str,

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.layout import DAY_KEY, DIFFUSE
-from noonarc.operators import alarms, baselines
+from noonarc.operators import alarms, baselines, discoveries, marks, shapes
 from noonarc.operators.curves import fit_daily_curves
+from noonarc.operators.faults import MIN_FAULT_DAYS, find_gain_faults
 from noonarc.operators.features import daily_features
 from noonarc.operators.gains import daily_gains
+from noonarc.operators.timeline import MIN_FROZEN_INSTANTS, MIN_FROZEN_SPAN, MIN_STALLED_SAMPLES, find_frozen_runs
 from noonarc.plans.inputs import feature_vectors
 from noonarc.settings import DEFAULTS, Settings
+from noonarc.sources.filesystem import require_absent
 from noonarc.sources.results import publish
 from noonarc.sources.tables import read_samples, read_series, read_table
-from noonarc.workspace import materialize, output_folder
+from noonarc.workspace import output_folder
 
 
 def top_anomalous_days(
@@ -33,8 +36,37 @@ def flag_anomalous_days(spark: SparkSession, data_dir: str, *, settings: Setting
     return _flags(spark, data_dir, settings).select(*DAY_KEY, "departure", "robust_z", "flagged")
 
 
+def fleet_false_discovery_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    false_discovery_rate: float = 0.1,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """One list of alarms for the whole fleet, of which no more than a chosen share should be false.
+
+    The days of ``fleet_baseline_scores``, written as a table. A day's ``p_value`` is the share of held-out training days
+    that were missed by as much as its ``relative_error``, itself included. Its ``q_value`` is the lowest rate at which it
+    is an ``alarm``. The rate holds as far as healthy test days are like the training days.
+    """
+    errors = discoveries.fleet_errors(feature_vectors(spark, data_dir, settings), settings)
+    return publish(discoveries.raise_alarms(errors, false_discovery_rate), output_folder(spark, output_dir, "alarms"))
+
+
+def unusual_shape_days(
+    spark: SparkSession, data_dir: str, *, min_distance: float = 0.01, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The daily curves whose shape resembles no other day's, which exposes faults that leave the amplitude normal.
+
+    A shape is the mid-day curve over its mean. One row per shape whose nearest peer, among its channel's shapes of other
+    days at any site, differs from it by a root mean square of more than ``min_distance``. The row names that peer.
+    """
+    return shapes.find_unusual(shapes.daily_shapes(read_series(spark, data_dir, DIFFUSE), settings), min_distance)
+
+
 def anomaly_episodes(
-    spark: SparkSession, data_dir: str, *, max_gap_days: int = 7, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, *, max_gap_days: int = alarms.MAX_GAP_DAYS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Flagged days merged into fault episodes, across the cloudy days that have no score.
 
@@ -51,7 +83,7 @@ def alarm_causes(spark: SparkSession, data_dir: str, *, settings: Settings = DEF
     ``scored_channel``, ``other_channel``, or ``unexplained`` if every channel is within the gain tolerance.
     """
     samples = read_samples(spark, data_dir)
-    fits = materialize(fit_daily_curves(samples.diffuse, settings))
+    fits = fit_daily_curves(samples.diffuse, settings)
     scores = baselines.score_sites(daily_features(samples, settings, fits), settings)
     flags = alarms.flag_scores(scores, settings.alarm_threshold)
     return alarms.explain_alarms(flags, daily_gains(fits), settings.label_channel, settings.gain_tolerance)
@@ -102,6 +134,31 @@ def correct_flagged_samples(
     return publish(corrected, output_folder(spark, output_dir, "corrected"))
 
 
+def publish_quality_marks(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish every diffuse sample with the findings against it, so that its users can mask bad data.
+
+    ``quality`` is 0, or the sum of: 1 invalid time or reading, 2 unsteady, 4 bad clock, 8 frozen, 16 in a period of wrong
+    gain, 32 in an episode of alarms, 64 reported by a technician. The job writes the table ``samples``, and ``report``
+    with each channel's number of samples per mark. The sources are not changed.
+    """
+    folder = output_folder(spark, output_dir, "marked")
+    require_absent(spark, f"{folder}/samples", f"{folder}/report")
+    samples, reports = read_samples(spark, data_dir), read_table(spark, data_dir, "fault_reports")
+    fits = fit_daily_curves(samples.diffuse, settings)
+    scores = baselines.score_sites(daily_features(samples, settings, fits), settings)
+    findings = marks.Findings(
+        find_frozen_runs(samples.diffuse, MIN_FROZEN_INSTANTS, MIN_FROZEN_SPAN, settings),
+        find_gain_faults(daily_gains(fits), reports, settings.gain_tolerance, MIN_FAULT_DAYS),
+        alarms.merge_episodes(alarms.flag_scores(scores, settings.alarm_threshold), alarms.MAX_GAP_DAYS),
+        reports,
+    )
+    marked = publish(marks.mark_samples(samples.diffuse, findings, MIN_STALLED_SAMPLES, settings), f"{folder}/samples")
+    publish(marks.count_marks(marked), f"{folder}/report")
+    return marked
+
+
 def _scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return baselines.score_sites(feature_vectors(spark, data_dir, settings), settings)
 

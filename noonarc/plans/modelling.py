@@ -1,14 +1,23 @@
 """Jobs that try other baselines than the default one, and that examine the features behind them."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.numerics.regression import least_squares
-from noonarc.operators import baselines, feature_stats, fleet, model_selection
+from noonarc.operators import baselines, feature_stats, fleet, model_selection, pooled
+from noonarc.operators.features import daily_blocks
+from noonarc.operators.incomplete_days import score_incomplete_days
 from noonarc.plans.inputs import feature_vectors, training_vectors
 from noonarc.settings import DEFAULTS, Settings
+from noonarc.sources.filesystem import require_absent
+from noonarc.sources.results import publish
+from noonarc.sources.tables import read_samples
+from noonarc.workspace import output_folder
+
+logger = logging.getLogger(__name__)
 
 
 def all_channel_scores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,6 +60,43 @@ def fleet_baseline_scores(spark: SparkSession, data_dir: str, *, settings: Setti
     return fleet.fleet_scores(feature_vectors(spark, data_dir, settings), settings)
 
 
+def partly_pooled_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10_000.0),
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Scores against baselines that borrow from the fleet as far as the data support.
+
+    The days of ``fleet_baseline_scores``. Each site's slopes deviate from common ones, under the likeliest of the
+    ``penalties``; a greater one pools more. ``fleet_score`` and ``site_score`` are the day's scores under the fleet's and
+    the site's own baseline. The job writes the tables ``scores`` and ``metrics``, and logs the latter: each model's RMSE
+    over the test days that all three score.
+    """
+    folder = output_folder(spark, output_dir, "pooled")
+    require_absent(spark, f"{folder}/scores", f"{folder}/metrics")
+    days = feature_vectors(spark, data_dir, settings)
+    scores = publish(pooled.pooled_scores(days, penalties, settings), f"{folder}/scores")
+    metrics = publish(pooled.held_out_rmse(scores), f"{folder}/metrics").first()
+    logger.info("RMSE over %d test days: %s partly pooled, %s for the fleet, %s for each site alone", *metrics)
+    return scores
+
+
+def incomplete_day_scores(
+    spark: SparkSession, data_dir: str, *, rank: int = 8, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score the days that lack some features, so that cloudy or slowly logged periods do not go unchecked.
+
+    One row per test day that has the scored amplitude but not all features, at sites where two training days have that
+    amplitude. The ``prediction`` comes from whatever else the day has, through ``rank`` factors that the fleet's training
+    days share. The rows are written as a table.
+    """
+    blocks = daily_blocks(read_samples(spark, data_dir), settings)
+    return publish(score_incomplete_days(blocks, rank, settings), output_folder(spark, output_dir, "incomplete-days"))
+
+
 def feature_subspace_scores(
     spark: SparkSession, data_dir: str, *, components: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from noonarc.plans.inputs import training_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.keyed_table import KeyedTable
 from noonarc.sources.tables import stream_samples, stream_table
-from noonarc.streaming import cloud, daily, ingest, scores
+from noonarc.streaming import cloud, daily, ingest, scores, settling, silence
 from noonarc.workspace import resumable_folder
 
 
@@ -49,6 +49,36 @@ def stream_ratio_daily(
     return daily.track_ratio_days(stream_table(spark, data_dir, RATIO.table), folder, settings).catch_up()
 
 
+def stream_settled_ratio_days(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grace_days: int = 2,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Settle each day's ratio statistics and forget the day, so that the stream can run for years on bounded state.
+
+    One row per settled day and channel. Each steady sample counts as on time, as late, or as early if it arrived before
+    its own day, which then shows at once. ``ratio_mean`` and ``ratio_std`` rest on those on time, and ``revised_mean``
+    and ``revised_std`` on all. A pair is null without samples, or if one of them is not finite.
+    """
+    folder = resumable_folder(spark, output_dir, "settled-ratio", grace_days, settings)
+    return settling.settle_ratio_days(stream_table(spark, data_dir, RATIO.table), folder, grace_days, settings).catch_up()
+
+
+def stream_silent_instruments(
+    spark: SparkSession, data_dir: str, *, max_silent_hours: float = 24, output_dir: str | None = None
+) -> DataFrame:
+    """Raise a live alarm, once per outage, when an instrument has sent nothing for more than a day.
+
+    One row per silence between two arrivals of any of a site's samples. After its last one, the silence runs to the
+    fleet's latest arrival, and ``resumed_at`` is null. Later rows close, correct or withdraw an alarm.
+    """
+    folder = resumable_folder(spark, output_dir, "silences", float(max_silent_hours))
+    return silence.watch_for_silence(stream_samples(spark, data_dir), folder, max_silent_hours).catch_up()
+
+
 def stream_cosine_fit(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -51,6 +51,8 @@ def spoiling(site_id: int, day_no: int) -> dict:
         streams.stream_line_ingest,
         streams.stream_distinct_samples,
         streams.stream_ratio_daily,
+        streams.stream_settled_ratio_days,
+        streams.stream_silent_instruments,
         streams.stream_cosine_fit,
         streams.stream_sky_day_closing,
         streams.stream_sky_windows,
