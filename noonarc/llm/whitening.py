@@ -5,7 +5,7 @@ vector enters the covariance once, with its number of copies or with 1 as its we
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,8 @@ from noonarc.llm.tasks import Batches, as_lists, as_matrix, map_batches
 from noonarc.workspace import materialize
 
 VECTOR_KEY = ["high", "low"]
-TERMS = "size BIGINT, cell BIGINT, term DOUBLE"
+PARTIAL_SUMS = "size BIGINT, cells ARRAY<DOUBLE>"
+MERGE_TASKS = 8  # The tasks' sums are merged into at most this many, which are then collected.
 MIN_VARIANCE_SHARE = 1e-11  # Of the first component's variance. Less cannot be told from rounding, so is not scaled up.
 
 
@@ -90,7 +91,7 @@ def whiten(vectors: DataFrame, components: int | None = None, count_copies: bool
     Vectors that are null or hold a null or non-finite entry take no part; zero vectors do. Each length of vector is a
     space of its own and gets its own fit. Components without variance are left out of ``whitened``, so an empty or a
     lone vector gets an empty one. Components of equal variance come in any rotation, the same for all rows. A repeated
-    row is a copy, and is returned again. The driver holds one covariance matrix per length, and no vector.
+    row is a copy, and is returned again. The driver holds a few covariance matrices per length, and no vector.
 
     Args:
         components: How many leading components to keep; by default all.
@@ -147,19 +148,27 @@ def weighted_moments(table: DataFrame, vector: str, weight: Column) -> dict[int,
 
 
 def _add_up(rows: DataFrame, terms: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
-    """The flat sum of ``terms`` over all blocks of rows. Each task adds up its own, and Spark those, cell by cell."""
+    """The flat sum of ``terms`` over all blocks of rows, for each length."""
 
-    def add_blocks(batches: Batches) -> Batches:
+    def added(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
         sums = {}
-        for size, block in _by_dimensions(batches):
-            weights = block["weight"].to_numpy().astype(float)
-            sums[size] = sums.get(size, 0) + terms(size, weights, as_matrix(block["vector"])).ravel()
-        for size, cells in sums.items():
-            yield pa.record_batch({"size": np.full(len(cells), size), "cell": np.arange(len(cells)), "term": cells})
-
-    cells = map_batches(rows, add_blocks, TERMS).groupBy("size", "cell").sum("term").toArrow().sort_by("cell")
-    sizes, sums = cells["size"].to_numpy(), cells["sum(term)"].to_numpy()
-    return {size: sums[sizes == size] for size in np.unique(sizes).tolist()}
+        for size, cells in parts:
+            sums[size] = sums.get(size, 0) + cells.ravel()
+        return sums
+
+    def merged(batches: Batches) -> dict[int, np.ndarray]:
+        parts = (part for batch in batches for part in zip(*batch.columns, strict=True))
+        return added((size.as_py(), cells.values.to_numpy()) for size, cells in parts)
+
+    def packed(sums: dict[int, np.ndarray]) -> Batches:
+        return (pa.record_batch({"size": [size], "cells": [cells]}) for size, cells in sums.items())
+
+    def add_blocks(batches: Batches) -> Batches:
+        blocks = ((size, own["weight"].to_numpy(), as_matrix(own["vector"])) for size, own in _by_dimensions(batches))
+        return packed(added((size, terms(size, weights, matrix)) for size, weights, matrix in blocks))
+
+    partial = map_batches(rows, add_blocks, PARTIAL_SUMS).repartition(MERGE_TASKS)
+    return merged(map_batches(partial, lambda batches: packed(merged(batches)), PARTIAL_SUMS).toArrow().to_batches())
 
 
 def _by_dimensions(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
