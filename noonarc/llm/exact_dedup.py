@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.llm.documents import MAX_BROADCAST_IDS, keep_documents, texts_of
+from noonarc.llm.documents import keep_documents, texts_of
+from noonarc.llm.id_filter import MAX_FILTER_BYTES, probably_among
 from noonarc.llm.skew import group_sizes, join_groups
 from noonarc.workspace import materialize
 
@@ -28,13 +29,8 @@ def normalised(text: Column | str) -> Column:
     return F.regexp_replace(text, UNUSUAL_SPACE, " ")
 
 
-def text_digest(text: Column | str) -> Column:
-    """The SHA-256 of the normalised text, in hex."""
-    return F.sha2(normalised(text), 256)
-
-
 def exact_duplicates(
-    docs: DataFrame, prefix_chars: int = 256, max_broadcast_ids: int = MAX_BROADCAST_IDS
+    docs: DataFrame, prefix_chars: int = 256, max_filter_bytes: int = MAX_FILTER_BYTES, audit: bool = False
 ) -> DataFrame:
     """Group the documents whose normalised texts are equal. Of each group, the smallest ``doc_id`` is kept.
 
@@ -43,23 +39,22 @@ def exact_duplicates(
 
     Null and empty texts form one group. A repeated row counts in its group's size and gets its verdict again.
 
+    Args:
+        max_filter_bytes: The most that is broadcast to tell the second scan which documents are still not alone.
+        audit: Also give every row the SHA-256 of its normalised text, as ``text_sha256``. No verdict rests on it.
+
     Returns:
         ``doc_id, keep_id, group_size, kept`` for every row.
     """
-    texts = texts_of(docs)
-    sketches = materialize(
-        texts.withColumn("text", normalised("text")).select(
-            "doc_id",
-            F.octet_length("text").alias("length"),
-            F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix"),
-        )
-    )
-    survivors = sketches
+    texts, audited = texts_of(docs), {"text_sha256": F.sha2("text", 256)} if audit else {}
+    sketch = {"length": F.octet_length("text"), "prefix": F.xxhash64(F.substring("text", 1, prefix_chars))}
+    sketches = materialize(texts.withColumn("text", normalised("text")).withColumns(sketch | audited).drop("text"))
+    survivors = sketches.drop(*audited)
     for keys in (["length"], ["length", "prefix"]):
         shared = materialize(group_sizes(survivors, keys).where("n > 1"))
         survivors = materialize(join_groups(survivors, shared, keys, ["doc_id"], "left_semi"))
 
-    digests = materialize(_digests_of(texts, survivors.select("doc_id"), max_broadcast_ids))
+    digests = materialize(digests_of(texts, survivors, max_filter_bytes))
     groups = materialize(group_sizes(digests, ["digest"], F.min("doc_id").alias("keep_id")))
     copies = join_groups(digests, groups.withColumn("group_size", F.col("n")), ["digest"], ["doc_id"])
     group_of = copies.groupBy("doc_id").agg(F.min(F.struct("keep_id", "group_size")).alias("copies"))
@@ -70,6 +65,7 @@ def exact_duplicates(
         keep_id.alias("keep_id"),
         F.coalesce("copies.group_size", F.lit(1)).alias("group_size"),
         (keep_id == F.col("doc_id")).alias("kept"),
+        *audited,
     )
 
 
@@ -78,9 +74,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_documents(docs, exact_duplicates(docs))
 
 
-def _digests_of(texts: DataFrame, ids: DataFrame, max_broadcast_ids: int) -> DataFrame:
-    digest = F.unhex(text_digest("text")).alias("digest")
-    if ids.count() <= max_broadcast_ids:
-        return texts.join(F.broadcast(ids), "doc_id", "left_semi").select("doc_id", digest)
-    # Moving a text to its id would cost more than hashing it where it lies.
-    return texts.select("doc_id", digest).repartition("doc_id").join(ids.distinct(), "doc_id")
+def digests_of(texts: DataFrame, survivors: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """The ``digest`` of each survivor's whole text. The few others that slip through end up in groups of one."""
+    fetched = probably_among(texts, survivors, max_filter_bytes)
+    return fetched.select("doc_id", F.unhex(F.sha2(normalised("text"), 256)).alias("digest"))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noonarc.llm.documents import read_corpus_table, texts_of
-from noonarc.llm.exact_dedup import exact_duplicates, text_digest
+from noonarc.llm.documents import read_corpus_table
+from noonarc.llm.exact_dedup import exact_duplicates
 from noonarc.llm.language import fit_text_model, identify_languages
 from noonarc.llm.line_dedup import remove_aligned_blocks
 from noonarc.llm.mixing import cycling_weights, mix_sources, taken_words
@@ -39,9 +39,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of its exact copies stays, with a digest by which that can be audited."""
-    docs = read_corpus_table(spark, data_dir)
-    digests = texts_of(docs).select("doc_id", text_digest("text").alias("text_sha256")).distinct()
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return exact_duplicates(read_corpus_table(spark, data_dir), audit=True)
 
 
 def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:

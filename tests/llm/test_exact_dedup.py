@@ -8,9 +8,10 @@ import pytest
 
 from noonarc.llm import jobs
 from noonarc.llm.documents import keep_documents
-from noonarc.llm.exact_dedup import COPY_GROUPS_SQL, exact_duplicates
+from noonarc.llm.exact_dedup import COPY_GROUPS_SQL, digests_of, exact_duplicates
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents
+from tests.plans import plan_of, recorded_plans
 
 
 def test_the_job_equals_its_sql(spark, delivered_dir):
@@ -30,11 +31,26 @@ def test_the_job_equals_a_comparison_of_whole_texts(spark, corpus_dir, corpus):
     assert_same_rows(jobs.exact_duplicate_groups(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
-def test_each_refinement_tells_some_texts_apart(spark, max_broadcast_ids):
+@pytest.mark.parametrize(("max_broadcast_ids", "max_filter_bytes"), [(0, 0), (1000, 2**20)])
+def test_each_refinement_tells_some_texts_apart(spark, max_broadcast_ids, max_filter_bytes):
     texts = ["ab c", "ab \t\r\n c", "ab\x0bc", "ab c", "ab c ", "xb c", "ab d", None, "", " ", *["hot"] * 200]
     keep_ids = [0, 0, 0, 3, 4, 5, 6, 7, 7, 9, *[10] * 200]
     docs = documents(spark, texts)
-    groups = exact_duplicates(docs, prefix_chars=2, max_broadcast_ids=max_broadcast_ids).checkpoint()
+    groups = exact_duplicates(docs, prefix_chars=2, max_filter_bytes=max_filter_bytes).checkpoint()
     assert_same_rows(groups, [(i, keep, keep_ids.count(keep), i == keep) for i, keep in enumerate(keep_ids)])
     assert_same_rows(keep_documents(docs, groups, max_broadcast_ids), docs.where(docs.doc_id.isin(*set(keep_ids))))
+
+
+@pytest.mark.parametrize(("max_filter_bytes", "max_others"), [(2**20, 60), (8192, 2500)])
+def test_only_survivors_are_digested_whether_or_not_the_filter_is_at_its_limit(spark, max_filter_bytes, max_others):
+    texts = spark.range(-25_000, 25_000).selectExpr("id * 1000003 AS doc_id", "string(id) AS text")
+    digests = digests_of(texts, texts.where("doc_id % 5 = 0"), max_filter_bytes)
+    n_survivors, n_others = digests.selectExpr("count_if(doc_id % 5 = 0)", "count_if(doc_id % 5 != 0)").first()
+    assert n_survivors == 10_000 and n_others <= max_others
+    assert re.search(r"sha2.*\n.*BroadcastHashJoin", plan_of(digests, "simple"))
+
+
+def test_the_job_scans_the_texts_twice(spark, odd_corpus_dir):
+    with recorded_plans() as plans:
+        plans.append(plan_of(jobs.exact_duplicate_groups(spark, odd_corpus_dir), "simple"))
+    assert "".join(plans).count("FileScan") == 2
