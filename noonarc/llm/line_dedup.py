@@ -40,27 +40,22 @@ class Outline:
         ]
 
 
-def remove_aligned_blocks(
-    docs: DataFrame, min_chars: int = 40, max_rare_documents: int = 20, min_common_chars: int = 200
-) -> DataFrame:
+def remove_aligned_blocks(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     """Align overlapping documents by patience diff, and delete their common blocks from the one with the larger id.
 
-    Lines are compared without their padding. The first document with a line always keeps it. Null texts are returned
-    empty. A repeated row is no copy of itself, and gets its result again.
+    Lines are compared without their padding. The first document with a line always keeps it. How rare a line is only
+    chooses the partner, so a block goes alike whether two documents have it or millions. Null texts are returned empty.
+    A repeated row is no copy of itself, and gets its result again.
 
     Args:
         min_chars: Shared lines that together are shorter do not pair documents, and a shorter block is not deleted.
-        max_rare_documents: A line in at most this many documents is rare, and pairs documents by itself.
-        min_common_chars: More frequent lines pair documents if together they have this many characters, or make up
-            half of the later one. They count together if they have one first holder, or follow each other. A shared
-            run of several lines always pairs. So mass copies and widely shared passages go, while a stock line stays.
 
     Returns:
         For every row, ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` ranges.
     """
     texts = texts_of(docs)
     outlines = materialize(_outlines(texts))
-    pairs = overlapping_pairs(outlines, min_chars, max_rare_documents, min_common_chars)
+    pairs = overlapping_pairs(outlines, min_chars)
 
     def align(host: dict, guests: list[dict]) -> list:
         longer = Outline(**host)
@@ -70,14 +65,13 @@ def remove_aligned_blocks(
     return cut_ranges(texts, aligned.select(F.inline("blocks")))
 
 
-def overlapping_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: int, min_common_chars: int) -> DataFrame:
+def overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
     """``doc_id`` and ``earlier``, with their numbers of lines as ``n_lines`` and ``earlier_lines``.
 
     A line, or a run of lines, pairs each of its documents with the first one only, and not with all. The runs find
     who shares a block whose single lines first occur elsewhere.
     """
-    by_lines = _line_pairs(outlines, min_chars, max_rare_documents, min_common_chars)
-    return by_lines.unionByName(_run_pairs(outlines, min_chars)).distinct()
+    return _line_pairs(outlines, min_chars).unionByName(_run_pairs(outlines, min_chars)).distinct()
 
 
 def line_runs(sizes: list[int], min_chars: int) -> set[tuple[int, int]]:
@@ -132,9 +126,12 @@ def meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     return parties.join(copies.hint("merge"), ["host_id", SALT]).select("host", "guests")
 
 
-def _line_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: int, min_common_chars: int) -> DataFrame:
-    """Each document with the first holders of its lines, where those are rare or add up to enough."""
-    own_size = F.aggregate("sizes", F.lit(0), lambda so_far, size: so_far + size).alias("own_size")
+def _line_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Each document with the first holder of the rarest line in each large enough stretch of its repeated lines.
+
+    That one is the likeliest to share the whole stretch; of equally rare lines the first counts. A stretch may be
+    pieced together from several documents, so any other first holder of enough of the lines is a partner too.
+    """
     filled = F.filter(F.arrays_zip("hashes", "sizes"), lambda line: line.sizes > 0)
     placed = F.transform(
         filled, lambda line, i: F.struct(line.hashes.alias("hash"), line.sizes.alias("size"), i.alias("place"))
@@ -143,19 +140,17 @@ def _line_pairs(outlines: DataFrame, min_chars: int, max_rare_documents: int, mi
     marked = F.transform(
         "lines", lambda line, i: line.withField("again", line.hash.eqNullSafe(F.get("lines", i - 1).hash))
     )
-    lines = outlines.select("doc_id", own_size, F.size("hashes").alias("n_lines"), F.sort_array(placed).alias("lines"))
-    lines = lines.select("doc_id", "own_size", "n_lines", F.inline(marked))
-    rare = (F.count_if(~F.col("again")) <= max_rare_documents).alias("rare")
+    lines = outlines.select("doc_id", F.size("hashes").alias("n_lines"), F.sort_array(placed).alias("lines"))
+    lines = lines.select("doc_id", "n_lines", F.inline(marked))
 
-    in_order = Window.partitionBy("doc_id").orderBy("place")
+    in_order, stretch = Window.partitionBy("doc_id").orderBy("place"), Window.partitionBy("doc_id", "stretch")
+    is_rarest = F.col("place") == F.min(F.struct("n_holders", "place")).over(stretch).place
     evidence = (
-        _with_first_holders(lines, rare)
+        _with_first_holders(lines, F.count_if(~F.col("again")).alias("n_holders"))
         .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
-        .withColumn("stretch_size", F.sum("size").over(Window.partitionBy("doc_id", "stretch")))
+        .withColumn("leads", is_rarest & (F.sum("size").over(stretch) >= min_chars))
     )
-    shared = F.sum(F.when(~F.col("again"), F.col("size")))
-    enough = F.least(F.lit(min_common_chars), F.max("own_size") / 2)
-    overlaps = (shared >= min_chars) & (F.bool_or("rare") | (F.greatest(shared, F.max("stretch_size")) >= enough))
+    overlaps = F.bool_or("leads") | (F.sum(F.when(~F.col("again"), F.col("size"))) >= min_chars)
     return evidence.groupBy(PAIR).agg(overlaps.alias("overlaps")).where(F.col("overlaps")).select(PAIR)
 
 
