@@ -27,3 +27,14 @@ def whitened(vectors: np.ndarray, fitted_on: np.ndarray, components: int) -> tup
     directions *= np.sign(np.take_along_axis(directions, abs(directions).argmax(axis=1, keepdims=True), axis=1))
     projected = (vectors - centre) @ directions[:components].T / strengths[:components] * np.sqrt(len(fitted_on))
     return projected, strengths[:components] ** 2 / (strengths**2).sum()
+
+
+def merged(ranges) -> list[list[int]]:
+    """The union of half-open ranges, as few and in order."""
+    union = []
+    for start, end in sorted(ranges):
+        if union and start <= union[-1][1]:
+            union[-1][1] = max(union[-1][1], end)
+        else:
+            union.append([start, end])
+    return union

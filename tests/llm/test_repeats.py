@@ -1,5 +1,6 @@
 """Removing repeated sentences and shared blocks of lines."""
 
+import random
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
@@ -11,14 +12,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from noonarc.llm import jobs
-from noonarc.llm.cutting import merged
+from noonarc.llm.cutting import cut_ranges
 from noonarc.llm.line_dedup import line_runs, meetings, remove_aligned_blocks
 from noonarc.llm.patience import align, common_blocks
 from noonarc.llm.spans import sentence_edges, spans_of
 from noonarc.llm.substring_dedup import remove_repeated_spans
 from tests.comparing import assert_same_rows
+from tests.llm.brute_force import merged
 from tests.llm.made_up import documents, prose
 from tests.made_up import frame
+from tests.plans import plan_of, recorded_plans
 
 
 def texts_in(result) -> list[str]:
@@ -136,17 +139,15 @@ def test_the_line_job_equals_aligning_each_document_with_the_first_holders_of_it
         for part in (*own, *plain_runs(own)):
             holders[part].add(doc_id)
     for doc_id, text in corpus:
-        own, shared, in_bulk, deleted = lines[doc_id], defaultdict(set), set(), set()
-        enough, partners = min(200, len("".join(own)) / 2), {min(holders[run]) for run in plain_runs(own)} - {doc_id}
+        own, shared, deleted = lines[doc_id], defaultdict(set), set()
+        partners = {min(holders[run]) for run in plain_runs(own)} - {doc_id}
         is_repeat = {line: min(holders[line]) < doc_id for line in own}
         for stretch in (list(group) for repeats, group in groupby(filter(None, own), is_repeat.get) if repeats):
-            in_bulk.update(stretch if len("".join(stretch)) >= enough else ())
+            if len("".join(stretch)) >= 40:
+                partners.add(min(min(map(holders.get, stretch), key=len)))
             for line in stretch:
                 shared[min(holders[line])].add(line)
-        for earlier, evidence in shared.items():
-            is_bulky = len("".join(evidence)) >= enough or evidence & in_bulk
-            if len("".join(evidence)) >= 40 and (is_bulky or any(len(holders[line]) <= 20 for line in evidence)):
-                partners.add(earlier)
+        partners.update(earlier for earlier, evidence in shared.items() if len("".join(evidence)) >= 40)
         for earlier in partners:
             blocks = common_blocks(lines[earlier], own)
             deleted.update(*(block for block in blocks if sum(len(own[i]) for i in block) >= 40))
@@ -156,15 +157,40 @@ def test_the_line_job_equals_aligning_each_document_with_the_first_holders_of_it
     assert_same_rows(jobs.texts_without_shared_blocks(spark, corpus_dir).drop("removed"), expected)
 
 
-def test_aligned_blocks_go_with_their_short_lines_but_a_stock_line_alone_stays(spark):
-    a, b, c, d, new, stock = (prose(seed, 1, words=14) + "\n" for seed in range(6))
+def test_aligned_blocks_go_with_their_short_lines_but_a_short_line_alone_stays(spark):
+    a, b, c, d, new = (prose(seed, 1, words=14) + "\n" for seed in range(5))
     cases = [(a + "}\n" + b + c, None), (d, None), (new + a + "  }\r\n" + b + "own\n" + d, new + "own\n")]
-    cases += [(stock + prose(seed), None) for seed in range(10, 40)]
+    cases += [("Back to the top\n" + prose(seed), None) for seed in range(10, 40)]
     cases += [(a + "}\n" + b + c, "")] * 15 + [(prose(7), None)] + [(prose(7), "")] * 200
     result = remove_aligned_blocks(documents(spark, [text for text, _ in cases]))
     assert texts_in(result) == [text if rest is None else rest for text, rest in cases]
 
 
+def test_a_line_goes_from_all_but_its_first_holder_however_many_there_are(spark):
+    cases = [(f"{holders:068}\n", f"{holders} {i} {prose(i)}", i) for holders in (20, 21, 1000) for i in range(holders)]
+    result = remove_aligned_blocks(documents(spark, [line + own for line, own, _ in cases]))
+    assert texts_in(result) == [own if i else line + own for line, own, i in cases]
+
+
+@pytest.mark.parametrize("max_broadcast_ranges", [0, 10_000])
+def test_ranges_are_merged_and_cut_without_python(spark, max_broadcast_ranges):
+    chance, texts = random.Random(0), [f"😀{prose(seed, 30, 'fr')}é" for seed in range(40)]
+    wanted = [
+        [(start, min(start + chance.randint(1, 9), len(text))) for start in chance.choices(range(len(text)), k=i * 5)]
+        for i, text in enumerate(texts)
+    ]
+    wanted[1], wanted[2] = [(0, len(texts[1]))], [(0, 3), (3, 5), (0, 3)]
+    expected = []
+    for i, (text, own) in enumerate(zip(texts, wanted, strict=True)):
+        gone = {place for start, end in own for place in range(start, end)}
+        rest = "".join(character for place, character in enumerate(text) if place not in gone)
+        expected.append((i, rest, len(gone), list(map(tuple, merged(own)))))
+    ranges = frame(spark, "doc_id BIGINT, start INT, end INT", [(i, *cut) for i in range(40) for cut in wanted[i]])
+    with recorded_plans() as plans:
+        assert sorted(cut_ranges(documents(spark, texts), ranges, max_broadcast_ranges).collect()) == expected
+    assert not re.search("Python|Arrow", "".join(plans))
+
+
 def test_a_block_of_short_lines_goes_if_they_are_long_enough_together(spark):
     lines = [f"{number:035}\n" for number in range(500)]
     before, after = prose(1) + "\n", prose(2)
