@@ -1,29 +1,36 @@
 """Approximate nearest neighbours along shifted space-filling curves (Liao, Lopez and Leutenegger 2001).
 
-All vectors are ordered along several Hilbert curves, and each order is cut into pages of equally many rows. A query
-is compared with the pages around its own place on each curve. The best of those are merged by their true distance.
+All vectors are ordered along several Hilbert curves, and each order is cut into pages of equally many rows. Only a
+short code of a vector goes into those orders. A query's code is compared with the pages around its own place on each
+curve, the best of all curves are merged into one shortlist, and each pair on it is reranked once by its true distance.
 
-How wide that window must be depends on the data: narrow for clustered vectors, wide for vectors that fill their space
-evenly. So it is measured, on a few queries whose true neighbours are found by brute force.
+How wide the window and how long the shortlist must be depends on the data: narrow for clustered vectors, wide for
+vectors that fill their space evenly. So both are measured, on a few queries whose neighbours are found by brute force.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from noonarc.functions.arrays import total
+from noonarc.llm.documents import MAX_BROADCAST_IDS, as_lookup
 from noonarc.llm.hilbert import Curves, fit_curves
-from noonarc.llm.skew import SALT, Salting, group_sizes, with_offsets
-from noonarc.llm.tasks import Batches, map_batches
+from noonarc.llm.skew import SALT, Salting, group_sizes
+from noonarc.llm.tasks import Batches, as_lists, as_matrix, map_batches
+from noonarc.llm.vector_codes import Quantiser, code_distances, levels_of
+from noonarc.sources.results import no_rows
 from noonarc.workspace import materialize
 
 MATCHES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 DISTANCES_PER_STEP = 1 << 20
 MIN_PAGE_ROWS = 32
+SHORTLIST_RECALL = 0.99
 
 
 @dataclass(frozen=True)
@@ -33,18 +40,20 @@ class Search:
     Attributes:
         recall: The share of the probes' true neighbours that the windows must reach.
         max_probes: How many queries are searched by brute force to measure that.
-        window: How many rows to each side of a query are searched at least. If it is given, nothing is measured.
-        max_sample_rows: How many vectors the projections are fitted on. All are indexed.
+        window: How many rows to each side of a query are searched at least. If it is given, it is not measured.
+        max_sample_rows: How many vectors the projections and the codes are fitted on. All are indexed.
         max_page_rows: The most vectors, and the most queries, that a task compares at a time.
+        max_broadcast_pairs: Up to so many shortlisted pairs go to the vectors. Beyond that, the vectors are shuffled.
     """
 
     k: int = 10
-    curves: int = 16
+    curves: int = 8
     recall: float = 0.96
-    max_probes: int = 256
+    max_probes: int = 64
     window: int | None = None
     max_sample_rows: int = 5000
     max_page_rows: int = 4096
+    max_broadcast_pairs: int = MAX_BROADCAST_IDS
     seed: int = 42
 
 
@@ -52,22 +61,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     """Each query's ``k`` nearest found vectors by Euclidean distance, other than the one with its own id.
 
     Both tables have ``vec_id`` and ``embedding``. Vectors that are null, zero, or hold a null or non-finite component
-    take no part, nor do those whose length is not the most frequent one. Ties go to the smaller id. A query with
-    fewer than ``k`` candidates gets them all. A repeated row counts once.
+    take no part. Each length of vector is a space of its own, in which its queries are searched. Ties go to the smaller
+    id. A query with fewer than ``k`` candidates gets them all. A repeated row counts once.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id``, and the distance in double precision as ``score``.
     """
     indexed, asking = usable_vectors(vectors), usable_vectors(queries)
-    usual = indexed.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    if usual is None:
-        return _best(vectors.sparkSession.createDataFrame([], MATCHES), search.k)
-    indexed, asking = (materialize(rows.where(F.size("vector") == usual).distinct()) for rows in (indexed, asking))
-
-    _, sample = _draw(indexed, search.max_sample_rows)
-    places = materialize(_places(indexed, asking, fit_curves(sample, search.curves, search.seed), search))
-    window = search.window if search.window is not None else _measure_window(indexed, asking, places, search)
-    return _best(_search_windows(indexed, asking, places, max(window, search.k + 1), search), search.k)
+    lengths = asking.select(F.size("vector")).distinct().collect()
+    spaces = (F.size("vector") == length for (length,) in sorted(lengths))
+    found = [_search_space(indexed.where(space), asking.where(space), search) for space in spaces]
+    return _best(reduce(DataFrame.union, found, _no_matches(vectors)), search.k)
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
@@ -98,75 +102,160 @@ def closest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors
         yield pa.record_batch({"query_id": query_ids[asker[best]], "vec_id": ids[found[best]], "score": scores[best]})
 
 
-def _places(indexed: DataFrame, asking: DataFrame, curves: Curves, search: Search) -> DataFrame:
-    """For every vector and query on every curve, how many indexed vectors come before it.
+def shortlist(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, levels: np.ndarray, size: int) -> Batches:
+    """The ``size`` nearest of a block of codes for each of a block of queries' codes. The ``ids`` must ascend."""
+    step, size = max(1, DISTANCES_PER_STEP // len(ids)), min(size + 1, len(ids))  # One may be the query's own row.
+    for start in range(0, len(queries), step):
+        rough = code_distances(queries[start : start + step], levels).astype(np.int64)
+        best = np.partition(rough * len(ids) + np.arange(len(ids)), size - 1, axis=1)[:, :size]
+        askers, (scores, found) = query_ids[start : start + step].repeat(size), np.divmod(best.ravel(), len(ids))
+        matches = pa.record_batch({"query_id": askers, "vec_id": ids[found], "score": scores.astype(float)})
+        yield matches.filter(askers != ids[found])
+
+
+def _search_space(indexed: DataFrame, asking: DataFrame, search: Search) -> DataFrame:
+    """The shortlisted pairs among vectors of one length, with their true distances."""
+    _, sample = _draw(indexed, search.max_sample_rows)
+    if not len(sample):
+        return _no_matches(indexed)
+    asking, quantiser = materialize(asking.distinct()), Quantiser.fit(sample, search.seed)
+    coded = materialize(_coded(indexed, asking, fit_curves(sample, search.curves, search.seed), quantiser))
+    places = _places(coded, search)
+
+    truth = materialize(_probe(indexed, asking, search))
+    window = search.window if search.window is not None else _measure_window(truth, places, search.recall)
+    size = max(_measure_shortlist(truth, coded), 2 * search.k)
+    matches = _search_windows(places, max(window, search.k + 1), size, search.max_page_rows)
+    return _rerank(materialize(_best(matches, size).select("query_id", "vec_id")), indexed, asking, search)
+
+
+def _coded(indexed: DataFrame, asking: DataFrame, curves: Curves, quantiser: Quantiser) -> DataFrame:
+    """Each different vector and query with its ``keys`` on all curves and its ``code``."""
+
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            keyed = batch.drop_columns("vector").append_column("keys", as_lists(curves.keys(vectors).T))
+            yield keyed.append_column("code", quantiser.codes(vectors))
+
+    rows = indexed.withColumn("is_indexed", F.lit(True)).union(asking.withColumn("is_indexed", F.lit(False)))
+    return map_batches(rows, encode, "id BIGINT, is_indexed BOOLEAN, keys ARRAY<BIGINT>, code BINARY").distinct()
+
+
+def _places(coded: DataFrame, search: Search) -> DataFrame:
+    """For every vector and query on every curve, how many indexed vectors come before it, on that curve or earlier.
 
     Equal keys are ordered by id, so a mass of equal vectors is split like any other range. Queries stand in front of
     their key, next to the smallest ids. A ``party`` is a bounded run of the order, by which queries are grouped.
     """
 
-    def key_on_curves(batches: Batches) -> Batches:
+    def count_within_range(batches: Batches) -> Batches:
+        so_far = 0
         for batch in batches:
-            keys = curves.keys(_matrix(batch["vector"])).T
-            offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
-            yield batch.drop_columns("vector").append_column("keys", pa.ListArray.from_arrays(offsets, keys.ravel()))
+            is_indexed = batch["is_indexed"].to_numpy(zero_copy_only=False)
+            yield batch.append_column("place", pa.array(so_far + is_indexed.cumsum() - is_indexed))
+            so_far += is_indexed.sum()
 
-    rows = indexed.withColumn("is_indexed", F.lit(True)).union(asking.withColumn("is_indexed", F.lit(False)))
-    keyed = materialize(map_batches(rows, key_on_curves, "id BIGINT, is_indexed BOOLEAN, keys ARRAY<BIGINT>"))
     order = ["curve", "key", "is_indexed", "id"]
-    ordered = materialize(
-        keyed.select("id", "is_indexed", F.posexplode("keys").alias("curve", "key"))
+    ordered = (
+        coded.select("id", "is_indexed", "code", F.posexplode("keys").alias("curve", "key"))
         .repartitionByRange(*order)
         .sortWithinPartitions(order)
         .withColumns({"key_range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
         .drop("key")
     )
-    placed = with_offsets(ordered, "place", "curve", F.col("is_indexed").cast("int"), F.col("key_range"), ["serial"])
-    return placed.select("id", "is_indexed", "curve", "place", _quotient("serial", search.max_page_rows).alias("party"))
-
-
-def _measure_window(indexed: DataFrame, asking: DataFrame, places: DataFrame, search: Search) -> int:
-    """The distance in rows within which, on some curve, the wanted share of the probes' true neighbours lies."""
+    counted = materialize(map_batches(ordered, count_within_range, f"{ordered.schema.toDDL()}, place BIGINT"))
+    sizes = counted.groupBy("key_range").agg(F.count_if("is_indexed").alias("n")).toArrow().sort_by("key_range")
+    before = sizes["n"].to_numpy().cumsum() - sizes["n"].to_numpy()
+    starts = coded.sparkSession.createDataFrame(pa.table({"key_range": sizes["key_range"], "before": before}))
+    place, party = F.col("before") + F.col("place"), _quotient("serial", search.max_page_rows)
+    # There is one start for each task of a shuffle.
+    placed = counted.join(F.broadcast(starts), "key_range")
+    return placed.select("id", "is_indexed", "code", "curve", place.alias("place"), party.alias("party"))
+
+
+def _probe(indexed: DataFrame, asking: DataFrame, search: Search) -> DataFrame:
+    """The true neighbours of at most ``max_probes`` queries."""
     probes = _draw(asking, search.max_probes)
-    if not len(probes[0]):
-        return 0
 
     def compare_with_probes(batches: Batches) -> Batches:
         for batch in batches:
-            yield from closest(*probes, batch["id"].to_numpy(), _matrix(batch["vector"]), search.k)
+            yield from closest(*probes, batch["id"].to_numpy(), as_matrix(batch["vector"]), search.k)
+
+    return _best(map_batches(indexed, compare_with_probes, MATCHES), search.k).select("query_id", "vec_id")
 
-    truth = _best(map_batches(indexed, compare_with_probes, MATCHES), search.k)
-    from_query = places.where("NOT is_indexed").select(F.col("id").alias("query_id"), "curve", "place")
-    to_vector = places.where("is_indexed").select(F.col("id").alias("vec_id"), "curve", F.col("place").alias("target"))
+
+def _ends_of(truth: DataFrame, rows: DataFrame, value: str, *same: str) -> DataFrame:
+    """Each true pair with the ``value`` of its query as ``start``, and of its neighbour as ``target``."""
+    queries = rows.where("NOT is_indexed").select(F.col("id").alias("query_id"), *same, F.col(value).alias("start"))
+    vectors = rows.where("is_indexed").select(F.col("id").alias("vec_id"), *same, F.col(value).alias("target"))
     # Both broadcasts are bounded by probes times k times curves.
-    starts = from_query.join(F.broadcast(truth), "query_id")
-    routes = to_vector.join(F.broadcast(starts), ["vec_id", "curve"])
-    gaps = routes.groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("target") - F.col("place"))).alias("gap"))
-    return math.ceil(gaps.agg(F.percentile("gap", search.recall)).first()[0] or 0)
+    return vectors.join(F.broadcast(queries.join(F.broadcast(truth), "query_id")), ["vec_id", *same])
+
+
+def _measure_window(truth: DataFrame, places: DataFrame, recall: float) -> int:
+    """The distance in rows within which, on some curve, the wanted share of the probes' true neighbours lies."""
+    routes = _ends_of(truth, places, "place", "curve")
+    gaps = routes.groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("target") - F.col("start"))).alias("gap"))
+    return math.ceil(gaps.agg(F.percentile("gap", recall)).first()[0] or 0)
+
+
+def _measure_shortlist(truth: DataFrame, coded: DataFrame) -> int:
+    """The rank by code, among all vectors, within which nearly all of the probes' true neighbours lie."""
+    pairs = _ends_of(truth, coded, "code").toArrow()
+    if not len(pairs):
+        return 0
+    starts, targets = (levels_of(pairs[end].combine_chunks()) for end in ("start", "target"))
+    reaches, target_ids = ((starts - targets) ** 2).sum(axis=1, keepdims=True), pairs["vec_id"].to_numpy()[:, None]
+    probes, probe_of = np.unique(starts, axis=0, return_inverse=True)
+
+    def count_nearer(batches: Batches) -> Batches:
+        ranks, step = np.zeros(len(reaches), np.int64), max(1, DISTANCES_PER_STEP // len(reaches))
+        for block in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            rough = code_distances(probes, levels_of(block["code"]))[probe_of]
+            ranks += (rough + (block["id"].to_numpy() > target_ids) <= reaches).sum(axis=1)
+        yield pa.record_batch({"pair": np.flatnonzero(ranks), "rank": ranks[ranks > 0]})
+
+    counts = map_batches(coded.where("is_indexed").select("id", "code"), count_nearer, "pair BIGINT, rank BIGINT")
+    return math.ceil(counts.groupBy("pair").sum("rank").agg(F.percentile("sum(rank)", SHORTLIST_RECALL)).first()[0])
 
 
-def _search_windows(indexed: DataFrame, asking: DataFrame, places: DataFrame, window: int, search: Search) -> DataFrame:
-    """Each query's best matches in every page of its windows."""
-    page_rows = min(max(math.ceil(window / 2), MIN_PAGE_ROWS), search.max_page_rows)
+def _search_windows(places: DataFrame, window: int, size: int, max_page_rows: int) -> DataFrame:
+    """Each query's ``size`` best matches by code in every page of its windows."""
+    page_rows = min(max(math.ceil(window / 2), MIN_PAGE_ROWS), max_page_rows)
     reach = math.ceil(window / page_rows)
     paged = places.withColumn("page", _quotient("place", page_rows))
-    page, block = ["curve", "page"], F.collect_list(F.struct("id", "vector"))
+    page, block = ["curve", "page"], F.collect_list(F.struct("id", "code"))
 
-    parties = paged.where("NOT is_indexed").join(asking, "id").groupBy(*page, "party").agg(block.alias("queries"))
+    parties = paged.where("NOT is_indexed").groupBy(*page, "party").agg(block.alias("queries"))
     nearby = F.explode(F.sequence(F.col("page") - reach, F.col("page") + reach))
     visits = materialize(parties).withColumn("page", nearby)
     salting = Salting.of(group_sizes(visits, page), page)
-    pages = salting.copy(paged.where("is_indexed")).join(indexed, "id").groupBy(*page, SALT).agg(block.alias("vectors"))
+    pages = salting.copy(paged.where("is_indexed")).groupBy(*page, SALT).agg(block.alias("vectors"))
 
     def compare_blocks(batches: Batches) -> Batches:
         for batch in batches:
             for queries, vectors in zip(batch["queries"], batch["vectors"], strict=True):
-                yield from closest(*_unpack(queries.values), *_unpack(vectors.values), search.k)
+                yield from shortlist(*_unpack(queries.values), *_unpack(vectors.values), size)
 
-    meetings = salting.deal(visits, ["party"]).join(pages, [*page, SALT])
+    meetings = salting.deal(visits, ["party"]).join(pages.hint("merge"), [*page, SALT])
     return map_batches(meetings.select("queries", "vectors"), compare_blocks, MATCHES)
 
 
+def _rerank(pairs: DataFrame, indexed: DataFrame, asking: DataFrame, search: Search) -> DataFrame:
+    """The pairs with their true distances. A vector that is on many shortlists is salted."""
+    salting = Salting.of(materialize(group_sizes(pairs, ["vec_id"])), ["vec_id"])
+    wanted = as_lookup(salting.deal(pairs, ["query_id"]), pairs.count(), search.max_broadcast_pairs)
+    fetched = salting.copy(indexed.withColumnRenamed("id", "vec_id")).join(wanted, ["vec_id", SALT])
+    squares = F.zip_with("query", "vector", lambda own, other: (own.cast("double") - other) ** 2)
+    met = fetched.join(asking.toDF("query_id", "query").hint("shuffle_hash"), "query_id")
+    return met.select("query_id", "vec_id", F.sqrt(total(squares)).alias("score"))
+
+
+def _no_matches(like: DataFrame) -> DataFrame:
+    return no_rows(like.sparkSession, MATCHES)
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     """Merge the matches that several curves found. Each task drops its hopeless ones before the shuffle."""
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -178,7 +267,7 @@ def _draw(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors with the smallest hashes. Most rows are ruled out first, so that few meet for the sort."""
     is_likely = F.xxhash64("id") / 2.0**64 + 0.5 <= (2 * limit + 50) / max(rows.count(), 1)
     drawn = rows.where(is_likely).orderBy(F.xxhash64("id"), "id").limit(limit).toArrow()
-    return drawn["id"].to_numpy(), _matrix(drawn["vector"].combine_chunks())
+    return drawn["id"].to_numpy(), as_matrix(drawn["vector"].combine_chunks())
 
 
 def _distances(queries: np.ndarray, asker: np.ndarray, vectors: np.ndarray, found: np.ndarray) -> Iterator[np.ndarray]:
@@ -189,11 +278,8 @@ def _distances(queries: np.ndarray, asker: np.ndarray, vectors: np.ndarray, foun
 
 
 def _unpack(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    return block.field("id").to_numpy(), _matrix(block.field("vector"))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1 if len(vectors) else 0)
+    by_id = block.sort(by="id")
+    return by_id.field("id").to_numpy(), levels_of(by_id.field("code"))
 
 
 def _quotient(column: str, divisor: int) -> Column:

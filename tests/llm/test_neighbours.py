@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from noonarc.llm import jobs
+from noonarc.llm import jobs, neighbours
 from noonarc.llm.hilbert import hilbert_keys
 from noonarc.llm.neighbours import Search, nearest_neighbours
 from tests.comparing import assert_same_rows
@@ -50,7 +50,7 @@ def test_the_job_finds_nine_in_ten_true_neighbours(spark, delivered_dir):
 
 def test_a_window_measured_on_a_few_probes_serves_the_other_queries(spark):
     vectors = np.random.default_rng(0).normal(size=(5000, 48))
-    assert search(spark, vectors, max_probes=25, max_sample_rows=500, max_page_rows=40) >= 0.9
+    assert search(spark, vectors, max_probes=25, max_sample_rows=500, max_page_rows=40, max_broadcast_pairs=0) >= 0.9
 
 
 def test_narrow_windows_suffice_for_structured_vectors_and_split_a_mass_of_copies(spark):
@@ -69,6 +69,25 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, odd_corpu
     assert_same_rows(jobs.embedding_neighbours(spark, odd_corpus_dir), expected)
 
 
+def test_every_query_is_searched_among_the_vectors_of_its_own_length(spark):
+    flat, deep = [(i, [1.0, float(i)]) for i in range(4)], [(100 + i, [1.0, 0.0, 2.0 * i]) for i in range(3)]
+    queries = frame(spark, SCHEMA, [flat[0], deep[0], (200, [1.0])])
+    expected = [(0, i, i, float(i)) for i in (1, 2, 3)] + [(100, i, 100 + i, 2.0 * i) for i in (1, 2)]
+    assert_same_rows(nearest_neighbours(frame(spark, SCHEMA, flat + deep), queries), expected)
+
+
+def test_few_pairs_are_reranked_but_enough_where_codes_cannot_tell_a_cluster_apart(spark, monkeypatch):
+    chance, rerank, n_pairs = np.random.default_rng(2), neighbours._rerank, []
+
+    def counting(pairs, *others):
+        n_pairs.append(pairs.count())
+        return rerank(pairs, *others)
+
+    monkeypatch.setattr(neighbours, "_rerank", counting)
+    vectors = chance.normal(size=(41, 24))[np.arange(4000) % 41] + chance.normal(0, 1e-4, (4000, 24))
+    assert search(spark, vectors) >= 0.9 and n_pairs[0] < 0.03 * 200 * 4000
+
+
 @pytest.mark.parametrize("condition", ["true", "false"])
 def test_a_lone_vector_has_no_neighbours_with_or_without_a_query(spark, condition):
     table = frame(spark, SCHEMA, [(0, [1.0, 2.0])])
