@@ -47,7 +47,7 @@ class Search:
     """
 
     k: int = 10
-    curves: int = 8
+    curves: int = 6
     recall: float = 0.96
     max_probes: int = 64
     window: int | None = None

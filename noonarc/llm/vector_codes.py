@@ -1,12 +1,12 @@
-"""Vectors as codes of four bits per dimension, whose distances stand in for theirs."""
+"""Vectors as codes of one byte per dimension, whose distances stand in for theirs."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-LEVELS = 16
-STEP = 0.335  # In deviations: the best uniform quantiser of a normal variable with that many levels (Max 1960).
+LEVELS = 256  # Fewer could not tell near copies apart, whose shortlists would then grow with their number.
+STEP = 8 / LEVELS  # In deviations, so that the levels cover four to either side.
 MIN_AXES = 64  # Vectors of few dimensions are measured along more axes, which makes the grid finer.
 
 
@@ -21,24 +21,23 @@ class Quantiser(NamedTuple):
     def fit(cls, sample: np.ndarray, seed: int) -> "Quantiser":
         """Centre and scale are medians, so that neither outliers nor copies coarsen the grid."""
         random, distinct, dimensions = np.random.default_rng(seed), np.unique(sample, axis=0), sample.shape[1]
-        axes, centre = max(MIN_AXES, dimensions + dimensions % 2), np.median(distinct, axis=0)
+        axes, centre = max(MIN_AXES, dimensions), np.median(distinct, axis=0)
         deviation = np.median(np.linalg.norm(distinct - centre, axis=1)) / np.sqrt(axes) or 1.0
         rotation = np.linalg.qr(random.normal(size=(axes, dimensions))).Q.T
         return cls(centre, rotation / (STEP * deviation), LEVELS / 2 + random.uniform(-0.5, 0.5, axes))
 
     def codes(self, vectors: np.ndarray) -> pa.BinaryArray:
-        """Each vector's levels, two to a byte."""
+        """Each vector's levels as bytes."""
         levels = ((vectors - self.centre) @ self.rotation + self.offsets).clip(0, LEVELS - 1).astype(np.uint8)
-        high, low = np.split(levels, 2, axis=1)
-        return pa.array(map(bytes, high * LEVELS + low), pa.binary())
+        return pa.array(map(bytes, levels), pa.binary())
 
 
 def levels_of(codes: pa.BinaryArray) -> np.ndarray:
     """One or more codes as the rows of a matrix."""
-    packed = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(codes), -1)
-    return np.hstack(np.divmod(packed, LEVELS)).astype(np.float32)
+    levels = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.uint8)
+    return levels.reshape(len(codes), -1).astype(float)
 
 
 def code_distances(queries: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The squared distance of each query's levels from each row's. They are small whole numbers, and so exact."""
+    """The squared distance of each query's levels from each row's. They are whole numbers, and so exact."""
     return (queries * queries).sum(axis=1)[:, None] - 2 * queries @ levels.T + (levels * levels).sum(axis=1)
