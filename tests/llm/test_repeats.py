@@ -21,7 +21,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.brute_force import merged
 from tests.llm.made_up import documents, prose
 from tests.made_up import frame
-from tests.plans import plan_of, recorded_plans
+from tests.plans import recorded_plans
 
 
 def texts_in(result) -> list[str]:
