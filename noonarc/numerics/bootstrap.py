@@ -9,7 +9,8 @@ from numpy.polynomial import chebyshev
 
 from noonarc.numerics.cosine import Curves, TimeBasis, fit_cosines
 
-TICKETS = 8192  # A sample's ticket chooses one of so many rows of weights. Samples that share one are resampled together.
+# A sample's ticket chooses one of so many rows of weights. Samples that share one are resampled together.
+TICKETS = 8192
 RIDGE = 1e-12  # Keeps the step of a replicate finite that happens to have under three instants.
 
 

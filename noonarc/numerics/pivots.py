@@ -22,7 +22,9 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return np.array(pivots)
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, allowed: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+def nearest(
+    queries: np.ndarray, points: np.ndarray, allowed: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the first of the nearest points that it is ``allowed``, and the distance; infinite without any.
 
     A matrix product finds those that are nearest but for rounding, and their distances are then taken directly.
@@ -30,8 +32,8 @@ def nearest(queries: np.ndarray, points: np.ndarray, allowed: np.ndarray | bool
     squares, slack = _squared_distances(queries, points)
     at_most = np.where(allowed, squares + slack, np.inf).min(axis=1, keepdims=True)
     askers, found = np.nonzero(allowed & (squares - slack <= at_most))
-    exact = np.full(squares.shape, np.inf)
-    exact[askers, found] = np.sqrt(sum((ours[askers] - own[found]) ** 2 for ours, own in zip(queries.T, points.T)))
+    exact, axes = np.full(squares.shape, np.inf), zip(queries.T, points.T, strict=True)
+    exact[askers, found] = np.sqrt(sum((asked[askers] - offered[found]) ** 2 for asked, offered in axes))
     return exact.argmin(axis=1), exact.min(axis=1)
 
 

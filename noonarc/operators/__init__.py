@@ -3,13 +3,16 @@
 The main job, in order:
     ``lines``, ``screening``, ``curve_sums`` and ``curves``, ``daily``, ``features``, ``baselines``, ``alarms``
 Other fits and models:
-    ``robust``, ``model_selection``, ``fleet``, ``ml_pipeline``, ``regimes``
+    ``short_curves``, ``robust``, ``intervals``, ``model_selection``, ``fleet``, ``pooled``, ``incomplete_days``,
+    ``ml_pipeline``, ``regimes``
+Further findings:
+    ``discoveries``, ``shapes``, ``marks``
 Calibration:
     ``gains``, ``areas``, ``faults``, ``photometry``
 Audits:
-    ``quality``, ``timeline``, ``sketches``, ``residuals``, ``feature_stats``
+    ``quality``, ``timeline``, ``clock_lag``, ``sketches``, ``residuals``, ``feature_stats``
 Late and re-sent samples:
     ``running_summaries``, ``versions``
 Building blocks for large and uneven groups:
-    ``joins``, ``medians``, ``lanes``, ``runs``
+    ``joins``, ``medians``, ``lanes``, ``runs``, ``ordered``, ``factors``
 """

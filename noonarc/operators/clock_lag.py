@@ -1,8 +1,8 @@
 """How far the clocks of an instrument's series differ, from the clouds that all of them see.
 
-Each series becomes one bit per second, set if any sample of that second was cloudy. Spark ORs those bits together before
-the shuffle, so a day is at most 11 kB however fast its logger runs, and a busy site is spread over its days. The bits
-are cross-correlated day by day, and only the counts per lag are added up.
+Each series becomes one bit per second, set if any sample of that second was cloudy. Spark ORs those bits together
+before the shuffle, so a day is at most 11 kB however fast its logger runs, and a busy site is spread over its days. The
+bits are cross-correlated day by day, and only the counts per lag are added up.
 """
 
 from functools import reduce
@@ -36,7 +36,7 @@ def clock_lags(samples: Samples, max_lag_seconds: int, settings: Settings = DEFA
 
 
 def match_counts(samples: Samples, max_lag_seconds: int, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each site's and family's whole correlogram, as ``n_matched`` by ``lag_seconds``. Lag 0 also holds ``n_cloudy``."""
+    """Each site's and family's correlogram, as ``n_matched`` by ``lag_seconds``. Lag 0 also holds ``n_cloudy``."""
     if not 0 <= max_lag_seconds <= SECONDS_PER_DAY:
         raise ValueError(f"The greatest lag must be from 0 to a day, not {max_lag_seconds} seconds")
     n_lags, sky_no = 2 * max_lag_seconds + 1, FAMILIES.index(SKY)

@@ -66,12 +66,13 @@ def raise_alarms(errors: DataFrame, false_discovery_rate: float) -> DataFrame:
     tested = ranked.where("n_tested > 0").withColumns(
         {"n_calibration": F.lit(n_calibration).cast("long"), "p_value": (F.col("n_worse") + 1) / (n_calibration + 1)}
     )
-    # Of several errors with one p-value the smallest has the rank of them all, and the minimum passes it up to the rest.
+    # Of several errors with one p-value the smallest has the rank of them all, and the minimum passes that on.
     stepped = with_running(tested, key, "min", q_value=n_tests * F.col("p_value") / F.col("rank"))
     verdict = ["n_calibration", "p_value", "q_value"]
     rows = errors.where(~F.col("calibrates")).drop("calibrates")
     judged = join_lookup(rows, stepped.select(key, "n_tested", *verdict), [key], size="n_tested")
-    return judged.select(*rows.columns, *verdict, (F.round("q_value", Q_DECIMALS) <= false_discovery_rate).alias("alarm"))
+    alarm = F.round("q_value", Q_DECIMALS) <= false_discovery_rate
+    return judged.select(*rows.columns, *verdict, alarm.alias("alarm"))
 
 
 def _slopes_without_each_day(training: DataFrame, label: int) -> DataFrame:

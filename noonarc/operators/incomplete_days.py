@@ -1,8 +1,8 @@
 """Scores for the days that lack some blocks of features, by low-rank completion.
 
-Each block has a level: a channel's amplitude, its mean ratio, or the sky's mean variability. The logs of a day's levels,
-measured from what is usual at its site, follow a few common factors such as brightness and haze. Those are learnt from
-the whole fleet's training days, complete or not, and then fill in the label from whatever else a day has.
+Each block has a level: a channel's amplitude, its mean ratio, or the sky's mean variability. The logs of a day's
+levels, measured from what is usual at its site, follow a few common factors such as brightness and haze. Those are
+learnt from the whole fleet's training days, complete or not, and then fill in the label from whatever else a day has.
 """
 
 from itertools import combinations_with_replacement

@@ -61,8 +61,9 @@ def mark_samples(diffuse: DataFrame, findings: Findings, min_stalled: int, setti
 
 def count_marks(marked: DataFrame) -> DataFrame:
     """Per site and channel: ``n_samples``, how many carry each mark, and as ``n_clean`` how many carry none."""
-    carrying = (F.count_if(F.col("quality").bitwiseAND(mark.value) > 0).alias(f"n_{mark.name.lower()}") for mark in Mark)
-    clean = F.count_if(F.col("quality") == 0).alias("n_clean")
+    quality = F.col("quality")
+    carrying = (F.count_if(quality.bitwiseAND(mark.value) > 0).alias(f"n_{mark.name.lower()}") for mark in Mark)
+    clean = F.count_if(quality == 0).alias("n_clean")
     return marked.groupBy(CHANNEL_KEY).agg(F.count("*").alias("n_samples"), *carrying, clean)
 
 

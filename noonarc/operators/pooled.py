@@ -30,8 +30,8 @@ def pooled_scores(days: DataFrame, penalties: Sequence[float], settings: Setting
     """Score the test days of every site that has a training day.
 
     Returns:
-        The day's key, the chosen ``penalty``, the ``SCORE_VALUES``, and for comparison the day's squared residuals under
-        the fleet's and the site's own baseline. ``site_score`` is null for a site with a single training day.
+        The day's key, the chosen ``penalty``, the ``SCORE_VALUES``, and for comparison the day's squared residuals
+        under the fleet's and the site's own baseline. ``site_score`` is null for a site with a single training day.
     """
     if not penalties or min(penalties) <= 0:
         raise ValueError(f"The penalties must be one or more positive numbers, not {penalties}")

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from noonarc.functions.arrays import gathered
 from noonarc.functions.udfs import as_vector, batch_udf, group_udf
@@ -27,7 +28,6 @@ from noonarc.workspace import materialize
 STEPS_PER_DAY, FIRST_STEP, LAST_STEP = 100, 35, 65
 GRID = np.arange(FIRST_STEP, LAST_STEP + 1) / STEPS_PER_DAY
 MAX_GAP = 0.065  # The longest part of a day that is interpolated across.
-_ENDS = ("min", "max")
 
 BLOCK_SHAPES = 512
 MAX_PIVOTS, SAMPLE_PER_PIVOT = 1024, 16
@@ -41,9 +41,9 @@ MATCH_SCHEMA = (
 def daily_shapes(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each curve's ``shape``: its screened, measured readings, interpolated on the ``GRID`` and divided by their mean.
 
-    The readings of one instant are averaged. A curve has no shape if it leaves a point of the grid uncovered or in a gap
-    beyond ``MAX_GAP``, or if its mean is not positive. Only the first and last instant between two points of the grid
-    matter, so a curve is gathered as 64 instants at most.
+    The readings of one instant are averaged. A curve has no shape if it leaves a point of the grid uncovered or in a
+    gap beyond ``MAX_GAP``, or if its mean is not positive. Only the first and last instant between two points of the
+    grid matter, so a curve is gathered as 64 instants at most.
     """
 
     @group_udf("shape ARRAY<DOUBLE>")
@@ -56,15 +56,17 @@ def daily_shapes(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
     nearest_step = F.floor(F.col("frac") * STEPS_PER_DAY + 0.5)
     step = nearest_step - (F.col("frac") < nearest_step / STEPS_PER_DAY).cast("int")
+    first = F.struct(F.min("frac").alias("frac"), F.min_by("diffuse", "frac").alias("diffuse"))
+    last = F.struct(F.max("frac").alias("frac"), F.max_by("diffuse", "frac").alias("diffuse"))
     return (
         screen(diffuse, DIFFUSE, settings)
         .where(is_measured("diffuse") & F.col("frac").between(GRID[0] - MAX_GAP, GRID[-1] + MAX_GAP))
         .groupBy(*CURVE_KEY, "frac")
         .agg(F.avg("diffuse").alias("diffuse"))
         .groupBy(*CURVE_KEY, F.least(F.greatest(step, F.lit(FIRST_STEP - 1)), F.lit(LAST_STEP)))
-        .agg(*(F.expr(f"struct({end}(frac) AS frac, {end}_by(diffuse, frac) AS diffuse) AS {end}") for end in _ENDS))
+        .agg(F.array_distinct(F.array(first, last)).alias("ends"))
         .groupBy(CURVE_KEY)
-        .agg(F.array_distinct(F.sort_array(F.flatten(F.collect_list(F.array(*_ENDS))))).alias("instants"))
+        .agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("instants"))
         .select(*CURVE_KEY, on_grid("instants.frac", "instants.diffuse")["shape"].alias("shape"))
         .where(F.isnotnull("shape"))
     )
@@ -86,12 +88,14 @@ def find_unusual(shapes: DataFrame, min_distance: float, block_shapes: int = BLO
     at_home = compare(blocks.select("channel", F.col("members").alias("visitors"), "members"))
     suspects = materialize(at_home.where(F.col("distance") > min_distance).select(*CURVE_KEY, "shape", "distance"))
     matches = compare(_visits(suspects, blocks, pivots, block_shapes))
-    best = matches.groupBy(CURVE_KEY).agg(F.min(F.struct("distance", "nearest_site_id", "nearest_day_no")).alias("best"))
+    match = F.struct("distance", "nearest_site_id", "nearest_day_no")
+    best = matches.groupBy(CURVE_KEY).agg(F.min(match).alias("best"))
     return best.select(*CURVE_KEY, "best.*").where((F.col("distance") > min_distance) & (F.col("distance") < math.inf))
 
 
 def compare(meetings: DataFrame) -> DataFrame:
     """Each of a row's ``visitors`` with its ``shape`` and its nearest peer among the row's sorted ``members``."""
+    schema = StructType.fromDDL(f"{MATCH_SCHEMA}, shape ARRAY<DOUBLE>")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,10 +104,8 @@ def compare(meetings: DataFrame) -> DataFrame:
                 is_peer = as_vector(days)[:, None] != as_vector(peer_days)
                 found, distances = nearest(_matrix(shapes), _matrix(peers), is_peer)
                 own = [sites, days, pa.repeat(channel, len(sites)), distances]
-                yield pa.record_batch([*own, peer_sites.take(found), peer_days.take(found), shapes], names=names)
+                yield pa.record_batch([*own, peer_sites.take(found), peer_days.take(found), shapes], schema.names)
 
-    schema = f"{MATCH_SCHEMA}, shape ARRAY<DOUBLE>"
-    names = [field.split()[0] for field in schema.split(", ")]
     return meetings.mapInArrow(meet, schema)
 
 

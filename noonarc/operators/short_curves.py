@@ -15,7 +15,7 @@ from noonarc.sources.tables import on_days_of
 
 
 def own_frame(settings: Settings) -> Column:
-    """For a row of curve sums, its ``level``, ``middle`` and ``half_span``; null unless it is short and can be fitted."""
+    """The ``level``, ``middle`` and ``half_span`` of a row of curve sums, if it is short and can be fitted."""
     half_span = (F.col("last_frac") - F.col("first_frac")) / 2
     frame = F.struct(
         (F.col("least") / 2 + F.col("greatest") / 2).alias("level"),

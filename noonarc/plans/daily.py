@@ -92,9 +92,9 @@ def daily_amplitude_intervals(
 ) -> DataFrame:
     """A confidence interval for each daily amplitude, to tell a real departure from a poorly determined fit.
 
-    One row per cosine of ``daily_cosine_fit`` that rests on ten or more instants, with the amplitude's ``std_error`` and
-    the interval's ``lower`` and ``upper`` end. They come from resampling the instants, and so take their noise to be
-    independent, but not to be normal or of even size.
+    One row per cosine of ``daily_cosine_fit`` that rests on ten or more instants, with the amplitude's ``std_error``
+    and the interval's ``lower`` and ``upper`` end. They come from resampling the instants, and so take their noise to
+    be independent, but not to be normal or of even size.
     """
     return intervals.amplitude_intervals(read_series(spark, data_dir, DIFFUSE), confidence, replicates, settings)
 

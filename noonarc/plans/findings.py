@@ -46,9 +46,9 @@ def fleet_false_discovery_alarms(
 ) -> DataFrame:
     """One list of alarms for the whole fleet, of which no more than a chosen share should be false.
 
-    The days of ``fleet_baseline_scores``, written as a table. A day's ``p_value`` is the share of held-out training days
-    that were missed by as much as its ``relative_error``, itself included. Its ``q_value`` is the lowest rate at which it
-    is an ``alarm``. The rate holds as far as healthy test days are like the training days.
+    The days of ``fleet_baseline_scores``, written as a table. A day's ``p_value`` is the share of held-out training
+    days that were missed by as much as its ``relative_error``, itself included. Its ``q_value`` is the lowest rate at
+    which it is an ``alarm``. The rate holds as far as healthy test days are like the training days.
     """
     errors = discoveries.fleet_errors(feature_vectors(spark, data_dir, settings), settings)
     return publish(discoveries.raise_alarms(errors, false_discovery_rate), output_folder(spark, output_dir, "alarms"))
@@ -59,8 +59,9 @@ def unusual_shape_days(
 ) -> DataFrame:
     """The daily curves whose shape resembles no other day's, which exposes faults that leave the amplitude normal.
 
-    A shape is the mid-day curve over its mean. One row per shape whose nearest peer, among its channel's shapes of other
-    days at any site, differs from it by a root mean square of more than ``min_distance``. The row names that peer.
+    A shape is the mid-day curve over its mean. One row per shape whose nearest peer, among its channel's shapes of
+    other days at any site, differs from it by a root mean square of more than ``min_distance``. The row names that
+    peer.
     """
     return shapes.find_unusual(shapes.daily_shapes(read_series(spark, data_dir, DIFFUSE), settings), min_distance)
 
@@ -139,9 +140,9 @@ def publish_quality_marks(
 ) -> DataFrame:
     """Publish every diffuse sample with the findings against it, so that its users can mask bad data.
 
-    ``quality`` is 0, or the sum of: 1 invalid time or reading, 2 unsteady, 4 bad clock, 8 frozen, 16 in a period of wrong
-    gain, 32 in an episode of alarms, 64 reported by a technician. The job writes the table ``samples``, and ``report``
-    with each channel's number of samples per mark. The sources are not changed.
+    ``quality`` is 0, or the sum of: 1 invalid time or reading, 2 unsteady, 4 bad clock, 8 frozen, 16 in a period of
+    wrong gain, 32 in an episode of alarms, 64 reported by a technician. The job writes the table ``samples``, and
+    ``report`` with each channel's number of samples per mark. The sources are not changed.
     """
     folder = output_folder(spark, output_dir, "marked")
     require_absent(spark, f"{folder}/samples", f"{folder}/report")

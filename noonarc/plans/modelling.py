@@ -71,9 +71,9 @@ def partly_pooled_scores(
     """Scores against baselines that borrow from the fleet as far as the data support.
 
     The days of ``fleet_baseline_scores``. Each site's slopes deviate from common ones, under the likeliest of the
-    ``penalties``; a greater one pools more. ``fleet_score`` and ``site_score`` are the day's scores under the fleet's and
-    the site's own baseline. The job writes the tables ``scores`` and ``metrics``, and logs the latter: each model's RMSE
-    over the test days that all three score.
+    ``penalties``; a greater one pools more. ``fleet_score`` and ``site_score`` are the day's scores under the fleet's
+    and the site's own baseline. The job writes the tables ``scores`` and ``metrics``, and logs the latter: each model's
+    RMSE over the test days that all three score.
     """
     folder = output_folder(spark, output_dir, "pooled")
     require_absent(spark, f"{folder}/scores", f"{folder}/metrics")
@@ -90,8 +90,8 @@ def incomplete_day_scores(
     """Score the days that lack some features, so that cloudy or slowly logged periods do not go unchecked.
 
     One row per test day that has the scored amplitude but not all features, at sites where two training days have that
-    amplitude. The ``prediction`` comes from whatever else the day has, through ``rank`` factors that the fleet's training
-    days share. The rows are written as a table.
+    amplitude. The ``prediction`` comes from whatever else the day has, through ``rank`` factors that the fleet's
+    training days share. The rows are written as a table.
     """
     blocks = daily_blocks(read_samples(spark, data_dir), settings)
     return publish(score_incomplete_days(blocks, rank, settings), output_folder(spark, output_dir, "incomplete-days"))

@@ -64,7 +64,8 @@ def stream_settled_ratio_days(
     and ``revised_std`` on all. A pair is null without samples, or if one of them is not finite.
     """
     folder = resumable_folder(spark, output_dir, "settled-ratio", grace_days, settings)
-    return settling.settle_ratio_days(stream_table(spark, data_dir, RATIO.table), folder, grace_days, settings).catch_up()
+    ratio = stream_table(spark, data_dir, RATIO.table)
+    return settling.settle_ratio_days(ratio, folder, grace_days, settings).catch_up()
 
 
 def stream_silent_instruments(
@@ -84,7 +85,8 @@ def stream_cosine_fit(
 ) -> DataFrame:
     """Refit each day's cosine as its samples arrive, late and repeated ones included.
 
-    The rows are those of ``daily_cosine_fit`` over the samples so far, so a status can change either way.
+    The rows are those of ``daily_cosine_fit`` over the samples so far, so a status can change either way. But a
+    curve of only a few minutes keeps the fit from its running sums, without the closer look that the batch job takes.
     """
     folder = resumable_folder(spark, output_dir, "curves", settings)
     return daily.track_curves(stream_table(spark, data_dir, DIFFUSE.table), folder, settings).catch_up()

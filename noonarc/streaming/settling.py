@@ -1,8 +1,8 @@
 """Daily ratio statistics from a stream whose state does not grow with its age.
 
-A day has state only until its period of grace is over. Its moments are then appended to a ledger, and forgotten. Samples
-that come after that are not dropped: they go straight to the ledger as further entries. Every sample is thus in exactly
-one entry or in the state of an open day, and a day's statistics are its entries merged.
+A day has state only until its period of grace is over. Its moments are then appended to a ledger, and forgotten.
+Samples that come after that are not dropped: they go straight to the ledger as further entries. Every sample is thus in
+exactly one entry or in the state of an open day, and a day's statistics are its entries merged.
 """
 
 import math
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from noonarc.functions.clock import arrival_day
-from noonarc.functions.udfs import as_vector
 from noonarc.layout import CURVE_KEY, DAY_KEY, FIRST_DATE, RATIO
 from noonarc.operators.daily import statistics
 from noonarc.operators.screening import passes_screen
@@ -62,8 +61,9 @@ def settle_ratio_days(ratio: DataFrame, folder: str, grace_days: int, settings:
 
     day_no = F.col("day_no")
     timing = F.when(arrival_day() < day_no, EARLY).when(arrival_day() - grace_days > day_no, LATE).otherwise(ON_TIME)
-    steady = ratio.where(passes_screen(RATIO, settings)).select(*CURVE_KEY, timing.alias("timing"), "ratio", "received_at")
-    parts = summarise_in_tasks(steady, _moments_in, f"{ENTRY_SCHEMA}, latest BIGINT")
+    steady = ratio.where(passes_screen(RATIO, settings))
+    timed = steady.select(*CURVE_KEY, timing.alias("timing"), "ratio", "received_at")
+    parts = summarise_in_tasks(timed, _moments_in, f"{ENTRY_SCHEMA}, latest BIGINT")
     ledger = append_rows(with_timers(parts, DAY_KEY, "latest", book, STATE_SCHEMA, ENTRY_SCHEMA, "append"), folder)
     return StreamJob(ledger.writers, lambda: merge_entries(ledger.result()))
 
@@ -90,7 +90,7 @@ def merge_entries(ledger: DataFrame) -> DataFrame:
 
 
 def _moments_in(samples: pa.Table) -> pa.Table:
-    timed = samples.append_column("arrival", pa.array(as_vector(samples["received_at"].cast(pa.int64()))))
+    timed = samples.append_column("arrival", samples["received_at"].cast(pa.int64()))
     aggregates = [("ratio", "count"), ("ratio", "mean"), ("ratio", "variance"), ("arrival", "max")]
     parts = timed.group_by([*CURVE_KEY, "timing"], use_threads=False).aggregate(aggregates)
     return parts.rename_columns([*DAY_KEY, *ENTRY, "latest"])

@@ -1,7 +1,7 @@
 """A live alarm for each instrument that has gone quiet.
 
-A site's state is its spells of contact, one more than it has had outages, and a timer after the last one. A late contact
-may fall into an outage, which shortens it, splits it or withdraws it.
+A site's state is its spells of contact, one more than it has had outages, and a timer after the last one. A late
+contact may fall into an outage, which shortens it, splits it or withdraws it.
 """
 
 from collections.abc import Iterable, Iterator

@@ -1,8 +1,8 @@
 """State with timers that run on the data's own clock, for streams in which no row is ever too late.
 
 Spark's event-time timers follow the watermark, and rows behind the watermark are dropped. Here the latest arrival moves
-the watermark, and each row then gives up its time. So timers fire as usual, and a row that comes weeks late still counts.
-Times are microseconds on the clock of ``received_at``, so that no time zone plays a part.
+the watermark, and each row then gives up its time. So timers fire as usual, and a row that comes weeks late still
+counts. Times are microseconds on the clock of ``received_at``, so that no time zone plays a part.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +21,7 @@ Update = Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataF
 
 
 def summarise_in_tasks(stream: DataFrame, summarise: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Reduce rows where they are read. Spark has no partial step for custom state, so a busy key would flood its task."""
+    """Reduce rows where they are read. Custom state has no partial step, so a busy key would flood its task."""
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, BATCHES_PER_SUMMARY)):

@@ -25,7 +25,8 @@ def test_planted_lags_are_recovered_also_from_a_logger_of_many_samples_a_second(
             sky = 20_000 + chance.choice(40_000, 9000 if site_id == 0 else 200, replace=False)
             diffuse = np.add.outer(sky + diffuse_lag, [-0.4, 0, 0.4]).ravel()
             days.append(clouds(site_id, sky, diffuse, [*sky[:100] + ratio_lag, 5], day_no))
-        expected += [(site_id, "diffuse", 3 * len(sky), diffuse_lag, 3 * len(sky)), (site_id, "ratio", 303, ratio_lag, 300)]
+        expected.append((site_id, "diffuse", 3 * len(sky), diffuse_lag, 3 * len(sky)))
+        expected.append((site_id, "ratio", 303, ratio_lag, 300))
     assert_same_rows(clock_lags(as_samples(spark, joined(*days)), 300), expected)
 
 

@@ -44,7 +44,8 @@ def test_the_true_amplitude_is_covered_as_often_as_stated_under_uneven_noise(spa
     noise = np.random.default_rng(1).laplace(0, 0.01, (1500, 81))
     samples = [row for day, own in enumerate(noise) for row in curve(FRACS, arc(FRACS) * (1 + own), day_no=day)]
     found = amplitude_intervals(frame(spark, DIFFUSE.table, samples), confidence, 199).toPandas()
-    assert len(found) == 1500 and ((found.lower < 200) & (found.upper > 200)).mean() == pytest.approx(confidence, abs=0.03)
+    covers = (found.lower < 200) & (found.upper > 200)
+    assert len(found) == 1500 and covers.mean() == pytest.approx(confidence, abs=0.03)
 
 
 def test_a_fast_loggers_interval_depends_neither_on_its_partitions_nor_on_resending(spark):

@@ -19,7 +19,8 @@ def all_pairs(rows: list[tuple], min_distance: float) -> list[tuple]:
     for site_id, day_no, channel, shape in rows:
         distances = np.where((channels == channel) & (days != day_no), ((values - shape) ** 2).mean(axis=1) ** 0.5, inf)
         if min_distance < distances.min() < inf:
-            found.append((site_id, day_no, channel, distances.min(), sites[distances.argmin()], days[distances.argmin()]))
+            peer = distances.argmin()
+            found.append((site_id, day_no, channel, distances[peer], sites[peer], days[peer]))
     return found
 
 
