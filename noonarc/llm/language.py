@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from noonarc.functions.arrays import elementwise, product, total
 from noonarc.llm.documents import keep_documents, whole_text
 from noonarc.llm.site_priors import with_site_priors
-from noonarc.llm.tasks import Batches, map_batches, map_rows
+from noonarc.llm.tasks import Batches, map_batches, map_rows, share
 from noonarc.llm.web import from_documents
 from noonarc.workspace import materialize
 
@@ -124,7 +124,7 @@ def identify_languages(
         The ids, ``language, confidence, kept``, and the evidence: ``text_language, declared, host``.
     """
     spark, languages = texts.sparkSession, model.languages
-    narrow, shared = texts.select(*ids, "declared", *LEVELS, whole_text()), spark.sparkContext.broadcast(model)
+    narrow, shared = texts.select(*ids, "declared", *LEVELS, whole_text()), share(spark, model)
     voted = materialize(map_rows(narrow, lambda text: [shared.value.votes(text)], ["text"], "votes ARRAY<DOUBLE>"))
 
     markup = F.when(F.col("declared").isin(languages), F.col("declared")).when(F.isnotnull("declared"), UNDETERMINED)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from noonarc.llm.documents import texts_of
 from noonarc.llm.piece_model import PieceModel
-from noonarc.llm.tasks import map_rows
+from noonarc.llm.tasks import map_rows, share
 
 ENCODED = "ids ARRAY<INT>, edges ARRAY<INT>"
 
@@ -30,7 +30,7 @@ def encode_pieces(docs: DataFrame, model_file: str, decode: bool = False) -> Dat
     Returns:
         For every row, ``doc_id``, ``ids`` and ``edges``.
     """
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel.read(model_file))
+    model = share(docs.sparkSession, PieceModel.read(model_file))
 
     def encode(text: bytes) -> tuple:
         ids, edges = model.value.encode(text)
@@ -45,7 +45,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
     Other columns are passed on. An id that the model does not have fails the job.
     """
-    model = encoded.sparkSession.sparkContext.broadcast(PieceModel.read(model_file))
+    model = share(encoded.sparkSession, PieceModel.read(model_file))
     rows = encoded.drop("decoded").withColumn("ids", F.array_compact("ids"))
     return map_rows(rows, lambda ids: [model.value.decode(ids or [])], ["ids"], "decoded STRING")
 

@@ -5,8 +5,8 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,16 @@ def map_rows(rows: DataFrame, work: Callable[..., Sequence], inputs: list[str],
     return map_batches(rows, each_row, schema)
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its classes. A plain broadcast only names them, for executors to import."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def slices(rows: Rows) -> Iterator[Rows]:
     """A batch or an array in consecutive parts that are at most ``SLICE_BYTES`` large, or a single row."""
     if len(rows) > 1 and rows.nbytes > SLICE_BYTES:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from noonarc.llm.skew import join_groups
-from noonarc.llm.tasks import Batches, as_lists, as_matrix, map_batches
+from noonarc.llm.tasks import Batches, as_lists, as_matrix, map_batches, share
 from noonarc.workspace import materialize
 
 VECTOR_KEY = ["high", "low"]
@@ -108,7 +108,7 @@ def whiten(vectors: DataFrame, components: int | None = None, count_copies: bool
     weight = F.col("copies") if count_copies else F.lit(1)
     moments = weighted_moments(distinct, "vector", weight)
     models = {size: Whitening.of(moments[size], components) for size in moments}
-    shared = vectors.sparkSession.sparkContext.broadcast(models)
+    shared = share(vectors.sparkSession, models)
 
     def project(batches: Batches) -> Batches:
         for size, rows in _by_dimensions(batches):

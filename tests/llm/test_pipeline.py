@@ -6,6 +6,7 @@ import subprocess
 import sys
 from collections import Counter
 from pathlib import Path
+from textwrap import dedent
 
 import pytest
 
@@ -87,3 +88,17 @@ def test_a_job_runs_from_the_command_line_without_the_package_on_the_executors(o
     arguments = ["text_languages", odd_corpus_dir, "--master", "local[2]", Path(corpus_pipeline.__file__).parent]
     run = subprocess.run([sys.executable, "-c", program, *arguments], cwd=tmp_path, capture_output=True, timeout=300)
     assert b"confidence" in run.stdout, run.stderr.decode()
+
+
+def test_the_jobs_that_broadcast_a_model_need_no_package_on_the_executors(odd_corpus_dir, tmp_path):
+    program = dedent("""
+        import sys
+        sys.path.append(sys.argv[1])
+        from noonarc.llm import jobs
+        from noonarc.session import build_session
+        for job in (jobs.whitened_embeddings, jobs.piece_round_trips):
+            assert job(build_session("local[2]", {"spark.sql.shuffle.partitions": "2"}), sys.argv[2]).collect()
+    """)
+    arguments = [Path(corpus_pipeline.__file__).parent, odd_corpus_dir]
+    run = subprocess.run([sys.executable, "-c", program, *arguments], cwd=tmp_path, capture_output=True, timeout=300)
+    assert run.returncode == 0, run.stderr.decode()
