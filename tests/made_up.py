@@ -152,8 +152,10 @@ def _odd_samples() -> Tables:
         *clear_day(2, 61)["diffuse_samples"][::3],
         *((5, 1, day, frac, 0.05, 10.0, late) for day in (None, 0) for frac in odd_times),
         *((5, 2, day, 0.5, var, value, late) for day, var in enumerate(odd_values) for value in odd_values),
+        (5, 2, 1, 0.5001, 0.2, 10.0, late),
     ]
     ratio = [
+        (5, 2, 1, 0.4999, 2.0, 0.2, late),
         (2, 2, 66, 0.5, inf, 0.01, late),
         *((1, channel, 64, frac, 3.0, 0.01, late) for channel in (0, 7) for frac in FAST_CLOCK),
         *((*row[:4], -9999.0 if row[3] > 0.69 else 4.0, 0.05, late) for row in clear_day(1, 68)["ratio_samples"][::50]),
