@@ -112,10 +112,12 @@ def piece_round_trips(spark: SparkSession, data_dir: str, *, tokenizer_dir: str
     The model's folder defaults to ``$TOKENIZER_DIR``.
     """
     model_file = tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir)
-    return encode_pieces(read_corpus_table(spark, data_dir), model_file, decode=True).select(
+    encoded = encode_pieces(read_corpus_table(spark, data_dir), model_file, decode=True)
+    # JSON lists the ids without making a string of each.
+    return encoded.withColumn("listed", F.to_json("ids").cast("binary")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.substring("listed", 2, F.length("listed") - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

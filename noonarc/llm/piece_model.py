@@ -61,15 +61,15 @@ class PieceModel(NamedTuple):
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """A text's ids, and the offsets in it at which their pieces begin and the last one ends."""
         normal, origins = self.normaliser.normalise(text)
-        ids = np.array(self.segmenter.encode(normal), np.int32)
+        ids = self.segmenter.encode_as_numpy(normal)
         widths = self.widths[ids]
         if self.segmenter.unk_id() in ids:
             widths = np.array([len(piece.encode()) for piece in self.segmenter.encode(normal.decode(), out_type=str)])
         return ids, origins[np.append(0, widths.cumsum())]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of some ids."""
-        return self.processor.decode(ids) if ids else ""
+        return self.processor.decode(ids) if len(ids) else ""
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -34,7 +34,7 @@ def encode_pieces(docs: DataFrame, model_file: str, decode: bool = False) -> Dat
 
     def encode(text: bytes) -> tuple:
         ids, edges = model.value.encode(text)
-        return (ids, edges, model.value.decode(ids.tolist())) if decode else (ids, edges)
+        return (ids, edges, model.value.decode(ids)) if decode else (ids, edges)
 
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     return map_rows(texts, encode, ["text"], f"{ENCODED}, decoded STRING" if decode else ENCODED)
