@@ -1,15 +1,19 @@
 """Finding and collapsing stretches in which a text goes round in circles, as scraped menus and stuck generators do."""
 
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.llm.cutting import RANGES
 from noonarc.llm.documents import texts_of
 from noonarc.llm.lyndon import find_runs
 from noonarc.llm.tasks import map_rows
 
 RUNS = "ARRAY<STRUCT<start: BIGINT, length: BIGINT, period: BIGINT>>"
+WORD = re.compile(r"\S+", re.ASCII)
 
 
 def collapse_runs(docs: DataFrame, min_words: int = 6, min_exponent: float = 4) -> DataFrame:
@@ -44,6 +48,27 @@ def collapse_runs(docs: DataFrame, min_words: int = 6, min_exponent: float = 4)
     return map_rows(texts, collapse, ["text"], f"n_words BIGINT, runs {RUNS}, dropped_words BIGINT, text STRING")
 
 
+def cut_runs(docs: DataFrame, min_words: int = 6, min_exponent: float = 4) -> DataFrame:
+    """Drop the same words as ``collapse_runs``, but keep the lines, indents and all other white space of a text.
+
+    A word goes with the white space before it, so whatever followed a run then follows its first period. A text without
+    runs is returned as it is, and a null one as empty. Long texts and repeated rows are treated as there.
+
+    Returns:
+        For every row, ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` ranges in code points.
+    """
+    if min_exponent < 2:
+        raise ValueError("A run spans at least two periods")
+
+    def cut(text: str) -> tuple:
+        runs = find_runs(text.encode().split(), min_words, min_exponent)
+        removed = _repeated_ranges(text, runs) if runs else []
+        kept = "".join(text[start:stop] for (_, start), (stop, _) in pairwise([(0, 0), *removed, (None, None)]))
+        return kept, len(text) - len(kept), removed
+
+    return map_rows(texts_of(docs), cut, ["text"], f"text STRING, removed_chars BIGINT, removed {RANGES}")
+
+
 def strongest_run(runs: Column | str) -> Column:
     """The run that spans the most periods, compared exactly. The first one wins a tie; null if there is none."""
 
@@ -59,3 +84,15 @@ def _outside_repeats(words: list[bytes], runs: list[tuple[int, int, int]]) -> It
         yield from words[place:start]
         place = max(place, stop)
     yield from words[place:]
+
+
+def _repeated_ranges(text: str, runs: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The code points that some run has after its first period, as few ranges and in order."""
+    word_ends, ranges = [word.end() for word in WORD.finditer(text)], []
+    repeats = ((word_ends[first + period - 1], word_ends[first + length - 1]) for first, length, period in runs)
+    for start, end in sorted(repeats):
+        if ranges and start <= ranges[-1][1]:
+            ranges[-1] = ranges[-1][0], max(ranges[-1][1], end)
+        else:
+            ranges.append((start, end))
+    return ranges

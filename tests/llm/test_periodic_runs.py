@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from noonarc.llm import jobs
+from noonarc.llm.documents import read_corpus_table
 from noonarc.llm.lyndon import find_runs, lyndon_ends
-from noonarc.llm.periodic_runs import collapse_runs, strongest_run
+from noonarc.llm.periodic_runs import collapse_runs, cut_runs, strongest_run
 from tests.llm import brute_force
 from tests.llm.made_up import documents
 from tests.plans import plan_of
@@ -65,6 +66,31 @@ def test_nested_overlapping_and_very_long_runs_collapse_to_their_first_period(sp
     assert rows.select("text", strongest_run("runs")).collect() == [case[1:] for case in cases]
 
 
-def test_less_than_two_periods_are_refused(spark):
+def test_cutting_keeps_the_words_that_trying_every_period_keeps(spark, corpus_dir, corpus):
+    expected = []
+    for doc_id, text in corpus:
+        words = re.findall("[^ \t-\r]+", text)
+        expected.append((doc_id, brute_force.collapsed(words, brute_force.runs(words)), len(text)))
+    rows = cut_runs(read_corpus_table(spark, corpus_dir)).collect()
+    found = [(row.doc_id, re.findall("[^ \t-\r]+", row.text), len(row.text) + row.removed_chars) for row in rows]
+    assert sorted(found) == sorted(expected)
+
+
+def test_cutting_keeps_the_layout_and_counts_in_code_points(spark):
+    cases = [
+        (None, "", []),
+        ("  no\r\n\tloop  here ", "  no\r\n\tloop  here ", []),
+        ("😀:\n  é é\té é é é\n\nend ", "😀:\n  é\n\nend ", [(6, 16)]),
+        ("a a a a a a b\n" * 4, "a b\n", [(1, 11), (13, 55)]),
+        ("a b " * 4 + "b " * 5, "a b ", [(3, 25)]),
+        ("so\n" + "on and " * 100_000, "so\non and ", [(9, 700_002)]),
+    ]
+    rows = cut_runs(documents(spark, [text for text, _, _ in cases])).orderBy("doc_id")
+    assert rows.select("text", "removed").collect() == [case[1:] for case in cases]
+    assert cut_runs(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("operator", [collapse_runs, cut_runs])
+def test_less_than_two_periods_are_refused(spark, operator):
     with pytest.raises(ValueError, match="two periods"):
-        collapse_runs(documents(spark, []), min_exponent=1.5)
+        operator(documents(spark, []), min_exponent=1.5)
