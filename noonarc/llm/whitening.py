@@ -10,16 +10,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from noonarc.llm.skew import join_groups
 from noonarc.llm.tasks import Batches, as_lists, as_matrix, map_batches, share
+from noonarc.sources.results import publish
 from noonarc.workspace import materialize
 
 VECTOR_KEY = ["high", "low"]
 PARTIAL_SUMS = "size BIGINT, cells ARRAY<DOUBLE>"
+STORED_FITS = "weight BIGINT, sums ARRAY<DOUBLE>, explained ARRAY<DOUBLE>, components ARRAY<ARRAY<DOUBLE>>"
 MERGE_TASKS = 8  # The tasks' sums are merged into at most this many, which are then collected.
 MIN_VARIANCE_SHARE = 1e-11  # Of the first component's variance. Less cannot be told from rounding, so is not scaled up.
 
@@ -99,9 +101,7 @@ def whiten(vectors: DataFrame, components: int | None = None, count_copies: bool
     """
     if components is not None and components < 1:
         raise ValueError("At least one component must be kept")
-    is_usable = F.isnotnull("vec_id") & F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
-    as_doubles = F.transform("embedding", lambda value: value.cast("double") + 0.0)  # Adding turns -0.0 into 0.0.
-    usable = vectors.where(is_usable).select(F.col("vec_id").cast("long"), as_doubles.alias("vector"))
+    usable = _usable(vectors)
     counted = usable.groupBy("vector").agg(F.count("*").alias("copies"))
     distinct = materialize(counted.withColumns({"dimensions": F.size("vector"), **_key()}))
 
@@ -123,6 +123,45 @@ def whiten(vectors: DataFrame, components: int | None = None, count_copies: bool
     return Whitened(usable.withColumns(_key()).drop("vector"), whitened, models, errors)
 
 
+def apply_whitening(vectors: DataFrame, models: dict[int, Whitening]) -> DataFrame:
+    """Whiten vectors by an earlier fit, so that queries and later additions land in the space of their corpus.
+
+    The same rows take part as in ``whiten``, and a repeated row is returned again. Nothing is shuffled.
+
+    Returns:
+        ``vec_id``, ``dimensions`` and ``whitened``, which is null if no model has that length.
+    """
+    shared = share(vectors.sparkSession, models)
+
+    def project(batches: Batches) -> Batches:
+        for size, rows in _by_dimensions(batches):
+            whitened = pa.nulls(len(rows), pa.list_(pa.float64()))
+            if size in shared.value:
+                whitened = as_lists(shared.value[size].apply(as_matrix(rows["vector"])))
+            yield rows.drop_columns("vector").append_column("whitened", whitened)
+
+    sized = _usable(vectors).withColumn("dimensions", F.size("vector"))
+    return map_batches(sized, project, "vec_id BIGINT, dimensions INT, whitened ARRAY<DOUBLE>")
+
+
+def write_whitening(spark: SparkSession, models: dict[int, Whitening], folder: str) -> None:
+    """Store the fits, to the last bit, as a new Parquet table with one row per length."""
+    rows = [
+        (model.weight, model.sums.tolist(), model.explained.tolist(), model.projection.T.tolist())
+        for model in models.values()
+    ]
+    publish(spark.createDataFrame(rows, STORED_FITS), folder)
+
+
+def read_whitening(spark: SparkSession, folder: str) -> dict[int, Whitening]:
+    """The fits that ``write_whitening`` stored."""
+    models = {}
+    for weight, sums, explained, components in spark.read.schema(STORED_FITS).parquet(folder).collect():
+        projection = np.array(components).reshape(len(components), len(sums)).T
+        models[len(sums)] = Whitening(weight, np.array(sums), np.array(explained), projection)
+    return models
+
+
 def weighted_moments(table: DataFrame, vector: str, weight: Column) -> dict[int, Moments]:
     """The moments of a column of vectors, for each value of ``dimensions``.
 
@@ -147,6 +186,13 @@ def weighted_moments(table: DataFrame, vector: str, weight: Column) -> dict[int,
     return moments
 
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``vector`` of the rows that have an id and only finite entries."""
+    is_usable = F.isnotnull("vec_id") & F.forall("embedding", lambda value: F.abs(value.cast("double")) < math.inf)
+    as_doubles = F.transform("embedding", lambda value: value.cast("double") + 0.0)  # Adding turns -0.0 into 0.0.
+    return vectors.where(is_usable).select(F.col("vec_id").cast("long"), as_doubles.alias("vector"))
+
+
 def _add_up(rows: DataFrame, terms: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> dict[int, np.ndarray]:
     """The flat sum of ``terms`` over all blocks of rows, for each length."""
 

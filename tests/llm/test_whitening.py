@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from noonarc.llm import jobs
-from noonarc.llm.whitening import whiten
+from noonarc.llm.whitening import apply_whitening, read_whitening, whiten, write_whitening
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.made_up import frame
+from tests.plans import plan_of
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -53,3 +54,18 @@ def test_the_job_takes_huge_entries_and_columns_of_clashing_names(spark, odd_cor
     rows = jobs.whitened_embeddings(spark, odd_corpus_dir).collect()
     assert sorted(row.vec_id for row in rows) == [0, 0, 100, 200, 400, 500, 900, 1000]
     assert np.var([row.whitened[0] for row in rows if row.dimensions == 2]) == pytest.approx(1)
+
+
+def test_a_stored_fit_puts_later_vectors_into_the_space_of_its_corpus(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    corpus, later = np.split(1e5 + chance.normal(size=(240, 5)) @ chance.normal(size=(5, 5)), [200])
+    fitted = whiten(frame(spark, SCHEMA, [*enumerate(corpus), (200, []), (201, [1.0])]), components=3)
+    write_whitening(spark, fitted.models, f"{tmp_path}/fit")
+
+    odd = [(50, None), (51, [nan] * 5), (None, [1.0]), (52, []), (53, [2.0]), (54, [1.0, 2.0]), (54, [1.0, 2.0])]
+    vectors = frame(spark, SCHEMA, [*enumerate(later), *odd]).selectExpr("*", "0 AS vector", "0 AS whitened")
+    result = apply_whitening(vectors, read_whitening(spark, f"{tmp_path}/fit"))
+    expected = [(i, 5, row) for i, row in enumerate(brute_force.whitened(later, corpus, 3)[0])]
+    assert_same_rows(result, [*expected, (52, 0, []), (53, 1, []), (54, 2, None), (54, 2, None)], 1e-6)
+    assert "Exchange" not in plan_of(result)
+    assert apply_whitening(frame(spark, SCHEMA, []), fitted.models).isEmpty()
