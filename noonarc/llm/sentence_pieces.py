@@ -5,6 +5,7 @@ that record to spans of the original. Anything that was found in the original, s
 masked in the ids.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,27 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return map_rows(rows, lambda ids: [model.value.decode(ids or [])], ["ids"], "decoded STRING")
 
 
+def mask_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """Encode texts, and mark the pieces that came from their ``spans``, for instance to keep secrets out of the loss.
+
+    A span has a ``start`` and an ``end`` in code points, as the other operators report them. Spans may overlap, come in
+    any order or reach beyond the text; a null, empty or reversed one marks nothing. All pieces of a marked character
+    are marked. Texts and rows are treated as by ``encode_pieces``.
+
+    Returns:
+        For every row, ``doc_id``, ``ids``, and for each id whether it is ``masked``.
+    """
+    model = share(docs.sparkSession, PieceModel.read(model_file))
+
+    def encode(text: bytes, spans: list[list[int]] | None) -> tuple:
+        ids, edges = model.value.encode(text)
+        return ids, _touched(edges, _in_bytes(text, spans)) if spans else np.zeros(len(ids), bool)
+
+    spans = F.transform(F.filter("spans", lambda span: span.start < span.end), lambda own: F.array(own.start, own.end))
+    texts = texts_of(docs, spans.alias("spans")).withColumn("text", F.col("text").cast("binary"))
+    return map_rows(texts, encode, ["text", "spans"], "ids ARRAY<INT>, masked ARRAY<BOOLEAN>")
+
+
 def pieces_touching(start: Column, end: Column) -> Column:
     """For each piece of an encoded row, whether it came from any of the text's bytes from ``start`` up to ``end``."""
     ends = F.slice("edges", 2, F.size("edges"))
@@ -59,3 +81,16 @@ def pieces_touching(start: Column, end: Column) -> Column:
         return F.greatest(piece_start, start) < F.least(F.greatest(piece_end, piece_start + 1), end)
 
     return F.transform(ends, touches)
+
+
+def _in_bytes(text: bytes, spans: list[list[int]]) -> np.ndarray:
+    """Spans of code points as spans of bytes, without those that lie outside the text."""
+    characters = np.flatnonzero(np.frombuffer(text + b"\0", np.uint8) & 0xC0 != 0x80)
+    moved = characters.take(spans, mode="clip")
+    return moved[moved[:, 0] < moved[:, 1]]
+
+
+def _touched(edges: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """A piece touches a span if more spans start before its end than have ended by its start."""
+    starts, ends = np.sort(spans, axis=0).T
+    return starts.searchsorted(np.maximum(edges[1:], edges[:-1] + 1)) > ends.searchsorted(edges[:-1], "right")

@@ -1,6 +1,7 @@
 """SentencePiece ids and their spans, against the library's own, under the given model and made-up variants of it."""
 
 import hashlib
+import random
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,13 +13,14 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from noonarc.llm import jobs
 from noonarc.llm.piece_model import PieceModel
-from noonarc.llm.sentence_pieces import decode_pieces, encode_pieces, pieces_touching
+from noonarc.llm.sentence_pieces import decode_pieces, encode_pieces, mask_pieces, pieces_touching
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import documents, prose
 from tests.made_up import frame
 
 AWKWARD = [*"  aAeßİ1.\t\r\n\0▁ﬁ㍿½¨ｶﾞ𝔘😀", *"̣́각 ​　", "<s>", "<Ｘ>", "<Ｘ>>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=25).map("".join)
+MARKED_SCHEMA = "doc_id BIGINT, text STRING, spans ARRAY<STRUCT<start: INT, end: INT>>"
 
 
 def field(number: int, value: int | bytes) -> bytes:
@@ -112,3 +114,25 @@ def test_a_stretch_of_the_original_is_found_in_the_ids_after_normalising_moved_i
 def test_decoding_takes_nulls_and_passes_other_columns_on(spark, model_file):
     rows = frame(spark, "n INT, decoded INT, ids ARRAY<BIGINT>", [(1, 0, None), (2, 0, [None]), (None, 0, [1, 337, 2])])
     assert_same_rows(decode_pieces(rows, model_file), [(1, ""), (2, ""), (None, "y")])
+
+
+@pytest.mark.parametrize("variant", ["given", "composing"])
+def test_masks_equal_comparing_every_span_with_the_offsets_of_the_library(spark, variant_file, variant):
+    chance, path = random.Random(0), variant_file(variant)
+    cases = [(None, [(0, 5)]), ("", []), ("a b", None), ("a b", [None, (None, 2)])]
+    cases.append((prose(1, 9000, "fr"), [(9, 20_000)]))
+    for _ in range(300):
+        spans = [(chance.randint(-3, 40), chance.randint(-3, 40)) for _ in range(chance.randint(0, 3))]
+        cases.append(("".join(chance.choices(AWKWARD, k=25)), spans))
+    rows = [(doc_id, *case) for doc_id, case in enumerate(cases)]
+    rows.append(rows[-1])
+
+    library, expected = SentencePieceProcessor(model_file=path), []
+    for doc_id, text, spans in rows:
+        pieces = library.encode_as_offset_mapping(text or "")
+        known = [span for span in spans or [] if span and None not in span]
+        marked = {place for span in known for place in range(*span) if place < len(text or "")}
+        masks = [not marked.isdisjoint(range(start, max(end, start + 1))) for start, end in pieces["offsets"]]
+        expected.append((doc_id, pieces["ids"], masks))
+    assert_same_rows(mask_pieces(frame(spark, MARKED_SCHEMA, rows).withColumn("masked", F.lit(0)), path), expected)
+    assert mask_pieces(frame(spark, MARKED_SCHEMA, []), path).isEmpty()
