@@ -3,6 +3,10 @@
 Such a curve is all but straight. Its frequency shows only in a curvature that sums over the whole day's window round
 away. So time is measured across the curve's own span, from -1 to 1, and readings from its own level. There a cosine is
 a short power series, and each of its terms keeps its own precision.
+
+A *close-up* is one row of numbers: that frame, as level, middle and half span, and then the sums within it. Moving the
+sums into a wider frame is a binomial expansion whose weights add up to at most 1, so it does not magnify rounding. The
+close-ups of a curve's parts can therefore be merged without their samples.
 """
 
 import math
@@ -11,44 +15,82 @@ from typing import NamedTuple
 import numpy as np
 
 from noonarc.layout import NOON
-from noonarc.numerics.cosine import RESOLUTION, Fit, find_roots
+from noonarc.numerics.cosine import RESOLUTION, Fit, find_roots, shared_phase
 
 MAX_REACH = 0.1  # A curve is short if its fastest cosine turns by at most so many radians over half its span.
 VALUE_TERMS = 10  # Enough for machine precision at that reach.
 TIME_TERMS = 2 * VALUE_TERMS - 1
+FRAME_SIZE = 3
+CLOSE_UP_SIZE = FRAME_SIZE + TIME_TERMS + VALUE_TERMS + 1
 
 _POWERS = np.arange(VALUE_TERMS)
 # The series of cos(r * u) and of sin(r * u) / r. Term k has the further factor (r * r) ** (k // 2).
 _SERIES = np.array([[(k % 2 == odd) * (-1) ** (k // 2) / math.factorial(k) for k in _POWERS] for odd in (0, 1)])
+_BINOMIALS = np.array([[math.comb(k, j) for j in range(TIME_TERMS)] for k in range(TIME_TERMS)])
 
 
 class ShortCurves(NamedTuple):
-    """Curves by their sums over powers of their own time.
+    """Close-ups, taken apart. For a fit, the leading axes are the fitting problem and the channel within it.
 
     Attributes:
-        overlaps: For each two powers, the sum of their product.
+        powers: For each power of the curve's own time, its sum.
         products: For each power, the sum of its product with the reading's excess over ``level``.
         squares: The sum of the squared excesses.
     """
 
-    overlaps: np.ndarray
-    products: np.ndarray
-    squares: np.ndarray
     level: np.ndarray
     middle: np.ndarray
     half_span: np.ndarray
+    powers: np.ndarray
+    products: np.ndarray
+    squares: np.ndarray
 
     @classmethod
-    def from_sums(cls, sums: np.ndarray, *frame: np.ndarray) -> "ShortCurves":
-        """From each curve's sums of powers, products and squares, end to end, and the last three attributes."""
-        sums = sums.reshape(-1, TIME_TERMS + VALUE_TERMS + 1)
-        return cls(sums[:, _POWERS[:, None] + _POWERS], sums[:, TIME_TERMS:-1], sums[:, -1], *frame)
+    def unpack(cls, close_ups: np.ndarray) -> "ShortCurves":
+        """From close-ups along the last axis."""
+        frame, powers, products, squares = np.split(close_ups, np.cumsum([FRAME_SIZE, TIME_TERMS, VALUE_TERMS]), -1)
+        return cls(*np.moveaxis(frame, -1, 0), powers, products, squares[..., 0])
+
+    def reframed(self, level: np.ndarray, first: np.ndarray, last: np.ndarray) -> "ShortCurves":
+        """The same samples, measured from another level and across a span that holds their own."""
+        middle, half_span = (np.broadcast_to(value, level.shape) for value in ((first + last) / 2, (last - first) / 2))
+        unit, degrees = np.where(half_span > 0, half_span, 1), np.arange(TIME_TERMS)
+        shifts, scales = ((length / unit)[..., None] ** degrees for length in (self.middle - middle, self.half_span))
+        expansion = _BINOMIALS * shifts[..., (degrees[:, None] - degrees).clip(0)] * scales[..., None, :]
+
+        rise, powers = self.level - level, np.vecdot(expansion, self.powers[..., None, :])
+        products = np.vecdot(expansion[..., :VALUE_TERMS, :VALUE_TERMS], self.products[..., None, :])
+        products += rise[..., None] * powers[..., :VALUE_TERMS]
+        squares = self.squares + rise * (self.products[..., 0] + products[..., 0])
+        return ShortCurves(level, middle, half_span, powers, products, squares)
+
+
+def merge_close_ups(close_ups: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One close-up per curve, from those of its parts. They are given end to end, and each curve has at least one."""
+    parts, starts = ShortCurves.unpack(close_ups.reshape(-1, CLOSE_UP_SIZE)), counts.cumsum() - counts
+    with np.errstate(all="ignore"):
+        weights = parts.powers[:, 0]
+        frame = (
+            np.add.reduceat(weights * parts.level, starts) / np.add.reduceat(weights, starts),
+            np.minimum.reduceat(parts.middle - parts.half_span, starts),
+            np.maximum.reduceat(parts.middle + parts.half_span, starts),
+        )
+        moved = np.column_stack(parts.reframed(*(value.repeat(counts) for value in frame)))
+        return np.hstack([moved[starts, :FRAME_SIZE], np.add.reduceat(moved[:, FRAME_SIZE:], starts)])
 
 
-def fit_short_cosines(curves: ShortCurves, omega_range: tuple[float, float]) -> Fit:
-    """Like ``fit_cosines``. The error is all but a parabola in the squared frequency, so it has one valley at most."""
+def fit_short_cosines(close_ups: np.ndarray, omega_range: tuple[float, float], channels: int = 1) -> Fit:
+    """Like ``fit_cosines``. The error is all but a parabola in the squared frequency, so it has one valley at most.
+
+    Args:
+        channels: How many consecutive close-ups share a frequency and a phase. Together they must still be short.
+    """
+    curves = ShortCurves.unpack(close_ups.reshape(-1, channels, CLOSE_UP_SIZE))
     low, high = (np.full(len(curves.level), float(end)) for end in omega_range)
     with np.errstate(all="ignore"):
+        if channels > 1:
+            firsts, lasts = curves.middle - curves.half_span, curves.middle + curves.half_span
+            curves = curves.reframed(curves.level, firsts.min(axis=1, keepdims=True), lasts.max(axis=1, keepdims=True))
         (*_, falling, low_noise), (*_, rising, high_noise) = _profile(curves, low), _profile(curves, high)
         interior = (falling < -low_noise) & (rising > high_noise)
         valleys = ShortCurves(*(part[interior] for part in curves))
@@ -57,30 +99,35 @@ def fit_short_cosines(curves: ShortCurves, omega_range: tuple[float, float]) ->
         omega[interior] = find_roots(lambda trial: _profile(valleys, trial)[2], *ends)
         coefficient, error, *_ = _profile(curves, omega)
         error = np.where(error > RESOLUTION * curves.squares, error, 0)
-    return Fit(omega, interior & np.isfinite(coefficient), coefficient[:, None], error[:, None])
+    return Fit(omega, interior & np.isfinite(coefficient).all(axis=1), coefficient, error)
 
 
 def _profile(curves: ShortCurves, omega: np.ndarray) -> tuple[np.ndarray, ...]:
-    """At one frequency per curve: the best coefficient, its squared error, that error's slope and the slope's noise."""
+    """At one frequency per problem: the best coefficients, their squared errors, the total's slope and its noise."""
 
     def summed(series: np.ndarray) -> np.ndarray:
-        return np.vecdot(curves.overlaps, series[:, None, :])
+        return np.vecdot(overlaps, series[..., None, :])
 
-    reach, order = omega * curves.half_span, _POWERS // 2
-    cos, sin = _SERIES[:, None, :] * reach[:, None] ** (2 * order)
-    cos_slope, sin_slope = _SERIES[:, None, :] * order * reach[:, None] ** (2 * order - 2).clip(0)
+    overlaps = curves.powers[..., _POWERS[:, None] + _POWERS]
+    reach, order = omega[:, None] * curves.half_span, _POWERS // 2
+    cos, sin = _SERIES[:, None, None] * reach[..., None] ** (2 * order)
+    cos_slope, sin_slope = _SERIES[:, None, None] * order * reach[..., None] ** (2 * order - 2).clip(0)
 
-    sag = curves.level[:, None] * cos * (_POWERS > 0)
+    sag = curves.level[..., None] * cos * (_POWERS > 0)
     left = curves.products - summed(sag)
     cos_cos, cos_sin, sin_sin = np.vecdot(cos, summed(cos)), np.vecdot(cos, summed(sin)), np.vecdot(sin, summed(sin))
     lean = cos_sin / cos_cos
     of_sin = (np.vecdot(sin, left) - lean * np.vecdot(cos, left)) / (sin_sin - lean * cos_sin)
     rise = np.vecdot(cos, left) / cos_cos - lean * of_sin
+    if curves.level.shape[1] > 1:
+        signal = (curves.level + rise) * (cos_cos + 1j * cos_sin) + of_sin * (cos_sin + 1j * sin_sin)
+        shared = shared_phase(cos_cos + sin_sin, signal, cos_cos - sin_sin + 2j * cos_sin)
+        rise, of_sin = shared.real - curves.level, shared.imag
 
-    model, of_cos = sag + rise[:, None] * cos + of_sin[:, None] * sin, curves.level + rise
+    model, of_cos = sag + rise[..., None] * cos + of_sin[..., None] * sin, curves.level + rise
     residuals = curves.products - summed(model)
-    bend = of_cos[:, None] * cos_slope + of_sin[:, None] * sin_slope
+    bend = of_cos[..., None] * cos_slope + of_sin[..., None] * sin_slope
     noise = RESOLUTION * np.sqrt(curves.squares * np.vecdot(bend, summed(bend)))
-    coefficient = (of_cos + 1j * of_sin / reach) * np.exp(1j * omega * (curves.middle - NOON))
+    coefficient = (of_cos + 1j * of_sin / reach) * np.exp(1j * omega[:, None] * (curves.middle - NOON))
     error = curves.squares - np.vecdot(model, curves.products + residuals)
-    return coefficient, error, -np.vecdot(bend, residuals), noise
+    return coefficient, error, -np.vecdot(bend, residuals).sum(axis=1), noise.sum(axis=1)

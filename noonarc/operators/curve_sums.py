@@ -59,7 +59,7 @@ def summarise_curves(screened: DataFrame, basis: TimeBasis, keys: Sequence[str]
 
 
 def merged_curve_sums() -> list[Column]:
-    """The aggregates that combine a few rows of ``summarise_curves`` into one."""
+    """The aggregates that combine a few rows of ``summarise_curves`` into one, and list their ``close_ups``."""
     return [
         F.sum("n").alias("n"),
         F.min("first_frac").alias("first_frac"),
@@ -68,6 +68,7 @@ def merged_curve_sums() -> list[Column]:
         F.max("greatest").alias("greatest"),
         combined("sums", lambda a, b: a + b).alias("sums"),
         combined("instant_bits", lambda a, b: a.bitwiseOR(b)).alias("instant_bits"),
+        F.collect_list("close_up").alias("close_ups"),
     ]
 
 

@@ -1,6 +1,7 @@
 """Daily cosines through each channel's diffuse irradiance."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -11,36 +12,50 @@ from noonarc.functions.clock import day_rank, slot_of_day
 from noonarc.functions.cosine import fit_error
 from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CHANNEL_KEY, CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FIT_VALUES
-from noonarc.numerics.cosine import FIT_FIELDS, Curves, fit_cosines, peak_time, shared_phase
+from noonarc.numerics.cosine import FIT_FIELDS, Curves, Fit, fit_cosines, peak_time, shared_phase
+from noonarc.numerics.short_cosine import fit_short_cosines
 from noonarc.operators.curve_sums import basis_for, curve_defect, summarise_curves
 from noonarc.operators.screening import screen
-from noonarc.operators.short_curves import fit_in_own_frames, own_frame
+from noonarc.operators.short_curves import covering_close_ups, fit_close_ups, is_short, own_frame, take_close_ups
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.workspace import materialize
 
 STATUSES = ("ok", "too_few", "non_finite", "singular", "not_converged")
 FIT_COLUMNS = [*CURVE_KEY, "n", "status", *FIT_VALUES]
+SHARED_FIT_FIELDS = "omega DOUBLE, phase DOUBLE, amplitudes ARRAY<DOUBLE>, squared_errors ARRAY<DOUBLE>"
 
 
 def fit_daily_curves(diffuse: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen diffuse samples and fit a cosine to each site, day and channel. No curve fails the job.
 
     The samples are scanned once, and the fits are stored. Only if that shows curves of a few minutes or less are those
-    read again, for ``short_curves``. A stream cannot be read again, and keeps their first fits.
+    read again, for ``short_curves``. For a stream, see ``streaming.curves``.
 
     Returns:
         The curve's key, its ``n`` samples, and the columns of ``with_cosines``.
     """
     screened = screen(diffuse, DIFFUSE, settings)
-    fits = with_cosines(summarise_curves(screened, basis_for(settings)), settings)
-    if diffuse.isStreaming:
-        return fits.select(FIT_COLUMNS)
-    fits = materialize(fits.select(*FIT_COLUMNS, own_frame(settings).alias("frame")))
+    return fit_summed_curves(summarise_curves(screened, basis_for(settings)), screened, settings).select(FIT_COLUMNS)
+
+
+def fit_summed_curves(
+    sums: DataFrame, screened: DataFrame, settings: Settings = DEFAULTS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Fit rows of curve sums and store the fits. Short curves are refitted from their samples in ``screened``.
+
+    Returns:
+        The ``FIT_COLUMNS``, the ``carried`` columns of the sums, and the ``close_up`` of each refitted curve.
+    """
+    frame = F.when(curve_defect().isNull(), own_frame(settings)).alias("frame")
+    fits = materialize(with_cosines(sums, settings).select(*FIT_COLUMNS, *carried, frame))
     short = fits.where(F.isnotnull("frame"))
+    others = fits.where(F.isnull("frame")).drop("frame").withColumn("close_up", F.lit(None).cast("array<double>"))
     if short.isEmpty():
-        return fits.drop("frame")
-    refitted = _with_outcome(fit_in_own_frames(screened, short, settings), F.lit(None))
-    return fits.where(F.isnull("frame")).drop("frame").union(refitted.select(FIT_COLUMNS))
+        return others
+    refitted = take_close_ups(screened, short).withColumn("fit", fit_close_ups(F.array("close_up"), settings))
+    if carried:
+        refitted = refitted.join(short.select(*CURVE_KEY, *carried), CURVE_KEY)
+    return others.union(_with_outcome(refitted, F.lit(None)).select(others.columns))
 
 
 def with_cosines(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,15 +66,29 @@ def with_cosines(sums: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     ``non_finite`` reading, ``singular`` (under three instants, or a flat reading) and ``not_converged``
     (the best frequency is at an end of its range).
     """
+    return _with_outcome(sums.withColumn("fit", _fit_sums(settings)), curve_defect())
+
+
+def with_running_cosines(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``with_cosines`` for rows of ``merged_curve_sums``. Short curves are fitted from their ``close_ups``.
+
+    Those are replaced by one ``close_up``, which is null once a curve has grown long.
+    """
+    fits = {"fit": _fit_sums(settings), "closer": fit_close_ups(covering_close_ups(settings), settings)}
+    best = F.when(curve_defect().isNull(), F.coalesce(F.col("closer").dropFields("close_up"), "fit"))
+    fitted = merged.withColumns(fits).withColumns({"fit": best, "close_up": F.col("closer.close_up")})
+    return _with_outcome(fitted.drop("closer", "close_ups"), curve_defect())
+
+
+def _fit_sums(settings: Settings) -> Column:
+    """The ``FIT_FIELDS`` of a row of curve sums; null if it has a defect."""
     basis, omega_range = basis_for(settings), settings.omega_range
 
     @batch_udf(FIT_FIELDS)
     def best_cosine(curve_sums: np.ndarray) -> tuple:
         return fit_cosines(Curves.from_sums(curve_sums, basis), omega_range).fields()
 
-    judged = sums.withColumn("defect", curve_defect())
-    fitted = judged.withColumn("fit", best_cosine(F.when(F.col("defect").isNull(), F.col("sums"))))
-    return _with_outcome(fitted, F.col("defect")).drop("defect")
+    return best_cosine(F.when(curve_defect().isNull(), F.col("sums")))
 
 
 def _with_outcome(fitted: DataFrame, defect: Column) -> DataFrame:
@@ -84,24 +113,35 @@ def fit_shared_shapes(diffuse: DataFrame, settings: Settings = DEFAULTS) -> Data
     """Fit each day's channels together: one amplitude each, but a common frequency and phase.
 
     Only days on which every channel can be fitted alone are taken. The amplitudes of a day add up
-    to a positive number.
+    to a positive number. A day whose samples all lie within minutes is fitted from its channels' close-ups.
     """
     basis, omega_range = basis_for(settings), settings.omega_range
 
-    @batch_udf("omega DOUBLE, phase DOUBLE, amplitudes ARRAY<DOUBLE>, squared_errors ARRAY<DOUBLE>")
+    @batch_udf(SHARED_FIT_FIELDS)
     def best_shared_cosine(day_sums: np.ndarray) -> tuple:
-        fit = fit_cosines(Curves.from_sums(day_sums, basis, len(CHANNELS)), omega_range, shared_phase)
-        shape = fit.coefficient.sum(axis=1)
-        amplitudes = (fit.coefficient * np.exp(-1j * np.angle(shape))[:, None]).real
-        return fit.omega, peak_time(shape, fit.omega), amplitudes, fit.squared_error
+        return _shared_fields(fit_cosines(Curves.from_sums(day_sums, basis, len(CHANNELS)), omega_range, shared_phase))
+
+    @batch_udf(SHARED_FIT_FIELDS)
+    def best_short_shared_cosine(close_ups: np.ndarray) -> tuple:
+        return _shared_fields(fit_short_cosines(close_ups, omega_range, len(CHANNELS)))
 
     screened = screen(diffuse, DIFFUSE, settings).where(F.col("channel").isin(*CHANNELS))
+    fits = fit_summed_curves(summarise_curves(screened, basis), screened, settings, ["first_frac", "last_frac", "sums"])
+    shared_fits = {
+        "long_fit": best_shared_cosine(F.when(~is_short(settings), F.col("curves.sums"))),
+        "short_fit": best_short_shared_cosine(F.when(is_short(settings), F.col("curves.close_up"))),
+    }
     return (
-        fitted_only(with_cosines(summarise_curves(screened, basis), settings))
+        fitted_only(fits)
         .groupBy(DAY_KEY)
-        .agg(gathered("channel", "n", "sums").alias("curves"))
+        .agg(
+            gathered("channel", "n", "sums", "close_up").alias("curves"),
+            F.min("first_frac").alias("first_frac"),
+            F.max("last_frac").alias("last_frac"),
+        )
         .where(F.size("curves") == len(CHANNELS))
-        .withColumn("fit", best_shared_cosine("curves.sums"))
+        .withColumns(shared_fits)
+        .withColumn("fit", F.coalesce(*shared_fits))
         .select(
             *DAY_KEY,
             "fit.omega",
@@ -115,6 +155,12 @@ def fit_shared_shapes(diffuse: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
+def _shared_fields(fit: Fit) -> tuple[np.ndarray, ...]:
+    shape = fit.coefficient.sum(axis=1)
+    amplitudes = (fit.coefficient * np.exp(-1j * np.angle(shape))[:, None]).real
+    return fit.omega, peak_time(shape, fit.omega), amplitudes, fit.squared_error
+
+
 def gather_curves(screened: DataFrame) -> DataFrame:
     """Each curve as the paired arrays ``fracs`` and ``readings``, by time and then by reading.
 

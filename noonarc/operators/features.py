@@ -26,25 +26,24 @@ def daily_features(samples: Samples, settings: Settings = DEFAULTS, fits: DataFr
 
 
 def daily_blocks(samples: Samples, settings: Settings = DEFAULTS, fits: DataFrame | None = None) -> DataFrame:
-    """Every block of features, from one scan of each sample series. The series may be streams.
-
-    Channels that no instrument has give no block.
+    """Every block of features, from one scan of each sample series.
 
     Args:
         fits: Cosines that are at hand already, to use instead of fitting the diffuse samples.
     """
-
-    def blocks(family: Family, daily: DataFrame) -> DataFrame:
-        if family.has_channel:
-            daily = daily.where(F.col("channel").between(CHANNELS[0], CHANNELS[-1]))
-        return daily.select(*DAY_KEY, block_position(family).alias("position"), block_values(family).alias("values"))
-
     daily_tables = (
         fit_daily_curves(samples.diffuse, settings) if fits is None else fits,
         summarise_steady_days(samples.ratio, RATIO, settings),
         summarise_steady_days(samples.sky, SKY, settings),
     )
-    return reduce(DataFrame.union, map(blocks, FAMILIES, daily_tables))
+    return reduce(DataFrame.union, map(family_blocks, FAMILIES, daily_tables))
+
+
+def family_blocks(family: Family, daily: DataFrame) -> DataFrame:
+    """The blocks of one family's daily values, which may be a stream. Channels that no instrument has give none."""
+    if family.has_channel:
+        daily = daily.where(F.col("channel").between(CHANNELS[0], CHANNELS[-1]))
+    return daily.select(*DAY_KEY, block_position(family).alias("position"), block_values(family).alias("values"))
 
 
 def block_position(family: Family, channel: Column | None = None) -> Column:

@@ -11,7 +11,7 @@ from noonarc.functions.clock import WHOLE_DAY, arrival_day, taken_within
 from noonarc.functions.values import is_finite, is_measured
 from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FAMILIES, MISSING_MARK, RATIO, SKY, Family, Samples
 from noonarc.operators.curve_sums import basis_for, summarise_curves
-from noonarc.operators.curves import with_cosines
+from noonarc.operators.curves import fit_summed_curves
 from noonarc.operators.daily import is_covered, moments, statistics
 from noonarc.operators.lanes import LANES, with_lanes
 from noonarc.operators.screening import across_families, family_keys, passes_screen, screen
@@ -105,17 +105,19 @@ def explain_days(samples: Samples, calendar: DataFrame, settings: Settings = DEF
     """
 
     def blocks(family: Family, series: DataFrame) -> DataFrame:
-        keys, kept = [*CURVE_KEY, "family", "kept"], F.col("kept")
+        keys, kept = [*CURVE_KEY, "kept"], F.col("kept")
         counts = passes_screen(family, settings) & (F.col("channel").isin(*CHANNELS) if family.has_channel else True)
         dated = series.where(F.isnotnull("day_no"))
         marked = dated.select(*family_keys(family), "day_no", "frac", family.reading, counts.alias("kept"))
         if family == DIFFUSE:
             sums = summarise_curves(marked, basis_for(settings), keys)
-            daily = with_cosines(sums.withColumn("n", F.when(kept, F.col("n")).otherwise(0)), settings)
+            sums = sums.withColumn("n", F.when(kept, F.col("n")).otherwise(0))
+            daily = fit_summed_curves(sums, screen(series, family, settings), settings)
         else:
             summed = marked.groupBy(keys).agg(*moments(family.reading))
             daily = summed.select(*keys, *statistics(family, kept & is_covered(family, settings)))
-        return daily.select(*DAY_KEY, "family", F.isnotnull(family.values[0]).alias("usable"))
+        usable = F.isnotnull(family.values[0])
+        return daily.select(*DAY_KEY, F.lit(family.name).alias("family"), usable.alias("usable"))
 
     def n_usable(family: Family) -> Column:
         return F.count_if(F.col("usable") & (F.col("family") == family.name))

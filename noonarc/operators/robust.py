@@ -19,7 +19,7 @@ from noonarc.functions.udfs import batch_udf
 from noonarc.layout import CURVE_KEY, DIFFUSE
 from noonarc.numerics import huber
 from noonarc.operators.curve_sums import basis_for, summarise_curves
-from noonarc.operators.curves import fitted_only, gather_curves, with_cosines
+from noonarc.operators.curves import fit_summed_curves, fitted_only, gather_curves
 from noonarc.operators.joins import join_lookup, task_count
 from noonarc.operators.medians import narrow_to_middle
 from noonarc.operators.screening import screen
@@ -82,7 +82,8 @@ def _plain_cosines(samples: DataFrame, settings: Settings) -> DataFrame:
     middle, amplitude, omega = (F.col("first_frac") + F.col("last_frac")) / 2, F.col("amplitude"), F.col("omega")
     turn = omega * (F.col("phase") - middle)
     plain = F.array(amplitude * F.cos(turn), amplitude * F.sin(turn) * omega, omega * omega)
-    fits = with_cosines(summarise_curves(samples, basis_for(settings)), settings)
+    sums = summarise_curves(samples, basis_for(settings))
+    fits = fit_summed_curves(sums, samples, settings, ["first_frac", "last_frac"])
     return fits.select(*CURVE_KEY, "n", "status", middle.alias("middle"), plain.alias("plain"))
 
 

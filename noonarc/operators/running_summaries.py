@@ -5,54 +5,71 @@ holds when the day last received anything. A late sample thus revises its day wi
 samples being read again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from noonarc.layout import CHANNELS, CURVE_KEY, DAY_KEY, DIFFUSE, FAMILIES, RATIO, SKY, Family, Samples
 from noonarc.operators.curve_sums import CURVE_SUMS_SCHEMA, basis_for, merged_curve_sums, summarise_curves
-from noonarc.operators.curves import with_cosines
+from noonarc.operators.curves import with_running_cosines
 from noonarc.operators.daily import is_covered, moments, statistics
 from noonarc.operators.features import block_position, block_values, feature_vector
 from noonarc.operators.screening import across_families, family_keys, passes_screen
+from noonarc.operators.short_curves import own_frame, take_close_ups
 from noonarc.settings import DEFAULTS, Settings
+from noonarc.workspace import staged
 
 SUMMARY_KEY = [*CURVE_KEY, "family"]
-_SUMMARY = f"channel INT, family STRING, last_received TIMESTAMP_NTZ, mean DOUBLE, std DOUBLE, {CURVE_SUMS_SCHEMA}"
+_SUMMARY = (
+    "channel INT, family STRING, last_received TIMESTAMP_NTZ, mean DOUBLE, std DOUBLE, "
+    f"{CURVE_SUMS_SCHEMA}, close_up ARRAY<DOUBLE>"
+)
 DAY_STATE_SCHEMA = (
     "site_id BIGINT, day_no BIGINT, last_received TIMESTAMP_NTZ, features ARRAY<DOUBLE>, "
     f"summaries ARRAY<STRUCT<{_SUMMARY}>>"
 )
 
 
-def summarise_samples(
+@contextmanager
+def staged_summaries(
     samples: Samples, settings: Settings = DEFAULTS, also_by: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """The summaries of some samples. Those that fail the screen count only towards ``last_received``.
+) -> Iterator[DataFrame]:
+    """The summaries of some samples, stored for the length of a block.
+
+    Samples that fail the screen count only towards ``last_received``. Where those of a curve span only minutes, a
+    further row holds their ``close_up``.
 
     Args:
         also_by: Further keys by name, to summarise several batches in one pass.
     """
     names, further_keys = list(also_by or {}), [key.alias(name) for name, key in (also_by or {}).items()]
 
-    def summarise(family: Family, series: DataFrame) -> DataFrame:
+    def screened(family: Family, series: DataFrame) -> DataFrame:
         if family.has_channel:
             series = series.where(F.col("channel").between(CHANNELS[0], CHANNELS[-1]))
-        kept = series.where(passes_screen(family, settings)).select(
-            *family_keys(family), "day_no", "frac", family.reading, *further_keys
-        )
+        kept = series.where(passes_screen(family, settings))
+        return kept.select(*family_keys(family), "day_no", "frac", family.reading, *further_keys)
+
+    def summarise(family: Family, series: DataFrame) -> DataFrame:
         if family == DIFFUSE:
-            return summarise_curves(kept, basis_for(settings), SUMMARY_KEY + names)
-        return kept.groupBy(SUMMARY_KEY + names).agg(*moments(family.reading))
+            return summarise_curves(screened(family, series), basis_for(settings), SUMMARY_KEY + names)
+        return screened(family, series).groupBy(SUMMARY_KEY + names).agg(*moments(family.reading))
 
     def last_arrivals(series: DataFrame) -> DataFrame:
         dated = series.where(F.col("day_no").isNotNull())
         return dated.groupBy(*DAY_KEY, *further_keys).agg(F.max("received_at").alias("last_received"))
 
     parts = [*map(summarise, FAMILIES, samples), across_families(samples, last_arrivals)]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    with staged(reduce(stack, parts).sortWithinPartitions(*names, "family")) as summaries:
+        frames = summaries.withColumn("frame", own_frame(settings))
+        close_ups = take_close_ups(screened(DIFFUSE, samples.diffuse), frames, SUMMARY_KEY + names)
+        with staged(close_ups.drop("n")) as stored_close_ups:
+            yield stack(summaries, stored_close_ups)
 
 
 def revise_days(earlier: DataFrame, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +77,7 @@ def revise_days(earlier: DataFrame, arrivals: DataFrame, settings: Settings = DE
 
     Args:
         earlier: Rows of ``DAY_STATE_SCHEMA``, one per day.
-        arrivals: The rows that ``summarise_samples`` gives for one batch.
+        arrivals: The rows that ``staged_summaries`` gives for one batch.
 
     Returns:
         Rows of ``DAY_STATE_SCHEMA``. The ``features`` are null unless the day is complete.
@@ -71,7 +88,7 @@ def revise_days(earlier: DataFrame, arrivals: DataFrame, settings: Settings = DE
         .groupBy(SUMMARY_KEY)
         .agg(F.max("last_received").alias("last_received"), *_merged_moments(), *merged_curve_sums())
     )
-    summary = F.struct(*(name for name in summaries.columns if name not in DAY_KEY))
+    summary = F.struct(*StructType.fromDDL(_SUMMARY).names)
     return (
         _with_blocks(summaries, settings)
         .groupBy(DAY_KEY)
@@ -104,4 +121,4 @@ def _with_blocks(summaries: DataFrame, settings: Settings) -> DataFrame:
         name: F.coalesce(*(F.when(F.col("family") == family.name, part(family)) for family in FAMILIES))
         for name, part in (("position", block_position), ("values", block_values))
     }
-    return with_cosines(summaries, settings).select("*", *covered).withColumns(block)
+    return with_running_cosines(summaries, settings).select("*", *covered).withColumns(block)

@@ -1,50 +1,81 @@
-"""A second, closer look at the curves that span only seconds or minutes."""
+"""A second, closer look at the curves that span only seconds or minutes.
+
+The first sums of some samples tell their span. If it is short, they are summed again across just that span, which gives
+a ``close_up`` of fixed size (see ``numerics.short_cosine``). Every part of a short curve is short too. So a store that
+takes a close-up of each short part can fit the whole curve without keeping any sample.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.functions.arrays import total
 from noonarc.functions.udfs import batch_udf
+from noonarc.functions.values import is_finite
 from noonarc.layout import CURVE_KEY
+from noonarc.numerics import short_cosine
 from noonarc.numerics.cosine import FIT_FIELDS
-from noonarc.numerics.short_cosine import MAX_REACH, TIME_TERMS, VALUE_TERMS, ShortCurves, fit_short_cosines
-from noonarc.operators.curve_sums import curve_defect
 from noonarc.operators.joins import join_lookup
 from noonarc.settings import Settings
 from noonarc.sources.tables import on_days_of
 
 
+def is_short(settings: Settings) -> Column:
+    """Too little time lies between ``first_frac`` and ``last_frac`` for sums over the whole day's window."""
+    return _half_span() * settings.omega_range[1] <= short_cosine.MAX_REACH
+
+
 def own_frame(settings: Settings) -> Column:
-    """The ``level``, ``middle`` and ``half_span`` of a row of curve sums, if it is short and can be fitted."""
-    half_span = (F.col("last_frac") - F.col("first_frac")) / 2
+    """The ``level``, ``middle`` and ``half_span`` of a row of curve sums, if it is short and has finite readings."""
     frame = F.struct(
         (F.col("least") / 2 + F.col("greatest") / 2).alias("level"),
-        (F.col("first_frac") + half_span).alias("middle"),
-        half_span.alias("half_span"),
+        (F.col("first_frac") + _half_span()).alias("middle"),
+        _half_span().alias("half_span"),
     )
-    return F.when((half_span * settings.omega_range[1] <= MAX_REACH) & curve_defect().isNull(), frame)
+    return F.when(is_short(settings) & is_finite("least") & is_finite("greatest"), frame)
 
 
-def fit_in_own_frames(screened: DataFrame, frames: DataFrame, settings: Settings) -> DataFrame:
-    """The key, ``n`` and ``fit`` of the curves in ``frames``, whose samples are summed anew, before the shuffle.
+def take_close_ups(screened: DataFrame, frames: DataFrame, keys: Sequence[str] = CURVE_KEY) -> DataFrame:
+    """The keys, ``n`` and ``close_up`` of the rows that have a ``frame``. Samples are summed before the shuffle.
 
-    Only the days of those curves are read.
+    Only the days of those rows are read.
     """
-    omega_range = settings.omega_range
-
-    @batch_udf(FIT_FIELDS)
-    def best_short_cosine(sums: np.ndarray, *frame: np.ndarray) -> tuple:
-        return fit_short_cosines(ShortCurves.from_sums(sums, *frame), omega_range).fields()
-
-    sums = [
-        *(f"sum(pow(time, {k}))" for k in range(TIME_TERMS)),
-        *(f"sum(excess * pow(time, {k}))" for k in range(VALUE_TERMS)),
+    frames = frames.where(F.isnotnull("frame")).select(*keys, "frame")
+    numbers = [
+        "level, middle, half_span",
+        *(f"sum(pow(time, {k}))" for k in range(short_cosine.TIME_TERMS)),
+        *(f"sum(excess * pow(time, {k}))" for k in range(short_cosine.VALUE_TERMS)),
         "sum(excess * excess)",
     ]
     return (
-        join_lookup(on_days_of(screened, frames), frames.select(*CURVE_KEY, "frame"), CURVE_KEY)
-        .selectExpr("*", "(frac - frame.middle) / frame.half_span AS time", "diffuse - frame.level AS excess")
-        .groupBy(*CURVE_KEY, "frame.level", "frame.middle", "frame.half_span")
-        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(sums)})").alias("sums"))
-        .select(*CURVE_KEY, "n", best_short_cosine("sums", "level", "middle", "half_span").alias("fit"))
+        join_lookup(on_days_of(screened, frames), frames, list(keys))
+        .select(*keys, "frac", "diffuse", "frame.*")
+        .selectExpr("*", "nvl(try_divide(frac - middle, half_span), 0) AS time", "diffuse - level AS excess")
+        .groupBy(*keys, "level", "middle", "half_span")
+        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(numbers)})").alias("close_up"))
+        .select(*keys, "n", "close_up")
     )
+
+
+def covering_close_ups(settings: Settings) -> Column:
+    """The ``close_ups`` of a row of merged curve sums, if the curve is still short and they hold all its samples."""
+    n_held = total(F.transform("close_ups", lambda part: part[short_cosine.FRAME_SIZE]))
+    return F.when(is_short(settings) & (n_held == F.col("n")), F.col("close_ups"))
+
+
+def fit_close_ups(parts: Column, settings: Settings) -> Column:
+    """The ``FIT_FIELDS`` and the merged ``close_up`` of a curve, from an array with the close-ups of its parts."""
+    omega_range = settings.omega_range
+
+    @batch_udf(f"{FIT_FIELDS}, close_up ARRAY<DOUBLE>")
+    def best_short_cosine(close_ups: np.ndarray, counts: np.ndarray) -> tuple:
+        merged = short_cosine.merge_close_ups(close_ups, counts)
+        return *short_cosine.fit_short_cosines(merged, omega_range).fields(), merged
+
+    return best_short_cosine(parts, F.array_size(parts))
+
+
+def _half_span() -> Column:
+    return (F.col("last_frac") - F.col("first_frac")) / 2

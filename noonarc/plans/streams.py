@@ -85,10 +85,9 @@ def stream_cosine_fit(
 ) -> DataFrame:
     """Refit each day's cosine as its samples arrive, late and repeated ones included.
 
-    The rows are those of ``daily_cosine_fit`` over the samples so far, so a status can change either way. But a
-    curve of only a few minutes keeps the fit from its running sums, without the closer look that the batch job takes.
+    The rows are those of ``daily_cosine_fit`` over the samples so far, so a status can change either way.
     """
-    folder = resumable_folder(spark, output_dir, "curves", settings)
+    folder = resumable_folder(spark, output_dir, "curve-store", settings)
     return daily.track_curves(stream_table(spark, data_dir, DIFFUSE.table), folder, settings).catch_up()
 
 
@@ -149,7 +148,7 @@ def stream_anomaly_scores(
     The rows are those of ``anomaly_scores``. Further samples revise a score, or withdraw it if they spoil
     its day, but they never change a baseline.
     """
-    folder = resumable_folder(spark, output_dir, "live-scores", settings)
+    folder = resumable_folder(spark, output_dir, "live-score-store", settings)
     models = KeyedTable(spark, f"{folder}/models", MODEL_SCHEMA, SITE_KEY)
     if models.last_batch() < 0:
         models.upsert(0, site_models(assess_sites(training_vectors(spark, data_dir, settings), settings)))

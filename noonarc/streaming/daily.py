@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noonarc.functions.clock import arrival_day
-from noonarc.layout import CURVE_KEY, DAY_KEY, RATIO, SKY
-from noonarc.operators.curves import fit_daily_curves
+from noonarc.layout import CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY
 from noonarc.operators.daily import is_covered, moments, statistics
 from noonarc.operators.screening import passes_screen, screen
 from noonarc.settings import DEFAULTS, Settings
-from noonarc.streaming.job import StreamJob, append_rows, keep_current
+from noonarc.streaming.curves import CurveStore
+from noonarc.streaming.job import StreamJob, append_rows, for_each_batch, keep_current
 
 
 def track_ratio_days(ratio: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
@@ -25,7 +25,9 @@ def track_ratio_days(ratio: DataFrame, folder: str, settings: Settings = DEFAULT
 
 def track_curves(diffuse: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Each curve's cosine so far. A batch refits the curves that it touches, from their running sums."""
-    return keep_current(fit_daily_curves(diffuse, settings), folder, CURVE_KEY)
+    curves = CurveStore(diffuse.sparkSession, f"{folder}/table", settings)
+    writer = for_each_batch(screen(diffuse, DIFFUSE, settings), f"{folder}/checkpoint", curves.add_batch)
+    return StreamJob([writer], curves.fits)
 
 
 def close_sky_days(sky: DataFrame, folder: str, grace_days: int, settings: Settings = DEFAULTS) -> StreamJob:

@@ -9,11 +9,10 @@ from noonarc.functions.clock import month_number
 from noonarc.layout import DAY_KEY, SITE_KEY, Samples
 from noonarc.operators.baselines import MODEL_SCHEMA, SCORE_SCHEMA, assess_sites, has_model, score_with_models
 from noonarc.operators.features import is_training_day
-from noonarc.operators.running_summaries import DAY_STATE_SCHEMA, revise_days, summarise_samples
+from noonarc.operators.running_summaries import DAY_STATE_SCHEMA, revise_days, staged_summaries
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.keyed_table import KeyedTable
 from noonarc.sources.tables import FILE_SCHEMA, list_sample_files, read_sample_files
-from noonarc.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +51,7 @@ class ScoreStore:
         """Add samples to their days. They replace nothing, and may complete a day or spoil it."""
         self._rescore()
         if batch_id > self._days.last_batch():
-            with staged(summarise_samples(samples, self._settings)) as arrivals:
+            with staged_summaries(samples, self._settings) as arrivals:
                 self._apply(batch_id, arrivals)
 
     def catch_up(self, data_dir: str, allow_expired: bool = False) -> None:
@@ -85,8 +84,7 @@ class ScoreStore:
             return
         paths = [file.path for file in self._files.read_last_batch().collect()]
         samples = read_sample_files(self._spark, data_dir, paths)
-        summaries = summarise_samples(samples, self._settings, also_by={"month": month_number("received_at")})
-        with staged(summaries.sortWithinPartitions("month")) as arrivals:
+        with staged_summaries(samples, self._settings, also_by={"month": month_number("received_at")}) as arrivals:
             months = sorted(month for (month,) in arrivals.select("month").distinct().collect())
             for batch_id, month in enumerate(months, start=last_batch - len(months) + 1):
                 if batch_id > self._days.last_batch():

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noonarc.layout import DAY_KEY, Samples
+from noonarc.layout import DAY_KEY, DIFFUSE, RATIO, SKY, Samples
 from noonarc.operators.baselines import SCORE_SCHEMA, score_with_models
-from noonarc.operators.features import BLOCK_KEY, BLOCK_SCHEMA, assemble_days, daily_blocks, is_training_day
+from noonarc.operators.daily import summarise_steady_days
+from noonarc.operators.features import BLOCK_KEY, BLOCK_SCHEMA, assemble_days, family_blocks, is_training_day
+from noonarc.operators.screening import screen
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.keyed_table import KeyedTable
-from noonarc.streaming.job import StreamJob, for_each_batch, store_changes
+from noonarc.streaming.curves import CurveStore
+from noonarc.streaming.job import StreamJob, for_each_batch
+from noonarc.workspace import staged
 
 
 def score_arriving_days(samples: Samples, models: DataFrame, folder: str, settings: Settings = DEFAULTS) -> StreamJob:
@@ -16,14 +20,29 @@ def score_arriving_days(samples: Samples, models: DataFrame, folder: str, settin
 
     Further samples revise a day's score, or withdraw it if they spoil the day.
     """
+    curves = CurveStore(models.sparkSession, f"{folder}/curves", settings)
     blocks = KeyedTable(models.sparkSession, f"{folder}/blocks", BLOCK_SCHEMA, BLOCK_KEY)
     scores = KeyedTable(models.sparkSession, f"{folder}/scores", SCORE_SCHEMA, DAY_KEY)
 
-    def write(batch_id: int, changed: DataFrame) -> None:
-        store_changes(blocks, batch_id, changed)
+    def write(batch_id: int, batch: DataFrame) -> None:
+        # Storing the batch runs its aggregations exactly once, which a replay needs too, to save their state.
+        with staged(batch) as arrivals:
+            curves.add_batch(batch_id, arrivals.where(F.isnull("position")))
+            summaries = arrivals.where(F.isnotnull("position")).select(*BLOCK_KEY, "values")
+            blocks.upsert(batch_id, family_blocks(DIFFUSE, curves.revised_fits()).union(summaries))
         touched_days = assemble_days(blocks.read_matching(blocks.read_last_batch().select(DAY_KEY)))
         rescored = score_with_models(touched_days, models)
         scores.upsert(batch_id, rescored, delete_where=F.col("prediction").isNull())
 
-    running = daily_blocks(samples.where(~is_training_day(settings)), settings)
-    return StreamJob([for_each_batch(running, f"{folder}/checkpoint", write)], scores.read)
+    arriving = _samples_and_summaries(samples.where(~is_training_day(settings)), settings)
+    return StreamJob([for_each_batch(arriving, f"{folder}/checkpoint", write)], scores.read)
+
+
+def _samples_and_summaries(samples: Samples, settings: Settings) -> DataFrame:
+    """One stream of the revised ratio and sky blocks and, without a ``position``, the new screened diffuse samples."""
+    ratio, sky = (
+        family_blocks(family, summarise_steady_days(series, family, settings))
+        for family, series in ((RATIO, samples.ratio), (SKY, samples.sky))
+    )
+    diffuse = screen(samples.diffuse, DIFFUSE, settings).drop(DIFFUSE.variability)
+    return ratio.union(sky).unionByName(diffuse, allowMissingColumns=True)

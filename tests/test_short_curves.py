@@ -4,13 +4,23 @@ from decimal import Decimal, localcontext
 from math import atan2, factorial, hypot, pi, sqrt
 
 import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from noonarc.layout import DIFFUSE
-from noonarc.operators.curves import fit_daily_curves
-from noonarc.plans import daily
+from noonarc.layout import CHANNELS, DIFFUSE
+from noonarc.numerics.short_cosine import FRAME_SIZE, TIME_TERMS, VALUE_TERMS, merge_close_ups
+from noonarc.operators.curves import fit_daily_curves, fit_shared_shapes
+from noonarc.operators.features import daily_features
+from noonarc.operators.robust import fit_robust_curves
+from noonarc.plans import audits, daily, scoring, streams
+from noonarc.sources.tables import stream_table
+from noonarc.streaming.curves import CurveStore
+from noonarc.streaming.daily import track_curves
+from noonarc.streaming.refresh import ScoreStore
 from tests import brute_force
 from tests.comparing import assert_same_rows
-from tests.made_up import arc, curve, deliver, frame
+from tests.made_up import SLOW_SETTINGS, arc, arrival, as_samples, curve, deliver, frame, joined, slow_days
 from tests.plans import plan_of, recorded_plans
 
 
@@ -36,7 +46,9 @@ def precise_fit(fracs: np.ndarray, readings: np.ndarray) -> tuple:
     return "ok", hypot(a, b), omega, phase, sqrt(error) / len(fracs)
 
 
-def test_curves_of_a_second_to_twenty_minutes_get_their_exact_minimum(spark):
+@pytest.fixture(scope="module")
+def bursts() -> tuple[list[tuple], list[tuple]]:
+    """The samples of curves that last from a second to twenty minutes, and their precise fits."""
     chance, samples, expected = np.random.default_rng(0), [], []
     for day_no, seconds in enumerate(np.geomspace(1, 1200, 120)):
         span = seconds / 86_400
@@ -46,6 +58,26 @@ def test_curves_of_a_second_to_twenty_minutes_get_their_exact_minimum(spark):
         samples += curve(fracs, readings, day_no=day_no)
         expected.append((1, day_no, 1, len(fracs), *precise_fit(fracs, readings)))
     assert 40 < sum(row[4] == "ok" for row in expected) < 100
+    return samples, expected
+
+
+@pytest.fixture(scope="module")
+def deliveries() -> list[dict]:
+    """A site whose channel 2 has only a second of day 61. Its halves arrive a month apart."""
+    days, fracs = slow_days(1, [30, 40, 50, 61]), 0.62 + np.linspace(0, 1e-5, 8)
+    days[DIFFUSE.table] = [row for row in days[DIFFUSE.table] if row[1:3] != (2, 61)]
+    burst = curve(fracs, arc(fracs), day_no=61, channel=2)
+    late = [(*row[:-1], arrival(95)) for row in burst[4:]]
+    return [joined(days, {DIFFUSE.table: burst[:4]}), {DIFFUSE.table: late}]
+
+
+def close_up(points: np.ndarray, level: float, middle: float, half_span: float) -> np.ndarray:
+    powers, excess = np.vander((points[:, 0] - middle) / (half_span or 1), TIME_TERMS, True), points[:, 1] - level
+    return np.hstack([level, middle, half_span, powers.sum(axis=0), excess @ powers[:, :VALUE_TERMS], excess @ excess])
+
+
+def test_curves_of_a_second_to_twenty_minutes_get_their_exact_minimum(spark, bursts):
+    samples, expected = bursts
     assert_same_rows(fit_daily_curves(frame(spark, DIFFUSE.table, samples).repartition(3)), expected, tolerance=1e-6)
 
 
@@ -57,3 +89,79 @@ def test_only_the_day_of_a_short_curve_is_read_again_and_its_cosine_becomes_a_fe
     assert "".join(plans).count("FileScan") == 1 and "EqualTo(day_no,2)" in plan_of(features)
     values = [(day_no, value) for day_no in (1, 2) for value in (200.0, 5.5, 0.5, 0.0)]
     assert_same_rows(features.select("day_no", "feature_value"), values, tolerance=1e-5)
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 999), st.integers(-50, 50)), min_size=1), min_size=1, max_size=20))
+def test_close_ups_merged_one_by_one_equal_the_sums_of_all_their_samples(parts):
+    parts, merged = [[0.6, 200] + np.array(part) * [1e-8, 1e-3] for part in parts], []
+    for points in parts:
+        (first, least), (last, greatest) = points.min(axis=0), points.max(axis=0)
+        own = close_up(points, (least + greatest) / 2, (first + last) / 2, (last - first) / 2)
+        merged = merge_close_ups(np.array([*merged, own]), np.array([len(merged) + 1]))
+    np.testing.assert_allclose(merged[0], close_up(np.vstack(parts), *merged[0, :FRAME_SIZE]), rtol=1e-12, atol=1e-12)
+
+
+def test_a_stream_finds_the_exact_minimum_of_curves_that_arrive_a_few_samples_at_a_time(spark, bursts, tmp_path):
+    samples, expected = bursts
+    for part in range(3):
+        data_dir = deliver(tmp_path / "data", {DIFFUSE.table: samples[part::3]})
+    fits = track_curves(stream_table(spark, data_dir, DIFFUSE.table, files_per_batch=1), f"{tmp_path}/out").catch_up()
+    assert_same_rows(fits, expected, tolerance=1e-6)
+    assert not (tmp_path / "out/checkpoint/state").exists()
+
+
+def test_a_stored_curve_may_grow_long_be_spoilt_or_stall_and_a_replay_changes_nothing(spark, tmp_path):
+    burst, whole = 0.62 + np.linspace(0, 1e-5, 5), np.linspace(0.3, 0.7, 9)
+    stalled = curve([0.5] * 3, [1.0, 2.0, 3.0], day_no=4)
+    first = [row for day_no in (1, 2, 3) for row in curve(burst, arc(burst), day_no=day_no)] + stalled
+    second = curve(whole, arc(whole), day_no=1) + curve([0.62], [np.nan], day_no=2) + stalled
+    store = CurveStore(spark, str(tmp_path))
+    for batch_id, batch in [(0, first), (1, second), (1, second), (2, first)]:
+        store.add_batch(batch_id, frame(spark, DIFFUSE.table, batch))
+    expected = [(1, 19, "ok", 5.5), (2, 11, "non_finite", None), (3, 10, "ok", 5.5), (4, 9, "singular", None)]
+    assert_same_rows(store.fits().select("day_no", "n", "status", "omega"), expected, tolerance=1e-5)
+    still_short = spark.read.parquet(f"{tmp_path}/*0002-*").where("close_up IS NOT NULL")
+    assert_same_rows(still_short.select("day_no"), [(3,), (4,)])
+
+
+def test_the_refresh_completes_a_day_whose_short_curve_spans_two_months_of_arrivals(spark, deliveries, tmp_path):
+    store = ScoreStore(spark, f"{tmp_path}/out", SLOW_SETTINGS)
+    store.catch_up(deliver(tmp_path / "data", joined(*deliveries)))
+    assert store.scores().first().day_no == 61
+    assert_same_rows(store.features(), daily_features(as_samples(spark, joined(*deliveries)), SLOW_SETTINGS))
+
+
+def test_live_scores_include_a_day_with_a_short_curve(spark, deliveries, tmp_path):
+    for tables in deliveries:
+        data_dir = deliver(tmp_path / "data", tables)
+        scores = streams.stream_anomaly_scores(spark, data_dir, output_dir=f"{tmp_path}/out", settings=SLOW_SETTINGS)
+    assert scores.first().day_no == 61
+    assert_same_rows(scores, scoring.anomaly_scores(spark, data_dir, settings=SLOW_SETTINGS), tolerance=1e-6)
+
+
+def test_the_report_calls_a_day_with_a_short_curve_complete(spark, deliveries, tmp_path):
+    report = audits.dropped_day_report(spark, deliver(tmp_path, joined(*deliveries)), settings=SLOW_SETTINGS)
+    assert_same_rows(report.where("day_no = 61"), [(1, 61, False, 6, 6, True, "complete")])
+
+
+def test_the_robust_fit_takes_exactly_the_short_curves_that_have_a_plain_cosine(spark, bursts):
+    samples, expected = bursts
+    fits = fit_robust_curves(frame(spark, DIFFUSE.table, samples))
+    # No residual is large enough to be an outlier, so both losses have the same minimum.
+    cosines = [(row[1], *row[5:8]) for row in expected if row[4] == "ok"]
+    assert_same_rows(fits.select("day_no", "amplitude", "omega", "phase"), cosines, tolerance=1e-2)
+
+
+def test_channels_that_were_logged_for_seconds_still_share_their_exact_shape(spark):
+    chance, samples, expected = np.random.default_rng(0), [], []
+    for day_no, seconds in enumerate(np.geomspace(3, 1200, 20)):
+        span, start, omega = seconds / 86_400, chance.uniform(0.35, 0.6), chance.uniform(3, 8)
+        for channel in CHANNELS:
+            is_whole = day_no % 5 == 0 and channel > 1
+            fracs = np.linspace(0.3, 0.7, 12) if is_whole else start + span * chance.random(12)
+            # Each instant is read equally far above and below the arc, so the arc remains the least-squares fit.
+            amplitude, miss = 100.0 + 20 * channel, 300 * span**2
+            for side in (-miss, miss):
+                samples += curve(fracs, arc(fracs, amplitude, omega, 0.48) + side, day_no=day_no, channel=channel)
+            expected.append((1, day_no, channel, 24, amplitude, omega, 0.48, miss / sqrt(24)))
+    assert_same_rows(fit_shared_shapes(frame(spark, DIFFUSE.table, samples)), expected, tolerance=1e-5)
