@@ -102,11 +102,11 @@ class ScoreStore:
         if batch_id == self._scores.last_batch():
             return
         changed = self._days.read_last_batch().drop("summaries")
-        retrained = changed.where(is_training_day(self._settings)).select(SITE_KEY)
+        sites, retrained = changed.select(SITE_KEY), changed.where(is_training_day(self._settings)).select(SITE_KEY)
         if not retrained.isEmpty():
             histories = self._days.read_matching(retrained).drop("summaries")
             self._models.upsert(batch_id, assess_sites(histories, self._settings), delete_where=~has_model())
             changed = changed.join(retrained, SITE_KEY, "left_anti").unionByName(histories)
 
-        scores = score_with_models(changed, self._models.read_matching(changed.select(SITE_KEY)))
+        scores = score_with_models(changed, self._models.read_matching(sites))
         self._scores.upsert(batch_id, scores, delete_where=F.col("prediction").isNull())
