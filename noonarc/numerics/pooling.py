@@ -55,3 +55,9 @@ def site_slopes(rows: np.ndarray, label: int, common: np.ndarray, penalty: float
     design = rows * (np.arange(len(common)) != label)
     curvature = design.T @ design + penalty * np.eye(len(common))
     return common + np.linalg.solve(curvature, design.T @ (rows[:, label] - design @ common))
+
+
+def leave_out(rows: np.ndarray, is_left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A site's remaining rows and those left out, both measured from the mean of the former."""
+    centred = rows - rows[~is_left_out].mean(axis=0)
+    return centred[~is_left_out], centred[is_left_out]

@@ -6,6 +6,7 @@ penalties are tried in one pass over the sites, and the driver sees only one sma
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,7 @@ def pooled_scores(days: DataFrame, penalties: Sequence[float], settings: Setting
         The day's key, the chosen ``penalty``, the ``SCORE_VALUES``, and for comparison the day's squared residuals
         under the fleet's and the site's own baseline. ``site_score`` is null for a site with a single training day.
     """
-    if not penalties or min(penalties) <= 0:
-        raise ValueError(f"The penalties must be one or more positive numbers, not {penalties}")
+    _require_positive(penalties)
     label, is_training = label_index(settings.label_channel), is_training_day(settings)
     centred = materialize(fleet.centre_on_training(days, 1, settings))
     factor, scaling = fleet.pool(centred.where(is_training))
@@ -70,6 +70,76 @@ def held_out_rmse(scores: DataFrame) -> DataFrame:
     return scores.dropna(subset=list(MODEL_SCORES.values())).agg(F.count("*").alias("n_days"), *errors)
 
 
+def validate_penalties(days: DataFrame, penalties: Sequence[float], settings: Settings = DEFAULTS) -> DataFrame:
+    """Each penalty's error on training days that its model has not seen. Test days play no part.
+
+    The likelihood takes the errors of different sites to be independent, but sites share their weather. So each day is
+    left out at all sites at once, and the model is centred and trained anew without it. Only the predictors' scales
+    stay those of all training days, so that a penalty means the same as in ``pooled_scores``. One pass over the sites
+    trains every day's and penalty's common slopes, and a second one predicts.
+
+    Returns:
+        For each different ``penalty``, the ``n_days`` predicted, their ``held_out_rmse``, and whether it ``is_best``.
+        In a tie the greatest is. There are no rows unless some site has two training days.
+    """
+    _require_positive(penalties)
+    label, penalties = label_index(settings.label_channel), sorted(set(map(float, penalties)))
+    training = materialize(fleet.centre_on_training(days, 1, settings).where(is_training_day(settings)))
+    _, scaling = fleet.pool(training)
+    scaling[label] = 1
+    histories = materialize(
+        training.where(F.col("n_train") > 1)
+        .withColumn("scaled", arrays.product("centred", F.lit(scaling)))
+        .groupBy(SITE_KEY)
+        .agg(arrays.gathered("day_no", "scaled").alias("days"))
+        .select("days.day_no", "days.scaled")
+    )
+    common = _common_slopes_without_each_day(histories, label, penalties)
+
+    @group_udf("sums ARRAY<DOUBLE>")
+    def squared_errors(day_nos: np.ndarray, history: np.ndarray) -> tuple:
+        sums = np.zeros(len(penalties))
+        for day_no in day_nos.tolist():
+            rest, (left_out,) = pooling.leave_out(history, day_nos == day_no)
+            slopes = [pooling.site_slopes(rest, label, common[day_no, penalty], penalty) for penalty in penalties]
+            sums += (slopes @ left_out - left_out[label]) ** 2
+        return (sums,)
+
+    errors = materialize(
+        histories.select(F.size("day_no").alias("n"), squared_errors("day_no", "scaled").alias("errors"))
+        .select("n", F.inline(F.arrays_zip(F.lit(penalties), "errors.sums")).alias("penalty", "error"))
+        .groupBy("penalty")
+        .agg(F.sum("n").alias("n_days"), F.sqrt(F.sum("error") / F.sum("n")).alias("held_out_rmse"))
+    )
+    (best,) = errors.agg(F.min_by("penalty", F.struct("held_out_rmse", -F.col("penalty")))).first()
+    return errors.withColumn("is_best", F.col("penalty") == best)
+
+
+def _require_positive(penalties: Sequence[float]) -> None:
+    if not penalties or min(penalties) <= 0:
+        raise ValueError(f"The penalties must be one or more positive numbers, not {penalties}")
+
+
+def _common_slopes_without_each_day(
+    histories: DataFrame, label: int, penalties: Sequence[float]
+) -> dict[tuple[int, float], np.ndarray]:
+    """By the day left out and the penalty. The training range bounds their number, whatever the size of the fleet."""
+    folds = [day_no for (day_no,) in histories.select(F.explode("day_no")).distinct().collect()]
+
+    def damp_each_fold(batch: pa.RecordBatch) -> Iterator[Block]:
+        for day_nos, history in zip(*map(split_rows, batch.columns), strict=True):
+            rests = (pooling.leave_out(history, day_nos == day_no)[0] for day_no in folds)
+            models = (damped for rest in rests for damped in pooling.damped_rows(rest, label, penalties))
+            for number, damped in enumerate(models):
+                yield number, *damped
+
+    factors = merge_factors(histories, damp_each_fold)
+    return {
+        model: pooling.fit_common(*factors[number], label).slopes
+        for number, model in enumerate(product(folds, penalties))
+    }
+
+
 def _fit_fleet(
     training: DataFrame, scaling: np.ndarray, label: int, penalties: Sequence[float]
 ) -> tuple[float, np.ndarray]:

@@ -19,6 +19,8 @@ from noonarc.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
+POOLING_PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10_000.0)
+
 
 def all_channel_scores(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The scores of all six channels, each against a baseline of its own.
@@ -64,7 +66,7 @@ def partly_pooled_scores(
     spark: SparkSession,
     data_dir: str,
     *,
-    penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 10_000.0),
+    penalties: Sequence[float] = POOLING_PENALTIES,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -84,6 +86,17 @@ def partly_pooled_scores(
     return scores
 
 
+def pooling_penalty_search(
+    spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = POOLING_PENALTIES, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How far baselines should borrow from the fleet, by leaving out one training day at all sites at a time.
+
+    One row per penalty of ``partly_pooled_scores``, with the RMSE over the days left out. That job goes by likelihood,
+    which does not know that sites share their weather. Give it the penalty that ``is_best`` here as its only one.
+    """
+    return pooled.validate_penalties(training_vectors(spark, data_dir, settings), penalties, settings)
+
+
 def incomplete_day_scores(
     spark: SparkSession, data_dir: str, *, rank: int = 8, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from noonarc.layout import DAY_KEY, FEATURE_NAMES
 from noonarc.operators.discoveries import fleet_errors, raise_alarms
 from noonarc.operators.features import wide_features
-from noonarc.operators.pooled import held_out_rmse, pooled_scores
+from noonarc.operators.pooled import held_out_rmse, pooled_scores, validate_penalties
 from noonarc.plans import daily, findings, modelling
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -63,6 +63,22 @@ def dense_pooled_scores(days: pd.DataFrame) -> pd.DataFrame:
     return scores
 
 
+def dense_validation(days: pd.DataFrame) -> list[tuple]:
+    """One solve over all sites for each penalty and each day that is left out."""
+    training, errors = split(days)[0], {penalty: [] for penalty in PENALTIES}
+    scales = (training[FEATURES] - training.groupby("site_id")[FEATURES].transform("mean")).to_numpy().std(axis=0)[1:]
+    for day_no, left_out in training.groupby("day_no"):
+        rest = training[training.day_no != day_no]
+        rows, n = pd.concat([rest, left_out[left_out.site_id.isin(rest.site_id)]]), len(rest)
+        values = rows[FEATURES].to_numpy() - rest.groupby("site_id")[FEATURES].mean().loc[rows.site_id].to_numpy()
+        x, y, sites = values[:, 1:] / scales, values[:, 0], rows.site_id.to_numpy()
+        for penalty in PENALTIES:
+            kernel = x @ x[:n].T * (1 + (sites[:, None] == sites[:n]) / penalty)
+            errors[penalty].extend(kernel[n:] @ np.linalg.solve(kernel[:n] + np.eye(n), y[:n]) - y[n:])
+    rmse = {penalty: np.sqrt(np.mean(np.square(own))) for penalty, own in errors.items()}
+    return [(penalty, len(errors[penalty]), own, bool(own == min(rmse.values()))) for penalty, own in rmse.items()]
+
+
 def step_up(errors: np.ndarray, calibration: np.ndarray, rate: float = 0.1) -> dict:
     p_values = ((calibration >= errors[:, None]).sum(axis=1) + 1) / (len(calibration) + 1)
     ratios = len(errors) * p_values / (p_values <= p_values[:, None]).sum(axis=1)
@@ -104,6 +120,23 @@ def test_labels_that_never_vary_are_pooled_the_most(spark):
     assert_same_rows(pooled_scores(frame(spark, DAY_SCHEMA, days), PENALTIES), [(1, 61, 1e4, 7.0, 7.0, 0.0, 0.0, 0.0)])
 
 
+def test_the_penalty_search_equals_a_dense_solve_without_each_day(spark, data_dir, days):
+    assert_same_rows(modelling.pooling_penalty_search(spark, data_dir), dense_validation(days), 1e-6)
+
+
+def test_validation_finds_the_penalty_that_made_the_fleet_and_skips_a_site_with_one_day(spark):
+    days = frame(spark, DAY_SCHEMA, linear_fleet(15, 0.1**0.5, range(30, 50)) + feature_days(99, [55]))
+    errors = validate_penalties(days, PENALTIES)
+    assert_same_rows(errors, dense_validation(wide_features(days).toPandas()), 1e-6)
+    assert_same_rows(errors.where("is_best").select("penalty", "n_days"), [(10.0, 300)])
+
+
+def test_validation_prefers_the_greatest_of_equally_good_penalties(spark):
+    days = [(site_id, day_no, [7.0, *own[1:]]) for site_id, day_no, own in feature_days(1, [30, 31, 32])]
+    errors = validate_penalties(frame(spark, DAY_SCHEMA, days), [5, 1, 5])
+    assert_same_rows(errors, [(1.0, 3, 0.0, False), (5.0, 3, 0.0, True)])
+
+
 def test_the_alarm_job_equals_retraining_without_each_day(spark, data_dir, days):
     (training, tested), calibration = split(days), []
     for day_no, left_out in training.groupby("day_no"):
