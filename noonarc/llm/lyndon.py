@@ -12,7 +12,12 @@ from operator import eq
 
 
 def find_runs(symbols: Sequence[Hashable], min_length: int, min_exponent: float) -> list[tuple[int, int, int]]:
-    """The ``start, length, period`` of each maximal periodic stretch that is long enough, by start and then period."""
+    """The ``start, length, period`` of each maximal periodic stretch that is long enough, by start and then period.
+
+    Three periods hold two whole roots, so only a Lyndon word that is followed by one of its own length is extended.
+    Longest Lyndon words nest, so a place lies in at most log n such pairs, and all extensions take O(n log n) steps.
+    A ``min_exponent`` under 3 has no such bound.
+    """
     places = {}
     for place, symbol in enumerate(symbols):
         places.setdefault(symbol, []).append(place)
@@ -29,6 +34,8 @@ def find_runs(symbols: Sequence[Hashable], min_length: int, min_exponent: float)
             probe = root + least - period
             if probe >= size or letters[probe] != letters[probe - period] or ends[root] < reached.get(period, 0):
                 continue
+            if least >= 3 * period and ends[root + period] != root + 2 * period:
+                continue
             start = root - _extension(letters, root - 1, period, -1, root)
             stop = reached[period] = ends[root] + _extension(letters, root, period, 1, size - ends[root])
             if stop - start >= least:

@@ -1,12 +1,13 @@
 """Lyndon arrays, the runs that they lead to, and collapsing those."""
 
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from noonarc.llm import jobs
+from noonarc.llm import jobs, lyndon
 from noonarc.llm.documents import read_corpus_table
 from noonarc.llm.lyndon import find_runs, lyndon_ends
 from noonarc.llm.periodic_runs import collapse_runs, cut_runs, strongest_run
@@ -35,6 +36,26 @@ def test_the_roots_lead_to_every_run_and_no_other(symbols, copies, limits):
     assert find_runs(symbols * copies, *limits) == brute_force.runs(symbols * copies, *limits)
 
 
+def test_every_short_binary_text_has_its_runs_of_just_three_periods_found():
+    for symbols in product("ab", repeat=12):
+        assert find_runs(symbols, 1, 3) == brute_force.runs(symbols, 1, 3)
+
+
+@pytest.mark.parametrize("root", ["a", "ab", "aab"])
+def test_a_stray_word_in_a_long_loop_does_not_make_the_search_quadratic(monkeypatch, root):
+    extension, steps = lyndon._extension, []
+
+    def counted(*arguments) -> int:
+        steps.append(extension(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(lyndon, "_extension", counted)
+    before, after = root * 2000, root * 8000
+    runs = find_runs(f"{before}x{after}", 6, 4)
+    assert runs == [(0, len(before), len(root)), (len(before) + 1, len(after), len(root))]
+    assert sum(steps) < 4 * len(before + after)
+
+
 def test_a_fibonacci_word_has_its_known_number_of_runs():
     words = ["a", "ab"]
     while len(words) < 22:
