@@ -15,11 +15,16 @@ TIE = 1e-6  # Deviances that differ by no more than this are equal.
 
 
 class CommonFit(NamedTuple):
-    """The common slopes under one penalty, the least loss, and the log-determinant of the labels' covariance."""
+    """The common slopes under one penalty, the least loss, and the log-determinant of the labels' covariance.
+
+    Attributes:
+        curvature_root: A triangle whose square is half the loss's curvature in the predictors' common slopes.
+    """
 
     slopes: np.ndarray
     loss: float
     log_determinant: float
+    curvature_root: np.ndarray
 
 
 def damped_rows(rows: np.ndarray, label: int, penalties: Sequence[float]) -> Iterator[tuple[float, np.ndarray]]:
@@ -38,7 +43,7 @@ def fit_common(log_determinant: float, factor: np.ndarray, label: int) -> Common
     triangle = np.linalg.qr(np.vstack([label_last, np.eye(width - 1, width)]), mode="r")
     slopes = np.linalg.solve(triangle[:-1, :-1], triangle[:-1, -1])
     log_determinant += 2 * np.log(np.abs(triangle.diagonal()[:-1])).sum()
-    return CommonFit(np.insert(slopes, label, 0), triangle[-1, -1] ** 2, log_determinant)
+    return CommonFit(np.insert(slopes, label, 0), triangle[-1, -1] ** 2, log_determinant, triangle[:-1, :-1])
 
 
 def likeliest_penalty(fits: Mapping[float, CommonFit], freedom: int) -> float:
@@ -57,6 +62,17 @@ def site_slopes(rows: np.ndarray, label: int, common: np.ndarray, penalty: float
     return common + np.linalg.solve(curvature, design.T @ (rows[:, label] - design @ common))
 
 
+def site_covariance(rows: np.ndarray, label: int, common: CommonFit, penalty: float) -> np.ndarray:
+    """The covariance of the predictors' ``site_slopes``, for a noise of variance 1.
+
+    It is that of the site's deviations, plus that of the common slopes as far as the site's own days leave it to them.
+    """
+    design = np.delete(rows, label, axis=1)
+    own = np.linalg.inv(design.T @ design + penalty * np.eye(design.shape[1]))
+    borrowed = np.linalg.solve(common.curvature_root.T, penalty * own)
+    return own + borrowed.T @ borrowed
+
+
 def leave_out(rows: np.ndarray, is_left_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A site's remaining rows and those left out, both measured from the mean of the former."""
     centred = rows - rows[~is_left_out].mean(axis=0)

@@ -7,6 +7,7 @@ penalties are tried in one pass over the sites, and the driver sees only one sma
 
 from collections.abc import Iterator, Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,14 @@ from noonarc.workspace import materialize
 MODEL_SCORES = {"pooled": "squared_residual", "fleet": "fleet_score", "site": "site_score"}
 
 
+class FleetFit(NamedTuple):
+    """The likeliest penalty, the common slopes under it, and the variance that they and all deviations leave."""
+
+    penalty: float
+    common: pooling.CommonFit
+    noise_variance: float
+
+
 def pooled_scores(days: DataFrame, penalties: Sequence[float], settings: Settings = DEFAULTS) -> DataFrame:
     """Score the test days of every site that has a training day.
 
@@ -34,16 +43,16 @@ def pooled_scores(days: DataFrame, penalties: Sequence[float], settings: Setting
         The day's key, the chosen ``penalty``, the ``SCORE_VALUES``, and for comparison the day's squared residuals
         under the fleet's and the site's own baseline. ``site_score`` is null for a site with a single training day.
     """
-    _require_positive(penalties)
+    require_positive(penalties)
     label, is_training = label_index(settings.label_channel), is_training_day(settings)
     centred = materialize(fleet.centre_on_training(days, 1, settings))
     factor, scaling = fleet.pool(centred.where(is_training))
     scaling[label] = 1
-    penalty, common = _fit_fleet(centred.where(is_training), scaling, label, penalties)
+    penalty, common, _ = fit_fleet(centred.where(is_training), scaling, label, penalties)
 
     @group_udf("slopes ARRAY<DOUBLE>")
     def own_baseline(history: np.ndarray) -> tuple:
-        return (pooling.site_slopes(history * scaling, label, common, penalty) * scaling,)
+        return (pooling.site_slopes(history * scaling, label, common.slopes, penalty) * scaling,)
 
     tested = (
         centred.withColumn("label", F.col("features")[label])
@@ -82,7 +91,7 @@ def validate_penalties(days: DataFrame, penalties: Sequence[float], settings: Se
         For each different ``penalty``, the ``n_days`` predicted, their ``held_out_rmse``, and whether it ``is_best``.
         In a tie the greatest is. There are no rows unless some site has two training days.
     """
-    _require_positive(penalties)
+    require_positive(penalties)
     label, penalties = label_index(settings.label_channel), sorted(set(map(float, penalties)))
     training = materialize(fleet.centre_on_training(days, 1, settings).where(is_training_day(settings)))
     _, scaling = fleet.pool(training)
@@ -115,7 +124,26 @@ def validate_penalties(days: DataFrame, penalties: Sequence[float], settings: Se
     return errors.withColumn("is_best", F.col("penalty") == best)
 
 
-def _require_positive(penalties: Sequence[float]) -> None:
+def fit_fleet(training: DataFrame, scaling: np.ndarray, label: int, penalties: Sequence[float]) -> FleetFit:
+    """What the sites share, from their centred training days in one pass."""
+
+    def damp_each_site(batch: pa.RecordBatch) -> Iterator[Block]:
+        for history in split_rows(batch["history"]):
+            for number, damped in enumerate(pooling.damped_rows(history * scaling, label, penalties)):
+                yield number, *damped
+
+    histories = training.groupBy(SITE_KEY).agg(arrays.gathered("day_no", "centred")["centred"].alias("history"))
+    factors = merge_factors(histories, damp_each_site)
+    if not factors:
+        return FleetFit(max(penalties), pooling.fit_common(0, np.zeros((1, len(scaling))), label), 0.0)
+    fits = {penalties[number]: pooling.fit_common(*merged, label) for number, merged in factors.items()}
+    (freedom,) = training.agg(F.count("*") - F.count_distinct(*SITE_KEY)).first()
+    penalty = pooling.likeliest_penalty(fits, freedom)
+    return FleetFit(penalty, fits[penalty], float(fits[penalty].loss / max(freedom, 1)))
+
+
+def require_positive(penalties: Sequence[float]) -> None:
+    """Refuse penalties that leave the deviations undetermined."""
     if not penalties or min(penalties) <= 0:
         raise ValueError(f"The penalties must be one or more positive numbers, not {penalties}")
 
@@ -138,22 +166,3 @@ def _common_slopes_without_each_day(
         model: pooling.fit_common(*factors[number], label).slopes
         for number, model in enumerate(product(folds, penalties))
     }
-
-
-def _fit_fleet(
-    training: DataFrame, scaling: np.ndarray, label: int, penalties: Sequence[float]
-) -> tuple[float, np.ndarray]:
-    """The likeliest penalty, and the common slopes under it."""
-
-    def damp_each_site(batch: pa.RecordBatch) -> Iterator[Block]:
-        for history in split_rows(batch["history"]):
-            for number, damped in enumerate(pooling.damped_rows(history * scaling, label, penalties)):
-                yield number, *damped
-
-    histories = training.groupBy(SITE_KEY).agg(arrays.gathered("day_no", "centred")["centred"].alias("history"))
-    factors = merge_factors(histories, damp_each_site)
-    if not factors:
-        return max(penalties), np.zeros(len(scaling))
-    fits = {penalties[number]: pooling.fit_common(*merged, label) for number, merged in factors.items()}
-    penalty = pooling.likeliest_penalty(fits, training.agg(F.count("*") - F.count_distinct(*SITE_KEY)).first()[0])
-    return penalty, fits[penalty].slopes
