@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonarc.functions import arrays
@@ -55,8 +55,7 @@ def raise_alarms(errors: DataFrame, false_discovery_rate: float) -> DataFrame:
 
     A q-value is the lowest rate at which its day would be an alarm. Equal errors are counted first and share a verdict.
     """
-    if not 0 <= false_discovery_rate <= 1:
-        raise ValueError(f"The false-discovery rate must be from 0 to 1, not {false_discovery_rate}")
+    _require_rate(false_discovery_rate)
     errors, key = materialize(errors), "relative_error"
     counts = F.count_if("calibrates").alias("n_healthy"), F.count_if(~F.col("calibrates")).alias("n_tested")
     levels = in_ranges(errors.groupBy(key).agg(*counts), key)
@@ -71,10 +70,66 @@ def raise_alarms(errors: DataFrame, false_discovery_rate: float) -> DataFrame:
     verdict = ["n_calibration", "p_value", "q_value"]
     rows = errors.where(~F.col("calibrates")).drop("calibrates")
     judged = join_lookup(rows, stepped.select(key, "n_tested", *verdict), [key], size="n_tested")
-    alarm = F.round("q_value", Q_DECIMALS) <= false_discovery_rate
+    alarm = _is_within(F.col("q_value"), false_discovery_rate)
     return judged.select(*rows.columns, *verdict, alarm.alias("alarm"))
 
 
+def select_instruments(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """The instruments to inspect, with a bound on the expected share of those that had no faulty day at all.
+
+    A bound on false days is none on wasted visits: true alarms crowd at a few sites, and false ones spread over all.
+    So each site's days are combined into one p-value (Simes, 1986), and the step-up rule runs over the sites. It then
+    runs over the days of each selected site, at a rate that is cut by the share of sites that were selected (Benjamini
+    and Bogomolov, 2014).
+
+    Args:
+        tested: Each day's key and ``p_value``, as ``raise_alarms`` gives them.
+
+    Returns:
+        Per site its ``n_days``, ``p_value``, ``q_value`` and ``alarm``. ``n_alarm_days`` counts the days that are to
+        blame, from ``first_day_no`` to ``last_day_no``, which are null without any.
+    """
+    _require_rate(false_discovery_rate)
+    site = Window.partitionBy(SITE_KEY)
+    ratio = F.count("*").over(site) * F.col("p_value") / F.count("*").over(site.orderBy("p_value"))
+    own_q_value = F.min("ratio").over(site.orderBy(F.desc("p_value")))
+    sites = materialize(
+        tested.withColumn("ratio", ratio)
+        .withColumn("q", own_q_value)
+        .groupBy(SITE_KEY)
+        .agg(F.count("*").alias("n_days"), F.min("q").alias("p_value"), arrays.gathered("day_no", "q").alias("days"))
+    )
+    key, n_sites = "p_value", sites.count()
+    ranked = with_running(in_ranges(sites.groupBy(key).count(), key), key, "sum", rank=F.col("count"))
+    stepped = with_running(ranked, key, "min", descending=True, q_value=n_sites * F.col(key) / F.col("rank"))
+    verdicts = materialize(stepped.withColumn("alarm", _is_within(F.col("q_value"), false_discovery_rate)))
+    (n_selected,) = verdicts.where("alarm").agg(F.zeroifnull(F.sum("count"))).first()
+
+    def is_to_blame(day: Column) -> Column:
+        return F.col("alarm") & _is_within(day.q * n_sites / max(n_selected, 1), false_discovery_rate)
+
+    blamed = F.filter("days", is_to_blame)["day_no"]
+    return join_lookup(sites, verdicts.select(key, "count", "q_value", "alarm"), [key], size="count").select(
+        *SITE_KEY,
+        "n_days",
+        "p_value",
+        "q_value",
+        "alarm",
+        F.size(blamed).cast("long").alias("n_alarm_days"),
+        F.array_min(blamed).alias("first_day_no"),
+        F.array_max(blamed).alias("last_day_no"),
+    )
+
+
+def _require_rate(false_discovery_rate: float) -> None:
+    if not 0 <= false_discovery_rate <= 1:
+        raise ValueError(f"The false-discovery rate must be from 0 to 1, not {false_discovery_rate}")
+
+
+def _is_within(q_value: Column, false_discovery_rate: float) -> Column:
+    return F.round(q_value, Q_DECIMALS) <= false_discovery_rate
+
+
 def _slopes_without_each_day(training: DataFrame, label: int) -> DataFrame:
     """``day_no`` and ``slopes``: one row for each day of the training range at most, all trained in one pass."""
     folds = [day_no for (day_no,) in training.select("day_no").distinct().collect()]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from noonarc.layout import DAY_KEY, FEATURE_NAMES
-from noonarc.operators.discoveries import fleet_errors, raise_alarms
+from noonarc.operators.discoveries import fleet_errors, raise_alarms, select_instruments
 from noonarc.operators.features import wide_features
 from noonarc.operators.pooled import held_out_rmse, pooled_scores, validate_penalties
 from noonarc.plans import daily, findings, modelling
@@ -166,3 +166,29 @@ def test_planted_faults_are_found_with_about_the_stated_share_of_false_alarms(sp
         features[0] *= 0.95 if (site_id, day_no) in faulty else 1
     alarms = raise_alarms(fleet_errors(frame(spark, DAY_SCHEMA, days)), 0.1).where("alarm").select(DAY_KEY).collect()
     assert faulty <= set(alarms) and 0.03 < 1 - len(faulty) / len(alarms) < 0.15
+
+
+def test_instruments_are_selected_by_both_step_up_rules_and_fewer_visits_are_in_vain(spark):
+    def rejected(p_values: pd.Series, rate: float) -> pd.Series:
+        passing = [p for rank, p in enumerate(sorted(p_values), 1) if round(p * len(p_values) / rank, 9) <= rate]
+        return p_values <= max(passing, default=-1)
+
+    session, chance = spark.newSession(), np.random.default_rng(0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    days = pd.DataFrame(product(range(400), range(30)), columns=DAY_KEY).sample(frac=0.9, random_state=0)
+    is_faulty = (days.site_id < 80) & (days.day_no >= 10)
+    days["p_value"] = np.ceil(chance.random(len(days)) * np.where(is_faulty, 20, 10_000)) / 10_000
+    tested = frame(session, "site_id BIGINT, day_no BIGINT, p_value DOUBLE", list(days.itertuples(index=False)))
+    found = select_instruments(tested, 0.1).checkpoint()
+
+    simes = days.groupby("site_id").p_value.agg(lambda own: min(own * len(own) / own.rank(method="max")))
+    alarm = rejected(simes, 0.1)
+    blamed = days[days.groupby("site_id").p_value.transform(rejected, 0.1 * alarm.mean()) & days.site_id.map(alarm)]
+    spans = blamed.groupby("site_id").day_no.agg(n_alarm_days="size", first_day_no="min", last_day_no="max")
+    expected = pd.DataFrame({"n_days": days.groupby("site_id").size(), "p_value": simes, "alarm": alarm}).join(spans)
+    ratios = simes * len(simes) / simes.rank(method="max")
+    expected["q_value"] = [ratios[simes >= own].min() for own in simes]
+    assert_same_rows(found, expected.fillna({"n_alarm_days": 0}).reset_index())
+
+    by_day = days.site_id[rejected(days.p_value, 0.1)].unique()
+    assert alarm[:80].all() and (alarm.index[alarm] >= 80).mean() < 0.15 < 0.5 < (by_day >= 80).mean()
