@@ -39,7 +39,27 @@ def complete(rows: np.ndarray, covariance: np.ndarray) -> np.ndarray:
     return np.vecdot(_fillers(covariance, patterns)[pattern_of], np.nan_to_num(rows)[:, None, :])
 
 
+def predict_from_others(rows: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The expectation and variance of every entry, NaN or not, given only the other entries of its row.
+
+    Hiding each known entry in turn needs no further solve: both can be read off the inverse covariance of its pattern.
+    """
+    patterns, pattern_of = np.unique(~np.isnan(rows), axis=0, return_inverse=True)
+    precisions = _precisions(covariance, patterns)
+    known = 1 / np.where(patterns, precisions.diagonal(axis1=1, axis2=2), 1)
+    missing = (covariance - covariance @ precisions @ covariance).diagonal(axis1=1, axis2=2)
+    hidden = np.eye(len(covariance)) - known[..., None] * precisions
+    weights = np.where(patterns[..., None], hidden, covariance @ precisions)
+    variances = np.where(patterns, known, missing)
+    return np.vecdot(weights[pattern_of], np.nan_to_num(rows)[:, None, :]), variances[pattern_of]
+
+
 def _fillers(covariance: np.ndarray, is_known: np.ndarray) -> np.ndarray:
     """For each pattern, the matrix that takes a row with 0 in its gaps to the completed row."""
+    return covariance @ _precisions(covariance, is_known)
+
+
+def _precisions(covariance: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """For each pattern, the inverse covariance of its known entries, with 0 for the others."""
     both_known = is_known[:, :, None] & is_known[:, None, :]
-    return covariance @ (np.linalg.inv(np.where(both_known, covariance, np.eye(len(covariance)))) * both_known)
+    return np.linalg.inv(np.where(both_known, covariance, np.eye(len(covariance)))) * both_known

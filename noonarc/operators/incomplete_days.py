@@ -15,7 +15,7 @@ from noonarc.functions import arrays
 from noonarc.functions.udfs import as_vector, batch_udf
 from noonarc.functions.values import is_finite
 from noonarc.layout import CHANNELS, DAY_KEY, FAMILIES, FEATURE_NAMES, SITE_KEY
-from noonarc.numerics.completion import complete, fit_covariance
+from noonarc.numerics.completion import complete, fit_covariance, predict_from_others
 from noonarc.operators.baselines import MIN_TRAINING_DAYS, SCORE_VALUES, with_prediction
 from noonarc.operators.features import is_training_day
 from noonarc.settings import DEFAULTS, Settings
@@ -39,11 +39,8 @@ def score_incomplete_days(blocks: DataFrame, rank: int, settings: Settings = DEF
         blocks: As ``daily_blocks`` gives them.
         rank: The number of common factors.
     """
-    if not 0 < rank < len(LEVELS):
-        raise ValueError(f"The rank must be from 1 to {len(LEVELS) - 1}, not {rank}")
     label, is_training = CHANNELS.index(settings.label_channel), is_training_day(settings)
-    days = materialize(_with_trusted(_relative_levels(blocks, label, settings), label, settings))
-    covariance = _fit_fleet(days.where(is_training), rank)
+    days, covariance = _days_and_covariance(blocks, rank, label, settings)
 
     @batch_udf("level DOUBLE")
     def expected_label(levels: np.ndarray) -> tuple:
@@ -51,13 +48,53 @@ def score_incomplete_days(blocks: DataFrame, rank: int, settings: Settings = DEF
         return (complete(others, covariance)[:, label],)
 
     tested = days.where(~is_training & (F.col("n_features") < len(FEATURE_NAMES)))
-    prediction = F.exp(F.least(F.zeroifnull("usual_label") + F.col("expected.level"), F.lit(MAX_LOG)))
+    prediction = F.exp(F.least(F.zeroifnull(F.col("usual")[label]) + F.col("expected.level"), F.lit(MAX_LOG)))
     scored = with_prediction(tested.withColumn("expected", expected_label("trusted")), prediction)
     return scored.select(*DAY_KEY, "n_features", *SCORE_VALUES)
 
 
+def complete_levels(blocks: DataFrame, rank: int, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate every level from the other trusted levels of its day, by the model of ``score_incomplete_days``.
+
+    All days that have the label take part, training days and complete ones too. A level that its site never had on a
+    training day has no rows, since nothing tells its size. The label is trusted only if a sibling confirms it.
+
+    Returns:
+        The day's key and ``feature_name``; the ``observed`` value or null; whether that ``is_trusted``; the
+        ``estimate``; and ``log_error``, the standard error of its logarithm, which is about its relative error.
+    """
+    days, covariance = _days_and_covariance(blocks, rank, CHANNELS.index(settings.label_channel), settings)
+
+    @batch_udf("expected ARRAY<DOUBLE>, variance ARRAY<DOUBLE>")
+    def hide_each_level(levels: np.ndarray) -> tuple:
+        return predict_from_others(levels.reshape(-1, len(LEVELS)), covariance)
+
+    names = F.lit([FEATURE_NAMES[position] for position in LEVELS]).alias("feature_name")
+    return (
+        days.withColumn("fit", hide_each_level("trusted"))
+        .select(*DAY_KEY, F.inline(F.arrays_zip(names, "observed", "usual", "trusted", "fit.expected", "fit.variance")))
+        .where(F.isnotnull("usual"))
+        .select(
+            *DAY_KEY,
+            "feature_name",
+            "observed",
+            F.isnotnull("trusted").alias("is_trusted"),
+            F.exp(F.least(F.col("usual") + F.col("expected"), F.lit(MAX_LOG))).alias("estimate"),
+            F.sqrt("variance").alias("log_error"),
+        )
+    )
+
+
+def _days_and_covariance(blocks: DataFrame, rank: int, label: int, settings: Settings) -> tuple[DataFrame, np.ndarray]:
+    """The stored days with their ``observed``, ``usual`` and ``trusted`` levels, and the fleet's fit to the latter."""
+    if not 0 < rank < len(LEVELS):
+        raise ValueError(f"The rank must be from 1 to {len(LEVELS) - 1}, not {rank}")
+    days = materialize(_with_trusted(_relative_levels(blocks, label, settings), label, settings))
+    return days, _fit_fleet(days.where(is_training_day(settings)), rank)
+
+
 def _relative_levels(blocks: DataFrame, label: int, settings: Settings) -> DataFrame:
-    """Each day's log ``levels``, less their medians over its site's training days.
+    """Each day's log ``levels``, less the ``usual`` ones: their medians over its site's training days.
 
     An amplitude's median is taken against the label of the same day, so it is not bent by which days a channel missed.
     """
@@ -81,11 +118,14 @@ def _relative_levels(blocks: DataFrame, label: int, settings: Settings) -> DataF
             *DAY_KEY,
             "n_features",
             "label",
-            usual_label.alias("usual_label"),
-            arrays.difference("logs", F.array(*map(usual, range(len(LEVELS))))).alias("levels"),
+            "logs",
+            F.col("levels").alias("observed"),
+            F.array(*map(usual, range(len(LEVELS)))).alias("usual"),
             F.count_if(is_training_day(settings)).over(site).alias("n_train"),
         )
         .where(F.col("n_train") >= MIN_TRAINING_DAYS)
+        .withColumn("levels", arrays.difference("logs", "usual"))
+        .drop("logs")
     )
 
 
