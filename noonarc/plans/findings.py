@@ -54,6 +54,25 @@ def fleet_false_discovery_alarms(
     return publish(discoveries.raise_alarms(errors, false_discovery_rate), output_folder(spark, output_dir, "alarms"))
 
 
+def instruments_to_inspect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    false_discovery_rate: float = 0.1,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The instruments that deserve a technician's visit, of which no more than a chosen share should be in vain.
+
+    One row per site of ``fleet_false_discovery_alarms``, written as a table. The ``p_value`` combines those of its
+    days, and the ``q_value`` is the lowest rate at which the site is an ``alarm``. The row counts and dates the days
+    that are to blame.
+    """
+    errors = discoveries.fleet_errors(feature_vectors(spark, data_dir, settings), settings)
+    sites = discoveries.select_instruments(discoveries.raise_alarms(errors, false_discovery_rate), false_discovery_rate)
+    return publish(sites, output_folder(spark, output_dir, "instruments"))
+
+
 def unusual_shape_days(
     spark: SparkSession, data_dir: str, *, min_distance: float = 0.01, settings: Settings = DEFAULTS
 ) -> DataFrame:

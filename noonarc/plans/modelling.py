@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from noonarc.numerics.regression import least_squares
-from noonarc.operators import baselines, feature_stats, fleet, model_selection, pooled
+from noonarc.operators import baselines, feature_stats, fleet, model_selection, pooled, pooled_models
 from noonarc.operators.features import daily_blocks
-from noonarc.operators.incomplete_days import score_incomplete_days
+from noonarc.operators.incomplete_days import complete_levels, score_incomplete_days
 from noonarc.plans.inputs import feature_vectors, training_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.filesystem import require_absent
 from noonarc.sources.results import publish
 from noonarc.sources.tables import read_samples
-from noonarc.workspace import output_folder
+from noonarc.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -86,6 +86,39 @@ def partly_pooled_scores(
     return scores
 
 
+def pooled_baseline_slopes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    penalties: Sequence[float] = POOLING_PENALTIES,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Train and store the partly pooled baselines, and show how well each slope is known.
+
+    One row per predictor and site with a training day, in the features' own units. The table ``models`` serves
+    ``stored_baseline_scores``, which then gives the scores of ``partly_pooled_scores`` without retraining.
+    """
+    folder = f"{output_folder(spark, output_dir, 'pooled')}/models"
+    require_absent(spark, folder)
+    models = pooled_models.train_pooled(training_vectors(spark, data_dir, settings), penalties, settings)
+    return pooled_models.slope_table(publish(models, folder), settings)
+
+
+def studentised_day_scores(
+    spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = POOLING_PENALTIES, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each day's miss in standard errors of its own prediction, which tells a faulty channel from odd predictors.
+
+    The test days of ``partly_pooled_scores``, and each training day as predicted from all others. A large ``z_score``
+    on a training day says that the range was not healthy; such a day also disturbs its site's others, so judge the
+    largest first. A large ``leverage`` says that the day is unlike those that the baseline knows, so that its squared
+    residual means little.
+    """
+    days = materialize(feature_vectors(spark, data_dir, settings))
+    return pooled_models.studentised_scores(days, pooled_models.train_pooled(days, penalties, settings))
+
+
 def pooling_penalty_search(
     spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = POOLING_PENALTIES, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -110,6 +143,19 @@ def incomplete_day_scores(
     return publish(score_incomplete_days(blocks, rank, settings), output_folder(spark, output_dir, "incomplete-days"))
 
 
+def completed_daily_levels(
+    spark: SparkSession, data_dir: str, *, rank: int = 8, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fill the gaps in each day's amplitudes, mean ratios and mean sky variability, with a stated error.
+
+    One row per level and day that has the scored amplitude, at the sites of ``incomplete_day_scores``. An ``estimate``
+    comes from the day's other levels, so where the level was also ``observed``, the two show how good estimates are.
+    The rows are written as a table.
+    """
+    blocks = daily_blocks(read_samples(spark, data_dir), settings)
+    return publish(complete_levels(blocks, rank, settings), output_folder(spark, output_dir, "completed-levels"))
+
+
 def feature_subspace_scores(
     spark: SparkSession, data_dir: str, *, components: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:

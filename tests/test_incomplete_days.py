@@ -3,11 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
-from noonarc.layout import DAY_KEY
-from noonarc.numerics.completion import complete, fit_covariance
+from noonarc.layout import DAY_KEY, FEATURE_NAMES
+from noonarc.numerics.completion import complete, fit_covariance, predict_from_others
 from noonarc.operators.features import BLOCK_SCHEMA
-from noonarc.operators.incomplete_days import score_incomplete_days
+from noonarc.operators.incomplete_days import complete_levels, score_incomplete_days
 from noonarc.plans import modelling
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import frame
@@ -15,8 +16,8 @@ from tests.made_up import frame
 POSITIONS = [*range(0, 24, 4), *range(24, 38, 2)]
 
 
-def hazy_days() -> dict[tuple[int, int], np.ndarray]:
-    """Each day's 13 levels, which follow brightness and haze but for a noise of 0.2%. A third of them is hidden."""
+def hazy_days(hidden: float = 1 / 3) -> dict[tuple[int, int], np.ndarray]:
+    """Each day's 13 levels, which follow brightness and haze but for a noise of 0.2%. A share of them is hidden."""
     chance, days = np.random.default_rng(0), {}
     colour = np.linspace(1, -1, 6)
     loadings = np.array([[*np.ones(6), *-np.ones(6), 0.5], [*colour / 3, *-colour / 3, 1]])
@@ -24,17 +25,21 @@ def hazy_days() -> dict[tuple[int, int], np.ndarray]:
         usual = chance.uniform(1, 300, 13)
         for day_no in range(30, 90):
             levels = usual * np.exp(chance.normal(0, 0.08, 2) @ loadings + chance.normal(0, 0.002, 13))
-            days[site_id, day_no] = np.where(np.append(False, chance.random(12) < 1 / 3), np.nan, levels)
+            days[site_id, day_no] = np.where(np.append(False, chance.random(12) < hidden), np.nan, levels)
     return days
 
 
-def predictions(spark, days: dict[tuple[int, int], np.ndarray]) -> pd.Series:
+def as_blocks(spark, days: dict[tuple[int, int], np.ndarray]) -> DataFrame:
     blocks = [
         (*day, position, None if np.isnan(level) else [level] * (4 if position < 24 else 2))
         for day, levels in days.items()
         for position, level in zip(POSITIONS, levels, strict=False)
     ]
-    scores = score_incomplete_days(frame(spark, BLOCK_SCHEMA, blocks), rank=8).toPandas()
+    return frame(spark, BLOCK_SCHEMA, blocks)
+
+
+def predictions(spark, days: dict[tuple[int, int], np.ndarray]) -> pd.Series:
+    scores = score_incomplete_days(as_blocks(spark, days), rank=8).toPandas()
     return scores.set_index(DAY_KEY).prediction.sort_index()
 
 
@@ -82,3 +87,40 @@ def test_the_covariance_is_recovered_although_no_row_is_complete():
     np.testing.assert_allclose(covariance, loadings.T @ loadings + 0.01 * np.eye(5), atol=0.03)
     slopes = np.linalg.solve(covariance[1:, 1:], covariance[1:, 0])
     np.testing.assert_allclose(complete(gappy[0], covariance)[:, 0], rows[0, :, 1:] @ slopes, atol=1e-9)
+
+
+def test_each_entry_is_predicted_as_by_a_solve_without_it():
+    chance = np.random.default_rng(2)
+    covariance = np.cov(chance.normal(size=(5, 9)))
+    rows = np.where(chance.random((40, 5)) < np.linspace(0, 1, 40)[:, None], np.nan, chance.normal(size=(40, 5)))
+    means, variances = predict_from_others(rows, covariance)
+    for i, j in np.ndindex(rows.shape):
+        others = ~np.isnan(rows[i]) & (np.arange(5) != j)
+        slopes = np.linalg.solve(covariance[others][:, others], covariance[others, j])
+        assert means[i, j] == pytest.approx(slopes @ rows[i, others])
+        assert variances[i, j] == pytest.approx(covariance[j, j] - slopes @ covariance[others, j])
+
+
+def test_all_hidden_levels_come_back_within_their_stated_error(spark):
+    whole, days = hazy_days(hidden=0), hazy_days()
+    found = complete_levels(as_blocks(spark, days), rank=8).toPandas()
+    places = found.feature_name.map(lambda name: POSITIONS.index(FEATURE_NAMES.index(name)))
+    truth = [whole[site, day][place] for site, day, place in zip(found.site_id, found.day_no, places, strict=True)]
+    misses, is_hidden = abs(np.log(found.estimate / truth)), found.observed.isna()
+    assert len(found) == 13 * len(days) and not found.is_trusted[is_hidden].any()
+    assert misses[is_hidden].median() < 0.01
+    assert (misses < 1.96 * found.log_error).groupby(is_hidden).mean().to_numpy() == pytest.approx(0.95, abs=0.04)
+
+
+def test_a_level_that_training_never_saw_gets_no_estimate_and_a_mark_is_not_trusted(spark):
+    days = {(1, 30): [100.0, 50.0], (1, 31): [100.0, 50.0], (1, 61): [100.0, -9999.0, 7.0], (2, 30): [9.0]}
+    # Day 61's label is not trusted either, since no sibling confirms it.
+    found = complete_levels(as_blocks(spark, days), rank=8).where("day_no = 61 OR site_id = 2").drop("log_error")
+    assert_same_rows(found, [(1, 61, "amplitude_1", 100.0, False, 100.0), (1, 61, "amplitude_2", -9999.0, False, 50.0)])
+
+
+def test_the_completed_label_is_the_prediction_that_scores_an_incomplete_day(spark, delivered_dir):
+    scores = modelling.incomplete_day_scores(spark, delivered_dir).select(*DAY_KEY, "label", "prediction")
+    labels = modelling.completed_daily_levels(spark, delivered_dir).where("feature_name = 'amplitude_1'")
+    found = labels.join(scores, DAY_KEY, "left_semi").select(*DAY_KEY, "observed", "estimate")
+    assert_same_rows(found.toDF(*scores.columns), scores)
