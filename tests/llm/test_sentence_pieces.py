@@ -51,6 +51,9 @@ VARIANTS = {
     "blank_last": lambda given: given + rules("nmt_nfkc") + field(2, field(24, 1)),
     "own_symbols": lambda given: given + rules("nmt_nfkc_cf") + piece("<Ｘ>", 4) + piece("<Ｘ>>", 4),
     "with_unknowns": lambda _: piece("<unk>", 2) + b"".join(map(piece, ["▁", "a", "▁a", "fi", "e"])) + rules("nfkc"),
+    "merging_unknowns": lambda given: VARIANTS["with_unknowns"](given) + field(2, field(3, 2)),
+    "unknown_blank": lambda _: piece("<unk>", 2) + piece("a") + rules("nfkc") + field(2, field(3, 2)),
+    "across_words": lambda given: given + piece("a▁") + piece("a▁e"),
 }
 
 
@@ -84,6 +87,22 @@ def test_ids_and_spans_equal_those_of_the_library(model, text):
     assert list(pairwise(len(text.encode()[:edge].decode()) for edge in edges)) == expected["offsets"]
 
 
+@settings(max_examples=200)
+@given(texts=st.lists(TEXTS, max_size=4), part_bytes=st.integers(1, 12))
+def test_a_text_in_parts_has_the_ids_and_spans_of_the_whole(model, texts, part_bytes):
+    text = "a e ".join(texts)
+    ids, edges = model.encode(text.encode(), part_bytes)
+    assert ids.tolist() == model.processor.encode(text)
+    assert edges.tolist() == model.encode(text.encode())[1].tolist()
+
+
+def test_a_long_text_is_segmented_in_short_parts(model_file):
+    model, text = PieceModel.read(model_file), prose(2, 30_000).replace(". ", ".   \n ")
+    sizes = list(map(len, model._parts(model.normaliser.normalise(text.encode())[0], 1000)))
+    assert len(sizes) > 100 and max(sizes) < 1100
+    assert model.encode(text.encode())[0].tolist() == model.processor.encode(text)
+
+
 def test_the_job_equals_the_library_on_whole_texts(spark, corpus_dir, corpus, model_file):
     library = SentencePieceProcessor(model_file=model_file)
     expected = [
