@@ -23,8 +23,8 @@ EXACT_FIT_RMSE = 1e-4  # A training error below this is an exact fit, and is rep
 EXAMPLE = ["day_no", "label", "predictors"]
 SCORE_VALUES = ["label", "prediction", "squared_residual"]
 
-_FITTED = "label_mean DOUBLE, means ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>, rmse DOUBLE, r2 DOUBLE"
-MODEL_SCHEMA = f"site_id BIGINT, channel INT, first_day_no BIGINT, last_day_no BIGINT, n_train BIGINT, {_FITTED}"
+FITTED = "label_mean DOUBLE, means ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>, rmse DOUBLE, r2 DOUBLE"
+MODEL_SCHEMA = f"site_id BIGINT, channel INT, first_day_no BIGINT, last_day_no BIGINT, n_train BIGINT, {FITTED}"
 SCORE_SCHEMA = "site_id BIGINT, day_no BIGINT, label DOUBLE, prediction DOUBLE, squared_residual DOUBLE"
 
 
@@ -146,7 +146,7 @@ def leading_contributions(scored: DataFrame, count: int, settings: Settings = DE
 def _with_model(rows: DataFrame, solver: SlopeSolver) -> DataFrame:
     """Replace each row's ``history`` of examples by the model that is fitted to them."""
 
-    @group_udf(_FITTED)
+    @group_udf(FITTED)
     def baseline(predictors: np.ndarray, labels: np.ndarray) -> tuple:
         return fit_baseline(predictors, labels, solver)
 

@@ -8,7 +8,7 @@ fleet's ``penalty``, ``noise_variance`` and ``fleet_slopes``, and the flat ``cov
 variance 1. That makes 12 kB a site, so models are joined to whole histories and never copied to single days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,48 +19,63 @@ from noonarc.functions.udfs import group_udf
 from noonarc.layout import DAY_KEY, SITE_KEY, label_index, predictor_names
 from noonarc.numerics import pooling
 from noonarc.operators import fleet
+from noonarc.operators.baselines import FITTED
 from noonarc.operators.features import is_training_day
 from noonarc.operators.pooled import fit_fleet, require_positive
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.workspace import materialize
 
-_FITTED = "label_mean DOUBLE, means ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>, rmse DOUBLE, r2 DOUBLE"
+# From a site's scaled training days to its predictors' slopes and their covariance.
+Posterior = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def train_pooled(days: DataFrame, penalties: Sequence[float], settings: Settings = DEFAULTS) -> DataFrame:
     """The model of every site that has a training day, under the likeliest penalty. Test days play no part."""
     require_positive(penalties)
     label = label_index(settings.label_channel)
+    training, scaling = scaled_training(days, settings)
+    penalty, common, noise_variance = fit_fleet(training, scaling, label, penalties)
+
+    def solve(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slopes = pooling.site_slopes(rows, label, common.slopes, penalty)
+        return np.delete(slopes, label), pooling.site_covariance(rows, label, common, penalty)
+
+    return site_models(training, scaling, solve, settings).select(
+        "*",
+        F.lit(float(penalty)).alias("penalty"),
+        F.lit(noise_variance).alias("noise_variance"),
+        F.lit(np.delete(common.slopes * scaling, label)).alias("fleet_slopes"),
+    )
+
+
+def scaled_training(days: DataFrame, settings: Settings) -> tuple[DataFrame, np.ndarray]:
+    """The centred training days, and the scaling that gives each predictor deviation 1 and leaves the label alone."""
     training = materialize(fleet.centre_on_training(days.where(is_training_day(settings)), 1, settings))
     _, scaling = fleet.pool(training)
-    scaling[label] = 1
-    penalty, common, noise_variance = fit_fleet(training, scaling, label, penalties)
+    scaling[label_index(settings.label_channel)] = 1
+    return training, scaling
+
+
+def site_models(training: DataFrame, scaling: np.ndarray, solve: Posterior, settings: Settings) -> DataFrame:
+    """Each site's own part of its model, in the features' own units, from the results of ``scaled_training``."""
+    label = label_index(settings.label_channel)
     units = np.delete(scaling, label)
 
-    @group_udf(f"{_FITTED}, covariance ARRAY<DOUBLE>")
+    @group_udf(f"{FITTED}, covariance ARRAY<DOUBLE>")
     def own_model(history: np.ndarray, means: np.ndarray) -> tuple:
-        slopes = pooling.site_slopes(history * scaling, label, common.slopes, penalty) * scaling
-        covariance = pooling.site_covariance(history * scaling, label, common, penalty) * np.outer(units, units)
-        error, spread = np.mean((history @ slopes - history[:, label]) ** 2), np.mean(history[:, label] ** 2)
+        slopes, covariance = solve(history * scaling)
+        slopes, covariance, labels = slopes * units, covariance * np.outer(units, units), history[:, label]
+        error, spread = np.mean((np.delete(history, label, axis=1) @ slopes - labels) ** 2), np.mean(labels**2)
         r2 = 1 - error / spread if spread else None
-        return means[label], np.delete(means, label), np.delete(slopes, label), error**0.5, r2, covariance.ravel()
+        return means[label], np.delete(means, label), slopes, error**0.5, r2, covariance.ravel()
 
     first, last = (F.lit(day_no).cast("long") for day_no in settings.train_days)
+    scope = F.lit(settings.label_channel).alias("channel"), first.alias("first_day_no"), last.alias("last_day_no")
     return (
         training.groupBy(*SITE_KEY, "n_train", "means")
         .agg(arrays.gathered("day_no", "centred").alias("history"))
         .withColumn("model", own_model("history.centred", "means"))
-        .select(
-            *SITE_KEY,
-            F.lit(settings.label_channel).alias("channel"),
-            first.alias("first_day_no"),
-            last.alias("last_day_no"),
-            "n_train",
-            "model.*",
-            F.lit(float(penalty)).alias("penalty"),
-            F.lit(noise_variance).alias("noise_variance"),
-            F.lit(np.delete(common.slopes, label) * units).alias("fleet_slopes"),
-        )
+        .select(*SITE_KEY, *scope, "n_train", "model.*")
     )
 
 

@@ -10,6 +10,7 @@ from noonarc.numerics.regression import least_squares
 from noonarc.operators import baselines, feature_stats, fleet, model_selection, pooled, pooled_models
 from noonarc.operators.features import daily_blocks
 from noonarc.operators.incomplete_days import complete_levels, score_incomplete_days
+from noonarc.operators.mixed_model import train_mixed
 from noonarc.plans.inputs import feature_vectors, training_vectors
 from noonarc.settings import DEFAULTS, Settings
 from noonarc.sources.filesystem import require_absent
@@ -119,6 +120,29 @@ def studentised_day_scores(
     return pooled_models.studentised_scores(days, pooled_models.train_pooled(days, penalties, settings))
 
 
+def mixed_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: float = 0.02,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Scores against pooled baselines that learn how far to trust, and how far to share, each kind of predictor.
+
+    The rows of ``studentised_day_scores``, with variances that are estimated for each kind in place of one penalty. The
+    job writes the tables ``scores``, ``models``, which serves ``stored_baseline_scores``, and ``components``, which
+    shows the kinds that matter and those in which instruments differ.
+    """
+    folder = output_folder(spark, output_dir, "mixed")
+    require_absent(spark, *(f"{folder}/{name}" for name in ("components", "models", "scores")))
+    days = materialize(feature_vectors(spark, data_dir, settings))
+    trained = train_mixed(days, tolerance, settings)
+    publish(trained.components, f"{folder}/components")
+    models = publish(trained.models, f"{folder}/models")
+    return publish(pooled_models.studentised_scores(days, models), f"{folder}/scores")
+
+
 def pooling_penalty_search(
     spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = POOLING_PENALTIES, settings: Settings = DEFAULTS
 ) -> DataFrame:
