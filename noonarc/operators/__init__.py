@@ -14,5 +14,5 @@ Audits:
 Late and re-sent samples:
     ``running_summaries``, ``versions``
 Building blocks for large and uneven groups:
-    ``joins``, ``medians``, ``lanes``, ``runs``, ``ordered``, ``factors``
+    ``joins``, ``sieves``, ``medians``, ``lanes``, ``runs``, ``ordered``, ``factors``
 """

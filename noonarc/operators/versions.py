@@ -2,6 +2,7 @@
 
 Versions are compared as structs, in which Spark orders null lowest and NaN highest. The greatest
 struct is an aggregate, so an instant that a stalled clock repeats endlessly is reduced before the shuffle.
+That aggregate sorts its input, so it is given only the hours in which some instant may have a second version.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from noonarc.functions.values import is_measured
 from noonarc.layout import CURVE_KEY, DAY_KEY, FAMILIES, RATIO, Family, Samples
 from noonarc.operators.daily import summarise_readings
 from noonarc.operators.lanes import aggregate_in_lanes, split_lanes
+from noonarc.operators.sieves import split_repeated
 from noonarc.settings import DEFAULTS, Settings
 
 INSTANT_KEY = ["site_id", "channel", "day_no", "frac"]
@@ -43,15 +45,10 @@ def corrected_samples(stored: Samples, delivered: Samples) -> Samples:
     """
 
     def correct(family: Family, old: DataFrame, new: DataFrame) -> DataFrame:
-        values, instant = list(dict.fromkeys([family.reading, family.variability])), [*DAY_KEY, "frac"]
+        precedence = ["received_at", "line_id", *dict.fromkeys([family.reading, family.variability])]
         versions = old.unionByName(new, allowMissingColumns=True).where(taken_within(WHOLE_DAY))
-        winner = f"max(struct(received_at, line_id, {', '.join(values)}))"
-        if family.has_channel:
-            current = split_lanes(aggregate_in_lanes(versions, instant, winner=winner), instant, ["winner"])
-        else:
-            current = versions.groupBy(instant).agg(F.expr(winner).alias("winner"))
         measured = is_measured(family.reading) & is_measured(family.variability)
-        return current.select("*", "winner.*").where(measured).select(old.columns)
+        return _winners(versions, family, precedence).where(measured).select(old.columns)
 
     return Samples(*map(correct, FAMILIES, stored, delivered))
 
@@ -78,3 +75,17 @@ def with_origin(current: DataFrame) -> DataFrame:
     """The current readings, each marked as ``stored``, ``updated`` by a delivery or ``inserted`` by one."""
     origin = F.when(F.col("line_id").isNull(), "stored").when(F.col("was_stored"), "updated").otherwise("inserted")
     return current.select(*INSTANT_KEY, "diffuse_var", "diffuse", origin.alias("origin"))
+
+
+def _winners(versions: DataFrame, family: Family, precedence: list[str]) -> DataFrame:
+    """Each instant's key, and the columns ``precedence`` of the version that is greatest in them."""
+    keys, instant = CURVE_KEY if family.has_channel else DAY_KEY, [*DAY_KEY, "frac"]
+    contested, unrivalled = split_repeated(versions.select(*keys, "frac", *precedence), keys)
+    winner = f"max(struct({', '.join(precedence)}))"
+    # Grouping by instant scatters a day over all tasks, and each of them would pass on partial sums of that day.
+    if family.has_channel:
+        lanes = aggregate_in_lanes(contested, instant, winner=winner).hint("rebalance", *DAY_KEY)
+        decided = split_lanes(lanes, instant, ["winner"]).where(F.isnotnull("winner"))
+    else:
+        decided = contested.groupBy(instant).agg(F.expr(winner).alias("winner")).hint("rebalance", *DAY_KEY)
+    return decided.select(*keys, "frac", "winner.*").unionByName(unrivalled)

@@ -53,3 +53,36 @@ def all_plans(build: Callable[[], DataFrame]) -> str:
     with recorded_plans("formatted") as plans:
         plans.append(plan_of(build()))
     return "\n".join(plans)
+
+
+def shuffled_rows(build: Callable[[], DataFrame]) -> int:
+    """How many rows go through shuffles in all that is stored while a frame is built, and in that frame."""
+    counts = []
+
+    def measuring(action: Callable) -> Callable:
+        def measure(target, *arguments, **options):
+            counts.append(_run_and_count(target._df if isinstance(target, DataFrameWriter) else target))
+            return action(target, *arguments, **options)
+
+        return measure
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in ((ClassicDataFrame, "checkpoint"), (DataFrameWriter, "parquet")):
+            patch.setattr(owner, name, measuring(getattr(owner, name)))
+        counts.append(_run_and_count(build()))
+    return sum(counts)
+
+
+def _run_and_count(rows: DataFrame) -> int:
+    def shuffled_below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return shuffled_below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return shuffled_below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(shuffled_below(node.children().apply(i)) for i in range(node.children().size()))
+
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return shuffled_below(execution.executedPlan())

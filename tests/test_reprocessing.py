@@ -2,14 +2,18 @@
 
 import logging
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
-from noonarc.layout import DAY_KEY, FAMILIES
+from noonarc.layout import DAY_KEY, FAMILIES, Samples
 from noonarc.operators.alarms import compare_alarms
+from noonarc.operators.versions import corrected_samples
 from noonarc.plans import scoring
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import as_arrow, deliver, frame
+from tests.made_up import arrival, as_arrow, as_samples, curve, deliver, frame
+from tests.plans import shuffled_rows
 
 
 def flagged_scores(data_dir: str):
@@ -52,3 +56,12 @@ def test_an_alarm_is_raised_cleared_or_kept_also_on_a_day_that_one_run_lacks(spa
 def test_a_job_without_an_output_folder_says_where_its_results_went(spark, odd_dir, caplog, job):
     job(spark, odd_dir)
     assert spark.read.parquet(f"{caplog.messages[0].split()[-1]}/models").count() == 2
+
+
+def test_only_the_hours_with_a_correction_are_shuffled(spark):
+    rows = curve(np.arange(2400) / 2400, [1.0] * 2400)
+    corrections = [(*rows[i][:5], reading, arrival(2)) for i, reading in ((1210, 2.0), (1211, -9999.0))]
+    stored, delivered = (as_samples(spark, {"diffuse_samples": some}) for some in (rows, corrections))
+    delivered = Samples(*(series.withColumn("line_id", F.lit(1)) for series in delivered))
+    assert_same_rows(corrected_samples(stored, delivered).diffuse, rows[:1210] + corrections[:1] + rows[1212:], 0)
+    assert shuffled_rows(lambda: corrected_samples(stored, delivered).diffuse) < len(rows) / 5
