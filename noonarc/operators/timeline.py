@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from noonarc.functions.clock import WHOLE_DAY, second_of_day, taken_within, window_seconds
 from noonarc.functions.values import is_measured
 from noonarc.layout import CHANNEL_KEY, CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY, Family, Samples
-from noonarc.operators.joins import join_lookup
+from noonarc.operators.joins import join_lookup, task_count
 from noonarc.operators.lanes import LANES, aggregate_in_lanes, split_lanes
 from noonarc.operators.runs import with_run_numbers
 from noonarc.operators.screening import across_families, is_steady, screen
@@ -20,6 +20,7 @@ from noonarc.settings import DEFAULTS, Settings
 MIN_FROZEN_INSTANTS, MIN_FROZEN_SPAN = 5, 0.02
 MIN_STALLED_SAMPLES = 5
 MIN_WINDOW_SAMPLES = 3
+SAMPLES_PER_WINDOW_TASK = 400_000
 VARIANCE_RESOLUTION = 1e-13  # Below this share of the squared mean, a variance from sums is rounding noise.
 
 
@@ -151,6 +152,9 @@ def moving_variability(diffuse: DataFrame, radius_seconds: int, settings: Settin
     A sliding frame would add up every window anew, and differences of running totals would let one
     spike blur the rest of its day. So pivots are set one window apart. Each window holds exactly one,
     and is a running total backwards from its pivot plus one forwards (van Herk, 1992).
+
+    The rows of those totals take some thirty times as much memory as their shuffle, by which Spark would size the
+    tasks. So the samples are counted first, and the number of tasks follows from that.
     """
     opens, closes = window_seconds(settings.fit_window)
     width = 2 * radius_seconds + 1
@@ -162,6 +166,7 @@ def moving_variability(diffuse: DataFrame, radius_seconds: int, settings: Settin
     )
     sums = {"n": "count(*)", "total": "sum(diffuse)", "squares": "sum(diffuse * diffuse)"}
     seconds = aggregate_in_lanes(timed, [*DAY_KEY, "second_no"], **sums)
+    n_tasks = max(task_count(timed), timed.count() // SAMPLES_PER_WINDOW_TASK + 1)
     by_pivot = Window.partitionBy(*DAY_KEY, "bank", "pivot").rangeBetween(Window.unboundedPreceding, radius_seconds)
     forwards, backwards = by_pivot.orderBy(second), by_pivot.orderBy(second.desc())
 
@@ -170,7 +175,7 @@ def moving_variability(diffuse: DataFrame, radius_seconds: int, settings: Settin
         return from_pivot + F.expr(f"sum(if(second_no < pivot, zeroifnull({column}), 0))").over(backwards)
 
     windows = (
-        seconds.repartition(*DAY_KEY, "bank")
+        seconds.repartition(n_tasks, *DAY_KEY, "bank")
         .withColumn("pivot", F.explode(F.array(second - second % width, second - second % width + width)))
         .withColumns({f"window_{name}_{lane}": in_window(f"{name}_{lane}") for name in sums for lane in LANES})
         .where(second.between(opens, closes) & (F.abs(second - pivot) <= radius_seconds))

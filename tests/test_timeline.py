@@ -96,3 +96,13 @@ def test_a_stall_and_a_restart_are_found_in_every_series_and_a_resend_is_not(spa
         for fault in ((5, "stalled", 5, 0.4, 0.4), (0, "restarted", 3, 0.1, 0.2))
     ]
     assert_same_rows(timeline.find_clock_faults(as_samples(spark, tables), 5), expected)
+
+
+def test_the_tasks_of_the_moving_windows_do_not_grow_with_the_fleet(spark, monkeypatch):
+    def largest_task(n_sites: int) -> int:
+        rows = [row for site_id in range(n_sites) for row in curve([0.4, 0.5], [1.0, 2.0], site_id)]
+        windows = timeline.moving_variability(frame(spark, DIFFUSE.table, rows), 900)
+        return np.bincount(windows.selectExpr("spark_partition_id()", "n").toArrow()[0]).max()
+
+    monkeypatch.setattr(timeline, "SAMPLES_PER_WINDOW_TASK", 200, raising=False)
+    assert max(largest_task(800), largest_task(3200)) < 300
