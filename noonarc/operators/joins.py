@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noonarc.operators.sieves import sieve
 from noonarc.workspace import materialize
 
 # Lookups are a handful of numbers wide, so this many rows stay below about 100 MB.
@@ -35,7 +36,24 @@ def join_lookup(
     lookup = materialize(lookup)
     if lookup.count() <= max_broadcast_rows:
         return _join(rows, F.broadcast(lookup), keys, how)
+    return _join_long(rows, lookup, keys, how, max_broadcast_rows, size)
 
+
+def join_sparse_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``join_lookup`` where few rows have a match. If it takes a shuffle, a sieve keeps the others out of it."""
+    lookup = materialize(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return _join(rows, F.broadcast(lookup), keys, how)
+
+    wanted = lookup.select(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)))
+    candidates, unmatched = sieve(rows, F.xxhash64(*keys), wanted)
+    joined = _join_long(candidates, lookup, keys, how, MAX_BROADCAST_ROWS, size=None)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def _join_long(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, max_broadcast_rows: int, size: str | None
+) -> DataFrame:
     sizes = lookup.select(*keys, F.col(size).alias("count")) if size else materialize(rows.groupBy(keys).count())
     total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     fair_share = total / min(task_count(rows), max_broadcast_rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from noonarc.functions.clock import WHOLE_DAY, second_of_day, taken_within, window_seconds
 from noonarc.functions.values import is_measured
 from noonarc.layout import CHANNEL_KEY, CURVE_KEY, DAY_KEY, DIFFUSE, RATIO, SKY, Family, Samples
-from noonarc.operators.joins import join_lookup, task_count
+from noonarc.operators.joins import join_sparse_lookup, task_count
 from noonarc.operators.lanes import LANES, aggregate_in_lanes, split_lanes
 from noonarc.operators.runs import with_run_numbers
 from noonarc.operators.screening import across_families, is_steady, screen
@@ -89,7 +89,7 @@ def find_frozen_runs(
     measured = diffuse.where(taken_within(settings.fit_window) & is_measured("diffuse"))
     repeats = measured.groupBy(*CURVE_KEY, "diffuse").count().where(F.col("count") >= min_instants)
     instants = (
-        join_lookup(measured, repeats.select(CURVE_KEY).distinct(), CURVE_KEY, "left_semi")
+        join_sparse_lookup(measured, repeats.select(CURVE_KEY).distinct(), CURVE_KEY, "left_semi")
         .groupBy(*CURVE_KEY, "frac")
         .agg(F.max("diffuse").alias("diffuse"))
         .withColumn("second", second_of_day())

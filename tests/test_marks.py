@@ -3,13 +3,16 @@
 from collections import Counter
 from math import nan
 
+import numpy as np
 import pytest
 
 from noonarc.layout import DIFFUSE
+from noonarc.operators import joins
 from noonarc.operators.marks import Findings, Mark, mark_samples
 from noonarc.plans import findings
 from tests.comparing import assert_same_rows
-from tests.made_up import arrival, frame
+from tests.made_up import arrival, curve, frame
+from tests.plans import shuffled_rows
 
 PERIODS = "site_id BIGINT, channel INT, first_day_no BIGINT, last_day_no BIGINT"
 RUNS = "site_id BIGINT, channel INT, day_no BIGINT, from_frac DOUBLE, to_frac DOUBLE"
@@ -44,3 +47,22 @@ def test_the_report_counts_what_was_published_and_nothing_is_replaced(spark, odd
     assert {mark for *_, mark in counts} == {"all", *Mark, "none"}
     with pytest.raises(FileExistsError):
         findings.publish_quality_marks(spark, odd_dir, output_dir=str(tmp_path))
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1, joins.MAX_BROADCAST_ROWS])
+def test_samples_without_a_finding_are_not_shuffled(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows = [row for day_no in range(1, 41) for row in curve(0.5 + np.arange(100) / 2500, [1.0] * 100, 1, day_no)]
+    samples, none = frame(spark, DIFFUSE.table, rows + curve([0.4] * 5, range(5))), frame(spark, PERIODS, [])
+    found = Findings(frame(spark, RUNS, []), frame(spark, PERIODS, [(1, 1, 7, 8)]), none.drop("channel"), none)
+    assert_same_rows(mark_samples(samples, found, 5).groupBy("quality").count(), [(0, 3800), (4, 5), (16, 200)])
+    assert shuffled_rows(lambda: mark_samples(samples, found, 5)) < len(rows) / 5
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_long_sparse_lookup_joins_like_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    rows = frame(spark, "key INT, id INT", [(key, i) for i, key in enumerate([0] * 60 + [*range(2000)])])
+    lookup = frame(spark, "key BIGINT, found INT", [(key, -key) for key in range(0, 20, 2)])
+    assert_same_rows(joins.join_sparse_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+    assert shuffled_rows(lambda: joins.join_sparse_lookup(rows, lookup, ["key"], how)) < 200
