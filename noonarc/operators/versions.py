@@ -71,6 +71,12 @@ def current_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def without_superseded(versions: DataFrame) -> DataFrame:
+    """``current_versions`` for a series in which most instants have one version. Those are not shuffled."""
+    contested, unrivalled = split_repeated(versions, CURVE_KEY)
+    return current_versions(contested).unionByName(unrivalled)
+
+
 def with_origin(current: DataFrame) -> DataFrame:
     """The current readings, each marked as ``stored``, ``updated`` by a delivery or ``inserted`` by one."""
     origin = F.when(F.col("line_id").isNull(), "stored").when(F.col("was_stored"), "updated").otherwise("inserted")

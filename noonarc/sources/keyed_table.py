@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from noonarc.operators.sieves import sieve
 from noonarc.sources.filesystem import create_marker, list_names, read_lines, write_lines
 from noonarc.sources.results import no_rows
 from noonarc.sources.tables import on_days_of
@@ -26,6 +27,9 @@ class KeyedTable:
     Once readers have to open ``max_live_folders``, the changes are folded into the oldest rows, which starts a
     new generation of markers. What that replaces becomes ``unused_folders``. A table with a row per sample is kept
     ``by_day``: every folder then has a part for each day, and only the days that changed are written anew.
+
+    ``stretch`` is a 64-bit hash, made from the keys, that is shared by rows that tend to change together. Given that,
+    the rows of the stretches that are neither changed nor asked for are kept out of the joins.
     """
 
     def __init__(
@@ -36,6 +40,7 @@ class KeyedTable:
         keys: list[str],
         max_live_folders: int = MAX_LIVE_FOLDERS,
         by_day: bool = False,
+        stretch: Column | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -43,6 +48,7 @@ class KeyedTable:
         self._keys = keys
         self._max_live_folders = max_live_folders
         self._by_day = by_day
+        self._stretch = stretch
 
     def last_batch(self) -> int:
         """The number of the latest finished batch, or -1."""
@@ -77,6 +83,7 @@ class KeyedTable:
         versions = self._scan(self._parts(names))
         if names and "day_no" in wanted.columns:
             versions = on_days_of(versions, wanted)
+        versions, _ = self._split_near(versions, wanted)
         versions = versions.join(self._joinable(wanted), wanted.columns, "left_semi").select(self._schema.names)
         return _visible(self._latest(versions, names))
 
@@ -125,10 +132,18 @@ class KeyedTable:
         rows = self._scan(sorted(set(oldest) - set(untouched)))
         if later:
             changes = self._scan(later)
-            unchanged = rows.join(self._joinable(changes), self._keys, "left_anti")
+            near, apart = self._split_near(rows, changes)
+            unchanged = near.join(self._joinable(changes), self._keys, "left_anti").unionByName(apart)
             rows = unchanged.unionByName(self._latest(changes, names[1:]))
         return untouched, rows
 
+    def _split_near(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have the key of one of ``others``, and those that cannot."""
+        if self._stretch is None or not set(self._keys) <= set(others.columns):
+            return rows, rows.where(F.lit(False))
+        keys = others.select(*(F.col(key).try_cast(self._schema[key].dataType).alias(key) for key in self._keys))
+        return sieve(rows, self._stretch, keys.select(self._stretch))
+
     def _parts(self, names: list[str]) -> list[str]:
         """Where the rows of these folders are, including the days that they carry over from earlier ones."""
         if not self._by_day:

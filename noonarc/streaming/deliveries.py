@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noonarc.layout import CURVE_KEY
+from noonarc.operators.sieves import hour_hash
 from noonarc.operators.versions import (
     DIFFUSE_VERSION_SCHEMA,
     INSTANT_KEY,
     current_versions,
     diffuse_versions,
     with_origin,
+    without_superseded,
 )
 from noonarc.sources.keyed_table import MAX_LIVE_FOLDERS, KeyedTable
 from noonarc.workspace import staged
@@ -21,12 +24,15 @@ class DiffuseStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_live_folders: int = MAX_LIVE_FOLDERS) -> None:
-        self._table = KeyedTable(spark, folder, DIFFUSE_VERSION_SCHEMA, INSTANT_KEY, max_live_folders, by_day=True)
+        hours = hour_hash(CURVE_KEY)
+        self._table = KeyedTable(
+            spark, folder, DIFFUSE_VERSION_SCHEMA, INSTANT_KEY, max_live_folders, by_day=True, stretch=hours
+        )
 
     def merge(self, samples: DataFrame) -> None:
         """Merge stored samples, or delivered ones with a ``line_id``. Only their instants are written."""
         batch_id = self._table.last_batch() + 1
-        offered = current_versions(diffuse_versions(samples))
+        offered = without_superseded(diffuse_versions(samples))
         if batch_id == 0:
             self._table.upsert(batch_id, offered)
             return

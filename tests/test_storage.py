@@ -16,7 +16,8 @@ from noonarc.sources.keyed_table import KeyedTable
 from noonarc.sources.tables import SCHEMAS, read_samples
 from noonarc.streaming.deliveries import DiffuseStore
 from tests.comparing import assert_same_rows
-from tests.made_up import arrival, as_samples, frame, joined, slow_days
+from tests.made_up import arrival, as_samples, curve, frame, joined, slow_days
+from tests.plans import shuffled_rows
 
 SCHEMA = "day_no BIGINT, value INT"
 
@@ -128,3 +129,15 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert workspace.shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_a_delivery_shuffles_only_the_stored_hours_that_it_touches(spark, tmp_path):
+    def merged():
+        store.merge(frame(spark, DIFFUSE.table, [delivered]))
+        return store.read()
+
+    stored = curve([i / 2400 for i in range(2400)], [1.0] * 2400)
+    store, delivered = DiffuseStore(spark, str(tmp_path)), (1, 1, 1, 0.0, 0.01, 7.0, arrival(9))
+    store.merge(frame(spark, DIFFUSE.table, stored))
+    assert shuffled_rows(merged) < len(stored) / 5
+    assert_same_rows(store.read().drop("origin"), [row[:-1] for row in [delivered, *stored[1:]]])
