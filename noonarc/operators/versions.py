@@ -32,8 +32,7 @@ def summarise_current_ratios(ratio: DataFrame, settings: Settings = DEFAULTS) ->
     The version is chosen before it is screened, so a bad correction never brings back an older reading.
     """
     midday = ratio.where(taken_within(settings.fit_window))
-    latest = aggregate_in_lanes(midday, [*DAY_KEY, "frac"], version="max(struct(received_at, ratio, ratio_var))")
-    current = split_lanes(latest, DAY_KEY, ["version"]).select(*CURVE_KEY, "version.*")
+    current = _winners(midday, RATIO, ["received_at", "ratio", "ratio_var"])
     usable = current.where(is_measured("ratio") & F.col("ratio_var").between(0, settings.max_sample_var))
     return summarise_readings(usable, RATIO, settings)
 
