@@ -63,7 +63,7 @@ def stream_settled_ratio_days(
     its own day, which then shows at once. ``ratio_mean`` and ``ratio_std`` rest on those on time, and ``revised_mean``
     and ``revised_std`` on all. A pair is null without samples, or if one of them is not finite.
     """
-    folder = resumable_folder(spark, output_dir, "settled-ratio", grace_days, settings)
+    folder = resumable_folder(spark, output_dir, "settled-ratio", grace_days, settings, settling.SITE_SHARDS)
     ratio = stream_table(spark, data_dir, RATIO.table)
     return settling.settle_ratio_days(ratio, folder, grace_days, settings).catch_up()
 

@@ -7,6 +7,7 @@ exactly one entry or in the state of an open day, and a day's statistics are its
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
-from noonarc.functions.clock import arrival_day
-from noonarc.layout import CURVE_KEY, DAY_KEY, FIRST_DATE, RATIO
+from noonarc.layout import CURVE_KEY, FIRST_DATE, RATIO
 from noonarc.operators.daily import statistics
 from noonarc.operators.screening import passes_screen
 from noonarc.settings import DEFAULTS, Settings
@@ -25,10 +25,16 @@ from noonarc.streaming.timers import MICROS_PER_HOUR, is_due, summarise_in_tasks
 
 # A sample is early if it arrived before the day that it is dated. It gets no state, as that day may never come.
 ON_TIME, LATE, EARLY = TIMINGS = "on_time", "late", "early"
-ENTRY = ["channel", "timing", "n", "mean", "variance"]
+ENTRY = ["site_id", "channel", "timing", "n", "mean", "variance"]
 ENTRY_SCHEMA = "site_id BIGINT, day_no BIGINT, channel INT, timing STRING, n BIGINT, mean DOUBLE, variance DOUBLE"
-STATE_SCHEMA = "channels ARRAY<INT>, counts ARRAY<BIGINT>, means ARRAY<DOUBLE>, variances ARRAY<DOUBLE>"
+STATE_SCHEMA = (
+    "sites ARRAY<BIGINT>, channels ARRAY<INT>, counts ARRAY<BIGINT>, means ARRAY<DOUBLE>, variances ARRAY<DOUBLE>"
+)
+# A call for a group costs as much as a thousand of its entries, so a day's sites share this many groups. A group's
+# state is 36 bytes per site and channel. A stream that has started cannot change the number.
+SITE_SHARDS = 32
 FIRST_MIDNIGHT = int(np.datetime64(FIRST_DATE, "us").astype(np.int64))
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 Moments = tuple[int, float, float]
 
@@ -43,28 +49,27 @@ def settle_ratio_days(ratio: DataFrame, folder: str, grace_days: int, settings:
         raise ValueError(f"A period of grace cannot be {grace_days} days")
 
     def book(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = zip(*state.get, strict=True) if state.exists else ()
-        entries = {(channel, ON_TIME): tuple(moments) for channel, *moments in held}
+        day_no, held = int(key[-1]), zip(*state.get, strict=True) if state.exists else ()
+        entries = {(site, channel, ON_TIME): tuple(moments) for site, channel, *moments in held}
         for some in arrivals:
-            for channel, timing, *moments in zip(*(some[name].tolist() for name in ENTRY), strict=True):
-                entries[channel, timing] = _merged(entries.get((channel, timing)), moments)
+            for site, channel, timing, *moments in zip(*(some[name].tolist() for name in ENTRY), strict=True):
+                entries[site, channel, timing] = _merged(entries.get((site, channel, timing)), moments)
 
-        waiting = [channel for channel, timing in entries if timing == ON_TIME]
-        if waiting and not is_due(state, FIRST_MIDNIGHT + (int(key[-1]) + grace_days) * 24 * MICROS_PER_HOUR):
-            kept = [(channel, *entries.pop((channel, ON_TIME))) for channel in waiting]
+        waiting = [(site, channel) for site, channel, timing in entries if timing == ON_TIME]
+        if waiting and not is_due(state, FIRST_MIDNIGHT + (day_no + grace_days) * MICROS_PER_DAY):
+            kept = [(*series, *entries.pop((*series, ON_TIME))) for series in waiting]
             state.update(tuple(map(list, zip(*kept, strict=True))))
         elif state.exists:
             state.remove()
         if entries:
-            rows = [(*key, *entry, *moments) for entry, moments in entries.items()]
-            yield pd.DataFrame(rows, columns=[*DAY_KEY, *ENTRY], dtype=object)
-
-    day_no = F.col("day_no")
-    timing = F.when(arrival_day() < day_no, EARLY).when(arrival_day() - grace_days > day_no, LATE).otherwise(ON_TIME)
-    steady = ratio.where(passes_screen(RATIO, settings))
-    timed = steady.select(*CURVE_KEY, timing.alias("timing"), "ratio", "received_at")
-    parts = summarise_in_tasks(timed, _moments_in, f"{ENTRY_SCHEMA}, latest BIGINT")
-    ledger = append_rows(with_timers(parts, DAY_KEY, "latest", book, STATE_SCHEMA, ENTRY_SCHEMA, "append"), folder)
+            rows = [(day_no, *entry, *moments) for entry, moments in entries.items()]
+            yield pd.DataFrame(rows, columns=["day_no", *ENTRY], dtype=object)
+
+    steady = ratio.where(passes_screen(RATIO, settings)).select(*CURVE_KEY, "ratio", "received_at")
+    parts = summarise_in_tasks(steady, partial(_moments_in, grace_days=grace_days), f"{ENTRY_SCHEMA}, latest BIGINT")
+    sharded = parts.withColumn("shard", F.pmod(F.xxhash64("site_id"), SITE_SHARDS))
+    booked = with_timers(sharded, ["shard", "day_no"], "latest", book, STATE_SCHEMA, ENTRY_SCHEMA, "append")
+    ledger = append_rows(booked, folder)
     return StreamJob(ledger.writers, lambda: merge_entries(ledger.result()))
 
 
@@ -89,11 +94,18 @@ def merge_entries(ledger: DataFrame) -> DataFrame:
     return days
 
 
-def _moments_in(samples: pa.Table) -> pa.Table:
-    timed = samples.append_column("arrival", samples["received_at"].cast(pa.int64()))
+def _moments_in(samples: pa.Table, grace_days: int) -> pa.Table:
+    """Entries for some samples, each with its latest arrival. A timing is a number until the rows are few."""
+    arrival, day_no = samples["received_at"].cast(pa.int64()), samples["day_no"].to_numpy()
+    arrival_day = (arrival.to_numpy() - FIRST_MIDNIGHT) // MICROS_PER_DAY + 1
+    timing = np.full(len(samples), TIMINGS.index(ON_TIME), np.int8)
+    timing[arrival_day - grace_days > day_no] = TIMINGS.index(LATE)
+    timing[arrival_day < day_no] = TIMINGS.index(EARLY)
+    timed = samples.append_column("arrival", arrival).append_column("timing", pa.array(timing))
     aggregates = [("ratio", "count"), ("ratio", "mean"), ("ratio", "variance"), ("arrival", "max")]
     parts = timed.group_by([*CURVE_KEY, "timing"], use_threads=False).aggregate(aggregates)
-    return parts.rename_columns([*DAY_KEY, *ENTRY, "latest"])
+    named = parts.set_column(len(CURVE_KEY), "timing", pa.array(TIMINGS).take(parts["timing"]))
+    return named.rename_columns([*CURVE_KEY, "timing", "n", "mean", "variance", "latest"])
 
 
 def _merged(held: Moments | None, more: Moments) -> Moments:

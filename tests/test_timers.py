@@ -63,3 +63,12 @@ def test_senseless_periods_are_refused(spark, odd_dir, tmp_path):
         streams.stream_silent_instruments(spark, odd_dir, max_silent_hours=0, output_dir=str(tmp_path))
     with pytest.raises(ValueError, match="-1 days"):
         settle_ratio_days(stream_table(spark, odd_dir, "ratio_samples"), str(tmp_path), -1)
+
+
+def test_a_day_has_few_groups_of_state_however_many_sites_report(spark, tmp_path):
+    for day_no in (1, 1, 9):
+        rows = [(site, 1, day_no, 0.5, site + i / 4, 0.0, arrival(day_no)) for site in range(400) for i in range(2)]
+        data_dir = deliver(tmp_path / "data", {"ratio_samples": rows})
+        settled = streams.stream_settled_ratio_days(spark, data_dir, output_dir=f"{tmp_path}/out")
+        assert 1 < spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() <= 32
+    assert_same_rows(settled, run_sql("stream_settled_ratio_days", data_dir))
